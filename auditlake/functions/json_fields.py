@@ -31,7 +31,7 @@ _BLURRED = {
     _TEXT: r"\x00(?:[\[{]|-?\d+\.\d+(?:E-?\d+)?\x00)",
     _STRINGS: r"\x00(?:[\[{]|(?:-?\d[\d.E-]*|true|false)\x00)",
 }
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_NEXT_UNQUOTED = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)([\w.+-]++)'
 _RFC_3339 = r"(?i)^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 # How Spark prints the values other than strings that are not set, with braces doubled.
@@ -232,7 +232,8 @@ def _reading(reading: str, tree: dict, paths: list[tuple[str, ...]]) -> str:
     blurred = f"concat_ws(char(0), '', {values}, '') RLIKE r'{_BLURRED[reading]}'"
     payload = _SOURCE
     if reading == _TEXT:
-        payload = f"""regexp_replace({_SOURCE}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+        # Putting numbers and booleans in quotes keeps them exactly as written.
+        payload = f"""regexp_replace({_SOURCE}, r'{_NEXT_UNQUOTED}', '$1"$2"')"""
     as_text, as_binary = (_struct(_members(tree, reading, leaf)) for leaf in ("STRING", "BINARY"))
     return f"""IF({_PARSED} IS NOT NULL AND ({_MISMATCH} OR {blurred}),
         CAST(try_cast(try_parse_json({payload}) AS {as_binary}) AS {as_text}),

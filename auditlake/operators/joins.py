@@ -57,9 +57,9 @@ def interval_join(
     far apart in time are never compared. Works on streams too.
     """
     width = max(within, MICROSECOND)
-    own_bin = bin_start(left_time, width)
+    twice = left.withColumn("_shift", F.explode(F.lit([timedelta(0), width])))
     return (
-        left.withColumn("_bin", F.explode(F.array(own_bin, own_bin + width)))
+        twice.select(*left.columns, (bin_start(left_time, width) + F.col("_shift")).alias("_bin"))
         .join(right.withColumn("_bin", bin_start(right_time, width)), ["_bin", *keys])
         .where(F.col(right_time).between(F.col(left_time), F.col(left_time) + within))
         .drop("_bin")

@@ -119,7 +119,9 @@ def apply_retention(
     store = governance.WorkingStore(
         union_feeds(
             messages.withColumnRenamed("publish_time", "ingest_time"),
-            telemetry.withColumnRenamed("received_at", "ingest_time"),
+            telemetry.withColumnsRenamed(
+                {"received_at": "ingest_time", "attributes": "record_attributes"}
+            ),
         )
     )
     return store.expire(read_table(spark, data_dir, "feed_state"), as_of)
