@@ -13,7 +13,7 @@ the string `"7"` look alike. Only the rows in which that matters are read again,
 """
 
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -174,21 +174,23 @@ def with_fields(frame: DataFrame, source: str, fields: Mapping[str, Field]) -> D
         for reading in (_TEXT, _STRINGS)
         if (paths := [path for path, use in reads if use == reading])
     }
+    parsing = _parsing(source, _members(tree, _identifier), _members(tree, _field_name))
     shared = dict(value for field in fields.values() for value in field.shared)
     results = {name: field.sql for name, field in fields.items()}
-    return _computed(frame, [*_parsing(source, _members(tree)), readings, shared], results)
+    return _computed(frame, [*parsing, readings, shared], results)
 
 
-def with_object(frame: DataFrame, source: str, name: str, members: Iterable[str]) -> DataFrame:
+def with_object(frame: DataFrame, source: str, name: str, members: Sequence[str]) -> DataFrame:
     """Add the struct `name` read from the JSON text in `source`, and its `problem` as `reason`.
 
     `members` declares the struct's fields, each as `name: type`. A value of another type than
     declared is null and harms nothing around it.
     """
-    return _computed(frame, _parsing(source, members), {name: _PARSED, "reason": problem().sql})
+    results = {name: _PARSED, "reason": problem().sql}
+    return _computed(frame, _parsing(source, members, members), results)
 
 
-def _parsing(source: str, members: Iterable[str]) -> list[dict[str, str]]:
+def _parsing(source: str, members: Sequence[str], renamed: Sequence[str]) -> list[dict[str, str]]:
     """The steps that parse a payload into a struct, which is null unless it is a JSON object."""
     schema = _struct(members)
     framed = f"""concat('{{"__payload__":[', {_SOURCE}, ',{{"{_MARK}":true}}]}}')"""
@@ -200,7 +202,7 @@ def _parsing(source: str, members: Iterable[str]) -> list[dict[str, str]]:
     return [
         {_SOURCE: _identifier(source)},
         {"_json_frame": f"from_json({framed}, {frame_schema}, {_STRICT})"},
-        {_PARSED: parsed},
+        {_PARSED: f"CAST({parsed} AS {_struct(renamed)})"},
     ]
 
 
@@ -234,7 +236,8 @@ def _reading(reading: str, tree: dict, paths: list[tuple[str, ...]]) -> str:
     if reading == _TEXT:
         # Putting numbers and booleans in quotes keeps them exactly as written.
         payload = f"""regexp_replace({_SOURCE}, r'{_NEXT_UNQUOTED}', '$1"$2"')"""
-    as_text, as_binary = (_struct(_members(tree, reading, leaf)) for leaf in ("STRING", "BINARY"))
+    as_binary = _struct(_members(tree, _identifier, reading, "BINARY"))
+    as_text = _struct(_members(tree, _field_name, reading, "STRING"))
     return f"""IF({_PARSED} IS NOT NULL AND ({_MISMATCH} OR {blurred}),
         CAST(try_cast(try_parse_json({payload}) AS {as_binary}) AS {as_text}),
         CAST({_PARSED} AS {as_text}))"""
@@ -255,7 +258,9 @@ def _path_tree(reads: Iterable[tuple[tuple[str, ...], str]]) -> dict:
     return tree
 
 
-def _members(tree: dict, reading: str | None = None, leaf: str = "STRING") -> list[str]:
+def _members(
+    tree: dict, name: Callable[[str], str], reading: str | None = None, leaf: str = "STRING"
+) -> list[str]:
     """Struct members for a path tree, with the type `leaf` wherever `reading` is used."""
 
     def data_type(node: dict | set) -> str:
@@ -263,9 +268,9 @@ def _members(tree: dict, reading: str | None = None, leaf: str = "STRING") -> li
             return leaf if reading in node else "VARIANT" if _TYPED in node else "STRING"
         if EACH in node:
             return f"ARRAY<{data_type(node[EACH])}>"
-        return f"STRUCT<{', '.join(_members(node, reading, leaf))} >"
+        return f"STRUCT<{', '.join(_members(node, name, reading, leaf))} >"
 
-    return [f"{_identifier(key)}: {data_type(node)}" for key, node in tree.items()]
+    return [f"{name(key)}: {data_type(node)}" for key, node in tree.items()]
 
 
 def _struct(members: Iterable[str]) -> str:
@@ -311,13 +316,18 @@ def _read(path: Path, use: str, reading: str = _PARSED) -> Field:
 
 
 def _access(reading: str, keys: tuple[str, ...]) -> str:
-    return ".".join([reading, *(_identifier(key) for key in keys if key != EACH)])
+    return ".".join([reading, *(_field_name(key) for key in keys if key != EACH)])
 
 
 def _keys(path: Path) -> tuple[str, ...]:
     return tuple(path.split(".")) if isinstance(path, str) else path
 
 
+def _field_name(key: str) -> str:
+    """JSON keys are case-sensitive but field names are not, so keys with capitals are marked."""
+    return _identifier(key if key == key.lower() else f"{key}_{zlib.crc32(key.encode())}")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
