@@ -85,8 +85,7 @@ def prompt_activity(records: DataFrame, events: DataFrame, prompt_id: str | None
     chats = events.where(conditions.chat_activity()).select(
         _person(), "event_id", "event_time", F.col("conversation_id").alias("chat_id")
     )
-    salts = records.sparkSession.sparkContext.defaultParallelism
-    pairs = salted_join(chats, of_prompt, ["user_email"], "event_id", salts)
+    pairs = salted_join(chats, of_prompt, ["user_email"], "event_id")
     return pairs.select(*of_prompt.columns, "event_id", "event_time", "chat_id")
 
 

@@ -14,6 +14,7 @@ from auditlake.functions.times import (
     MICROSECOND,
     bin_start,
     hours_between,
+    micros,
     recent,
     utc,
 )
@@ -99,6 +100,33 @@ def feed_silence(events: DataFrame, as_of: datetime, longer_than: timedelta = 6
     ).where(F.col("gap_end") > F.col("gap_start") + longer_than)
 
 
+def key_silence(
+    events: DataFrame, api_key_id: str, as_of: datetime, longer_than: timedelta = HOUR
+) -> DataFrame:
+    """Gaps between one key's reads of the audit interface. For a poller's key, its downtime."""
+    reads = events.where(conditions.api_access() & (F.col("actor_api_key_id") == api_key_id))
+    return feed_silence(reads, as_of, longer_than).drop("vendor")
+
+
+def poll_load(runs: DataFrame, interval: timedelta = FIVE_MINUTES) -> DataFrame:
+    """How much of each hour a poller spent running, and how many runs outlasted `interval`.
+
+    Runs of a feed never overlap, so a `busy_share` near 1 means that a backlog is building up.
+    """
+    duration = F.col("duration_ms")
+    return (
+        runs.select("run_id", *POLLER, bin_start("started_at", HOUR).alias("hour"), duration)
+        .distinct()
+        .groupBy(*POLLER, "hour")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(duration > micros(interval) / 1000).alias("overruns"),
+            F.max(duration).alias("longest_ms"),
+            (F.sum(duration) / (micros(HOUR) / 1000)).alias("busy_share"),
+        )
+    )
+
+
 def error_alarm(runs: DataFrame) -> DataFrame:
     """Five-minute periods in which a run of a poller failed. An unknown status is no failure."""
     return (

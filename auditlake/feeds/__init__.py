@@ -2,7 +2,13 @@
 
 from auditlake.feeds.builtin import FEEDS, log_feed, resolve_feed, resolve_feeds
 from auditlake.feeds.declaration import STANDARD_FIELDS, Feed, Landing, Listing, table_landing
-from auditlake.feeds.normalization import landed_units, normalize, usable, with_feed_fields
+from auditlake.feeds.normalization import (
+    in_window,
+    landed_units,
+    normalize,
+    usable,
+    with_feed_fields,
+)
 
 __all__ = [
     "FEEDS",
@@ -10,6 +16,7 @@ __all__ = [
     "Feed",
     "Landing",
     "Listing",
+    "in_window",
     "landed_units",
     "log_feed",
     "normalize",

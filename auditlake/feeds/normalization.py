@@ -1,13 +1,17 @@
 """From raw units to copies of events: an id, a time and the requested fields."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds.builtin import resolve_feed, resolve_feeds
 from auditlake.feeds.declaration import Feed
 from auditlake.functions import json_fields as J
+from auditlake.functions.times import utc
 from auditlake.sources.tables import read_table
 
 
@@ -37,6 +41,18 @@ def usable(units: DataFrame) -> DataFrame:
     return units.where(F.col("reason").isNull())
 
 
+def in_window(
+    copies: DataFrame, feeds: Iterable[Feed | str], start: datetime, end: datetime
+) -> DataFrame:
+    """Copies of `feeds` with `event_time` in `[start, end]`, as precisely as each tells time."""
+
+    def inside(feed: Feed) -> Column:
+        first = utc(start).replace(microsecond=0) if feed.whole_seconds else utc(start)
+        return (F.col("vendor") == feed.key) & F.col("event_time").between(first, utc(end))
+
+    return copies.where(reduce(or_, map(inside, resolve_feeds(feeds))))
+
+
 def landed_units(
     spark: SparkSession, folder: str, feed: Feed | str, fields: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,8 @@ Payloads come from other companies and change without notice, so reading never f
 * A text field that is absent, null, an object or an array is null; a number or boolean reads as
   it was written.
 * A value is *set* unless it is absent, null, `""`, `0`, `false`, `[]` or `{}`.
-* A time is readable as RFC 3339 text or, where declared, as a number of Unix seconds.
+* A time is readable as RFC 3339 text or, where declared, as a number of Unix seconds, in the
+  years 1 to 9999.
 
 `from_json` with string columns is Spark's fastest reader, but it blurs types: the number `7` and
 the string `"7"` look alike. Only the rows in which that matters are read again, as variants.
@@ -37,8 +38,7 @@ _RFC_3339 = r"(?i)^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z
 # How Spark prints the values other than strings that are not set, with braces doubled.
 _UNSET = "'0', '0.0', '-0.0', 'false', '[]', '{{}}'"
 
-# The years 1 to 9999, in Unix seconds.
-_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
+_READABLE_YEARS = "BETWEEN TIMESTAMP '0001-01-01 00:00:00Z' AND TIMESTAMP '9999-12-31 23:59:59.999999Z'"
 
 # Spark ignores whatever follows a complete JSON value. A payload is therefore parsed as the first
 # element of an array whose second element is this mark: junk in between displaces the mark.
@@ -216,7 +216,12 @@ def _computed(frame: DataFrame, steps: list[dict[str, str]], results: dict[str,
     values = {f"_json_result_{index}": sql for index, sql in enumerate(results.values())}
     for step in filter(None, [*steps, values]):
         frame = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
-    named = ", ".join(f"{value} AS {_identifier(name)}" for value, name in zip(values, results))
+    types = dict(frame.dtypes)
+    checked = (
+        f"IF({value} {_READABLE_YEARS}, {value}, NULL)" if types[value] == "timestamp" else value
+        for value in values
+    )
+    named = ", ".join(map("{} AS {}".format, checked, map(_identifier, results)))
     return frame.selectExpr(*kept, f"inline(array(struct({named})))")
 
 
@@ -278,10 +283,7 @@ def _struct(members: Iterable[str]) -> str:
 
 
 def _first_set_variant(paths: Iterable[Path]) -> Field:
-    template = (
-        f"IF(try_cast({{0}} AS STRING) NOT IN ('', {_UNSET})"
-        " OR octet_length(try_cast({0} AS BINARY)) > 0, {0}, NULL)"
-    )
+    template = f"""IF(to_json({{0}}) IN ('null', '""', {_UNSET}), NULL, {{0}})"""
     chosen = coalesce(*(derived(template, _read(path, _TYPED)) for path in paths))
     name = f"_json_first_{zlib.crc32(chosen.sql.encode())}"
     return Field(name, chosen.reads, ((name, chosen.sql),))
@@ -292,21 +294,14 @@ def _variant_string(variant: Field) -> Field:
 
 
 def _parse_time(value: Field) -> Field:
-    template = "IF({0} RLIKE {1}, try_cast(replace(replace({0}, 't', 'T'), 'z', 'Z') AS TIMESTAMP), NULL)"
-    time = derived(template, value, constant(_RFC_3339))
-    # Only an offset in the first or last year can push a time out of range.
-    template = (
-        "IF({0} BETWEEN '0002' AND '9999'"
-        f" OR unix_seconds({{1}}) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, {{1}}, NULL)"
-    )
-    return derived(template, value, time)
+    matched = derived("regexp_extract({0}, {1}, 0)", value, constant(_RFC_3339))
+    return derived("try_cast(replace(replace({0}, 't', 'T'), 'z', 'Z') AS TIMESTAMP)", matched)
 
 
 def _from_seconds(variant: Field) -> Field:
     template = (
-        "IF(schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
-        f" AND try_cast({{0}} AS BIGINT) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND},"
-        " timestamp_seconds(try_cast({0} AS BIGINT)), NULL)"
+        "IF(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL,"
+        " timestamp_micros(try_multiply(try_cast({0} AS BIGINT), 1000000)))"
     )
     return derived(template, variant)
 

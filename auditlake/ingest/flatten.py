@@ -7,12 +7,10 @@ On this table they open only the feeds, dates and columns that they need.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize, usable
-from auditlake.operators.dedupe import first_copies
+from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize
 from auditlake.session import concurrently, configure
 from auditlake.sinks.quarantine import quarantine
-from auditlake.sources.messages import message_units
-from auditlake.storage.folders import temporary
+from auditlake.sources.messages import message_events, message_units
 from auditlake.storage.tables import BatchTable
 
 _SCHEMA = (
@@ -29,13 +27,13 @@ def flatten_messages(messages: DataFrame, root: str) -> None:
     """
     spark = messages.sparkSession
     table = _table(spark, root)
-    with temporary(normalize(message_units(messages), FEEDS, STANDARD_FIELDS)) as units:
-        events = first_copies(usable(units)).withColumn("event_date", F.to_date("event_time"))
-        concurrently(
-            spark,
-            lambda: quarantine(units, f"{root}/quarantine"),
-            lambda: table.merge_first_copies(events.select(*table.schema.names)),
-        )
+    events = message_events(messages, FEEDS, [*STANDARD_FIELDS, "raw"])
+    # Checking ids and times in a pass of its own costs less than storing all payloads in between.
+    concurrently(
+        spark,
+        lambda: table.merge_first_copies(events.withColumn("event_date", F.to_date("event_time"))),
+        lambda: quarantine(normalize(message_units(messages), FEEDS), f"{root}/quarantine"),
+    )
 
 
 def standard_events(spark: SparkSession, root: str, view: str = "standard_events") -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.feeds import Feed, landed_units, normalize, resolve_feed, usable
+from auditlake.feeds import Feed, in_window, landed_units, normalize, resolve_feed, usable
 from auditlake.functions.times import utc
 from auditlake.ingest.loading import forward_units
 from auditlake.ingest.state import DEFAULT_LOOKBACK, OVERLAP
@@ -31,14 +31,6 @@ def window_start(run: Run, lookback: timedelta) -> datetime:
     return run.run_time - lookback if run.watermark is None else run.watermark - OVERLAP
 
 
-def in_window(copies: DataFrame, feed: Feed | str, start: datetime, end: datetime) -> DataFrame:
-    """A feed's copies with `event_time` in `[start, end]`, as precisely as the feed tells time."""
-    feed, bounds = resolve_feed(feed), [utc(start), utc(end)]
-    if feed.whole_seconds:
-        bounds = [bound.replace(microsecond=0) for bound in bounds]
-    return copies.where((F.col("vendor") == feed.key) & F.col("event_time").between(*bounds))
-
-
 def tick(
     store: EventStore,
     feed: Feed | str,
@@ -49,7 +41,7 @@ def tick(
     """Forward the unseen events among `copies` that lie in the feed's next window."""
     feed = resolve_feed(feed)
     with store.running(feed.key, "tick", as_of) as run:
-        seen = in_window(copies, feed, window_start(run, lookback), as_of)
+        seen = in_window(copies, [feed], window_start(run, lookback), as_of)
         return store.commit(run, drop_seen(first_copies(seen), store.ledger(feed.key)), seen)
 
 
@@ -98,7 +90,7 @@ def backfill(
     """
     feed = resolve_feed(feed)
     with store.running(feed.key, "backfill", as_of) as run:
-        seen = in_window(copies, feed, utc(since) - OVERLAP, as_of)
+        seen = in_window(copies, [feed], utc(since) - OVERLAP, as_of)
         known = store.ledger(feed.key).unionByName(store.forwarded(feed.key), allowMissingColumns=True)
         return store.commit(run, drop_seen(first_copies(seen), known), seen)
 

@@ -32,7 +32,7 @@ def lookup(
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], row_id: str, salts: int
+    many: DataFrame, few: DataFrame, keys: Sequence[str], row_id: str, salts: int = 16
 ) -> DataFrame:
     """An inner join whose work for any one key is spread over `salts` tasks.
 

@@ -21,6 +21,12 @@ def volume_by_vendor(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     return reports.volume_by_vendor(read_events(spark, data_dir, POLLED_FEEDS), as_of)
 
 
+def volume_by_arrival(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Events per feed and hour of arrival over the last seven days: the load on the collector."""
+    events = read_events(spark, data_dir, POLLED_FEEDS)
+    return reports.volume_by_vendor(events, as_of, time="ingest_time")
+
+
 def failed_auth(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The 200 largest groups of failed authentications in the last day."""
     events = read_events(spark, data_dir, AUDIT_FEEDS, FAILURE_FIELDS, conditions.failed_auth())

@@ -1,7 +1,7 @@
 """Security detections over the delivered events and telemetry."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,16 @@ def failed_login_bursts(
     return access.failed_login_bursts(recent(events, as_of, 6 * HOUR), threshold)
 
 
+def sliding_login_bursts(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, threshold: int = 5
+) -> DataFrame:
+    """Failed-login bursts in five-minute bins that start every minute, so none is cut in two."""
+    fields = ["event_type", "user_email"]
+    events = read_events(spark, data_dir, AUDIT_FEEDS, fields, conditions.failed_login())
+    lately = recent(events, as_of, 6 * HOUR)
+    return access.failed_login_bursts(lately, threshold, slide=timedelta(minutes=1))
+
+
 def sso_allowlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events about single sign-on and address allow-lists on both platforms."""
     fields = ["event_type", "user_email", "source_ip", "organization_id"]

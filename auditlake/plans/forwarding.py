@@ -132,7 +132,7 @@ def _archive(
     root, indexed = f"{out}/archive", [*origin, *fields]
     _pass_on(
         landed_units(spark, data_dir, vendor, fields),
-        lambda events: archive_events(events, root, vendor, indexed),
+        lambda copies: archive_events(copies, root, vendor, indexed),
         f"{out}/quarantine/{vendor}",
     )
     archived = archived_events(spark, root, vendor)
@@ -141,20 +141,21 @@ def _archive(
 
 def _publish(spark: SparkSession, data_dir: str, vendor: str, out: str | None) -> DataFrame:
     out = out or new_folder(spark, "messages")
+    path = f"{out}/bus_messages.parquet"
     table = _pass_on(
         landed_units(spark, data_dir, vendor, ["attributes"]),
-        lambda events: append_messages(to_messages(events), f"{out}/bus_messages.parquet"),
+        lambda copies: append_messages(to_messages(first_copies(copies)), path),
         f"{out}/quarantine/{vendor}",
     )
     return routing_columns(table.where(F.col("vendor") == vendor), list(FEEDS[vendor].attributes))
 
 
 def _pass_on(units: DataFrame, write: Callable[[DataFrame], object], quarantine_path: str):
-    """Parse the units once; `write` their distinct events while the bad ones are quarantined."""
+    """Parse the units once; `write` the usable ones while the bad ones are quarantined."""
     with temporary(units) as stored:
         written, _ = concurrently(
             units.sparkSession,
-            lambda: write(first_copies(usable(stored))),
+            lambda: write(usable(stored)),
             lambda: quarantine(stored, quarantine_path),
         )
     return written

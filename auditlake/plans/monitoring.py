@@ -47,6 +47,20 @@ def feed_silence(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
     return health.feed_silence(read_events(spark, data_dir, POLLED_FEEDS), as_of)
 
 
+def poller_silence(
+    spark: SparkSession, data_dir: str, *, own_key: str = POLLER_KEY, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Gaps of more than an hour in the poller's own requests, as the platform recorded them."""
+    fields = ["event_type", "actor_api_key_id"]
+    events = read_events(spark, data_dir, [ACTIVITY], fields, conditions.api_access())
+    return health.key_silence(events, own_key, as_of)
+
+
+def poll_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each poller was per hour and how many runs overran, to see a backlog coming."""
+    return health.poll_load(read_table(spark, data_dir, "poll_runs"))
+
+
 def error_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poller's five-minute periods with a failed run."""
     return health.error_alarm(read_table(spark, data_dir, "poll_runs"))

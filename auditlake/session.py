@@ -20,6 +20,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can only be set when a session is created.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A job builds hundreds of expressions, and recording each one's call site is slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Successive ticks and micro-batches generate the same classes; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to an existing session."""
@@ -38,7 +47,7 @@ def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
 
 def create_session(app_name: str = "auditlake") -> SparkSession:
     """Return a configured session. Master and resources are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return configure(builder.getOrCreate())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import on_one_line
 from auditlake.functions.times import from_micros
-from auditlake.operators.dedupe import EVENT_KEY, drop_seen
+from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_copies
 from auditlake.sources.archive import HOUR_PARTS, archive_lines
 from auditlake.storage.folders import Folder, clustered
 
@@ -20,22 +20,25 @@ EVENTS_PER_FILE = 1000
 
 
 def archive_events(
-    events: DataFrame,
+    copies: DataFrame,
     root: str,
     vendor: str,
     indexed: Sequence[str] = (),
     events_per_file: int = EVENTS_PER_FILE,
 ) -> None:
-    """Archive those of a feed's distinct events that the archive lacks.
+    """Archive the first copy of each event of a feed that the archive lacks.
 
     `indexed` names further columns to keep in the index. The index is written last; lines that
     an interrupted call left without an entry are found in their hours and not written again.
     """
-    spark = events.sparkSession
-    index, folder = Folder(spark, f"{root}/_index/{vendor}"), Folder(spark, f"{root}/vendor={vendor}")
-    events = events.withColumn("line", on_one_line("raw")).withColumn("digest", _digest("line"))
+    spark = copies.sparkSession
+    index = Folder(spark, f"{root}/_index/{vendor}")
+    folder = Folder(spark, f"{root}/vendor={vendor}")
+    lines = copies.withColumn("line", on_one_line("raw"))
+    events = first_copies(lines.withColumn("digest", _digest("line")))
     if index.exists():
-        events = drop_seen(events, spark.read.schema("vendor string, event_id string").parquet(index.path))
+        archived = spark.read.schema("vendor string, event_id string").parquet(index.path)
+        events = drop_seen(events, archived)
 
     unwritten = events
     if folder.exists():
@@ -43,8 +46,8 @@ def archive_events(
         start, end = map(from_micros, events.agg(F.min(arrival), F.max(arrival)).first())
         if start is None:
             return
-        present = archive_lines(spark, root, [vendor], start, end).select(_digest("line").alias("digest"))
-        unwritten = events.join(present, "digest", "left_anti")
+        present = archive_lines(spark, root, [vendor], start, end).select(_digest("line"))
+        unwritten = events.join(present.toDF("digest"), "digest", "left_anti")
 
     hour = {part: F.date_part(F.lit(part), F.col("ingest_time")) for part in HOUR_PARTS}
     (

@@ -40,11 +40,13 @@ _JSON_TABLES = {
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read an input table; `schema` declares one that is not in `SCHEMAS`.
 
-    A JSON table with too few splits to occupy the cores is spread over them before it is parsed.
-    Larger tables are read as they lie.
+    A table of payloads with too few splits to occupy the cores is spread over them before it is
+    parsed. Larger tables are read as they lie.
     """
-    table = configure(spark).read.schema(schema or SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    reader = configure(spark).read.schema(schema or SCHEMAS[name])
+    table = reader.parquet(f"{folder}/{name}.parquet")
+    row_id = table.columns if schema else _JSON_TABLES.get(name)
     cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and 2 * table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores, *_JSON_TABLES[name])
+    if row_id and 2 * table.rdd.getNumPartitions() <= cores:
+        return table.repartition(cores, *row_id)
     return table

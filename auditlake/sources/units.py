@@ -13,17 +13,6 @@ A unit is one payload, or one piece of input that could not be cut into payloads
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNIT_COLUMNS = (
-    "vendor",
-    "raw",
-    "ingest_time",
-    "sequence",
-    "source",
-    "source_id",
-    "position",
-    "reason",
-)
-
 
 def sortable_number(number: Column | str) -> Column:
     """Text that sorts like a 64-bit integer, nulls last, and can be followed by more parts."""

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# An intermediate table is read back at once, so small row groups let more tasks share it.
+_STEP_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 
 class Folder:
     """A path on the file system that the cluster shares."""
@@ -94,9 +97,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, *partition_by: str, options: dict[str, str] | None = None
+) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
-    clustered(frame, *partition_by).write.partitionBy(*partition_by).parquet(path)
+    writer = clustered(frame, *partition_by).write.options(**options or {})
+    writer.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
@@ -106,7 +112,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table is removed when the application ends.
     """
     own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
-    table = write_table(frame, own.path)
+    table = write_table(frame, own.path, options=_STEP_OPTIONS)
     own.file_system.deleteOnExit(own.hadoop_path)
     return table
 
@@ -116,7 +122,7 @@ def temporary(frame: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the table is removed as soon as the block ends."""
     own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
     try:
-        yield write_table(frame, own.path)
+        yield write_table(frame, own.path, options=_STEP_OPTIONS)
     finally:
         own.file_system.delete(own.hadoop_path, True)
 

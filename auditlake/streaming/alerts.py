@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.analytics import access, agents, conditions, content, health
-from auditlake.functions.times import HOUR, bin_start
+from auditlake.functions.times import HOUR, bin_start, from_micros
 from auditlake.operators.dedupe import top_rows
 from auditlake.operators.joins import lookup
 from auditlake.storage.folders import temporary
@@ -80,8 +80,13 @@ def chat_spike_alerts(events: BatchTable, root: str, threshold: int = 100) -> St
     group = F.struct("hour", "user_id").alias("group")
 
     def with_raised_at(alerts: DataFrame) -> DataFrame:
-        prompts = events.read().where(conditions.chat_prompt())
-        prompts = prompts.withColumn("hour", bin_start("event_time", HOUR)).select(group, "ingest_time")
+        (since,) = alerts.agg(F.min(F.unix_micros("hour"))).first()
+        prompts = (
+            events.read()
+            .where(conditions.chat_prompt() & (F.col("event_time") >= F.lit(from_micros(since))))
+            .withColumn("hour", bin_start("event_time", HOUR))
+            .select(group, "ingest_time")
+        )
         arrivals = lookup(prompts, alerts.select("*", group), ["group"])
         earliest = top_rows(arrivals, ["group"], ["ingest_time"], threshold + 1, "rank")
         crossing = earliest.where(F.col("rank") == threshold + 1)

@@ -12,9 +12,10 @@ from auditlake.streaming.runtime import start
 class Deduplicator:
     """Appends the first copy of each event, if it satisfies `where`, to `{root}/events`.
 
-    Spark's state store decides which ids are new, so a micro-batch costs the same however long
-    the history is. It would keep an arbitrary copy of a new id, though, so it sees only the keys,
-    and the copies pass beside it to be ranked by arrival.
+    Spark's state store keeps a count of copies per id, so a micro-batch costs the same however
+    long the history is, and a flood of copies is summed before the shuffle. An id is new if all
+    its copies are in the current batch. Payloads never enter the state: they pass beside it, to
+    be ranked by arrival, where `dropDuplicates` would keep an arbitrary one.
 
     Ids are remembered for good, because an event can come back at any time. A `horizon` such as
     "30 days" bounds the state instead: copies that arrive further apart count as new.
@@ -29,25 +30,33 @@ class Deduplicator:
         self.events = BatchTable(copies.sparkSession, f"{root}/events", copies.schema)
 
     def start(self, every: str | None = None) -> StreamingQuery:
+        both = self._copies.unionByName(self._tallies(), allowMissingColumns=True)
+        writer = both.writeStream.outputMode("update").foreachBatch(self._append)
+        return start(writer, self._root, "dedupe", every)
+
+    def _tallies(self) -> DataFrame:
+        """The ids of a micro-batch that may be new, with their `_total` of copies so far."""
         if self._horizon is None:
-            new_keys = self._copies.select(*EVENT_KEY).dropDuplicates()
-        else:
-            arrivals = self._copies.select(*EVENT_KEY, "ingest_time")
-            watched = arrivals.withWatermark("ingest_time", self._horizon)
-            new_keys = watched.dropDuplicatesWithinWatermark(list(EVENT_KEY)).select(*EVENT_KEY)
-        both = self._copies.unionByName(new_keys.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-        return start(both.writeStream.foreachBatch(self._append), self._root, "dedupe", every)
+            return self._copies.groupBy(*EVENT_KEY).agg(F.count("*").alias("_total"))
+        return (
+            self._copies.select(*EVENT_KEY, "ingest_time")
+            .withWatermark("ingest_time", self._horizon)
+            .dropDuplicatesWithinWatermark(list(EVENT_KEY))
+            .select(*EVENT_KEY, F.lit(1).alias("_total"))
+        )
 
     def _append(self, rows: DataFrame, batch: int) -> None:
         if batch <= self.events.last_batch():
             # Published before a crash. The state store still has to take in this batch's ids.
             rows.write.format("noop").mode("append").save()
             return
-        copy = F.struct(*ARRIVAL, "_wanted")
-        arrival = F.when(F.col("_new").isNull(), F.struct(*ARRIVAL))
+        arrival = F.when(F.col("_total").isNull(), F.struct(*ARRIVAL))
         firsts = (
             rows.groupBy(F.xxhash64(*EVENT_KEY), *EVENT_KEY)
-            .agg(F.bool_or("_new").alias("_new"), F.min_by(copy, arrival).alias("_first"))
+            .agg(
+                (F.max("_total") <= F.count(arrival)).alias("_new"),
+                F.min_by(F.struct(*ARRIVAL, "_wanted"), arrival).alias("_first"),
+            )
             .where("_new")
             .select(*EVENT_KEY, "_first.*")
         )

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlake.analytics import alerts, reports
 from auditlake.ingest.flatten import flatten_messages, standard_events
