@@ -33,7 +33,9 @@ _BLURRED = {
     _STRINGS: r"\x00(?:[\[{]|(?:-?\d[\d.E-]*|true|false)\x00)",
 }
 _NEXT_UNQUOTED = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)([\w.+-]++)'
-_RFC_3339 = r"(?i)^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+
+# A match leaves out a final Z: the session is in UTC, and Spark is slow to look up zones.
+_RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[+-]\d\d:\d\d\z|(?=[Zz]\z))"
 
 # How Spark prints the values other than strings that are not set, with braces doubled.
 _UNSET = "'0', '0.0', '-0.0', 'false', '[]', '{{}}'"
@@ -295,7 +297,7 @@ def _variant_string(variant: Field) -> Field:
 
 def _parse_time(value: Field) -> Field:
     matched = derived("regexp_extract({0}, {1}, 0)", value, constant(_RFC_3339))
-    return derived("try_cast(replace(replace({0}, 't', 'T'), 'z', 'Z') AS TIMESTAMP)", matched)
+    return derived("try_cast(replace({0}, 't', 'T') AS TIMESTAMP)", matched)
 
 
 def _from_seconds(variant: Field) -> Field:

@@ -6,7 +6,7 @@ lost executor costs one pass at most.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.joins import lookup
@@ -14,7 +14,7 @@ from auditlake.storage.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the edges `(a, b)` with a `component`, which is one of its members.
+    """Label each `node` of the edges `(a, b)` with a `component`, named after one of its members.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash,
     so the graph shrinks by a constant share whatever its shape (randomised contraction; Bögeholz,
@@ -23,12 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        preferred = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab"))
-        merge = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("preferred"))
-            .groupBy("node")
-            .agg(F.min("preferred")["into"].alias("into"))
-        )
+        merge = materialize(_merge_targets(edges, seed))
         merges.append(merge)
         edges = materialize(
             _renamed(_renamed(edges, "a", merge), "b", merge)
@@ -105,6 +100,23 @@ def reachable(links: DataFrame) -> DataFrame:
             return state.where("reached").select("node")
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """What each `node` merges `into` in one pass.
+
+    In every other pass a node with a single neighbour gives way to it. A hub then absorbs all its
+    leaves at once, where by hash alone it would take half of them at a time.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("name"))
+
+    ends = F.expr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    neighbour = F.when(F.col("other") != F.col("node"), ranked("other"))
+    gives_way = F.lit(seed % 2 == 0) & (F.min(neighbour) == F.max(neighbour))
+    target = F.least(F.min(neighbour), F.when(gives_way, None).otherwise(ranked("node")))
+    return edges.select(ends).groupBy("node").agg(target["name"].alias("into"))
+
+
 def _renamed(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """`frame` with each node in `column` replaced by what it merged into, if anything."""
     names = merge.select(F.col("node").alias(column), F.col("into").alias("_new"))

@@ -8,7 +8,7 @@ before it.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auditlake.storage.folders import materialize
@@ -44,8 +44,10 @@ def with_running(
 
     in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_last("_seed"), *order)
     so_far = _rows_through(in_range, 0 if include_current else -1)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ranges.unionByName(seeds, allowMissingColumns=True)
+        .repartitionById(partitions, "_range")
         .withColumn(name, combine("_value").over(so_far))
         .where(F.col("_seed").isNull())
         .select(*frame.columns, name)
@@ -67,5 +69,5 @@ def with_previous(
     return with_running(frame, keys, order, "previous", row, F.max, include_current=False)
 
 
-def _rows_through(window, last_offset: int):
+def _rows_through(window: WindowSpec, last_offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_offset)

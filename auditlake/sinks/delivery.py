@@ -147,4 +147,6 @@ def _offered(batches: DataFrame, receiver: Receiver, max_offers: int) -> DataFra
 
     result = StructType.fromDDL("attempts bigint, outcome string, last_error string")
     schema = StructType(list(batches.schema)).add("result", result)
-    return batches.mapInArrow(offer_all, schema).select(*batches.columns, "result.*")
+    # The rows are tiny but each waits for the receiver, so they are spread over all cores.
+    spread = batches.repartition(batches.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(offer_all, schema).select(*batches.columns, "result.*")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # An intermediate table is read back at once, so small row groups let more tasks share it.
-_STEP_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
 
 class Folder:
@@ -112,7 +112,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table is removed when the application ends.
     """
     own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
-    table = write_table(frame, own.path, options=_STEP_OPTIONS)
+    table = write_table(frame, own.path, options=SMALL_ROW_GROUPS)
     own.file_system.deleteOnExit(own.hadoop_path)
     return table
 
@@ -122,7 +122,7 @@ def temporary(frame: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the table is removed as soon as the block ends."""
     own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
     try:
-        yield write_table(frame, own.path, options=_STEP_OPTIONS)
+        yield write_table(frame, own.path, options=SMALL_ROW_GROUPS)
     finally:
         own.file_system.delete(own.hadoop_path, True)
 
