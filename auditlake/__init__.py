@@ -1,4 +1,4 @@
-"""Ingest, deliver and analyse the audit logs, chats and agent telemetry of AI platforms on Spark."""
+"""Ingest, deliver and analyse AI platforms' audit logs, chats and agent telemetry on Spark."""
 
 import sys
 

@@ -28,7 +28,9 @@ from auditlake.operators.ordered import with_previous
 from auditlake.operators.rolling import rolling_count, rolling_distinct
 
 
-def api_keys_created(events: DataFrame, as_of: datetime, lookback: timedelta | None = DAY) -> DataFrame:
+def api_keys_created(
+    events: DataFrame, as_of: datetime, lookback: timedelta | None = DAY
+) -> DataFrame:
     """Administrative and platform keys created lately, newest first."""
     return newest_first(
         recent(events, as_of, lookback)
@@ -106,7 +108,9 @@ def ips_per_key(events: DataFrame) -> DataFrame:
     return (
         events.where(conditions.api_access())
         .groupBy(F.col("actor_api_key_id").alias("api_key_id"))
-        .agg(F.count_distinct("source_ip").alias("distinct_ips"), F.count("*").alias("request_count"))
+        .agg(
+            F.count_distinct("source_ip").alias("distinct_ips"), F.count("*").alias("request_count")
+        )
     )
 
 
@@ -149,13 +153,17 @@ def unexpected_api_access(
     )
 
 
-def rolling_auth_failures(events: DataFrame, width: timedelta = HOUR, at_least: int = 5) -> DataFrame:
+def rolling_auth_failures(
+    events: DataFrame, width: timedelta = HOUR, at_least: int = 5
+) -> DataFrame:
     """Users who ever had `at_least` failed authentications within `width`."""
     named = failures(events).where(F.col("user_email").isNotNull())
     return _alert_spans(rolling_count(named, ["user_email"], width), at_least, "peak_failures")
 
 
-def rolling_distinct_ips(events: DataFrame, width: timedelta = DAY, threshold: int = 3) -> DataFrame:
+def rolling_distinct_ips(
+    events: DataFrame, width: timedelta = DAY, threshold: int = 3
+) -> DataFrame:
     """Users who were ever seen from more than `threshold` addresses within `width`."""
     seen = events.where(conditions.seen_from_address())
     counts = rolling_distinct(seen, ["user_email"], "source_ip", width)

@@ -8,7 +8,7 @@ SKETCH_BITS = 14
 
 
 def daily_sketches(copies: DataFrame) -> DataFrame:
-    """One `sketch` of user ids per `vendor` and `day`. Repeats do no harm, so skip deduplication."""
+    """One `sketch` of user ids per `vendor` and `day`. Repeated copies do no harm."""
     # Ids are hashed first because a sketch ignores the empty string.
     return (
         copies.where(F.col("user_id").isNotNull())
@@ -22,12 +22,12 @@ def active_users(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, so late data is added by appending.
     """
-    same_day = F.col("days_later") == 0
+    own_sketch = F.when(F.col("days_later") == 0, F.col("sketch"))
     return (
         sketches.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("vendor", F.date_add("day", "days_later").alias("day"))
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("daily_users"),
+            F.hll_sketch_estimate(F.hll_union_agg(own_sketch)).alias("daily_users"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_users"),
         )
         .where(F.col("daily_users") > 0)

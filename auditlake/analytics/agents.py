@@ -24,7 +24,10 @@ FOLLOWUP_COLUMNS = (
 def user_tool_calls(records: DataFrame, email: str) -> DataFrame:
     """The tools that the agent ran for one person, with their parameters and outcomes."""
     calls = records.where((F.col("event_type") == "tool_call") & (F.col("user_email") == email))
-    details = [attribute(f"tool.{part}").alias(f"tool_{part}") for part in ("name", "parameters", "outcome")]
+    details = [
+        attribute(f"tool.{part}").alias(f"tool_{part}")
+        for part in ("name", "parameters", "outcome")
+    ]
     return calls.select("record_id", "event_time", *details)
 
 

@@ -66,7 +66,10 @@ def rank_user_days(days: DataFrame, suspicious_score: float = SUSPICIOUS_SCORE)
     rises = {f"_{name}": _rise(name, *pair) for name, pair in zip(SIGNALS, moments, strict=True)}
     score = F.bround(F.sqrt(reduce(add, (F.col(rise) ** 2 for rise in rises))), 6)
     strongest = F.greatest(
-        *(F.struct(F.col(f"_{name}").alias("rise"), F.lit(name).alias("signal")) for name in SIGNALS)
+        *(
+            F.struct(F.col(f"_{name}").alias("rise"), F.lit(name).alias("signal"))
+            for name in SIGNALS
+        )
     )
     scored = days.withColumns(rises).select(
         *days.columns,

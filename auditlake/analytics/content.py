@@ -41,11 +41,10 @@ def redact(events: DataFrame, patterns: Mapping[str, str] = REDACTIONS) -> DataF
         .drop("raw")
     )
     for name, pattern in patterns.items():
-        hits = f"{name}_hits"
-        masked = F.regexp_replace("redacted_text", pattern, f"[{name.upper()}]")
-        redacted = redacted.withColumn(
-            hits, F.regexp_count("redacted_text", F.lit(pattern)).cast("long")
-        ).withColumn("redacted_text", F.when(F.col(hits) > 0, masked).otherwise(F.col("redacted_text")))
+        text, hits = F.col("redacted_text"), f"{name}_hits"
+        masked = F.when(F.col(hits) > 0, F.regexp_replace(text, pattern, f"[{name.upper()}]"))
+        redacted = redacted.withColumn(hits, F.regexp_count(text, F.lit(pattern)).cast("long"))
+        redacted = redacted.withColumn("redacted_text", masked.otherwise(text))
     return redacted
 
 

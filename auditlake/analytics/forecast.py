@@ -23,7 +23,9 @@ HOURS_PER_WEEK = 168
 MODEL_SCHEMA = "vendor string, origin bigint, level double, slope double, profile array<double>"
 
 
-def hourly_series(events: DataFrame, vendors: Sequence[str], start: datetime, end: datetime) -> DataFrame:
+def hourly_series(
+    events: DataFrame, vendors: Sequence[str], start: datetime, end: datetime
+) -> DataFrame:
     """`actual_count` for each of `vendors` and every hour in `[start, end)`, empty hours too."""
     feeds = F.explode(F.lit(list(vendors))).alias("vendor")
     grid = hours_between(events.sparkSession, start, end).select(feeds, "hour")
@@ -35,7 +37,9 @@ def hourly_series(events: DataFrame, vendors: Sequence[str], start: datetime, en
 
 def fit(series: DataFrame) -> DataFrame:
     """One model row per feed of an `hourly_series`."""
-    numbered = series.select("vendor", F.expr("unix_seconds(hour) div 3600 AS hour"), "actual_count")
+    numbered = series.select(
+        "vendor", F.expr("unix_seconds(hour) div 3600 AS hour"), "actual_count"
+    )
     return numbered.groupBy("vendor").applyInPandas(_fit_feed, MODEL_SCHEMA)
 
 
@@ -44,7 +48,9 @@ def predict(model: DataFrame, hours: DataFrame) -> DataFrame:
     number = F.expr("unix_seconds(hour) div 3600")
     trend = F.greatest(F.col("level") + F.col("slope") * (number - F.col("origin")), F.lit(0.0))
     season = F.get("profile", F.pmod(number, F.lit(HOURS_PER_WEEK)).cast("int"))
-    return hours.join(model, "vendor").select(*hours.columns, (trend * season).alias("expected_count"))
+    return hours.join(model, "vendor").select(
+        *hours.columns, (trend * season).alias("expected_count")
+    )
 
 
 def _fit_feed(series: pd.DataFrame) -> pd.DataFrame:
@@ -79,15 +85,25 @@ def _trend(counts: np.ndarray, elapsed: np.ndarray, season: np.ndarray) -> tuple
 
 
 def _factors(counts: np.ndarray, expected: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Per group, observed over expected, moved towards 1 by the share of it that is noise."""
-    observed, exposure = (np.bincount(group, values, HOURS_PER_WEEK) for values in (counts, expected))
-    seen = exposure > 0
-    ratio = np.divide(observed, exposure, out=np.ones(HOURS_PER_WEEK), where=seen)
-    freedom = np.count_nonzero(expected) - seen.sum()
-    if freedom <= 0:
+    """Per group, observed over expected, moved towards 1 by the share of it that is noise.
+
+    A group whose hours disagree more than usual is trusted less, so one burst is not a pattern.
+    """
+
+    def per_group(values: np.ndarray) -> np.ndarray:
+        return np.bincount(group, values, HOURS_PER_WEEK)
+
+    exposure, freedom = per_group(expected), np.maximum(per_group(expected > 0) - 1, 0)
+    if not freedom.any():
         return np.ones(HOURS_PER_WEEK)
-    misfit = (counts - expected * ratio[group]) ** 2
-    noise = (misfit[expected > 0] / expected[expected > 0]).sum() / freedom
-    signal = ((exposure * (ratio - 1) ** 2).sum() - noise * seen.sum()) / exposure.sum()
-    weight = max(signal, 0.0) * exposure
-    return 1 + (ratio - 1) * np.divide(weight, weight + noise, out=np.zeros_like(weight), where=weight > 0)
+    excess = _ratio(per_group(counts - expected), exposure)
+    misfit = per_group(_ratio((counts - expected * (1 + excess[group])) ** 2, expected))
+    own_noise = _ratio(misfit, freedom)
+    usual_noise = misfit.sum() / freedom.sum()
+    explained = (exposure * excess**2).sum() - usual_noise * np.count_nonzero(exposure)
+    signal = max(explained, 0.0) * exposure / exposure.sum()
+    return 1 + excess * _ratio(signal, signal + np.maximum(own_noise, usual_noise))
+
+
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    return np.divide(top, bottom, out=np.zeros(len(top)), where=bottom > 0)

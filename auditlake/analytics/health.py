@@ -83,7 +83,9 @@ def login_rate_drop(
     return _with_preceding_sum(low, F.lit(1), sustained_hours - 1, "low_before").drop("low_before")
 
 
-def feed_silence(events: DataFrame, as_of: datetime, longer_than: timedelta = 6 * HOUR) -> DataFrame:
+def feed_silence(
+    events: DataFrame, as_of: datetime, longer_than: timedelta = 6 * HOUR
+) -> DataFrame:
     """Gaps between a feed's events, the last of which runs to `as_of` and is `still_open`."""
     # No such gap fits into a bin of its length, so the window below sees one row per bin.
     bins = (
@@ -162,14 +164,11 @@ def stale_feed_alarm(
 
     # A gap opens after each period with a success, and for every poller just before the start.
     openings = F.array(before_start, F.greatest(before_start, bin_start(success, FIVE_MINUTES)))
+    by_then = F.when(F.col("success") < F.col("opened") + FIVE_MINUTES, F.col("success"))
     gaps = (
         runs.select(*POLLER, success.alias("success"), F.explode(openings).alias("opened"))
         .groupBy(*POLLER, "opened")
-        .agg(
-            F.max(F.when(F.col("success") < F.col("opened") + FIVE_MINUTES, F.col("success"))).alias(
-                "last_success"
-            )
-        )
+        .agg(F.max(by_then).alias("last_success"))
     )
     closed = F.lead("opened").over(Window.partitionBy(*POLLER).orderBy("opened"))
     first_alarm = F.col("opened") + patience
@@ -194,7 +193,8 @@ def late_events(events: DataFrame, overlap: timedelta = FIVE_MINUTES) -> DataFra
         bin_start("ingest_time", FIVE_MINUTES).alias("tick"),
     )
     plausible = F.when(F.col("event_time") <= F.col("fetched_at"), F.col("event_time"))
-    earlier = Window.partitionBy("vendor").orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
+    ticks = Window.partitionBy("vendor").orderBy("tick")
+    earlier = ticks.rowsBetween(Window.unboundedPreceding, -1)
     watermarks = (
         ticked.groupBy("vendor", "tick")
         .agg(F.max(plausible).alias("newest"))
@@ -242,7 +242,7 @@ def _period(time: str) -> Column:
 
 
 def _with_preceding_sum(hours: DataFrame, value: Column, length: int, name: str) -> DataFrame:
-    """The rows whose `length` preceding hours all have a row, with the sum of `value` over those."""
+    """The rows whose `length` preceding hours are all there, with their sum of `value`."""
     others = [column for column in hours.columns if column != "hour"]
     own = F.col("_ahead") == 0
     return (

@@ -34,7 +34,9 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     platform = platform.when(conditions.from_feeds(V.LOGS), V.AUDIT).otherwise(F.col("vendor"))
     email = _identifier(F.lit("email"), F.lower("user_email"))
     account = _identifier(platform, F.col("user_id"))
-    links = events.select(F.coalesce(email, account).alias("a"), F.coalesce(account, email).alias("b"))
+    links = events.select(
+        F.coalesce(email, account).alias("a"), F.coalesce(account, email).alias("b")
+    )
 
     members = materialize(connected_components(materialize(links.distinct().dropna())))
     clusters = members.groupBy("component").agg(

@@ -69,12 +69,16 @@ def failing_users(
         failures(recent(events, as_of, lookback))
         .where(F.col("user_email").isNotNull())
         .groupBy("user_email")
-        .agg(F.count("*").alias("failure_count"), F.count_distinct("source_ip").alias("distinct_ips"))
+        .agg(
+            F.count("*").alias("failure_count"), F.count_distinct("source_ip").alias("distinct_ips")
+        )
         .where(F.col("failure_count") > threshold)
     )
 
 
-def failure_trend(events: DataFrame, as_of: datetime, lookback: timedelta | None = DAY) -> DataFrame:
+def failure_trend(
+    events: DataFrame, as_of: datetime, lookback: timedelta | None = DAY
+) -> DataFrame:
     """Failed authentications per hour and type."""
     groups = failures(recent(events, as_of, lookback)).groupBy(_hour("event_time"), "event_type")
     return groups.agg(F.count("*").alias("failure_count"))

@@ -12,7 +12,9 @@ from auditlake.sources.pages import page_units
 def activity_feed() -> Feed:
     """Administrative, authentication and resource events with a flat, tagged actor."""
     user_id = J.string("actor.user_id")
-    key_without_user = J.derived("IF({0} IS NULL, {1}, NULL)", user_id, J.string("actor.api_key_id"))
+    key_without_user = J.derived(
+        "IF({0} IS NULL, {1}, NULL)", user_id, J.string("actor.api_key_id")
+    )
     return Feed(
         key=V.ACTIVITY,
         landing=Landing("api_pages", lambda pages: page_units(pages, V.ACTIVITY)),
@@ -120,7 +122,9 @@ def log_feed(id_keys: Sequence[str] = log_files.ID_KEYS) -> Feed:
     category = J.text("list_entry.event_type")
     return Feed(
         key=V.LOGS,
-        landing=Landing("log_lines", log_files.record_units, Listing("file_id", log_files.manifest)),
+        landing=Landing(
+            "log_lines", log_files.record_units, Listing("file_id", log_files.manifest)
+        ),
         event_id=J.first_set_text(
             *(("record", key) for key in id_keys), otherwise=J.column("fallback_id")
         ),

@@ -15,7 +15,9 @@ from auditlake.functions.times import utc
 from auditlake.sources.tables import read_table
 
 
-def normalize(units: DataFrame, feeds: Iterable[Feed | str], fields: Sequence[str] = ()) -> DataFrame:
+def normalize(
+    units: DataFrame, feeds: Iterable[Feed | str], fields: Sequence[str] = ()
+) -> DataFrame:
     """Add `event_id`, `event_time` and `fields` to units, and settle the `reason` of unusable ones.
 
     Units of several feeds are handled in one pass, in batch or as a stream. No row is dropped.
@@ -31,7 +33,9 @@ def normalize(units: DataFrame, feeds: Iterable[Feed | str], fields: Sequence[st
     return J.with_fields(units, "raw", columns).withColumn("reason", F.coalesce("reason", unusable))
 
 
-def with_feed_fields(events: DataFrame, feeds: Iterable[Feed | str], fields: Sequence[str]) -> DataFrame:
+def with_feed_fields(
+    events: DataFrame, feeds: Iterable[Feed | str], fields: Sequence[str]
+) -> DataFrame:
     """Add `fields` to stored events by reading their `raw` payloads again."""
     return J.with_fields(events, "raw", _by_feed(resolve_feeds(feeds), fields))
 

@@ -25,8 +25,8 @@ def integer(value: Column) -> Column:
 
 def last_per_key(entries: Column) -> Column:
     """The entries that count: those with a key that no later entry repeats."""
-    keys_from_end = F.reverse(entries["key"])
-    return F.filter(
-        entries,
-        lambda entry, index: F.array_position(keys_from_end, entry["key"]) + index == F.size(entries),
-    )
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(entries["key"]), entry["key"]) + index == F.size(entries)
+
+    return F.filter(entries, is_last)

@@ -40,7 +40,7 @@ _RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[+-]\d\d:\d\d\z|(?=
 # How Spark prints the values other than strings that are not set, with braces doubled.
 _UNSET = "'0', '0.0', '-0.0', 'false', '[]', '{{}}'"
 
-_READABLE_YEARS = "BETWEEN TIMESTAMP '0001-01-01 00:00:00Z' AND TIMESTAMP '9999-12-31 23:59:59.999999Z'"
+_READABLE_YEARS = "BETWEEN TIMESTAMP '0001-01-01' AND TIMESTAMP '9999-12-31 23:59:59.999999'"
 
 # Spark ignores whatever follows a complete JSON value. A payload is therefore parsed as the first
 # element of an array whose second element is this mark: junk in between displaces the mark.

@@ -44,7 +44,9 @@ def members(text: Column | str) -> Column:
     member = rf"(?:\A\s*+\{{|\G(?!\A)\s*+,)\s*+(?:({_ITEM})(?=\s*+[,}}])|\")"
     reparsed = F.transform(
         F.map_entries(F.from_json(text, "map<string,variant>")),
-        lambda entry: F.regexp_extract(F.to_json(F.map_from_entries(F.array(entry))), r"(?s).(.*).", 1),
+        lambda entry: F.regexp_extract(
+            F.to_json(F.map_from_entries(F.array(entry))), r"(?s).(.*).", 1
+        ),
     )
     return _cut(text, member, reparsed)
 

@@ -44,7 +44,9 @@ def file_entries(messages: DataFrame, **fields: J.Field) -> DataFrame:
     """One row per `entry` of a message's files, with its `position`, `file_id` and `fields`."""
     entries = (
         messages.select(*EVENT_KEY, _message().alias("message"))
-        .select(*EVENT_KEY, F.posexplode(array_elements("message", "files")).alias("index", "entry"))
+        .select(
+            *EVENT_KEY, F.posexplode(array_elements("message", "files")).alias("index", "entry")
+        )
         .select(*EVENT_KEY, (F.col("index") + 1).cast("long").alias("position"), "entry")
     )
     return J.with_fields(entries, "entry", {"file_id": J.text("id"), **fields})

@@ -44,12 +44,13 @@ def feed_settings(feed_state: DataFrame, vendors: Iterable[str]) -> dict[str, Fe
 
 def adopt_state(store: EventStore, settings: dict[str, FeedSettings], ids: DataFrame) -> None:
     """Start the feeds that the store has never run from a watermark and ledger kept elsewhere."""
-    imports = [
-        partial(store.replace_state, vendor, "import", feed.watermark, ids.where(F.col("vendor") == vendor))
-        for vendor, feed in settings.items()
-        if store.state(vendor).run < 0
-    ]
-    concurrently(store.spark, *imports)
+
+    def adopt(vendor: str) -> None:
+        if store.state(vendor).run < 0:
+            own_ids = ids.where(F.col("vendor") == vendor)
+            store.replace_state(vendor, "import", settings[vendor].watermark, own_ids)
+
+    concurrently(store.spark, *(partial(adopt, vendor) for vendor in settings))
 
 
 def reset_feed(store: EventStore, feed: Feed | str) -> Run:
@@ -88,7 +89,9 @@ def mark_newest(ledger: DataFrame, max_ids: int = MAX_LEDGER_IDS) -> DataFrame:
     return ranked.select(*ledger.columns, (F.col("position") <= max_ids).alias("within_cap"))
 
 
-def prune_store(store: EventStore, feed: Feed | str, retention_days: int = DEFAULT_RETENTION_DAYS) -> Run:
+def prune_store(
+    store: EventStore, feed: Feed | str, retention_days: int = DEFAULT_RETENTION_DAYS
+) -> Run:
     """Replace a feed's ledger in the store by its pruned form. The watermark stays."""
     feed = resolve_feed(feed)
     watermark, ledger = store.state(feed.key).watermark, store.ledger(feed.key)
@@ -98,4 +101,6 @@ def prune_store(store: EventStore, feed: Feed | str, retention_days: int = DEFAU
         F.lit(retention_days).alias("retention_days"),
     )
     kept = ledger.join(prune_ledger(ledger, state, [feed]), list(EVENT_KEY), "left_semi")
-    return store.replace_state(feed.key, "prune", watermark, kept.select("event_id", "event_time", *ARRIVAL))
+    return store.replace_state(
+        feed.key, "prune", watermark, kept.select("event_id", "event_time", *ARRIVAL)
+    )

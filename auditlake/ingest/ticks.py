@@ -51,31 +51,34 @@ def tick_landed(
     input_folder: str,
     schedule: Sequence[datetime],
     lookback: timedelta = DEFAULT_LOOKBACK,
+    landed_since: datetime | None = None,
 ) -> list[Run]:
     """Tick a feed at each time of `schedule`, on what had landed in `input_folder` by then.
 
-    The input is parsed and quarantined once. A failed tick does not end the schedule, since the
-    next one covers its window; only a failure of the last tick is raised.
+    The input is parsed and quarantined once. Any old page could hold an event dated inside the
+    window, so all are read unless `landed_since` rules some out. A failed tick does not end the
+    schedule, since the next one covers its window; only a failure of the last tick is raised.
     """
-    feed = resolve_feed(feed)
-
-    def run_schedule(copies: DataFrame) -> list[Run]:
-        runs = []
-        for as_of in schedule:
-            try:
-                fetched = copies.where(F.col("ingest_time") <= utc(as_of))
-                runs.append(tick(store, feed, fetched, as_of, lookback))
-            except Exception:
-                if as_of == schedule[-1]:
-                    raise
-                _log.warning("the %s tick at %s failed; the next one makes up for it", feed.key, as_of)
-                runs.append(store.state(feed.key))
-        return runs
-
-    with temporary(landed_units(store.spark, input_folder, feed)) as units:
+    feed, (*earlier, last) = resolve_feed(feed), sorted(map(utc, schedule))
+
+    def tick_at(copies: DataFrame, as_of: datetime) -> Run:
+        return tick(store, feed, copies.where(F.col("ingest_time") <= as_of), as_of, lookback)
+
+    def attempt(copies: DataFrame, as_of: datetime) -> Run:
+        try:
+            return tick_at(copies, as_of)
+        except Exception as error:
+            _log.warning("the %s tick at %s failed: %s", feed.key, as_of, error)
+            return store.state(feed.key)
+
+    landed = landed_units(store.spark, input_folder, feed)
+    if landed_since:
+        landed = landed.where(F.col("ingest_time") >= utc(landed_since))
+    with temporary(landed) as units:
+        copies = usable(units)
         runs, _ = concurrently(
             store.spark,
-            lambda: run_schedule(usable(units)),
+            lambda: [*(attempt(copies, as_of) for as_of in earlier), tick_at(copies, last)],
             lambda: quarantine(units, store.quarantine_path(feed.key)),
         )
     return runs
@@ -91,7 +94,9 @@ def backfill(
     feed = resolve_feed(feed)
     with store.running(feed.key, "backfill", as_of) as run:
         seen = in_window(copies, [feed], utc(since) - OVERLAP, as_of)
-        known = store.ledger(feed.key).unionByName(store.forwarded(feed.key), allowMissingColumns=True)
+        known = store.ledger(feed.key).unionByName(
+            store.forwarded(feed.key), allowMissingColumns=True
+        )
         return store.commit(run, drop_seen(first_copies(seen), known), seen)
 
 
@@ -137,7 +142,9 @@ def sync_logs(
     """
     with store.running(LOGS, "tick", as_of) as run:
         start = window_start(run, lookback)
-        files = materialize(log_files.select_files(log_files.manifest(pages), start, as_of, category))
+        files = materialize(
+            log_files.select_files(log_files.manifest(pages), start, as_of, category)
+        )
         units = materialize(normalize(log_files.record_units(lines, files), [LOGS]))
         forward_units(store, run, units, now=as_of)
     lines_seen = _forwarded_copies(store, run, units).select("source_id", "position", "forwarded")
@@ -149,7 +156,7 @@ def sync_logs(
             F.count_if(~F.col("forwarded")).alias("skipped_duplicate"),
         )
     )
-    return files.select("file_id", "event_type", "end_time").join(counts, "file_id", "left").fillna(0)
+    return files.drop("list_entry", "fetched_at").join(counts, "file_id", "left").fillna(0)
 
 
 def forwarded_by(store: EventStore, run: Run) -> DataFrame:

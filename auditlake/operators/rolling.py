@@ -40,7 +40,9 @@ def rolling_distinct(
 def _stay(enters: Column, leaves: Column) -> Column:
     steps = [(enters, 1), (leaves, -1)]
     return F.inline(
-        F.array(*(F.struct(time.alias("event_time"), F.lit(by).alias("_change")) for time, by in steps))
+        F.array(
+            *(F.struct(time.alias("event_time"), F.lit(by).alias("_change")) for time, by in steps)
+        )
     )
 
 

@@ -112,7 +112,7 @@ def volume_forecast(
     trained_until: datetime = AS_OF - WEEK,
     out: str | None = None,
 ) -> DataFrame:
-    """Store a model of each feed's hourly volume, and set the next week's forecast beside the truth."""
+    """Store a model of each feed's hourly volume, and forecast a week beside the true counts."""
     out, cut = out or new_folder(spark, "forecast"), utc(trained_until)
     events = read_events(spark, data_dir, POLLED_FEEDS)
     series = materialize(forecast.hourly_series(events, POLLED_FEEDS, utc(start), cut + WEEK))

@@ -36,7 +36,10 @@ def forward_audit_feed(spark: SparkSession, data_dir: str, *, out: str | None =
 def forward_chat_messages(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Archive each message of the listed chats once, note chats without content, and return the archive."""
+    """Archive each message of the listed chats once, and return the archive.
+
+    Listed chats without a good transcript are noted in `{out}/skipped_chats`.
+    """
     out = out or new_folder(spark, "archive")
     listed = chats.listed_chats(read_table(spark, data_dir, "api_pages"))
     skipped = chats.skipped_chats(listed, read_table(spark, data_dir, "chat_transcripts"))
@@ -52,7 +55,9 @@ def forward_conversation_logs(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
     """Archive each record of the listed log files once, and return the archive."""
-    archived = _archive(spark, data_dir, LOGS, out, ["event_type"], origin=["source_id", "position"])
+    archived = _archive(
+        spark, data_dir, LOGS, out, ["event_type"], origin=["source_id", "position"]
+    )
     return archived.withColumnsRenamed({"source_id": "file_id", "position": "line_no"})
 
 
@@ -100,7 +105,9 @@ def deliver_http_batches(
     send = send or FileReceiver(Folder(spark, f"{out}/outbox").uri).send
     batches = envelopes.pack_batches(_outgoing_events(spark, data_dir))
     delivered = deliver(batches, send, f"{out}/receipts").select("*", F.inline("events"))
-    return delivered.select("vendor", "event_id", "position", "flush_no", "batch_no", "envelope_bytes")
+    return delivered.select(
+        "vendor", "event_id", "position", "flush_no", "batch_no", "envelope_bytes"
+    )
 
 
 def deliver_hourly_batches(

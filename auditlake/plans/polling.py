@@ -20,7 +20,7 @@ from auditlake.plans.inputs import LANDING_END, LANDING_START
 from auditlake.session import concurrently
 from auditlake.sinks.envelopes import product_name
 from auditlake.sources.tables import read_table
-from auditlake.storage.event_store import EventStore
+from auditlake.storage.event_store import EventStore, Run
 from auditlake.storage.folders import new_folder, temporary, write_table
 from auditlake.vocabulary import ACTIVITY, AUDIT, AUDIT_FEEDS, CHATS, LOGS, POLLED_FEEDS
 
@@ -80,15 +80,24 @@ def custom_feed(
 
 
 def incremental_tick(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TICK_TIME, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = TICK_TIME,
+    landed_since: datetime | None = None,
+    out: str | None = None,
 ) -> DataFrame:
-    """Run one tick of both audit feeds from the stored state, and return a summary of each."""
+    """Run one tick of both audit feeds from the stored state, and return a summary of each.
+
+    With a long history in the landing table, `landed_since` keeps the scan to recent pages.
+    """
     store, settings = _resumed_store(spark, data_dir, AUDIT_FEEDS, out)
-    jobs = [
-        partial(ticks.tick_landed, store, vendor, data_dir, [as_of], settings[vendor].lookback)
-        for vendor in AUDIT_FEEDS
-    ]
-    runs = [run for (run,) in concurrently(spark, *jobs)]
+
+    def tick(vendor: str) -> Run:
+        lookback = settings[vendor].lookback
+        return ticks.tick_landed(store, vendor, data_dir, [as_of], lookback, landed_since)[0]
+
+    runs = concurrently(spark, *(partial(tick, vendor) for vendor in AUDIT_FEEDS))
     return store.runs(runs).select("vendor", *_OUTCOME)
 
 
@@ -173,7 +182,9 @@ def reset_feed_state(
 def prune_dedupe_state(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write the ledger reduced to the ids that can still be fetched again."""
     out = out or new_folder(spark, "ledger")
-    ledger, feed_state = (read_table(spark, data_dir, name) for name in ("forwarded_ids", "feed_state"))
+    ledger, feed_state = (
+        read_table(spark, data_dir, name) for name in ("forwarded_ids", "feed_state")
+    )
     pruned = state.mark_newest(state.prune_ledger(ledger, feed_state))
     return write_table(pruned, f"{out}/forwarded_ids.parquet")
 

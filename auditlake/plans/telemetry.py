@@ -23,7 +23,9 @@ def collect_telemetry_logs(
 ) -> DataFrame:
     """Flatten, tag and scrub pushed logs, store them, and export them in bounded batches."""
     out = out or new_folder(spark, "telemetry-logs")
-    records = _collect(_pushes(spark, data_dir, otlp.LOGS_ENDPOINT), otlp.log_records, export_logs, out)
+    records = _collect(
+        _pushes(spark, data_dir, otlp.LOGS_ENDPOINT), otlp.log_records, export_logs, out
+    )
     return records.select(
         "export_id",
         "position",

@@ -102,9 +102,9 @@ def split_by_sensitivity(
         INTERNAL: internal_root or new_folder(spark, "internal"),
         RESTRICTED: restricted_root or new_folder(spark, "restricted"),
     }
-    events = union_feeds(
-        read_events(spark, data_dir, POLLED_FEEDS, ["raw"]), as_events(read_records(spark, data_dir))
-    ).select("vendor", "event_id", "event_time", "ingest_time", "raw")
+    polled = read_events(spark, data_dir, POLLED_FEEDS, ["raw"])
+    events = union_feeds(polled, as_events(read_records(spark, data_dir)))
+    events = events.select("vendor", "event_id", "event_time", "ingest_time", "raw")
     stored = governance.split_by_sensitivity(events, roots)
     days = stored.groupBy("classification", "vendor", "ingest_date")
     return days.agg(F.count("*").alias("event_count"))

@@ -59,7 +59,8 @@ def archive_events(
         .mode("append")
         .text(folder.path, compression="gzip")
     )
-    events.select(*EVENT_KEY, "event_time", *indexed, "digest").write.mode("append").parquet(index.path)
+    entries = events.select(*EVENT_KEY, "event_time", *indexed, "digest")
+    entries.write.mode("append").parquet(index.path)
 
 
 def archived_events(spark: SparkSession, root: str, vendor: str) -> DataFrame:

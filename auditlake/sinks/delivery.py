@@ -60,7 +60,9 @@ class FileReceiver:
         file_system.move(unfinished, f"{root}/{name}{self.suffix}")
 
 
-def deliver(batches: DataFrame, send: Sender, receipts_path: str, compress: bool = True) -> DataFrame:
+def deliver(
+    batches: DataFrame, send: Sender, receipts_path: str, compress: bool = True
+) -> DataFrame:
     """Send the `body` of each batch under its `name`; any failure fails the job.
 
     The other columns and `sent_bytes` are stored as receipts and returned from there, so that
@@ -75,7 +77,8 @@ def deliver(batches: DataFrame, send: Sender, receipts_path: str, compress: bool
                 body = gzip.compress(body, compresslevel=4, mtime=0) if compress else body
                 send(name, body)
                 sizes.append(len(body))
-            yield chunk.drop_columns("body").append_column("sent_bytes", pa.array(sizes, pa.int64()))
+            receipts = chunk.drop_columns("body")
+            yield receipts.append_column("sent_bytes", pa.array(sizes, pa.int64()))
 
     schema = StructType(list(batches.drop("body").schema)).add("sent_bytes", "long")
     return write_table(batches.mapInArrow(send_all, schema), receipts_path)
@@ -127,7 +130,7 @@ def deliver_or_park(
 
 
 def _offered(batches: DataFrame, receiver: Receiver, max_offers: int) -> DataFrame:
-    """Add the `attempts`, `outcome` and `last_error` of offering each batch until it is accepted."""
+    """Add the `attempts`, `outcome` and `last_error` of offering each batch repeatedly."""
 
     def negotiate(batch: dict) -> tuple[int, str, str | None]:
         error = None
@@ -141,7 +144,9 @@ def _offered(batches: DataFrame, receiver: Receiver, max_offers: int) -> DataFra
         return max_offers, "dead_letter", error
 
     def offer_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result = pa.struct({"attempts": pa.int64(), "outcome": pa.string(), "last_error": pa.string()})
+        result = pa.struct(
+            {"attempts": pa.int64(), "outcome": pa.string(), "last_error": pa.string()}
+        )
         for chunk in chunks:
             yield chunk.append_column("result", pa.array(map(negotiate, chunk.to_pylist()), result))
 

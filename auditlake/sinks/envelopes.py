@@ -29,10 +29,8 @@ def envelope_header(product: str = "audit_log") -> Column:
 
 def envelopes(events: DataFrame, product: str = "audit_log") -> DataFrame:
     """The parts of each event's envelope, as columns."""
-    header = events.select(envelope_header(product).alias("header"), "event_id", "raw")
-    return header.selectExpr(
-        "header._vendor", "event_id", "header._product", "header._time", "header._event", "raw AS event"
-    )
+    parts = events.select(F.inline(F.array(envelope_header(product))), "event_id", "raw")
+    return parts.selectExpr("_vendor", "event_id", "_product", "_time", "_event", "raw AS event")
 
 
 def envelope_json(product: str = "audit_log") -> Column:
@@ -95,5 +93,7 @@ def _batch_starts(items: Column, max_bytes: int) -> Column:
         )
         return F.when(state["filled"] + size <= max_bytes, extended).otherwise(opened)
 
-    nothing_open = F.expr("named_struct('starts', CAST(array() AS ARRAY<BIGINT>), 'filled', CAST(NULL AS BIGINT))")
+    nothing_open = F.expr(
+        "named_struct('starts', CAST(array() AS ARRAY<BIGINT>), 'filled', CAST(NULL AS BIGINT))"
+    )
     return F.aggregate(items, nothing_open, add, lambda state: state["starts"])

@@ -87,8 +87,8 @@ class WorkingStore:
             (f"vendor={day.vendor}", f"ingest_date={day.ingest_date}")
             for day in days.where("expired").collect()
         }
-        for feed in self._folder.subfolders():
-            for day in (self._folder / feed).subfolders():
+        for feed in self._folder.children():
+            for day in (self._folder / feed).children():
                 if (unquote(feed), day) in expired:
                     own = self._folder / f"{feed}/{day}"
                     own.file_system.delete(own.hadoop_path, True)

@@ -7,7 +7,7 @@ understood, also side by side.
 from collections.abc import Collection, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import json_fields as J
@@ -18,7 +18,6 @@ from auditlake.storage.folders import Folder
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 
-_PATH = "/(?:vendor=)?([^/]+)/(?:audit/)?" + "".join(rf"(?:{part}=)?(\d+)/" for part in HOUR_PARTS) + "[^/]+$"
 _TEXT_KEYS = ("id", "created_at", "type", "organization_id")
 
 
@@ -37,21 +36,19 @@ def archive_lines(
     first, last = (utc(time).timetuple()[:4] if time else () for time in (start, end))
     folders = [
         path
-        for name in archive.subfolders()
-        if not name.startswith("_") and (vendors is None or name.removeprefix("vendor=") in vendors)
+        for name in archive.children()
+        if vendors is None or name.removeprefix("vendor=") in vendors
         for path in _folders_between(archive / name, first, last)
     ]
     reader = spark.read.schema("line string").option("recursiveFileLookup", "true")
-    place = F.regexp_replace(F.regexp_substr("_metadata.file_path", F.lit(_PATH)), _PATH, "$1/$2/$3/$4/$5")
-    return (
-        reader.text(folders)
-        .select("line", F.split(place, "/").alias("place"))
-        .select(
-            F.col("place")[0].alias("vendor"),
-            *(F.col("place")[n].cast("int").alias(part) for n, part in enumerate(HOUR_PARTS, 1)),
-            "line",
-        )
-    )
+    path = F.replace(F.col("_metadata.file_path"), F.lit("/audit/"), F.lit("/"))
+
+    def folder_value(levels_up: int) -> Column:
+        return F.substring_index(F.try_element_at("path", F.lit(-1 - levels_up)), "=", -1)
+
+    hour = (folder_value(4 - n).try_cast("int").alias(part) for n, part in enumerate(HOUR_PARTS))
+    lines = reader.text(folders).withColumn("path", F.split(path, "/"))
+    return lines.select(folder_value(5).alias("vendor"), *hour, "line")
 
 
 def archive_table(lines: DataFrame) -> DataFrame:
@@ -74,12 +71,14 @@ def archive_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def _folders_between(folder: Folder, first: tuple[int, ...], last: tuple[int, ...]) -> Iterator[str]:
+def _folders_between(
+    folder: Folder, first: tuple[int, ...], last: tuple[int, ...]
+) -> Iterator[str]:
     """The largest folders wholly within two bounds, each the remaining parts of a time or empty."""
     if not first and not last:
         yield folder.path
         return
-    for name in folder.subfolders():
+    for name in folder.children():
         value = name.rpartition("=")[2]
         if name == "audit":
             yield from _folders_between(folder / name, first, last)

@@ -65,7 +65,10 @@ def metric_points(exports: DataFrame) -> DataFrame:
         header = F.struct(
             *(metric[name].alias(name) for name in ("name", "description", "unit")),
             F.when(metric["sum"]["dataPoints"].isNotNull(), "sum").otherwise("gauge").alias("kind"),
-            *(metric["sum"][name].alias(name) for name in ("aggregationTemporality", "isMonotonic")),
+            *(
+                metric["sum"][name].alias(name)
+                for name in ("aggregationTemporality", "isMonotonic")
+            ),
         )
         return F.transform(
             F.coalesce(metric["sum"]["dataPoints"], metric["gauge"]["dataPoints"]),

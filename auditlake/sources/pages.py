@@ -10,7 +10,7 @@ from auditlake.sources.units import sortable_number, unless_object
 
 def page_units(pages: DataFrame, *vendors: str) -> DataFrame:
     """One unit per element of `data` in the pages of `vendors`, and one per unreadable page."""
-    checked = J.with_fields(pages.where(F.col("vendor").isin(*vendors)), "body", {"reason": J.problem()})
+    checked = _checked(pages.where(F.col("vendor").isin(*vendors)))
     readable = F.col("reason").isNull()
     parts = F.when(readable, array_elements("body", "data")).otherwise(F.array("body"))
     return checked.select("*", F.posexplode(parts).alias("index", "raw")).select(
@@ -27,8 +27,8 @@ def page_units(pages: DataFrame, *vendors: str) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """One unit for each page whose body is not a JSON object."""
-    checked = J.with_fields(pages, "body", {"reason": J.problem()})
-    return checked.where(F.col("reason").isNotNull()).select(
+    unreadable = _checked(pages).where(F.col("reason").isNotNull())
+    return unreadable.select(
         "vendor",
         F.col("body").alias("raw"),
         F.col("fetched_at").alias("ingest_time"),
@@ -43,3 +43,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def page_entries(pages: DataFrame, vendor: str, fields: dict[str, J.Field]) -> DataFrame:
     """The objects that the pages of a listing feed hold, as units with `fields` added."""
     return J.with_fields(page_units(pages, vendor).where(F.col("reason").isNull()), "raw", fields)
+
+
+def _checked(pages: DataFrame) -> DataFrame:
+    return J.with_fields(pages, "body", {"reason": J.problem()})

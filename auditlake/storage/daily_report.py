@@ -30,6 +30,7 @@ def refresh_daily_report(
     stored = BatchTable(spark, f"{root}/report", dated_report(events).schema, by_date)
 
     counted.merge_first_copies(events)
-    stale = counted.changed_after(stored.last_batch())
-    stored.append(dated_report(counted.read(stale)), counted.last_batch(), replacing=stale)
+    for batch in range(stored.last_batch() + 1, counted.last_batch() + 1):
+        stale = counted.changed_after(batch - 1)
+        stored.append(dated_report(counted.read(stale)), batch, replacing=stale)
     return stored.read()

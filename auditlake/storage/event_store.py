@@ -63,11 +63,14 @@ class EventStore:
 
     def state(self, vendor: str) -> Run:
         """A feed's last run; a blank one before its first."""
-        runs = self._feed(vendor).numbers("run")
-        if not runs:
+        last = self._feed(vendor).last_number("run")
+        if last < 0:
             return Run(vendor)
-        record = json.loads(self._feed(vendor).read_text(f"run={runs[-1]}/{_RECORD}"))
-        times = {name: record[name] and utc(record[name]) for name in ("run_time", "oldest_event", "watermark")}
+        record = json.loads(self._feed(vendor).read_text(f"run={last}/{_RECORD}"))
+        times = {
+            name: record[name] and utc(record[name])
+            for name in ("run_time", "oldest_event", "watermark")
+        }
         return Run(**record | times)
 
     def ledger(self, vendor: str) -> DataFrame:
@@ -91,8 +94,8 @@ class EventStore:
     def runs(self, only: Iterable[Run] | None = None) -> DataFrame:
         """The stored records of all runs of all feeds, or of `only` some."""
         if only is None:
-            vendors = [name.removeprefix("vendor=") for name in (self.root / "events").subfolders()]
-            only = [Run(vendor, run) for vendor in vendors for run in self._feed(vendor).numbers("run")]
+            vendors = [name.removeprefix("vendor=") for name in (self.root / "events").children()]
+            only = [Run(v, run) for v in vendors for run in range(self.state(v).run + 1)]
         paths = [f"{self.root.path}/events/vendor={r.vendor}/run={r.run}/{_RECORD}" for r in only]
         return self.spark.read.schema(_RUN).json(paths)
 
@@ -121,7 +124,9 @@ class EventStore:
                 self._publish(replace(run, status="failed", error=str(error)))
             raise
 
-    def commit(self, run: Run, events: DataFrame, copies: DataFrame, now: datetime | None = None) -> Run:
+    def commit(
+        self, run: Run, events: DataFrame, copies: DataFrame, now: datetime | None = None
+    ) -> Run:
         """Write the `events` chosen from `copies`, then commit them with ledger and watermark.
 
         The watermark never falls, and no event moves it past `now`.
@@ -153,7 +158,7 @@ class EventStore:
         return run
 
     def write_events(self, run: Run, events: DataFrame, path: str) -> None:
-        """The write that has to succeed before a run commits. Override it to deliver elsewhere too."""
+        """The write that must succeed before a run commits. Extend it to deliver elsewhere too."""
         dated = events.select(
             "event_id", "event_time", *ARRIVAL, "raw", F.to_date("event_time").alias("event_date")
         )

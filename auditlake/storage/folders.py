@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,15 +37,23 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def subfolders(self) -> list[str]:
-        """Names of the folders directly inside this one; none if it does not exist."""
+    def children(self) -> list[str]:
+        """Names of what lies directly inside, hidden entries aside; none if it does not exist."""
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def numbers(self, column: str) -> list[int]:
-        """The numbers `n` of the subfolders called `{column}={n}`, ascending."""
-        parts = (name.partition("=") for name in self.subfolders())
-        return sorted(int(value) for name, _, value in parts if name == column)
+    def last_number(self, column: str) -> int:
+        """The last `n` of the subfolders `{column}=0` to `{column}={n}`, or -1 if there is none.
+
+        It is found by bisection, so years of five-minute runs are never listed.
+        """
+
+        def missing(number: int) -> bool:
+            return not (self / f"{column}={number}").exists()
+
+        beyond = next(2**power for power in count() if missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=missing) - 1
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(_hadoop_path(self.spark, f"{self.path}/{name}"))

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
 from auditlake.storage.folders import Folder, clustered, temporary
 
-_REPLACED = "_replaced.json"
+_SPANS = "_spans.json"
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], *partition_by: str) -> DataFrame:
+def append_missing(
+    rows: DataFrame, path: str, keys: Sequence[str], *partition_by: str
+) -> DataFrame:
     """Append the rows whose key a plain Parquet table lacks, and return the whole table."""
     spark, columns = rows.sparkSession, rows.columns
     reader = spark.read.schema(rows.schema)
@@ -33,7 +35,11 @@ class BatchTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -42,35 +48,44 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1."""
-        return max(self.folder.numbers("batch"), default=-1)
+        return self.folder.last_number("batch")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions, with the `batch` that wrote each."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        rows = self.spark.read.schema(schema).parquet(self.folder.create().path)
-        if replaced := self._replaced():
-            replaced_in = F.from_json(F.lit(json.dumps(replaced)), "map<string,bigint>")
-            rows = rows.where(F.col("batch") >= F.coalesce(replaced_in[self.partition()], F.lit(0)))
+        spans = self._spans()
         if partitions is not None:
-            rows = rows.where(self.partition().isin(list(partitions)))
-        return rows.select(*schema.names)
-
-    def read_stream(self) -> DataFrame:
-        """The rows of a table that is only appended to, as a stream."""
+            spans = {name: span for name, span in spans.items() if name in partitions}
+        batches = {batch for first, last in spans.values() for batch in range(first, last + 1)}
         schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.create().path).drop("batch", *self.partition_by)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.create().path)
+        rows = reader.parquet(*(f"{self.folder.path}/batch={batch}" for batch in sorted(batches)))
 
-    def append(self, rows: DataFrame, batch: int | None = None, replacing: Collection[str] = ()) -> None:
-        """Publish `rows` as the next batch, or as `batch` unless that is already there."""
-        last = self.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch <= last:
+        firsts = json.dumps({name: first for name, (first, _) in spans.items()})
+        current = F.col("batch") >= F.from_json(F.lit(firsts), "map<string,long>")[self.partition()]
+        return rows.where(current).select(*schema.names)
+
+    def read_stream(self) -> DataFrame:
+        """The rows of an unpartitioned table that is only appended to, as a stream."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder.create().path)
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """Publish `rows` as the next batch. If its number is given, a repeat is ignored."""
+        following = self.last_batch() + 1
+        batch = following if batch is None else batch
+        if batch < following:
             return
+        if batch > following:
+            raise ValueError(f"{self.folder.path} lacks batch {following}")
+        spans = self._spans() | dict.fromkeys(replacing, (batch, batch))
         with self.folder.publishing(f"batch={batch}") as staged:
             writer = clustered(rows.select(*self.schema.names), *self.partition_by).write
             writer.partitionBy(*self.partition_by).mode("append").parquet(staged.path)
-            staged.write_text(_REPLACED, json.dumps(self._replaced() | dict.fromkeys(replacing, batch)))
+            for name in _partitions_in(staged, len(self.partition_by)):
+                spans[name] = (spans[name][0] if name in spans else batch, batch)
+            staged.write_text(_SPANS, json.dumps(spans))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert `rows` or put them in place of those with equal keys, rewriting their partitions.
@@ -101,29 +116,39 @@ class BatchTable:
 
     def changed_after(self, batch: int) -> set[str]:
         """The partitions that batches after `batch` added to or replaced."""
-        replaced = {name for name, number in self._replaced().items() if number > batch}
-        return replaced | _distinct(self.read().where(F.col("batch") > batch), self.partition())
+        return {name for name, (_, last) in self._spans().items() if last > batch}
 
     def obsolete_folders(self) -> list[str]:
         """Folders that newer batches have replaced. The table's owner may expire them."""
-        batches = self.folder.numbers("batch")
-        folders = (
-            self.folder / f"batch={batch}/{name}"
-            for name, replaced_in in self._replaced().items()
-            for batch in batches
-            if batch < replaced_in
-        )
-        return sorted(folder.path for folder in folders if folder.exists())
+        spans = self._spans()
+        return [
+            f"{self.folder.path}/batch={batch}/{name}"
+            for batch in range(self.last_batch() + 1)
+            for name in _partitions_in(self.folder / f"batch={batch}", len(self.partition_by))
+            if batch < spans[name][0]
+        ]
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+        parts = (
+            F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by
+        )
         return F.concat_ws("/", *parts)
 
-    def _replaced(self) -> dict[str, int]:
-        """For each partition that was ever replaced, the batch that last did so."""
+    def _spans(self) -> dict[str, Sequence[int]]:
+        """For each partition, the first and the last batch that hold current rows of it."""
         last = self.last_batch()
-        return json.loads(self.folder.read_text(f"batch={last}/{_REPLACED}")) if last >= 0 else {}
+        return json.loads(self.folder.read_text(f"batch={last}/{_SPANS}")) if last >= 0 else {}
+
+
+def _partitions_in(folder: Folder, depth: int) -> list[str]:
+    if depth <= 1:
+        return folder.children() if depth else [""]
+    return [
+        f"{name}/{rest}"
+        for name in folder.children()
+        for rest in _partitions_in(folder / name, depth - 1)
+    ]
 
 
 def _distinct(rows: DataFrame, partition: Column) -> set[str]:

@@ -97,6 +97,6 @@ def chat_spike_alerts(events: BatchTable, root: str, threshold: int = 100) -> St
 
 
 def costly_call_alerts(records: DataFrame, events: BatchTable, root: str) -> ParquetSink:
-    """Actions that follow a costly call in the telemetry stream `records`, whichever comes first."""
+    """Actions that follow a costly call in the stream `records`, whichever arrives first."""
     pairs = agents.costly_call_followups(records, events.read_stream())
     return ParquetSink(pairs, root, "costly_call_alerts")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.feeds import Feed, Listing, normalize, resolve_feeds
 from auditlake.ingest.loading import forward_units
-from auditlake.operators.dedupe import drop_preceded
+from auditlake.operators.dedupe import drop_preceded, union_feeds
 from auditlake.operators.joins import lookup
 from auditlake.storage.event_store import EventStore
 from auditlake.storage.folders import temporary
@@ -22,18 +22,26 @@ from auditlake.streaming.runtime import read_landing, start
 
 
 def start_ingest(
-    spark: SparkSession, feeds: Iterable[Feed | str], landing: str, root: str, every: str | None = None
+    spark: SparkSession,
+    feeds: Iterable[Feed | str],
+    landing: str,
+    root: str,
+    every: str | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start one query per feed from the tables under `landing` into the store at `root`."""
-    return {feed.key: _start_feed(spark, feed, landing, root, every) for feed in resolve_feeds(feeds)}
+    return {
+        feed.key: _start_feed(spark, feed, landing, root, every) for feed in resolve_feeds(feeds)
+    }
 
 
-def _start_feed(spark: SparkSession, feed: Feed, landing: str, root: str, every: str | None) -> StreamingQuery:
+def _start_feed(
+    spark: SparkSession, feed: Feed, landing: str, root: str, every: str | None
+) -> StreamingQuery:
     source = feed.landing
-    stream = read_landing(spark, landing, source.table, source.schema).select(F.struct("*").alias("row"))
+    stream = _packed(read_landing(spark, landing, source.table, source.schema), "row")
     if source.listing:
         pages = read_landing(spark, landing, "api_pages").where(F.col("vendor") == feed.key)
-        stream = stream.unionByName(pages.select(F.struct("*").alias("page")), allowMissingColumns=True)
+        stream = union_feeds(stream, _packed(pages, "page"))
 
     def ingest(landed: DataFrame, batch: int) -> None:
         store = EventStore(landed.sparkSession, root)
@@ -73,5 +81,10 @@ def _listed(
     return rows.unionByName(released), listed.drop("batch")
 
 
+def _packed(rows: DataFrame, kind: str) -> DataFrame:
+    """Rows as one struct column, so that two tables can share a stream and its checkpoint."""
+    return rows.select(F.struct("*").alias(kind))
+
+
 def _unpacked(landed: DataFrame, kind: str) -> DataFrame:
     return landed.where(F.col(kind).isNotNull()).select(f"{kind}.*")

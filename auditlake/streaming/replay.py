@@ -45,6 +45,6 @@ def _slice_number(rows: DataFrame, table: str, slices: int) -> Column:
     if table not in _ARRIVAL_TIME:
         return F.pmod(F.xxhash64("file_id"), F.lit(slices))
     arrival = F.unix_micros(_ARRIVAL_TIME[table])
-    shares = [number / slices for number in range(1, slices)]
-    cuts = shares and rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.1 / slices)
-    return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: arrival > cut))
+    shares = [number / slices for number in range(1, slices + 1)]
+    ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.1 / slices)
+    return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -19,7 +19,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_landing(spark: SparkSession, landing: str, table: str, schema: str | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, landing: str, table: str, schema: str | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere under `{landing}/{table}`, as a stream."""
     prefer(configure(spark), STATE_SETTINGS)
     reader = spark.readStream.schema(schema or SCHEMAS[table]).option("recursiveFileLookup", "true")
@@ -33,7 +35,7 @@ def start(writer: DataStreamWriter, root: str, name: str, every: str | None) ->
     landed and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{root}/checkpoints/{name}")
 
 
 class ParquetSink:

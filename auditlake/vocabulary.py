@@ -37,7 +37,11 @@ KEY_LIFECYCLE_TYPES = {
 }
 
 # Event types that create a key worth an alert, and those that create any key.
-WATCHED_KEY_CREATION_TYPES = ("admin_api_key_created", "platform_api_key_created", "api_key.created")
+WATCHED_KEY_CREATION_TYPES = (
+    "admin_api_key_created",
+    "platform_api_key_created",
+    "api_key.created",
+)
 KEY_CREATION_TYPES = ("api_key_created", *WATCHED_KEY_CREATION_TYPES)
 
 # Activity types that change compliance settings or export the audit log.

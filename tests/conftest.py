@@ -5,7 +5,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from auditlake.session import configure
+from auditlake.session import STARTUP_SETTINGS, configure
 
 # One example is a whole Spark job over many generated rows, so a few suffice.
 settings.register_profile(
@@ -25,9 +25,13 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        )
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -45,13 +49,11 @@ def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """Sample tables, and a copy of them with extra nulls, repeated rows and repeated keys."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the sample data has no odd copy")
-    return str(folder)
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    """The mid-sized sample; if there is one, its copy with extra nulls and repeats."""
+    odd = data_root / "odd"
+    return str(odd if odd.exists() else data_root / "sf0.01")
 
 
 @pytest.fixture

@@ -16,7 +16,8 @@ _ACTIVITY_BODIES = [
     [activity("shallow", at(-4)), activity("deep", at(-4), nest=_DEEP), activity("after", at(-4))],
     {"nest": _DEEP, "data": [activity("behind_deep", at(-4))]},
     {"meta": {"data": [activity("decoy", at(-4))]}, "note": '"data":[{', "data": []},
-    f'\n {{ "d\\u0061ta" : [\n {{ "id" : 1.50 ,\r\n {_TIME} }} ,\t{{"id":"]}}\\",[", {_TIME}}} ] }} ',
+    f'\n {{ "d\\u0061ta" : [\n {{ "id" : 1.50 ,\r\n {_TIME} }} ,\t'
+    f'{{"id":"]}}\\",[", {_TIME}}} ] }} ',
     f'{{"data":[{{"id":"old","id":"new",{_TIME},"type":"{{braces}}"}}]}}',
     f'{{"data":[{{"id":"junk",{_TIME}}}]}} trailing',
     f'{{"data":[{{"id":"closed_twice",{_TIME}}}]}}]}}',
@@ -47,7 +48,8 @@ _LINES = [
     '{"id":"r1","conversation_id":"c","timestamp":"2026-04-10T11:00:00.123456789Z","model":7}',
     '{"id":"","event_id":0,"message_id":"r2","conversation_id":"c","created_at":0,"timestamp":5.9}',
     '{"id":"0","created_at":"","effective_at":1775818800}',
-    '{"id":0.0,"event_id":[],"message_id":{},"b":1.0,"a":"é😀\\u007f/","c":[1e-7,{"z":null,"y":1E3}]}',
+    '{"id":0.0,"event_id":[],"message_id":{},"b":1.0,'
+    '"a":"é😀\\u007f/","c":[1e-7,{"z":null,"y":1E3}]}',
     ' { "a" : "\\u00e9😀\\u007f\\/", "c":[0.0000001,{"y":1000.0,"z":null}], "b":1.00,\r'
     ' "message_id":{},"event_id":[],"id":0.0}\r',
     '{"id":{"nested":1},"event_id":"shadowed"}',
@@ -66,7 +68,9 @@ _LINES = [
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    listings = [{"id": name, "updated_at": at(-1).isoformat()} for name in ("c1", "c1", "c2", "c3", 4)]
+    listings = [
+        {"id": name, "updated_at": at(-1).isoformat()} for name in ("c1", "c1", "c2", "c3", 4)
+    ]
     files = [
         {"id": "f1", "event_type": "conversations", "end_time": at(-1).isoformat()},
         {"id": "f1", "event_type": "second entry"},
@@ -78,7 +82,9 @@ def odd_tables() -> dict[str, list[tuple]]:
         None,
     ]
     lines = [(name, n, line) for name in ("f1", 'f"2') for n, line in enumerate(_LINES, 1)]
-    lines += [(name, 1, '{"note":"no id, no time"}') for name in ("f3", "f4", "too_old", "unlisted", "")]
+    lines += [
+        (name, 1, '{"note":"no id, no time"}') for name in ("f3", "f4", "too_old", "unlisted", "")
+    ]
     return {
         "api_pages": [
             *(page(n - 3, ACTIVITY, at(0), body) for n, body in enumerate(_ACTIVITY_BODIES)),
@@ -90,11 +96,19 @@ def odd_tables() -> dict[str, list[tuple]]:
         ],
         "chat_transcripts": [
             transcript(1, "c1", at(1), [_MESSAGE | {"role": "lost"}], status=500),
-            transcript(3, "c1", at(2), [_MESSAGE, None, {"id": "m2"}], name="a, b", nest={"x": [1.5]}),
+            transcript(
+                3, "c1", at(2), [_MESSAGE, None, {"id": "m2"}], name="a, b", nest={"x": [1.5]}
+            ),
             transcript(2, "c1", at(70), [_MESSAGE, _MESSAGE | {"id": "m3", "role": 1}], nest=_DEEP),
             transcript(4, "c2", at(2), None),
             transcript(5, "unlisted", at(2), [_MESSAGE | {"id": "m4"}]),
-            (6, "4", at(2), 200, json.dumps({"chat_messages": [_MESSAGE | {"id": "m5"}]}, indent=1)),
+            (
+                6,
+                "4",
+                at(2),
+                200,
+                json.dumps({"chat_messages": [_MESSAGE | {"id": "m5"}]}, indent=1),
+            ),
             (7, "c3", at(2), None, None),
         ],
         "log_lines": lines + lines[:5],

@@ -17,16 +17,25 @@ READ = {"event_type": "compliance_api_accessed"}
 def test_a_lookback_includes_both_ends_and_can_go_by_arrival(spark):
     times = [at(days=-7, microseconds=-1), at(days=-7), NOON, at(microseconds=1)]
     source = events(spark, *({"event_time": time, "ingest_time": at(-90)} for time in times))
-    assert rows(reports.volume_by_vendor(source, NOON), "hour", "event_count") == [(NOON, 1), (at(days=-7), 1)]
+    assert rows(reports.volume_by_vendor(source, NOON), "hour", "event_count") == [
+        (NOON, 1),
+        (at(days=-7), 1),
+    ]
     by_arrival = reports.volume_by_vendor(source, NOON, time="ingest_time")
     assert rows(by_arrival, "hour", "event_count") == [(at(-120), 4)]
 
 
 def test_ties_at_the_limit_go_by_group_with_nulls_last(spark):
     emails = ["z", "z", None, "b", "a"]
-    source = events(spark, *(FAILURE | {"login_email": email, "user_email": "owner"} for email in emails))
+    source = events(
+        spark, *(FAILURE | {"login_email": email, "user_email": "owner"} for email in emails)
+    )
     report = reports.failed_auth(source, NOON, limit=3)
-    assert rows(report, "user_email", "failure_count", "distinct_ips") == [("z", 2, 0), ("a", 1, 0), ("b", 1, 0)]
+    assert rows(report, "user_email", "failure_count", "distinct_ips") == [
+        ("z", 2, 0),
+        ("a", 1, 0),
+        ("b", 1, 0),
+    ]
 
 
 def test_sliding_bins_catch_a_burst_that_straddles_a_border(spark):
@@ -37,17 +46,30 @@ def test_sliding_bins_catch_a_burst_that_straddles_a_border(spark):
 
 
 def test_an_address_is_new_unless_the_same_key_used_it_within_the_history(spark):
-    uses = [("k", "known", -37), ("k", "forgotten", -38), ("other", "borrowed", -20), ("k", "edge", -7)]
+    uses = [
+        ("k", "known", -37),
+        ("k", "forgotten", -38),
+        ("other", "borrowed", -20),
+        ("k", "edge", -7),
+    ]
     uses += [("k", address, 0) for address in ("known", "forgotten", "borrowed")]
-    specs = (READ | {"actor_api_key_id": k, "source_ip": a, "event_time": at(days=d)} for k, a, d in uses)
-    assert values(access.new_ips_per_key(events(spark, *specs), NOON), "source_ip") == ["borrowed", "edge", "forgotten"]
+    specs = (
+        READ | {"actor_api_key_id": k, "source_ip": a, "event_time": at(days=d)} for k, a, d in uses
+    )
+    assert values(access.new_ips_per_key(events(spark, *specs), NOON), "source_ip") == [
+        "borrowed",
+        "edge",
+        "forgotten",
+    ]
 
 
 def test_allowed_networks_include_their_first_and_last_address(spark):
     addresses = ["192.0.2.0", "192.000.002.063", "192.0.2.64", "192.0.2.1\n", "::1", None]
     source = events(spark, *(READ | {"source_ip": address} for address in addresses))
     flagged = access.unexpected_api_access(source, ["192.0.2.0/26"])
-    assert_rows(flagged.select("source_ip", "unexpected_agent"), [(a, False) for a in addresses[2:]])
+    assert_rows(
+        flagged.select("source_ip", "unexpected_agent"), [(a, False) for a in addresses[2:]]
+    )
 
 
 def test_redaction_applies_its_rules_in_order_at_ascii_borders(spark):
@@ -55,27 +77,44 @@ def test_redaction_applies_its_rules_in_order_at_ascii_borders(spark):
     text = "é1111 2222-3333 4444 x1111 2222 3333 4444_ 123-45-6789 AKIA123-45-6789 aghp_x1 akia"
     redacted = content.redact(events(spark, {"vendor": CHATS, "content_text": text}, {}))
     masked = "é[CARD] x1111 2222 3333 4444_ [SSN] [SECRET]-45-6789 a[SECRET] akia"
-    assert rows(redacted, "redacted_text", "card_hits", "ssn_hits", "secret_hits") == [(masked, 1, 1, 2)]
+    assert rows(
+        redacted, "redacted_text", "card_hits", "ssn_hits", "secret_hits"
+    ) == [(masked, 1, 1, 2)]
 
 
 def test_a_rollup_sums_only_plain_numbers(spark):
     amounts = ["0.0000005", "-2", "1.5", "1e3", "NaN", " 1", "1.", "1234567890123", None]
-    source = [record(n, None, prompt_id="p", cost_usd=a, tokens_input=a) for n, a in enumerate(amounts)]
+    source = [
+        record(n, None, prompt_id="p", cost_usd=a, tokens_input=a) for n, a in enumerate(amounts)
+    ]
     rollup = agents.prompt_rollup(agent_records(frame(spark, "agent_events", source)))
     assert rows(rollup) == [("p", 9, 0, 0, -2, 0, Decimal("-0.499999"), None, None)]
 
 
 def test_a_gap_must_be_strictly_longer_than_the_limit(spark):
-    times = [at(hours=-30), at(hours=-24), at(hours=-18, microseconds=1), at(hours=-13), at(hours=1)]
+    times = [
+        at(hours=-30),
+        at(hours=-24),
+        at(hours=-18, microseconds=1),
+        at(hours=-13),
+        at(hours=1),
+    ]
     gaps = health.feed_silence(events(spark, *({"event_time": time} for time in times)), NOON)
     assert_rows(gaps.drop("vendor"), [(times[1], times[2], False), (times[3], NOON, True)])
 
 
 def test_stale_periods_match_a_period_by_period_check(spark):
-    successes = {"quiet": [], "early": [-200, -7], "gappy": [0, 34.9, 70, 105, 119.9], "late": [125]}
+    successes = {
+        "quiet": [],
+        "early": [-200, -7],
+        "gappy": [0, 34.9, 70, 105, 119.9],
+        "late": [125],
+    }
     runs = [(name, at(m), "success") for name, times in successes.items() for m in times]
     runs += [(name, at(50), status) for name in successes for status in ("error", None)]
-    table = frame(spark, "poll_runs", [(n, r[0], AUDIT, r[1], 1, r[2], None) for n, r in enumerate(runs)])
+    table = frame(
+        spark, "poll_runs", [(n, r[0], AUDIT, r[1], 1, r[2], None) for n, r in enumerate(runs)]
+    )
     expected = [
         (name, AUDIT, at(period), max((at(m) for m in times if m < period), default=None))
         for name, times in successes.items()
@@ -86,14 +125,24 @@ def test_stale_periods_match_a_period_by_period_check(spark):
 
 
 def test_an_event_dated_in_the_future_does_not_make_others_late(spark):
-    arrivals = {"future": (900, 0), "mark": (-1, 0), "same_tick": (-60, 4), "edge": (-6, 5), "late": (-6.1, 5)}
-    specs = ({"event_id": n, "event_time": at(t), "ingest_time": at(i)} for n, (t, i) in arrivals.items())
+    arrivals = {
+        "future": (900, 0),
+        "mark": (-1, 0),
+        "same_tick": (-60, 4),
+        "edge": (-6, 5),
+        "late": (-6.1, 5),
+    }
+    specs = (
+        {"event_id": n, "event_time": at(t), "ingest_time": at(i)} for n, (t, i) in arrivals.items()
+    )
     late = health.late_events(events(spark, *specs), FIVE_MINUTES)
     assert rows(late, "event_id", "watermark") == [("late", at(-1))]
 
 
 def test_one_persons_timeline_ignores_case(spark):
     emails = ["ÉVA@example.com", "éva@example.com", " éva@example.com", None]
-    source = events(spark, *({"user_email": email, "event_time": at(-n)} for n, email in enumerate(emails)))
+    source = events(
+        spark, *({"user_email": email, "event_time": at(-n)} for n, email in enumerate(emails))
+    )
     timeline = identity.user_timeline(source, "Éva@Example.com")
     assert_rows(timeline.select("position", "event_id"), [(1, "e001"), (2, "e000")])

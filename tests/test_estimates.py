@@ -21,7 +21,8 @@ def exact(data_dir: str, query: str) -> list[tuple]:
 
 def test_active_users_are_close_to_exact_counts(spark, data_dir):
     users = defaultdict(set)
-    query = "SELECT vendor, event_time::DATE, user_id FROM {{message_copies}} WHERE user_id IS NOT NULL"
+    query = """SELECT vendor, event_time::DATE, user_id
+        FROM {{message_copies}} WHERE user_id IS NOT NULL"""
     for vendor, day, user in exact(data_dir, query):
         users[vendor, day].add(user)
     estimates = rows(dashboards.approx_active_users(spark, data_dir))
@@ -63,7 +64,8 @@ def test_lag_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_is_no_worse_than_plain_means_on_a_held_out_week(spark, data_root, out, scale):
     data_dir, cut = str(data_root / scale), AS_OF - WEEK
-    query = "SELECT vendor, date_trunc('hour', event_time), count(*) FROM {{message_events}} GROUP BY ALL"
+    query = """SELECT vendor, date_trunc('hour', event_time), count(*)
+        FROM {{message_events}} GROUP BY ALL"""
     counts = {row[:2]: row[2] for row in exact(data_dir, query)}
     training = [HISTORY_START + HOUR * n for n in range((cut - HISTORY_START) // HOUR)]
 
@@ -73,7 +75,9 @@ def test_the_forecast_is_no_worse_than_plain_means_on_a_held_out_week(spark, dat
         assert actual == counts.get((vendor, hour), 0) and 0 <= expected < math.inf
         history = {past: counts.get((vendor, past), 0) for past in training}
         same_slot = [count for past, count in history.items() if not (hour - past) % WEEK]
-        errors.append(np.array([expected, np.mean(list(history.values())), np.mean(same_slot)]) - actual)
+        errors.append(
+            np.array([expected, np.mean(list(history.values())), np.mean(same_slot)]) - actual
+        )
     model_error, *plain_errors = np.mean(np.square(errors), axis=0)
     assert len(errors) == 4 * 168 and model_error <= 1.05 * min(plain_errors)
 
@@ -101,8 +105,14 @@ def test_the_model_finds_growth_and_rhythm_and_survives_odd_feeds(spark):
 
 def test_planted_takeovers_outrank_heavy_but_steady_users(spark):
     random = np.random.default_rng(0)
-    usual = {f"user{n}": [2, 0.2, 1.2, 5, 0.5] for n in range(60)} | {"robot": [80, 20, 15, 300, 60]}
-    planted = {("user3", 20): [3, 14, 6, 4, 0], ("user7", 5): [2, 0, 4, 150, 40], ("robot", 9): [90, 900, 200, 300, 60]}
+    usual = {f"user{n}": [2, 0.2, 1.2, 5, 0.5] for n in range(60)} | {
+        "robot": [80, 20, 15, 300, 60]
+    }
+    planted = {
+        ("user3", 20): [3, 14, 6, 4, 0],
+        ("user7", 5): [2, 0, 4, 150, 40],
+        ("robot", 9): [90, 900, 200, 300, 60],
+    }
     days = [
         (user, (NOON + timedelta(day)).date(), *map(int, counts), float(cost))
         for user, rates in usual.items()
@@ -110,14 +120,18 @@ def test_planted_takeovers_outrank_heavy_but_steady_users(spark):
         for *counts, cost in [planted.get((user, day)) or random.poisson(rates)]
     ]
     signals = ", ".join(f"{name} bigint" for name in anomalies.SIGNALS[:-1])
-    ranked = anomalies.rank_user_days(frame(spark, f"user_email string, day date, {signals}, agent_cost_usd double", days))
+    ranked = anomalies.rank_user_days(
+        frame(spark, f"user_email string, day date, {signals}, agent_cost_usd double", days)
+    )
     top = ranked.where("rank <= 3").select("user_email", "day")
     assert_rows(top, [(user, (NOON + timedelta(day)).date()) for user, day in planted])
     assert ranked.where("suspicious AND rank > 3").isEmpty()
 
 
 def test_every_user_day_is_ranked_once(spark, tiny_dir):
-    ranked = rows(detections.unusual_user_days(spark, tiny_dir), "rank", "score", "user_email", "day")
+    ranked = rows(
+        detections.unusual_user_days(spark, tiny_dir), "rank", "score", "user_email", "day"
+    )
     assert [row[0] for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row[1] for row in ranked] == sorted((row[1] for row in ranked), reverse=True)
     active = exact(tiny_dir, "SELECT DISTINCT user_email, event_time::DATE FROM {{user_timeline}}")

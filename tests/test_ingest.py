@@ -25,7 +25,9 @@ def store(spark, out) -> EventStore:
 
 
 def copies(spark, vendor=ACTIVITY, **minutes):
-    specs = ({"vendor": vendor, "event_id": name, "event_time": at(m)} for name, m in minutes.items())
+    specs = (
+        {"vendor": vendor, "event_id": name, "event_time": at(m)} for name, m in minutes.items()
+    )
     return events(spark, *specs)
 
 
@@ -57,7 +59,9 @@ def test_a_write_that_fails_commits_nothing_and_is_made_up_for(spark, store, out
     class BreakingStore(EventStore):
         def write_events(self, run, events, path):
             super().write_events(run, events.where("event_id = 'b'"), path)
-            super().write_events(run, events.withColumn("raw", F.raise_error("disk full").cast("string")), path)
+            super().write_events(
+                run, events.withColumn("raw", F.raise_error("disk full").cast("string")), path
+            )
 
     ticks.tick(store, ACTIVITY, copies(spark, a=-1), NOON)
     ticks.tick(store, AUDIT, copies(spark, AUDIT, a=-2), NOON)
@@ -68,7 +72,9 @@ def test_a_write_that_fails_commits_nothing_and_is_made_up_for(spark, store, out
     failed = store.state(ACTIVITY)
     assert (failed.status, failed.watermark) == ("failed", at(-1)) and "disk full" in failed.error
     assert values(spark.read.parquet(f"{out}/events"), "event_id") == ["a", "a"]
-    assert outcome(ticks.tick(EventStore(spark, out), ACTIVITY, incoming, at(10))) == (False, 2, 1, at(3))
+    assert outcome(
+        ticks.tick(EventStore(spark, out), ACTIVITY, incoming, at(10))
+    ) == (False, 2, 1, at(3))
     assert values(store.forwarded(ACTIVITY), "event_id") == ["a", "b", "c"]
     assert store.state(AUDIT) == other_feed
 
@@ -87,7 +93,9 @@ def test_backfill_adds_only_what_is_missing_even_after_pruning(spark, store):
     assert values(store.ledger(ACTIVITY), "event_id") == ["new"]
 
     history = copies(spark, missed=-200, old=-50, new=-1, before=-306)
-    assert outcome(ticks.backfill(store, ACTIVITY, history, at(-300), NOON)) == (False, 1, 2, at(-1))
+    assert outcome(
+        ticks.backfill(store, ACTIVITY, history, at(-300), NOON)
+    ) == (False, 1, 2, at(-1))
     assert ticks.backfill(store, ACTIVITY, history, at(-300), NOON).forwarded == 0
 
 
@@ -95,13 +103,20 @@ def test_a_reset_sends_the_lookback_again_but_readers_see_each_event_once(spark,
     for vendor in (ACTIVITY, AUDIT):
         ticks.tick(store, vendor, copies(spark, vendor, a=-1), NOON)
     state.reset_feed(store, AUDIT)
-    assert outcome(ticks.tick(store, AUDIT, copies(spark, AUDIT, a=-1), at(5))) == (True, 1, 0, at(-1))
+    assert outcome(
+        ticks.tick(store, AUDIT, copies(spark, AUDIT, a=-1), at(5))
+    ) == (True, 1, 0, at(-1))
     assert store.ledger(ACTIVITY).count() == 1
     assert (store.forwarded().count(), store.events().count()) == (3, 2)
 
 
 def test_pruning_goes_by_overlap_or_retention_and_is_stable(spark):
-    feed_state = [(ACTIVITY, NOON, 60, 1), (AUDIT, None, 60, 1), (CHATS, NOON, 10, 2), (LOGS, NOON, 10, 0)]
+    feed_state = [
+        (ACTIVITY, NOON, 60, 1),
+        (AUDIT, None, 60, 1),
+        (CHATS, NOON, 10, 2),
+        (LOGS, NOON, 10, 0),
+    ]
     ages = {"edge": at(-5), "out": at(-5.01), "two_days": at(days=-2), "ancient": at(days=-900)}
     vendors = [ACTIVITY, AUDIT, CHATS, LOGS, "unknown"]
     ledger = [(name, vendor, time) for vendor in vendors for name, time in ages.items()]
@@ -126,7 +141,9 @@ def test_an_unknown_feed_is_rejected_before_anything_runs(spark, tiny_dir, out):
 
 def test_one_feed_failing_leaves_the_others_complete(spark, store, tiny_dir, out):
     audit_feed = FEEDS[AUDIT]
-    broken = replace(audit_feed, landing=replace(audit_feed.landing, table="absent", schema="body string"))
+    broken = replace(
+        audit_feed, landing=replace(audit_feed.landing, table="absent", schema="body string")
+    )
     with pytest.raises(Exception, match="absent"):
         load_feeds(spark, [broken, ACTIVITY], tiny_dir, out)
     assert_rows(store.runs().select("vendor", "status"), [(AUDIT, "failed"), (ACTIVITY, "success")])
@@ -151,7 +168,9 @@ def test_syncs_report_what_they_skip_and_can_filter_by_category(spark, store, tm
     tables = write_tables(tmp_path / "in", **odd_tables())
     messages = polling.incremental_chat_sync(spark, tables, as_of=at(5), out=out)
     assert_rows(messages.select("event_id", "before_window"), [(f"m{n}", True) for n in (1, 3, 5)])
-    assert rows(spark.read.parquet(f"{out}/skipped_chats"), "chat_id", "status") == [("c3", "failed")]
+    assert rows(
+        spark.read.parquet(f"{out}/skipped_chats"), "chat_id", "status"
+    ) == [("c3", "failed")]
 
     files = polling.incremental_log_sync(spark, tables, category="conversations", out=out)
     assert values(files, "file_id") == ["f1"]
@@ -160,7 +179,13 @@ def test_syncs_report_what_they_skip_and_can_filter_by_category(spark, store, tm
 
 
 def test_attachments_are_inlined_in_place(spark):
-    entries = [{"id": "long", "size": 1.0}, {"name": "no id"}, None, {"id": "lost"}, {"id": "empty"}]
+    entries = [
+        {"id": "long", "size": 1.0},
+        {"name": "no id"},
+        None,
+        {"id": "lost"},
+        {"id": "empty"},
+    ]
     with_files = {"chat": {"files": [{"id": "long"}]}, "message": {"files": entries, "text": "é"}}
     plain = '{"chat": {}, "message": {"files": [ ]}}'
     messages = events(spark, {"raw": as_json(with_files)}, {"raw": plain})

@@ -15,9 +15,9 @@ from tests.odd_landing import odd_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "handmade"])
-def tables(request, spark, data_root, tmp_path_factory) -> str:
+def tables(request, spark, data_dir, tmp_path_factory) -> str:
     if request.param == "sample":
-        return str(data_root / "sf0.01")
+        return data_dir
     return write_tables(tmp_path_factory.mktemp("handmade"), **odd_tables())
 
 

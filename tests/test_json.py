@@ -16,7 +16,9 @@ from tests.comparing import assert_rows, rows, values
 
 KEYS = st.sampled_from(["a", "b", "A", "data", "a.b"])
 SCALARS = st.one_of(
-    st.sampled_from([None, True, False, 0, 0.0, "", "0", "false", "[]", "{}", '{"a":1}', "1.5", '",]']),
+    st.sampled_from(
+        [None, True, False, 0, 0.0, "", "0", "false", "[]", "{}", '{"a":1}', "1.5", '",]']
+    ),
     st.integers(-(10**25), 10**25),
     st.floats(allow_nan=False, allow_infinity=False),
     st.text(max_size=8),
@@ -80,7 +82,9 @@ def test_damage_anywhere_is_judged_as_a_strict_parser_does(spark):
         for removed in (0, 1, len(whole))
         for inserted in ("", ",", "}", "]", '"', "x", "\t", "'", ',"k":{}', "]}")
     ]
-    found = read(spark, damaged, J.problem(), J.text("a"), J.text("b.b"), J.joined_text("c.[].a", "+"))
+    found = read(
+        spark, damaged, J.problem(), J.text("a"), J.text("b.b"), J.joined_text("c.[].a", "+")
+    )
     expected = [
         (text, B.problem(doc), B.text(doc, "a"), B.text(doc, "b", "b"))
         for text in damaged
@@ -91,7 +95,9 @@ def test_damage_anywhere_is_judged_as_a_strict_parser_does(spark):
 
 def test_numbers_read_as_written(spark):
     numbers = ["1.50", "1e-07", "1E3", "-0.0", "10", "1775800000.25", "1" + "0" * 45]
-    assert [row[1] for row in read(spark, [f'{{"a": {n}}}' for n in numbers], J.text("a"))] == numbers
+    assert [
+        row[1] for row in read(spark, [f'{{"a": {n}}}' for n in numbers], J.text("a"))
+    ] == numbers
 
 
 def test_only_rfc_3339_text_is_a_time(spark):
@@ -123,7 +129,9 @@ def test_joined_text_skips_what_is_not_text(spark):
         [],
         "no list",
     ]
-    found = read(spark, [json.dumps({"c": value}) for value in blocks], J.joined_text("c.[].t", "|"))
+    found = read(
+        spark, [json.dumps({"c": value}) for value in blocks], J.joined_text("c.[].t", "|")
+    )
     assert [text for _, text in found] == ["a|2.5|[b]", "", None, None, None]
 
 

@@ -22,7 +22,9 @@ def lopsided(count: int, seed: int) -> list[tuple]:
     """Rows of key, time, id and value; half have one key, and many share a time."""
     pick = random.Random(seed)
     keys = ["hot"] * 5 + ["a", "b", "c", "", None]
-    return [(pick.choice(keys), at(5 * pick.randrange(120)), n, pick.randrange(9)) for n in range(count)]
+    return [
+        (pick.choice(keys), at(5 * pick.randrange(120)), n, pick.randrange(9)) for n in range(count)
+    ]
 
 
 def lopsided_frame(spark, data):
@@ -45,7 +47,10 @@ def test_a_later_copy_never_stands_in_for_the_first(spark):
 
 def test_a_ledger_holds_ids_per_feed(spark):
     incoming = events(
-        spark, {"event_id": "x"}, {"event_id": "x", "vendor": "openai"}, {"event_id": "y"}, {"event_id": "z"}
+        spark, {"event_id": "x"}, {
+            "event_id": "x",
+            "vendor": "openai",
+        }, {"event_id": "y"}, {"event_id": "z"}
     )
     ledger = events(
         spark,
@@ -84,9 +89,13 @@ def test_rolling_counts_include_both_ends(spark, many_partitions):
 
 @pytest.mark.parametrize("minutes", [0, 10])
 def test_interval_and_next_row_joins(spark, many_partitions, minutes):
-    calls, actions, within = lopsided(150, seed=3), lopsided(150, seed=4), timedelta(minutes=minutes)
+    calls, actions, within = lopsided(150, seed=3), lopsided(150, seed=4), timedelta(
+        minutes=minutes
+    )
     matches = {
-        call[2]: sorted(a[1:3] for a in actions if a[0] == call[0] and call[1] <= a[1] <= call[1] + within)
+        call[2]: sorted(
+            a[1:3] for a in actions if a[0] == call[0] and call[1] <= a[1] <= call[1] + within
+        )
         for call in calls
         if call[0] is not None
     }
@@ -94,23 +103,36 @@ def test_interval_and_next_row_joins(spark, many_partitions, minutes):
     right = lopsided_frame(spark, actions)
 
     pairs = joins.interval_join(left, right, ["key"], "call_time", "event_time", within)
-    assert_rows(pairs.select("call", "id"), [(c, a) for c, found in matches.items() for _, a in found])
-    first = joins.next_row_join(left, right, ["key"], ("call_time", "call"), ("event_time", "id"), within)
-    assert_rows(first.select("call", "id"), [(c, found[0][1]) for c, found in matches.items() if found])
+    assert_rows(
+        pairs.select("call", "id"), [(c, a) for c, found in matches.items() for _, a in found]
+    )
+    first = joins.next_row_join(
+        left, right, ["key"], ("call_time", "call"), ("event_time", "id"), within
+    )
+    assert_rows(
+        first.select("call", "id"), [(c, found[0][1]) for c, found in matches.items() if found]
+    )
 
 
 def test_the_lowest_of_overlapping_ranges_wins(spark):
     pick = random.Random(5)
     starts = [pick.randrange(-500, 60_000) for _ in range(60)]
-    ranges = [(n, start, start + pick.choice([-3, 0, 40, 900, 9000])) for n, start in enumerate(starts)]
+    ranges = [
+        (n, start, start + pick.choice([-3, 0, 40, 900, 9000])) for n, start in enumerate(starts)
+    ]
     ranges += [(60, 2**32 - 2, 2**40), (61, 2**33, 2**34)]
     numbers = {end + step for row in ranges for end in row[1:] for step in (-1, 0, 1)}
     expected = [
-        (".".join(map(str, n.to_bytes(4))), min((i for i, a, b in ranges if a <= n <= b), default=None))
+        (
+            ".".join(map(str, n.to_bytes(4))),
+            min((i for i, a, b in ranges if a <= n <= b), default=None),
+        )
         for n in numbers
         if 0 <= n < 2**32
     ]
-    expected += [(text, None) for text in (None, "", "::1", "0.0.1.256", "0.0.1", "0.0.1.0001", " 0.0.1.1")]
+    expected += [
+        (text, None) for text in (None, "", "::1", "0.0.1.256", "0.0.1", "0.0.1.0001", " 0.0.1.1")
+    ]
     addresses = frame(spark, "source_ip string", [row[:1] for row in expected])
     table = frame(spark, "range_id bigint, first_ip bigint, last_ip bigint", ranges)
     assert_rows(geo.with_location(addresses, table), expected)
@@ -121,9 +143,13 @@ def test_components_of_chains_stars_and_loners(spark, many_partitions):
     star = [("hub", f"s{n}") for n in range(200)]
     edges = [*chain, *star, ("alone", "alone"), ("x", "y"), ("y", "z"), ("z", "x"), ("x", "y")]
     random.Random(6).shuffle(edges)
-    labels = rows(graph.connected_components(frame(spark, "a string, b string", edges).repartition(8)))
+    labels = rows(
+        graph.connected_components(frame(spark, "a string, b string", edges).repartition(8))
+    )
     groups = {frozenset(n for n, label in labels if label == name) for _, name in labels}
-    expected = [{end for edge in part for end in edge} for part in (chain, star)] + [{"alone"}, set("xyz")]
+    expected = [
+        {end for edge in part for end in edge} for part in (chain, star)
+    ] + [{"alone"}, set("xyz")]
     assert groups == set(map(frozenset, expected)) and len(labels) == sum(map(len, expected))
 
 

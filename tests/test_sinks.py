@@ -25,7 +25,12 @@ def unzipped(folder: str) -> dict[str, str]:
 
 def numbered_events(spark, numbers, **fields):
     specs = (
-        {"event_id": f"e{n}", "event_time": at(-n), "ingest_time": NOON, "raw": f'{{"n":\n{n}}}'} | fields
+        {
+            "event_id": f"e{n}",
+            "event_time": at(-n),
+            "ingest_time": NOON,
+            "raw": f'{{"n":\n{n}}}',
+        } | fields
         for n in numbers
     )
     return events(spark, *specs)
@@ -64,7 +69,9 @@ def test_archiving_recovers_from_a_failure_before_the_index(spark, out):
     assert values(archive.archived_events(spark, out, ACTIVITY), "event_id") == ["e1", "e2"]
 
 
-def test_published_messages_read_back_as_the_same_events_however_often_published(spark, tiny_dir, out):
+def test_published_messages_read_back_as_the_same_events_however_often_published(
+    spark, tiny_dir, out
+):
     published = values(forwarding.publish_audit_messages(spark, tiny_dir, out=out), "event_id")
     forwarding.publish_audit_messages(spark, tiny_dir, out=out)
     table = read_table(spark, out, "bus_messages")
@@ -78,13 +85,19 @@ def test_batches_fill_greedily_and_an_oversize_envelope_travels_alone(spark, out
     header = '{"_vendor":"anthropic","_product":"anthropic_audit_log","_time":null,"_event":null'
     sizes = [1200, 400, 600, 200, 801, 1200, 200, 200, 200]
     payloads = ['{"é":"' + "x" * (size - len(header) - 19) + '"}' for size in sizes]
-    source = outgoing(events(spark, *({"raw": raw, "event_time": at(n)} for n, raw in enumerate(payloads))))
+    source = outgoing(
+        events(spark, *({"raw": raw, "event_time": at(n)} for n, raw in enumerate(payloads)))
+    )
     batches = envelopes.pack_batches(source, max_bytes=1000, flush_size=8)
-    receipts = delivery.deliver(batches, delivery.FileReceiver(f"{out}/sent").send, f"{out}/receipts")
+    receipts = delivery.deliver(
+        batches, delivery.FileReceiver(f"{out}/sent").send, f"{out}/receipts"
+    )
 
     placed = receipts.select("*", F.inline("events")).orderBy("position")
     flushes, numbers = [1] * 8 + [2], [1, 2, 2, 3, 4, 5, 6, 6, 1]
-    assert rows(placed, "flush_no", "batch_no", "envelope_bytes") == list(zip(flushes, numbers, sizes, strict=True))
+    assert rows(placed, "flush_no", "batch_no", "envelope_bytes") == list(
+        zip(flushes, numbers, sizes, strict=True)
+    )
     sent = [item["event"] for text in unzipped(f"{out}/sent").values() for item in json.loads(text)]
     assert sent == [json.loads(raw) for raw in payloads]
 
@@ -105,13 +118,17 @@ def test_every_event_is_either_delivered_or_parked(spark, out):
                 raise TimeoutError(f"attempt {attempt}")
 
     source = numbered_events(spark, range(60)).union(numbered_events(spark, [60, 61], vendor=AUDIT))
-    receipts = delivery.deliver_or_park(outgoing(source), Choosy(f"{out}/sent"), out, part_bytes=1000)
+    receipts = delivery.deliver_or_park(
+        outgoing(source), Choosy(f"{out}/sent"), out, part_bytes=1000
+    )
     assert_rows(
         receipts.select("vendor", "event_count", "attempts", "outcome"),
         [(ACTIVITY, 60, 5, "delivered"), (AUDIT, 2, 5, "dead_letter")],
     )
     parts = [json.loads(text) for text in unzipped(f"{out}/sent").values()]
-    assert len(parts) > 3 and sorted(item["event"]["n"] for part in parts for item in part) == list(range(60))
+    assert len(parts) > 3 and sorted(
+        item["event"]["n"] for part in parts for item in part
+    ) == list(range(60))
     parked = rows(spark.read.parquet(f"{out}/dead_letters"), "envelope", "last_error")
     assert sorted(json.loads(envelope)["event"]["n"] for envelope, _ in parked) == [60, 61]
     assert all("attempt 5" in error for _, error in parked)
@@ -124,7 +141,9 @@ def test_every_event_is_either_delivered_or_parked(spark, out):
         (otlp.METRICS_ENDPOINT, otlp.metric_points, export_metrics),
     ],
 )
-def test_exported_telemetry_is_bounded_and_reads_back_the_same(spark, data_root, out, endpoint, flatten, export):
+def test_exported_telemetry_is_bounded_and_reads_back_the_same(
+    spark, data_root, out, endpoint, flatten, export
+):
     def content(table):
         kept = table.drop("export_id", "position", "received_at", "removed")
         return values(kept.select(F.to_json(F.struct("*")).alias("json")), "json")
@@ -133,15 +152,23 @@ def test_exported_telemetry_is_bounded_and_reads_back_the_same(spark, data_root,
     stored = materialize(process(flatten(pushes)))
     export(stored, out, max_rows=25)
     lines = "".join(unzipped(out).values()).split("\n")[:-1]
-    again = flatten(frame(spark, "otlp_exports", [(n, NOON, endpoint, line) for n, line in enumerate(lines)]))
+    again = flatten(
+        frame(spark, "otlp_exports", [(n, NOON, endpoint, line) for n, line in enumerate(lines)])
+    )
 
     assert content(again) == content(stored)
     assert max(values(again, "position")) == 25
-    assert any(values(stored, "removed")) and '"http.request.header.authorization"' not in "".join(lines)
+    assert any(
+        values(stored, "removed")
+    ) and '"http.request.header.authorization"' not in "".join(lines)
 
 
 def test_unreadable_pushes_are_quarantined_with_their_text(spark, tmp_path, out):
-    pushes = [(1, NOON, "/v1/logs", '{"resourceLogs": ['), (2, NOON, "/v1/logs", "[]"), (3, NOON, "/v1/logs", "{}")]
+    pushes = [
+        (1, NOON, "/v1/logs", '{"resourceLogs": ['),
+        (2, NOON, "/v1/logs", "[]"),
+        (3, NOON, "/v1/logs", "{}"),
+    ]
     frame(spark, "otlp_exports", pushes).write.parquet(str(tmp_path / "otlp_exports.parquet"))
     assert telemetry.collect_telemetry_logs(spark, str(tmp_path), out=out).count() == 0
     found = spark.read.parquet(f"{out}/quarantine").select("raw", "reason")
@@ -149,7 +176,9 @@ def test_unreadable_pushes_are_quarantined_with_their_text(spark, tmp_path, out)
 
 
 def test_no_content_is_written_under_the_internal_root(spark, tiny_dir, out):
-    warehouse.split_by_sensitivity(spark, tiny_dir, internal_root=f"{out}/a", restricted_root=f"{out}/b")
+    warehouse.split_by_sensitivity(
+        spark, tiny_dir, internal_root=f"{out}/a", restricted_root=f"{out}/b"
+    )
     assert set(values(spark.read.parquet(f"{out}/a"), "vendor")) == {ACTIVITY, AUDIT}
     assert set(values(spark.read.parquet(f"{out}/b"), "vendor")) == {CHATS, LOGS, TELEMETRY}
 
@@ -161,11 +190,15 @@ def test_the_redacted_table_holds_no_unmasked_text(spark, tiny_dir, out):
 
 def test_retention_removes_expired_days_and_touches_nothing_else(spark):
     ages = [(vendor, days) for vendor in (ACTIVITY, AUDIT, "odd/feed") for days in (10, 11, 366)]
-    store = governance.WorkingStore(events(spark, *({"vendor": v, "ingest_time": at(days=-d)} for v, d in ages)))
+    store = governance.WorkingStore(
+        events(spark, *({"vendor": v, "ingest_time": at(days=-d)} for v, d in ages))
+    )
     policy = frame(spark, "feed_state", [(ACTIVITY, None, 60, 10), (AUDIT, None, 60, 0)])
     before = data_files(store.path)
 
-    expired = store.expire(policy, NOON).where("expired").select("vendor", "ingest_date", "rows_after")
+    expired = store.expire(policy, NOON).where("expired").select(
+        "vendor", "ingest_date", "rows_after"
+    )
     gone = [(ACTIVITY, 11), (ACTIVITY, 366), ("odd/feed", 366)]
     assert_rows(expired, [(vendor, at(days=-days).date(), 0) for vendor, days in gone])
     after = data_files(store.path)

@@ -19,27 +19,47 @@ from tests.comparing import assert_rows, rows, values
 
 def test_elements_keep_their_exact_text(spark):
     element = '{"z":1.50, "a" : 1e-07,"text":"\\u00e9 é","big":0.12345678901234567890123}'
-    pages = frame(spark, "api_pages", [page(1, ACTIVITY, NOON, f'{{"data": [ {element} , null ]}}')])
+    pages = frame(
+        spark, "api_pages", [page(1, ACTIVITY, NOON, f'{{"data": [ {element} , null ]}}')]
+    )
     assert values(page_units(pages, ACTIVITY), "raw") == ["null", element]
 
 
 def test_audit_actors(spark):
     owner = {"id": "u2", "email": "owner@example.com"}
     actors = {
-        "session": {"session": {"ip_address": "192.0.2.1", "user": {"id": "u1", "email": "a@example.com"}}},
+        "session": {
+            "session": {"ip_address": "192.0.2.1", "user": {"id": "u1", "email": "a@example.com"}}
+        },
         "key": {"session": None, "api_key": {"id": "k", "user": owner}},
         "empty": {"session": {}, "api_key": {"id": "k", "user": owner}},
         "neither": {"session": "text", "api_key": []},
     }
-    messages = [message(name, AUDIT, NOON, audit(name, NOON, actor=a)) for name, a in actors.items()]
+    messages = [
+        message(name, AUDIT, NOON, audit(name, NOON, actor=a)) for name, a in actors.items()
+    ]
     fields = ["actor_type", "user_email", "login_email", "user_id", "attributes"]
     found = message_events(frame(spark, "bus_messages", messages), fields=fields)
     found = found.withColumn("attributes", F.map_keys("attributes"))
     assert_rows(
         found.select("event_id", *fields),
         [
-            ("session", "session", "a@example.com", "a@example.com", "u1", ["vendor", "actor_type", "actor_user_id"]),
-            ("key", "api_key", owner["email"], None, "u2", ["vendor", "actor_type", "actor_api_key_id"]),
+            (
+                "session",
+                "session",
+                "a@example.com",
+                "a@example.com",
+                "u1",
+                ["vendor", "actor_type", "actor_user_id"],
+            ),
+            (
+                "key",
+                "api_key",
+                owner["email"],
+                None,
+                "u2",
+                ["vendor", "actor_type", "actor_api_key_id"],
+            ),
             ("empty", "session", owner["email"], None, "u2", ["vendor", "actor_type"]),
             ("neither", None, None, None, None, ["vendor"]),
         ],
@@ -48,7 +68,9 @@ def test_audit_actors(spark):
 
 def test_a_conversation_id_merges_records_only_on_request(spark):
     payloads = [{"record": {"conversation_id": "c", "message_id": name}} for name in ("m1", "m2")]
-    messages = frame(spark, "bus_messages", [message(n, LOGS, NOON, p) for n, p in enumerate(payloads)])
+    messages = frame(
+        spark, "bus_messages", [message(n, LOGS, NOON, p) for n, p in enumerate(payloads)]
+    )
     assert values(message_events(messages), "event_id") == ["m1", "m2"]
     by_conversation = log_feed(["id", "event_id", "conversation_id", "message_id"])
     assert values(message_events(messages, [by_conversation]), "event_id") == ["c"]
@@ -65,12 +87,19 @@ def walks() -> tuple[list[tuple], list[tuple]]:
     """Pages of polls that stop in every possible way, and what following them gives."""
 
     def step(poll, cursor, following, vendor=ACTIVITY, time=NOON, **keys):
-        return vendor, time, {"data": [1, None], "has_more": True, "last_id": following} | keys, cursor, poll
+        return vendor, time, {
+            "data": [1, None],
+            "has_more": True,
+            "last_id": following,
+        } | keys, cursor, poll
 
     steps = [
         *(step(1, str(n) if n else None, n + 1, has_more=n < 39) for n in range(40)),
         step(1, "stray", "1"),
-        *(step(2, cursor, following) for cursor, following in [(None, "a"), ("a", "b"), ("b", "a")]),
+        *(
+            step(2, cursor, following)
+            for cursor, following in [(None, "a"), ("a", "b"), ("b", "a")]
+        ),
         step(3, None, "gone"),
         step(4, None, "a"),
         step(4, "a", None, has_more=False),
@@ -113,9 +142,13 @@ def test_fetching_stops_where_the_landed_walk_does(spark):
 
 
 def test_time_slices_cover_a_window_exactly_once(spark):
-    slices = rows(cursors.time_slices(spark, AUDIT, NOON, at(60), 7).orderBy("poll_id"), "start", "end")
+    slices = rows(
+        cursors.time_slices(spark, AUDIT, NOON, at(60), 7).orderBy("poll_id"), "start", "end"
+    )
     assert (slices[0][0], slices[-1][1], len(slices)) == (NOON, at(60), 7)
-    assert {(b[0] - a[1]).total_seconds() for a, b in zip(slices, slices[1:], strict=False)} == {1e-6}
+    assert {
+        (b[0] - a[1]).total_seconds() for a, b in zip(slices, slices[1:], strict=False)
+    } == {1e-6}
 
 
 def test_log_files_are_numbered_across_splits(spark, tmp_path, set_conf):
@@ -133,8 +166,10 @@ def write_archive_file(root, folder: str, *lines: str) -> None:
 
 
 def test_archive_table_tolerates_bad_lines_and_key_case(spark, tmp_path):
-    line = '{"ID":"old","Id":7,"TYPE":{"x":1},"actor":null,"Actor":{"Type":"user"},"nested":{"id":0}}'
-    write_archive_file(tmp_path, "openai/audit/2026/04/10/07", line, "!broken", "[1]", "", '{"actor":null}')
+    line = '{"ID":"old","Id":7,"TYPE":{},"actor":null,"Actor":{"Type":"user"},"inner":{"id":0}}'
+    write_archive_file(
+        tmp_path, "openai/audit/2026/04/10/07", line, "!broken", "[1]", "", '{"actor":null}'
+    )
     place = ("openai", 2026, 4, 10, 7)
     assert_rows(
         archive.archive_table(archive.archive_lines(spark, str(tmp_path))),
@@ -157,12 +192,18 @@ def test_archive_filters_open_only_matching_folders_of_either_layout(spark, tmp_
         write_archive_file(tmp_path, folder, folder)
     lines = archive.archive_lines(spark, str(tmp_path), ["openai"], at(30), at(days=1))
     assert len(lines.inputFiles()) == 2
-    assert_rows(lines, [("openai", 2026, 4, 10, 12, wanted[0]), ("openai", 2026, 4, 11, 3, wanted[1])])
+    assert_rows(
+        lines, [("openai", 2026, 4, 10, 12, wanted[0]), ("openai", 2026, 4, 11, 3, wanted[1])]
+    )
     assert archive.archive_lines(spark, str(tmp_path), ["absent"]).count() == 0
 
 
 def test_pushes_of_unexpected_shape_lose_only_the_odd_part(spark):
-    scopes = [{"logRecords": None}, 5, {"logRecords": [{"timeUnixNano": 1775822400000000999}, {"body": 3}]}]
+    scopes = [
+        {"logRecords": None},
+        5,
+        {"logRecords": [{"timeUnixNano": 1775822400000000999}, {"body": 3}]},
+    ]
     push = {"resourceLogs": [{"scopeLogs": "none"}, {"resource": [], "scopeLogs": scopes}]}
     exports = frame(spark, "otlp_exports", [(1, NOON, "/v1/logs", json.dumps(push))])
     assert_rows(otlp.log_records(exports).select("position", "event_time"), [(1, NOON), (2, None)])

@@ -55,7 +55,10 @@ def test_flattening_does_not_depend_on_the_order_of_loads(spark, out):
         flatten_messages(frame(spark, "bus_messages", part), out)
     standard_events(spark, out)
     assert values(spark.sql("SELECT * FROM standard_events"), "event_type") == ["original", "other"]
-    assert values(spark.read.parquet(f"{out}/quarantine"), "reason") == ["malformed", "unknown_feed"]
+    assert values(spark.read.parquet(f"{out}/quarantine"), "reason") == [
+        "malformed",
+        "unknown_feed",
+    ]
 
 
 def test_reports_prune_the_flattened_table_and_agree_with_the_raw_one(spark, tiny_dir, out):
@@ -73,7 +76,10 @@ def test_a_refresh_rewrites_only_dates_that_gain_events(spark, out):
         report = refresh_daily_report(events(spark, *specs), out, reports.hourly_volume, "hour")
         return report.select("hour", "event_count", "batch")
 
-    old, older = {"event_id": "old", "event_time": at(days=-1)}, {"event_id": "older", "event_time": at(days=-2)}
+    old, older = {"event_id": "old", "event_time": at(days=-1)}, {
+        "event_id": "older",
+        "event_time": at(days=-2),
+    }
     refresh(old, older)
     before = data_files(f"{out}/report")
     later = [older | {"ingest_time": NOON}, old | {"event_id": "late", "ingest_time": NOON}]

@@ -38,7 +38,11 @@ def feed(landing, messages, *jobs) -> None:
 
 def test_the_first_copy_wins_within_and_across_batches(spark, landing, out):
     dedupe = deduplicator(spark, landing, out)
-    feed(landing, [message(n, ACTIVITY, at(n), activity("a", NOON, type=f"v{n}")) for n in (3, 1, 2)], dedupe)
+    feed(
+        landing,
+        [message(n, ACTIVITY, at(n), activity("a", NOON, type=f"v{n}")) for n in (3, 1, 2)],
+        dedupe,
+    )
     later = [activity("a", NOON, type="again"), activity("b", at(days=-400), type="ancient")]
     feed(landing, [message(9 + n, ACTIVITY, at(days=90), p) for n, p in enumerate(later)], dedupe)
     assert values(dedupe.events.read(), "event_type") == ["ancient", "v1"]
@@ -70,7 +74,10 @@ def test_a_horizon_lets_old_ids_be_forgotten(spark, landing, out):
 
 def test_an_alert_appears_while_the_stream_runs_and_late_events_update_it(spark, landing, out):
     def failures(numbers, arrival):
-        return [message(n, ACTIVITY, arrival, activity(f"e{n}", at(1), type="sso_login_failed")) for n in numbers]
+        return [
+            message(n, ACTIVITY, arrival, activity(f"e{n}", at(1), type="sso_login_failed"))
+            for n in numbers
+        ]
 
     dedupe = deduplicator(spark, landing, out)
     rule = alerts.failed_login_alerts(dedupe.events, out, threshold=2)
@@ -97,7 +104,9 @@ def test_a_spike_remembers_the_prompt_that_raised_it(spark, landing, out):
 def test_a_followup_is_paired_once_whichever_side_comes_first(spark, landing, out):
     def action(name, minutes):
         actor = {"email_address": "ann@example.com"}
-        return message(name, ACTIVITY, NOON, activity(name, at(minutes), type="skill_added", actor=actor))
+        return message(
+            name, ACTIVITY, NOON, activity(name, at(minutes), type="skill_added", actor=actor)
+        )
 
     dedupe = deduplicator(spark, landing, out)
     records = agent_records(read_landing(spark, str(landing), "agent_events"))
@@ -115,12 +124,20 @@ def test_content_that_lands_before_its_listing_keeps_its_place(spark, landing, o
         return EventStore(spark, out).events().select("event_id", "ingest_time")
 
     shared = activity("shared", at(days=-200))
-    land(landing, "chat_transcripts", [transcript(1, "late", at(1), [shared]), transcript(2, "soon", at(2), [shared])])
+    land(
+        landing,
+        "chat_transcripts",
+        [transcript(1, "late", at(1), [shared]), transcript(2, "soon", at(2), [shared])],
+    )
     land(landing, "log_lines", [("file", 1, json.dumps({"id": "line"}))])
     land(landing, "api_pages", [page(1, CHATS, at(0), [{"id": "soon"}])])
     assert_rows(run(), [("shared", at(2))])
 
-    land(landing, "api_pages", [page(2, CHATS, at(8), [{"id": "late"}]), page(3, LOGS, at(9), [{"id": "file"}])])
+    land(
+        landing,
+        "api_pages",
+        [page(2, CHATS, at(8), [{"id": "late"}]), page(3, LOGS, at(9), [{"id": "file"}])],
+    )
     land(landing, "chat_transcripts", [transcript(3, "soon", at(days=99), [shared])])
     assert_rows(run(), [("shared", at(1)), ("line", at(9))])
 
