@@ -11,6 +11,7 @@ from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize
 from auditlake.session import concurrently, configure
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources.messages import message_events, message_units
+from auditlake.storage.folders import Folder
 from auditlake.storage.tables import BatchTable
 
 _SCHEMA = (
@@ -43,5 +44,9 @@ def standard_events(spark: SparkSession, root: str, view: str = "standard_events
     return events
 
 
+def is_flattened(spark: SparkSession, root: str) -> bool:
+    return Folder(spark, f"{root}/standard_events").last_number("batch") >= 0
+
+
 def _table(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, f"{root}/events", _SCHEMA, ["vendor", "event_date"])
+    return BatchTable(spark, f"{root}/standard_events", _SCHEMA, ["vendor", "event_date"])

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.feeds import Feed, landed_units, resolve_feed, resolve_feeds, usable
-from auditlake.operators.dedupe import drop_seen, first_copies
+from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_copies
+from auditlake.operators.joins import narrowed
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.storage.event_store import EventStore, Run
@@ -42,7 +43,7 @@ def forward_units(
     run: Run,
     units: DataFrame,
     now: datetime | None = None,
-    unseen: Callable[[DataFrame, DataFrame], DataFrame] = drop_seen,
+    drop: Callable[[DataFrame, DataFrame], DataFrame] = drop_seen,
 ) -> Run:
     """Quarantine the bad normalized units, and commit the first copies that the ledger lacks.
 
@@ -50,4 +51,13 @@ def forward_units(
     """
     quarantine(units, store.quarantine_path(run.vendor))
     copies = usable(units)
-    return store.commit(run, unseen(first_copies(copies), store.ledger(run.vendor)), copies, now)
+    return store.commit(run, unseen_events(copies, store.ledger(run.vendor), drop), copies, now)
+
+
+def unseen_events(
+    copies: DataFrame,
+    ledger: DataFrame,
+    drop: Callable[[DataFrame, DataFrame], DataFrame] = drop_seen,
+) -> DataFrame:
+    """The first copy of each event, unless `drop` finds it in the ledger."""
+    return drop(first_copies(copies), narrowed(ledger, copies, EVENT_KEY))

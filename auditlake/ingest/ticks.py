@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, in_window, landed_units, normalize, resolve_feed, usable
 from auditlake.functions.times import utc
-from auditlake.ingest.loading import forward_units
+from auditlake.ingest.loading import forward_units, unseen_events
 from auditlake.ingest.state import DEFAULT_LOOKBACK, OVERLAP
-from auditlake.operators.dedupe import ARRIVAL, drop_seen, first_copies
+from auditlake.operators.dedupe import ARRIVAL, union_feeds
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import chats, log_files
@@ -42,7 +42,7 @@ def tick(
     feed = resolve_feed(feed)
     with store.running(feed.key, "tick", as_of) as run:
         seen = in_window(copies, [feed], window_start(run, lookback), as_of)
-        return store.commit(run, drop_seen(first_copies(seen), store.ledger(feed.key)), seen)
+        return store.commit(run, unseen_events(seen, store.ledger(feed.key)), seen)
 
 
 def tick_landed(
@@ -94,10 +94,8 @@ def backfill(
     feed = resolve_feed(feed)
     with store.running(feed.key, "backfill", as_of) as run:
         seen = in_window(copies, [feed], utc(since) - OVERLAP, as_of)
-        known = store.ledger(feed.key).unionByName(
-            store.forwarded(feed.key), allowMissingColumns=True
-        )
-        return store.commit(run, drop_seen(first_copies(seen), known), seen)
+        known = union_feeds(store.ledger(feed.key), store.forwarded(feed.key))
+        return store.commit(run, unseen_events(seen, known), seen)
 
 
 def sync_chats(

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import MICROSECOND, bin_start
 from auditlake.operators.ordered import with_running
+from auditlake.storage.folders import estimated_bytes
+
+# The most that is ever broadcast by hint, and what a key costs beyond its text.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+_KEY_OVERHEAD_BYTES = 64
 
 
 def lookup(
@@ -31,6 +36,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed(
+    history: DataFrame, rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A part of the stored table `history` that has all its matches for the text `keys` of `rows`.
+
+    An anti-join of a small batch would shuffle all of history. If history is large and the keys
+    of the batch measure at most `max_bytes`, they are broadcast to filter it where it is read.
+    Otherwise it is returned whole.
+    """
+    if estimated_bytes(history) <= max_bytes:
+        return history
+    wanted = rows.select(*keys).distinct()
+    (size,) = wanted.agg(
+        F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES)
+    ).first()
+    if size and size > max_bytes:
+        return history
+    return history.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], row_id: str, salts: int = 16
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditlake.feeds import normalize
+from auditlake.feeds import normalize, with_feed_fields
 from auditlake.functions.times import utc
+from auditlake.ingest.flatten import is_flattened, standard_events
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
 from auditlake.sources.agent_records import agent_records
 from auditlake.sources.messages import message_events
 from auditlake.sources.pages import page_units
@@ -35,8 +38,18 @@ def read_events(
     fields: Sequence[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
-    """The distinct events of the message table. Only `fields` are parsed and shuffled."""
-    return message_events(read_table(spark, data_dir, "bus_messages"), feeds, fields, where)
+    """The distinct delivered events of `feeds` that satisfy `where`, with `fields`.
+
+    They come from the standard table if the messages have been flattened into `data_dir`.
+    Otherwise the message table is parsed, for those fields only, and deduplicated.
+    """
+    if not is_flattened(spark, data_dir):
+        return message_events(read_table(spark, data_dir, "bus_messages"), feeds, fields, where)
+    events = standard_events(spark, data_dir).where(F.col("vendor").isin(*feeds))
+    if unstored := [name for name in fields if name not in events.columns]:
+        events = with_feed_fields(events, feeds, unstored)
+    events = events.select(*EVENT_KEY, "event_time", "event_date", *ARRIVAL, *fields)
+    return events if where is None else events.where(where)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

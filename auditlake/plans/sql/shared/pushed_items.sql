@@ -25,6 +25,7 @@ WITH resources AS (
         json_extract_string(resource, '$.resource.attributes[*].key') AS resource_keys,
         TRY_CAST(item ->> 'timeUnixNano' AS BIGINT) AS nanos
     FROM items
+    WHERE json_type(item) = 'OBJECT'
 )
 SELECT export_id, endpoint, body, scope, item,
     row_number() OVER (PARTITION BY export_id ORDER BY r, s, i) AS position,

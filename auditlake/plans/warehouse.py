@@ -42,7 +42,10 @@ def flatten_message_table(
     cuts: Sequence[datetime] = LOAD_CUTS,
     out: str | None = None,
 ) -> DataFrame:
-    """Upsert the message table, slice by slice, into the table and view `standard_events`."""
+    """Upsert the message table, slice by slice, into the table and view `standard_events`.
+
+    If `out` is `data_dir` itself, all reports on that folder read this table from then on.
+    """
     out = out or new_folder(spark, "standard")
     for messages in _slices(spark, data_dir, cuts):
         flatten_messages(messages, out)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.json_text import on_one_line
 from auditlake.functions.times import from_micros
 from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_copies
+from auditlake.operators.joins import narrowed
 from auditlake.sources.archive import HOUR_PARTS, archive_lines
 from auditlake.storage.folders import Folder, clustered
 
@@ -38,7 +39,7 @@ def archive_events(
     events = first_copies(lines.withColumn("digest", _digest("line")))
     if index.exists():
         archived = spark.read.schema("vendor string, event_id string").parquet(index.path)
-        events = drop_seen(events, archived)
+        events = drop_seen(events, narrowed(archived, copies, EVENT_KEY))
 
     unwritten = events
     if folder.exists():

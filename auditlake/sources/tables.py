@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.session import configure
+from auditlake.storage.folders import estimated_bytes
 
 _ENTRIES = "array<struct<key:string,value:string>>"
 
@@ -36,6 +37,9 @@ _JSON_TABLES = {
     "otlp_exports": ("export_id",),
 }
 
+# Spark makes no split below 4 MiB, so with less than this per core half of them would idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read an input table; `schema` declares one that is not in `SCHEMAS`.
@@ -47,6 +51,6 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     table = reader.parquet(f"{folder}/{name}.parquet")
     row_id = table.columns if schema else _JSON_TABLES.get(name)
     cores = spark.sparkContext.defaultParallelism
-    if row_id and 2 * table.rdd.getNumPartitions() <= cores:
+    if row_id and estimated_bytes(table) < cores * _BYTES_PER_CORE:
         return table.repartition(cores, *row_id)
     return table

@@ -140,3 +140,8 @@ def temporary(frame: DataFrame) -> Iterator[DataFrame]:
 def clustered(frame: DataFrame, *columns: str) -> DataFrame:
     """Gather the rows of each output folder to get few, large files. Hot folders are split."""
     return frame.hint("rebalance", *columns) if columns else frame
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a stored table's size, from the sizes of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
+from auditlake.operators.joins import narrowed
 from auditlake.storage.folders import Folder, clustered, temporary
 
 _SPANS = "_spans.json"
@@ -20,7 +21,8 @@ def append_missing(
     spark, columns = rows.sparkSession, rows.columns
     reader = spark.read.schema(rows.schema)
     if Folder(spark, path).exists():
-        rows = rows.join(reader.parquet(path).select(*keys), list(keys), "left_anti")
+        present = narrowed(reader.parquet(path).select(*keys), rows, keys)
+        rows = rows.join(present, list(keys), "left_anti")
     writer = clustered(rows.select(*columns), *partition_by).write.partitionBy(*partition_by)
     writer.mode("append").parquet(path)
     return reader.parquet(path).select(*columns)
@@ -108,6 +110,7 @@ class BatchTable:
         held = self.read().select(
             *EVENT_KEY, F.struct(*ARRIVAL).alias("_held"), self.partition().alias("_held_in")
         )
+        held = narrowed(held, events, EVENT_KEY)
         earlier = F.col("_held").isNull() | (F.struct(*ARRIVAL) < F.col("_held"))
         with temporary(events.join(held, list(EVENT_KEY), "left").where(earlier)) as winners:
             displaced = _distinct(winners.where(F.col("_held_in").isNotNull()), F.col("_held_in"))

@@ -1,6 +1,7 @@
 """Continuously split pushed telemetry into tagged, scrubbed tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.telemetry import process
@@ -16,9 +17,14 @@ class TelemetryCollector:
     """
 
     def __init__(self, exports: DataFrame, root: str):
-        self.logs = ParquetSink(process(otlp.log_records(exports)), root, "logs")
-        self.metrics = ParquetSink(process(otlp.metric_points(exports)), root, "metrics")
+        self.logs = _by_arrival_day(otlp.log_records(exports), root, "logs")
+        self.metrics = _by_arrival_day(otlp.metric_points(exports), root, "metrics")
         self.quarantine = ParquetSink(rejected(otlp.unreadable_pushes(exports)), root, "quarantine")
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         return [sink.start(every) for sink in (self.logs, self.metrics, self.quarantine)]
+
+
+def _by_arrival_day(rows: DataFrame, root: str, name: str) -> ParquetSink:
+    dated = process(rows).withColumn("ingest_date", F.to_date("received_at"))
+    return ParquetSink(dated, root, name, "ingest_date")

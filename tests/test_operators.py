@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import HOUR
 from auditlake.operators import dedupe, geo, graph, joins, ordered, rolling
+from auditlake.storage.folders import materialize
 from tests.building import at, events, frame
 from tests.comparing import assert_rows, rows, values
 
@@ -172,3 +173,10 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, set_conf)
     joined = joins.lookup(data, data.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("batch_size", "kept"), [(0, 0), (10, 10), (500, 20_000)])
+def test_history_is_narrowed_only_by_keys_small_enough_to_broadcast(spark, batch_size, kept):
+    history = materialize(spark.range(20_000).selectExpr("string(id) AS key"))
+    batch = spark.range(batch_size).selectExpr("string(id) AS key")
+    assert joins.narrowed(history, batch, ["key"], max_bytes=5000).count() == kept

@@ -6,16 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from auditlake.analytics import alerts, reports
+from auditlake.cli import jobs
 from auditlake.ingest.flatten import flatten_messages, standard_events
-from auditlake.plans.inputs import AS_OF
-from auditlake.sources.messages import message_events
-from auditlake.sources.tables import read_table
+from auditlake.plans import sql, warehouse
 from auditlake.storage.daily_report import refresh_daily_report
 from auditlake.storage.folders import shared_folder, temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.vocabulary import ACTIVITY
 from tests.building import NOON, activity, at, data_files, events, frame, message
-from tests.comparing import assert_rows, rows, values
+from tests.comparing import assert_matches_sql, assert_rows, values
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
@@ -61,14 +60,25 @@ def test_flattening_does_not_depend_on_the_order_of_loads(spark, out):
     ]
 
 
-def test_reports_prune_the_flattened_table_and_agree_with_the_raw_one(spark, tiny_dir, out):
-    messages = read_table(spark, tiny_dir, "bus_messages")
-    flatten_messages(messages, out)
-    report = reports.failed_auth(standard_events(spark, out), AS_OF)
-    assert rows(report) == rows(reports.failed_auth(message_events(messages), AS_OF))
-    plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
-    (pruning,) = (line for line in plan.splitlines() if line.startswith("PartitionFilters"))
-    assert "event_date" in pruning and "vendor" in pruning and "raw:string" not in plan
+@pytest.fixture(scope="module")
+def flattened_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("flattened"))
+    warehouse.flatten_message_table(spark, tiny_dir, out=folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name", ["failed_auth", "volume_by_vendor", "login_silence", "delivery_envelopes"]
+)
+def test_jobs_give_the_same_result_from_the_flattened_table(spark, tiny_dir, flattened_dir, name):
+    assert_matches_sql(jobs()[name](spark, flattened_dir), tiny_dir, sql.statement(name))
+
+
+def test_reports_open_only_their_part_of_the_flattened_table(spark, flattened_dir, capsys):
+    jobs()["failed_auth"](spark, flattened_dir).explain("formatted")
+    scan = dict(line.partition(": ")[::2] for line in capsys.readouterr().out.splitlines())
+    assert "2026-04-08)" in scan["PartitionFilters"] and "event_type" in scan["PushedFilters"]
+    assert "raw" not in scan["ReadSchema"]
 
 
 def test_a_refresh_rewrites_only_dates_that_gain_events(spark, out):
