@@ -1,4 +1,4 @@
-"""Typed fields of JSON payloads, all read with one `from_json` call per row.
+"""Typed fields of JSON payloads. Declare them, then read them all at once with `with_fields`.
 
 Payloads come from other companies and change without notice, so reading never fails:
 
@@ -8,100 +8,72 @@ Payloads come from other companies and change without notice, so reading never f
 * A value is *set* unless it is absent, null, `""`, `0`, `false`, `[]` or `{}`.
 * A time is readable as RFC 3339 text or, where declared, as a number of Unix seconds, in the
   years 1 to 9999.
-
-`from_json` with string columns is Spark's fastest reader, but it blurs types: the number `7` and
-the string `"7"` look alike. Only the rows in which that matters are read again, as variants.
 """
 
 import zlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A path is dotted text, or a tuple of keys if a key has a dot. The key EACH steps into an array.
-Path = str | tuple[str, ...]
-EACH = "[]"
-
-# The payload, and three readings of it: as parsed, by the text rule, and JSON strings only.
-_SOURCE, _PARSED, _TEXT, _STRINGS = "_json", "_json_parsed", "_json_text", "_json_strings"
-_TYPED, _OBJECT = "typed", "object"
+from auditlake.functions import json_parsing as parsing
+from auditlake.functions.json_parsing import EACH, OBJECT, PARSED, STRINGS, TEXT, VARIANT
+from auditlake.session import configure
 
-# Parsed values that may not have been strings and so call for a second reading.
-_BLURRED = {
-    _TEXT: r"\x00(?:[\[{]|-?\d+\.\d+(?:E-?\d+)?\x00)",
-    _STRINGS: r"\x00(?:[\[{]|(?:-?\d[\d.E-]*|true|false)\x00)",
-}
-_NEXT_UNQUOTED = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)([\w.+-]++)'
+# A path is dotted text, or a tuple of keys if a key has a dot. The key `[]` steps into an array.
+Path = str | parsing.Keys
 
-# A match leaves out a final Z: the session is in UTC, and Spark is slow to look up zones.
 _RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[+-]\d\d:\d\d\z|(?=[Zz]\z))"
+_READABLE_YEARS = "BETWEEN TIMESTAMP '0001-01-01' AND TIMESTAMP '9999-12-31 23:59:59.999999'"
 
 # How Spark prints the values other than strings that are not set, with braces doubled.
 _UNSET = "'0', '0.0', '-0.0', 'false', '[]', '{{}}'"
 
-_READABLE_YEARS = "BETWEEN TIMESTAMP '0001-01-01' AND TIMESTAMP '9999-12-31 23:59:59.999999'"
-
-# Spark ignores whatever follows a complete JSON value. A payload is therefore parsed as the first
-# element of an array whose second element is this mark: junk in between displaces the mark.
-_MARK = "__end__"
-_MISMATCH = "_json_frame.__mismatch__ IS NOT NULL"
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '__mismatch__')"
-)
-
 
 @dataclass(frozen=True)
 class Field:
     """A Spark SQL expression over a payload.
 
-    `reads` lists the paths that it needs and how it reads each. `shared` lists the names and
+    `uses` lists the paths that it needs and how it reads each. `shared` lists the names and
     expressions of intermediate values, which are computed once per row.
     """
 
     sql: str
-    reads: tuple[tuple[tuple[str, ...], str], ...] = ()
+    uses: tuple[parsing.Use, ...] = ()
     shared: tuple[tuple[str, str], ...] = ()
 
 
-def derived(template: str, *fields: Field) -> Field:
-    """Any SQL expression, with `{0}`, `{1}`, ... standing for other fields."""
-    return Field(
-        template.format(*(f"({field.sql})" for field in fields)),
-        tuple(read for field in fields for read in field.reads),
-        tuple(value for field in fields for value in field.shared),
-    )
-
-
-def constant(value: str | None) -> Field:
-    return Field("CAST(NULL AS STRING)" if value is None else _literal(value))
-
+def with_fields(frame: DataFrame, source: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Add or replace one column per field, read from the JSON text in the column `source`."""
+    uses = list(dict.fromkeys(use for field in fields.values() for use in field.uses))
+    shared = dict(value for field in fields.values() for value in field.shared)
+    results = {name: field.sql for name, field in fields.items()}
+    return _computed(frame, [*parsing.steps_for_uses(source, uses), shared], results)
 
-def column(name: str) -> Field:
-    """A column that lies beside the payload."""
-    return Field(_identifier(name))
 
+def with_object(frame: DataFrame, source: str, name: str, members: Sequence[str]) -> DataFrame:
+    """Add the struct `name` read from the JSON text in `source`, and its `problem` as `reason`.
 
-def coalesce(*fields: Field) -> Field:
-    return derived(f"coalesce({', '.join(['{}'] * len(fields))})", *fields)
+    `members` declares the struct's fields, each as `name: type`. A value of another type than
+    declared is null and harms nothing around it.
+    """
+    results = {name: PARSED, "reason": problem().sql}
+    return _computed(frame, parsing.steps_for_struct(source, members), results)
 
 
-def case(branches: Iterable[tuple[Field, Field]], otherwise: Field | None = None) -> Field:
-    """The value of the first `(condition, value)` whose condition holds."""
-    parts = [field for branch in branches for field in branch]
-    template = f"CASE {'WHEN {} THEN {} ' * (len(parts) // 2)}ELSE {{}} END"
-    return derived(template, *parts, otherwise or Field("NULL"))
+def problem() -> Field:
+    """`malformed` or `not_object` if the payload is not a JSON object, otherwise null."""
+    return Field(f"IF({PARSED} IS NULL, IF({parsing.is_json()}, 'not_object', 'malformed'), NULL)")
 
 
 def text(path: Path) -> Field:
     """A string, number or boolean as text; otherwise null."""
-    return _read(path, _TEXT, _TEXT)
+    return _value(path, TEXT, struct=TEXT)
 
 
 def string(path: Path) -> Field:
     """A JSON string; null for every other type."""
-    return _read(path, _STRINGS, _STRINGS)
+    return _value(path, STRINGS, struct=STRINGS)
 
 
 def joined_text(path: Path, separator: str) -> Field:
@@ -110,44 +82,44 @@ def joined_text(path: Path, separator: str) -> Field:
     return derived(template, text(path), constant(separator))
 
 
+def first_set_text(*paths: Path, otherwise: Field | None = None) -> Field:
+    """The text of the first of `paths` that is set."""
+    return case(((is_set(path), text(path)) for path in paths), otherwise)
+
+
 def array_length(path: Path) -> Field:
     """The number of elements of an array; 0 if the value is not one."""
-    elements = Field(_read(path, _PARSED).sql, (((*_keys(path), EACH), _PARSED),))
+    elements = _value((*_keys(path), EACH), PARSED)
     return derived("CAST(coalesce(array_size({0}), 0) AS BIGINT)", elements)
 
 
-def is_object(path: Path) -> Field:
-    return derived("{0} IS NOT NULL", _read(path, _OBJECT))
-
-
-def is_true(path: Path) -> Field:
-    return derived("to_json({0}) <=> 'true'", _read(path, _TYPED))
+def is_set(path: Path) -> Field:
+    template = f"coalesce({{0}} <> '', CAST({{1}} AS STRING) NOT IN ({_UNSET}), false)"
+    return derived(template, string(path), _value(path, PARSED))
 
 
-def first_set_text(*paths: Path, otherwise: Field | None = None) -> Field:
-    """The text of the first of `paths` that is set."""
-    return case(((is_set(path), text(path)) for path in paths), otherwise)
+def is_object(path: Path) -> Field:
+    return derived("{0} IS NOT NULL", _value(path, OBJECT))
 
 
-def is_set(path: Path) -> Field:
-    template = f"coalesce({{0}} <> '', CAST({{1}} AS STRING) NOT IN ({_UNSET}), false)"
-    return derived(template, string(path), _read(path, _PARSED))
+def is_true(path: Path) -> Field:
+    return derived("to_json({0}) <=> 'true'", _value(path, VARIANT))
 
 
 def rfc3339(path: Path) -> Field:
     """A timestamp written as RFC 3339 text, cut to microseconds."""
-    return _parse_time(derived("CAST({0} AS STRING)", _read(path, _PARSED)))
+    return _from_text(derived("CAST({0} AS STRING)", _value(path, PARSED)))
 
 
 def unix_seconds(path: Path) -> Field:
     """A timestamp written as a JSON number of seconds, its fraction dropped."""
-    return _from_seconds(_read(path, _TYPED))
+    return _from_seconds(_value(path, VARIANT))
 
 
 def first_set_time(*paths: Path, otherwise: Field | None = None) -> Field:
     """The first of `paths` that is set, as a timestamp from text or seconds; null if unreadable."""
     value = _first_set_variant(paths)
-    time = coalesce(_from_seconds(value), _parse_time(_variant_string(value)))
+    time = coalesce(_from_seconds(value), _from_text(_variant_string(value)))
     return case([(derived("{0} IS NOT NULL", value), time)], otherwise)
 
 
@@ -161,60 +133,43 @@ def iso_seconds(time: Field) -> Field:
     return derived("date_format({0}, {1})", time, constant("yyyy-MM-dd'T'HH:mm:ss'Z'"))
 
 
-def problem() -> Field:
-    """`malformed` or `not_object` if the payload is not a JSON object, otherwise null."""
-    kind = f"IF({_is_json(_SOURCE)}, 'not_object', 'malformed')"
-    return Field(f"IF({_PARSED} IS NULL, {kind}, NULL)")
+def constant(value: str | None) -> Field:
+    return Field("CAST(NULL AS STRING)" if value is None else parsing.literal(value))
 
 
-def with_fields(frame: DataFrame, source: str, fields: Mapping[str, Field]) -> DataFrame:
-    """Add or replace one column per field, read from the JSON text in the column `source`."""
-    reads = list(dict.fromkeys(read for field in fields.values() for read in field.reads))
-    tree = _path_tree(reads)
-    readings = {
-        reading: _reading(reading, tree, paths)
-        for reading in (_TEXT, _STRINGS)
-        if (paths := [path for path, use in reads if use == reading])
-    }
-    parsing = _parsing(source, _members(tree, _identifier), _members(tree, _field_name))
-    shared = dict(value for field in fields.values() for value in field.shared)
-    results = {name: field.sql for name, field in fields.items()}
-    return _computed(frame, [*parsing, readings, shared], results)
+def column(name: str) -> Field:
+    """A column that lies beside the payload."""
+    return Field(parsing.identifier(name))
 
 
-def with_object(frame: DataFrame, source: str, name: str, members: Sequence[str]) -> DataFrame:
-    """Add the struct `name` read from the JSON text in `source`, and its `problem` as `reason`.
+def coalesce(*fields: Field) -> Field:
+    return derived(f"coalesce({', '.join(['{}'] * len(fields))})", *fields)
 
-    `members` declares the struct's fields, each as `name: type`. A value of another type than
-    declared is null and harms nothing around it.
-    """
-    results = {name: _PARSED, "reason": problem().sql}
-    return _computed(frame, _parsing(source, members, members), results)
 
+def case(branches: Iterable[tuple[Field, Field]], otherwise: Field | None = None) -> Field:
+    """The value of the first `(condition, value)` whose condition holds."""
+    parts = [field for branch in branches for field in branch]
+    template = f"CASE {'WHEN {} THEN {} ' * (len(parts) // 2)}ELSE {{}} END"
+    return derived(template, *parts, otherwise or Field("NULL"))
 
-def _parsing(source: str, members: Sequence[str], renamed: Sequence[str]) -> list[dict[str, str]]:
-    """The steps that parse a payload into a struct, which is null unless it is a JSON object."""
-    schema = _struct(members)
-    framed = f"""concat('{{"__payload__":[', {_SOURCE}, ',{{"{_MARK}":true}}]}}')"""
-    frame_schema = _literal(f"__payload__ ARRAY<{schema}>, __mismatch__ STRING")
-    elements = "_json_frame.__payload__"
-    parsed = f"""CASE
-        WHEN NOT ({_MISMATCH}) THEN IF(get({elements}, 1).{_MARK}, get({elements}, 0), NULL)
-        WHEN {_is_json(_SOURCE)} THEN try_cast(try_parse_json({_SOURCE}) AS {schema}) END"""
-    return [
-        {_SOURCE: _identifier(source)},
-        {"_json_frame": f"from_json({framed}, {frame_schema}, {_STRICT})"},
-        {_PARSED: f"CAST({parsed} AS {_struct(renamed)})"},
-    ]
+
+def derived(template: str, *fields: Field) -> Field:
+    """Any SQL expression, with `{0}`, `{1}`, ... standing for other fields."""
+    return Field(
+        template.format(*(f"({field.sql})" for field in fields)),
+        tuple(use for field in fields for use in field.uses),
+        tuple(value for field in fields for value in field.shared),
+    )
 
 
-def _computed(frame: DataFrame, steps: list[dict[str, str]], results: dict[str, str]) -> DataFrame:
-    """Add `results`, which may use the helper columns that `steps` add one after another.
+def _computed(frame: DataFrame, steps: list[parsing.Step], results: parsing.Step) -> DataFrame:
+    """Add `results`, which may use the helper columns of `steps`.
 
     The results pass through a one-row generator. Without it Catalyst would push later filters
     down to the raw text, parsing it again for every column that they mention.
     """
-    kept = [_identifier(name) for name in frame.columns if name not in results]
+    configure(frame.sparkSession)
+    kept = [parsing.identifier(name) for name in frame.columns if name not in results]
     values = {f"_json_result_{index}": sql for index, sql in enumerate(results.values())}
     for step in filter(None, [*steps, values]):
         frame = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
@@ -223,79 +178,23 @@ def _computed(frame: DataFrame, steps: list[dict[str, str]], results: dict[str,
         f"IF({value} {_READABLE_YEARS}, {value}, NULL)" if types[value] == "timestamp" else value
         for value in values
     )
-    named = ", ".join(map("{} AS {}".format, checked, map(_identifier, results)))
+    named = ", ".join(map("{} AS {}".format, checked, map(parsing.identifier, results)))
     return frame.selectExpr(*kept, f"inline(array(struct({named})))")
 
 
-def _is_json(source: str) -> str:
-    framed = f"""try_parse_json(concat('[', {source}, ',"{_MARK}"]'))"""
-    return f"try_variant_get({framed}, '$[1]', 'string') <=> '{_MARK}'"
-
-
-def _reading(reading: str, tree: dict, paths: list[tuple[str, ...]]) -> str:
-    """The payload with exact values at `paths`. Of all variants only strings cast to binary."""
-    values = ", ".join(
-        f"CAST({_access(_PARSED, path)} AS {'ARRAY<STRING>' if EACH in path else 'STRING'})"
-        for path in paths
-    )
-    blurred = f"concat_ws(char(0), '', {values}, '') RLIKE r'{_BLURRED[reading]}'"
-    payload = _SOURCE
-    if reading == _TEXT:
-        # Putting numbers and booleans in quotes keeps them exactly as written.
-        payload = f"""regexp_replace({_SOURCE}, r'{_NEXT_UNQUOTED}', '$1"$2"')"""
-    as_binary = _struct(_members(tree, _identifier, reading, "BINARY"))
-    as_text = _struct(_members(tree, _field_name, reading, "STRING"))
-    return f"""IF({_PARSED} IS NOT NULL AND ({_MISMATCH} OR {blurred}),
-        CAST(try_cast(try_parse_json({payload}) AS {as_binary}) AS {as_text}),
-        CAST({_PARSED} AS {as_text}))"""
-
-
-def _path_tree(reads: Iterable[tuple[tuple[str, ...], str]]) -> dict:
-    """Nested dicts of keys, with the set of uses of each value as leaves."""
-    tree: dict = {}
-    for path, use in reads:
-        node = tree
-        for depth, key in enumerate(path, start=1):
-            wanted = set if depth == len(path) and use != _OBJECT else dict
-            node = node.setdefault(key, wanted())
-            if not isinstance(node, wanted):
-                raise ValueError(f"{'.'.join(path[:depth])} is read as a value and as an object")
-        if use != _OBJECT:
-            node.add(use)
-    return tree
-
-
-def _members(
-    tree: dict, name: Callable[[str], str], reading: str | None = None, leaf: str = "STRING"
-) -> list[str]:
-    """Struct members for a path tree, with the type `leaf` wherever `reading` is used."""
-
-    def data_type(node: dict | set) -> str:
-        if isinstance(node, set):
-            return leaf if reading in node else "VARIANT" if _TYPED in node else "STRING"
-        if EACH in node:
-            return f"ARRAY<{data_type(node[EACH])}>"
-        return f"STRUCT<{', '.join(_members(node, name, reading, leaf))} >"
-
-    return [f"{name(key)}: {data_type(node)}" for key, node in tree.items()]
-
-
-def _struct(members: Iterable[str]) -> str:
-    return f"STRUCT<{', '.join([*members, f'{_MARK}: BOOLEAN'])}>"
-
-
 def _first_set_variant(paths: Iterable[Path]) -> Field:
     template = f"""IF(to_json({{0}}) IN ('null', '""', {_UNSET}), NULL, {{0}})"""
-    chosen = coalesce(*(derived(template, _read(path, _TYPED)) for path in paths))
+    chosen = coalesce(*(derived(template, _value(path, VARIANT)) for path in paths))
     name = f"_json_first_{zlib.crc32(chosen.sql.encode())}"
-    return Field(name, chosen.reads, ((name, chosen.sql),))
+    return Field(name, chosen.uses, ((name, chosen.sql),))
 
 
 def _variant_string(variant: Field) -> Field:
     return derived("CAST(try_cast({0} AS BINARY) AS STRING)", variant)
 
 
-def _parse_time(value: Field) -> Field:
+def _from_text(value: Field) -> Field:
+    # The match leaves out a final Z: the session is in UTC, and Spark is slow to look up zones.
     matched = derived("regexp_extract({0}, {1}, 0)", value, constant(_RFC_3339))
     return derived("try_cast(replace({0}, 't', 'T') AS TIMESTAMP)", matched)
 
@@ -308,26 +207,9 @@ def _from_seconds(variant: Field) -> Field:
     return derived(template, variant)
 
 
-def _read(path: Path, use: str, reading: str = _PARSED) -> Field:
-    return Field(_access(reading, _keys(path)), ((_keys(path), use),))
+def _value(path: Path, use: str, struct: str = PARSED) -> Field:
+    return Field(parsing.access(struct, _keys(path)), ((_keys(path), use),))
 
 
-def _access(reading: str, keys: tuple[str, ...]) -> str:
-    return ".".join([reading, *(_field_name(key) for key in keys if key != EACH)])
-
-
-def _keys(path: Path) -> tuple[str, ...]:
+def _keys(path: Path) -> parsing.Keys:
     return tuple(path.split(".")) if isinstance(path, str) else path
-
-
-def _field_name(key: str) -> str:
-    """JSON keys are case-sensitive but field names are not, so keys with capitals are marked."""
-    return _identifier(key if key == key.lower() else f"{key}_{zlib.crc32(key.encode())}")
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,6 @@
 """Checks and alarms on the pollers and on the flow of events."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +48,17 @@ def feed_silence(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
 
 
 def poller_silence(
-    spark: SparkSession, data_dir: str, *, own_key: str = POLLER_KEY, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    own_key: str = POLLER_KEY,
+    as_of: datetime = AS_OF,
+    minutes: int = 60,
 ) -> DataFrame:
-    """Gaps of more than an hour in the poller's own requests, as the platform recorded them."""
+    """Long gaps in the poller's own requests, as the platform recorded them."""
     fields = ["event_type", "actor_api_key_id"]
     events = read_events(spark, data_dir, [ACTIVITY], fields, conditions.api_access())
-    return health.key_silence(events, own_key, as_of)
+    return health.key_silence(events, own_key, as_of, timedelta(minutes=minutes))
 
 
 def poll_load(spark: SparkSession, data_dir: str) -> DataFrame:
