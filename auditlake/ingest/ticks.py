@@ -57,9 +57,10 @@ def tick_landed(
 
     The input is parsed and quarantined once. Any old page could hold an event dated inside the
     window, so all are read unless `landed_since` rules some out. A failed tick does not end the
-    schedule, since the next one covers its window; only a failure of the last tick is raised.
+    schedule, since the next one starts from the same state; only a last tick's failure is raised.
     """
-    feed, (*earlier, last) = resolve_feed(feed), sorted(map(utc, schedule))
+    feed = resolve_feed(feed)
+    *earlier, last = sorted(map(utc, schedule))
 
     def tick_at(copies: DataFrame, as_of: datetime) -> Run:
         return tick(store, feed, copies.where(F.col("ingest_time") <= as_of), as_of, lookback)
@@ -121,9 +122,9 @@ def sync_chats(
             lambda: append_missing(skipped, f"{store.root.path}/skipped_chats", ["run", "chat_id"]),
         )
         forward_units(store, run, units, now=as_of)
-    return _forwarded_copies(store, run, units).where("forwarded").select(
-        "event_id", "chat_id", "event_time", (F.col("event_time") < start).alias("before_window")
-    )
+    forwarded = _forwarded_copies(store, run, units).where("forwarded")
+    before_window = (F.col("event_time") < start).alias("before_window")
+    return forwarded.select("event_id", "chat_id", "event_time", before_window)
 
 
 def sync_logs(
@@ -137,6 +138,7 @@ def sync_logs(
     """Forward the unseen records of the log files, of any or one category, that closed lately.
 
     Returns each selected file with the number of its records `forwarded` and `skipped_duplicate`.
+    The watermark is that of the whole feed, so each category needs a store of its own.
     """
     with store.running(LOGS, "tick", as_of) as run:
         start = window_start(run, lookback)
@@ -157,13 +159,8 @@ def sync_logs(
     return files.drop("list_entry", "fetched_at").join(counts, "file_id", "left").fillna(0)
 
 
-def forwarded_by(store: EventStore, run: Run) -> DataFrame:
-    """The events that one run committed."""
-    return store.forwarded(run.vendor).where(F.col("run") == run.run)
-
-
 def _forwarded_copies(store: EventStore, run: Run, units: DataFrame) -> DataFrame:
     """The usable units, with `forwarded` true for those that `run` committed."""
     copy = ["event_id", *ARRIVAL]
-    committed = forwarded_by(store, run).select(*copy, F.lit(True).alias("forwarded"))
+    committed = store.forwarded_by(run).select(*copy, F.lit(True).alias("forwarded"))
     return usable(units).join(committed, copy, "left").fillna(False, "forwarded")

@@ -157,7 +157,7 @@ def backfill_feed(
     with temporary(copies) as stored:
         run = ticks.backfill(store, feed, stored, since, as_of)
     recovered = F.coalesce(F.col("event_time") < horizon, F.lit(False)).alias("recovered")
-    return ticks.forwarded_by(store, run).select("event_id", "event_time", "ingest_time", recovered)
+    return store.forwarded_by(run).select("event_id", "event_time", "ingest_time", recovered)
 
 
 def reset_feed_state(
@@ -175,7 +175,7 @@ def reset_feed_state(
     state.reset_feed(store, feed)
     with temporary(copies) as stored:
         run = ticks.tick(store, feed, stored, as_of, settings[feed].lookback)
-    sent = ticks.forwarded_by(store, run).select("event_id", "event_time")
+    sent = store.forwarded_by(run).select("event_id", "event_time")
     return sent.join(forgotten, "event_id", "left").fillna(False)
 
 

@@ -35,9 +35,20 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     prefer(spark, PREFERRED_SETTINGS)
+    if is_local(spark):
+        # On one machine, 200 partitions and a job to list a few folders are pure overhead.
+        local_settings = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        }
+        prefer(spark, local_settings)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set each of `settings` unless the session already has a value for it."""
     for name, value in settings.items():

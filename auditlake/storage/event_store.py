@@ -7,7 +7,7 @@
 
 A run is written to a hidden folder and published by one rename, so events, ledger and watermark
 commit together or not at all, and `{root}/events` is safe for any Parquet reader. Feeds share
-nothing. If two runs of one feed start from the same state, only the first can commit.
+nothing. Each has one writer at a time; a run that another has overtaken cannot commit.
 """
 
 import json
@@ -57,6 +57,8 @@ class Run:
 
 
 class EventStore:
+    """A handle on the store at `root`. All state lies in storage, none in the handle."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = Folder(spark, root)
@@ -80,12 +82,15 @@ class EventStore:
         return self.spark.read.schema(_IDS).parquet(*parts).withColumn("vendor", F.lit(vendor))
 
     def forwarded(self, vendor: str | None = None) -> DataFrame:
-        """All committed rows with their `run`. An event recurs if its id was forgotten or if a
-        stream later released a copy that had arrived earlier."""
-        table = (self.root / "events").create()
-        schema = f"vendor string, {_IDS}, raw string, event_date date, run bigint"
-        reader = self.spark.read.schema(schema).option("basePath", table.path)
-        return reader.parquet((self._feed(vendor).create() if vendor else table).path)
+        """All committed rows, with their `run`.
+
+        An event recurs here if its id had been forgotten, or if a stream released an earlier copy.
+        """
+        return self._read(self._feed(vendor) if vendor else self.root / "events")
+
+    def forwarded_by(self, run: Run) -> DataFrame:
+        """The events that one run committed."""
+        return self._read(self._feed(run.vendor) / f"run={run.run}")
 
     def events(self, vendor: str | None = None) -> DataFrame:
         """Exactly one row per event: the first copy of it to arrive."""
@@ -179,6 +184,12 @@ class EventStore:
             _write_record(staged, run)
         return run
 
+    def _read(self, folder: Folder) -> DataFrame:
+        schema = f"vendor string, {_IDS}, raw string, event_date date, run bigint"
+        table = (self.root / "events").create()
+        reader = self.spark.read.schema(schema).option("basePath", table.path)
+        return reader.parquet(folder.path) if folder.exists() else reader.parquet()
+
     def _feed(self, vendor: str) -> Folder:
         return self.root / f"events/vendor={vendor}"
 

@@ -9,6 +9,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlake.session import is_local
+
 # An intermediate table is read back at once, so small row groups let more tasks share it.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
@@ -96,7 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="auditlake-"))
     return context.getCheckpointDir()

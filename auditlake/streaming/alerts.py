@@ -11,6 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from auditlake.analytics import access, agents, conditions, content, health
 from auditlake.functions.times import HOUR, bin_start, from_micros
@@ -25,7 +26,7 @@ class StandingCount:
     """Keeps a streaming aggregate up to date in `{root}/{name}`, one row per key.
 
     The first of `keys` is the bin's start; a micro-batch rewrites only the dates that it changes.
-    `complete` may add columns to the changed rows before they are stored.
+    `complete` may add the columns declared in `added` to changed rows before they are stored.
     """
 
     def __init__(
@@ -35,13 +36,12 @@ class StandingCount:
         root: str,
         name: str,
         complete: Callable[[DataFrame], DataFrame] | None = None,
+        added: Sequence[StructField] = (),
     ):
         self._counts = counts.withColumn("day", F.to_date(keys[0]))
         self._keys, self._root, self._name, self._complete = keys, root, name, complete
-        spark, schema = counts.sparkSession, self._counts.schema
-        if complete:
-            schema = complete(spark.createDataFrame([], schema)).schema
-        self._table = BatchTable(spark, f"{root}/{name}", schema, ["day"])
+        schema = StructType([*self._counts.schema, *added])
+        self._table = BatchTable(counts.sparkSession, f"{root}/{name}", schema, ["day"])
 
     def start(self, every: str | None = None) -> StreamingQuery:
         writer = self._counts.writeStream.outputMode("update").foreachBatch(self._upsert)
@@ -93,7 +93,8 @@ def chat_spike_alerts(events: BatchTable, root: str, threshold: int = 100) -> St
         return crossing.select(*alerts.columns, F.col("ingest_time").alias("raised_at"))
 
     counts = content.chat_volume_spikes(events.read_stream(), threshold)
-    return StandingCount(counts, ["hour", "user_id"], root, "chat_spike_alerts", with_raised_at)
+    keys, added = ["hour", "user_id"], [StructField("raised_at", TimestampType())]
+    return StandingCount(counts, keys, root, "chat_spike_alerts", with_raised_at, added)
 
 
 def costly_call_alerts(records: DataFrame, events: BatchTable, root: str) -> ParquetSink:

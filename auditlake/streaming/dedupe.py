@@ -17,8 +17,9 @@ class Deduplicator:
     its copies are in the current batch. Payloads never enter the state: they pass beside it, to
     be ranked by arrival, where `dropDuplicates` would keep an arbitrary one.
 
-    Ids are remembered for good, because an event can come back at any time. A `horizon` such as
-    "30 days" bounds the state instead: copies that arrive further apart count as new.
+    Files must land in order of arrival, since what has been appended is final. Ids are remembered
+    for good, because an event can come back at any time. A `horizon` such as "30 days" bounds the
+    state instead: copies that arrive further apart count as new.
     """
 
     def __init__(

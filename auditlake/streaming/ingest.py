@@ -54,7 +54,8 @@ def _start_feed(
                 inputs = _listed(*inputs, _unpacked(landed, "page"), source.listing, folder, batch)
             units = normalize(source.units(*inputs).withColumn("vendor", F.lit(feed.key)), [feed])
             with temporary(units) as stored:
-                forward_units(store, replace(run, stream_batch=batch), stored, drop=drop_preceded)
+                this_batch = replace(run, stream_batch=batch)
+                forward_units(store, this_batch, stored, now=run.run_time, drop=drop_preceded)
 
     return start(stream.writeStream.foreachBatch(ingest), root, feed.key, every)
 

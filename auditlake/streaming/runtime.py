@@ -10,12 +10,13 @@ from auditlake.session import configure, prefer
 from auditlake.sources.tables import SCHEMAS
 from auditlake.storage.folders import Folder
 
-# State outgrows the heap at scale, so it is kept in RocksDB unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State outgrows the heap at scale, so it is kept in RocksDB unless the session names a store.
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -23,7 +24,8 @@ def read_landing(
     spark: SparkSession, landing: str, table: str, schema: str | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under `{landing}/{table}`, as a stream."""
-    prefer(configure(spark), STATE_SETTINGS)
+    if configure(spark).conf.get(_STORE, None) is None:
+        prefer(spark, _ROCKSDB_SETTINGS)
     reader = spark.readStream.schema(schema or SCHEMAS[table]).option("recursiveFileLookup", "true")
     return reader.parquet(Folder(spark, f"{landing}/{table}").create().path)
 

@@ -8,3 +8,9 @@ from tests.comparing import assert_matches_sql
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(jobs()[name](spark, data_dir), data_dir, sql.statement(name))
+
+
+def test_standardized_telemetry_matches_a_plain_grouping(spark, data_dir):
+    result = jobs()["standardize_telemetry"](spark, data_dir)
+    assert_matches_sql(result.drop("event_id"), data_dir, sql.statement("distinct_records"))
+    assert result.select("event_id").distinct().dropna().count() == result.count()
