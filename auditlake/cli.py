@@ -1,9 +1,10 @@
-"""Run any job from the command line: `python -m auditlake JOB DATA_DIR [options]`."""
+"""Run any job from the command line: `python -m auditlake JOB FOLDER [options]`."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from auditlake.plans import (
     investigations,
     landing,
     monitoring,
+    operations,
     polling,
     replays,
     telemetry,
@@ -41,19 +43,14 @@ _READERS = {str: str, int: int, float: float, datetime: utc}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
-    return {
-        name: job
-        for module in _MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
+    """Every job over a folder of input tables, by its name."""
+    return _public_functions(*_MODULES)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
-    result = jobs()[name](create_session(f"auditlake {name}"), data_dir, **options)
+    job, folder, save, show = (options.pop(key) for key in ("job", "folder", "save", "show"))
+    result = job(create_session(f"auditlake {job.__name__}"), folder, **options)
     if save:
         result.write.parquet(save)
     else:
@@ -61,29 +58,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    """One command per job, with its docstring as help and its keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="auditlake", description=__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in _public_functions(*_MODULES, operations).items():
         about = inspect.getdoc(job)
+        _, folder, *options = inspect.signature(job).parameters.values()
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.set_defaults(job=job)
+        command.add_argument("folder", metavar=folder.name.upper())
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print when not saving")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                _add_option(command, option)
+        for option in options:
+            _add_option(command, option)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = (*get_args(option.annotation), option.annotation)[0]
-    if kind in _READERS:
-        several = get_origin(option.annotation) is Sequence
-        shown = ", ".join(map(str, option.default)) if several else option.default
-        command.add_argument(
-            "--" + option.name.replace("_", "-"),
-            type=_READERS[kind],
-            nargs="+" if several else None,
-            default=option.default,
-            help=None if shown is None else f"default: {shown}",
-        )
+    if kind not in _READERS:
+        return
+    several, required = get_origin(option.annotation) is Sequence, option.default is option.empty
+    shown = ", ".join(map(str, option.default)) if several else option.default
+    command.add_argument(
+        "--" + option.name.replace("_", "-"),
+        type=_READERS[kind],
+        nargs="+" if several else None,
+        default=option.default,
+        required=required,
+        help=None if required or shown is None else f"default: {shown}",
+    )
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -39,13 +39,13 @@ class StandingCount:
         added: Sequence[StructField] = (),
     ):
         self._counts = counts.withColumn("day", F.to_date(keys[0]))
-        self._keys, self._root, self._name, self._complete = keys, root, name, complete
+        self._keys, self._root, self.name, self._complete = keys, root, name, complete
         schema = StructType([*self._counts.schema, *added])
         self._table = BatchTable(counts.sparkSession, f"{root}/{name}", schema, ["day"])
 
     def start(self, every: str | None = None) -> StreamingQuery:
         writer = self._counts.writeStream.outputMode("update").foreachBatch(self._upsert)
-        return start(writer, self._root, self._name, every)
+        return start(writer, self._root, self.name, every)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day", "batch")

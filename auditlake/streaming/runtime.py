@@ -44,12 +44,12 @@ class ParquetSink:
     """Appends each row of a stream exactly once to the Parquet table `{root}/{name}`."""
 
     def __init__(self, rows: DataFrame, root: str, name: str, *partition_by: str):
-        self._rows, self._root, self._name = rows, root, name
+        self._rows, self._root, self.name = rows, root, name
         self._path, self._partition_by = f"{root}/{name}", partition_by
 
     def start(self, every: str | None = None) -> StreamingQuery:
         writer = self._rows.writeStream.format("parquet").option("path", self._path)
-        return start(writer.partitionBy(*self._partition_by), self._root, self._name, every)
+        return start(writer.partitionBy(*self._partition_by), self._root, self.name, every)
 
     def read(self) -> DataFrame:
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)

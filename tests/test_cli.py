@@ -1,7 +1,10 @@
 import pytest
 
 from auditlake import cli
-from tests.comparing import values
+from auditlake.plans import forwarding, operations
+from auditlake.vocabulary import ACTIVITY, AUDIT
+from tests.building import NOON, activity, at, land, message, page
+from tests.comparing import rows, values
 
 
 def test_a_job_runs_with_typed_options_and_saves_its_result(spark, tiny_dir, out):
@@ -20,3 +23,32 @@ def test_help_describes_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and job.__doc__ for name, job in cli.jobs().items())
+
+
+def test_a_live_store_can_be_inspected_and_pruned(spark, tmp_path, out):
+    elements = [activity("old", at(-30)), activity("new", NOON), {"id": "timeless"}]
+    land(tmp_path, "api_pages", [page(1, ACTIVITY, NOON, elements)])
+    cli.main(["live_ingest", str(tmp_path), "--feeds", ACTIVITY, "--out", out])
+    cli.main(["prune_ledgers", out, "--feeds", ACTIVITY])
+    history = rows(operations.run_history(spark, out), "kind", "forwarded", "watermark")
+    assert history == [("prune", 0, NOON), ("stream", 2, NOON)]
+    assert rows(operations.quarantine_summary(spark, out), "reason", "units") == [("bad_time", 1)]
+
+
+def test_live_rules_share_one_deduplicated_stream(spark, tmp_path, out, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    types = ["compliance_api_accessed", *["sso_login_failed"] * 6]
+    payloads = [activity(f"e{number}", NOON, type=kind) for number, kind in enumerate(types)]
+    land(tmp_path, "bus_messages", [message(p["id"], ACTIVITY, NOON, p) for p in payloads])
+    land(tmp_path, "otlp_exports", [(1, NOON, "/v1/logs", None)])
+    sizes = rows(operations.live_alerts(spark, str(tmp_path), out=out))
+    sizes += rows(operations.live_telemetry(spark, str(tmp_path), out=out))
+    filled = {table for table, count in sizes if count}
+    assert filled == {"api_heartbeat", "failed_login_alerts", "quarantine"} and len(sizes) == 7
+
+
+def test_a_written_archive_can_be_scanned(spark, tiny_dir, out):
+    archived = forwarding.forward_audit_feed(spark, tiny_dir, out=out)
+    afternoon = operations.scan_archive(spark, f"{out}/archive", feeds=[AUDIT], start=NOON)
+    expected = values(archived.where(archived.archive_hour >= NOON), "event_id")
+    assert values(afternoon, "id") == expected != []
