@@ -193,6 +193,7 @@ def late_events(events: DataFrame, overlap: timedelta = FIVE_MINUTES) -> DataFra
         bin_start("ingest_time", FIVE_MINUTES).alias("tick"),
     )
     plausible = F.when(F.col("event_time") <= F.col("fetched_at"), F.col("event_time"))
+    # This window sees one row per feed and tick, however many events there are.
     ticks = Window.partitionBy("vendor").orderBy("tick")
     earlier = ticks.rowsBetween(Window.unboundedPreceding, -1)
     watermarks = (

@@ -7,7 +7,7 @@ nested deeper than the pattern reaches are taken from Spark's parser instead, eq
 """
 
 import json
-from collections.abc import Callable
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ _ITEM = rf'(?:\s*+(?:{_STRING}|[^"\[\]{{}},\s]++|{_bracketed(_PATTERN_DEPTH)}))+
 
 def array_elements(text: Column | str, key: str) -> Column:
     """The JSON text of each element of the array under a top-level key; empty without one."""
+    # The first match skips to the array, and each further one resumes after a comma. A bracket
+    # that _ITEM cannot close matches outside the capture, in an element or in a skipped member.
     opening = rf"{_key(key)}\["
     skipped = rf"\A\s*+\{{(?:(?!{opening}){_ITEM}\s*+,)*+"
     element = rf"(?:{skipped}{opening}|\G(?!\A)\s*+,)\s*+(?:({_ITEM})|[\[{{])"
@@ -51,11 +53,11 @@ def members(text: Column | str) -> Column:
     return _cut(text, member, reparsed)
 
 
-def member_value(parts: Column | str, key: str, ignore_case: bool = False) -> Column:
-    """The JSON text of the last of `members(...)` that has `key`; null if none does."""
-    pattern = rf"{'(?i)' if ignore_case else ''}\A{_key(key, ignore_case)}"
-    last = F.try_element_at(F.filter(parts, lambda part: part.rlike(pattern)), F.lit(-1))
-    return F.regexp_replace(last, pattern, "")
+def member_value(parts: Column | str, keys: Column | str, key: str) -> Column:
+    """The JSON text of the last of an object's `members` whose entry in `keys` is `key`."""
+    from_end = F.array_position(F.reverse(keys), key).cast("int")
+    member = F.get(F.reverse(parts), from_end - 1)
+    return F.regexp_replace(member, rf"\A{_STRING}\s*+:\s*+", "")
 
 
 def members_except(text: Column | str, *keys: str) -> Column:
@@ -96,26 +98,17 @@ def on_one_line(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _cut(text: Column | str, pattern: str, reparsed: Column) -> Column:
     """All captures of `pattern`, or `reparsed` if an empty one signals too deep a value."""
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern)),
-        lambda parts: F.when(F.array_contains(parts, ""), reparsed).otherwise(parts),
-    )
 
+    def checked(parts: Column) -> Column:
+        return F.when(F.array_contains(parts, ""), reparsed).otherwise(parts)
 
-def _key(key: str, ignore_case: bool = False) -> str:
-    """A pattern for `"key":`, each of whose letters may be written as an escape."""
-    if not key.replace("_", "").isalnum():
-        raise ValueError(f"not a plain key: {key!r}")
+    # Passing the captures through a one-element array has them computed only once.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern))), checked)[0]
 
-    def spellings(letter: str) -> str:
-        forms = sorted({letter.lower(), letter.upper()}) if ignore_case else [letter]
-        return "|".join([letter, *(rf"\\u(?i:{ord(form):04x})" for form in forms)])
 
-    return rf'\s*+"{"".join(f"(?:{spellings(letter)})" for letter in key)}"\s*+:\s*+'
+def _key(key: str) -> str:
+    """A pattern for `"key":`, each of whose letters may be written as an escape."""
+    letters = (rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return rf'\s*+"{"".join(letters)}"\s*+:\s*+'

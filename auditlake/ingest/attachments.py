@@ -76,7 +76,7 @@ def attachment_outcomes(inlined: DataFrame) -> DataFrame:
 
 
 def _message() -> Column:
-    return member_value(members("raw"), "message")
+    return member_value(members("raw"), F.json_object_keys("raw"), "message")
 
 
 def _has_id() -> Column:

@@ -58,8 +58,9 @@ def archive_table(lines: DataFrame) -> DataFrame:
     `raw_event` is the whole line. Nothing is deduplicated.
     """
     objects = J.with_fields(lines, "line", {"reason": J.problem()}).where(F.col("reason").isNull())
-    found = {key: member_value("members", key, ignore_case=True) for key in (*_TEXT_KEYS, "actor")}
-    picked = objects.withColumn("members", members("line")).withColumns(
+    keys = F.transform(F.json_object_keys("line"), lambda key: F.lower(key))
+    found = {key: member_value("members", "keys", key) for key in (*_TEXT_KEYS, "actor")}
+    picked = objects.withColumns({"members": members("line"), "keys": keys}).withColumns(
         {"actor": found.pop("actor"), "known": wrap(**found)}
     )
     return J.with_fields(picked, "known", {key: J.text(key) for key in _TEXT_KEYS}).select(

@@ -180,6 +180,14 @@ def test_archive_table_tolerates_bad_lines_and_key_case(spark, tmp_path):
     )
 
 
+def test_archive_table_reads_deep_lines_and_escaped_keys(spark, tmp_path):
+    deep = "[" * 30 + "]" * 30
+    line = f'{{"id":"first","actor":{deep},"id":"second","\\u0054ype":"t"}}'
+    write_archive_file(tmp_path, "openai/audit/2026/04/10/07", line)
+    table = archive.archive_table(archive.archive_lines(spark, str(tmp_path)))
+    assert rows(table, "id", "type", "actor") == [("second", "t", deep)]
+
+
 def test_archive_filters_open_only_matching_folders_of_either_layout(spark, tmp_path):
     wanted = ["openai/audit/2026/04/10/12", "vendor=openai/year=2026/month=4/day=11/hour=3"]
     others = [
