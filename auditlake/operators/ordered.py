@@ -44,7 +44,8 @@ def with_running(
 
     in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_last("_seed"), *order)
     so_far = _rows_through(in_range, 0 if include_current else -1)
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One range per task. Hashing would put several ranges of a hot key into the same one.
+    partitions = max(len(ranges.inputFiles()), frame.sparkSession.sparkContext.defaultParallelism)
     return (
         ranges.unionByName(seeds, allowMissingColumns=True)
         .repartitionById(partitions, "_range")

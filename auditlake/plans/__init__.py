@@ -1,5 +1,7 @@
 """Ready-to-run jobs over a folder of input tables.
 
 Every job is a function `(spark, data_dir, *, options)` that returns a DataFrame. A job that writes
-takes an `out` folder and otherwise makes a new one under `spark.checkpoint.dir`.
+takes an `out` folder and otherwise makes a new one under `spark.checkpoint.dir`. Jobs that keep a
+store, an archive or an upserted table can be rerun on the same `out`; the others refuse to write
+over their earlier output.
 """

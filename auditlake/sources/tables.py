@@ -8,22 +8,34 @@ from auditlake.storage.folders import estimated_bytes
 _ENTRIES = "array<struct<key:string,value:string>>"
 
 SCHEMAS = {
+    # Every delivery of an event: `data` is its payload. Rows with one `message_id` are copies.
     "bus_messages": "message_id string, vendor string, subscription_name string,"
     " publish_time timestamp, data string, attributes string",
+    # Stored telemetry records. One that is sent again gets a new `record_id`.
     "agent_events": "record_id bigint, received_at timestamp, time_unix_nano bigint, body string,"
     f" attributes {_ENTRIES}, resource {_ENTRIES}, scope_name string",
+    # Responses of the paged feeds. A poll's first request has a null cursor.
     "api_pages": "page_id bigint, poll_id bigint, vendor string, fetched_at timestamp,"
     " request_cursor string, body string",
+    # Responses to requests for a chat, each with the chat's whole history.
     "chat_transcripts": "fetch_id bigint, chat_id string, fetched_at timestamp, status_code int,"
     " body string",
+    # Downloaded attachments.
     "chat_files": "file_id string, content binary",
+    # The lines of downloaded log files, numbered from 1.
     "log_lines": "file_id string, line_no bigint, line string",
+    # Telemetry pushes to `/v1/logs` or `/v1/metrics`, in OTLP JSON.
     "otlp_exports": "export_id bigint, received_at timestamp, endpoint string, body string",
+    # One row per feed: how far it got, its first-run lookback and its retention period.
     "feed_state": "vendor string, watermark timestamp, lookback_minutes int, retention_days int",
+    # The ledger of ids that goes with those watermarks.
     "forwarded_ids": "event_id string, vendor string, event_time timestamp",
+    # One row per run of a poller, which is one feed of one deployment.
     "poll_runs": "run_id bigint, deployment string, vendor string, started_at timestamp,"
     " duration_ms bigint, status string, error_text string",
+    # Samples of each poller's dead-letter queue.
     "queue_depths": "deployment string, vendor string, sampled_at timestamp, depth bigint",
+    # IPv4 ranges, both bounds included, with their locations.
     "ip_ranges": "range_id bigint, first_ip bigint, last_ip bigint, country string, city string,"
     " latitude double, longitude double",
 }

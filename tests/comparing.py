@@ -37,8 +37,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(rows(actual), rows(expected))
 

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from auditlake.cli import jobs
 from auditlake.session import STARTUP_SETTINGS, configure
 
 # One example is a whole Spark job over many generated rows, so a few suffice.
@@ -56,6 +58,26 @@ def data_dir(data_root) -> str:
     return str(odd if odd.exists() else data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark, job_input):
+    """Future results, on `job_input`, of the jobs that a module's selected tests `name`.
+
+    Small jobs mostly wait for planning, so several run side by side.
+    """
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "job_results" in item.fixturenames
+    ]
+
+    def run(name: str):
+        return jobs()[name](spark, job_input).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

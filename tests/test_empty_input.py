@@ -16,12 +16,12 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
+def job_input(spark, tmp_path_factory) -> str:
     folder = write_tables(tmp_path_factory.mktemp("empty"))
     frame(spark, APP_FEED.landing.schema, []).write.parquet(f"{folder}/events.parquet")
     return folder
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_copes_with_empty_tables(job_results, name):
+    assert job_results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -5,9 +5,14 @@ from auditlake.plans import sql
 from tests.comparing import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def job_input(data_dir) -> str:
+    return data_dir
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, sql.statement(name))
+def test_job_matches_its_sql(job_results, data_dir, name):
+    assert_matches_sql(job_results[name].result(), data_dir, sql.statement(name))
 
 
 def test_standardized_telemetry_matches_a_plain_grouping(spark, data_dir):
