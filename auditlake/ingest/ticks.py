@@ -38,7 +38,10 @@ def tick(
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> Run:
-    """Forward the unseen events among `copies` that lie in the feed's next window."""
+    """Forward the unseen events among `copies` that lie in the feed's next window.
+
+    `copies` is read more than once, so it should be stored.
+    """
     feed = resolve_feed(feed)
     with store.running(feed.key, "tick", as_of) as run:
         seen = in_window(copies, [feed], window_start(run, lookback), as_of)
@@ -72,7 +75,11 @@ def tick_landed(
             _log.warning("the %s tick at %s failed: %s", feed.key, as_of, error)
             return store.state(feed.key)
 
+    # No tick can leave the watermark below this, so older payloads need not be kept.
+    lowest = store.state(feed.key).watermark or min([*earlier, last]) - lookback
+    in_reach = F.col("event_time") >= (lowest - OVERLAP).replace(microsecond=0)
     landed = landed_units(store.spark, input_folder, feed)
+    landed = landed.where(F.col("reason").isNotNull() | in_reach)
     if landed_since:
         landed = landed.where(F.col("ingest_time") >= utc(landed_since))
     with temporary(landed) as units:
@@ -93,8 +100,10 @@ def backfill(
     The ledger may have been pruned past `since`, so the stored events are consulted too.
     """
     feed = resolve_feed(feed)
-    with store.running(feed.key, "backfill", as_of) as run:
-        seen = in_window(copies, [feed], utc(since) - OVERLAP, as_of)
+    with (
+        store.running(feed.key, "backfill", as_of) as run,
+        temporary(in_window(copies, [feed], utc(since) - OVERLAP, as_of)) as seen,
+    ):
         known = union_feeds(store.ledger(feed.key), store.forwarded(feed.key))
         return store.commit(run, unseen_events(seen, known), seen)
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.feeds import Feed, landed_units, table_landing, usable, with_feed_fields
+from auditlake.feeds import Feed, in_window, landed_units, table_landing, usable, with_feed_fields
 from auditlake.functions import json_fields as J
 from auditlake.functions.times import HOUR, utc
 from auditlake.ingest import state, ticks
@@ -154,8 +154,7 @@ def backfill_feed(
     copies = usable(landed_units(spark, data_dir, feed))
     store, _ = _resumed_store(spark, data_dir, [feed], out)
     horizon = F.lit(store.state(feed).watermark).cast("timestamp") - state.OVERLAP
-    with temporary(copies) as stored:
-        run = ticks.backfill(store, feed, stored, since, as_of)
+    run = ticks.backfill(store, feed, copies, since, as_of)
     recovered = F.coalesce(F.col("event_time") < horizon, F.lit(False)).alias("recovered")
     return store.forwarded_by(run).select("event_id", "event_time", "ingest_time", recovered)
 
@@ -173,8 +172,9 @@ def reset_feed_state(
     store, settings = _resumed_store(spark, data_dir, POLLED_FEEDS, out)
     forgotten = store.ledger(feed).select("event_id", F.lit(True).alias("sent_before")).distinct()
     state.reset_feed(store, feed)
-    with temporary(copies) as stored:
-        run = ticks.tick(store, feed, stored, as_of, settings[feed].lookback)
+    lookback = settings[feed].lookback
+    with temporary(in_window(copies, [feed], as_of - lookback, as_of)) as stored:
+        run = ticks.tick(store, feed, stored, as_of, lookback)
     sent = store.forwarded_by(run).select("event_id", "event_time")
     return sent.join(forgotten, "event_id", "left").fillna(False)
 

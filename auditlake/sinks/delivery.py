@@ -1,7 +1,7 @@
 """Hand batches to a transport that the caller supplies. It runs on the executors.
 
-Delivery is at least once: Spark repeats the task of a lost executor. A batch keeps its name when
-it is sent again, so a receiver can tell.
+Delivery is at least once: Spark repeats the task of a lost executor. A batch's name ends in a
+digest of its content, so a receiver that has seen the name before can ignore the batch.
 """
 
 import gzip
@@ -52,12 +52,15 @@ class FileReceiver:
 
     def send(self, name: str, body: bytes) -> None:
         file_system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
-        folder = f"{root}/{name}".rpartition("/")[0]
+        target = f"{root}/{name}{self.suffix}"
+        if file_system.get_file_info(target).is_file:
+            return
+        folder = target.rpartition("/")[0]
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         file_system.create_dir(folder)
         with file_system.open_output_stream(unfinished, compression=None) as file:
             file.write(body)
-        file_system.move(unfinished, f"{root}/{name}{self.suffix}")
+        file_system.move(unfinished, target)
 
 
 def deliver(
@@ -80,8 +83,9 @@ def deliver(
             receipts = chunk.drop_columns("body")
             yield receipts.append_column("sent_bytes", pa.array(sizes, pa.int64()))
 
-    schema = StructType(list(batches.drop("body").schema)).add("sent_bytes", "long")
-    return write_table(batches.mapInArrow(send_all, schema), receipts_path)
+    named = batches.withColumn("name", F.format_string("%s-%016x", "name", F.xxhash64("body")))
+    schema = StructType(list(named.drop("body").schema)).add("sent_bytes", "long")
+    return write_table(named.mapInArrow(send_all, schema), receipts_path)
 
 
 def deliver_or_park(

@@ -14,7 +14,17 @@ from auditlake.plans import polling
 from auditlake.storage.event_store import EventStore
 from auditlake.vocabulary import ACTIVITY, AUDIT, CHATS, LOGS
 from tests import brute_force as B
-from tests.building import NOON, as_json, at, data_files, events, frame, write_tables
+from tests.building import (
+    NOON,
+    activity,
+    as_json,
+    at,
+    data_files,
+    events,
+    frame,
+    page,
+    write_tables,
+)
 from tests.comparing import assert_rows, rows, values
 from tests.odd_landing import odd_tables
 
@@ -164,6 +174,18 @@ def test_repeating_a_job_on_its_store_forwards_nothing(spark, tiny_dir, out):
     assert not any(forwarded())
 
 
+def test_a_tick_reads_old_pages_unless_told_not_to(spark, tmp_path):
+    fetches = {"dated_ahead": at(days=-3), "recent": at(-1), "not_yet_fetched": at(1)}
+    pages = [
+        page(number, ACTIVITY, fetched, [activity(name, at(-2))])
+        for number, (name, fetched) in enumerate(fetches.items())
+    ]
+    tables = write_tables(tmp_path, api_pages=pages)
+    for landed_since, forwarded in ((None, 2), (at(-60), 1)):
+        summary = polling.incremental_tick(spark, tables, as_of=NOON, landed_since=landed_since)
+        assert values(summary, "forwarded") == [0, forwarded]
+
+
 def test_syncs_report_what_they_skip_and_can_filter_by_category(spark, store, tmp_path, out):
     tables = write_tables(tmp_path / "in", **odd_tables())
     messages = polling.incremental_chat_sync(spark, tables, as_of=at(5), out=out)

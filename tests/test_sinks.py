@@ -102,6 +102,15 @@ def test_batches_fill_greedily_and_an_oversize_envelope_travels_alone(spark, out
     assert sent == [json.loads(raw) for raw in payloads]
 
 
+def test_later_deliveries_never_replace_earlier_ones(spark, out):
+    send = delivery.FileReceiver(f"{out}/sent").send
+    for attempt, number in enumerate([1, 2, 1]):
+        batches = envelopes.pack_batches(outgoing(numbered_events(spark, [number])))
+        delivery.deliver(batches, send, f"{out}/receipts-{attempt}")
+    sent = [json.loads(text)[0]["event"]["n"] for text in unzipped(f"{out}/sent").values()]
+    assert sorted(sent) == [1, 2]
+
+
 def test_a_failed_send_fails_the_job(spark, out):
     def refuse(name, body):
         raise ConnectionError("collector is down")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from auditlake.feeds import FEEDS, log_feed
 from auditlake.functions import json_fields as J
+from auditlake.plans.landing import follow_page_cursors
 from auditlake.sources import archive, cursors, log_files, otlp
 from auditlake.sources.agent_records import agent_records, standardize
 from auditlake.sources.messages import message_events
 from auditlake.sources.pages import page_units
 from auditlake.storage.folders import materialize
 from auditlake.vocabulary import ACTIVITY, AUDIT, LOGS
-from tests.building import NOON, at, audit, frame, message, page
+from tests.building import NOON, at, audit, frame, message, page, write_tables
 from tests.comparing import assert_rows, rows, values
 
 
@@ -141,6 +142,14 @@ def test_fetching_stops_where_the_landed_walk_does(spark):
     assert_rows(cursors.follow_cursors(fetched), [row for row in expected if row[2]])
 
 
+def test_the_job_follows_a_callers_fetch_instead_of_the_table(spark, tmp_path):
+    def fetch(poll, cursor):
+        return json.dumps({"data": [1, 2, 3], "has_more": cursor is None, "last_id": "next"})
+
+    tables = write_tables(tmp_path, api_pages=[page(1, AUDIT, NOON, [])])
+    assert rows(follow_page_cursors(spark, tables, fetch=fetch)) == [(AUDIT, 1, 2, 6, "complete")]
+
+
 def test_time_slices_cover_a_window_exactly_once(spark):
     slices = rows(
         cursors.time_slices(spark, AUDIT, NOON, at(60), 7).orderBy("poll_id"), "start", "end"
