@@ -212,7 +212,7 @@ def duplicate_deliveries(copies: DataFrame) -> DataFrame:
     was sent again; more than one payload version, that it changed in between.
     """
     return (
-        copies.groupBy(*EVENT_KEY, "sequence", F.sha2("raw", 256).alias("version"))
+        copies.groupBy(*EVENT_KEY, "sequence", F.unhex(F.sha2("raw", 256)).alias("version"))
         .agg(F.count("*").alias("rows"), F.min("ingest_time").alias("published"))
         .groupBy(*EVENT_KEY)
         .agg(

@@ -20,6 +20,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On one machine there is less data to keep the cores busy, and listing folders needs no job.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 # These can only be set when a session is created.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,12 +42,8 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(name, value)
     prefer(spark, PREFERRED_SETTINGS)
     if is_local(spark):
-        # On one machine, 200 partitions and a job to list a few folders are pure overhead.
-        local_settings = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        }
-        prefer(spark, local_settings)
+        cores = str(spark.sparkContext.defaultParallelism)
+        prefer(spark, LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
     return spark
 
 

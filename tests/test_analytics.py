@@ -77,9 +77,8 @@ def test_redaction_applies_its_rules_in_order_at_ascii_borders(spark):
     text = "é1111 2222-3333 4444 x1111 2222 3333 4444_ 123-45-6789 AKIA123-45-6789 aghp_x1 akia"
     redacted = content.redact(events(spark, {"vendor": CHATS, "content_text": text}, {}))
     masked = "é[CARD] x1111 2222 3333 4444_ [SSN] [SECRET]-45-6789 a[SECRET] akia"
-    assert rows(
-        redacted, "redacted_text", "card_hits", "ssn_hits", "secret_hits"
-    ) == [(masked, 1, 1, 2)]
+    found = rows(redacted, "redacted_text", "card_hits", "ssn_hits", "secret_hits")
+    assert found == [(masked, 1, 1, 2)]
 
 
 def test_a_rollup_sums_only_plain_numbers(spark):

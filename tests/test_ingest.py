@@ -82,9 +82,8 @@ def test_a_write_that_fails_commits_nothing_and_is_made_up_for(spark, store, out
     failed = store.state(ACTIVITY)
     assert (failed.status, failed.watermark) == ("failed", at(-1)) and "disk full" in failed.error
     assert values(spark.read.parquet(f"{out}/events"), "event_id") == ["a", "a"]
-    assert outcome(
-        ticks.tick(EventStore(spark, out), ACTIVITY, incoming, at(10))
-    ) == (False, 2, 1, at(3))
+    run = ticks.tick(EventStore(spark, out), ACTIVITY, incoming, at(10))
+    assert outcome(run) == (False, 2, 1, at(3))
     assert values(store.forwarded(ACTIVITY), "event_id") == ["a", "b", "c"]
     assert store.state(AUDIT) == other_feed
 
@@ -103,9 +102,8 @@ def test_backfill_adds_only_what_is_missing_even_after_pruning(spark, store):
     assert values(store.ledger(ACTIVITY), "event_id") == ["new"]
 
     history = copies(spark, missed=-200, old=-50, new=-1, before=-306)
-    assert outcome(
-        ticks.backfill(store, ACTIVITY, history, at(-300), NOON)
-    ) == (False, 1, 2, at(-1))
+    run = ticks.backfill(store, ACTIVITY, history, at(-300), NOON)
+    assert outcome(run) == (False, 1, 2, at(-1))
     assert ticks.backfill(store, ACTIVITY, history, at(-300), NOON).forwarded == 0
 
 
@@ -113,9 +111,8 @@ def test_a_reset_sends_the_lookback_again_but_readers_see_each_event_once(spark,
     for vendor in (ACTIVITY, AUDIT):
         ticks.tick(store, vendor, copies(spark, vendor, a=-1), NOON)
     state.reset_feed(store, AUDIT)
-    assert outcome(
-        ticks.tick(store, AUDIT, copies(spark, AUDIT, a=-1), at(5))
-    ) == (True, 1, 0, at(-1))
+    run = ticks.tick(store, AUDIT, copies(spark, AUDIT, a=-1), at(5))
+    assert outcome(run) == (True, 1, 0, at(-1))
     assert store.ledger(ACTIVITY).count() == 1
     assert (store.forwarded().count(), store.events().count()) == (3, 2)
 
@@ -190,9 +187,8 @@ def test_syncs_report_what_they_skip_and_can_filter_by_category(spark, store, tm
     tables = write_tables(tmp_path / "in", **odd_tables())
     messages = polling.incremental_chat_sync(spark, tables, as_of=at(5), out=out)
     assert_rows(messages.select("event_id", "before_window"), [(f"m{n}", True) for n in (1, 3, 5)])
-    assert rows(
-        spark.read.parquet(f"{out}/skipped_chats"), "chat_id", "status"
-    ) == [("c3", "failed")]
+    skipped = spark.read.parquet(f"{out}/skipped_chats")
+    assert rows(skipped, "chat_id", "status") == [("c3", "failed")]
 
     files = polling.incremental_log_sync(spark, tables, category="conversations", out=out)
     assert values(files, "file_id") == ["f1"]

@@ -95,9 +95,8 @@ def test_damage_anywhere_is_judged_as_a_strict_parser_does(spark):
 
 def test_numbers_read_as_written(spark):
     numbers = ["1.50", "1e-07", "1E3", "-0.0", "10", "1775800000.25", "1" + "0" * 45]
-    assert [
-        row[1] for row in read(spark, [f'{{"a": {n}}}' for n in numbers], J.text("a"))
-    ] == numbers
+    found = read(spark, [f'{{"a": {number}}}' for number in numbers], J.text("a"))
+    assert [text for _, text in found] == numbers
 
 
 def test_only_rfc_3339_text_is_a_time(spark):

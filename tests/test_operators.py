@@ -48,10 +48,11 @@ def test_a_later_copy_never_stands_in_for_the_first(spark):
 
 def test_a_ledger_holds_ids_per_feed(spark):
     incoming = events(
-        spark, {"event_id": "x"}, {
-            "event_id": "x",
-            "vendor": "openai",
-        }, {"event_id": "y"}, {"event_id": "z"}
+        spark,
+        {"event_id": "x"},
+        {"event_id": "x", "vendor": "openai"},
+        {"event_id": "y"},
+        {"event_id": "z"},
     )
     ledger = events(
         spark,
@@ -148,9 +149,7 @@ def test_components_of_chains_stars_and_loners(spark, many_partitions):
         graph.connected_components(frame(spark, "a string, b string", edges).repartition(8))
     )
     groups = {frozenset(n for n, label in labels if label == name) for _, name in labels}
-    expected = [
-        {end for edge in part for end in edge} for part in (chain, star)
-    ] + [{"alone"}, set("xyz")]
+    expected = [set().union(*chain), set().union(*star), {"alone"}, set("xyz")]
     assert groups == set(map(frozenset, expected)) and len(labels) == sum(map(len, expected))
 
 

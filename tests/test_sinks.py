@@ -135,9 +135,8 @@ def test_every_event_is_either_delivered_or_parked(spark, out):
         [(ACTIVITY, 60, 5, "delivered"), (AUDIT, 2, 5, "dead_letter")],
     )
     parts = [json.loads(text) for text in unzipped(f"{out}/sent").values()]
-    assert len(parts) > 3 and sorted(
-        item["event"]["n"] for part in parts for item in part
-    ) == list(range(60))
+    assert len(parts) > 3
+    assert sorted(item["event"]["n"] for part in parts for item in part) == list(range(60))
     parked = rows(spark.read.parquet(f"{out}/dead_letters"), "envelope", "last_error")
     assert sorted(json.loads(envelope)["event"]["n"] for envelope, _ in parked) == [60, 61]
     assert all("attempt 5" in error for _, error in parked)

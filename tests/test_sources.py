@@ -1,12 +1,14 @@
 import gzip
 import json
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from auditlake.feeds import FEEDS, log_feed
 from auditlake.functions import json_fields as J
+from auditlake.functions.times import MICROSECOND
 from auditlake.plans.landing import follow_page_cursors
 from auditlake.sources import archive, cursors, log_files, otlp
 from auditlake.sources.agent_records import agent_records, standardize
@@ -88,11 +90,8 @@ def walks() -> tuple[list[tuple], list[tuple]]:
     """Pages of polls that stop in every possible way, and what following them gives."""
 
     def step(poll, cursor, following, vendor=ACTIVITY, time=NOON, **keys):
-        return vendor, time, {
-            "data": [1, None],
-            "has_more": True,
-            "last_id": following,
-        } | keys, cursor, poll
+        body = {"data": [1, None], "has_more": True, "last_id": following} | keys
+        return vendor, time, body, cursor, poll
 
     steps = [
         *(step(1, str(n) if n else None, n + 1, has_more=n < 39) for n in range(40)),
@@ -155,9 +154,7 @@ def test_time_slices_cover_a_window_exactly_once(spark):
         cursors.time_slices(spark, AUDIT, NOON, at(60), 7).orderBy("poll_id"), "start", "end"
     )
     assert (slices[0][0], slices[-1][1], len(slices)) == (NOON, at(60), 7)
-    assert {
-        (b[0] - a[1]).total_seconds() for a, b in zip(slices, slices[1:], strict=False)
-    } == {1e-6}
+    assert {later[0] - earlier[1] for earlier, later in pairwise(slices)} == {MICROSECOND}
 
 
 def test_log_files_are_numbered_across_splits(spark, tmp_path, set_conf):
