@@ -18,7 +18,7 @@ from auditlake.functions.times import (
     HOUR,
     MONTH,
     WEEK,
-    bin_start,
+    count_per_bin,
     micros,
     recent,
     utc,
@@ -58,12 +58,9 @@ def failed_login_bursts(
 
     Bins do not overlap unless `slide` says how often one starts.
     """
-    return (
-        _with_bins(events.where(conditions.failed_login()), width, slide)
-        .groupBy("bin_start", "vendor", "user_email")
-        .agg(F.count("*").alias("failure_count"))
-        .where(F.col("failure_count") > threshold)
-    )
+    failed = events.where(conditions.failed_login())
+    counts = count_per_bin(failed, ["vendor", "user_email"], "failure_count", width, slide)
+    return counts.where(F.col("failure_count") > threshold)
 
 
 def sso_allowlist_changes(events: DataFrame) -> DataFrame:
@@ -199,13 +196,6 @@ def impossible_travel(
     ).where(F.col("distance_km") > F.greatest(F.lit(min_distance_km), hours * speed_kmh))
 
 
-def _with_bins(events: DataFrame, width: timedelta, slide: timedelta | None) -> DataFrame:
-    if slide is None:
-        return events.withColumn("bin_start", bin_start("event_time", width))
-    lengths = (f"{micros(length)} microseconds" for length in (width, slide))
-    return events.withColumn("bin_start", F.window("event_time", *lengths)["start"])
-
-
 def _type_like(pattern: str) -> Column:
     event_type = F.col("event_type")
     return event_type.startswith(pattern[:-1]) if pattern.endswith("*") else event_type == pattern

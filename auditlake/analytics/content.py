@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditlake import vocabulary as V
 from auditlake.analytics import conditions
 from auditlake.analytics.reports import newest_first
-from auditlake.functions.times import HOUR, bin_start
+from auditlake.functions.times import HOUR, count_per_bin
 
 # What to mask, in order. A match of `card` becomes `[CARD]` and is counted in `card_hits`.
 REDACTIONS = {"card": V.CARD_PATTERN, "ssn": V.SSN_PATTERN, "secret": V.SECRET_PATTERN}
@@ -62,9 +62,6 @@ def user_conversations(events: DataFrame, email: str, user_id: str) -> DataFrame
 
 def chat_volume_spikes(events: DataFrame, threshold: int = 100) -> DataFrame:
     """Hours in which one account sent more than `threshold` prompts. Works on streams too."""
-    return (
-        events.where(conditions.chat_prompt())
-        .groupBy(bin_start("event_time", HOUR).alias("hour"), "user_id")
-        .agg(F.count("*").alias("message_count"))
-        .where(F.col("message_count") > threshold)
-    )
+    prompts = events.where(conditions.chat_prompt())
+    counts = count_per_bin(prompts, ["user_id"], "message_count", HOUR)
+    return counts.where(F.col("message_count") > threshold).withColumnRenamed("bin_start", "hour")

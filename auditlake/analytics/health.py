@@ -13,6 +13,7 @@ from auditlake.functions.times import (
     HOUR,
     MICROSECOND,
     bin_start,
+    count_per_bin,
     hours_between,
     micros,
     recent,
@@ -38,14 +39,9 @@ def api_heartbeat(events: DataFrame, own_key: str) -> DataFrame:
 
 def heartbeat_per_key(events: DataFrame) -> DataFrame:
     """Reads of the audit interface per five minutes and key. Works on streams too."""
-    return (
-        events.where(conditions.api_access())
-        .groupBy(
-            bin_start("event_time", FIVE_MINUTES).alias("bin_start"),
-            F.col("actor_api_key_id").alias("api_key_id"),
-        )
-        .agg(F.count("*").alias("request_count"))
-    )
+    reads = events.where(conditions.api_access())
+    counts = count_per_bin(reads, ["actor_api_key_id"], "request_count", FIVE_MINUTES)
+    return counts.withColumnRenamed("actor_api_key_id", "api_key_id")
 
 
 def hourly_logins(events: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Instants, clock-aligned bins and lookback windows. Everything is in UTC."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,23 @@ def bin_start(time: Column | str, width: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(width))))
 
 
+def count_per_bin(
+    events: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    width: timedelta,
+    slide: timedelta | None = None,
+) -> DataFrame:
+    """The number of events, as `name`, per `bin_start` and `keys`. Works on streams too.
+
+    Bins do not overlap unless `slide` says how often one starts. They are Spark's own windows, so
+    a stream with a watermark drops the state of those that it has passed.
+    """
+    lengths = (f"{micros(length)} microseconds" for length in (width, slide or width))
+    counts = events.groupBy(F.window("event_time", *lengths), *keys).agg(F.count("*").alias(name))
+    return counts.select(F.col("window.start").alias("bin_start"), *keys, name)
+
+
 def from_unix_nanos(nanos: Column) -> Column:
     """Nanoseconds since the epoch, cut to microseconds; null unless positive."""
     return F.when(nanos > 0, F.timestamp_micros(F.call_function("div", nanos, F.lit(1000))))

@@ -48,9 +48,17 @@ def live_telemetry(
 
 
 def live_alerts(
-    spark: SparkSession, landing: str, *, out: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    *,
+    out: str,
+    every: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Run all standing rules on one deduplicated stream, and return the sizes of their tables."""
+    """Run all standing rules on one deduplicated stream, and return the sizes of their tables.
+
+    A `lateness` such as "14 days" bounds all state; without it, late events always count.
+    """
     fields = ["event_type", "user_email", "user_id", "actor_api_key_id", "role"]
     watched = (
         conditions.api_access()
@@ -60,12 +68,13 @@ def live_alerts(
     )
     messages = read_landing(spark, landing, "bus_messages")
     records = agent_records(read_landing(spark, landing, "agent_events"))
-    dedupe = Deduplicator(message_copies(messages, [*AUDIT_FEEDS, CHATS], fields), out, watched)
+    copies = message_copies(messages, [*AUDIT_FEEDS, CHATS], fields)
+    dedupe = Deduplicator(copies, out, watched, horizon=lateness)
     rules = [
-        alerts.api_heartbeat(dedupe.events, out),
-        alerts.failed_login_alerts(dedupe.events, out),
-        alerts.chat_spike_alerts(dedupe.events, out),
-        alerts.costly_call_alerts(records, dedupe.events, out),
+        alerts.api_heartbeat(dedupe.events, out, lateness),
+        alerts.failed_login_alerts(dedupe.events, out, lateness),
+        alerts.chat_spike_alerts(dedupe.events, out, lateness),
+        alerts.costly_call_alerts(records, dedupe.events, out, lateness),
     ]
     upstream = dedupe.start(every)
     if every is None:

@@ -1,8 +1,9 @@
 """Standing rules on a deduplicated event table, with the same code as the batch detections.
 
-One `Deduplicator` can feed any number of rules. They set no watermark: audit events can arrive
-days late and must still count. State is one count per bin and subject, or the few rows that can
-take part in a join.
+One `Deduplicator` can feed any number of rules. A rule's state is one count per bin and subject,
+or the few rows that can take part in a join. By default it is kept for good, because audit events
+can arrive days late and must still count. A `lateness` such as "14 days" bounds it, and ignores
+events that far behind the newest one.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,19 +60,23 @@ class StandingCount:
             self._table.upsert(changed, self._keys, batch)
 
 
-def api_heartbeat(events: BatchTable, root: str) -> StandingCount:
+def api_heartbeat(events: BatchTable, root: str, lateness: str | None = None) -> StandingCount:
     """Reads of the audit interface per five minutes and key."""
-    counts = health.heartbeat_per_key(events.read_stream())
+    counts = health.heartbeat_per_key(_bounded(events.read_stream(), lateness))
     return StandingCount(counts, ["bin_start", "api_key_id"], root, "api_heartbeat")
 
 
-def failed_login_alerts(events: BatchTable, root: str, threshold: int = 5) -> StandingCount:
+def failed_login_alerts(
+    events: BatchTable, root: str, lateness: str | None = None, threshold: int = 5
+) -> StandingCount:
     """Five-minute bins in which one user failed to log in more than `threshold` times."""
-    counts = access.failed_login_bursts(events.read_stream(), threshold)
+    counts = access.failed_login_bursts(_bounded(events.read_stream(), lateness), threshold)
     return StandingCount(counts, ["bin_start", "vendor", "user_email"], root, "failed_login_alerts")
 
 
-def chat_spike_alerts(events: BatchTable, root: str, threshold: int = 100) -> StandingCount:
+def chat_spike_alerts(
+    events: BatchTable, root: str, lateness: str | None = None, threshold: int = 100
+) -> StandingCount:
     """Hours in which one account sent more than `threshold` prompts.
 
     `raised_at` is the arrival of the prompt that crossed the threshold. It is looked up for the
@@ -92,12 +97,23 @@ def chat_spike_alerts(events: BatchTable, root: str, threshold: int = 100) -> St
         crossing = earliest.where(F.col("rank") == threshold + 1)
         return crossing.select(*alerts.columns, F.col("ingest_time").alias("raised_at"))
 
-    counts = content.chat_volume_spikes(events.read_stream(), threshold)
+    counts = content.chat_volume_spikes(_bounded(events.read_stream(), lateness), threshold)
     keys, added = ["hour", "user_id"], [StructField("raised_at", TimestampType())]
     return StandingCount(counts, keys, root, "chat_spike_alerts", with_raised_at, added)
 
 
-def costly_call_alerts(records: DataFrame, events: BatchTable, root: str) -> ParquetSink:
+def costly_call_alerts(
+    records: DataFrame, events: BatchTable, root: str, lateness: str | None = None
+) -> ParquetSink:
     """Actions that follow a costly call in the stream `records`, whichever arrives first."""
-    pairs = agents.costly_call_followups(records, events.read_stream())
+    calls = _bounded(records, lateness, arrival="received_at")
+    pairs = agents.costly_call_followups(calls, _bounded(events.read_stream(), lateness))
     return ParquetSink(pairs, root, "costly_call_alerts")
+
+
+def _bounded(stream: DataFrame, lateness: str | None, arrival: str = "ingest_time") -> DataFrame:
+    if lateness is None:
+        return stream
+    # One event dated far beyond its own arrival would otherwise make all others late.
+    plausible = F.col("event_time") <= F.col(arrival) + HOUR
+    return stream.where(plausible).withWatermark("event_time", lateness)

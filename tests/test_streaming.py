@@ -118,6 +118,33 @@ def test_a_followup_is_paired_once_whichever_side_comes_first(spark, landing, ou
     assert values(rule.read(), "event_id") == ["after", "before"]
 
 
+def test_a_lateness_bounds_the_state_of_counts_and_joins(spark, landing, out):
+    dedupe = deduplicator(spark, landing, out)
+    records = agent_records(read_landing(spark, str(landing), "agent_events"))
+    bursts = alerts.failed_login_alerts(dedupe.events, out, lateness="1 day", threshold=0)
+    followups = alerts.costly_call_alerts(records, dedupe.events, out, lateness="1 day")
+
+    def state_after(arrival_day: int, *days: int) -> list[int]:
+        arrival, actor = at(days=arrival_day), {"email_address": "ann@example.com"}
+        payloads = [
+            activity(f"{kind}{day}", at(days=day), type=kind, actor=actor)
+            for day in days
+            for kind in ("sso_login_failed", "skill_added")
+        ]
+        call = {"received": arrival, "user_email": "ann@example.com", "cost_usd": "2"}
+        land(landing, "agent_events", [record(day, at(days=day), **call) for day in days])
+        feed(landing, [message(p["id"], ACTIVITY, arrival, p) for p in payloads], dedupe)
+        queries = [bursts.start(), followups.start()]
+        await_all(queries)
+        return [query.lastProgress.stateOperators[0].numRowsTotal for query in queries]
+
+    # Only the newest day remains: its count, its action, and its call in each of two bins.
+    assert state_after(9, 0, 3, 9, 999) == [1, 3]
+    assert state_after(12, 1, 12) == [1, 3]
+    assert values(bursts.read(), "bin_start") == [at(days=day) for day in (0, 3, 9, 12)]
+    assert values(followups.read(), "record_id") == [0, 3, 9, 12]
+
+
 def test_content_that_lands_before_its_listing_keeps_its_place(spark, landing, out):
     def run():
         await_all(start_ingest(spark, [CHATS, LOGS], str(landing), out).values())
