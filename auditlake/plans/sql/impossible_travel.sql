@@ -12,4 +12,4 @@ SELECT vendor, event_id, user_email, event_time, source_ip, country,
             * sin(radians(longitude - previous.lon) / 2) ** 2))) AS distance_km
 FROM moves
 WHERE distance_km > 100
-    AND distance_km > 900 * (epoch_us(event_time) - epoch_us(previous_time)) / 3600e6
+    AND distance_km > (epoch_us(event_time) - epoch_us(previous_time)) / 3600e6 * 900
