@@ -30,11 +30,10 @@ Use = tuple[Keys, str]
 # Columns to add, by name. Each step may refer to the columns of the steps before it.
 Step = dict[str, str]
 
-# Among values joined by NUL, those that may not have been strings.
-_BLURRED = {
-    TEXT: r"\x00(?:[\[{]|-?\d+\.\d+(?:E-?\d+)?\x00)",
-    STRINGS: r"\x00(?:[\[{]|(?:-?\d[\d.E-]*|true|false)\x00)",
-}
+# Among parsed values joined by NUL: those that may not have been strings, and of these the ones
+# that may not be as written either. Spark prints -0 as 0, and too large a number as "Infinity".
+_MAYBE_NOT_STRING = r'\x00(?:[\[{]|(?:-?\d[\d.E-]*|"-?Infinity"|true|false)\x00)'
+_MAYBE_NOT_TEXT = r'\x00(?:[\[{]|(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\x00)'
 # Everything up to the next number or boolean outside a string, and that token.
 _NEXT_UNQUOTED = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)([\w.+-]++)'
 
@@ -50,11 +49,8 @@ _STRICT = (
 def steps_for_uses(source: str, uses: Sequence[Use]) -> list[Step]:
     """The steps that parse the column `source` for exactly the given uses of its paths."""
     tree = _path_tree(uses)
-    readings = {
-        reading: _second_reading(reading, tree, paths)
-        for reading in (TEXT, STRINGS)
-        if (paths := [path for path, use in uses if use == reading])
-    }
+    needed = [reading for reading in (TEXT, STRINGS) if any(use == reading for _, use in uses)]
+    readings = {reading: _second_reading(reading, tree, uses) for reading in needed}
     parsing = steps_for_struct(source, _members(tree, identifier), _members(tree, _field_name))
     return [*parsing, readings]
 
@@ -96,13 +92,17 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _second_reading(reading: str, tree: dict, paths: list[Keys]) -> str:
-    """PARSED with exact values at `paths`. Of all variants, only strings can be cast to binary."""
+def _second_reading(reading: str, tree: dict, uses: Sequence[Use]) -> str:
+    """PARSED, exact wherever `reading` is used. Of all variants, only strings cast to binary."""
+    paths = [path for path, use in uses if use == reading]
+    # A value that is also used as a variant is parsed as one, which prints even 1.0 as 1.
+    as_variant = any((path, VARIANT) in uses for path in paths)
+    suspect = _MAYBE_NOT_STRING if reading == STRINGS or as_variant else _MAYBE_NOT_TEXT
     values = ", ".join(
         f"CAST({access(PARSED, path)} AS {'ARRAY<STRING>' if EACH in path else 'STRING'})"
         for path in paths
     )
-    blurred = f"concat_ws(char(0), '', {values}, '') RLIKE r'{_BLURRED[reading]}'"
+    blurred = f"concat_ws(char(0), '', {values}, '') RLIKE r'{suspect}'"
     payload = SOURCE
     if reading == TEXT:
         # Putting numbers and booleans in quotes keeps them exactly as written.

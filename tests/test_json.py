@@ -94,9 +94,11 @@ def test_damage_anywhere_is_judged_as_a_strict_parser_does(spark):
 
 
 def test_numbers_read_as_written(spark):
-    numbers = ["1.50", "1e-07", "1E3", "-0.0", "10", "1775800000.25", "1" + "0" * 45]
-    found = read(spark, [f'{{"a": {number}}}' for number in numbers], J.text("a"))
-    assert [text for _, text in found] == numbers
+    numbers = ["1.50", "2.0", "1e-07", "1E3", "-0", "-0.0", "10", "1775800000.25", "1" + "0" * 45]
+    texts = [f'{{"a": {number}}}' for number in numbers]
+    for other_use in (J.string("a"), J.unix_seconds("a")):
+        assert [row[1] for row in read(spark, texts, J.text("a"), other_use)] == numbers
+    assert read(spark, ['{"a":1e400}'], J.text("a"), J.string("a"))[0][1:] == ("1e400", None)
 
 
 def test_only_rfc_3339_text_is_a_time(spark):
