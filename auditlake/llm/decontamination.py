@@ -32,8 +32,7 @@ def find_leaks(
     shingles, each weighted by its length; an item shorter than a shingle is one.
 
     An item that is quoted word for word is always found. An edited one is found if one of its
-    windows stays within `radius` bits and the passage reaches `min_similarity`. Windows end at 96
-    words, and longer items are found by any of theirs.
+    windows stays within `radius` bits and the passage reaches `min_similarity`.
 
     The index is broadcast in parts of about `max_index_rows`, with a pass over `docs` for each.
     Texts and items that are null or have no words match nothing. Null ids are reported like any
@@ -76,14 +75,14 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
     """Where in each text an `item` would lie, if a near window is the same part of it."""
     stride, tiles = window_shape(F.col("length"))
-    in_use = items.groupBy(stride).agg(F.sort_array(F.collect_set(tiles)))
-    shapes = dict(sorted(in_use.collect())) or {1: [1]}
+    in_use = items.agg(F.collect_set(stride), F.collect_set(tiles)).first()
+    shapes = [sorted(values) or [1] for values in in_use]
 
     # A text's windows start at multiples of the stride, so an item needs one at each of its words.
     shifted = items.select(
         "*", (stride * tiles).alias("own_size"), F.explode(indices(stride)).alias("shift")
     ).withColumn("words", F.slice("item_words", F.col("shift") + 1, F.col("length")))
-    item_windows = window_fingerprints(shifted.drop("item_words"), shapes).where("size = own_size")
+    item_windows = window_fingerprints(shifted.drop("item_words"), *shapes).where("size = own_size")
     index = stored(
         hamming_index(item_windows, radius).select(
             "key",
@@ -96,7 +95,7 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_index_rows:
 
     words = texts.select(*TEXT_KEY, plain_words(F.col("text")).alias("words"))
     keys = block_keys(F.col("size"), F.col("fingerprint"))
-    probes = window_fingerprints(words, shapes).withColumn("key", F.explode(keys))
+    probes = window_fingerprints(words, *shapes).withColumn("key", F.explode(keys))
     parts = max(1, math.ceil(index.count() / max_index_rows))
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
     passes = (probes.join(F.broadcast(index.where(part == i)), "key") for i in range(parts))

@@ -1,101 +1,96 @@
 """SimHash fingerprints of sliding windows of words, and an index that finds all near ones.
 
 A window's fingerprint has each of its 64 bits set if most of its words' hashes do (Charikar, 2002).
-The 64 votes are counted eight to a long, one byte each. They are summed once per tile of a few
-words, and windows of several sizes are put together from whole tiles.
+The 64 vote counts are kept bit-sliced: the first long holds the ones digit of every count, the next
+the twos digit, and so on, so a few bitwise operations add all 64 at once. Votes are summed once per
+tile of a few words, and windows of several sizes are put together from whole tiles.
 """
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.columns import indices, literal
-
-# A byte must hold a window's votes and the bias that turns them into a majority, so windows end
-# at 6 tiles of 16 words.
-_MAX_STRIDE = 16
-_MAX_TILES = 6
-
-_LOW_BITS = 0x0101010101010101
-_LANES = range(8)
-_MAJORITY_BIT = 6
+from auditlake.llm.columns import literal
 
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
+# The binary digits of 64 counts, the lowest first.
+_Votes = list[Column]
+
 
 def window_shape(n_words: Column) -> tuple[Column, Column]:
-    """The stride, and the number of tiles, of the largest window that fits inside a passage.
+    """The stride, and the number of tiles, of a window about as large as a passage.
 
     Wherever a passage of `n_words` lies in a text, it covers that many whole tiles. The stride is
-    the largest power of two that leaves at least three.
+    the largest power of two that leaves at least three, and so there are at most six.
     """
-    stride = F.lit(1)
-    for power in range(1, _MAX_STRIDE.bit_length()):
-        stride = F.when(n_words + 1 >= 4 << power, 1 << power).otherwise(stride)
-    return stride, F.least(F.floor((n_words + 1) / stride) - 1, F.lit(_MAX_TILES)).cast("int")
+    stride = F.pow(F.lit(2), F.greatest(F.length(F.bin(n_words + 1)) - 3, F.lit(0))).cast("int")
+    return stride, ((n_words + 1) / stride).cast("int") - 1
 
 
-def window_fingerprints(texts: DataFrame, shapes: Mapping[int, Sequence[int]]) -> DataFrame:
+def window_fingerprints(
+    texts: DataFrame, strides: Sequence[int], tile_counts: Sequence[int]
+) -> DataFrame:
     """Replace the array `words` by rows of `start, size, fingerprint`, without a shuffle.
 
-    `shapes` gives for each stride the numbers of tiles in its windows, which start at every
-    multiple of the stride.
+    At every multiple of each stride starts one window of each number of tiles, if it fits.
     """
     carried = [name for name in texts.columns if name != "words"]
-    stride = min(shapes)
-    texts = texts.select(*carried, _tile_votes(F.col("words"), stride).alias(f"tiles_{stride}"))
-    while stride < max(shapes):
-        texts = texts.withColumn(f"tiles_{2 * stride}", _paired(F.col(f"tiles_{stride}")))
-        stride *= 2
-
-    levels = [
-        F.struct(
-            F.lit(stride).alias("stride"),
-            F.lit(list(counts)).alias("counts"),
-            F.col(f"tiles_{stride}").alias("tiles"),
-        )
-        for stride, counts in shapes.items()
-    ]
-    longest = max(map(max, shapes.values()))
-    ahead = [F.slice("tiles", 1 + i, F.size("tiles")).alias(f"tile_{i}") for i in range(longest)]
-    count, size = F.col("count"), F.col("count") * F.col("stride")
+    widest, counts = max(strides), range(min(tile_counts), max(tile_counts) + 1)
+    tiles = range(counts[-1])
+    ahead = (F.slice("tiles", 1 + i, F.size("tiles")).alias(f"tile_{i}") for i in tiles)
+    runs = F.posexplode(F.arrays_zip(*ahead)).alias("at", "run")
+    windows = _tiled(texts, carried, strides).select(*carried, "stride", "n_tiles", runs)
+
+    def named(prefix: str, votes: _Votes) -> _Votes:
+        """Give votes columns of their own, so that the sums built on them do not repeat them."""
+        nonlocal windows
+        columns = {f"{prefix}_{place}": digit for place, digit in enumerate(votes)}
+        windows = windows.withColumns(columns)
+        return [F.col(name) for name in columns]
+
+    so_far, fingerprints = [], []
+    for i in tiles:
+        tile = _unpacked(F.col("run")[f"tile_{i}"], widest)
+        votes = named(f"tile_{i}", [F.coalesce(digit, F.lit(0)) for digit in tile])
+        voters = (i + 1) * widest
+        so_far = named(f"sum_{i}", _sum(so_far, votes)[: voters.bit_length()]) if i else votes
+        if i + 1 in counts:
+            fingerprints.append(_exceeds(so_far, voters // 2))
+
+    count = F.col("extra") + counts.start
     return (
-        texts.select(*carried, F.inline(F.array(*levels)))
-        .select(*carried, "stride", "counts", F.posexplode(F.arrays_zip(*ahead)).alias("at", "run"))
-        .withColumn("count", F.explode_outer("counts"))
+        windows.select("*", F.posexplode(F.array(*fingerprints)).alias("extra", "fingerprint"))
+        .where(F.col("at") + count <= F.col("n_tiles"))
         .select(
             *carried,
             (F.col("at") * F.col("stride")).alias("start"),
-            size.alias("size"),
-            # A generator keeps filters on the fingerprint from computing it a second time.
-            F.explode(F.array(_majorities(F.col("run"), count, longest, size))).alias("fingerprint"),
+            (count * F.col("stride")).alias("size"),
+            "fingerprint",
         )
-        .where(F.col("fingerprint").isNotNull())
     )
 
 
 def block_keys(size: Column, fingerprint: Column) -> Column:
     """The keys under which to look a window up: its size with each block of its fingerprint."""
-    return F.array(
-        *(
-            F.shiftleft(size.cast("long") * _BLOCKS + block, _BLOCK_BITS)
-            + F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-            for block in range(_BLOCKS)
-        )
-    )
+
+    def key(block: int) -> Column:
+        bits = F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
+        own_size = F.shiftleft(size.cast("long"), _BLOCK_BITS + (_BLOCKS - 1).bit_length())
+        return own_size.bitwiseOR(block << _BLOCK_BITS).bitwiseOR(bits)
+
+    return F.array(*map(key, range(_BLOCKS)))
 
 
 def hamming_index(windows: DataFrame, radius: int) -> DataFrame:
-    """A row for each `key` under which any fingerprint within `radius` bits may look for a window.
+    """A row for each `key` under which any fingerprint within `radius` bits may seek a window.
 
     Two such fingerprints differ by at most `radius // 4` bits in one of their four blocks, so every
-    block is filed with all its variants of that many flips (Norouzi, Punjani and Fleet, "Fast search
-    in Hamming space with multi-index hashing", 2012).
+    block is filed with all its variants of that many flips (Norouzi, Punjani and Fleet, "Fast
+    search in Hamming space with multi-index hashing", 2012).
     """
     flips = [
         sum(1 << bit for bit in bits)
@@ -109,51 +104,72 @@ def hamming_index(windows: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _added(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
-
+def _tiled(texts: DataFrame, carried: list[str], strides: Sequence[int]) -> DataFrame:
+    """A row per text and `stride`, with the votes of its `n_tiles` whole `tiles`.
 
-def _tile_votes(words: Column, stride: int) -> Column:
-    """For each whole tile of `stride` words, how many of their hashes have each bit."""
+    Each level is summed from the one below. Narrow tiles' votes are then scaled up to weigh as much
+    as the widest, so that one formula serves all strides.
+    """
+    votes = F.transform("words", lambda word: _packed([F.xxhash64(word)]))
+    texts, widest = texts.select(*carried, votes.alias("tiles_1")), max(strides)
+    for power in range(1, widest.bit_length()):
+        half = 1 << power - 1
+        texts = texts.withColumn(f"tiles_{2 * half}", _paired(F.col(f"tiles_{half}"), half))
+
+    def level(stride: int) -> Column:
+        tiles = F.col(f"tiles_{stride}")
+        zeros = [F.lit(0).cast("long")] * (widest.bit_length() - stride.bit_length())
+        scaled = F.transform(tiles, lambda tile: _packed(zeros + _unpacked(tile, stride)))
+        return F.struct(
+            F.lit(stride).alias("stride"),
+            F.size(tiles).alias("n_tiles"),
+            (scaled if zeros else tiles).alias("tiles"),
+        )
 
-    def hashed(tile: Column) -> Column:
-        hashes = (F.xxhash64(words[tile * stride + i]).alias(f"word_{i}") for i in range(stride))
-        return F.struct(*hashes)
+    return texts.select(*carried, F.inline(F.array(*map(level, strides))))
 
-    def counted(hashes: Column) -> Column:
-        def votes(lane: int) -> Column:
-            shifted = (F.shiftright(hashes[f"word_{i}"], lane) for i in range(stride))
-            return _added(bits.bitwiseAND(_LOW_BITS) for bits in shifted)
 
-        return F.struct(*(votes(lane).alias(f"lane_{lane}") for lane in _LANES))
+def _paired(tiles: Column, stride: int) -> Column:
+    """The votes of tiles twice as long."""
 
-    return F.transform(F.transform(indices((F.size(words) / stride).cast("int")), hashed), counted)
+    def every_other(first: int) -> Column:
+        last = F.size(tiles) - 2 + first
+        return F.transform(F.sequence(F.lit(first), last, F.lit(2)), lambda at: tiles[at])
 
+    def joined(left: Column, right: Column) -> Column:
+        return _packed(_sum(_unpacked(left, stride), _unpacked(right, stride)))
 
-def _paired(tiles: Column) -> Column:
-    """The votes of tiles twice as long."""
+    pairs = F.zip_with(every_other(0), every_other(1), joined)
+    return F.when(F.size(tiles) > 1, pairs).otherwise(F.array())
 
-    def neighbours(pair: Column) -> Column:
-        return F.struct(tiles[2 * pair].alias("left"), tiles[2 * pair + 1].alias("right"))
 
-    def summed(pair: Column) -> Column:
-        names = (f"lane_{lane}" for lane in _LANES)
-        return F.struct(*((pair["left"][name] + pair["right"][name]).alias(name) for name in names))
+def _packed(votes: _Votes) -> Column:
+    if len(votes) == 1:
+        return votes[0]
+    return F.struct(*(digit.alias(f"digit_{place}") for place, digit in enumerate(votes)))
 
-    return F.transform(F.transform(indices(F.shiftright(F.size(tiles), 1)), neighbours), summed)
 
+def _unpacked(tile: Column, voters: int) -> _Votes:
+    if voters == 1:
+        return [tile]
+    return [tile[f"digit_{place}"] for place in range(voters.bit_length())]
 
-def _majorities(run: Column, count: Column, longest: int, size: Column) -> Column:
-    """The fingerprint of the first `count` tiles of a run; null if the text ends before them.
 
-    Every byte is biased so that it reaches the majority bit just when over half the words voted.
-    """
-    bias = (2**_MAJORITY_BIT - 1 - F.shiftright(size, 1)).cast("long") * _LOW_BITS
+def _sum(longer: _Votes, shorter: _Votes) -> _Votes:
+    """A ripple-carry adder."""
+    digits, carry = [longer[0].bitwiseXOR(shorter[0])], longer[0].bitwiseAND(shorter[0])
+    for a, b in zip(longer[1:], shorter[1:], strict=False):
+        digits.append(a.bitwiseXOR(b).bitwiseXOR(carry))
+        carry = a.bitwiseAND(b).bitwiseOR(a.bitwiseOR(b).bitwiseAND(carry))
+    for a in longer[len(shorter) :]:
+        digits.append(a.bitwiseXOR(carry))
+        carry = a.bitwiseAND(carry)
+    return [*digits, carry]
 
-    def lane_bits(lane: int) -> Column:
-        votes = _added(
-            F.when(count > i, run[f"tile_{i}"][f"lane_{lane}"]).otherwise(0) for i in range(longest)
-        )
-        return F.shiftleft(F.shiftright(votes + bias, _MAJORITY_BIT).bitwiseAND(_LOW_BITS), lane)
 
-    return reduce(Column.bitwiseOR, map(lane_bits, _LANES))
+def _exceeds(votes: _Votes, limit: int) -> Column:
+    """A long with those bits set whose count is above `limit`."""
+    is_above = F.lit(0).cast("long")
+    for place, digit in enumerate(votes):
+        is_above = digit.bitwiseAND(is_above) if limit >> place & 1 else digit.bitwiseOR(is_above)
+    return is_above
