@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from auditlake.functions import json_parsing as parsing
 from auditlake.functions.json_parsing import EACH, OBJECT, PARSED, STRINGS, TEXT, VARIANT
-from auditlake.session import configure
+from auditlake.session import require_configured
 
 # A path is dotted text, or a tuple of keys if a key has a dot. The key `[]` steps into an array.
 Path = str | parsing.Keys
@@ -168,7 +168,7 @@ def _computed(frame: DataFrame, steps: list[parsing.Step], results: parsing.Step
     The results pass through a one-row generator. Without it Catalyst would push later filters
     down to the raw text, parsing it again for every column that they mention.
     """
-    configure(frame.sparkSession)
+    require_configured(frame.sparkSession)
     kept = [parsing.identifier(name) for name in frame.columns if name not in results]
     values = {f"_json_result_{index}": sql for index, sql in enumerate(results.values())}
     for step in filter(None, [*steps, values]):

@@ -9,6 +9,9 @@
   Rows in which that could matter get a second *reading*, also from a variant.
 
 Ordinary rows are thus parsed once, and only odd ones pay for the slower variant parser.
+
+Strings and numbers may have any length. Two limits of Spark's remain, and what exceeds them counts
+as malformed: 1,000 levels of nesting, and 128 MiB for a row that needs a variant.
 """
 
 import secrets
@@ -40,8 +43,10 @@ _NEXT_UNQUOTED = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)([\w.+-]++)'
 # Unpredictable, so that no payload can imitate it.
 _MARK = f"end_{secrets.token_hex(4)}"
 _MISMATCH = "_json_frame.mismatch IS NOT NULL"
+_UNLIMITED = 2**31 - 1
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    f" 'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}',"
     " 'columnNameOfCorruptRecord', 'mismatch')"
 )
 
@@ -65,7 +70,7 @@ def steps_for_struct(
     elements = f"_json_frame.in_{_MARK}"
     parsed = f"""CASE
         WHEN NOT ({_MISMATCH}) THEN IF(get({elements}, 1).{_MARK}, get({elements}, 0), NULL)
-        WHEN {is_json()} THEN try_cast(try_parse_json({SOURCE}) AS {schema}) END"""
+        WHEN {is_json()} THEN try_cast({_variant(SOURCE)} AS {schema}) END"""
     return [
         {SOURCE: identifier(source)},
         {"_json_frame": f"from_json({framed}, {frame_schema}, {_STRICT})"},
@@ -75,8 +80,8 @@ def steps_for_struct(
 
 def is_json() -> str:
     """Whether SOURCE is exactly one strict JSON value of any type."""
-    framed = f"""try_parse_json(concat('[', {SOURCE}, ',"{_MARK}"]'))"""
-    return f"try_variant_get({framed}, '$[1]', 'string') <=> '{_MARK}'"
+    mark = _variant(f"""concat({SOURCE}, ',"{_MARK}"')""", place=1)
+    return f"try_cast({mark} AS STRING) <=> '{_MARK}'"
 
 
 def access(struct: str, keys: Keys) -> str:
@@ -92,6 +97,11 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _variant(values: str, place: int = 0) -> str:
+    """One of some comma-separated JSON values. `parse_json` would refuse long strings."""
+    return f"get(from_json(concat('[', {values}, ']'), 'ARRAY<VARIANT>', {_STRICT}), {place})"
+
+
 def _second_reading(reading: str, tree: dict, uses: Sequence[Use]) -> str:
     """PARSED, exact wherever `reading` is used. Of all variants, only strings cast to binary."""
     paths = [path for path, use in uses if use == reading]
@@ -110,7 +120,7 @@ def _second_reading(reading: str, tree: dict, uses: Sequence[Use]) -> str:
     as_binary = _struct(_members(tree, identifier, reading, "BINARY"))
     as_text = _struct(_members(tree, _field_name, reading, "STRING"))
     return f"""IF({PARSED} IS NOT NULL AND ({_MISMATCH} OR {blurred}),
-        CAST(try_cast(try_parse_json({payload}) AS {as_binary}) AS {as_text}),
+        CAST(try_cast({_variant(payload)} AS {as_binary}) AS {as_text}),
         CAST({PARSED} AS {as_text}))"""
 
 

@@ -2,18 +2,21 @@
 
 An audit archive should hold the bytes that the platform sent. Spark's JSON functions re-spell
 numbers and reorder keys on the way out, so parts of a payload are cut from its text with a pattern
-that matches balanced brackets. The text must already be known to be a valid JSON object. Values
-nested deeper than the pattern reaches are taken from Spark's parser instead, equal as JSON.
+that matches balanced brackets. Text that is nested deeper than a pattern can follow is cut by
+counting brackets instead, which is slower and gives the very same parts. The text must already be
+known to be a valid JSON object.
 """
 
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PATTERN_DEPTH = 16
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_THROUGH_NEXT_MARK = rf'(?:{_STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'
 
 
 def _bracketed(depth: int) -> str:
@@ -33,24 +36,22 @@ def array_elements(text: Column | str, key: str) -> Column:
     skipped = rf"\A\s*+\{{(?:(?!{opening}){_ITEM}\s*+,)*+"
     element = rf"(?:{skipped}{opening}|\G(?!\A)\s*+,)\s*+(?:({_ITEM})|[\[{{])"
     deep_member = rf"{skipped}(?!{opening}){_ITEM}\s*+[\[{{]"
-    reparsed = F.from_json(text, f"`{key}` array<variant>")[key]
-    return _cut(
-        text,
-        f"{element}|{deep_member}",
-        F.coalesce(F.transform(reparsed, lambda value: F.to_json(value)), F.array()),
-    )
+    member = F.get(F.filter(_counted_items(text), lambda part: part.rlike(rf"\A{opening}")), 0)
+    elements = _counted_items(F.regexp_replace(member, rf"\A{_key(key)}", ""))
+    return _cut(text, f"{element}|{deep_member}", F.coalesce(elements, F.array()))
 
 
 def members(text: Column | str) -> Column:
     """The text `"key":value` of each top-level member, in order."""
     member = rf"(?:\A\s*+\{{|\G(?!\A)\s*+,)\s*+(?:({_ITEM})(?=\s*+[,}}])|\")"
-    reparsed = F.transform(
-        F.map_entries(F.from_json(text, "map<string,variant>")),
-        lambda entry: F.regexp_extract(
-            F.to_json(F.map_from_entries(F.array(entry))), r"(?s).(.*).", 1
-        ),
-    )
-    return _cut(text, member, reparsed)
+    return _cut(text, member, _counted_items(text))
+
+
+def value_of(text: Column | str, key: str) -> Column:
+    """The JSON text under a top-level key, the last if it is repeated; null without one."""
+    pattern = rf"\A{_key(key)}"
+    member = F.try_element_at(F.filter(members(text), lambda part: part.rlike(pattern)), F.lit(-1))
+    return F.regexp_replace(member, pattern, "")
 
 
 def member_value(parts: Column | str, keys: Column | str, key: str) -> Column:
@@ -98,14 +99,42 @@ def on_one_line(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
-def _cut(text: Column | str, pattern: str, reparsed: Column) -> Column:
-    """All captures of `pattern`, or `reparsed` if an empty one signals too deep a value."""
+def _cut(text: Column | str, pattern: str, counted: Column) -> Column:
+    """All captures of `pattern`, or `counted` if an empty one signals too deep a value."""
+    captures = F.regexp_extract_all(text, F.lit(pattern))
+    return _let(captures, lambda parts: F.when(F.array_contains(parts, ""), counted).otherwise(parts))
+
+
+def _counted_items(text: Column | str) -> Column:
+    """The elements of an array or the members of an object, however deeply they are nested."""
+
+    def read(so_far: Column, token: Column) -> Column:
+        mark, before = F.right(token, F.lit(1)), so_far["depth"]
+        depth = before + F.when(mark.isin("[", "{"), 1).when(mark == ",", 0).otherwise(-1)
+        end = so_far["end"] + F.octet_length(token)
+        is_border = (F.least(before, depth) == 0) | (F.greatest(before, depth) == 1)
+        cuts = F.when(is_border, F.array_append(so_far["cuts"], end)).otherwise(so_far["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def items(encoded: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            item = F.substr(encoded, start + 1, end - start - 1).cast("string")
+            return F.btrim(item, F.lit(" \t\r\n"))
+
+        def parts(counted: Column) -> Column:
+            cuts = counted["cuts"]
+            return F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between)
+
+        tokens = F.regexp_extract_all(encoded.cast("string"), F.lit(_THROUGH_NEXT_MARK), 0)
+        outside = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS ARRAY<INT>))")
+        return F.filter(F.aggregate(tokens, outside, read, parts), lambda item: item != "")
+
+    return _let(F.to_binary(text, F.lit("utf-8")), items)
 
-    def checked(parts: Column) -> Column:
-        return F.when(F.array_contains(parts, ""), reparsed).otherwise(parts)
 
-    # Passing the captures through a one-element array has them computed only once.
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern))), checked)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a one-element array has it computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _key(key: str) -> str:

@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions import json_fields as J
-from auditlake.functions.json_text import (
-    array_elements,
-    array_of,
-    member_value,
-    members,
-    quoted,
-    with_member,
-)
+from auditlake.functions.json_text import array_elements, array_of, quoted, value_of, with_member
 from auditlake.operators.dedupe import EVENT_KEY, first_rows
 from auditlake.operators.joins import lookup
 
@@ -75,8 +68,18 @@ def attachment_outcomes(inlined: DataFrame) -> DataFrame:
     )
 
 
+def attachment_totals(inlined: DataFrame) -> DataFrame:
+    """Add to each message its `files_inlined`, `files_failed` and decoded `inlined_bytes`."""
+    totals = attachment_outcomes(inlined).groupBy("event_id").agg(
+        F.count_if(F.col("outcome") == "inlined").alias("files_inlined"),
+        F.count_if(F.col("outcome") == "fetch_error").alias("files_failed"),
+        F.sum(F.octet_length(F.unbase64("content_base64"))).alias("inlined_bytes"),
+    )
+    return inlined.join(totals, "event_id", "left").fillna(0, totals.columns[1:])
+
+
 def _message() -> Column:
-    return member_value(members("raw"), F.json_object_keys("raw"), "message")
+    return value_of("raw", "message")
 
 
 def _has_id() -> Column:

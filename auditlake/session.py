@@ -47,6 +47,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def require_configured(spark: SparkSession) -> None:
+    """Refuse a session in which results would be wrong, without changing it."""
+    for name, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(name) != value:
+            raise ValueError(f"{name} must be {value}; pass the session to session.configure first")
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -170,3 +170,25 @@ def test_digest_ignores_spelling_but_not_content(spark):
     source = frame(spark, "raw string", [(text,) for text in records])
     digests = values(source.select(content_digest(F.col("raw")).alias("digest")), "digest")
     assert digests.count(None) == 1 and len(set(digests)) == 3
+
+
+@pytest.mark.parametrize("depth", [15, 16, 17, 100, 900])
+def test_parts_keep_their_text_beside_a_value_of_any_depth(spark, depth):
+    deep = '[{"é]" : ' * (depth // 2) + "[" * (depth % 2) + "1.50"
+    deep += "]" * (depth % 2) + " }]" * (depth // 2)
+    elements = ['{"id": 1.50, "n":1e400}', deep, "0." + "3" * 44, '"\\",[ é"', "[ ]"]
+    parts = [f'"before":{deep}', f'"data" : [ {" ,\n".join(elements)} ]', '"after": 1E3']
+    texts = [f" {{ {', '.join(some)} }}\n" for some in (parts, parts[1:], parts[:1])]
+    cut = frame(spark, "raw string", [(text,) for text in texts]).select(
+        json_text.array_elements("raw", "data").alias("elements"),
+        json_text.members("raw").alias("members"),
+        json_text.value_of("raw", "after").alias("after"),
+    )
+    assert rows(cut) == [(elements, parts, "1E3"), (elements, parts[1:], "1E3"), ([], parts[:1], None)]
+
+
+def test_a_session_in_another_time_zone_is_refused_and_left_alone(spark, set_conf):
+    set_conf({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    with pytest.raises(ValueError, match="timeZone must be UTC"):
+        read(spark, ["{}"], J.text("a"))
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"

@@ -38,7 +38,8 @@ def test_a_report_parses_once_in_the_jvm_and_reduces_before_its_shuffle(spark, t
     plan = plan_of(jobs()[name](spark, tiny_dir))
     (scan,) = (line for line in plan.splitlines() if "bus_messages.parquet" in line)
     assert "(vendor" in scan.partition("PushedFilters")[2] and "attributes" not in scan
-    assert plan.count("from_json(") == 1
+    # The second readings of odd rows parse into arrays of variants, not into a struct.
+    assert plan.count("from_json(StructField") == 1
     assert "row_number(), 1, Partial" in plan
     assert not any(
         node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
