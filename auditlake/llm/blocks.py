@@ -129,10 +129,10 @@ def replies(received: pa.Table, name: str) -> np.ndarray:
     return flat(received.select(["shard", name]).drop_null().sort_by("shard")[name])[0]
 
 
-def summed(key_numbers: np.ndarray, values: Values) -> Values:
-    """The way to `combine` counts."""
+def counted_elsewhere(key_numbers: np.ndarray, values: Values) -> Values:
+    """The way to `combine` counts: the sum of the other blocks', which is mostly a cheap 0."""
     return {
-        name: np.bincount(key_numbers, counts).astype(np.int64)[key_numbers]
+        name: np.bincount(key_numbers, counts).astype(np.int64)[key_numbers] - counts
         for name, counts in values.items()
     }
 

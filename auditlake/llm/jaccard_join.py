@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import bounds_of, changes, flat, lists, numbered, scrambled
-from auditlake.llm.blocks import Block, Values, replies, summed, tokenised
+from auditlake.llm.blocks import Block, Values, counted_elsewhere, replies, tokenised
 from auditlake.llm.columns import TEXT_KEY, keyed_texts
 from auditlake.llm.set_skipping import Sets, linked_sets
 from auditlake.llm.steps import join_notes, stored, stored_meanwhile
@@ -60,7 +60,8 @@ def similarity_classes(
     if not 0 < ratio <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     with tokenised(keyed_texts(docs), lower_case=True, block_bytes=block_bytes) as corpus:
-        pooled = corpus.pool(partial(_offer, shingle_words), ["holders"], summed, ["holders"])
+        offer = partial(_offer, shingle_words)
+        pooled = corpus.pool(offer, ["holders"], counted_elsewhere, ["holders"])
         with stored_meanwhile(pooled) as holders:
             describe = partial(_describe, shingle_words, ratio)
             described = stored(corpus.receive(holders, describe, _DESCRIBED))
@@ -112,7 +113,7 @@ def _offer(length: int, block: Block) -> tuple[np.ndarray, Values]:
 def _describe(length: int, ratio: Fraction, block: Block, received: pa.Table) -> pa.Table:
     """Each document's size and, if it could have a link, its `shared` shingles, the rarest first."""
     keys, owners, numbers = _shingles(block.words, length)
-    holders = replies(received, "holders")[numbers]
+    holders = (np.bincount(numbers) + replies(received, "holders"))[numbers]
     sizes = np.bincount(owners, minlength=len(block.rows))
     n_shared = np.bincount(owners[holders > 1], minlength=len(block.rows))
     could_link = (sizes > 0) & (n_shared * ratio.denominator >= sizes * ratio.numerator)

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import numbered
-from auditlake.llm.blocks import Block, Corpus, Values, replies, summed, tokenised
+from auditlake.llm.blocks import Block, Corpus, Values, counted_elsewhere, replies, tokenised
 from auditlake.llm.steps import stored
-from auditlake.llm.words import PIECE_BYTES, Words
+from auditlake.llm.words import PIECE_BYTES
 
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint,"
@@ -75,8 +75,9 @@ def score_texts(
         F.col("doc_id").cast("long"), F.coalesce(train, F.lit(False)).alias("trained"), "text"
     )
     with tokenised(texts, lower_case=True, block_bytes=block_bytes) as corpus:
-        counts = [stored(_pooled_counts(corpus, length)) for length in range(1, order + 1)]
-        credited = counts[0].select(F.explode("credited").alias("count")).where("count > 0")
+        # The longest n-grams need the most room, so they go while the least else is stored.
+        counts = [stored(_pooled_counts(corpus, length)) for length in range(order, 0, -1)]
+        credited = counts[-1].select(F.explode("credited").alias("count")).where("count > 0")
         tokens, distinct = credited.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
         score = partial(_score, order, smoothing or Smoothing(), tokens + distinct + 1)
@@ -84,32 +85,41 @@ def score_texts(
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
+@dataclass(frozen=True)
+class _Ngrams:
+    """A block's distinct n-grams of one length, and which of them ends at each of `ends`."""
+
+    keys: np.ndarray
+    training_counts: np.ndarray
+    ends: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, length: int) -> "_Ngrams":
+        """The end token of the text before doubles as the mark of a text's start."""
+        ends = np.flatnonzero(block.words.positions() >= length - 2)
+        keys, numbers = numbered(block.words.grams(ends - length + 1, length))
+        trained = block.words.per_token(block.column("trained"))[ends]
+        return cls(keys, np.bincount(numbers[trained], minlength=len(keys)), ends, numbers)
+
+
 def _pooled_counts(corpus: Corpus, length: int) -> DataFrame:
-    """For each block, how often its n-grams of one length occur in all training texts."""
+    """For each block, how often its n-grams of one length occur in the others' training texts."""
     name = f"count_{length}"
 
     def offer(block: Block) -> tuple[np.ndarray, Values]:
-        ends, keys, numbers = _ngrams(block.words, length)
-        trained = block.words.per_token(block.column("trained"))[ends]
-        return keys, {name: np.bincount(numbers[trained], minlength=len(keys))}
+        grams = _Ngrams.of(block, length)
+        return grams.keys, {name: grams.training_counts}
 
-    def summed_and_credited(key_numbers: np.ndarray, values: Values) -> Values:
+    def counted_and_credited(key_numbers: np.ndarray, own: Values) -> Values:
         """Also credit each word's total to one block, so that the corpus can be added up."""
-        totals = summed(key_numbers, values)
-        return totals | {"credited": np.where(pd.Index(key_numbers).duplicated(), 0, totals[name])}
+        others = counted_elsewhere(key_numbers, own)
+        is_repeat = pd.Index(key_numbers).duplicated()
+        return others | {"credited": np.where(is_repeat, 0, own[name] + others[name])}
 
     if length == 1:
-        return corpus.pool(offer, [name], summed_and_credited, [name, "credited"])
-    return corpus.pool(offer, [name], summed, [name])
-
-
-def _ngrams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where n-grams end, the distinct ones' hashes, and which of those ends at each place.
-
-    The end token of the text before doubles as the mark of a text's start.
-    """
-    ends = np.flatnonzero(words.positions() >= length - 2)
-    return ends, *numbered(words.grams(ends - length + 1, length))
+        return corpus.pool(offer, [name], counted_and_credited, [name, "credited"])
+    return corpus.pool(offer, [name], counted_elsewhere, [name])
 
 
 @dataclass(frozen=True)
@@ -154,55 +164,63 @@ class BackoffAutomaton:
 
 
 def _compile(
-    words: Words, counts: list[np.ndarray], smoothing: Smoothing, word_slots: int
-) -> tuple[BackoffAutomaton, np.ndarray]:
-    """The automaton of a block, from its n-gram counts by length, and its tokens as labels."""
-    count = np.concatenate(counts)
-    prior = smoothing.prior(count)
-    empty = len(count)
-    history, label, suffix = (np.empty(len(count), np.int32) for _ in range(3))
-    probability = np.empty(len(count))
-
-    first, shorter = 0, np.full(len(words.tokens), empty)
-    for length, own_counts in enumerate(counts, start=1):
-        ends, _, numbers = _ngrams(words, length)
-        grams, own = first + numbers, slice(first, first + len(own_counts))
-        history[grams], suffix[grams] = shorter[ends - 1], shorter[ends]
+    block: Block, elsewhere: list[np.ndarray], smoothing: Smoothing, word_slots: int
+) -> tuple[BackoffAutomaton, np.ndarray, np.ndarray]:
+    """A block's automaton, its tokens as labels, and the corpus-wide count of each arc.
+
+    `elsewhere` has the other blocks' counts of its n-grams, by length.
+    """
+    count = np.concatenate(elsewhere)
+    empty, n_labels = len(count), len(elsewhere[0])
+    arcs, probability = np.empty_like(count), np.empty(len(count))
+    suffix = np.empty(len(count), np.int32)
+
+    own, shorter = slice(0, 0), np.full(len(block.words.tokens), empty)
+    for length in range(1, len(elsewhere) + 1):
+        grams = _Ngrams.of(block, length)
+        own = slice(own.stop, own.stop + len(grams.keys))
+        count[own] += grams.training_counts
+        sample = np.empty(len(grams.keys), np.int64)
+        sample[grams.numbers] = grams.ends
+        history, suffix[own] = shorter[sample - 1], shorter[sample]
         if length == 1:
-            labels = numbers
-            probability[own] = (own_counts + 1) / word_slots
+            labels = grams.numbers
+            probability[own] = (count[own] + 1) / word_slots
         else:
-            share = prior[history[own]] * probability[suffix[own]]
-            probability[own] = (own_counts + share) / (count[history[own]] + prior[history[own]])
-        label[grams] = labels[ends]
-        shorter[ends] = grams
-        first = own.stop
+            prior = smoothing.prior(count[history])
+            probability[own] = count[own] + prior * probability[suffix[own]]
+            probability[own] /= count[history] + prior
+        arcs[own] = history * n_labels + labels[sample]
+        shorter[grams.ends] = own.start + grams.numbers
+        del grams, sample, history
 
     # The longest n-grams are no states, and an end token leads back to the start of a text.
-    target = np.arange(len(count), dtype=np.int32)
+    target, states = np.arange(len(count), dtype=np.int32), slice(own.start)
     target[own] = suffix[own]
-    target[label == labels[-1]] = labels[-1]
+    target[arcs % n_labels == labels[-1]] = labels[-1]
+    is_seen, prior = count > 0, smoothing.prior(count[states])
+    is_seen[:n_labels] = True
     automaton = BackoffAutomaton(
-        n_labels=len(counts[0]),
-        arcs=pd.Index(history.astype(np.int64) * len(counts[0]) + label),
-        is_seen=(count > 0) | (history == empty),
-        arc_weight=np.log10(probability),
+        n_labels=n_labels,
+        arcs=pd.Index(arcs, copy=False),
+        is_seen=is_seen,
+        arc_weight=np.log10(probability, out=probability),
         arc_target=target,
-        failure_weight=np.log10(prior / (count + prior)),
-        failure_target=suffix,
+        failure_weight=np.log10(prior / (count[states] + prior)),
+        failure_target=suffix[states],
     )
-    return automaton, labels
+    return automaton, labels, count
 
 
 def _score(
     order: int, smoothing: Smoothing, word_slots: int, block: Block, received: pa.Table
 ) -> pa.Table:
     words = block.words
-    counts = [replies(received, f"count_{length}") for length in range(1, order + 1)]
-    automaton, labels = _compile(words, counts, smoothing, word_slots)
+    elsewhere = [replies(received, f"count_{length}") for length in range(1, order + 1)]
+    automaton, labels, counts = _compile(block, elsewhere, smoothing, word_slots)
     return block.with_columns(
         n_tokens=np.diff(words.bounds),
-        n_known=words.sums(counts[0][labels] > 0),
+        n_known=words.sums(counts[labels] > 0),
         base_score=words.sums(automaton.arc_weight[labels]),
         score=words.sums(automaton.traverse(labels, order - 1)),
     )

@@ -12,12 +12,17 @@ from auditlake.storage.folders import estimated_bytes, materialize, temporary
 # The largest stored table that is broadcast, by the size of its compressed files.
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Free a step's shuffle files when it ends, not when the JVM next collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are processed a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * 1024 * 1024),
+}
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """End a step with a table in the shared folder, which outlives any executor."""
-    with _releasing_shuffles(frame.sparkSession):
+    with _step_settings(frame.sparkSession):
         return materialize(frame)
 
 
@@ -25,7 +30,7 @@ def stored(frame: DataFrame) -> DataFrame:
 def stored_meanwhile(frame: DataFrame) -> Iterator[DataFrame]:
     """As `stored`, for a large table that is not needed once the block ends."""
     with ExitStack() as stack:
-        with _releasing_shuffles(frame.sparkSession):
+        with _step_settings(frame.sparkSession):
             table = stack.enter_context(temporary(frame))
         yield table
 
@@ -56,11 +61,10 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free a write's shuffle files when it ends, not when the JVM next collects its garbage."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for one write, and then give the session its own back."""
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from auditlake.llm.blocks import replies, summed, tokenised
+from auditlake.llm.blocks import counted_elsewhere, replies, tokenised
 from auditlake.llm.steps import bounded_sample, broadcast_if_small, stored
 from auditlake.llm.words import END, Utf8, pieces
 from tests.comparing import rows, values
@@ -40,11 +40,12 @@ def test_blocks_learn_corpus_wide_totals_of_their_own_keys(spark):
         keys, counts = np.unique(block.words.tokens, return_counts=True)
         return keys, {"count": counts}
 
-    def largest(_, received):
-        return pa.table({"count": [replies(received, "count").max()]})
+    def largest(block, received):
+        totals = offer(block)[1]["count"] + replies(received, "count")
+        return pa.table({"count": [totals.max()]})
 
     with tokenised(docs.select("text"), lower_case=False, block_bytes=400) as corpus:
-        totals = corpus.pool(offer, ["count"], summed, ["count"])
+        totals = corpus.pool(offer, ["count"], counted_elsewhere, ["count"])
         heard = values(corpus.receive(totals, largest, "count bigint"), "count")
     assert corpus.shards > 1 and len(heard) > 3 and set(heard) == {80}
 
