@@ -2,7 +2,12 @@
 
 # How each family of licences is named.
 NAMES = {
-    "agpl": ("the GNU Affero General Public License", "AGPL-3.0", "the GNU AGPL v3"),
+    "agpl": (
+        "the GNU Affero General Public License",
+        "the GNU Affero General Public License, version 3 or later",
+        "the GNU AGPL",
+        "AGPL-3.0-only",
+    ),
     "apache": ("the Apache License, Version 2.0", "Apache-2.0", "the Apache Software License"),
     "bsd": ("the BSD 3-Clause License", "BSD-2-Clause", "a BSD-style license"),
     "cc-by": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
@@ -20,8 +25,19 @@ NAMES = {
         "CC BY-SA 4.0",
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
-    "gpl": ("the GNU General Public License", "the GNU GPL, version 2", "GPL-3.0-or-later", "GPLv3"),
-    "lgpl": ("the GNU Lesser General Public License", "LGPL-2.1", "the GNU LGPL, version 3"),
+    "gpl": (
+        "the GNU General Public License, version 2",
+        "the GNU General Public License, version 3 or later",
+        "the GNU GPL",
+        "GPL-3.0-only",
+        "GPLv3",
+    ),
+    "lgpl": (
+        "the GNU Lesser General Public License, version 2.1",
+        "the GNU Lesser General Public License, version 3 or later",
+        "the GNU LGPL",
+        "LGPL-3.0-only",
+    ),
     "mit": ("the MIT License", "MIT", "the Expat License"),
     "mpl": ("the Mozilla Public License, v. 2.0", "MPL-2.0"),
     "public-domain": ("CC0 1.0 Universal", "the Unlicense"),
