@@ -82,7 +82,8 @@ class Corpus:
 
         def reply(questions: pa.Table) -> pa.Table:
             keys, bounds = flat(questions["key"])
-            values = combine(numbered(keys)[1], {name: flat(questions[name])[0] for name in offered})
+            offers = {name: flat(questions[name])[0] for name in offered}
+            values = combine(numbered(keys)[1], offers)
             return pa.table(
                 {"block": questions["block"], "shard": questions["shard"]}
                 | {name: lists(values[name], bounds) for name in combined}

@@ -116,7 +116,8 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_index_rows:
 def _similarity(passage: Column, item: Column, shingle_words: int) -> Column:
     def shingles(words: Column) -> Column:
         starts = indices(F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, shingle_words), " "))
+        runs = F.transform(starts, lambda at: F.slice(words, at + 1, shingle_words))
+        return F.transform(runs, lambda run: F.array_join(run, " "))
 
     def weight(distinct: Column) -> Column:
         return total(F.transform(distinct, lambda shingle: F.length(shingle)))

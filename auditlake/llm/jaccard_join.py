@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct shingles, and the distinct pairs of a text and the number of its shingle."""
+    """A block's distinct shingles, and each distinct pair of a text and a shingle's number."""
     firsts, n_words = words.bounds[:-1], np.diff(words.bounds) - 1
     starts = {short: firsts[n_words == short] for short in range(1, length)}
     starts[length] = np.flatnonzero(words.words_left() >= length)
@@ -111,7 +111,7 @@ def _offer(length: int, block: Block) -> tuple[np.ndarray, Values]:
 
 
 def _describe(length: int, ratio: Fraction, block: Block, received: pa.Table) -> pa.Table:
-    """Each document's size and, if it could have a link, its `shared` shingles, the rarest first."""
+    """Each document's size and, if it could have a link, its `shared` shingles, rarest first."""
     keys, owners, numbers = _shingles(block.words, length)
     holders = (np.bincount(numbers) + replies(received, "holders"))[numbers]
     sizes = np.bincount(owners, minlength=len(block.rows))
@@ -171,7 +171,8 @@ def _sets_in_cells(described: DataFrame, cell_shingles: int) -> DataFrame:
 
 
 def _is_enough(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:
-    return overlap.cast("long") * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
+    factor = ratio.numerator + ratio.denominator
+    return overlap.cast("long") * factor >= both_sizes * ratio.numerator
 
 
 def _meetings(sets: DataFrame, ratio: Fraction) -> DataFrame:

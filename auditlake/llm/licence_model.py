@@ -179,7 +179,7 @@ def _variants(known: DataFrame, prose: DataFrame) -> DataFrame:
 def _fitted(model: LicenceModel, examples: DataFrame) -> LicenceModel:
     names = [str(place) for place in range(len(model.vocabulary))]
     encoder = CountVectorizerModel.from_vocabulary(names, "names", "vector")
-    vectors = encoder.transform(examples.withColumn("names", F.col("features").cast("array<string>")))
+    named = examples.withColumn("names", F.col("features").cast("array<string>"))
     regression = LogisticRegression(
         featuresCol="vector",
         family="multinomial",
@@ -187,7 +187,7 @@ def _fitted(model: LicenceModel, examples: DataFrame) -> LicenceModel:
         elasticNetParam=0.5,
         standardization=False,
         maxIter=40,
-    ).fit(vectors)
+    ).fit(encoder.transform(named))
     return replace(
         model,
         intercepts=regression.interceptVector.toArray().round(3).tolist(),
@@ -216,7 +216,10 @@ def _softmax(logits: Column, temperature: Column, unknown_bias: Column) -> Colum
         return logit / temperature + F.when(label == 0, unknown_bias).otherwise(0.0)
 
     def normalised(values: Column) -> Column:
-        return F.transform(values, lambda own: 1 / total(F.transform(values, lambda v: F.exp(v - own))))
+        def share(own: Column) -> Column:
+            return 1 / total(F.transform(values, lambda value: F.exp(value - own)))
+
+        return F.transform(values, share)
 
     # Wrapping the values in an array has them computed once, not once per class.
     return F.transform(F.array(F.transform(logits, adjusted)), normalised)[0]

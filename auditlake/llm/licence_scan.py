@@ -16,8 +16,8 @@ def find_notices(docs: DataFrame, model: LicenceModel, min_coverage: float = 0.6
     reaches `min_coverage`. Of equally likely classes the first wins, and `unknown` is the first.
 
     All paragraphs are read, but only those with a word of the model's vocabulary are shuffled, as
-    lists of numbers; the others are unknown. Null and empty texts give no row, a null id is reported
-    like any other, and repeated rows are reported once.
+    lists of numbers; the others are unknown. Null and empty texts give no row, a null id is
+    reported like any other, and repeated rows are reported once.
     """
     split = F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "text")
     features, label, chances = F.col("features"), F.col("label"), F.col("chances")

@@ -78,7 +78,7 @@ def plan_mix(
 
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row per document and budget: its source's `source_size` and `target`, and its `copies`."""
+    """One row per document and budget: its source's `source_size` and `target`, and `copies`."""
     joined, entry = _with_plan(sizes.select("doc_id", "source", "size"), broadcast_if_small(plan))
     planned = [F.col(entry)[name].alias(name) for name in ("budget", "source_size", "target")]
     return joined.select("doc_id", "source", "size", *planned, _copies(entry).alias("copies"))

@@ -91,9 +91,10 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
         return turns.withColumn("part", F.lit(0).cast("long"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     keys = turns.join(broadcast_if_small(long_ones), is_long, "left_semi")
-    placed = with_position(keys.select("conv_id", *_TURN_ORDER).distinct(), ["conv_id"], _TURN_ORDER)
-    key = F.struct("conv_id", *_TURN_ORDER)
-    parts = placed.select(key.alias("key"), F.floor((F.col("position") - 1) / max_turns).alias("part"))
+    keys = keys.select("conv_id", *_TURN_ORDER).distinct()
+    key, part = F.struct(*keys.columns), F.floor((F.col("position") - 1) / max_turns)
+    placed = with_position(keys, ["conv_id"], _TURN_ORDER)
+    parts = placed.select(key.alias("key"), part.alias("part"))
     joined = turns.join(broadcast_if_small(stored(parts)), key == F.col("key"), "left")
     return joined.fillna(0, "part").drop("key")
 
@@ -120,7 +121,8 @@ def _loss_spans(segments: Column, separator_length: int) -> Column:
     def advance(so_far: Column, segment: Column) -> Column:
         start = so_far["offset"] + F.length(segment["header"])
         end = start + F.length(segment["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         spans = F.when(segment["is_own"], with_span).otherwise(so_far["spans"])
         return F.struct((end + separator_length).alias("offset"), spans.alias("spans"))
 

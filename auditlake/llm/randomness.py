@@ -35,7 +35,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     Rows with a null in either column are ignored, and a chain without samples is uniform.
     """
-    counted = samples.select("is_random", F.explode(_transitions(F.col("text"))).alias("transition"))
+    transitions = F.explode(_transitions(F.col("text"))).alias("transition")
+    counted = samples.select("is_random", transitions)
     counts = {label: [_PSEUDO_COUNT] * _STATES**2 for label in (True, False)}
     for label, transition, count in counted.dropna().groupBy(*counted.columns).count().collect():
         counts[label][transition] += count

@@ -191,7 +191,8 @@ def _aligned(block: Block, seeds: _Seeds, received: pa.Table) -> tuple[np.ndarra
 
     first = _earliest(seeds.anchor_numbers, seeds.doc_ids)[seeds.anchor_numbers]
     places, source_ids = seeds.offsets[first], seeds.doc_ids[first]
-    far_id, far_block, far_offset = (replies(received, name)[seeds.anchor_numbers] for name in _SOURCE)
+    heard = (replies(received, name)[seeds.anchor_numbers] for name in _SOURCE)
+    far_id, far_block, far_offset = heard
     is_far = far_block != _OWN_BLOCK
     tile, within = np.divmod(far_offset[is_far], _TILE)
     held = pd.MultiIndex.from_arrays([tiles["tile_block"].to_numpy(), tiles["tile"].to_numpy()])
@@ -233,7 +234,8 @@ def _extend(winnowing: _Winnowing, block: Block, received: pa.Table) -> pa.Table
     kept = (ends - starts >= winnowing.min_words) & (source_ids < seeds.doc_ids)
     starts, ends, source_ids = starts[kept], ends[kept], source_ids[kept]
     opens = changes((places - here)[kept]) | (starts > np.roll(ends, 1))
-    chained = _stretches(block, starts[opens], ends[np.roll(opens, -1)], source_id=source_ids[opens])
+    closes = np.roll(opens, -1)
+    chained = _stretches(block, starts[opens], ends[closes], source_id=source_ids[opens])
     return pa.concat_tables([chained, unreached])
 
 
@@ -266,8 +268,12 @@ def _maximal(matches: DataFrame) -> DataFrame:
         matches.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_text))
         .groupBy(*TEXT_KEY, "stretch")
-        .agg(*(F.min(name).alias(name) for name in ("start", "source_id")), F.max("end").alias("end"))
-        .select(*TEXT_KEY, "start", "end", "source_id")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("source_id").alias("source_id"),
+        )
+        .drop("stretch")
     )
 
 
@@ -275,7 +281,8 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     utf8 = Utf8.of(texts)
     text_ends = utf8.text_bounds[1:] - 1
     owners = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
-    first_words, word_starts = utf8.word_bounds()[owners], np.append(utf8.word_starts, len(utf8.data))
+    first_words = utf8.word_bounds()[owners]
+    word_starts = np.append(utf8.word_starts, len(utf8.data))
     starts, ends = (
         np.minimum(word_starts[first_words + position.to_numpy()], text_ends[owners])
         for position in spans.flatten().flatten()

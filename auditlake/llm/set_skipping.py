@@ -51,7 +51,8 @@ class SkipIndex:
         self.sets, self.threshold = sets, threshold
         places = np.arange(sets.bounds[first], sets.bounds[-1])
         owners = np.searchsorted(sets.bounds, places, side="right") - 1
-        members, sizes, rests = sets.members[places], sets.sizes[owners], sets.bounds[owners + 1] - places
+        members, sizes = sets.members[places], sets.sizes[owners]
+        rests = sets.bounds[owners + 1] - places
         self.memberships = np.sort(members * len(sets) + owners)
 
         entries = np.flatnonzero(self._in_prefix(rests, sizes))
@@ -91,7 +92,7 @@ class SkipIndex:
 
 
 class IncrementalOverlaps:
-    """Overlaps of one set after another, derived from those of a pivot while the sets resemble it."""
+    """Overlaps of one set after another, derived from a pivot's while the sets resemble it."""
 
     def __init__(self, index: SkipIndex):
         self.index = index
@@ -105,8 +106,8 @@ class IncrementalOverlaps:
             self.pivot = members
             self.known[:] = _UNKNOWN
             return self._of_pivot(candidates)
-        overlaps = self.index.overlaps
-        return self._of_pivot(candidates) + overlaps(added, candidates) - overlaps(removed, candidates)
+        gained, lost = (self.index.overlaps(some, candidates) for some in (added, removed))
+        return self._of_pivot(candidates) + gained - lost
 
     def _of_pivot(self, candidates: np.ndarray) -> np.ndarray:
         new = candidates[self.known[candidates] == _UNKNOWN]
@@ -114,7 +115,9 @@ class IncrementalOverlaps:
         return self.known[candidates]
 
 
-def linked_sets(sets: Sets, threshold: Fraction, split: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+def linked_sets(
+    sets: Sets, threshold: Fraction, split: int = 0
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each set that has links, with the later sets that it is linked to.
 
     With a `split`, only the sets before that number are joined to those from it on.

@@ -70,7 +70,8 @@ class Utf8:
 
     def words(self) -> "Words":
         bounds = self.word_bounds()
-        return Words(np.insert(self.word_hashes(), bounds[1:], END), bounds + np.arange(len(bounds)))
+        tokens = np.insert(self.word_hashes(), bounds[1:], END)
+        return Words(tokens, bounds + np.arange(len(bounds)))
 
 
 @dataclass(frozen=True)

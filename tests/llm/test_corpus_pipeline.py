@@ -28,7 +28,8 @@ def folder(spark, tmp_path):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
-    texts = [*(CLEAN | JUNK | COPIES | LEAKS | SECRETS).items(), (7, CLEAN[7]), (None, prose(0, 99))]
+    texts = list((CLEAN | JUNK | COPIES | LEAKS | SECRETS).items())
+    texts += [(7, CLEAN[7]), (None, prose(0, 99))]
     texts += [(i, None if i % 2 else "") for i in range(500, 510)]
     table = [(i, text, None, (None, "a", "b")[(i or 0) % 3], None) for i, text in texts]
     docs = with_clashes(frame(spark, table, SCHEMAS["documents"]))

@@ -62,7 +62,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
 def test_a_quoted_item_is_found_at_any_length_and_offset(spark):
     items = {n: " ".join(f"w{n}x{i}" for i in range(n)) for n in [*range(1, 40), 62, 63, 130]}
     quotes = [(n, offset) for n in items for offset in range(min(n, 32))]
-    docs = [(i, f"{prose(i, at)} {items[n]} {prose(-i, i % 3)}") for i, (n, at) in enumerate(quotes)]
+    docs = [(i, f"{prose(i, at)} {items[n]} {prose(n, i % 3)}") for i, (n, at) in enumerate(quotes)]
     leaks = find_leaks(
         documents(spark, docs), benchmark(spark, items.items()), radius=3, max_index_rows=1500
     )

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from tests.llm.corpora import VOCABULARY, assert_clashes_kept, documents, edited
 
 def as_sets(collections: list[set[int]]) -> Sets:
     sizes = np.array([len(members) for members in collections])
-    return Sets(np.concatenate([sorted(members) for members in collections]), bounds_of(sizes), sizes)
+    return Sets(np.concatenate(list(map(sorted, collections))), bounds_of(sizes), sizes)
 
 
 def links_by_brute_force(sets: list[set], threshold: Fraction) -> list[tuple[int, int]]:
@@ -36,7 +37,8 @@ def classes_by_brute_force(texts: list[str], length: int, threshold: Fraction) -
     for i, j in links:
         low, high = sorted((labels[i], labels[j]))
         labels = [low if label == high else label for label in labels]
-    return [(i, len(sets[i]), labels[i], sum(i in link for link in links)) for i in range(len(sets))]
+    degrees = Counter(end for link in links for end in link)
+    return [(i, len(members), labels[i], degrees[i]) for i, members in enumerate(sets)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
@@ -44,7 +46,7 @@ def classes_by_brute_force(texts: list[str], length: int, threshold: Fraction) -
 def test_skipping_loses_no_link(threshold, split):
     chance = random.Random(0)
     bases = [set(chance.sample(range(60), size)) for size in (1, 2, 5, 20, 22, 40)]
-    sets = [base ^ set(chance.sample(range(60), i % 5)) or base for base in bases for i in range(25)]
+    sets = [one ^ set(chance.sample(range(60), i % 5)) or one for one in bases for i in range(25)]
     found = linked_sets(as_sets(sets), threshold, split)
     expected = links_by_brute_force(sets, threshold)
     assert [(i, j) for i, partners in found for j in partners] == [

@@ -10,9 +10,7 @@ from tests.llm.corpora import assert_runs_in_the_jvm, documents, prose
 # Notices worded unlike any template, made up for the test.
 UNSEEN = {
     "This project is released under the MIT license; see the accompanying file.": "mit",
-    "# Copyright 2031 Ann Example. All rights reserved.\n# Licensed under the Apache\n# License 2.0": (
-        "apache"
-    ),
+    "# (c) 2031 Ann. All rights reserved.\n# Licensed under the Apache\n# License 2.0": "apache",
     "Our course is licensed under the GNU General Public License v3 or any later version.": "gpl",
     "The library is distributed under the terms of the GNU Lesser General Public Licence.": "lgpl",
     "Server code licensed under the GNU Affero General Public License (version 3).": "agpl",

@@ -23,8 +23,8 @@ from tests.llm.corpora import (
     prose,
 )
 
-ASSIGNMENT = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
+ASSIGNED = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [("assign", ASSIGNED, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 
