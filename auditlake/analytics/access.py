@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake import vocabulary as V
@@ -18,6 +18,7 @@ from auditlake.functions.times import (
     HOUR,
     MONTH,
     WEEK,
+    bin_start,
     count_per_bin,
     micros,
     recent,
@@ -49,20 +50,48 @@ def api_keys_created(
 
 
 def failed_login_bursts(
-    events: DataFrame,
-    threshold: int = 5,
-    width: timedelta = FIVE_MINUTES,
-    slide: timedelta | None = None,
+    events: DataFrame, threshold: int = 5, width: timedelta = FIVE_MINUTES
 ) -> DataFrame:
-    """Bins in which one user failed to log in more than `threshold` times. Works on streams too.
-
-    Bins do not overlap unless `slide` says how often one starts.
-    """
+    """Bins in which one user failed to log in more than `threshold` times. Works on streams too."""
     failed = events.where(conditions.failed_login())
-    counts = count_per_bin(failed, ["vendor", "user_email"], "failure_count", width, slide)
+    counts = count_per_bin(failed, ["vendor", "user_email"], "failure_count", width)
     return counts.where(F.col("failure_count") > threshold)
 
 
+def sliding_login_bursts(
+    events: DataFrame, threshold: int = 5, width: timedelta = FIVE_MINUTES
+) -> DataFrame:
+    """One row per burst of more than `threshold` failed logins within any span of `width`.
+
+    `first_alert` and `last_alert` are the failures at which the count was first and last too high,
+    and `peak_failures` is its highest value. A pause of more than `width` between alerts ends one.
+    """
+    user = ["vendor", "user_email"]
+    counts = rolling_count(events.where(conditions.failed_login()), user, width)
+    # Alerts within one bin belong to one burst, so a busy user is left with one row per bin.
+    bins = (
+        counts.where(F.col("in_window") > threshold)
+        .groupBy(*user, bin_start("event_time", width).alias("bin"))
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.max("in_window").alias("peak"),
+        )
+    )
+    in_order = Window.partitionBy(*user).orderBy("bin")
+    return (
+        bins.withColumn("after_pause", F.col("first") > F.lag("last").over(in_order) + width)
+        .withColumn("burst", F.count_if("after_pause").over(in_order))
+        .groupBy(*user, "burst")
+        .agg(
+            F.min("first").alias("first_alert"),
+            F.max("last").alias("last_alert"),
+            F.max("peak").alias("peak_failures"),
+        )
+        .drop("burst")
+    )
+
+
 def sso_allowlist_changes(events: DataFrame) -> DataFrame:
     """Events about single sign-on or address allow-lists, newest first; SSO logins included."""
     columns = ["event_id", "event_time", "event_type", "user_email", "source_ip", "organization_id"]

@@ -60,8 +60,11 @@ def user_conversations(events: DataFrame, email: str, user_id: str) -> DataFrame
     return newest_first(events.where(message_of(email, user_id)).select("vendor", *columns))
 
 
-def chat_volume_spikes(events: DataFrame, threshold: int = 100) -> DataFrame:
-    """Hours in which one account sent more than `threshold` prompts. Works on streams too."""
+def chat_volume_spikes(events: DataFrame, threshold: int = 100, *more: Column) -> DataFrame:
+    """Hours in which one account sent more than `threshold` prompts, with any `more` aggregates.
+
+    Works on streams too.
+    """
     prompts = events.where(conditions.chat_prompt())
-    counts = count_per_bin(prompts, ["user_id"], "message_count", HOUR)
+    counts = count_per_bin(prompts, ["user_id"], "message_count", HOUR, more)
     return counts.where(F.col("message_count") > threshold).withColumnRenamed("bin_start", "hour")

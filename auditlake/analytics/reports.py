@@ -15,6 +15,7 @@ from auditlake.analytics import conditions
 from auditlake.functions.times import DAY, HOUR, MONTH, WEEK, bin_start, recent, utc
 from auditlake.operators.dedupe import top_rows
 from auditlake.operators.geo import with_location
+from auditlake.storage.folders import materialize
 
 
 def volume_by_vendor(
@@ -139,26 +140,39 @@ def actor_ip_distribution(
     limit: int = 100,
     time: str = "event_time",
 ) -> DataFrame:
-    """The users seen from the most source addresses, with those addresses."""
-    pairs = (
-        recent(events, as_of, lookback, time)
-        .where(conditions.seen_from_address("login_email"))
-        .groupBy(F.col("login_email").alias("user_email"), "source_ip")
-        .agg(F.count("*").alias("events"), F.min(time).alias("first"), F.max(time).alias("last"))
-    )
-    return (
+    """The users seen from the most source addresses, with those addresses.
+
+    Users are ranked on counts alone, and addresses are collected only for those who make the list.
+    """
+    pairs = materialize(user_addresses(recent(events, as_of, lookback, time), time))
+    ranking = [F.desc("distinct_ips"), F.desc("event_count"), "user_email"]
+    leaders = (
         pairs.groupBy("user_email")
         .agg(
             F.count("*").alias("distinct_ips"),
             F.sum("events").alias("event_count"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
-            F.sort_array(F.collect_list("source_ip")).alias("source_ips"),
         )
         .where(F.col("distinct_ips") > 1)
-        .orderBy(F.desc("distinct_ips"), F.desc("event_count"), "user_email")
+        .orderBy(*ranking)
         .limit(limit)
     )
+    return (
+        pairs.join(leaders, "user_email")
+        .groupBy(*leaders.columns)
+        .agg(F.sort_array(F.collect_list("source_ip")).alias("source_ips"))
+        .orderBy(*ranking)
+    )
+
+
+def user_addresses(events: DataFrame, time: str = "event_time") -> DataFrame:
+    """The number of `events`, and the `first` and `last` one, per `user_email` and `source_ip`."""
+    return (
+        events.where(conditions.seen_from_address("login_email"))
+        .groupBy(F.col("login_email").alias("user_email"), "source_ip")
+        .agg(F.count("*").alias("events"), F.min(time).alias("first"), F.max(time).alias("last"))
+    )
 
 
 def cross_vendor_cohorts(

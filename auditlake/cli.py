@@ -76,12 +76,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = (*get_args(option.annotation), option.annotation)[0]
+    flag = "--" + option.name.replace("_", "-")
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
     if kind not in _READERS:
         return
     several, required = get_origin(option.annotation) is Sequence, option.default is option.empty
     shown = ", ".join(map(str, option.default)) if several else option.default
     command.add_argument(
-        "--" + option.name.replace("_", "-"),
+        flag,
         type=_READERS[kind],
         nargs="+" if several else None,
         default=option.default,

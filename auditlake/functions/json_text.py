@@ -101,8 +101,11 @@ def on_one_line(text: Column | str) -> Column:
 
 def _cut(text: Column | str, pattern: str, counted: Column) -> Column:
     """All captures of `pattern`, or `counted` if an empty one signals too deep a value."""
-    captures = F.regexp_extract_all(text, F.lit(pattern))
-    return _let(captures, lambda parts: F.when(F.array_contains(parts, ""), counted).otherwise(parts))
+
+    def checked(parts: Column) -> Column:
+        return F.when(F.array_contains(parts, ""), counted).otherwise(parts)
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern)), checked)
 
 
 def _counted_items(text: Column | str) -> Column:
@@ -133,7 +136,7 @@ def _counted_items(text: Column | str) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Passing a value through a one-element array has it computed once, however often it is used."""
+    """A value that passes through a one-element array is computed once, however often used."""
     return F.transform(F.array(value), use)[0]
 
 

@@ -38,20 +38,16 @@ def bin_start(time: Column | str, width: timedelta) -> Column:
 
 
 def count_per_bin(
-    events: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    width: timedelta,
-    slide: timedelta | None = None,
+    events: DataFrame, keys: Sequence[str], name: str, width: timedelta, more: Sequence[Column] = ()
 ) -> DataFrame:
-    """The number of events, as `name`, per `bin_start` and `keys`. Works on streams too.
+    """The number of events, as `name`, and any `more` aggregates, per `bin_start` and `keys`.
 
-    Bins do not overlap unless `slide` says how often one starts. They are Spark's own windows, so
-    a stream with a watermark drops the state of those that it has passed.
+    Works on streams too. The bins are Spark's own windows, so a stream with a watermark drops the
+    state of those that it has passed.
     """
-    lengths = (f"{micros(length)} microseconds" for length in (width, slide or width))
-    counts = events.groupBy(F.window("event_time", *lengths), *keys).agg(F.count("*").alias(name))
-    return counts.select(F.col("window.start").alias("bin_start"), *keys, name)
+    window = F.window("event_time", f"{micros(width)} microseconds")
+    counts = events.groupBy(window, *keys).agg(F.count("*").alias(name), *more)
+    return counts.select(F.col("window.start").alias("bin_start"), *counts.columns[1:])
 
 
 def from_unix_nanos(nanos: Column) -> Column:

@@ -1,17 +1,23 @@
 """The standard table: one row per event, its fields in columns beside the raw payload.
 
 Reports can read the message table directly, but then each one parses and deduplicates all of it.
-On this table they open only the feeds, dates and columns that they need.
+On this table they open only the feeds, dates and columns that they need. The table records which
+files of the message table it holds, so that readers can merge in the rest and are never stale.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize
+from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize, usable
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_rows
 from auditlake.session import concurrently, configure
 from auditlake.sinks.quarantine import quarantine
-from auditlake.sources.messages import message_events, message_units
-from auditlake.storage.folders import Folder
+from auditlake.sources.messages import message_units, sliced_by_arrival
+from auditlake.sources.tables import read_table
+from auditlake.storage.folders import Folder, temporary
 from auditlake.storage.tables import BatchTable
 
 _SCHEMA = (
@@ -19,22 +25,47 @@ _SCHEMA = (
     + "".join(f"{name} string, " for name in STANDARD_FIELDS)
     + "raw string, event_date date"
 )
+_FILE = "path string, length bigint, modificationTime timestamp"
+
+
+def flatten_new_files(
+    spark: SparkSession, data_dir: str, root: str, cuts: Sequence[datetime] = ()
+) -> None:
+    """Upsert the files of the message table that `root` lacks, in slices by publish time.
+
+    They are recorded only after the last slice, so an interrupted load counts as not done.
+    """
+    with temporary(_unflattened(spark, data_dir, root)) as files:
+        if paths := [file.path for file in files.collect()]:
+            messages = read_table(spark, data_dir, "bus_messages", files=paths)
+            for part in sliced_by_arrival(messages, cuts):
+                flatten_messages(part, root)
+            files.write.mode("append").parquet(f"{root}/flattened_files")
+
+
+def unflattened_messages(spark: SparkSession, data_dir: str, root: str) -> DataFrame | None:
+    """The messages in files that have appeared or changed since they were flattened, if any."""
+    paths = [file.path for file in _unflattened(spark, data_dir, root).collect()]
+    return read_table(spark, data_dir, "bus_messages", files=paths) if paths else None
 
 
 def flatten_messages(messages: DataFrame, root: str) -> None:
     """Upsert messages into the standard table under `root`, and quarantine the unusable ones.
 
-    Loading at once, in slices of any order or twice gives the same table.
+    Loading at once, in slices of any order or twice gives the same table. One parse decides for
+    each message whether it is a copy of an event or goes to the quarantine, so none is lost.
     """
     spark = messages.sparkSession
     table = _table(spark, root)
-    events = message_events(messages, FEEDS, [*STANDARD_FIELDS, "raw"])
-    # Checking ids and times in a pass of its own costs less than storing all payloads in between.
-    concurrently(
-        spark,
-        lambda: table.merge_first_copies(events.withColumn("event_date", F.to_date("event_time"))),
-        lambda: quarantine(normalize(message_units(messages), FEEDS), f"{root}/quarantine"),
-    )
+    units = normalize(message_units(messages), FEEDS, STANDARD_FIELDS)
+    unusable = F.when(F.col("reason").isNotNull(), F.col("source_id"))
+    firsts = first_rows(units.withColumn("unusable", unusable), [*EVENT_KEY, "unusable"], ARRIVAL)
+    with temporary(firsts.withColumn("event_date", F.to_date("event_time"))) as stored:
+        concurrently(
+            spark,
+            lambda: table.merge_first_copies(usable(stored).select(*table.schema.names)),
+            lambda: quarantine(stored, f"{root}/quarantine"),
+        )
 
 
 def standard_events(spark: SparkSession, root: str, view: str = "standard_events") -> DataFrame:
@@ -48,5 +79,14 @@ def is_flattened(spark: SparkSession, root: str) -> bool:
     return Folder(spark, f"{root}/standard_events").last_number("batch") >= 0
 
 
+def _unflattened(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    def existing(path: str) -> list[str]:
+        return [path] if Folder(spark, path).exists() else []
+
+    flattened = spark.read.schema(_FILE).parquet(*existing(f"{root}/flattened_files"))
+    present = spark.read.format("binaryFile").load(existing(f"{data_dir}/bus_messages.parquet"))
+    return present.select(*flattened.columns).subtract(flattened)
+
+
 def _table(spark: SparkSession, root: str) -> BatchTable:
     return BatchTable(spark, f"{root}/standard_events", _SCHEMA, ["vendor", "event_date"])

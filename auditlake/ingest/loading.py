@@ -1,13 +1,13 @@
 """Load whole feeds from their landing tables into the event store."""
 
 from collections.abc import Callable, Iterable
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, landed_units, resolve_feed, resolve_feeds, usable
-from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_copies
+from auditlake.operators.dedupe import EVENT_KEY, drop_preceded, drop_seen, first_copies
 from auditlake.operators.joins import narrowed
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
@@ -38,20 +38,18 @@ def load_feed(store: EventStore, feed: Feed | str, input_folder: str) -> Run:
         return forward_units(store, run, units)
 
 
-def forward_units(
-    store: EventStore,
-    run: Run,
-    units: DataFrame,
-    now: datetime | None = None,
-    drop: Callable[[DataFrame, DataFrame], DataFrame] = drop_seen,
-) -> Run:
+def forward_units(store: EventStore, run: Run, units: DataFrame, supersede: bool = False) -> Run:
     """Quarantine the bad normalized units, and commit the first copies that the ledger lacks.
 
-    `units` is read several times, so it should be stored.
+    With `supersede`, a copy that arrived before the stored one takes its place. An event moves the
+    watermark no further than to its own arrival, so one dated in the future cannot blind the next
+    tick. `units` is read several times, so it should be stored.
     """
     quarantine(units, store.quarantine_path(run.vendor))
-    copies = usable(units)
-    return store.commit(run, unseen_events(copies, store.ledger(run.vendor), drop), copies, now)
+    copies, drop = usable(units), drop_preceded if supersede else drop_seen
+    events = unseen_events(copies, store.ledger(run.vendor), drop)
+    reached = F.least("event_time", "ingest_time")
+    return store.commit(run, events, copies, reached, supersede=supersede)
 
 
 def unseen_events(

@@ -2,28 +2,38 @@
 
 A tick starts a little before the watermark, or at the first-run lookback without one. The ledger
 removes what the overlap brings back. A run that fails commits nothing, so the next repeats it.
+
+A tick also commits how far it has parsed the landed pages, together with the few parsed rows that
+a later window can still reach. The next one reads only newer pages and that backlog, so its cost
+follows the new input and not the history.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, in_window, landed_units, normalize, resolve_feed, usable
-from auditlake.functions.times import utc
-from auditlake.ingest.loading import forward_units, unseen_events
+from auditlake.functions.times import from_micros, utc
+from auditlake.ingest.attachments import inline_attachments
+from auditlake.ingest.loading import unseen_events
 from auditlake.ingest.state import DEFAULT_LOOKBACK, OVERLAP
 from auditlake.operators.dedupe import ARRIVAL, union_feeds
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import chats, log_files
-from auditlake.storage.event_store import EventStore, Run
+from auditlake.storage.event_store import CarryOver, EventStore, Run
 from auditlake.storage.folders import materialize, temporary
 from auditlake.storage.tables import append_missing
 from auditlake.vocabulary import CHATS, LOGS
 
+# Pages are parsed again while they are this close to the newest one, since parallel fetches land
+# out of order. A page that lands later still is left to a backfill.
+LANDING_DELAY = timedelta(minutes=15)
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,6 +47,7 @@ def tick(
     copies: DataFrame,
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    carry_over: CarryOver | None = None,
 ) -> Run:
     """Forward the unseen events among `copies` that lie in the feed's next window.
 
@@ -45,7 +56,8 @@ def tick(
     feed = resolve_feed(feed)
     with store.running(feed.key, "tick", as_of) as run:
         seen = in_window(copies, [feed], window_start(run, lookback), as_of)
-        return store.commit(run, unseen_events(seen, store.ledger(feed.key)), seen)
+        events = unseen_events(seen, store.ledger(feed.key))
+        return store.commit(run, events, seen, carry_over=carry_over)
 
 
 def tick_landed(
@@ -59,39 +71,55 @@ def tick_landed(
     """Tick a feed at each time of `schedule`, on what had landed in `input_folder` by then.
 
     The input is parsed and quarantined once. Any old page could hold an event dated inside the
-    window, so all are read unless `landed_since` rules some out. A failed tick does not end the
-    schedule, since the next one starts from the same state; only a last tick's failure is raised.
+    window, so a store's first tick reads all, unless `landed_since` rules some out.
     """
-    feed = resolve_feed(feed)
-    *earlier, last = sorted(map(utc, schedule))
+    feed, schedule = resolve_feed(feed), sorted(map(utc, schedule))
+    # Content that waits for its listing can come to count at any later time.
+    can_settle = not feed.landing.listing
 
     def tick_at(copies: DataFrame, as_of: datetime) -> Run:
-        return tick(store, feed, copies.where(F.col("ingest_time") <= as_of), as_of, lookback)
-
-    def attempt(copies: DataFrame, as_of: datetime) -> Run:
-        try:
-            return tick_at(copies, as_of)
-        except Exception as error:
-            _log.warning("the %s tick at %s failed: %s", feed.key, as_of, error)
-            return store.state(feed.key)
+        is_settling = can_settle and as_of == schedule[-1]
+        carry_over = _carrying(copies, "event_time") if is_settling else None
+        arrived = copies.where(F.col("ingest_time") <= as_of)
+        return tick(store, feed, arrived, as_of, lookback, carry_over)
 
     # No tick can leave the watermark below this, so older payloads need not be kept.
-    lowest = store.state(feed.key).watermark or min([*earlier, last]) - lookback
+    lowest = store.state(feed.key).watermark or schedule[0] - lookback
     in_reach = F.col("event_time") >= (lowest - OVERLAP).replace(microsecond=0)
     landed = landed_units(store.spark, input_folder, feed)
+    landed = store.unsettled(feed.key, landed) if can_settle else landed
     landed = landed.where(F.col("reason").isNotNull() | in_reach)
     if landed_since:
         landed = landed.where(F.col("ingest_time") >= utc(landed_since))
     with temporary(landed) as units:
-        copies = usable(units)
         runs, _ = concurrently(
             store.spark,
-            lambda: [*(attempt(copies, as_of) for as_of in earlier), tick_at(copies, last)],
+            lambda: on_schedule(store, feed.key, schedule, partial(tick_at, usable(units))),
             lambda: quarantine(units, store.quarantine_path(feed.key)),
         )
     return runs
 
 
+def on_schedule(
+    store: EventStore, vendor: str, schedule: Sequence[datetime], step: Callable[[datetime], object]
+) -> list[Run]:
+    """Run a feed's `step` at each time of `schedule`, and return the runs that this makes.
+
+    A failure does not end the schedule, since the next step starts from the same state; only a
+    last step's failure is raised.
+    """
+    runs, times = [], sorted(map(utc, schedule))
+    for as_of in times:
+        try:
+            step(as_of)
+        except Exception as error:
+            if as_of == times[-1]:
+                raise
+            _log.warning("the %s tick at %s failed: %s", vendor, as_of, error)
+        runs.append(store.state(vendor))
+    return runs
+
+
 def backfill(
     store: EventStore, feed: Feed | str, copies: DataFrame, since: datetime, as_of: datetime
 ) -> Run:
@@ -114,15 +142,18 @@ def sync_chats(
     transcripts: DataFrame,
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    attachments: DataFrame | None = None,
 ) -> DataFrame:
     """Forward the unseen messages, however old, of the chats updated in the next window.
 
     Returns the forwarded messages with their `chat_id` and whether they date from `before_window`.
-    Chats without a good transcript are added to `{root}/skipped_chats`.
+    Chats without a good transcript are added to `{root}/skipped_chats`. Given the downloaded
+    `attachments`, each message carries its files.
     """
     with store.running(CHATS, "tick", as_of) as run:
         start = window_start(run, lookback)
-        updated = materialize(chats.updated_chats(pages, start, as_of))
+        listed = materialize(store.unsettled(CHATS, chats.listings(pages).dropna()))
+        updated = chats.updated_between(listed, start, as_of)
         messages = chats.message_units(chats.latest_transcripts(transcripts, updated))
         skipped = chats.skipped_chats(updated, transcripts).withColumn("run", F.lit(run.run))
         units, _ = concurrently(
@@ -130,7 +161,7 @@ def sync_chats(
             lambda: materialize(normalize(messages, [CHATS])),
             lambda: append_missing(skipped, f"{store.root.path}/skipped_chats", ["run", "chat_id"]),
         )
-        forward_units(store, run, units, now=as_of)
+        _commit_content(store, run, units, _carrying(listed, "updated_at"), attachments)
     forwarded = _forwarded_copies(store, run, units).where("forwarded")
     before_window = (F.col("event_time") < start).alias("before_window")
     return forwarded.select("event_id", "chat_id", "event_time", before_window)
@@ -151,11 +182,11 @@ def sync_logs(
     """
     with store.running(LOGS, "tick", as_of) as run:
         start = window_start(run, lookback)
-        files = materialize(
-            log_files.select_files(log_files.manifest(pages), start, as_of, category)
-        )
+        entries = store.unsettled(LOGS, log_files.manifest_entries(pages))
+        entries = materialize(log_files.first_entries(entries))
+        files = log_files.select_files(log_files.as_manifest(entries), start, as_of, category)
         units = materialize(normalize(log_files.record_units(lines, files), [LOGS]))
-        forward_units(store, run, units, now=as_of)
+        _commit_content(store, run, units, _carrying(entries, "end_time"))
     lines_seen = _forwarded_copies(store, run, units).select("source_id", "position", "forwarded")
     counts = (
         lines_seen.distinct()
@@ -168,6 +199,38 @@ def sync_logs(
     return files.drop("list_entry", "fetched_at").join(counts, "file_id", "left").fillna(0)
 
 
+def _commit_content(
+    store: EventStore,
+    run: Run,
+    units: DataFrame,
+    carry_over: CarryOver,
+    attachments: DataFrame | None = None,
+) -> Run:
+    """Commit the unseen events among stored units of any age, up to a watermark of now."""
+    quarantine(units, store.quarantine_path(run.vendor))
+    copies = usable(units)
+    events = unseen_events(copies, store.ledger(run.vendor))
+    if attachments is not None:
+        events = inline_attachments(materialize(events), attachments)
+    reached = F.least("event_time", F.lit(run.run_time))
+    return store.commit(run, events, copies, reached, carry_over)
+
+
+def _carrying(parsed: DataFrame, time: str) -> CarryOver:
+    """Settle stored, `parsed` input, keeping the rows whose `time` a later window can include."""
+
+    def carry_over(run: Run) -> tuple[datetime, DataFrame] | None:
+        arrival = F.col("ingest_time")
+        (newest,) = parsed.where(arrival <= run.run_time).agg(F.unix_micros(F.max(arrival))).first()
+        if newest is None or run.watermark is None:
+            return None
+        through = max(filter(None, (from_micros(newest) - LANDING_DELAY, run.landed_through)))
+        is_passed = F.col(time) < (run.watermark - OVERLAP).replace(microsecond=0)
+        return through, parsed.where((arrival <= through) & ~is_passed.eqNullSafe(True))
+
+    return carry_over
+
+
 def _forwarded_copies(store: EventStore, run: Run, units: DataFrame) -> DataFrame:
     """The usable units, with `forwarded` true for those that `run` committed."""
     copy = ["event_id", *ARRIVAL]

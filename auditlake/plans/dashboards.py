@@ -10,7 +10,7 @@ from auditlake.functions.times import WEEK, utc
 from auditlake.plans.inputs import AS_OF, HISTORY_START, read_events
 from auditlake.sources.messages import message_copies
 from auditlake.sources.tables import read_table
-from auditlake.storage.folders import materialize, new_folder, write_table
+from auditlake.storage.folders import Folder, materialize, new_folder
 from auditlake.vocabulary import ACTIVITY, AUDIT_FEEDS, POLLED_FEEDS
 
 FAILURE_FIELDS = ("event_type", "login_email", "source_ip")
@@ -22,9 +22,13 @@ def volume_by_vendor(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
 
 
 def volume_by_arrival(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Events per feed and hour of arrival over the last seven days: the load on the collector."""
-    events = read_events(spark, data_dir, POLLED_FEEDS)
-    return reports.volume_by_vendor(events, as_of, time="ingest_time")
+    """Messages per feed and hour of arrival over the last seven days: the load on the collector.
+
+    Redeliveries and unusable messages count too, and no payload is read.
+    """
+    messages = read_table(spark, data_dir, "bus_messages")
+    volume = reports.volume_by_vendor(messages, as_of, time="publish_time")
+    return volume.withColumnRenamed("event_count", "message_count")
 
 
 def failed_auth(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -96,12 +100,19 @@ def latest_events(spark: SparkSession, data_dir: str, *, limit: int = 10) -> Dat
     return reports.latest_events(read_events(spark, data_dir, POLLED_FEEDS, ["event_type"]), limit)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store a sketch of users per feed and day, and estimate daily and weekly users from them."""
-    out = out or new_folder(spark, "active-users")
+def approx_active_users(
+    spark: SparkSession, data_dir: str, *, since: datetime | None = None, out: str | None = None
+) -> DataFrame:
+    """Store a sketch of users per feed and day, and estimate daily and weekly users from them.
+
+    A rerun adds to the sketches in `out`, so it need only read the messages published `since` the
+    last one. Overlap does no harm.
+    """
+    path = f"{out or new_folder(spark, 'active-users')}/sketches"
     copies = message_copies(read_table(spark, data_dir, "bus_messages"), POLLED_FEEDS, ["user_id"])
-    sketches = write_table(active_users.daily_sketches(copies), f"{out}/sketches")
-    return active_users.active_users(sketches)
+    copies = copies.where(F.col("ingest_time") >= utc(since)) if since else copies
+    active_users.daily_sketches(copies).write.mode("append").parquet(path)
+    return active_users.active_users(spark.read.parquet(path))
 
 
 def volume_forecast(
@@ -112,9 +123,17 @@ def volume_forecast(
     trained_until: datetime = AS_OF - WEEK,
     out: str | None = None,
 ) -> DataFrame:
-    """Store a model of each feed's hourly volume, and forecast a week beside the true counts."""
+    """Store a model of each feed's hourly volume, and forecast a week beside the true counts.
+
+    A model that `out` already holds for the same training period is used again.
+    """
     out, cut = out or new_folder(spark, "forecast"), utc(trained_until)
     events = read_events(spark, data_dir, POLLED_FEEDS)
     series = materialize(forecast.hourly_series(events, POLLED_FEEDS, utc(start), cut + WEEK))
-    model = write_table(forecast.fit(series.where(F.col("hour") < cut)), f"{out}/model")
+    models, period = Folder(spark, f"{out}/models"), f"{utc(start):%Y%m%dT%H%M}-{cut:%Y%m%dT%H%M}"
+    if not (models / period).exists():
+        with models.publishing(period) as staged:
+            model = forecast.fit(series.where(F.col("hour") < cut))
+            model.write.mode("append").parquet(staged.path)
+    model = spark.read.parquet((models / period).path)
     return forecast.predict(model, series.where(F.col("hour") >= cut))

@@ -1,7 +1,7 @@
 """Security detections over the delivered events and telemetry."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,10 @@ def failed_login_bursts(
 def sliding_login_bursts(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, threshold: int = 5
 ) -> DataFrame:
-    """Failed-login bursts in five-minute bins that start every minute, so none is cut in two."""
+    """Bursts of failed logins within any five minutes of the last six hours, one row each."""
     fields = ["event_type", "user_email"]
     events = read_events(spark, data_dir, AUDIT_FEEDS, fields, conditions.failed_login())
-    lately = recent(events, as_of, 6 * HOUR)
-    return access.failed_login_bursts(lately, threshold, slide=timedelta(minutes=1))
+    return access.sliding_login_bursts(recent(events, as_of, 6 * HOUR), threshold)
 
 
 def sso_allowlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:

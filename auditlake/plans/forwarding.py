@@ -1,17 +1,27 @@
 """Jobs that pass events on: to an archive, to the message table, or to an HTTP collector."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds import FEEDS, landed_units, usable
+from auditlake.ingest.attachments import inline_attachments
 from auditlake.operators.dedupe import first_copies
 from auditlake.plans.inputs import read_events
 from auditlake.session import concurrently
 from auditlake.sinks import envelopes
-from auditlake.sinks.archive import archive_events, archived_events
-from auditlake.sinks.delivery import FileReceiver, Receiver, Sender, deliver, deliver_or_park
+from auditlake.sinks.archive import archive_events, archived_events, arrival_span
+from auditlake.sinks.delivery import (
+    FileReceiver,
+    FileSender,
+    Receiver,
+    Sender,
+    deliver,
+    deliver_or_park,
+)
 from auditlake.sinks.message_table import append_messages, routing_columns, to_messages
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import chats
@@ -34,7 +44,7 @@ def forward_audit_feed(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 def forward_chat_messages(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, attachments: bool = False, out: str | None = None
 ) -> DataFrame:
     """Archive each message of the listed chats once, and return the archive.
 
@@ -45,7 +55,7 @@ def forward_chat_messages(
     skipped = chats.skipped_chats(listed, read_table(spark, data_dir, "chat_transcripts"))
     archived, _ = concurrently(
         spark,
-        lambda: _archive(spark, data_dir, CHATS, out, ["role"], origin=["chat_id"]),
+        lambda: _archive(spark, data_dir, CHATS, out, ["role"], ["chat_id"], attachments),
         lambda: append_missing(skipped, f"{out}/skipped_chats", ["chat_id", "status"]),
     )
     return archived
@@ -76,10 +86,10 @@ def publish_audit_messages(
 
 
 def publish_chat_messages(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, attachments: bool = False, out: str | None = None
 ) -> DataFrame:
     """Publish messages of listed chats to a message table, and return their routing attributes."""
-    return _publish(spark, data_dir, CHATS, out)
+    return _publish(spark, data_dir, CHATS, out, attachments)
 
 
 def publish_log_messages(
@@ -102,7 +112,7 @@ def deliver_http_batches(
     Without a `send` of the caller's, the batches become files under `{out}/outbox`.
     """
     out = out or new_folder(spark, "delivery")
-    send = send or FileReceiver(Folder(spark, f"{out}/outbox").uri).send
+    send = send or FileSender(Folder(spark, f"{out}/outbox").uri)
     batches = envelopes.pack_batches(_outgoing_events(spark, data_dir))
     delivered = deliver(batches, send, f"{out}/receipts").select("*", F.inline("events"))
     return delivered.select(
@@ -113,7 +123,7 @@ def deliver_http_batches(
 def deliver_hourly_batches(
     spark: SparkSession, data_dir: str, *, receiver: Receiver | None = None, out: str | None = None
 ) -> DataFrame:
-    """Offer all events by feed and hour, park what is refused five times, and return the receipts.
+    """Offer all events by feed and hour, park what fails five times, and return the receipts.
 
     Without a `receiver` of the caller's, the batches become files under `{out}/outbox`.
     """
@@ -134,35 +144,51 @@ def _archive(
     out: str | None,
     fields: Sequence[str],
     origin: Sequence[str] = (),
+    attachments: bool = False,
 ) -> DataFrame:
+    """Archive a feed, and read back those hours of the archive in which its input arrived."""
     out = out or new_folder(spark, "archive")
     root, indexed = f"{out}/archive", [*origin, *fields]
-    _pass_on(
+    _, hours = _pass_on(
         landed_units(spark, data_dir, vendor, fields),
-        lambda copies: archive_events(copies, root, vendor, indexed),
+        [lambda copies: archive_events(copies, root, vendor, indexed), arrival_span],
         f"{out}/quarantine/{vendor}",
+        read_table(spark, data_dir, "chat_files") if attachments else None,
     )
-    archived = archived_events(spark, root, vendor)
+    archived = archived_events(spark, root, vendor, *hours)
     return archived.select("event_id", "event_time", *indexed, "archive_hour", "payload")
 
 
-def _publish(spark: SparkSession, data_dir: str, vendor: str, out: str | None) -> DataFrame:
+def _publish(
+    spark: SparkSession, data_dir: str, vendor: str, out: str | None, attachments: bool = False
+) -> DataFrame:
     out = out or new_folder(spark, "messages")
     path = f"{out}/bus_messages.parquet"
-    table = _pass_on(
+    (table,) = _pass_on(
         landed_units(spark, data_dir, vendor, ["attributes"]),
-        lambda copies: append_messages(to_messages(first_copies(copies)), path),
+        [lambda copies: append_messages(to_messages(first_copies(copies)), path)],
         f"{out}/quarantine/{vendor}",
+        read_table(spark, data_dir, "chat_files") if attachments else None,
     )
     return routing_columns(table.where(F.col("vendor") == vendor), list(FEEDS[vendor].attributes))
 
 
-def _pass_on(units: DataFrame, write: Callable[[DataFrame], object], quarantine_path: str):
-    """Parse the units once; `write` the usable ones while the bad ones are quarantined."""
-    with temporary(units) as stored:
-        written, _ = concurrently(
-            units.sparkSession,
-            lambda: write(usable(stored)),
-            lambda: quarantine(stored, quarantine_path),
-        )
-    return written
+def _pass_on(
+    units: DataFrame,
+    uses: Sequence[Callable[[DataFrame], object]],
+    quarantine_path: str,
+    files: DataFrame | None,
+) -> list:
+    """Parse the units once, and use the usable ones while the bad ones are quarantined.
+
+    Attached `files` are inlined after deduplication, since they are big.
+    """
+    with ExitStack() as tables:
+        units = tables.enter_context(temporary(units))
+        copies = usable(units)
+        if files is not None:
+            messages = tables.enter_context(temporary(first_copies(copies)))
+            copies = tables.enter_context(temporary(inline_attachments(messages, files)))
+        actions = (partial(use, copies) for use in uses)
+        set_aside = partial(quarantine, units, quarantine_path)
+        return concurrently(units.sparkSession, *actions, set_aside)[:-1]

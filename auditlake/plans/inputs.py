@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from auditlake.feeds import normalize, with_feed_fields
 from auditlake.functions.times import utc
-from auditlake.ingest.flatten import is_flattened, standard_events
-from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
+from auditlake.ingest.flatten import is_flattened, standard_events, unflattened_messages
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_copies
 from auditlake.sources.agent_records import agent_records
-from auditlake.sources.messages import message_events
+from auditlake.sources.messages import message_copies, message_events
 from auditlake.sources.pages import page_units
 from auditlake.sources.tables import read_table
 from auditlake.vocabulary import AUDIT_FEEDS
@@ -40,8 +40,8 @@ def read_events(
 ) -> DataFrame:
     """The distinct delivered events of `feeds` that satisfy `where`, with `fields`.
 
-    They come from the standard table if the messages have been flattened into `data_dir`.
-    Otherwise the message table is parsed, for those fields only, and deduplicated.
+    The message table is parsed, for those fields only, and deduplicated. Whatever part of it has
+    been flattened into `data_dir` is read from the standard table instead, with the same result.
     """
     if not is_flattened(spark, data_dir):
         return message_events(read_table(spark, data_dir, "bus_messages"), feeds, fields, where)
@@ -49,6 +49,9 @@ def read_events(
     if unstored := [name for name in fields if name not in events.columns]:
         events = with_feed_fields(events, feeds, unstored)
     events = events.select(*EVENT_KEY, "event_time", "event_date", *ARRIVAL, *fields)
+    if (newer := unflattened_messages(spark, data_dir, data_dir)) is not None:
+        copies = message_copies(newer, feeds, fields)
+        return first_copies(events.drop("event_date").unionByName(copies), where)
     return events if where is None else events.where(where)
 
 

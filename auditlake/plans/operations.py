@@ -1,26 +1,36 @@
 """Commands for a running installation. Their folder is a landing folder, a store or an archive.
 
 The live commands handle what has landed and end, or with `every`, such as "5 minutes", keep going.
+With `max_bytes` they work off a backlog in micro-batches of about that size.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.analytics import conditions
+from auditlake.feeds import with_feed_fields
+from auditlake.ingest.log_folders import load_log_folder
+from auditlake.ingest.restore import restore_feeds
 from auditlake.ingest.state import prune_store
-from auditlake.operators.dedupe import union_feeds
+from auditlake.operators.dedupe import EVENT_KEY, union_feeds
+from auditlake.operators.joins import lookup
+from auditlake.session import concurrently
 from auditlake.sinks.governance import DEFAULT_RETENTION_DAYS
+from auditlake.sinks.retention import LastingStores
 from auditlake.sources.agent_records import agent_records
 from auditlake.sources.archive import archive_lines, archive_table
 from auditlake.sources.messages import message_copies
+from auditlake.sources.tables import read_table
 from auditlake.storage.event_store import EventStore
 from auditlake.streaming import alerts
 from auditlake.streaming.dedupe import Deduplicator
 from auditlake.streaming.ingest import start_ingest
 from auditlake.streaming.runtime import await_all, read_landing
+from auditlake.streaming.screen import Screen
 from auditlake.streaming.telemetry import TelemetryCollector
 from auditlake.vocabulary import AUDIT_FEEDS, CHATS, POLLED_FEEDS
 
@@ -32,17 +42,24 @@ def live_ingest(
     out: str,
     feeds: Sequence[str] = POLLED_FEEDS,
     every: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream feeds from a landing folder into the store `out`, and return its run history."""
-    await_all(start_ingest(spark, feeds, landing, out, every).values())
+    await_all(start_ingest(spark, feeds, landing, out, every, max_bytes).values())
     return run_history(spark, out)
 
 
 def live_telemetry(
-    spark: SparkSession, landing: str, *, out: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    *,
+    out: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Stream pushed telemetry from a landing folder into tables, and return their sizes."""
-    collector = TelemetryCollector(read_landing(spark, landing, "otlp_exports"), out)
+    pushes = read_landing(spark, landing, "otlp_exports", max_bytes=max_bytes)
+    collector = TelemetryCollector(pushes, out)
     await_all(collector.start(every))
     return _sizes([collector.logs, collector.metrics, collector.quarantine])
 
@@ -54,10 +71,12 @@ def live_alerts(
     out: str,
     every: str | None = None,
     lateness: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Run all standing rules on one deduplicated stream, and return the sizes of their tables.
 
-    A `lateness` such as "14 days" bounds all state; without it, late events always count.
+    A `lateness` such as "14 days" bounds all state; without it, late events always count. The rows
+    that it excludes are stored, and counted here as `excluded_` tables.
     """
     fields = ["event_type", "user_email", "user_id", "actor_api_key_id", "role"]
     watched = (
@@ -66,21 +85,32 @@ def live_alerts(
         | conditions.chat_prompt()
         | conditions.followup_action()
     )
-    messages = read_landing(spark, landing, "bus_messages")
-    records = agent_records(read_landing(spark, landing, "agent_events"))
-    copies = message_copies(messages, [*AUDIT_FEEDS, CHATS], fields)
-    dedupe = Deduplicator(copies, out, watched, horizon=lateness)
+    read = partial(read_landing, spark, landing, max_bytes=max_bytes)
+    records = agent_records(read("agent_events"))
+    copies = message_copies(read("bus_messages"), [*AUDIT_FEEDS, CHATS], fields)
+    if lateness is None:
+        dedupe = Deduplicator(copies, out, watched)
+        events, screens, upstream = dedupe.events, [], [dedupe]
+    else:
+        arrivals = Screen(copies, out, "arrivals", lateness, time="ingest_time")
+        dedupe = Deduplicator(arrivals, out, watched)
+        events = Screen(dedupe.events.read_stream(), out, "watched_events", lateness)
+        calls = Screen(records, out, "records", lateness, arrival="received_at")
+        screens, upstream = [arrivals, events, calls], [arrivals, dedupe, events, calls]
+        records = calls.read_stream()
     rules = [
-        alerts.api_heartbeat(dedupe.events, out, lateness),
-        alerts.failed_login_alerts(dedupe.events, out, lateness),
-        alerts.chat_spike_alerts(dedupe.events, out, lateness),
-        alerts.costly_call_alerts(records, dedupe.events, out, lateness),
+        alerts.api_heartbeat(events, out),
+        alerts.failed_login_alerts(events, out),
+        alerts.chat_spike_alerts(events, out),
+        alerts.costly_call_alerts(records, events, out),
     ]
-    upstream = dedupe.start(every)
-    if every is None:
-        upstream.awaitTermination()
-    await_all([upstream, *(rule.start(every) for rule in rules)])
-    return _sizes(rules)
+    queries = []
+    for step in upstream:
+        queries.append(step.start(every))
+        if every is None:
+            queries[-1].awaitTermination()
+    await_all([*queries, *(rule.start(every) for rule in rules)])
+    return _sizes(rules, screens)
 
 
 def run_history(spark: SparkSession, store: str) -> DataFrame:
@@ -107,6 +137,85 @@ def prune_ledgers(
     return handle.runs([prune_store(handle, feed, retention_days) for feed in feeds])
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the small files that a store's runs have left, and count its files before and after.
+
+    Run it daily. `obsolete_files` then lists what was replaced.
+    """
+    handle = EventStore(spark, store)
+
+    def files(vendor: str) -> int:
+        return len(handle.files(vendor)) + len(handle.ledger(vendor).inputFiles())
+
+    def compact(vendor: str) -> tuple[str, int, int]:
+        before = files(vendor)
+        handle.compact(vendor)
+        return vendor, before, files(vendor)
+
+    counts = concurrently(spark, *(partial(compact, vendor) for vendor in handle.vendors()))
+    return spark.createDataFrame(counts, "vendor string, files_before bigint, files_after bigint")
+
+
+def obsolete_files(spark: SparkSession, store: str) -> DataFrame:
+    """The paths in a store that nothing reads any more, for its owner to remove."""
+    handle = EventStore(spark, store)
+    paths = [(path,) for vendor in handle.vendors() for path in handle.obsolete_paths(vendor)]
+    return spark.createDataFrame(paths, "path string")
+
+
+def expired_days(
+    spark: SparkSession,
+    tables: str,
+    *,
+    as_of: datetime,
+    archive: str | None = None,
+    messages: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """The days of the named stores that are past the retention in `feed_state`. Changes nothing."""
+    stores = LastingStores(spark, archive, messages, store)
+    return stores.expired_days(read_table(spark, tables, "feed_state"), as_of)
+
+
+def expire_stores(
+    spark: SparkSession,
+    tables: str,
+    *,
+    as_of: datetime,
+    archive: str | None = None,
+    messages: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Drop expired events from the event store, and list the paths to remove in all stores."""
+    stores = LastingStores(spark, archive, messages, store)
+    paths = stores.expire(read_table(spark, tables, "feed_state"), as_of)
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
+def restore_store(
+    spark: SparkSession, archive: str, *, out: str, feeds: Sequence[str] = POLLED_FEEDS
+) -> DataFrame:
+    """Rebuild events, ledgers and watermarks from an archive, and return the restored events."""
+    store = EventStore(spark, out)
+    copies = restore_feeds(store, archive, feeds)
+    events = store.forwarded().join(copies, list(EVENT_KEY))
+    watermarks = store.runs(map(store.state, feeds)).select("vendor", "watermark")
+    return lookup(with_feed_fields(events, feeds, ["event_type"]), watermarks, ["vendor"]).select(
+        *(*EVENT_KEY, "event_time", "event_type"),
+        F.col("ingest_time").alias("archive_hour"),
+        F.col("raw").alias("payload"),
+        *("copies", "watermark"),
+    )
+
+
+def ingest_log_files(spark: SparkSession, files: str, *, tables: str, out: str) -> DataFrame:
+    """Load a folder of JSONL log files into a store, and tell what became of every line.
+
+    `tables` is the folder with the table `api_pages`, whose manifest lists the files.
+    """
+    return load_log_folder(EventStore(spark, out), files, read_table(spark, tables, "api_pages"))
+
+
 def scan_archive(
     spark: SparkSession,
     archive: str,
@@ -119,9 +228,9 @@ def scan_archive(
     return archive_table(archive_lines(spark, archive, feeds, start, end))
 
 
-def _sizes(tables: Sequence) -> DataFrame:
-    sizes = (
-        table.read().agg(F.lit(table.name).alias("table"), F.count("*").alias("rows"))
-        for table in tables
-    )
+def _sizes(tables: Sequence, screens: Sequence[Screen] = ()) -> DataFrame:
+    named = {table.name: table.read() for table in tables}
+    named |= {f"excluded_{screen.name}": screen.set_aside() for screen in screens}
+    count = F.count("*").alias("rows")
+    sizes = (rows.agg(F.lit(name).alias("table"), count) for name, rows in named.items())
     return union_feeds(*sizes)

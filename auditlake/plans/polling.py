@@ -5,7 +5,7 @@ says so, and those tables are never changed; after that the store's own state co
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,23 @@ from auditlake.feeds import Feed, in_window, landed_units, table_landing, usable
 from auditlake.functions import json_fields as J
 from auditlake.functions.times import HOUR, utc
 from auditlake.ingest import state, ticks
+from auditlake.ingest.attachments import attachment_totals
 from auditlake.ingest.loading import load_feeds
 from auditlake.plans.inputs import LANDING_END, LANDING_START
 from auditlake.session import concurrently
+from auditlake.sinks.delivery import FileSender, Sender
 from auditlake.sinks.envelopes import product_name
+from auditlake.sinks.message_table import published_event_id
+from auditlake.sinks.targets import ArchiveSink, HttpSink, MessageSink
 from auditlake.sources.tables import read_table
-from auditlake.storage.event_store import EventStore, Run
-from auditlake.storage.folders import new_folder, temporary, write_table
+from auditlake.storage.event_store import EventStore, Run, Sink
+from auditlake.storage.folders import Folder, new_folder, temporary, write_table
 from auditlake.vocabulary import ACTIVITY, AUDIT, AUDIT_FEEDS, CHATS, LOGS, POLLED_FEEDS
 
 TICK_TIME = utc("2026-04-10 23:00")
 RESET_TIME = utc("2026-04-10 06:30")
 SCHEDULE = tuple(utc("2026-04-10 01:00") + 6 * HOUR * number for number in range(5))
+FORWARDING_SCHEDULE = (TICK_TIME - 12 * HOUR, TICK_TIME - 6 * HOUR, TICK_TIME)
 
 # An application's own event table, as an example of all that it takes to add a feed.
 APP_FEED = Feed(
@@ -55,10 +60,15 @@ def run_all_feeds(
     feeds: Sequence[str] = POLLED_FEEDS,
     out: str | None = None,
 ) -> DataFrame:
-    """Load everything that has landed for each feed into one events table, with a summary each."""
+    """Load everything that has landed for each feed into one events table, with a summary each.
+
+    The summary's `watermark` is the newest event's time. Later ticks resume from no later than that
+    event's arrival, in case it is dated in the future.
+    """
     out = out or new_folder(spark, "store")
     runs = EventStore(spark, out).runs(load_feeds(spark, feeds, data_dir, out))
-    return runs.select("vendor", "forwarded", "skipped_duplicate", "oldest_event", "watermark")
+    newest = F.greatest("newest_event", "watermark").alias("watermark")
+    return runs.select("vendor", "forwarded", "skipped_duplicate", "oldest_event", newest)
 
 
 def custom_feed(
@@ -89,7 +99,8 @@ def incremental_tick(
 ) -> DataFrame:
     """Run one tick of both audit feeds from the stored state, and return a summary of each.
 
-    With a long history in the landing table, `landed_since` keeps the scan to recent pages.
+    With a long history in the landing table, `landed_since` keeps a store's first tick to recent
+    pages. Later ticks read only new pages anyway.
     """
     store, settings = _resumed_store(spark, data_dir, AUDIT_FEEDS, out)
 
@@ -116,12 +127,16 @@ def scheduled_ticks(
 
 
 def incremental_chat_sync(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = TICK_TIME, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = TICK_TIME,
+    attachments: bool = False,
+    out: str | None = None,
 ) -> DataFrame:
     """Forward the unseen messages of the chats updated since the stored watermark."""
     store, settings = _resumed_store(spark, data_dir, [CHATS], out)
-    tables = (read_table(spark, data_dir, name) for name in ("api_pages", "chat_transcripts"))
-    return ticks.sync_chats(store, *tables, as_of, settings[CHATS].lookback)
+    return _sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments)
 
 
 def incremental_log_sync(
@@ -134,8 +149,56 @@ def incremental_log_sync(
 ) -> DataFrame:
     """Forward the unseen records of the log files that closed since the stored watermark."""
     store, settings = _resumed_store(spark, data_dir, [LOGS], out)
-    tables = (read_table(spark, data_dir, name) for name in ("api_pages", "log_lines"))
-    return ticks.sync_logs(store, *tables, as_of, settings[LOGS].lookback, category)
+    return _sync_logs(store, data_dir, as_of, settings[LOGS].lookback, category)
+
+
+def forward_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sink: str = "archive",
+    feeds: Sequence[str] = POLLED_FEEDS,
+    schedule: Sequence[datetime] = FORWARDING_SCHEDULE,
+    attachments: bool = False,
+    send: Sender | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Tick feeds from stored state into the sink archive, messages or http, and sum up each tick.
+
+    A tick commits only after the sink has accepted all its events. Each sink keeps its own state
+    under `out`. Without a `send` of the caller's, http batches become files under `{out}/outbox`.
+    """
+    out = out or new_folder(spark, "forwarder")
+    target = _sink(spark, sink, out, send)
+    store, settings = _resumed_store(spark, data_dir, feeds, f"{out}/state/{sink}", target)
+    syncs = {CHATS: partial(_sync_chats, attachments=attachments), LOGS: _sync_logs}
+
+    def forward(vendor: str) -> list[Run]:
+        lookback = settings[vendor].lookback
+        if vendor not in syncs:
+            return ticks.tick_landed(store, vendor, data_dir, schedule, lookback)
+        sync = partial(syncs[vendor], store, data_dir, lookback=lookback)
+        return ticks.on_schedule(store, vendor, schedule, sync)
+
+    runs = concurrently(spark, *(partial(forward, vendor) for vendor in feeds))
+    summaries = store.runs(run for of_feed in runs for run in of_feed)
+    return summaries.select("vendor", F.col("run_time").alias("tick_time"), "status", *_OUTCOME)
+
+
+def forward_chats_with_attachments(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = TICK_TIME, out: str | None = None
+) -> DataFrame:
+    """Publish the unseen chat messages with their files inlined, and return what was published."""
+    out = out or new_folder(spark, "forwarder")
+    target = _sink(spark, "messages", out)
+    store, settings = _resumed_store(spark, data_dir, [CHATS], f"{out}/state/messages", target)
+    sent = _sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments=True)
+    published = read_table(spark, out, "bus_messages").where(F.col("vendor") == CHATS)
+    payloads = published.select("vendor", published_event_id(), F.col("data").alias("raw"))
+    return attachment_totals(payloads.join(sent, "event_id")).select(
+        *("event_id", "event_time", "chat_id", "files_inlined", "files_failed", "inlined_bytes"),
+        F.col("raw").alias("payload"),
+    )
 
 
 def backfill_feed(
@@ -190,9 +253,44 @@ def prune_dedupe_state(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 def _resumed_store(
-    spark: SparkSession, data_dir: str, vendors: Sequence[str], out: str | None
+    spark: SparkSession,
+    data_dir: str,
+    vendors: Sequence[str],
+    out: str | None,
+    sink: Sink | None = None,
 ) -> tuple[EventStore, dict[str, state.FeedSettings]]:
-    store = EventStore(spark, out or new_folder(spark, "store"))
+    store = EventStore(spark, out or new_folder(spark, "store"), sink)
     settings = state.feed_settings(read_table(spark, data_dir, "feed_state"), vendors)
     state.adopt_state(store, settings, read_table(spark, data_dir, "forwarded_ids"))
     return store, settings
+
+
+def _sink(spark: SparkSession, name: str, out: str, send: Sender | None = None) -> Sink:
+    sinks = {
+        "archive": ArchiveSink(f"{out}/archive"),
+        "messages": MessageSink(f"{out}/bus_messages.parquet"),
+        "http": HttpSink(send or FileSender(Folder(spark, f"{out}/outbox").uri)),
+    }
+    if name not in sinks:
+        raise ValueError(f"unknown sink {name!r}; the sinks are {', '.join(sinks)}")
+    return sinks[name]
+
+
+def _sync_chats(
+    store: EventStore, data_dir: str, as_of: datetime, lookback: timedelta, attachments: bool
+) -> DataFrame:
+    read = partial(read_table, store.spark, data_dir)
+    tables = read("api_pages"), read("chat_transcripts")
+    files = read("chat_files") if attachments else None
+    return ticks.sync_chats(store, *tables, as_of, lookback, files)
+
+
+def _sync_logs(
+    store: EventStore,
+    data_dir: str,
+    as_of: datetime,
+    lookback: timedelta,
+    category: str | None = None,
+) -> DataFrame:
+    tables = (read_table(store.spark, data_dir, name) for name in ("api_pages", "log_lines"))
+    return ticks.sync_logs(store, *tables, as_of, lookback, category)

@@ -38,7 +38,7 @@ def stream_ingest_feeds(
     tables, landing = ["api_pages", "chat_transcripts", "log_lines"], f"{out}/landing"
     for _ in replay(spark, data_dir, tables, landing, slices):
         await_all(start_ingest(spark, POLLED_FEEDS, landing, out).values())
-    events = with_feed_fields(EventStore(spark, out).events(), POLLED_FEEDS, ["event_type"])
+    events = with_feed_fields(EventStore(spark, out).forwarded(), POLLED_FEEDS, ["event_type"])
     return events.select("vendor", "event_id", "event_time", "ingest_time", "event_type")
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from auditlake.analytics import alerts, content, reports
 from auditlake.feeds import STANDARD_FIELDS
 from auditlake.functions.times import utc
-from auditlake.ingest.flatten import flatten_messages, standard_events
+from auditlake.ingest.flatten import flatten_new_files, standard_events
 from auditlake.operators.dedupe import union_feeds
 from auditlake.plans.inputs import read_events, read_records
 from auditlake.sinks import governance
 from auditlake.sources.agent_records import as_events
-from auditlake.sources.messages import message_events
+from auditlake.sources.messages import message_events, sliced_by_arrival
 from auditlake.sources.tables import read_table
 from auditlake.storage.daily_report import refresh_daily_report
 from auditlake.storage.folders import new_folder, write_table
@@ -44,11 +43,11 @@ def flatten_message_table(
 ) -> DataFrame:
     """Upsert the message table, slice by slice, into the table and view `standard_events`.
 
-    If `out` is `data_dir` itself, all reports on that folder read this table from then on.
+    A rerun loads only new files. If `out` is `data_dir` itself, reports on that folder read this
+    table, and parse only the messages that have arrived since.
     """
     out = out or new_folder(spark, "standard")
-    for messages in _slices(spark, data_dir, cuts):
-        flatten_messages(messages, out)
+    flatten_new_files(spark, data_dir, out, cuts)
     details = ["sequence", "login_email", "subject_api_key_id", "raw", "event_date"]
     return standard_events(spark, out).drop(*details)
 
@@ -114,25 +113,27 @@ def split_by_sensitivity(
 
 
 def apply_retention(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RETENTION_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime = RETENTION_AS_OF, out: str | None = None
 ) -> DataFrame:
-    """Copy messages and telemetry to a working store, and expire its days by each feed's period."""
+    """Keep messages and telemetry in a working store, and expire its days by each feed's period.
+
+    A store named by `out` is reopened and gains only new rows. Its expired days are hidden, and
+    left for its owner to remove.
+    """
     messages = read_table(spark, data_dir, "bus_messages")
     telemetry = read_table(spark, data_dir, "agent_events").withColumn("vendor", F.lit(TELEMETRY))
-    store = governance.WorkingStore(
+    store = governance.WorkingStore(spark, out)
+    store.add(
         union_feeds(
             messages.withColumnRenamed("publish_time", "ingest_time"),
             telemetry.withColumnsRenamed(
                 {"received_at": "ingest_time", "attributes": "record_attributes"}
             ),
-        )
+        ),
+        row_id=F.coalesce("message_id", F.col("record_id").cast("string")),
     )
     return store.expire(read_table(spark, data_dir, "feed_state"), as_of)
 
 
 def _slices(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-    """The whole message table, divided at `cuts` of its publish time."""
-    messages, published = read_table(spark, data_dir, "bus_messages"), F.col("publish_time")
-    for start, end in pairwise([None, *sorted(map(utc, cuts)), None]):
-        part = messages if start is None else messages.where(published >= start)
-        yield part if end is None else part.where(published < end)
+    return sliced_by_arrival(read_table(spark, data_dir, "bus_messages"), cuts)

@@ -5,16 +5,17 @@
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import on_one_line
 from auditlake.functions.times import from_micros
-from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_copies
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copies
 from auditlake.operators.joins import narrowed
-from auditlake.sources.archive import HOUR_PARTS, archive_lines
-from auditlake.storage.folders import Folder, clustered
+from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
+from auditlake.storage.folders import Folder, clustered, temporary
 
 # Gzip cannot be split, so bounded files are what lets the archive be read in parallel.
 EVENTS_PER_FILE = 1000
@@ -35,24 +36,54 @@ def archive_events(
     spark = copies.sparkSession
     index = Folder(spark, f"{root}/_index/{vendor}")
     folder = Folder(spark, f"{root}/vendor={vendor}")
-    lines = copies.withColumn("line", on_one_line("raw"))
-    events = first_copies(lines.withColumn("digest", _digest("line")))
+    line = on_one_line("raw").alias("line")
+    events = first_copies(copies.select(*EVENT_KEY, "event_time", *ARRIVAL, *indexed, line))
     if index.exists():
         archived = spark.read.schema("vendor string, event_id string").parquet(index.path)
         events = drop_seen(events, narrowed(archived, copies, EVENT_KEY))
 
-    unwritten = events
-    if folder.exists():
-        arrival = F.unix_micros("ingest_time")
-        start, end = map(from_micros, events.agg(F.min(arrival), F.max(arrival)).first())
-        if start is None:
-            return
-        present = archive_lines(spark, root, [vendor], start, end).select(_digest("line"))
-        unwritten = events.join(present.toDF("digest"), "digest", "left_anti")
+    with temporary(events.withColumn("digest", _digest("line"))) as chosen:
+        unwritten = chosen
+        if folder.exists() and (span := arrival_span(chosen)):
+            present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
+            unwritten = chosen.join(present.toDF("digest"), "digest", "left_anti")
+        _write_lines(unwritten, folder, events_per_file)
+        write_index(chosen.select(*EVENT_KEY, "event_time", *indexed, "digest"), index)
 
+
+def arrival_span(rows: DataFrame) -> list[datetime]:
+    """The first and the last `ingest_time` of some rows; empty if there are none."""
+    extremes = rows.agg(F.unix_micros(F.min("ingest_time")), F.unix_micros(F.max("ingest_time")))
+    return [from_micros(time) for time in extremes.first() if time is not None]
+
+
+def archived_events(
+    spark: SparkSession,
+    root: str,
+    vendor: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Each archived line of a feed as `payload`, with its `archive_hour` and its index entry.
+
+    Only the hours from that of `start` to that of `end` are opened.
+    """
+    lines = archive_lines(spark, root, [vendor], start, end).select(
+        archive_hour().alias("archive_hour"),
+        F.col("line").alias("payload"),
+        _digest("line").alias("digest"),
+    )
+    return spark.read.parquet(f"{root}/_index/{vendor}").join(lines, "digest").drop("digest")
+
+
+def write_index(entries: DataFrame, index: Folder) -> None:
+    entries.write.mode("append").parquet(index.path)
+
+
+def _write_lines(events: DataFrame, folder: Folder, events_per_file: int) -> None:
     hour = {part: F.date_part(F.lit(part), F.col("ingest_time")) for part in HOUR_PARTS}
     (
-        clustered(unwritten.withColumns(hour), *HOUR_PARTS)
+        clustered(events.withColumns(hour), *HOUR_PARTS)
         .sortWithinPartitions(*HOUR_PARTS, "event_time", "event_id")
         .select(*HOUR_PARTS, "line")
         .write.partitionBy(*HOUR_PARTS)
@@ -60,18 +91,6 @@ def archive_events(
         .mode("append")
         .text(folder.path, compression="gzip")
     )
-    entries = events.select(*EVENT_KEY, "event_time", *indexed, "digest")
-    entries.write.mode("append").parquet(index.path)
-
-
-def archived_events(spark: SparkSession, root: str, vendor: str) -> DataFrame:
-    """Each archived line of a feed as `payload`, with its `archive_hour` and its index entry."""
-    lines = archive_lines(spark, root, [vendor]).select(
-        F.make_timestamp(*HOUR_PARTS, F.lit(0), F.lit(0)).alias("archive_hour"),
-        F.col("line").alias("payload"),
-        _digest("line").alias("digest"),
-    )
-    return spark.read.parquet(f"{root}/_index/{vendor}").join(lines, "digest").drop("digest")
 
 
 def _digest(line: str) -> Column:

@@ -6,7 +6,7 @@ digest of its content, so a receiver that has seen the name before can ignore th
 
 import gzip
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -15,44 +15,49 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from auditlake.functions.json_text import array_of
 from auditlake.functions.times import HOUR, bin_start
 from auditlake.operators.joins import lookup
-from auditlake.session import concurrently
 from auditlake.sinks.envelopes import MAX_BATCH_BYTES, envelope_json
-from auditlake.storage.folders import materialize, write_table
+from auditlake.storage.folders import materialize, temporary, write_table
 
-MAX_OFFERS = 5
+MAX_ATTEMPTS = 5
 
 # Takes a batch's name and its JSON array, and raises if the batch was not accepted.
 Sender = Callable[[str, bytes], None]
 
+_BATCH = ("vendor", "batch_hour")
+_SETBACKS = "failures bigint, last_error string"
+
 
 class Receiver(Protocol):
-    """Takes batches of any size: it is offered a batch, and on accepting is sent its parts."""
+    """Takes batches of any size, each whole or not at all. Any call may be repeated."""
 
     def offer(self, vendor: str, batch_hour: datetime, event_count: int, attempt: int) -> None:
         """Raise to refuse the batch."""
 
     def send(self, name: str, body: bytes) -> None:
-        """Take one part of an accepted batch."""
+        """Hold one part of an accepted batch, without passing it on yet."""
+
+    def commit(self, names: Sequence[str]) -> None:
+        """Pass on these parts, which are all of one batch."""
+
+    def abort(self, names: Sequence[str]) -> None:
+        """Forget whichever of these parts are held: their batch goes to the dead letters."""
 
 
 @dataclass(frozen=True)
-class FileReceiver:
-    """Accepts everything, and stores it as files under a URI that all executors can reach."""
+class FileSender:
+    """A `Sender` that stores each batch as a file, under a URI that all executors can reach."""
 
     uri: str
     suffix: str = ".json.gz"
 
-    def offer(self, vendor: str, batch_hour: datetime, event_count: int, attempt: int) -> None:
-        return None
-
-    def send(self, name: str, body: bytes) -> None:
-        file_system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
-        target = f"{root}/{name}{self.suffix}"
+    def __call__(self, name: str, body: bytes) -> None:
+        file_system, target = self.location(name)
         if file_system.get_file_info(target).is_file:
             return
         folder = target.rpartition("/")[0]
@@ -62,6 +67,36 @@ class FileReceiver:
             file.write(body)
         file_system.move(unfinished, target)
 
+    def location(self, name: str) -> tuple[fs.FileSystem, str]:
+        file_system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        return file_system, f"{root}/{name}{self.suffix}"
+
+
+@dataclass(frozen=True)
+class FileReceiver:
+    """A `Receiver` that accepts everything as files. Parts lie in `_held` until they commit."""
+
+    uri: str
+
+    def offer(self, vendor: str, batch_hour: datetime, event_count: int, attempt: int) -> None:
+        return None
+
+    def send(self, name: str, body: bytes) -> None:
+        self._holding()(name, body)
+
+    def commit(self, names: Sequence[str]) -> None:
+        for name in names:
+            file_system, target = FileSender(self.uri).location(name)
+            if not file_system.get_file_info(target).is_file:
+                file_system.create_dir(target.rpartition("/")[0])
+                file_system.move(self._holding().location(name)[1], target)
+
+    def abort(self, names: Sequence[str]) -> None:
+        """Held parts are hidden from readers, so they are simply never moved."""
+
+    def _holding(self) -> FileSender:
+        return FileSender(f"{self.uri}/_held", ".part")
+
 
 def deliver(
     batches: DataFrame, send: Sender, receipts_path: str, compress: bool = True
@@ -72,90 +107,136 @@ def deliver(
     using the result never sends anything again.
     """
 
-    def send_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            sizes = []
-            for name, text in zip(chunk["name"].to_pylist(), chunk["body"], strict=True):
-                body = text.as_buffer().to_pybytes()
-                body = gzip.compress(body, compresslevel=4, mtime=0) if compress else body
-                send(name, body)
-                sizes.append(len(body))
-            receipts = chunk.drop_columns("body")
-            yield receipts.append_column("sent_bytes", pa.array(sizes, pa.int64()))
+    def send_one(name: str, text: str) -> tuple[int]:
+        body = _gzipped(text) if compress else text.encode()
+        send(name, body)
+        return (len(body),)
 
-    named = batches.withColumn("name", F.format_string("%s-%016x", "name", F.xxhash64("body")))
-    schema = StructType(list(named.drop("body").schema)).add("sent_bytes", "long")
-    return write_table(named.mapInArrow(send_all, schema), receipts_path)
+    sent = _with_calls(_named_by_content(batches), send_one, ["name", "body"], "sent_bytes bigint")
+    return write_table(sent, receipts_path)
 
 
 def deliver_or_park(
     events: DataFrame,
     receiver: Receiver,
     root: str,
-    max_offers: int = MAX_OFFERS,
+    max_attempts: int = MAX_ATTEMPTS,
     part_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Offer each feed's events by hour of arrival, and park the batches that keep being refused.
+    """Deliver each feed's events by hour of arrival, and park the batches that keep failing.
 
-    Returns `{root}/receipts`, one row per batch. `{root}/dead_letters` holds the envelopes of
-    refused batches with the last error. An hour can be of any size, so the outcome is settled from
-    its count alone, and its events then travel in parts of about `part_bytes` from many tasks.
+    A batch is offered, sent in parts of about `part_bytes` from many tasks, and committed. Whatever
+    step fails is tried again, which counts as one more attempt of the batch. When they are used up
+    the batch is aborted, and its envelopes go to `{root}/dead_letters` with the last error. Other
+    batches carry on. Returns `{root}/receipts`, with the `attempts` and `outcome` of each batch.
     """
-    batch = ["vendor", "batch_hour"]
-    outbox = materialize(
-        events.select(
-            "vendor",
-            bin_start("ingest_time", HOUR).alias("batch_hour"),
-            "event_id",
-            envelope_json().alias("envelope"),
-        ).withColumn("bytes", F.octet_length("envelope"))
-    )
-    sizes = outbox.groupBy(*batch).agg(
-        F.count("*").alias("event_count"), F.ceil(F.sum("bytes") / part_bytes).alias("parts")
+    envelopes = events.select(
+        "vendor",
+        bin_start("ingest_time", HOUR).alias("batch_hour"),
+        "event_id",
+        envelope_json().alias("envelope"),
     )
-    outcomes = materialize(_offered(sizes, receiver, max_offers))
+    courier = _Courier(receiver, max_attempts)
+    is_parked = F.col("failures") >= max_attempts
+    with temporary(envelopes.withColumn("bytes", F.octet_length("envelope"))) as outbox:
+        sizes = outbox.groupBy(*_BATCH).agg(
+            F.count("*").alias("event_count"), F.ceil(F.sum("bytes") / part_bytes).alias("parts")
+        )
+        offered = materialize(
+            _with_calls(_spread(sizes), courier.offer, [*_BATCH, "event_count"], _SETBACKS)
+        )
+        parts = _parts(lookup(outbox, offered.where(~is_parked), _BATCH))
+        sent = _with_calls(parts, courier.send, ["name", "body", "failures"], _SETBACKS)
+        progress = (
+            offered.unionByName(materialize(sent), allowMissingColumns=True)
+            .groupBy(*_BATCH)
+            .agg(
+                *(F.max(name).alias(name) for name in ("event_count", "parts", "failures")),
+                F.max(F.struct("failures", "last_error"))["last_error"].alias("last_error"),
+                F.sort_array(F.collect_list("name")).alias("names"),
+            )
+        )
+        settled = _with_calls(
+            _spread(progress), courier.settle, ["names", "failures", "last_error"], _SETBACKS
+        )
+        summary = {
+            "attempts": F.least(F.col("failures") + 1, F.lit(max_attempts)),
+            "outcome": F.when(is_parked, "dead_letter").otherwise("delivered"),
+        }
+        receipts = write_table(settled.withColumns(summary), f"{root}/receipts")
+        parked = lookup(outbox, receipts.where(is_parked), _BATCH)
+        letters = parked.select(*_BATCH, "event_id", "envelope", "last_error")
+        write_table(letters, f"{root}/dead_letters")
+    return receipts
+
+
+@dataclass(frozen=True)
+class _Courier:
+    """The steps of a delivery. Each gives the batch's failures so far, and its last error."""
+
+    receiver: Receiver
+    max_attempts: int
+
+    def offer(self, vendor: str, batch_hour: datetime, event_count: int) -> tuple[int, str | None]:
+        return self._persist(lambda n: self.receiver.offer(vendor, batch_hour, event_count, n))
+
+    def send(self, name: str, text: str, failures: int) -> tuple[int, str | None]:
+        body = _gzipped(text)
+        return self._persist(lambda _: self.receiver.send(name, body), failures)
+
+    def settle(self, names: list[str], failures: int, error: str | None) -> tuple[int, str | None]:
+        failures, error = self._persist(lambda _: self.receiver.commit(names), failures, error)
+        if failures == self.max_attempts and names:
+            # Parts that never commit do not count, so a failed abort changes no outcome.
+            self._persist(lambda _: self.receiver.abort(names))
+        return failures, error
+
+    def _persist(
+        self, step: Callable[[int], None], failures: int = 0, error: str | None = None
+    ) -> tuple[int, str | None]:
+        while failures < self.max_attempts:
+            try:
+                step(failures + 1)
+            except Exception as failure:
+                failures, error = failures + 1, repr(failure)
+            else:
+                break
+        return failures, error
 
-    routed = lookup(outbox, outcomes, batch)
-    accepted = F.col("outcome") == "delivered"
-    hour = F.date_format("batch_hour", "yyyyMMddHH")
+
+def _parts(routed: DataFrame) -> DataFrame:
+    """The envelopes of each batch, dealt by id into its number of `parts`."""
     part = F.pmod(F.xxhash64("event_id"), F.col("parts"))
-    parts = (
-        routed.where(accepted)
-        .groupBy(F.format_string("%s/%s-%06d", "vendor", hour, part).alias("name"))
-        .agg(array_of(F.sort_array(F.collect_list("envelope"))).alias("body"))
-    )
-    parked = routed.where(~accepted).select(*batch, "event_id", "envelope", "last_error")
-    concurrently(
-        events.sparkSession,
-        lambda: deliver(parts, receiver.send, f"{root}/sent_parts"),
-        lambda: write_table(parked, f"{root}/dead_letters"),
-    )
-    return write_table(outcomes, f"{root}/receipts")
+    name = F.format_string("%s/%s-%06d", "vendor", F.date_format("batch_hour", "yyyyMMddHH"), part)
+    body = array_of(F.sort_array(F.collect_list("envelope"))).alias("body")
+    return _named_by_content(routed.groupBy(*_BATCH, "failures", name.alias("name")).agg(body))
 
 
-def _offered(batches: DataFrame, receiver: Receiver, max_offers: int) -> DataFrame:
-    """Add the `attempts`, `outcome` and `last_error` of offering each batch repeatedly."""
+def _named_by_content(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("name", F.format_string("%s-%016x", "name", F.xxhash64("body")))
 
-    def negotiate(batch: dict) -> tuple[int, str, str | None]:
-        error = None
-        for attempt in range(1, max_offers + 1):
-            try:
-                receiver.offer(batch["vendor"], batch["batch_hour"], batch["event_count"], attempt)
-            except Exception as refusal:
-                error = repr(refusal)
-            else:
-                return attempt, "delivered", error
-        return max_offers, "dead_letter", error
 
-    def offer_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result = pa.struct(
-            {"attempts": pa.int64(), "outcome": pa.string(), "last_error": pa.string()}
-        )
+def _spread(batches: DataFrame) -> DataFrame:
+    """The rows are tiny but each waits for the receiver, so they are spread over all cores."""
+    return batches.repartition(batches.sparkSession.sparkContext.defaultParallelism)
+
+
+def _gzipped(text: str) -> bytes:
+    return gzip.compress(text.encode(), compresslevel=4, mtime=0)
+
+
+def _with_calls(
+    rows: DataFrame, call: Callable[..., tuple], arguments: Sequence[str], results: str
+) -> DataFrame:
+    """Add or replace the columns `results` by calling the transport once per row. `body` goes."""
+    result_type = StructType.fromDDL(results)
+    arrow_type, kept = to_arrow_type(result_type), rows.drop("body", *result_type.names).schema
+
+    def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            yield chunk.append_column("result", pa.array(map(negotiate, chunk.to_pylist()), result))
+            values = zip(*chunk.select(arguments).columns, strict=True)
+            outcomes = [call(*(value.as_py() for value in row)) for row in values]
+            yield chunk.select(kept.names).append_column("result", pa.array(outcomes, arrow_type))
 
-    result = StructType.fromDDL("attempts bigint, outcome string, last_error string")
-    schema = StructType(list(batches.schema)).add("result", result)
-    # The rows are tiny but each waits for the receiver, so they are spread over all cores.
-    spread = batches.repartition(batches.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(offer_all, schema).select(*batches.columns, "result.*")
+    called = rows.mapInArrow(call_all, StructType(list(kept)).add("result", result_type))
+    return called.select(*kept.names, "result.*")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import array_of
+from auditlake.operators.dedupe import EVENT_KEY
 from auditlake.operators.ordered import with_position
+from auditlake.storage.folders import materialize
 
 # The fields with which events have to be normalized to be put into envelopes.
 ENVELOPE_FIELDS = ("envelope_time", "envelope_event")
@@ -51,23 +53,16 @@ def pack_batches(
 
     Every `flush_size` events form a flush, which is packed on its own and so in parallel. A batch
     ends when the next envelope would take it past `max_bytes`; an oversize one travels alone.
-    One row per batch: `vendor, flush_no, batch_no, name, body` and its `events`.
+    One row per batch: `vendor, flush_no, batch_no, name, body` and its `events`. Ordering and
+    packing work on ids and sizes, and the payloads join them only at the end.
     """
-    sized = (
-        order_for_delivery(
-            events.select("vendor", "event_time", "event_id", envelope_json().alias("envelope"))
-        )
-        .withColumn("envelope_bytes", F.octet_length("envelope").cast("long"))
-        .withColumn("flush_no", F.expr(f"(position - 1) div {int(flush_size)} + 1"))
-    )
-    item = F.struct("position", "envelope_bytes")
-    starts = sized.groupBy("vendor", "flush_no").agg(
-        _batch_starts(F.sort_array(F.collect_list(item)), max_bytes).alias("starts")
-    )
-    batch_no = F.size(F.filter("starts", lambda start: start <= F.col("position"))).cast("long")
+    outbox = events.select(*EVENT_KEY, "event_time", envelope_json().alias("envelope"))
+    size = F.octet_length("envelope").cast("long")
+    outbox = materialize(outbox.withColumn("envelope_bytes", size))
     return (
-        sized.join(starts, ["vendor", "flush_no"])
-        .groupBy("vendor", "flush_no", batch_no.alias("batch_no"))
+        place_envelopes(outbox.drop("envelope"), max_bytes, flush_size)
+        .join(outbox.select(*EVENT_KEY, "envelope"), list(EVENT_KEY))
+        .groupBy("vendor", "flush_no", "batch_no")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "envelope"))).alias("contents"),
             F.collect_list(F.struct("event_id", "position", "envelope_bytes")).alias("events"),
@@ -82,6 +77,21 @@ def pack_batches(
     )
 
 
+def place_envelopes(sizes: DataFrame, max_bytes: int, flush_size: int) -> DataFrame:
+    """The `position, flush_no, batch_no` of distinct events, from their `envelope_bytes` alone."""
+    flush_no = F.expr(f"(position - 1) div {int(flush_size)} + 1").alias("flush_no")
+    items = F.sort_array(F.collect_list(F.struct("position", "event_id", "envelope_bytes")))
+    batch_no = F.size(F.filter("starts", lambda start: start <= F.col("position"))).cast("long")
+    return (
+        order_for_delivery(sizes)
+        .groupBy("vendor", flush_no)
+        .agg(items.alias("items"), _batch_starts(items, max_bytes).alias("starts"))
+        .select("vendor", "flush_no", "starts", F.inline("items"))
+        .withColumn("batch_no", batch_no)
+        .drop("starts")
+    )
+
+
 def _batch_starts(items: Column, max_bytes: int) -> Column:
     """The positions at which greedy packing opens a batch."""
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds import FEEDS, Feed
@@ -13,11 +13,14 @@ from auditlake.functions.times import utc
 from auditlake.operators.dedupe import union_feeds
 from auditlake.operators.joins import lookup
 from auditlake.session import concurrently
-from auditlake.storage.folders import Folder, materialize, new_folder, write_table
+from auditlake.storage.folders import Folder, OwnFolder, materialize, write_table
+from auditlake.storage.tables import append_missing
 from auditlake.vocabulary import INTERNAL, RESTRICTED
 
 DEFAULT_RETENTION_DAYS = 365
 
+_DAY, _DAY_SCHEMA = ["vendor", "ingest_date"], "vendor string, ingest_date date"
+
 
 def classification(feeds: Iterable[Feed] = FEEDS.values()) -> Column:
     """The data class of a row's feed. Whatever is not declared Internal is Restricted."""
@@ -62,40 +65,54 @@ def with_expiry(rows: DataFrame, policy: DataFrame, as_of: datetime) -> DataFram
 
 
 class WorkingStore:
-    """A copy of rows by feed and arrival day from which expired days can be removed.
+    """A copy of rows by feed and arrival day, in which days expire for good.
 
-    It always lies in a new folder of its own making, and deletes nothing outside it.
+    Without a `path` it lies in a new folder of its own making, and deletes expired days from there.
+    A named store is only told to skip them; `obsolete_paths` lists what its owner may remove.
     """
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        dated = rows.withColumn("ingest_date", F.to_date("ingest_time"))
-        self._folder = Folder(spark, new_folder(spark, "working-store"))
-        self._rows = write_table(dated, self._folder.path, "vendor", "ingest_date")
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self._folder = Folder(spark, path) if path else OwnFolder(spark, "working-store")
+        self._spark, self.path = spark, self._folder.path
+        self._expired = self._folder / "_state/expired_days"
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
+    def add(self, rows: DataFrame, row_id: Column) -> None:
+        """Store the rows whose feed and `row_id` are new, unless their day has expired."""
+        dated = rows.withColumns({"row_id": row_id, "ingest_date": F.to_date("ingest_time")})
+        append_missing(self._unexpired(dated), self.path, ["vendor", "row_id"], *_DAY)
 
     def rows(self) -> DataFrame:
-        return self._rows
+        return self._unexpired(self._spark.read.parquet(self.path))
 
     def expire(self, policy: DataFrame, as_of: datetime) -> DataFrame:
-        """Remove the expired days. One row per day: `rows_before`, `expired` and `rows_after`."""
+        """Expire days by `policy`. One row per day: `rows_before`, `expired` and `rows_after`."""
         days = materialize(with_expiry(self._day_sizes("rows_before"), policy, as_of))
+        days.where("expired").select(*_DAY).write.mode("append").json(self._expired.path)
+        if isinstance(self._folder, OwnFolder):
+            self._folder.remove(self.obsolete_paths())
+        return days.join(self._day_sizes("rows_after"), _DAY, "left").fillna(0, "rows_after")
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of expired days that are still there."""
         expired = {
-            (f"vendor={day.vendor}", f"ingest_date={day.ingest_date}")
-            for day in days.where("expired").collect()
+            (f"vendor={vendor}", f"ingest_date={day}")
+            for vendor, day in (self._expired_days().collect() if self._expired.exists() else ())
         }
-        for feed in self._folder.children():
-            for day in (self._folder / feed).children():
-                if (unquote(feed), day) in expired:
-                    own = self._folder / f"{feed}/{day}"
-                    own.file_system.delete(own.hadoop_path, True)
+        return [
+            f"{self.path}/{feed}/{day}"
+            for feed in self._folder.children()
+            for day in (self._folder / feed).children()
+            if (unquote(feed), day) in expired
+        ]
+
+    def _expired_days(self) -> DataFrame:
+        return self._spark.read.schema(_DAY_SCHEMA).json(self._expired.path)
 
-        self._rows = self._folder.spark.read.schema(self._rows.schema).parquet(self.path)
-        after = days.join(self._day_sizes("rows_after"), ["vendor", "ingest_date"], "left")
-        return after.fillna(0, "rows_after")
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        if not self._expired.exists():
+            return rows
+        return lookup(rows, self._expired_days(), _DAY, "left_anti")
 
     def _day_sizes(self, name: str) -> DataFrame:
-        return self._rows.groupBy("vendor", "ingest_date").agg(F.count("*").alias(name))
+        ids = self._spark.read.schema(f"row_id string, {_DAY_SCHEMA}").parquet(self.path)
+        return self._unexpired(ids.groupBy(*_DAY).agg(F.count("*").alias(name)))

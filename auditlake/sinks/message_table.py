@@ -1,6 +1,6 @@
 """Events as bus messages: the payload as body, and attributes that subscribers can route on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.storage.tables import append_missing
@@ -37,8 +37,9 @@ def append_messages(messages: DataFrame, path: str, subscription: str = "analyti
 def routing_columns(table: DataFrame, names: list[str]) -> DataFrame:
     """The event, publish time and attributes `names` of each row that `append_messages` wrote."""
     attributes = F.from_json("attributes", ", ".join(f"{name} string" for name in names))
-    return table.select(
-        F.substr("message_id", F.length("vendor") + 2).alias("event_id"),
-        "publish_time",
-        F.inline(F.array(attributes)),
-    )
+    return table.select(published_event_id(), "publish_time", F.inline(F.array(attributes)))
+
+
+def published_event_id() -> Column:
+    """The `event_id` behind a row that `append_messages` wrote."""
+    return F.substr("message_id", F.length("vendor") + 2).alias("event_id")

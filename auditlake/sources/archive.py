@@ -32,14 +32,7 @@ def archive_lines(
 
     Only the folders of `vendors`, from the hour of `start` to that of `end`, are listed or read.
     """
-    archive = Folder(configure(spark), root)
-    first, last = (utc(time).timetuple()[:4] if time else () for time in (start, end))
-    folders = [
-        path
-        for name in archive.children()
-        if vendors is None or name.removeprefix("vendor=") in vendors
-        for path in _folders_between(archive / name, first, last)
-    ]
+    folders = archive_folders(configure(spark), root, vendors, start, end)
     reader = spark.read.schema("line string").option("recursiveFileLookup", "true")
     path = F.replace(F.col("_metadata.file_path"), F.lit("/audit/"), F.lit("/"))
 
@@ -51,6 +44,29 @@ def archive_lines(
     return lines.select(folder_value(5).alias("vendor"), *hour, "line")
 
 
+def archive_folders(
+    spark: SparkSession,
+    root: str,
+    vendors: Collection[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> list[str]:
+    """Folders that together hold just the hours of `vendors` from `start` to `end`."""
+    archive = Folder(spark, root)
+    first, last = (utc(time).timetuple()[:4] if time else () for time in (start, end))
+    return [
+        path
+        for name in archive.children()
+        if vendors is None or name.removeprefix("vendor=") in vendors
+        for path in _folders_between(archive / name, first, last)
+    ]
+
+
+def archive_hour() -> Column:
+    """The start of the hour under which one of the `archive_lines` is filed."""
+    return F.try_make_timestamp(*HOUR_PARTS, F.lit(0), F.lit(0))
+
+
 def archive_table(lines: DataFrame) -> DataFrame:
     """The `archive_lines` that are JSON objects, with their common top-level fields.
 

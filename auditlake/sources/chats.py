@@ -18,9 +18,10 @@ _TRANSCRIPT_PROBLEM = J.derived("IF(status_code <=> 200, {0}, 'failed_request')"
 
 
 def listings(pages: DataFrame) -> DataFrame:
-    """One row, `chat_id` and `updated_at`, per listing that has an id."""
+    """One row, `chat_id, updated_at, ingest_time`, per listing that has an id."""
     fields = {"chat_id": J.text("id"), "updated_at": J.rfc3339("updated_at")}
-    return page_entries(pages, CHATS, fields).where(F.col("chat_id").isNotNull()).select(*fields)
+    entries = page_entries(pages, CHATS, fields).where(F.col("chat_id").isNotNull())
+    return entries.select(*fields, "ingest_time")
 
 
 def listed_chats(pages: DataFrame) -> DataFrame:
@@ -28,10 +29,10 @@ def listed_chats(pages: DataFrame) -> DataFrame:
     return listings(pages).select("chat_id").distinct()
 
 
-def updated_chats(pages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The chats with a listing whose `updated_at` lies in `[start, end]`."""
+def updated_between(listed: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The chats with one of the `listings` whose `updated_at` lies in `[start, end]`."""
     in_window = F.col("updated_at").between(utc(start), utc(end))
-    return listings(pages).where(in_window).select("chat_id").distinct()
+    return listed.where(in_window).select("chat_id").distinct()
 
 
 def latest_transcripts(transcripts: DataFrame, chats: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def resolve_chats(chats: DataFrame, transcripts: DataFrame) -> DataFrame:
 
 def skipped_chats(chats: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The `chat_id` and `status` of those of `chats` whose content could not be had."""
-    resolved = resolve_chats(chats, transcripts)
+    resolved = resolve_chats(chats, lookup(transcripts, chats, ["chat_id"], "left_semi"))
     return resolved.where(F.col("status") != "resolved").select("chat_id", "status")
 
 

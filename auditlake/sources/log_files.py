@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import json_fields as J
@@ -27,13 +27,25 @@ _WHITE_SPACE = " \t\r\n"
 
 def manifest(pages: DataFrame) -> DataFrame:
     """The first entry of each file: `file_id, list_entry, fetched_at, event_type, end_time`."""
+    return as_manifest(first_entries(manifest_entries(pages)))
+
+
+def manifest_entries(pages: DataFrame) -> DataFrame:
+    """Every entry that names a file, as a unit with `file_id, event_type, end_time`."""
     fields = {
         "file_id": J.text("id"),
         "event_type": J.text("event_type"),
         "end_time": J.first_set_time(*END_TIME_KEYS),
     }
-    entries = page_entries(pages, LOGS, fields).where(F.col("file_id") != "")
-    return first_rows(entries, ["file_id"], ARRIVAL).select(
+    return page_entries(pages, LOGS, fields).where(F.col("file_id") != "")
+
+
+def first_entries(entries: DataFrame) -> DataFrame:
+    return first_rows(entries, ["file_id"], ARRIVAL)
+
+
+def as_manifest(entries: DataFrame) -> DataFrame:
+    return entries.select(
         "file_id",
         F.col("raw").alias("list_entry"),
         F.col("ingest_time").alias("fetched_at"),
@@ -52,17 +64,36 @@ def select_files(
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Downloaded files `{file_id}.jsonl`, plain or gzipped, as `file_id, line_no, line`."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    """Downloaded files `{file_id}.jsonl`, plain or gzipped, as `file_id, line_no, line`.
+
+    A line ends at LF, CRLF or CR. An id that makes no visible file name can be percent-encoded, as
+    in `id=%5Fa%2Fb.jsonl`.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
-    name = F.regexp_extract("path", r"([^/]*?)(?:\.jsonl?)?(?:\.gz)?$", 1)
-    return with_position(lines, ["path"], ["split", "row"], "line_no").select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_id"), "line_no", "line"
-    )
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    name = decoded(F.regexp_extract("path", r"([^/]*?)(?:\.jsonl?)?(?:\.gz)?$", 1))
+    file_id = F.when(name.startswith("id="), decoded(F.substr(name, F.lit(4)))).otherwise(name)
+    numbered = with_position(lines, ["path"], ["split", "row"], "line_no")
+    return numbered.select(file_id.alias("file_id"), "line_no", "line")
+
+
+def has_id(*within: str) -> J.Field:
+    """Whether a record, or the one under the keys `within`, has an id of its own."""
+    is_set = [J.is_set((*within, key)) for key in ID_KEYS]
+    return J.derived(" OR ".join(["{}"] * len(is_set)), *is_set)
+
+
+def synthetic_id(record: Column) -> Column:
+    """An id made from `file_id` and a record's content; null if either is."""
+    return F.concat(F.lit("synthetic_"), "file_id", F.lit("_"), content_digest(record))
 
 
 def checked_lines(lines: DataFrame, **fields: J.Field) -> DataFrame:
@@ -73,10 +104,8 @@ def checked_lines(lines: DataFrame, **fields: J.Field) -> DataFrame:
 
 def with_synthetic_ids(lines: DataFrame) -> DataFrame:
     """`checked_lines` with `fallback_id`, made from the content of each record that has no id."""
-    has_id = J.derived(" OR ".join(["{}"] * len(ID_KEYS)), *map(J.is_set, ID_KEYS))
     anonymous = F.when(F.col("reason").isNull() & ~F.col("has_id"), F.col("line"))
-    synthetic = F.concat(F.lit("synthetic_"), "file_id", F.lit("_"), content_digest(anonymous))
-    return checked_lines(lines, has_id=has_id).withColumn("fallback_id", synthetic)
+    return checked_lines(lines, has_id=has_id()).withColumn("fallback_id", synthetic_id(anonymous))
 
 
 def record_units(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -91,7 +120,7 @@ def record_units(lines: DataFrame, files: DataFrame) -> DataFrame:
         list_entry=F.col("list_entry"),
         record=F.btrim("line", F.lit(_WHITE_SPACE)),
     )
-    return _as_units(
+    return as_units(
         with_synthetic_ids(listed).withColumn(
             "line", F.when(F.col("reason").isNull(), payload).otherwise(F.col("line"))
         ),
@@ -104,10 +133,11 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     own_time = J.first_set_time(*TIME_KEYS, otherwise=J.Field("timestamp_seconds(0)"))
     reason = J.derived("coalesce({0}, IF({1} IS NULL, 'bad_time', NULL))", J.problem(), own_time)
     bad = checked_lines(lines, reason=reason).where(F.col("reason").isNotNull())
-    return _as_units(bad.withColumn("fetched_at", F.lit(None).cast("timestamp")))
+    return as_units(bad.withColumn("fetched_at", F.lit(None).cast("timestamp")))
 
 
-def _as_units(lines: DataFrame, *extra: str) -> DataFrame:
+def as_units(lines: DataFrame, *extra: str) -> DataFrame:
+    """Checked lines that have a `fetched_at`, as units."""
     return lines.select(
         F.lit(LOGS).alias("vendor"),
         F.col("line").alias("raw"),

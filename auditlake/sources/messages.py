@@ -1,11 +1,14 @@
 """The warehouse's message table, which holds every delivery of every event."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.feeds import STANDARD_FIELDS, Feed, normalize, resolve_feeds, usable
+from auditlake.functions.times import utc
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_copies
 from auditlake.vocabulary import POLLED_FEEDS
 
@@ -45,3 +48,12 @@ def message_events(
 ) -> DataFrame:
     """The events of `feeds`, each as first published, that satisfy `where`."""
     return first_copies(message_copies(messages, feeds, fields), where)
+
+
+def sliced_by_arrival(
+    messages: DataFrame, cuts: Sequence[datetime], arrival: str = "publish_time"
+) -> Iterator[DataFrame]:
+    """All of `messages`, divided at `cuts`. A row on a cut goes to the later slice."""
+    for start, end in pairwise([None, *sorted(map(utc, cuts)), None]):
+        part = messages if start is None else messages.where(F.col(arrival) >= start)
+        yield part if end is None else part.where(F.col(arrival) < end)

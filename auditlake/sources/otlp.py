@@ -4,6 +4,7 @@ Rows keep their OTLP fields and value types, so they can be exported again. `pos
 rows of a push in document order. Nothing here shuffles, and all of it works on streams too.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import json_fields as J
 from auditlake.functions.times import from_unix_nanos
-from auditlake.vocabulary import TELEMETRY
+from auditlake.vocabulary import AUTHORIZATION_KEYS, TELEMETRY
 
 LOGS_ENDPOINT = "/v1/logs"
 METRICS_ENDPOINT = "/v1/metrics"
@@ -45,6 +46,14 @@ POINT_FIELDS = {
     "flags": "bigint",
 }
 
+# An authorization key with the value before or after it, which may break off anywhere.
+_CUT_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
+_CUT_VALUE = rf'"value"\s*+:\s*+(?:\{{(?:{_CUT_STRING}|[^"}}]++)*+\}}?|{_CUT_STRING})'
+_AUTHORIZATION = (
+    rf'(?is)(?:{_CUT_VALUE}\s*+,\s*+)?"key"\s*+:\s*+'
+    rf'"({"|".join(map(re.escape, AUTHORIZATION_KEYS))})"(?:\s*+,\s*+{_CUT_VALUE})?'
+)
+
 
 def log_records(exports: DataFrame) -> DataFrame:
     """One row per log record, with its `resource` attributes, `scope` and `event_time`."""
@@ -82,11 +91,15 @@ def metric_points(exports: DataFrame) -> DataFrame:
 
 
 def unreadable_pushes(exports: DataFrame) -> DataFrame:
-    """Units, for the quarantine, of the pushes whose body is not a JSON object."""
+    """Units, for the quarantine, of the pushes whose body is not a JSON object.
+
+    Broken text cannot be scrubbed by key, so whatever stands beside an authorization key, within
+    its attribute, is masked.
+    """
     checked = J.with_fields(exports, "body", {"reason": J.problem()})
     return checked.where(F.col("reason").isNotNull()).select(
         F.lit(TELEMETRY).alias("vendor"),
-        F.col("body").alias("raw"),
+        F.regexp_replace("body", _AUTHORIZATION, '"key":"$1","value":"[masked]"').alias("raw"),
         F.col("received_at").alias("ingest_time"),
         F.lit("push").alias("source"),
         F.col("export_id").cast("string").alias("source_id"),
@@ -97,9 +110,9 @@ def unreadable_pushes(exports: DataFrame) -> DataFrame:
 
 def distinct_pushes(exports: DataFrame) -> DataFrame:
     """One push per endpoint and body. An exporter that retries sends the very same text."""
-    return exports.groupBy("endpoint", "body").agg(
-        F.min("export_id").alias("export_id"), F.min("received_at").alias("received_at")
-    )
+    firsts = (F.min(name).alias(name) for name in ("export_id", "received_at"))
+    pushes = exports.groupBy("endpoint", F.sha2("body", 256).alias("digest"))
+    return pushes.agg(F.first("body").alias("body"), *firsts).drop("digest")
 
 
 def _parsed(exports: DataFrame, endpoint: str, signal: str, items: str) -> DataFrame:

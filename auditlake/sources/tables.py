@@ -1,9 +1,11 @@
 """The input tables and their declared schemas. Each lies in `{folder}/{name}.parquet`."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.session import configure
-from auditlake.storage.folders import estimated_bytes
+from auditlake.storage.folders import Folder, estimated_bytes
 
 _ENTRIES = "array<struct<key:string,value:string>>"
 
@@ -53,14 +55,23 @@ _JSON_TABLES = {
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read an input table; `schema` declares one that is not in `SCHEMAS`.
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: str | None = None,
+    files: Collection[str] | None = None,
+) -> DataFrame:
+    """Read an input table, or some `files` of it; `schema` declares one that is not in `SCHEMAS`.
 
     A table of payloads with too few splits to occupy the cores is spread over them before it is
     parsed. Larger tables are read as they lie.
     """
     reader = configure(spark).read.schema(schema or SCHEMAS[name])
-    table = reader.parquet(f"{folder}/{name}.parquet")
+    whole = f"{folder}/{name}.parquet"
+    if files and Folder(spark, whole).is_directory():
+        reader = reader.option("basePath", whole)
+    table = reader.parquet(*([whole] if files is None else files))
     row_id = table.columns if schema else _JSON_TABLES.get(name)
     cores = spark.sparkContext.defaultParallelism
     if row_id and estimated_bytes(table) < cores * _BYTES_PER_CORE:

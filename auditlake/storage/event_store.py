@@ -1,22 +1,28 @@
 """The event store: every feed's events, with the ledger, watermark and history of its runs.
 
-    {root}/events/vendor={feed}/run={n}/event_date={date}/   the events that a run forwarded
-    {root}/events/vendor={feed}/run={n}/_state/ledger/       their ids
+    {root}/events/vendor={feed}/run={n}/event_date={date}/   the events that a run wrote
     {root}/events/vendor={feed}/run={n}/_state/run.json      its summary and the state it left
+    {root}/events/vendor={feed}/run={n}/_state/ledger/       the ids that it forwarded
+    {root}/events/vendor={feed}/run={n}/_state/backlog/      parsed input that later ticks need
+    {root}/events/vendor={feed}/run={n}/_state/kept.json     the earlier files that it left current
     {root}/quarantine/{feed}/                                input that could not be used
 
 A run is written to a hidden folder and published by one rename, so events, ledger and watermark
-commit together or not at all, and `{root}/events` is safe for any Parquet reader. Feeds share
-nothing. Each has one writer at a time; a run that another has overtaken cannot commit.
+commit together or not at all. Feeds share nothing. Each has one writer at a time; a run that
+another has overtaken cannot commit.
+
+A run that compacts, expires or supersedes events writes the affected files anew, and from then on
+readers of this class skip the old ones. Nothing is deleted: `obsolete_paths` tells the store's
+owner what may go. Until it is gone, a plain Parquet reader of the folder still sees the old files.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import from_micros, utc
@@ -25,20 +31,33 @@ from auditlake.session import concurrently, configure
 from auditlake.storage.folders import Folder, clustered
 
 _IDS = "event_id string, event_time timestamp, ingest_time timestamp, sequence string"
+_EVENTS = f"{_IDS}, raw string"
 _RUN = (
     "vendor string, run bigint, kind string, status string, run_time timestamp, first_run boolean,"
-    " forwarded bigint, skipped_duplicate bigint, oldest_event timestamp, watermark timestamp,"
-    " error string"
+    " forwarded bigint, skipped_duplicate bigint, oldest_event timestamp, newest_event timestamp,"
+    " watermark timestamp, error string"
+)
+_TIMES = ("run_time", "oldest_event", "newest_event", "watermark", "landed_through")
+_INHERITED = (
+    "watermark",
+    "ledger_from",
+    "files_from",
+    "landed_through",
+    "backlog_run",
+    "stream_batch",
 )
-_LEDGER, _RECORD = "_state/ledger", "_state/run.json"
+_RECORD, _KEPT = "_state/run.json", "_state/kept.json"
+_LEDGER, _BACKLOG = "_state/ledger", "_state/backlog"
 
 
 @dataclass(frozen=True)
 class Run:
     """What one run of a feed did, and the state that it left for the next.
 
-    The ledger consists of the ids written by the runs from `ledger_from` on. `stream_batch` is
-    the last micro-batch that a stream has committed.
+    The ledger consists of the ids written by the runs from `ledger_from` on, and the events of the
+    files written from `files_from` on, with those that this run kept. Input that arrived up to
+    `landed_through` has been parsed; what ticks still need of it lies with `backlog_run`.
+    `stream_batch` is the last micro-batch that a stream has committed.
     """
 
     vendor: str
@@ -50,18 +69,36 @@ class Run:
     forwarded: int = 0
     skipped_duplicate: int = 0
     oldest_event: datetime | None = None
+    newest_event: datetime | None = None
     error: str | None = None
     watermark: datetime | None = None
     ledger_from: int = 0
+    files_from: int = 0
+    landed_through: datetime | None = None
+    backlog_run: int | None = None
     stream_batch: int = -1
 
 
+# Takes a run's new events before they are committed, and raises unless it has accepted them all.
+Sink = Callable[[Run, DataFrame], None]
+
+# Given a run's outcome, tells up to what arrival time its input is settled, and what to keep of it.
+CarryOver = Callable[[Run], tuple[datetime, DataFrame] | None]
+
+
 class EventStore:
-    """A handle on the store at `root`. All state lies in storage, none in the handle."""
+    """A handle on the store at `root`. All state lies in storage, none in the handle.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a `sink`, a run commits only once its events have been passed on to it as well.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sink: Sink | None = None):
         self.spark = configure(spark)
         self.root = Folder(spark, root)
+        self.sink = sink
+
+    def vendors(self) -> list[str]:
+        return [name.removeprefix("vendor=") for name in (self.root / "events").children()]
 
     def state(self, vendor: str) -> Run:
         """A feed's last run; a blank one before its first."""
@@ -69,11 +106,7 @@ class EventStore:
         if last < 0:
             return Run(vendor)
         record = json.loads(self._feed(vendor).read_text(f"run={last}/{_RECORD}"))
-        times = {
-            name: record[name] and utc(record[name])
-            for name in ("run_time", "oldest_event", "watermark")
-        }
-        return Run(**record | times)
+        return Run(**record | {name: utc(record[name]) for name in _TIMES if record.get(name)})
 
     def ledger(self, vendor: str) -> DataFrame:
         """The ids that a feed remembers having forwarded."""
@@ -81,29 +114,60 @@ class EventStore:
         parts = [f"{feed}/run={run}/{_LEDGER}" for run in range(state.ledger_from, state.run + 1)]
         return self.spark.read.schema(_IDS).parquet(*parts).withColumn("vendor", F.lit(vendor))
 
+    def unsettled(self, vendor: str, landed: DataFrame) -> DataFrame:
+        """The rows of `landed` that a tick can still need: recent arrivals, and the backlog."""
+        state = self.state(vendor)
+        if state.landed_through is None:
+            return landed
+        path = f"{self._feed(vendor).path}/run={state.backlog_run}/{_BACKLOG}"
+        backlog = self.spark.read.schema(landed.schema).parquet(path)
+        return landed.where(F.col("ingest_time") > state.landed_through).unionByName(backlog)
+
     def forwarded(self, vendor: str | None = None) -> DataFrame:
-        """All committed rows, with their `run`.
+        """All current rows, with the `run` that forwarded each and the one it is `stored_by`.
 
-        An event recurs here if its id had been forgotten, or if a stream released an earlier copy.
+        An event recurs here only if it was forwarded again after its id had been forgotten.
         """
-        return self._read(self._feed(vendor) if vendor else self.root / "events")
+        vendors = [vendor] if vendor else self.vendors()
+        return self._read([path for name in vendors for path in self._current(name)]).drop("file")
 
     def forwarded_by(self, run: Run) -> DataFrame:
-        """The events that one run committed."""
-        return self._read(self._feed(run.vendor) / f"run={run.run}")
+        """The events that one run has just committed."""
+        rows = self._read([f"{self._feed(run.vendor).path}/run={run.run}"])
+        return rows.where(F.col("run") == run.run).drop("file")
 
     def events(self, vendor: str | None = None) -> DataFrame:
-        """Exactly one row per event: the first copy of it to arrive."""
+        """Exactly one row per event, also after a reset: the first copy of it to arrive."""
         return first_copies(self.forwarded(vendor))
 
+    def files(self, vendor: str) -> set[str]:
+        """The files with a feed's current events, each as `run={n}/event_date={date}/{name}`."""
+        return _file_names(self._read(self._current(vendor)))
+
     def runs(self, only: Iterable[Run] | None = None) -> DataFrame:
         """The stored records of all runs of all feeds, or of `only` some."""
         if only is None:
-            vendors = [name.removeprefix("vendor=") for name in (self.root / "events").children()]
-            only = [Run(v, run) for v in vendors for run in range(self.state(v).run + 1)]
-        paths = [f"{self.root.path}/events/vendor={r.vendor}/run={r.run}/{_RECORD}" for r in only]
+            wanted = [(vendor, "*") for vendor in self.vendors() if self.state(vendor).run >= 0]
+        else:
+            wanted = [(run.vendor, run.run) for run in only]
+        paths = [f"{self._feed(vendor).path}/run={run}/{_RECORD}" for vendor, run in wanted]
         return self.spark.read.schema(_RUN).json(paths)
 
+    def obsolete_paths(self, vendor: str) -> list[str]:
+        """The files and folders of a feed that no reader or run will open again."""
+        state, feed, current = self.state(vendor), self._feed(vendor), self.files(vendor)
+        in_use = {name.rpartition("/")[0] for name in current}
+        replaced = _file_names(self._read([feed.path])) - current if state.files_from else set()
+        names = {
+            name if (folder := name.rpartition("/")[0]) in in_use else folder
+            for name in replaced
+            if _run_of(name) < state.files_from
+        }
+        firsts = {_LEDGER: state.ledger_from, _KEPT: state.files_from, _BACKLOG: state.backlog_run}
+        for part, first in firsts.items():
+            names |= {name for name in feed.glob(f"run=*/{part}") if _run_of(name) < (first or 0)}
+        return sorted(f"{feed.path}/{name}" for name in names)
+
     def quarantine_path(self, vendor: str) -> str:
         return f"{self.root.path}/quarantine/{vendor}"
 
@@ -118,81 +182,186 @@ class EventStore:
             status="success",
             run_time=utc(run_time or datetime.now(UTC)),
             first_run=state.watermark is None,
-            watermark=state.watermark,
-            ledger_from=state.ledger_from,
-            stream_batch=state.stream_batch,
+            **{name: getattr(state, name) for name in _INHERITED},
         )
         try:
             yield run
         except Exception as error:
             if self.state(vendor).run < run.run:
-                self._publish(replace(run, status="failed", error=str(error)))
+                with self._publishing(run) as staged:
+                    _write_record(staged, replace(run, status="failed", error=str(error)))
             raise
 
     def commit(
-        self, run: Run, events: DataFrame, copies: DataFrame, now: datetime | None = None
+        self,
+        run: Run,
+        events: DataFrame,
+        copies: DataFrame,
+        reached: Column | str = "event_time",
+        carry_over: CarryOver | None = None,
+        supersede: bool = False,
     ) -> Run:
         """Write the `events` chosen from `copies`, then commit them with ledger and watermark.
 
-        The watermark never falls, and no event moves it past `now`.
+        The watermark rises to the greatest time `reached` by an event, and never falls. With
+        `supersede`, the events take the place of stored rows with the same ids.
         """
-        with self._feed(run.vendor).publishing(f"run={run.run}") as staged:
+        with self._publishing(run) as staged:
             _, copy_count = concurrently(
                 self.spark,
                 lambda: self.write_events(run, events, staged.path),
                 copies.select("event_id", *ARRIVAL).distinct().count,
             )
-            written = self.spark.read.schema(_IDS).parquet(staged.path).drop("event_date")
-            time = F.unix_micros("event_time")
-            _, (count, oldest, newest) = concurrently(
+            written = self.spark.read.schema(_EVENTS).parquet(staged.path).drop("event_date")
+            times = F.min("event_time"), F.max("event_time"), F.max(reached)
+            (count, *extremes), *_ = concurrently(
                 self.spark,
-                lambda: written.write.parquet((staged / _LEDGER).path),
-                written.agg(F.count("*"), F.min(time), F.max(time)).first,
+                written.agg(F.count("*"), *map(F.unix_micros, times)).first,
+                lambda: _write_ids(staged, written.drop("raw")),
+                lambda: self._pass_on(run, written),
             )
-            newest = from_micros(newest)
-            if newest and now:
-                newest = min(newest, utc(now))
+            oldest, newest, furthest = map(from_micros, extremes)
             run = replace(
                 run,
                 forwarded=count,
                 skipped_duplicate=copy_count - count,
-                oldest_event=from_micros(oldest),
-                watermark=max(filter(None, (run.watermark, newest)), default=None),
+                oldest_event=oldest,
+                newest_event=newest,
+                watermark=max(filter(None, (run.watermark, furthest)), default=None),
             )
-            _write_record(staged, run)
-        return run
+            if supersede and count and run.run:
+                run = self._supersede(run, staged, written.select("event_id"))
+            if carried := carry_over and carry_over(run):
+                carried[1].write.parquet((staged / _BACKLOG).path)
+                run = replace(run, landed_through=carried[0], backlog_run=run.run)
+            return _write_record(staged, run)
 
     def write_events(self, run: Run, events: DataFrame, path: str) -> None:
-        """The write that must succeed before a run commits. Extend it to deliver elsewhere too."""
-        dated = events.select(
-            "event_id", "event_time", *ARRIVAL, "raw", F.to_date("event_time").alias("event_date")
-        )
-        clustered(dated, "event_date").write.partitionBy("event_date").mode("append").parquet(path)
+        """The write that must succeed before a run commits."""
+        _write_by_date(events, path)
 
     def replace_state(
         self, vendor: str, kind: str, watermark: datetime | None, ids: DataFrame | None
     ) -> Run:
-        """Commit a run that forwards nothing but sets a feed's watermark and whole ledger."""
-        with self.running(vendor, kind) as run:
-            return self._publish(replace(run, watermark=watermark, ledger_from=run.run), ids)
+        """Commit a run that forwards nothing but sets a feed's watermark and whole ledger.
 
-    def _publish(self, run: Run, ids: DataFrame | None = None) -> Run:
-        with self._feed(run.vendor).publishing(f"run={run.run}") as staged:
-            ledger = (staged / _LEDGER).create()
+        After a change of the watermark, the next tick considers all landed input again.
+        """
+        with self.running(vendor, kind) as run, self._publishing(run) as staged:
             if ids is not None:
-                ids.drop("vendor").write.mode("append").parquet(ledger.path)
-            _write_record(staged, run)
-        return run
+                _write_ids(staged, ids)
+            settled = run.landed_through if watermark == run.watermark else None
+            changed = replace(run, watermark=watermark, ledger_from=run.run, landed_through=settled)
+            return _write_record(staged, changed)
+
+    def compact(self, vendor: str) -> Run:
+        """Merge a feed's ledger, and the events of each date that several runs have added to.
+
+        Readers then open one set of files per date, plus the runs since. If no run has happened
+        since the last compaction, that one is returned and nothing is written.
+        """
+        state = self.state(vendor)
+        if state.run < 0 or (state.kind, state.status) == ("compact", "success"):
+            return state
+        with self.running(vendor, "compact") as run, self._publishing(run) as staged:
+            by_date = {}
+            for name in self.files(vendor):
+                by_date.setdefault(name.split("/")[1], []).append(name)
+            scattered = (names for names in by_date.values() if len(set(map(_run_of, names))) > 1)
+            merged = self._rewrite(run, staged, set().union(*scattered), lambda rows: rows)
+            _write_ids(staged, self.ledger(vendor).hint("rebalance"))
+            return _write_record(staged, replace(merged, ledger_from=run.run))
+
+    def expire(self, vendor: str, arrived_before: datetime) -> Run:
+        """Drop a feed's events that arrived before a time. Ledger and watermark stay as they are.
+
+        Only files that hold such events are replaced. If there is none, nothing is written.
+        """
+        is_old = F.col("ingest_time") < utc(arrived_before)
+        stale = self._files_with(vendor, lambda rows: rows.where(is_old))
+        if not stale:
+            return self.state(vendor)
+        with self.running(vendor, "expire") as run, self._publishing(run) as staged:
+            thinned = self._rewrite(run, staged, stale, lambda rows: rows.where(~is_old))
+            return _write_record(staged, thinned)
+
+    def _pass_on(self, run: Run, written: DataFrame) -> None:
+        if self.sink:
+            self.sink(run, written.withColumn("vendor", F.lit(run.vendor)))
+
+    def _supersede(self, run: Run, staged: Folder, ids: DataFrame) -> Run:
+        stale = self._files_with(run.vendor, lambda rows: rows.join(ids, "event_id", "left_semi"))
+        if not stale:
+            return run
+        return self._rewrite(run, staged, stale, lambda rows: rows.join(ids, "event_id", "anti"))
 
-    def _read(self, folder: Folder) -> DataFrame:
-        schema = f"vendor string, {_IDS}, raw string, event_date date, run bigint"
+    def _files_with(self, vendor: str, select: Callable[[DataFrame], DataFrame]) -> set[str]:
+        rows = select(self._read(self._current(vendor)))
+        return {name for (name,) in rows.select("file").distinct().collect()}
+
+    def _rewrite(
+        self,
+        run: Run,
+        staged: Folder,
+        stale: Collection[str],
+        keep: Callable[[DataFrame], DataFrame],
+    ) -> Run:
+        """Stage what is to be kept of the files `stale`, and list all others as still current."""
+        feed = self._feed(run.vendor).path
+        rows = keep(self._read([f"{feed}/{name}" for name in stale]))
+        _write_by_date(rows, staged.path, F.col("run").alias("origin"))
+        staged.write_text(_KEPT, json.dumps(sorted(self.files(run.vendor).difference(stale))))
+        return replace(run, files_from=run.run)
+
+    @contextmanager
+    def _publishing(self, run: Run) -> Iterator[Folder]:
+        with self._feed(run.vendor).publishing(f"run={run.run}") as staged:
+            (staged / _LEDGER).create()
+            yield staged
+
+    def _current(self, vendor: str) -> list[str]:
+        """The paths that hold a feed's current events."""
+        state, feed = self.state(vendor), self._feed(vendor)
+        if state.files_from == 0:
+            return [feed.path] if state.run >= 0 else []
+        kept = json.loads(feed.read_text(f"run={state.files_from}/{_KEPT}"))
+        since = (f"run={run}" for run in range(state.files_from, state.run + 1))
+        return [f"{feed.path}/{name}" for name in (*kept, *since)]
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        schema = f"{_EVENTS}, origin bigint, vendor string, run bigint, event_date date"
         table = (self.root / "events").create()
-        reader = self.spark.read.schema(schema).option("basePath", table.path)
-        return reader.parquet(folder.path) if folder.exists() else reader.parquet()
+        rows = self.spark.read.schema(schema).option("basePath", table.path).parquet(*paths)
+        return rows.withColumns(
+            {
+                "file": F.substring_index("_metadata.file_path", "/", -3),
+                "stored_by": F.col("run"),
+                "run": F.coalesce("origin", "run"),
+            }
+        ).drop("origin")
 
     def _feed(self, vendor: str) -> Folder:
         return self.root / f"events/vendor={vendor}"
 
 
-def _write_record(folder: Folder, run: Run) -> None:
+def _write_by_date(events: DataFrame, path: str, *extra: Column) -> None:
+    date = F.to_date("event_time").alias("event_date")
+    dated = events.select("event_id", "event_time", *ARRIVAL, "raw", *extra, date)
+    clustered(dated, "event_date").write.partitionBy("event_date").mode("append").parquet(path)
+
+
+def _write_ids(folder: Folder, ids: DataFrame) -> None:
+    ids.drop("vendor").write.mode("append").parquet((folder / _LEDGER).path)
+
+
+def _write_record(folder: Folder, run: Run) -> Run:
     folder.write_text(_RECORD, json.dumps(asdict(run), default=datetime.isoformat))
+    return run
+
+
+def _file_names(rows: DataFrame) -> set[str]:
+    return {"/".join(path.split("/")[-3:]) for path in rows.inputFiles()}
+
+
+def _run_of(name: str) -> int:
+    return int(name.partition("/")[0].removeprefix("run="))

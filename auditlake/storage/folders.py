@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlake.functions.json_parsing import identifier
 from auditlake.session import is_local
 
 # An intermediate table is read back at once, so small row groups let more tasks share it.
@@ -35,6 +37,9 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_directory(self) -> bool:
+        return self.file_system.getFileStatus(self.hadoop_path).isDirectory()
+
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
         return self
@@ -45,6 +50,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths inside, relative to this folder, that match a pattern such as `day=*/part*`."""
+        found = self.file_system.globStatus((self / pattern).hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def last_number(self, column: str) -> int:
         """The last `n` of the subfolders `{column}=0` to `{column}={n}`, or -1 if there is none.
 
@@ -88,20 +99,45 @@ class Folder:
         staged.move_to(self / name)
 
 
+class OwnFolder(Folder):
+    """A new folder in the shared place. Only inside such a folder does the library ever delete.
+
+    Used in a `with` block, it is removed as a whole at the end.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, label))
+
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.file_system.delete(self.hadoop_path, True)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        for path in paths:
+            if not path.startswith(f"{self.path}/") or ".." in path.split("/"):
+                raise ValueError(f"{path} does not lie in {self.path}")
+            self.file_system.delete(_hadoop_path(self.spark, path), True)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="auditlake-"))
-    return context.getCheckpointDir()
+    return _local_stand_in()
+
+
+@cache
+def _local_stand_in() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='auditlake-')}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -115,7 +151,8 @@ def write_table(
     """Write a new Parquet table and return it as read from there."""
     writer = clustered(frame, *partition_by).write.options(**options or {})
     writer.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table.select(*map(identifier, frame.columns))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -123,7 +160,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The table is removed when the application ends.
     """
-    own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
+    own = OwnFolder(frame.sparkSession, "step")
     table = write_table(frame, own.path, options=SMALL_ROW_GROUPS)
     own.file_system.deleteOnExit(own.hadoop_path)
     return table
@@ -132,11 +169,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def temporary(frame: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the table is removed as soon as the block ends."""
-    own = Folder(frame.sparkSession, new_folder(frame.sparkSession, "step"))
-    try:
+    with OwnFolder(frame.sparkSession, "step") as own:
         yield write_table(frame, own.path, options=SMALL_ROW_GROUPS)
-    finally:
-        own.file_system.delete(own.hadoop_path, True)
 
 
 def clustered(frame: DataFrame, *columns: str) -> DataFrame:

@@ -52,24 +52,29 @@ class BatchTable:
         """The number of the newest batch, or -1."""
         return self.folder.last_number("batch")
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions, with the `batch` that wrote each."""
-        spans = self._spans()
+    def read(
+        self, partitions: Collection[str] | None = None, as_of: int | None = None
+    ) -> DataFrame:
+        """The rows, of all or some partitions, with the `batch` that wrote each.
+
+        They are the current ones, or those that were current after the batch `as_of`.
+        """
+        spans = self._spans(as_of)
         if partitions is not None:
             spans = {name: span for name, span in spans.items() if name in partitions}
-        batches = {batch for first, last in spans.values() for batch in range(first, last + 1)}
-        schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.create().path)
-        rows = reader.parquet(*(f"{self.folder.path}/batch={batch}" for batch in sorted(batches)))
+        return self._read_spans(spans)
 
-        firsts = json.dumps({name: first for name, (first, _) in spans.items()})
-        current = F.col("batch") >= F.from_json(F.lit(firsts), "map<string,long>")[self.partition()]
-        return rows.where(current).select(*schema.names)
+    def read_since(self, batch: int) -> DataFrame:
+        """The current rows that `batch` or a later one wrote. Earlier folders are not opened."""
+        spans = self._spans().items()
+        return self._read_spans({name: (max(first, batch), last) for name, (first, last) in spans})
 
     def read_stream(self) -> DataFrame:
-        """The rows of an unpartitioned table that is only appended to, as a stream."""
+        """The rows of an unpartitioned table that is only appended to, as a stream with `batch`."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.create().path)
+        folder = F.try_element_at(F.split("_metadata.file_path", "/"), F.lit(-2))
+        batch = F.substring_index(folder, "=", -1).cast("long")
+        return reader.parquet(self.folder.create().path).withColumn("batch", batch)
 
     def append(
         self, rows: DataFrame, batch: int | None = None, replacing: Collection[str] = ()
@@ -94,7 +99,7 @@ class BatchTable:
 
         A key may be null but must determine its partition. `rows` is read more than once.
         """
-        touched = _distinct(rows, self.partition())
+        touched = self.partitions_of(rows)
         key = F.struct(*keys).alias("_key")
         kept = self.read(touched).select("*", key).join(rows.select(key), "_key", "left_anti")
         self.append(rows.unionByName(kept.select(*rows.columns)), batch, replacing=touched)
@@ -131,6 +136,9 @@ class BatchTable:
             if batch < spans[name][0]
         ]
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return _distinct(rows, self.partition())
+
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
         parts = (
@@ -138,9 +146,19 @@ class BatchTable:
         )
         return F.concat_ws("/", *parts)
 
-    def _spans(self) -> dict[str, Sequence[int]]:
+    def _read_spans(self, spans: dict[str, Sequence[int]]) -> DataFrame:
+        batches = {batch for first, last in spans.values() for batch in range(first, last + 1)}
+        schema = StructType(list(self.schema)).add("batch", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.create().path)
+        rows = reader.parquet(*(f"{self.folder.path}/batch={batch}" for batch in sorted(batches)))
+
+        firsts = json.dumps({name: first for name, (first, _) in spans.items()})
+        current = F.col("batch") >= F.from_json(F.lit(firsts), "map<string,long>")[self.partition()]
+        return rows.where(current).select(*schema.names)
+
+    def _spans(self, as_of: int | None = None) -> dict[str, Sequence[int]]:
         """For each partition, the first and the last batch that hold current rows of it."""
-        last = self.last_batch()
+        last = self.last_batch() if as_of is None else as_of
         return json.loads(self.folder.read_text(f"batch={last}/{_SPANS}")) if last >= 0 else {}
 
 

@@ -2,8 +2,8 @@
 
 One `Deduplicator` can feed any number of rules. A rule's state is one count per bin and subject,
 or the few rows that can take part in a join. By default it is kept for good, because audit events
-can arrive days late and must still count. A `lateness` such as "14 days" bounds it, and ignores
-events that far behind the newest one.
+can arrive days late and must still count. Putting a `Screen` in front of a rule bounds it, and sets
+aside what comes too late.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from auditlake.analytics import access, agents, conditions, content, health
-from auditlake.functions.times import HOUR, bin_start, from_micros
+from auditlake.functions.times import HOUR, bin_start
 from auditlake.operators.dedupe import top_rows
 from auditlake.operators.joins import lookup
 from auditlake.storage.folders import temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.streaming.runtime import ParquetSink, start
+from auditlake.streaming.screen import Screen
+
+Events = BatchTable | Screen
+
+_FIRST_BATCH = "first_batch"
 
 
 class StandingCount:
@@ -49,7 +54,7 @@ class StandingCount:
         return start(writer, self._root, self.name, every)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day", "batch")
+        return self._table.read().drop("day", "batch", _FIRST_BATCH)
 
     def _upsert(self, changed: DataFrame, batch: int) -> None:
         with ExitStack() as tables:
@@ -60,35 +65,34 @@ class StandingCount:
             self._table.upsert(changed, self._keys, batch)
 
 
-def api_heartbeat(events: BatchTable, root: str, lateness: str | None = None) -> StandingCount:
+def api_heartbeat(events: Events, root: str) -> StandingCount:
     """Reads of the audit interface per five minutes and key."""
-    counts = health.heartbeat_per_key(_bounded(events.read_stream(), lateness))
+    counts = health.heartbeat_per_key(events.read_stream())
     return StandingCount(counts, ["bin_start", "api_key_id"], root, "api_heartbeat")
 
 
-def failed_login_alerts(
-    events: BatchTable, root: str, lateness: str | None = None, threshold: int = 5
-) -> StandingCount:
+def failed_login_alerts(events: Events, root: str, threshold: int = 5) -> StandingCount:
     """Five-minute bins in which one user failed to log in more than `threshold` times."""
-    counts = access.failed_login_bursts(_bounded(events.read_stream(), lateness), threshold)
+    counts = access.failed_login_bursts(events.read_stream(), threshold)
     return StandingCount(counts, ["bin_start", "vendor", "user_email"], root, "failed_login_alerts")
 
 
-def chat_spike_alerts(
-    events: BatchTable, root: str, lateness: str | None = None, threshold: int = 100
-) -> StandingCount:
+def chat_spike_alerts(events: Events, root: str, threshold: int = 100) -> StandingCount:
     """Hours in which one account sent more than `threshold` prompts.
 
     `raised_at` is the arrival of the prompt that crossed the threshold. It is looked up for the
-    few groups that alert, so that the state need not keep arrival times for all the others.
+    few groups that alert, and only in the batches since their first prompt, so that the state need
+    not keep arrival times for all the others.
     """
     group = F.struct("hour", "user_id").alias("group")
 
     def with_raised_at(alerts: DataFrame) -> DataFrame:
-        (since,) = alerts.agg(F.min(F.unix_micros("hour"))).first()
+        (since,) = alerts.agg(F.min(_FIRST_BATCH)).first()
+        if since is None:
+            return alerts.withColumn("raised_at", F.lit(None).cast("timestamp"))
         prompts = (
-            events.read()
-            .where(conditions.chat_prompt() & (F.col("event_time") >= F.lit(from_micros(since))))
+            events.read_since(since)
+            .where(conditions.chat_prompt())
             .withColumn("hour", bin_start("event_time", HOUR))
             .select(group, "ingest_time")
         )
@@ -97,23 +101,16 @@ def chat_spike_alerts(
         crossing = earliest.where(F.col("rank") == threshold + 1)
         return crossing.select(*alerts.columns, F.col("ingest_time").alias("raised_at"))
 
-    counts = content.chat_volume_spikes(_bounded(events.read_stream(), lateness), threshold)
+    first_batch = F.min("batch").alias(_FIRST_BATCH)
+    counts = content.chat_volume_spikes(events.read_stream(), threshold, first_batch)
     keys, added = ["hour", "user_id"], [StructField("raised_at", TimestampType())]
     return StandingCount(counts, keys, root, "chat_spike_alerts", with_raised_at, added)
 
 
-def costly_call_alerts(
-    records: DataFrame, events: BatchTable, root: str, lateness: str | None = None
-) -> ParquetSink:
-    """Actions that follow a costly call in the stream `records`, whichever arrives first."""
-    calls = _bounded(records, lateness, arrival="received_at")
-    pairs = agents.costly_call_followups(calls, _bounded(events.read_stream(), lateness))
-    return ParquetSink(pairs, root, "costly_call_alerts")
-
+def costly_call_alerts(records: DataFrame, events: Events, root: str) -> ParquetSink:
+    """Actions that follow a costly call in the stream `records`, whichever arrives first.
 
-def _bounded(stream: DataFrame, lateness: str | None, arrival: str = "ingest_time") -> DataFrame:
-    if lateness is None:
-        return stream
-    # One event dated far beyond its own arrival would otherwise make all others late.
-    plausible = F.col("event_time") <= F.col(arrival) + HOUR
-    return stream.where(plausible).withWatermark("event_time", lateness)
+    To bound the state, `records` has to come from a `Screen` too.
+    """
+    pairs = agents.costly_call_followups(records, events.read_stream())
+    return ParquetSink(pairs, root, "costly_call_alerts")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, masked, unmasked
 from auditlake.storage.tables import BatchTable
 from auditlake.streaming.runtime import start
+from auditlake.streaming.screen import Screen
 
 
 class Deduplicator:
@@ -18,17 +19,16 @@ class Deduplicator:
     be ranked by arrival, where `dropDuplicates` would keep an arbitrary one.
 
     Files must land in order of arrival, since what has been appended is final. Ids are remembered
-    for good, because an event can come back at any time. A `horizon` such as "30 days" bounds the
-    state instead: copies that arrive further apart count as new.
+    for good, because an event can come back at any time. Copies that come through a `Screen` on
+    `ingest_time` bound the state instead: those further apart than its lateness count as new.
     """
 
-    def __init__(
-        self, copies: DataFrame, root: str, where: Column | None = None, horizon: str | None = None
-    ):
+    def __init__(self, copies: DataFrame | Screen, root: str, where: Column | None = None):
+        self._is_screened = isinstance(copies, Screen)
+        copies = copies.read_stream().drop("batch") if self._is_screened else copies
         self._copies = masked(copies, F.lit(True) if where is None else where)
         self._root = root
-        self._horizon = horizon
-        self.events = BatchTable(copies.sparkSession, f"{root}/events", copies.schema)
+        self.events = BatchTable(copies.sparkSession, f"{root}/events", copies.schema.toDDL())
 
     def start(self, every: str | None = None) -> StreamingQuery:
         both = self._copies.unionByName(self._tallies(), allowMissingColumns=True)
@@ -37,11 +37,10 @@ class Deduplicator:
 
     def _tallies(self) -> DataFrame:
         """The ids of a micro-batch that may be new, with their `_total` of copies so far."""
-        if self._horizon is None:
+        if not self._is_screened:
             return self._copies.groupBy(*EVENT_KEY).agg(F.count("*").alias("_total"))
         return (
             self._copies.select(*EVENT_KEY, "ingest_time")
-            .withWatermark("ingest_time", self._horizon)
             .dropDuplicatesWithinWatermark(list(EVENT_KEY))
             .select(*EVENT_KEY, F.lit(1).alias("_total"))
         )

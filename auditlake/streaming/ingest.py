@@ -4,8 +4,9 @@ Each feed is a query with its own checkpoint, so one can fail or be restarted wi
 A micro-batch is an ordinary run of the store and shares its ledger with batch jobs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.feeds import Feed, Listing, normalize, resolve_feeds
 from auditlake.ingest.loading import forward_units
-from auditlake.operators.dedupe import drop_preceded, union_feeds
-from auditlake.operators.joins import lookup
+from auditlake.operators.dedupe import union_feeds
+from auditlake.operators.joins import lookup, narrowed
 from auditlake.storage.event_store import EventStore
 from auditlake.storage.folders import temporary
 from auditlake.storage.tables import BatchTable
@@ -27,20 +28,23 @@ def start_ingest(
     landing: str,
     root: str,
     every: str | None = None,
+    max_bytes: int | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Start one query per feed from the tables under `landing` into the store at `root`."""
-    return {
-        feed.key: _start_feed(spark, feed, landing, root, every) for feed in resolve_feeds(feeds)
-    }
+    """Start one query per feed from the tables under `landing` into the store at `root`.
+
+    `max_bytes` paces each table's input, as in `read_landing`.
+    """
+    read = partial(read_landing, spark, landing, max_bytes=max_bytes)
+    return {feed.key: _start_feed(read, feed, root, every) for feed in resolve_feeds(feeds)}
 
 
 def _start_feed(
-    spark: SparkSession, feed: Feed, landing: str, root: str, every: str | None
+    read: Callable[..., DataFrame], feed: Feed, root: str, every: str | None
 ) -> StreamingQuery:
     source = feed.landing
-    stream = _packed(read_landing(spark, landing, source.table, source.schema), "row")
+    stream = _packed(read(source.table, source.schema), "row")
     if source.listing:
-        pages = read_landing(spark, landing, "api_pages").where(F.col("vendor") == feed.key)
+        pages = read("api_pages").where(F.col("vendor") == feed.key)
         stream = union_feeds(stream, _packed(pages, "page"))
 
     def ingest(landed: DataFrame, batch: int) -> None:
@@ -54,8 +58,7 @@ def _start_feed(
                 inputs = _listed(*inputs, _unpacked(landed, "page"), source.listing, folder, batch)
             units = normalize(source.units(*inputs).withColumn("vendor", F.lit(feed.key)), [feed])
             with temporary(units) as stored:
-                this_batch = replace(run, stream_batch=batch)
-                forward_units(store, this_batch, stored, now=run.run_time, drop=drop_preceded)
+                forward_units(store, replace(run, stream_batch=batch), stored, supersede=True)
 
     return start(stream.writeStream.foreachBatch(ingest), root, feed.key, every)
 
@@ -63,22 +66,30 @@ def _start_feed(
 def _listed(
     rows: DataFrame, pages: DataFrame, listing: Listing, folder: str, batch: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The content to consider in this micro-batch, and all entries listed so far.
+    """The content to consider in this micro-batch, and the entries that may list it.
 
-    Content that lands before its entry waits in a table and is released when the entry comes. It
+    Content that lands before its entry waits in a table, and leaves it when the entry comes. It
     keeps its place in arrival order, so it can take precedence over a copy forwarded meanwhile.
+    Both tables are read as the batch before left them, so a repeated batch gets the same rows.
     """
     spark, key = rows.sparkSession, [listing.key]
-    announced = listing.entries(pages)
+    announced, arrivals = listing.entries(pages), rows.withColumn("landed_in", F.lit(batch))
     entries = BatchTable(spark, f"{folder}/entries", announced.schema)
-    waiting = BatchTable(spark, f"{folder}/waiting", rows.schema)
-
-    entries.append(announced.join(entries.read(), key, "left_anti"), batch)
-    listed = entries.read()
-    waiting.append(lookup(rows, listed.select(*key), key, "left_anti"), batch)
-
-    newly_listed = listed.where(F.col("batch") == batch).select(*key)
-    released = lookup(waiting.read().drop("batch"), newly_listed, key, "left_semi")
+    waiting = BatchTable(spark, f"{folder}/waiting", arrivals.schema, ["landed_in"])
+
+    known = narrowed(entries.read(as_of=batch - 1), announced, key)
+    entries.append(announced.join(known, key, "left_anti"), batch)
+    newly_listed = entries.read_since(batch).select(*key)
+    listed = narrowed(entries.read(), rows.select(*key).union(newly_listed), key)
+
+    waited = waiting.read(as_of=batch - 1)
+    thinned = waiting.partitions_of(lookup(waited, newly_listed, key, "left_semi"))
+    affected = waiting.read(thinned, as_of=batch - 1).drop("batch")
+    staying = lookup(arrivals, listed.select(*key), key, "left_anti").unionByName(
+        lookup(affected, newly_listed, key, "left_anti")
+    )
+    waiting.append(staying, batch, replacing=thinned)
+    released = lookup(affected, newly_listed, key, "left_semi").drop("landed_in")
     return rows.unionByName(released), listed.drop("batch")
 
 

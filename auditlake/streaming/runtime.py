@@ -21,12 +21,22 @@ _ROCKSDB_SETTINGS = {
 
 
 def read_landing(
-    spark: SparkSession, landing: str, table: str, schema: str | None = None
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    schema: str | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under `{landing}/{table}`, as a stream."""
+    """The Parquet files that appear anywhere under `{landing}/{table}`, as a stream.
+
+    With `max_bytes`, a backlog is worked off in micro-batches of about that size, the oldest files
+    first. That defers input and drops none.
+    """
     if configure(spark).conf.get(_STORE, None) is None:
         prefer(spark, _ROCKSDB_SETTINGS)
     reader = spark.readStream.schema(schema or SCHEMAS[table]).option("recursiveFileLookup", "true")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(Folder(spark, f"{landing}/{table}").create().path)
 
 

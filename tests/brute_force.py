@@ -185,11 +185,18 @@ def firsts(copies: list[Copy], seen=()) -> list[Copy]:
     return list(kept.values())
 
 
-def ticks(copies: list[Copy], schedule):
-    """For each tick from empty state: its time, first run, new copies, skipped and watermark."""
-    seen, watermark = set(), None
+def stored_state(data_dir: str, vendor: str) -> tuple[frozenset, datetime | None, timedelta]:
+    """A feed's ledger, watermark and first-run lookback, as the input tables have them."""
+    ids = table(data_dir, "forwarded_ids")
+    row = {row["vendor"]: row for row in table(data_dir, "feed_state")}.get(vendor, {})
+    seen = frozenset(entry["event_id"] for entry in ids if entry["vendor"] == vendor)
+    return seen, row.get("watermark"), timedelta(minutes=row.get("lookback_minutes", 60))
+
+
+def ticks(copies, schedule, seen=frozenset(), watermark=None, lookback=timedelta(hours=1)):
+    """For each tick: its time, whether it is a first run, new copies, skipped and watermark."""
     for now in schedule:
-        start = watermark - timedelta(seconds=300) if watermark else now - timedelta(hours=1)
+        start = watermark - timedelta(seconds=300) if watermark else now - lookback
         visible = [c for c in copies if c.arrived <= now and start <= c.event_time <= now]
         new, first_run = firsts(visible, seen), watermark is None
         seen |= {copy.event_id for copy in new}

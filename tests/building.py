@@ -98,7 +98,7 @@ def land(landing: Path, name: str, rows: list[tuple]) -> None:
     """Add one file to a stream's landing folder."""
     folder = landing / name
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / "_unfinished")
+    pq.write_table(arrow_table(folder.stem, rows), folder / "_unfinished")
     (folder / "_unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 

@@ -1,6 +1,5 @@
 """Edges of reports and detections that sample data rarely reaches."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 from auditlake.analytics import access, agents, content, health, identity, reports
@@ -38,11 +37,14 @@ def test_ties_at_the_limit_go_by_group_with_nulls_last(spark):
     ]
 
 
-def test_sliding_bins_catch_a_burst_that_straddles_a_border(spark):
-    source = events(spark, *(FAILURE | {"event_time": at(minutes)} for minutes in (3, 4, 5, 7)))
-    assert access.failed_login_bursts(source, threshold=3).isEmpty()
-    sliding = access.failed_login_bursts(source, threshold=3, slide=timedelta(minutes=1))
-    assert rows(sliding, "bin_start", "failure_count") == [(at(3), 4)]
+def test_a_sliding_count_gives_one_row_for_a_burst_that_no_bin_holds(spark):
+    seconds = [50, 100, 200, 250, 310, 320, 340, *range(1000, 1006)]
+    source = events(spark, *(FAILURE | {"event_time": at(seconds=second)} for second in seconds))
+    assert values(access.failed_login_bursts(source), "bin_start") == [at(15)]
+    assert_rows(
+        access.sliding_login_bursts(source).select("first_alert", "last_alert", "peak_failures"),
+        [(at(seconds=320), at(seconds=340), 7), (at(seconds=1005), at(seconds=1005), 6)],
+    )
 
 
 def test_an_address_is_new_unless_the_same_key_used_it_within_the_history(spark):

@@ -47,6 +47,14 @@ def test_live_rules_share_one_deduplicated_stream(spark, tmp_path, out, set_conf
     assert filled == {"api_heartbeat", "failed_login_alerts", "quarantine"} and len(sizes) == 7
 
 
+def test_what_a_lateness_excludes_is_counted(spark, tmp_path, out, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    dated_ahead = activity("a", at(days=9), type="sso_login_failed")
+    land(tmp_path, "bus_messages", [message(1, ACTIVITY, NOON, dated_ahead)])
+    sizes = operations.live_alerts(spark, str(tmp_path), out=out, lateness="1 day", max_bytes=10**6)
+    assert rows(sizes.where("rows > 0")) == [("excluded_watched_events", 1)]
+
+
 def test_a_written_archive_can_be_scanned(spark, tiny_dir, out):
     archived = forwarding.forward_audit_feed(spark, tiny_dir, out=out)
     afternoon = operations.scan_archive(spark, f"{out}/archive", feeds=[AUDIT], start=NOON)

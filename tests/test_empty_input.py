@@ -9,6 +9,7 @@ ROWS_WITHOUT_INPUT = {
     "run_all_feeds": 4,
     "incremental_tick": 2,
     "scheduled_ticks": 10,
+    "forward_ticks": 12,
     "requests_today": 1,
     "login_silence": 954,
     "volume_forecast": 672,

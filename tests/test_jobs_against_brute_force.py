@@ -1,5 +1,6 @@
 """Jobs that SQL cannot state, compared with plain Python on sample data and on very odd rows."""
 
+import base64
 import json
 from collections import Counter
 from datetime import timedelta
@@ -132,10 +133,66 @@ def test_incremental_log_sync(spark, tables):
     assert_rows(polling.incremental_log_sync(spark, tables), expected)
 
 
+def test_forward_chats_with_attachments(spark, tables):
+    contents = {row["file_id"]: row["content"] for row in B.table(tables, "chat_files")}
+    plain = {}
+    for copy in B.landed_copies(tables, CHATS):
+        plain.setdefault((copy.event_id, copy.origin[2]), []).append(copy.payload)
+    published = polling.forward_chats_with_attachments(spark, tables)
+    chosen = ("event_id", "event_time", "chat_id")
+    without_files = polling.incremental_chat_sync(spark, tables)
+    assert_rows(published.select(*chosen), rows(without_files, *chosen))
+
+    for event_id, _, chat_id, *totals, text in rows(published):
+        payload = json.loads(text)
+        entries = [entry for entry in B.items(payload, "message", "files") if B.text(entry, "id")]
+        found = [contents.get(B.text(entry, "id")) for entry in entries]
+        for entry, content in zip(entries, found, strict=True):
+            if content is None:
+                assert entry.pop("content_fetch_error")
+            else:
+                assert entry.pop("content_base64") == base64.b64encode(content).decode()
+        failed = found.count(None)
+        assert totals == [len(found) - failed, failed, sum(map(len, filter(None, found)))]
+        assert payload in plain[event_id, chat_id]
+
+
+def test_profile_payload_fields(spark, tables):
+    def walk(path, value):
+        kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean"}
+        yield path, "null" if value is None else kinds.get(json.dumps(value)[0], "number")
+        for key, member in value.items() if isinstance(value, dict) else ():
+            yield from walk(f"{path}/{key}", member)
+        for element in B.items(value):
+            yield from walk(f"{path}[]", element)
+
+    expected = []
+    for vendor in POLLED_FEEDS:
+        firsts = B.firsts(B.landed_copies(tables, vendor))
+        events = [(copy, Counter(walk("$", copy.payload))) for copy in firsts]
+        fields = sum((own for _, own in events), Counter())
+        for (path, kind), count in fields.items():
+            times = [copy.arrived for copy, own in events if (path, kind) in own]
+            mixed = sum(other == path and of_kind != "null" for other, of_kind in fields) > 1
+            held = (len(times), len(times) / len(events), min(times), max(times))
+            expected += [(vendor, path, kind, count, *held, mixed)] * (path != "$")
+    assert_rows(landing.profile_payload_fields(spark, tables), expected)
+
+
 def test_stream_ingest_feeds(spark, tables):
-    expected = [
+    assert_rows(replays.stream_ingest_feeds(spark, tables), first_landed_copies(tables))
+
+
+@pytest.mark.parametrize("slices", [1, 7])
+def test_the_stored_events_do_not_depend_on_how_a_stream_is_cut(spark, tmp_path, slices):
+    tables = write_tables(tmp_path, **odd_tables())
+    stored = replays.stream_ingest_feeds(spark, tables, slices=slices)
+    assert_rows(stored, first_landed_copies(tables))
+
+
+def first_landed_copies(tables: str) -> list[tuple]:
+    return [
         (vendor, c.event_id, c.event_time, c.arrived, c.event_type)
         for vendor in POLLED_FEEDS
         for c in B.firsts(B.landed_copies(tables, vendor))
     ]
-    assert_rows(replays.stream_ingest_feeds(spark, tables), expected)

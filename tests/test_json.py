@@ -184,7 +184,8 @@ def test_parts_keep_their_text_beside_a_value_of_any_depth(spark, depth):
         json_text.members("raw").alias("members"),
         json_text.value_of("raw", "after").alias("after"),
     )
-    assert rows(cut) == [(elements, parts, "1E3"), (elements, parts[1:], "1E3"), ([], parts[:1], None)]
+    expected = [(elements, parts, "1E3"), (elements, parts[1:], "1E3"), ([], parts[:1], None)]
+    assert rows(cut) == expected
 
 
 def test_a_session_in_another_time_zone_is_refused_and_left_alone(spark, set_conf):

@@ -1,17 +1,20 @@
 """The shapes of plans that decide whether a job still works on a thousand times the data."""
 
+from unittest.mock import patch
+
 import pytest
 
+from auditlake.analytics import reports
 from auditlake.cli import jobs
 from auditlake.functions.times import utc
 from auditlake.plans.inputs import read_audit_units
+from tests.comparing import rows
 
 REPORTS = [
     "volume_by_vendor",
     "failed_auth",
     "api_key_lifecycle",
     "compliance_self_audit",
-    "actor_ip_distribution",
     "cross_vendor_cohorts",
     "geo_enrich_source_ips",
     "dlp_card_numbers",
@@ -33,9 +36,7 @@ def whole_plans(set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_a_report_parses_once_in_the_jvm_and_reduces_before_its_shuffle(spark, tiny_dir, name):
-    plan = plan_of(jobs()[name](spark, tiny_dir))
+def assert_parses_once_and_reduces_early(plan: str) -> None:
     (scan,) = (line for line in plan.splitlines() if "bus_messages.parquet" in line)
     assert "(vendor" in scan.partition("PushedFilters")[2] and "attributes" not in scan
     # The second readings of odd rows parse into arrays of variants, not into a struct.
@@ -46,6 +47,32 @@ def test_a_report_parses_once_in_the_jvm_and_reduces_before_its_shuffle(spark, t
     )
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_parses_once_in_the_jvm_and_reduces_before_its_shuffle(spark, tiny_dir, name):
+    assert_parses_once_and_reduces_early(plan_of(jobs()[name](spark, tiny_dir)))
+
+
+def test_addresses_are_collected_only_for_the_users_who_make_the_list(spark, tiny_dir):
+    with patch.object(reports, "materialize", wraps=reports.materialize) as first_step:
+        plan = plan_of(jobs()["actor_ip_distribution"](spark, tiny_dir))
+    assert_parses_once_and_reduces_early(plan_of(first_step.call_args.args[0]))
+    assert plan.rindex("collect_list") < plan.index("limit=100")
+
+
+def test_arrivals_are_counted_without_reading_a_payload(spark, tiny_dir):
+    plan = plan_of(jobs()["volume_by_arrival"](spark, tiny_dir))
+    assert "GreaterThanOrEqual(publish_time" in plan and "data:string" not in plan
+
+
+def test_a_table_is_spread_before_parsing_only_while_it_is_small(spark, tiny_dir, monkeypatch):
+    spread = jobs()["failed_auth"](spark, tiny_dir)
+    monkeypatch.setattr("auditlake.sources.tables._BYTES_PER_CORE", 0)
+    as_it_lies = jobs()["failed_auth"](spark, tiny_dir)
+    assert "REPARTITION" in plan_of(spread) and "REPARTITION" not in plan_of(as_it_lies)
+    assert_parses_once_and_reduces_early(plan_of(as_it_lies))
+    assert rows(as_it_lies) == rows(spread) != []
+
+
 def test_a_bound_on_arrival_reaches_the_scan_of_the_pages(spark, tiny_dir):
     units = read_audit_units(spark, tiny_dir)
     assert "GreaterThanOrEqual(fetched_at" in plan_of(

@@ -1,6 +1,7 @@
 import gzip
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from auditlake.sources.messages import message_events
 from auditlake.sources.tables import read_table
 from auditlake.storage.folders import materialize
 from auditlake.vocabulary import ACTIVITY, AUDIT, CHATS, LOGS, TELEMETRY
-from tests.building import NOON, at, data_files, events, frame
+from tests.building import NOON, at, data_files, events, frame, message, write_tables
 from tests.comparing import assert_rows, rows, values
 
 
@@ -61,9 +62,9 @@ def test_archiving_again_adds_only_new_events(spark, out):
 
 def test_archiving_recovers_from_a_failure_before_the_index(spark, out):
     source = numbered_events(spark, [1, 2])
-    broken = source.withColumn("note", F.raise_error("no index").cast("string"))
-    with pytest.raises(Exception, match="no index"):
-        archive.archive_events(broken, out, ACTIVITY, ["note"])
+    with patch.object(archive, "write_index", side_effect=OSError), pytest.raises(OSError):
+        archive.archive_events(source, out, ACTIVITY)
+    assert unzipped(out)
     archive.archive_events(source, out, ACTIVITY)
     assert "".join(unzipped(out).values()).count("\n") == 2
     assert values(archive.archived_events(spark, out, ACTIVITY), "event_id") == ["e1", "e2"]
@@ -89,9 +90,7 @@ def test_batches_fill_greedily_and_an_oversize_envelope_travels_alone(spark, out
         events(spark, *({"raw": raw, "event_time": at(n)} for n, raw in enumerate(payloads)))
     )
     batches = envelopes.pack_batches(source, max_bytes=1000, flush_size=8)
-    receipts = delivery.deliver(
-        batches, delivery.FileReceiver(f"{out}/sent").send, f"{out}/receipts"
-    )
+    receipts = delivery.deliver(batches, delivery.FileSender(f"{out}/sent"), f"{out}/receipts")
 
     placed = receipts.select("*", F.inline("events")).orderBy("position")
     flushes, numbers = [1] * 8 + [2], [1, 2, 2, 3, 4, 5, 6, 6, 1]
@@ -103,7 +102,7 @@ def test_batches_fill_greedily_and_an_oversize_envelope_travels_alone(spark, out
 
 
 def test_later_deliveries_never_replace_earlier_ones(spark, out):
-    send = delivery.FileReceiver(f"{out}/sent").send
+    send = delivery.FileSender(f"{out}/sent")
     for attempt, number in enumerate([1, 2, 1]):
         batches = envelopes.pack_batches(outgoing(numbered_events(spark, [number])))
         delivery.deliver(batches, send, f"{out}/receipts-{attempt}")
@@ -142,6 +141,61 @@ def test_every_event_is_either_delivered_or_parked(spark, out):
     assert all("attempt 5" in error for _, error in parked)
 
 
+def test_failed_sends_and_commits_are_retried_and_then_parked(spark, tmp_path, out):
+    tries = tmp_path / "tries"
+    tries.mkdir()
+
+    class Flaky(delivery.FileReceiver):
+        def send(self, name, body):
+            with open(tries / name.replace("/", "-"), "a") as marks:
+                earlier_tries = marks.tell()
+                marks.write("x")
+            if "13-000001" in name or ("14-00000" in name and earlier_tries < 2):
+                raise ConnectionError("reset by peer")
+            delivery.FileReceiver.send(self, name, body)
+
+        def commit(self, names):
+            if "15-00000" in names[0]:
+                raise TimeoutError("no commit")
+            delivery.FileReceiver.commit(self, names)
+
+    hours = F.expr("make_dt_interval(0, int(substr(event_id, 2) div 20))")
+    source = outgoing(numbered_events(spark, range(80))).withColumn("ingest_time", NOON + hours)
+    receipts = delivery.deliver_or_park(source, Flaky(f"{out}/sent"), out, part_bytes=1000)
+    assert rows(receipts.orderBy("batch_hour"), "attempts", "outcome", "last_error") == [
+        (1, "delivered", None),
+        (5, "dead_letter", "ConnectionError('reset by peer')"),
+        (3, "delivered", "ConnectionError('reset by peer')"),
+        (5, "dead_letter", "TimeoutError('no commit')"),
+    ]
+    sent = [item for text in unzipped(f"{out}/sent").values() for item in json.loads(text)]
+    parked = map(json.loads, values(spark.read.parquet(f"{out}/dead_letters"), "envelope"))
+    assert sorted(item["event"]["n"] for item in sent) == [*range(20), *range(40, 60)]
+    assert sorted(item["event"]["n"] for item in parked) == [*range(20, 40), *range(60, 80)]
+
+
+def test_payloads_take_no_part_in_ordering_and_packing(spark):
+    with patch.object(envelopes, "with_position", wraps=envelopes.with_position) as numbering:
+        envelopes.pack_batches(outgoing(numbered_events(spark, [1])))
+    numbered = numbering.call_args.args[0]
+    assert numbered.columns == ["vendor", "event_id", "event_time", "envelope_bytes"]
+
+
+def test_authorization_is_masked_wherever_a_quarantined_push_breaks_off(spark):
+    # The credential is made up for the test.
+    value = {"stringValue": 'Bearer §§"}§§'}
+    attributes = [
+        {"key": "http.request.header.authorization", "value": value},
+        {"key": "model", "value": {"stringValue": "kept"}},
+    ]
+    body = json.dumps({"attributes": attributes}, ensure_ascii=False)
+    reordered = json.dumps([dict(reversed(attributes[0].items()))], ensure_ascii=False)
+    texts = [reordered, *(body[:end] for end in range(len(body)))]
+    pushes = frame(spark, "otlp_exports", [(1, NOON, "/v1/logs", text) for text in texts])
+    stored = values(otlp.unreadable_pushes(pushes), "raw")
+    assert len(stored) == len(texts) and "§" not in "".join(stored) and "kept" in "".join(stored)
+
+
 @pytest.mark.parametrize(
     ("endpoint", "flatten", "export"),
     [
@@ -198,9 +252,9 @@ def test_the_redacted_table_holds_no_unmasked_text(spark, tiny_dir, out):
 
 def test_retention_removes_expired_days_and_touches_nothing_else(spark):
     ages = [(vendor, days) for vendor in (ACTIVITY, AUDIT, "odd/feed") for days in (10, 11, 366)]
-    store = governance.WorkingStore(
-        events(spark, *({"vendor": v, "ingest_time": at(days=-d)} for v, d in ages))
-    )
+    store = governance.WorkingStore(spark)
+    aged = events(spark, *({"vendor": v, "ingest_time": at(days=-d)} for v, d in ages))
+    store.add(aged, F.col("event_id"))
     policy = frame(spark, "feed_state", [(ACTIVITY, None, 60, 10), (AUDIT, None, 60, 0)])
     before = data_files(store.path)
 
@@ -212,3 +266,18 @@ def test_retention_removes_expired_days_and_touches_nothing_else(spark):
     after = data_files(store.path)
     assert after.items() <= before.items() and len(after) == store.rows().count() == 6
     assert store.expire(policy, NOON).where("expired").isEmpty() and data_files(store.path) == after
+
+
+def test_a_named_working_store_is_reopened_and_never_deleted_from(spark, tmp_path, out):
+    def retained(name, *ages):
+        messages = [message(days, ACTIVITY, at(days=-days), None) for days in ages]
+        tables = write_tables(tmp_path / name, bus_messages=messages)
+        days = warehouse.apply_retention(spark, tables, as_of=NOON, out=out)
+        return rows(days.orderBy("ingest_date"), "rows_before", "expired", "rows_after")
+
+    assert retained("first", 400, 2, 2) == [(1, True, 0), (2, False, 2)]
+    before = data_files(out)
+    assert retained("second", 400, 2, 2, 1) == [(2, False, 2), (1, False, 1)]
+    assert before.items() <= data_files(out).items()
+    expired = f"{out}/vendor={ACTIVITY}/ingest_date={at(days=-400).date()}"
+    assert governance.WorkingStore(spark, out).obsolete_paths() == [expired]

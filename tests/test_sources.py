@@ -150,19 +150,20 @@ def test_the_job_follows_a_callers_fetch_instead_of_the_table(spark, tmp_path):
 
 
 def test_time_slices_cover_a_window_exactly_once(spark):
-    slices = rows(
-        cursors.time_slices(spark, AUDIT, NOON, at(60), 7).orderBy("poll_id"), "start", "end"
-    )
+    polls = cursors.time_slices(spark, AUDIT, NOON, at(60), at(9) - NOON)
+    slices = sorted(rows(polls, "start", "end"))
     assert (slices[0][0], slices[-1][1], len(slices)) == (NOON, at(60), 7)
     assert {later[0] - earlier[1] for earlier, later in pairwise(slices)} == {MICROSECOND}
 
 
 def test_log_files_are_numbered_across_splits(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": "300"})
-    lines = [json.dumps({"id": number}) for number in range(200)] + ["", "cut {\r"]
-    (tmp_path / "plain file.jsonl").write_bytes("\n".join(lines).encode())
-    (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress(b"{}\n"))
-    expected = [("plain file", n, line) for n, line in enumerate(lines, 1)] + [("packed", 1, "{}")]
+    lines = [json.dumps({"id": number}) for number in range(200)] + ["", "cut {"]
+    (tmp_path / "plain 100%.jsonl").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "id=_a%2Fb+.jsonl.gz").write_bytes(gzip.compress(b"{}\r[]\n"))
+    (tmp_path / "empty.jsonl").touch()
+    expected = [("plain 100%", n, line) for n, line in enumerate(lines, 1)]
+    expected += [("_a/b+", 1, "{}"), ("_a/b+", 2, "[]")]
     assert_rows(log_files.read_log_files(spark, str(tmp_path)), expected)
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
@@ -10,10 +11,10 @@ from auditlake.cli import jobs
 from auditlake.ingest.flatten import flatten_messages, standard_events
 from auditlake.plans import sql, warehouse
 from auditlake.storage.daily_report import refresh_daily_report
-from auditlake.storage.folders import shared_folder, temporary
+from auditlake.storage.folders import OwnFolder, shared_folder, temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.vocabulary import ACTIVITY
-from tests.building import NOON, activity, at, data_files, events, frame, message
+from tests.building import NOON, activity, at, data_files, events, frame, land, message
 from tests.comparing import assert_matches_sql, assert_rows, values
 
 
@@ -81,6 +82,40 @@ def test_reports_open_only_their_part_of_the_flattened_table(spark, flattened_di
     assert "raw" not in scan["ReadSchema"]
 
 
+def test_reports_see_what_arrives_after_a_load_or_was_left_by_a_broken_one(spark, tmp_path):
+    def arrive(*numbers):
+        failures = {n: activity(f"e{n}", NOON, type="sso_login_failed") for n in numbers}
+        messages = [message(n, ACTIVITY, at(n), payload) for n, payload in failures.items()]
+        land(tmp_path, "bus_messages.parquet", messages)
+
+    def bursts():
+        return jobs()["failed_login_bursts"](spark, folder, as_of=at(60))
+
+    folder = str(tmp_path)
+    arrive(0)
+    warehouse.flatten_message_table(spark, folder, cuts=[], out=folder)
+    arrive(*range(10))
+    assert values(bursts(), "failure_count") == [10]
+
+    effects = [DEFAULT, OSError("interrupted")]
+    with patch("auditlake.ingest.flatten.flatten_messages", wraps=flatten_messages) as load:
+        load.side_effect = effects
+        with pytest.raises(OSError, match="interrupted"):
+            warehouse.flatten_message_table(spark, folder, cuts=[at(3)], out=folder)
+    assert standard_events(spark, folder).count() == 3 and values(bursts(), "failure_count") == [10]
+
+    warehouse.flatten_message_table(spark, folder, cuts=[], out=folder)
+    assert values(bursts(), "failure_count") == [10]
+    assert not any("bus_messages" in path for path in bursts().inputFiles())
+
+
+def test_only_what_lies_in_an_own_folder_can_be_removed(spark, tmp_path):
+    own = OwnFolder(spark, "test")
+    for path in (str(tmp_path), f"{own.path}/../other", f"{own.path}-sibling"):
+        with pytest.raises(ValueError, match="does not lie in"):
+            own.remove([path])
+
+
 def test_a_refresh_rewrites_only_dates_that_gain_events(spark, out):
     def refresh(*specs):
         report = refresh_daily_report(events(spark, *specs), out, reports.hourly_volume, "hour")

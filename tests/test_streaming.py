@@ -1,6 +1,7 @@
 """Streams, fed by hand and restarted from their checkpoints between batches."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from auditlake.sources.agent_records import agent_records
 from auditlake.sources.messages import message_copies
 from auditlake.storage.event_store import EventStore
+from auditlake.storage.tables import BatchTable
 from auditlake.streaming import alerts
 from auditlake.streaming.dedupe import Deduplicator
 from auditlake.streaming.ingest import start_ingest
 from auditlake.streaming.runtime import await_all, read_landing
+from auditlake.streaming.screen import Screen
 from auditlake.vocabulary import ACTIVITY, CHATS, LOGS
-from tests.building import NOON, activity, at, land, message, page, record, transcript
+from tests.building import NOON, activity, at, data_files, land, message, page, record, transcript
 from tests.comparing import assert_rows, rows, values
 
 
@@ -24,10 +27,14 @@ def landing(tmp_path, set_conf) -> Path:
     return tmp_path / "landing"
 
 
-def deduplicator(spark, landing, out, **options) -> Deduplicator:
-    messages = read_landing(spark, str(landing), "bus_messages")
+def landed_copies(spark, landing, **options):
+    messages = read_landing(spark, str(landing), "bus_messages", **options)
     fields = ["event_type", "user_email", "user_id", "role"]
-    return Deduplicator(message_copies(messages, [ACTIVITY, CHATS], fields), out, **options)
+    return message_copies(messages, [ACTIVITY, CHATS], fields)
+
+
+def deduplicator(spark, landing, out, **options) -> Deduplicator:
+    return Deduplicator(landed_copies(spark, landing, **options), out)
 
 
 def feed(landing, messages, *jobs) -> None:
@@ -66,10 +73,24 @@ def test_a_crash_between_output_and_checkpoint_doubles_nothing(spark, landing, o
 
 
 def test_a_horizon_lets_old_ids_be_forgotten(spark, landing, out):
-    dedupe = deduplicator(spark, landing, out, horizon="1 hour")
-    for number, (name, minutes) in enumerate([("a", 0), ("a", 30), ("b", 600), ("a", 601)]):
-        feed(landing, [message(number, ACTIVITY, at(minutes), activity(name, NOON))], dedupe)
+    screen = Screen(landed_copies(spark, landing), out, "arrivals", "1 hour", time="ingest_time")
+    dedupe = Deduplicator(screen, out)
+    arrivals = [("a", 0), ("a", 30), ("b", 600), ("a", 601), ("behind", 40)]
+    for number, (name, minutes) in enumerate(arrivals):
+        copy = message(number, ACTIVITY, at(minutes), activity(name, NOON))
+        feed(landing, [copy], screen, dedupe)
     assert values(dedupe.events.read(), "sequence") == ["0", "2", "3"]
+    assert rows(screen.set_aside(), "event_id", "excluded") == [("behind", "late")]
+
+
+def test_a_paced_backlog_is_worked_off_in_order(spark, landing, out):
+    for number in range(3):
+        land(landing, "bus_messages", [message(number, ACTIVITY, at(number), activity("a", NOON))])
+    for second, path in enumerate(sorted(data_files(landing))):
+        os.utime(path, (second, second))
+    dedupe = deduplicator(spark, landing, out, max_bytes=1)
+    await_all([dedupe.start()])
+    assert dedupe.events.last_batch() == 2 and values(dedupe.events.read(), "sequence") == ["0"]
 
 
 def test_an_alert_appears_while_the_stream_runs_and_late_events_update_it(spark, landing, out):
@@ -121,8 +142,10 @@ def test_a_followup_is_paired_once_whichever_side_comes_first(spark, landing, ou
 def test_a_lateness_bounds_the_state_of_counts_and_joins(spark, landing, out):
     dedupe = deduplicator(spark, landing, out)
     records = agent_records(read_landing(spark, str(landing), "agent_events"))
-    bursts = alerts.failed_login_alerts(dedupe.events, out, lateness="1 day", threshold=0)
-    followups = alerts.costly_call_alerts(records, dedupe.events, out, lateness="1 day")
+    events = Screen(dedupe.events.read_stream(), out, "watched", "1 day")
+    calls = Screen(records, out, "calls", "1 day", arrival="received_at")
+    bursts = alerts.failed_login_alerts(events, out, threshold=0)
+    followups = alerts.costly_call_alerts(calls.read_stream(), events, out)
 
     def state_after(arrival_day: int, *days: int) -> list[int]:
         arrival, actor = at(days=arrival_day), {"email_address": "ann@example.com"}
@@ -134,6 +157,7 @@ def test_a_lateness_bounds_the_state_of_counts_and_joins(spark, landing, out):
         call = {"received": arrival, "user_email": "ann@example.com", "cost_usd": "2"}
         land(landing, "agent_events", [record(day, at(days=day), **call) for day in days])
         feed(landing, [message(p["id"], ACTIVITY, arrival, p) for p in payloads], dedupe)
+        await_all([events.start(), calls.start()])
         queries = [bursts.start(), followups.start()]
         await_all(queries)
         return [query.lastProgress.stateOperators[0].numRowsTotal for query in queries]
@@ -143,22 +167,32 @@ def test_a_lateness_bounds_the_state_of_counts_and_joins(spark, landing, out):
     assert state_after(12, 1, 12) == [1, 3]
     assert values(bursts.read(), "bin_start") == [at(days=day) for day in (0, 3, 9, 12)]
     assert values(followups.read(), "record_id") == [0, 3, 9, 12]
+    excluded = calls.set_aside().select("record_id", "excluded")
+    assert_rows(excluded, [(1, "late"), (999, "dated_ahead")])
+    assert values(events.set_aside(), "excluded") == ["dated_ahead"] * 2 + ["late"] * 2
 
 
 def test_content_that_lands_before_its_listing_keeps_its_place(spark, landing, out):
     def run():
         await_all(start_ingest(spark, [CHATS, LOGS], str(landing), out).values())
-        return EventStore(spark, out).events().select("event_id", "ingest_time")
+        return EventStore(spark, out).forwarded().select("event_id", "ingest_time")
 
     shared = activity("shared", at(days=-200))
     land(
         landing,
         "chat_transcripts",
-        [transcript(1, "late", at(1), [shared]), transcript(2, "soon", at(2), [shared])],
+        [
+            transcript(0, "never", at(0), [shared]),
+            transcript(1, "late", at(1), [shared]),
+            transcript(2, "soon", at(2), [shared, shared | {"id": "beside"}]),
+        ],
     )
     land(landing, "log_lines", [("file", 1, json.dumps({"id": "line"}))])
     land(landing, "api_pages", [page(1, CHATS, at(0), [{"id": "soon"}])])
-    assert_rows(run(), [("shared", at(2))])
+    assert_rows(run(), [("shared", at(2)), ("beside", at(2))])
+    schema = "chat_id string, landed_in int"
+    waiting = BatchTable(spark, f"{out}/listings/{CHATS}/waiting", schema, ["landed_in"])
+    assert values(waiting.read(), "chat_id") == ["late", "never"]
 
     land(
         landing,
@@ -166,7 +200,8 @@ def test_content_that_lands_before_its_listing_keeps_its_place(spark, landing, o
         [page(2, CHATS, at(8), [{"id": "late"}]), page(3, LOGS, at(9), [{"id": "file"}])],
     )
     land(landing, "chat_transcripts", [transcript(3, "soon", at(days=99), [shared])])
-    assert_rows(run(), [("shared", at(1)), ("line", at(9))])
+    assert_rows(run(), [("shared", at(1)), ("beside", at(2)), ("line", at(9))])
+    assert values(waiting.read(), "chat_id") == ["never"]
 
 
 def test_one_failing_feed_leaves_the_others_running(spark, landing, out):
