@@ -166,11 +166,11 @@ def _publish(
     path = f"{out}/bus_messages.parquet"
     (table,) = _pass_on(
         landed_units(spark, data_dir, vendor, ["attributes"]),
-        [lambda copies: append_messages(to_messages(first_copies(copies)), path)],
+        [lambda copies: append_messages(to_messages(first_copies(copies)), path, vendor)],
         f"{out}/quarantine/{vendor}",
         read_table(spark, data_dir, "chat_files") if attachments else None,
     )
-    return routing_columns(table.where(F.col("vendor") == vendor), list(FEEDS[vendor].attributes))
+    return routing_columns(table, list(FEEDS[vendor].attributes))
 
 
 def _pass_on(

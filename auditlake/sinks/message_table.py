@@ -20,18 +20,23 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def append_messages(messages: DataFrame, path: str, subscription: str = "analytics") -> DataFrame:
-    """Add new messages to a message table stored by feed and day, and return the table."""
+def append_messages(
+    messages: DataFrame, path: str, vendor: str, subscription: str = "analytics"
+) -> DataFrame:
+    """Add a feed's new messages to a table stored by feed and day, and return all of the feed's.
+
+    Each feed writes into its own folder only, so several can append at the same time.
+    """
     rows = messages.select(
         "message_id",
-        "vendor",
         F.concat_ws("-", "vendor", F.lit(subscription)).alias("subscription_name"),
         "publish_time",
         F.col("value").cast("string").alias("data"),
         F.to_json("attributes").alias("attributes"),
         F.to_date("publish_time").alias("publish_date"),
     )
-    return append_missing(rows, path, ["vendor", "message_id"], "vendor", "publish_date")
+    stored = append_missing(rows, f"{path}/vendor={vendor}", ["message_id"], "publish_date")
+    return stored.withColumn("vendor", F.lit(vendor))
 
 
 def routing_columns(table: DataFrame, names: list[str]) -> DataFrame:

@@ -41,7 +41,7 @@ class MessageSink:
 
     def __call__(self, run: Run, events: DataFrame) -> None:
         routed = with_feed_fields(events, [_feed_of(run, self.declared)], ["attributes"])
-        append_messages(to_messages(_sent_by(run, routed)), self.path)
+        append_messages(to_messages(_sent_by(run, routed)), self.path, run.vendor)
 
 
 @dataclass(frozen=True)
