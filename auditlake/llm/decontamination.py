@@ -3,6 +3,9 @@
 Documents are fingerprinted in windows of about the sizes of the items. A Hamming index finds every
 window whose fingerprint is near one of an item's. Each such place is then compared with the whole
 item, exactly. Documents are read twice, and only candidates are shuffled.
+
+The votes of a fingerprint come from pairs of neighbouring words. With single words, any two windows
+that use "the" a few times would look alike.
 """
 
 import math
@@ -15,6 +18,9 @@ from auditlake.llm.columns import TEXT_KEY, indices, keyed_texts, plain_words, t
 from auditlake.llm.simhash import block_keys, hamming_index, window_fingerprints, window_shape
 from auditlake.llm.steps import broadcast_if_small, join_notes, stored
 
+# Besides windows of its own size an item gets these shorter ones, which can lie clear of an edit.
+_FEWEST_TILES = 3
+
 
 def find_leaks(
     docs: DataFrame,
@@ -34,9 +40,9 @@ def find_leaks(
     An item that is quoted word for word is always found. An edited one is found if one of its
     windows stays within `radius` bits and the passage reaches `min_similarity`.
 
-    The index is broadcast in parts of about `max_index_rows`, with a pass over `docs` for each.
-    Texts and items that are null or have no words match nothing. Null ids are reported like any
-    other, and repeated rows once.
+    The index is broadcast in parts of about `max_index_rows`, with a pass over `docs` for each,
+    and one more if some items are single words. Texts and items that are null or have no words
+    match nothing. Null ids are reported like any other, and repeated rows once.
     """
     items = stored(
         benchmark.select("item_id", plain_words(whole_text()).alias("item_words"))
@@ -45,7 +51,12 @@ def find_leaks(
         .where("length > 0")
     )
     texts = keyed_texts(docs)
-    places = _candidates(texts, items, radius, max_index_rows).groupBy(*TEXT_KEY)
+    gram_words = F.least("length", F.lit(2))
+    searches = (
+        _candidates(texts, items.where(gram_words == n), n, radius, max_index_rows)
+        for n in items.agg(F.collect_set(gram_words)).first()[0] or [1]
+    )
+    places = reduce(DataFrame.union, searches).groupBy(*TEXT_KEY)
     places = places.agg(F.collect_set(F.struct("item", "start", "end")).alias("places"))
     suspects, note = join_notes(texts, stored(places), "inner")
 
@@ -72,30 +83,40 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_notes(docs, stored(leaks.select(*TEXT_KEY)), "left_anti")[0]
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
+def _candidates(
+    texts: DataFrame, items: DataFrame, gram_words: int, radius: int, max_index_rows: int
+) -> DataFrame:
     """Where in each text an `item` would lie, if a near window is the same part of it."""
-    stride, tiles = window_shape(F.col("length"))
+
+    def hashes(words: str) -> Column:
+        n_grams = F.greatest(F.size(words) - gram_words + 1, F.lit(0))
+        ends = (F.slice(words, start, n_grams) for start in (1, gram_words))
+        return F.zip_with(*ends, lambda first, last: F.xxhash64(first, last)).alias("hashes")
+
+    stride, tiles = window_shape(F.col("length") - gram_words + 1)
     in_use = items.agg(F.collect_set(stride), F.collect_set(tiles)).first()
-    shapes = [sorted(values) or [1] for values in in_use]
+    shapes = sorted(in_use[0]) or [1], sorted({*in_use[1], _FEWEST_TILES})
 
     # A text's windows start at multiples of the stride, so an item needs one at each of its words.
-    shifted = items.select(
-        "*", (stride * tiles).alias("own_size"), F.explode(indices(stride)).alias("shift")
-    ).withColumn("words", F.slice("item_words", F.col("shift") + 1, F.col("length")))
-    item_windows = window_fingerprints(shifted.drop("item_words"), *shapes).where("size = own_size")
-    index = stored(
-        hamming_index(item_windows, radius).select(
-            "key",
-            "item",
-            "length",
-            F.col("fingerprint").alias("item_fingerprint"),
-            (F.col("shift") + F.col("start")).alias("offset"),
-        )
+    sizes = F.array(stride * tiles, stride * _FEWEST_TILES).alias("sizes")
+    shifted = (
+        items.select("*", sizes, F.explode(indices(stride)).alias("shift"))
+        .withColumn("words", F.slice("item_words", F.col("shift") + 1, F.col("length")))
+        .select("item", "length", "sizes", "shift", hashes("words"))
+    )
+    item_windows = (
+        window_fingerprints(shifted, *shapes)
+        .where(F.array_contains("sizes", F.col("size")))
+        .selectExpr("item", "length", "shift + start AS offset", "size", "fingerprint")
+        .distinct()
     )
+    index = hamming_index(item_windows, radius).drop("size")
+    index = stored(index.withColumnRenamed("fingerprint", "item_fingerprint"))
 
     words = texts.select(*TEXT_KEY, plain_words(F.col("text")).alias("words"))
     keys = block_keys(F.col("size"), F.col("fingerprint"))
-    probes = window_fingerprints(words, *shapes).withColumn("key", F.explode(keys))
+    windows = window_fingerprints(words.select(*TEXT_KEY, hashes("words")), *shapes)
+    probes = windows.withColumn("key", F.explode(keys))
     parts = max(1, math.ceil(index.count() / max_index_rows))
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
     passes = (probes.join(F.broadcast(index.where(part == i)), "key") for i in range(parts))

@@ -1,9 +1,9 @@
-"""SimHash fingerprints of sliding windows of words, and an index that finds all near ones.
+"""SimHash fingerprints of sliding windows, and an index that finds all near ones.
 
-A window's fingerprint has each of its 64 bits set if most of its words' hashes do (Charikar, 2002).
+A window's fingerprint has each of its 64 bits set if most of the hashes in it do (Charikar, 2002).
 The 64 vote counts are kept bit-sliced: the first long holds the ones digit of every count, the next
 the twos digit, and so on, so a few bitwise operations add all 64 at once. Votes are summed once per
-tile of a few words, and windows of several sizes are put together from whole tiles.
+tile of a few hashes, and windows of several sizes are put together from whole tiles.
 """
 
 from collections.abc import Sequence
@@ -21,24 +21,24 @@ _BLOCK_BITS = 64 // _BLOCKS
 _Votes = list[Column]
 
 
-def window_shape(n_words: Column) -> tuple[Column, Column]:
+def window_shape(length: Column) -> tuple[Column, Column]:
     """The stride, and the number of tiles, of a window about as large as a passage.
 
-    Wherever a passage of `n_words` lies in a text, it covers that many whole tiles. The stride is
-    the largest power of two that leaves at least three, and so there are at most six.
+    Wherever a passage of `length` hashes lies in a text, it covers that many whole tiles. The
+    stride is the largest power of two that leaves at least three, and so there are at most six.
     """
-    stride = F.pow(F.lit(2), F.greatest(F.length(F.bin(n_words + 1)) - 3, F.lit(0))).cast("int")
-    return stride, ((n_words + 1) / stride).cast("int") - 1
+    stride = F.pow(F.lit(2), F.greatest(F.length(F.bin(length + 1)) - 3, F.lit(0))).cast("int")
+    return stride, ((length + 1) / stride).cast("int") - 1
 
 
 def window_fingerprints(
     texts: DataFrame, strides: Sequence[int], tile_counts: Sequence[int]
 ) -> DataFrame:
-    """Replace the array `words` by rows of `start, size, fingerprint`, without a shuffle.
+    """Replace the array `hashes` by rows of `start, size, fingerprint`, without a shuffle.
 
     At every multiple of each stride starts one window of each number of tiles, if it fits.
     """
-    carried = [name for name in texts.columns if name != "words"]
+    carried = [name for name in texts.columns if name != "hashes"]
     widest, counts = max(strides), range(min(tile_counts), max(tile_counts) + 1)
     tiles = range(counts[-1])
     ahead = (F.slice("tiles", 1 + i, F.size("tiles")).alias(f"tile_{i}") for i in tiles)
@@ -110,8 +110,7 @@ def _tiled(texts: DataFrame, carried: list[str], strides: Sequence[int]) -> Data
     Each level is summed from the one below. Narrow tiles' votes are then scaled up to weigh as much
     as the widest, so that one formula serves all strides.
     """
-    votes = F.transform("words", lambda word: _packed([F.xxhash64(word)]))
-    texts, widest = texts.select(*carried, votes.alias("tiles_1")), max(strides)
+    texts, widest = texts.withColumnRenamed("hashes", "tiles_1"), max(strides)
     for power in range(1, widest.bit_length()):
         half = 1 << power - 1
         texts = texts.withColumn(f"tiles_{2 * half}", _paired(F.col(f"tiles_{half}"), half))
@@ -144,8 +143,6 @@ def _paired(tiles: Column, stride: int) -> Column:
 
 
 def _packed(votes: _Votes) -> Column:
-    if len(votes) == 1:
-        return votes[0]
     return F.struct(*(digit.alias(f"digit_{place}") for place, digit in enumerate(votes)))
 
 

@@ -32,9 +32,9 @@ def weighted_jaccard(one: str, other: str) -> float:
     return sum(map(len, a & b)) / sum(map(len, a | b))
 
 
-def test_fingerprints_are_the_majorities_of_their_words_bits(spark):
-    texts = frame(spark, [(prose(1, 61).split(),)], "words array<string>")
-    ((hashes,),) = rows(texts.select(F.transform("words", lambda word: F.xxhash64(word))))
+def test_fingerprints_are_the_majorities_of_their_hashes_bits(spark):
+    hashes = [random.Random(seed).randrange(-(2**63), 2**63) for seed in range(61)]
+    texts = frame(spark, [(hashes,)], "hashes array<bigint>")
 
     def simhash(window):
         votes = [sum(value >> bit & 1 for value in window) for bit in range(64)]
@@ -64,13 +64,23 @@ def test_a_quoted_item_is_found_at_any_length_and_offset(spark):
     quotes = [(n, offset) for n in items for offset in range(min(n, 32))]
     docs = [(i, f"{prose(i, at)} {items[n]} {prose(n, i % 3)}") for i, (n, at) in enumerate(quotes)]
     leaks = find_leaks(
-        documents(spark, docs), benchmark(spark, items.items()), radius=3, max_index_rows=1500
+        documents(spark, docs), benchmark(spark, items.items()), radius=3, max_index_rows=3000
     )
     assert_runs_in_the_jvm(leaks)
     expected = [(i, n, 1.0, offset, offset + n) for i, (n, offset) in enumerate(quotes)]
     assert_rows(leaks.drop("text_hash"), expected)
 
 
+def test_a_changed_word_rarely_hides_an_item(spark):
+    words = prose(1, 60).split()
+    quotes = [" ".join([*words[:at], "other", *words[at + 1 :]]) for at in range(60)]
+    docs = [(at, f"{prose(at, at % 8)} {quote}") for at, quote in enumerate(quotes)]
+    alike = {at for at, quote in enumerate(quotes) if weighted_jaccard(prose(1, 60), quote) >= 0.8}
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(1, prose(1, 60))]))
+    found = set(values(leaks, "doc_id"))
+    assert found <= alike and len(found) >= 0.95 * len(alike) > 45
+
+
 def test_edits_and_odd_rows(spark):
     item = prose(1, 60)
     words = item.split()
