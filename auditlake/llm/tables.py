@@ -1,6 +1,7 @@
 """The input tables of the training-data jobs. Each lies in `{folder}/{name}.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from auditlake.session import configure
 
@@ -11,9 +12,11 @@ SCHEMAS = {
     # The evaluation items that must stay out of training data.
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of a table. Numbers may be stored at any width."""
+    table = configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    return table.to(StructType.fromDDL(SCHEMAS[name]))
