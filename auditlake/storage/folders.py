@@ -167,10 +167,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary(frame: DataFrame) -> Iterator[DataFrame]:
-    """As `materialize`, but the table is removed as soon as the block ends."""
+def temporary(frame: DataFrame, options: dict[str, str] | None = None) -> Iterator[DataFrame]:
+    """As `materialize`, with more writer `options`, but removed as soon as the block ends."""
     with OwnFolder(frame.sparkSession, "step") as own:
-        yield write_table(frame, own.path, options=SMALL_ROW_GROUPS)
+        yield write_table(frame, own.path, options=SMALL_ROW_GROUPS | (options or {}))
 
 
 def clustered(frame: DataFrame, *columns: str) -> DataFrame:
