@@ -75,6 +75,13 @@ def standard_events(spark: SparkSession, root: str, view: str = "standard_events
     return events
 
 
+def compact_standard_events(spark: SparkSession, root: str) -> list[str]:
+    """Merge the loads of each feed and date, and list the folders that are no longer read."""
+    table = _table(configure(spark), root)
+    table.compact()
+    return table.obsolete_folders()
+
+
 def is_flattened(spark: SparkSession, root: str) -> bool:
     return Folder(spark, f"{root}/standard_events").last_number("batch") >= 0
 

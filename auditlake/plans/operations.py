@@ -4,15 +4,17 @@ The live commands handle what has landed and end, or with `every`, such as "5 mi
 With `max_bytes` they work off a backlog in micro-batches of about that size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.analytics import conditions
 from auditlake.feeds import with_feed_fields
+from auditlake.ingest.flatten import compact_standard_events
 from auditlake.ingest.log_folders import load_log_folder
 from auditlake.ingest.restore import restore_feeds
 from auditlake.ingest.state import prune_store
@@ -156,11 +158,15 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame(counts, "vendor string, files_before bigint, files_after bigint")
 
 
+def compact_standard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the loads of the flattened table, and list the paths for its owner to remove."""
+    return _paths(spark, compact_standard_events(spark, folder))
+
+
 def obsolete_files(spark: SparkSession, store: str) -> DataFrame:
     """The paths in a store that nothing reads any more, for its owner to remove."""
     handle = EventStore(spark, store)
-    paths = [(path,) for vendor in handle.vendors() for path in handle.obsolete_paths(vendor)]
-    return spark.createDataFrame(paths, "path string")
+    return _paths(spark, chain.from_iterable(map(handle.obsolete_paths, handle.vendors())))
 
 
 def expired_days(
@@ -188,8 +194,7 @@ def expire_stores(
 ) -> DataFrame:
     """Drop expired events from the event store, and list the paths to remove in all stores."""
     stores = LastingStores(spark, archive, messages, store)
-    paths = stores.expire(read_table(spark, tables, "feed_state"), as_of)
-    return spark.createDataFrame([(path,) for path in paths], "path string")
+    return _paths(spark, stores.expire(read_table(spark, tables, "feed_state"), as_of))
 
 
 def restore_store(
@@ -228,6 +233,10 @@ def scan_archive(
     return archive_table(archive_lines(spark, archive, feeds, start, end))
 
 
+def _paths(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
 def _sizes(tables: Sequence, screens: Sequence[Screen] = ()) -> DataFrame:
     named = {table.name: table.read() for table in tables}
     named |= {f"excluded_{screen.name}": screen.set_aside() for screen in screens}

@@ -122,6 +122,14 @@ class BatchTable:
             kept = self.read(displaced).join(winners, list(EVENT_KEY), "left_anti")
             self.append(winners.unionByName(kept, allowMissingColumns=True), replacing=displaced)
 
+    def compact(self) -> None:
+        """Rewrite each partition that several batches have added to, so that one holds it all.
+
+        This takes a batch number, so it does not suit a table whose batches a stream numbers.
+        """
+        if scattered := [name for name, (first, last) in self._spans().items() if first < last]:
+            self.append(self.read(scattered), replacing=scattered)
+
     def changed_after(self, batch: int) -> set[str]:
         """The partitions that batches after `batch` added to or replaced."""
         return {name for name, (_, last) in self._spans().items() if last > batch}

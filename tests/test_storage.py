@@ -9,7 +9,7 @@ import pytest
 from auditlake.analytics import alerts, reports
 from auditlake.cli import jobs
 from auditlake.ingest.flatten import flatten_messages, standard_events
-from auditlake.plans import sql, warehouse
+from auditlake.plans import operations, sql, warehouse
 from auditlake.storage.daily_report import refresh_daily_report
 from auditlake.storage.folders import OwnFolder, shared_folder, temporary
 from auditlake.storage.tables import BatchTable
@@ -61,6 +61,20 @@ def test_flattening_does_not_depend_on_the_order_of_loads(spark, out):
     ]
 
 
+def test_compacting_the_flattened_table_merges_only_scattered_dates(spark, out):
+    loads = [{"old": at(days=-1), "a": NOON}, {"b": NOON}]
+    for times in loads:
+        messages = [message(name, ACTIVITY, NOON, activity(name, t)) for name, t in times.items()]
+        flatten_messages(frame(spark, "bus_messages", messages), out)
+    replaced = [
+        f"{out}/standard_events/batch={batch}/vendor={ACTIVITY}/event_date={NOON.date()}"
+        for batch in (0, 1)
+    ]
+    for _ in range(2):
+        assert values(operations.compact_standard_table(spark, out), "path") == replaced
+    assert values(standard_events(spark, out), "event_id") == ["a", "b", "old"]
+
+
 @pytest.fixture(scope="module")
 def flattened_dir(spark, tiny_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("flattened"))
