@@ -81,7 +81,7 @@ def test_the_forecast_is_no_worse_than_plain_means_on_a_held_out_week(spark, dat
     model_error, *plain_errors = np.mean(np.square(errors), axis=0)
     assert len(errors) == 4 * 168 and model_error <= 1.05 * min(plain_errors)
 
-    stored = spark.read.parquet(f"{out}/model")
+    stored = spark.read.parquet(f"{out}/models/*")
     assert_rows(forecast.predict(stored, result.drop("expected_count")), rows(result))
 
 
