@@ -93,7 +93,7 @@ PASSAGES = {
 # Sentences that speak of a licence, or use its words, without granting anything.
 MENTIONS = ("The article compares {} with its alternatives.", "Critics have long debated {}.")
 LOOKALIKES = (
-    "The driver was licensed to carry passengers.",
+    "The pilot was licensed to carry passengers.",
     "A new version of the program was released last week.",
     "The suspect was released under strict conditions.",
     "The park is open to the general public, free of charge.",
