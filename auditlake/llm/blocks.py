@@ -25,8 +25,11 @@ from auditlake.llm.words import PIECE_BYTES, Utf8, Words, pieces
 # Named integer arrays with one element per key.
 Values = dict[str, np.ndarray]
 
-# A shard takes one key for every few bytes of a block, so that both need about the same memory.
-_BLOCK_BYTES_PER_KEY = 4
+# A shard's keys take up about as many bytes as a block's text.
+_KEY_BYTES = 8
+
+# Blocks are compressed already, and Parquet would buffer a hundred of them before closing a page.
+_LARGE_ROWS = {"compression": "none", "parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -120,9 +123,10 @@ def tokenised(
                 yield _encoded(batch[piece], lower_case)
 
     blocks = docs.mapInArrow(encode, "n_tokens bigint, content binary")
-    with stored_meanwhile(blocks.withColumn("block", F.monotonically_increasing_id())) as table:
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    with stored_meanwhile(blocks, _LARGE_ROWS) as table:
         tokens = table.agg(F.sum("n_tokens")).first()[0] or 1
-        yield Corpus(table.drop("n_tokens"), math.ceil(tokens * _BLOCK_BYTES_PER_KEY / block_bytes))
+        yield Corpus(table.drop("n_tokens"), math.ceil(tokens * _KEY_BYTES / block_bytes))
 
 
 def replies(received: pa.Table, name: str) -> np.ndarray:

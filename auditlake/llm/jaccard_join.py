@@ -45,7 +45,7 @@ def similarity_classes(
     shingle_words: int = 5,
     threshold: float = 0.8,
     cell_shingles: int = 400_000,
-    block_bytes: int = PIECE_BYTES,
+    block_bytes: int = PIECE_BYTES // 2,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 

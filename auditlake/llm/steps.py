@@ -12,12 +12,11 @@ from auditlake.storage.folders import estimated_bytes, materialize, temporary
 # The largest stored table that is broadcast, by the size of its compressed files.
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
-_STEP_SETTINGS = {
-    # Free a step's shuffle files when it ends, not when the JVM next collects its garbage.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Texts are processed a few megabytes at a time, so larger batches would only take up memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * 1024 * 1024),
-}
+# Texts are processed a few megabytes at a time, so larger batches would only take up memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
+
+# A step's shuffle files are freed when it ends, not when the JVM next collects its garbage.
+_STEP_SETTINGS = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -27,11 +26,11 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored_meanwhile(frame: DataFrame) -> Iterator[DataFrame]:
+def stored_meanwhile(frame: DataFrame, options: dict | None = None) -> Iterator[DataFrame]:
     """As `stored`, for a large table that is not needed once the block ends."""
     with ExitStack() as stack:
         with _step_settings(frame.sparkSession):
-            table = stack.enter_context(temporary(frame))
+            table = stack.enter_context(temporary(frame, options))
         yield table
 
 

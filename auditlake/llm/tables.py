@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from auditlake.session import configure
+from auditlake.llm.steps import SMALL_BATCHES
+from auditlake.session import configure, prefer
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -18,5 +19,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of a table. Numbers may be stored at any width."""
-    table = configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    prefer(configure(spark), SMALL_BATCHES)
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
     return table.to(StructType.fromDDL(SCHEMAS[name]))

@@ -31,12 +31,13 @@ _SENTENCE_ENDS = ".!?"
 _PUNCTUATION = ".,;:'\"()-"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PUNCTUATION)
 _SHORT_WORD_BYTES = 3
+_PIECE_BYTES = 1024 * 1024
 _OWNER_BITS = np.uint64(20)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of `FEATURES` per text. Shares of nothing are 0, so empty texts have a row too."""
-    measured = [_measure(texts[piece]) for piece in pieces(texts)]
+    measured = [_measure(texts[piece]) for piece in pieces(texts, _PIECE_BYTES)]
     return np.concatenate(measured) if measured else np.empty((0, len(FEATURES)))
 
 
