@@ -49,7 +49,8 @@ def top_k(
     ranking.
 
     Every block of about `block_queries` meets every block of about `block_vectors` in one call,
-    which bounds its memory. Only the `k` best of each meeting are shuffled on.
+    which bounds its memory, however many rows share an id or a vector. Only the `k` best of each
+    meeting are shuffled on.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -59,8 +60,9 @@ def top_k(
     to_fill_cores = vectors.sparkSession.sparkContext.defaultParallelism // vector_blocks
     query_blocks = max(1, math.ceil(n_queries / block_queries), min(to_fill_cores, n_queries))
 
-    asking = _in_grid(queries, ("query_block", query_blocks), ("vector_block", vector_blocks))
-    searched = _in_grid(vectors, ("vector_block", vector_blocks), ("query_block", query_blocks))
+    down, across = ("query_block", query_blocks), ("vector_block", vector_blocks)
+    asking = _in_grid(queries, down, across)
+    searched = _in_grid(_rankable(vectors, k), across, down)
     grid = ("query_block", "vector_block")
     found = (
         asking.groupBy(*grid)
@@ -111,12 +113,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
+def _rankable(vectors: DataFrame, k: int) -> DataFrame:
+    """Each repeated row `k` times at most: there are no more ranks for it to fill."""
+    counted = vectors.groupBy("vec_id", "vector").count()
+    copies = F.array_repeat("vec_id", F.least("count", F.lit(k)).cast("int"))
+    return counted.select(F.explode(copies).alias("vec_id"), "vector")
+
+
 def _in_grid(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Deal rows into their own blocks by id, with a copy for each block of the other side."""
+    """Deal rows into their own blocks by hash, with a copy for each block of the other side."""
     (own_name, own_blocks), (other_name, other_blocks) = own, other
     return rows.select(
         "*",
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own_name),
+        F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own_blocks)).cast("int").alias(own_name),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other_name),
     )
 

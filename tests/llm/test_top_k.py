@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from auditlake.llm import sql
+from auditlake.llm import top_k as searching
 from auditlake.llm.jobs import nearest_vectors
 from auditlake.llm.top_k import SortedLists, quantised, top_k
 from tests.comparing import assert_matches_sql, assert_rows, rows
@@ -48,6 +49,23 @@ def test_blocks_do_not_change_the_answer(spark):
     assert_rows(found, expected)
 
 
+def test_a_hot_id_overfills_no_block(spark, monkeypatch):
+    drawn = np.random.default_rng(3).integers(-9, 10, (400, 3)).tolist()
+    vectors = [*enumerate(drawn[:200]), *((500, vector) for vector in drawn[200:])]
+    vectors += [(600, [9, 9, 9])] * 200
+    search = searching._search
+
+    def bounded(k, queries, block):
+        if len(block) > 100:
+            raise MemoryError(f"a block of {len(block)} vectors")
+        return search(k, queries, block)
+
+    monkeypatch.setattr(searching, "_search", bounded)
+    found = top_k(table(spark, vectors[:20]), table(spark, vectors), 5, block_vectors=50)
+    expected = [row for query in vectors[:20] for row in best_by_brute_force(*query, vectors, 5)]
+    assert_rows(found, expected)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [5]), (4, []), *[(5, [1, 1, 9])] * 2, (6, [-(2**40)])]
     vectors = table(spark, [*usable, (7, None), (8, [1, None]), (None, [9, 9])])
