@@ -37,8 +37,9 @@ def weights_in_turn(cycle: Sequence[float]) -> Weighting:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """A stored table of `doc_id, source, size` in words, so that texts are read only once."""
-    return stored(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
+    """A stored table of `doc_id, source, row_hash, size` in words, to read the texts only once."""
+    size = word_count(whole_text()).alias("size")
+    return stored(docs.select("doc_id", "source", _row_hash().alias("row_hash"), size))
 
 
 def plan_mix(
@@ -55,10 +56,10 @@ def plan_mix(
     `max_epochs` times its `source_size`; the excess is shared among the others, and left unspent if
     all are full. The words taken miss a target by at most half a document.
 
-    Null is a source like any other, and one without words gives nothing. Rows that share an id,
-    or have none, are taken or left together.
+    Null is a source like any other, and one without words gives nothing. A row is drawn by its id,
+    which may be null or shared, and its text. Rows that agree in both are taken or left together.
     """
-    sizes = sizes.select("source", "size", _draw(F.lit(seed)).alias("draw"))
+    sizes = sizes.select("source", "size", _draw(F.lit(seed), F.col("row_hash")).alias("draw"))
     sources = weighting(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = stored(
@@ -79,9 +80,10 @@ def plan_mix(
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """One row per document and budget: its source's `source_size` and `target`, and `copies`."""
-    joined, entry = _with_plan(sizes.select("doc_id", "source", "size"), broadcast_if_small(plan))
+    joined, entry = _with_plan(sizes, broadcast_if_small(plan))
     planned = [F.col(entry)[name].alias(name) for name in ("budget", "source_size", "target")]
-    return joined.select("doc_id", "source", "size", *planned, _copies(entry).alias("copies"))
+    copies = _copies(entry, F.col("row_hash")).alias("copies")
+    return joined.select("doc_id", "source", "size", *planned, copies)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
@@ -90,11 +92,16 @@ def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     `epoch` numbers a document's copies from 0, and replaces any column of that name.
     """
     joined, entry = _with_plan(docs, broadcast_if_small(plan).where(F.col("budget") == budget))
-    return joined.withColumn("epoch", F.explode(indices(_copies(entry).cast("int")))).drop(entry)
+    copies = _copies(entry, _row_hash()).cast("int")
+    return joined.withColumn("epoch", F.explode(indices(copies))).drop(entry)
 
 
-def _draw(seed: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 64 - _HASH_BITS)
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", whole_text())
+
+
+def _draw(seed: Column, row_hash: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(seed, row_hash), 64 - _HASH_BITS)
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
@@ -103,9 +110,9 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
     return rows.join(entries, F.col("source").eqNullSafe(F.col(name)["source"])), name
 
 
-def _copies(name: str) -> Column:
+def _copies(name: str, row_hash: Column) -> Column:
     entry = F.col(name)
-    return entry["epochs"] + (_draw(entry["seed"]) < entry["threshold"]).cast("long")
+    return entry["epochs"] + (_draw(entry["seed"], row_hash) < entry["threshold"]).cast("long")
 
 
 def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:

@@ -62,6 +62,18 @@ def test_budgets_are_met_and_nested(spark):
         smaller = [row[3] for row in own]
 
 
+def test_targets_are_met_when_most_rows_share_an_id_or_have_none(spark):
+    texts = [f"text{i} " * (1 + i % 7) for i in range(600)]
+    docs = corpus(spark, [((None, 5, i)[i % 3], "ab"[i % 2], text) for i, text in enumerate(texts)])
+    sizes = mixing.document_sizes(docs)
+    plan = mixing.plan_mix(sizes, mixing.weights_in_turn([3, 1]))
+    counted = rows(mixing.count_copies(sizes, plan), "source", "size", "target", "copies")
+    assert_near_targets(counted, {"a": 3, "b": 1}, 1.0, 2)
+    drawn = rows(mixing.apply_mix(docs, plan, 1.0), "source", "text")
+    planned = [(source, size) for source, size, _, copies in counted for _ in range(copies)]
+    assert_rows([(source, len(words_of(text))) for source, text in drawn], planned)
+
+
 def test_the_mix_repeats_rows_with_all_their_columns(spark):
     odd = [(1, "a", "w " * 200_000), *[(2, "a", "w")] * 2, (None, None, "w w"), (3, "a", None)]
     docs = corpus(spark, [*odd, (4, "wordless", " ")])
