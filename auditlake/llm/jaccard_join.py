@@ -10,7 +10,9 @@
    them, so pairs of documents never become rows.
 
 The cost is linear in the corpus, but for the links themselves: counting them takes time with the
-square of the number of different texts that are all alike, spread over as many tasks.
+square of the number of different texts that are all alike, spread over as many tasks. Deduplication
+needs no counts. There a large family is first joined up along a chain of its cells, and what that
+has connected is not compared again.
 """
 
 from fractions import Fraction
@@ -18,14 +20,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import bounds_of, changes, flat, lists, numbered, scrambled
 from auditlake.llm.blocks import Block, Values, counted_elsewhere, replies, tokenised
 from auditlake.llm.columns import TEXT_KEY, keyed_texts
 from auditlake.llm.set_skipping import Sets, linked_sets
-from auditlake.llm.steps import join_notes, stored, stored_meanwhile
+from auditlake.llm.steps import broadcast_if_small, join_notes, stored, stored_meanwhile
 from auditlake.llm.words import PIECE_BYTES, Words
 from auditlake.operators.graph import connected_components
 from auditlake.operators.joins import lookup
@@ -39,11 +41,15 @@ _DESCRIBED = (
 # A set takes up at least this much of a cell, which bounds the pairs in a meeting of short texts.
 _SET_OVERHEAD_SHINGLES = 256
 
+# Up to this many cells in a family, letting them all meet costs less than chaining them first.
+_FEW_CELLS = 16
+
 
 def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     cell_shingles: int = 400_000,
     block_bytes: int = PIECE_BYTES // 2,
 ) -> DataFrame:
@@ -52,9 +58,10 @@ def similarity_classes(
     A document's set holds its distinct runs of `shingle_words` words, with A to Z lower-cased, as
     64-bit hashes. A shorter text is one shingle, and an empty or null one has none and no links.
 
-    Every input row gives `doc_id, text_hash, n_shingles`, its number of links `n_links`, and in
-    `component_id` the smallest id that links lead to, its own included. Repeated rows are linked
-    like any copies. Rows without an id are linked as well, but never give a component its id.
+    Every input row gives `doc_id, text_hash, n_shingles, is_linked`, and in `component_id` the
+    smallest id that links lead to, its own included. With `count_links` it also gives its number of
+    links `n_links`; the other columns are the same either way. Repeated rows are linked like any
+    copies. Rows without an id are linked as well, but never give a component its id.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:
@@ -66,17 +73,22 @@ def similarity_classes(
             describe = partial(_describe, shingle_words, ratio)
             described = stored(corpus.receive(holders, describe, _DESCRIBED))
     sets = stored(_sets_in_cells(described, cell_shingles))
-    forest = stored(_join_cells(sets, _meetings(sets, ratio), ratio))
+    if count_links or sets.where(F.col("cells") > _FEW_CELLS).isEmpty():
+        forest = stored(_join_cells(sets, _meetings(sets, ratio), ratio))
+    else:
+        forest = _connecting_links(sets, ratio, cell_shingles)
 
     has_set = F.col("family").isNotNull()
     rows = described.drop("shared")
     answered = lookup(rows.where(has_set), _answers(sets, forest, ratio), _SET_KEY, "left")
-    return answered.unionByName(rows.where(~has_set), allowMissingColumns=True).select(
+    classes = answered.unionByName(rows.where(~has_set), allowMissingColumns=True).select(
         *TEXT_KEY,
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("n_links").isNotNull().alias("is_linked"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     Rows without links all stay. Linked rows of which none has an id stay, one for each text.
     """
-    linked = classes.where("n_links > 0").groupBy(*TEXT_KEY, "component_id").count()
+    linked = classes.where("is_linked").groupBy(*TEXT_KEY, "component_id").count()
     is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     affected = stored(linked.where(~is_kept | (F.col("count") > 1)))
     untouched, _ = join_notes(docs, affected, "left_anti")
@@ -147,16 +159,12 @@ def _families(shingles: np.ndarray, holders: np.ndarray, lengths: np.ndarray) ->
 
 
 def _sets_in_cells(described: DataFrame, cell_shingles: int) -> DataFrame:
-    """One row per distinct set, with its `copies`, their `first_id`, a `set_id` and a `cell`."""
+    """One row per distinct set, with its `copies`, their `first_id`, a `set_id` and a `cell`.
+
+    `cells` is the number of cells of its family, or null if that is one.
+    """
     linkable = described.where(F.col("family").isNotNull())
-    weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD_SHINGLES)
-    families = (
-        linkable.select(*_SET_KEY)
-        .distinct()
-        .groupBy("family")
-        .agg(F.ceil(weight / cell_shingles).alias("cells"))
-        .where("cells > 1")
-    )
+    families = _cell_counts(linkable.select(*_SET_KEY).distinct(), "family", cell_shingles)
     sets = linkable.groupBy(*_SET_KEY).agg(
         F.count("*").alias("copies"),
         F.min("doc_id").alias("first_id"),
@@ -166,21 +174,37 @@ def _sets_in_cells(described: DataFrame, cell_shingles: int) -> DataFrame:
         *sets.columns,
         F.size("shared").alias("n_shared"),
         F.monotonically_increasing_id().alias("set_id"),
-        F.xxhash64("family", F.pmod("digest", "cells")).alias("cell"),
+        _cell("family").alias("cell"),
+        "cells",
     )
 
 
+def _cell_counts(sets: DataFrame, group: str, cell_shingles: int) -> DataFrame:
+    """Each `group` whose sets do not fit into one cell, and how many `cells` it needs."""
+    cells = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD_SHINGLES) / cell_shingles)
+    return sets.groupBy(group).agg(cells.alias("cells")).where("cells > 1")
+
+
+def _cell(group: str) -> Column:
+    return F.xxhash64(group, F.pmod("digest", "cells"))
+
+
 def _is_enough(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:
     factor = ratio.numerator + ratio.denominator
     return overlap.cast("long") * factor >= both_sizes * ratio.numerator
 
 
+def _prefix(ratio: Fraction) -> Column:
+    """A set's rarest shingles, so many that the prefixes of linked sets always intersect."""
+    shortest_rest = F.ceil(F.col("n_shingles") * ratio.numerator / ratio.denominator)
+    return F.slice("shared", 1, (F.col("n_shared") - shortest_rest + 1).cast("int"))
+
+
 def _meetings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs of cells `left <= right` that may hold a link, judged by their prefix lists."""
-    shortest_rest = F.ceil(F.col("n_shingles") * ratio.numerator / ratio.denominator)
-    prefix = F.slice("shared", 1, (F.col("n_shared") - shortest_rest + 1).cast("int"))
+    entries = F.posexplode(_prefix(ratio)).alias("at", "shingle")
     blocks = stored(
-        sets.select("cell", "n_shingles", "n_shared", F.posexplode(prefix).alias("at", "shingle"))
+        sets.select("cell", "n_shingles", "n_shared", entries)
         .groupBy("shingle", "cell")
         .agg(
             F.max(F.col("n_shared") - F.col("at")).alias("rest"),
@@ -225,19 +249,78 @@ def _join_cells(sets: DataFrame, meetings: DataFrame, ratio: Fraction) -> DataFr
     )
 
 
+def _connecting_links(sets: DataFrame, ratio: Fraction, cell_shingles: int) -> DataFrame:
+    """A forest with the same components as that of all meetings, though with fewer of the links.
+
+    The cells of a component that the chain has found are one party. Parties meet each other under
+    the same test as cells do, so the only links left out are those within such a component.
+    """
+    chained = stored(_join_cells(sets, _chain(sets, ratio), ratio))
+    seats = _seats(sets, _components(chained), cell_shingles)
+    seated = sets.drop("cell").join(broadcast_if_small(seats), "set_id")
+    cells = seats.select("party", "cell").distinct()
+    meetings = (
+        _meetings(seated.withColumn("cell", F.col("party")), ratio)
+        .join(cells.withColumnRenamed("party", "left"), "left")
+        .where((F.col("left") != F.col("right")) | (F.col("cell") == F.col("left")))
+        .select(F.col("cell").alias("left"), "right")
+        .join(cells.withColumnRenamed("party", "right"), "right")
+        .select("left", F.col("cell").alias("right"))
+    )
+    return chained.union(stored(_join_cells(seated, meetings, ratio)))
+
+
+def _chain(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """At most one meeting per cell: with the well-filled one that precedes it in the most lists.
+
+    Cells with few sets hang on the chain without being part of it, as they might break it.
+    """
+    entries = sets.select("cell", "cells", F.explode(_prefix(ratio)).alias("shingle")).distinct()
+    in_list = Window.partitionBy("shingle").orderBy("cell")
+    filled = F.when(F.col("cells") > 1, F.col("cell"))
+    preceding = F.max(filled).over(in_list.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        entries.select(preceding.alias("left"), F.col("cell").alias("right"))
+        .dropna()
+        .groupBy("right")
+        .agg(F.mode("left", deterministic=True).alias("left"))
+    )
+
+
+def _seats(sets: DataFrame, components: DataFrame, cell_shingles: int) -> DataFrame:
+    """A new `cell` and a `party` for each `set_id`.
+
+    A component that fills several cells has them to itself. The other sets close ranks by family,
+    and each of their cells is a party of its own, under the same number.
+    """
+    members = sets.select("set_id", *_SET_KEY).join(components, "set_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "set_id")))
+    large = _cell_counts(members, "component", cell_shingles)
+    sized = lookup(members, large, ["component"], "left")
+    connected = sized.where(F.col("cells").isNotNull()).select(
+        "set_id", _cell("component").alias("cell"), F.xxhash64("component").alias("party")
+    )
+    others = sized.where(F.col("cells").isNull()).drop("cells")
+    others = lookup(others, _cell_counts(others, "family", cell_shingles), ["family"], "left")
+    return stored(connected.union(others.select("set_id", _cell("family"), _cell("family"))))
+
+
+def _components(forest: DataFrame) -> DataFrame:
+    edges = forest.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).withColumnRenamed("node", "set_id")
+
+
 def _answers(sets: DataFrame, forest: DataFrame, ratio: Fraction) -> DataFrame:
     """The `component_id` and `n_links` of each set whose documents have any link.
 
     The documents of a set can differ in shingles of their own, so they need not be linked to each
     other. If they are linked to another set, though, it connects them all.
     """
-    edges = forest.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    components = connected_components(edges).withColumnRenamed("node", "set_id")
     outward = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
     are_alike = _is_enough(F.col("n_shared"), 2 * F.col("n_shingles"), ratio)
     inward = F.when(are_alike, F.col("copies") - 1).otherwise(0)
     linked = stored(
-        sets.join(outward.join(components, "set_id"), "set_id", "left")
+        sets.join(outward.join(_components(forest), "set_id"), "set_id", "left")
         .select(
             *_SET_KEY,
             "first_id",

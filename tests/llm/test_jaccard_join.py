@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from auditlake.llm import sql
+from auditlake.llm import jaccard_join, sql
 from auditlake.llm.arrays import bounds_of
 from auditlake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from auditlake.llm.jobs import near_duplicate_classes
 from auditlake.llm.set_skipping import IncrementalOverlaps, Sets, SkipIndex, linked_sets
+from auditlake.llm.steps import stored
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import VOCABULARY, assert_clashes_kept, documents, edited, prose, words_of
 
@@ -83,7 +84,28 @@ def test_classes_and_link_counts_are_exact_across_blocks_and_cells(spark, length
     docs = documents(spark, enumerate(texts))
     classes = similarity_classes(docs, length, threshold, cell_shingles=5_000, block_bytes=8_000)
     expected = classes_by_brute_force(texts, length, Fraction(str(threshold)))
-    assert_rows(classes.drop("text_hash"), expected)
+    assert_rows(classes.drop("text_hash", "is_linked"), expected)
+
+
+def test_a_large_family_is_connected_exactly_without_all_its_cells_meeting(spark, monkeypatch):
+    texts = [edited(prose(0, 200), i, 2) for i in range(300)]
+    texts += [edited(prose(0, 200), i, 5) for i in range(12)]
+    texts += [" ".join(prose(0, 500).split()[at : at + 200]) for at in range(0, 300, 15)]
+    texts += [edited(prose(i // 3, 60), i, 1) for i in range(3, 30)] + [None, "", *texts[:5]]
+    random.Random(0).shuffle(texts)
+    join_cells, passes = jaccard_join._join_cells, []
+
+    def recording(sets, meetings, ratio):
+        passes.append((sets, stored(meetings)))
+        return join_cells(*passes[-1], ratio)
+
+    monkeypatch.setattr(jaccard_join, "_join_cells", recording)
+    docs = documents(spark, enumerate(texts))
+    classes = similarity_classes(docs, count_links=False, cell_shingles=3_000)
+    expected = classes_by_brute_force(texts, 5, Fraction(4, 5))
+    assert_rows(classes.drop("text_hash"), [(*row[:3], row[3] > 0) for row in expected])
+    cells = passes[0][0].where("cells > 1").select("cell").distinct().count()
+    assert cells > 40 and sum(meetings.count() for _, meetings in passes) < 8 * cells
 
 
 def test_odd_rows(spark):
