@@ -33,7 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays. Texts that are null or have no words resemble nothing and all stay.
     """
-    return drop_near_duplicates(docs, similarity_classes(docs, shingle_words=5, threshold=0.8))
+    classes = similarity_classes(docs, shingle_words=5, threshold=0.8, count_links=False)
+    return drop_near_duplicates(docs, classes)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
