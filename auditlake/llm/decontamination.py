@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.columns import TEXT_KEY, indices, keyed_texts, plain_words, total, whole_text
-from auditlake.llm.simhash import block_keys, hamming_index, window_fingerprints, window_shape
+from auditlake.llm.simhash import (
+    block_keys,
+    hamming_index,
+    look_up,
+    window_fingerprints,
+    window_shape,
+)
 from auditlake.llm.steps import broadcast_if_small, join_notes, stored
 
 # Besides windows of its own size an item gets these shorter ones, which can lie clear of an edit.
@@ -94,8 +100,9 @@ def _candidates(
         return F.zip_with(*ends, lambda first, last: F.xxhash64(first, last)).alias("hashes")
 
     stride, tiles = window_shape(F.col("length") - gram_words + 1)
-    in_use = items.agg(F.collect_set(stride), F.collect_set(tiles)).first()
-    shapes = sorted(in_use[0]) or [1], sorted({*in_use[1], _FEWEST_TILES})
+    (in_use,) = items.agg(F.collect_set(F.array(stride, tiles))).first()
+    in_use += [(step, _FEWEST_TILES) for step, _ in in_use] or [(1, _FEWEST_TILES)]
+    shapes = [sorted(set(values)) for values in zip(*in_use, strict=True)]
 
     # A text's windows start at multiples of the stride, so an item needs one at each of its words.
     sizes = F.array(stride * tiles, stride * _FEWEST_TILES).alias("sizes")
@@ -116,10 +123,11 @@ def _candidates(
     words = texts.select(*TEXT_KEY, plain_words(F.col("text")).alias("words"))
     keys = block_keys(F.col("size"), F.col("fingerprint"))
     windows = window_fingerprints(words.select(*TEXT_KEY, hashes("words")), *shapes)
-    probes = windows.withColumn("key", F.explode(keys))
+    is_indexed = F.col("size").isin(sorted({step * count for step, count in in_use}))
+    probes = windows.where(is_indexed).withColumn("key", F.explode(keys))
     parts = max(1, math.ceil(index.count() / max_index_rows))
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    passes = (probes.join(F.broadcast(index.where(part == i)), "key") for i in range(parts))
+    passes = (look_up(probes, index.where(part == i)) for i in range(parts))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     origin = F.col("start") - F.col("offset")
     return (

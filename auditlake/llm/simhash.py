@@ -7,7 +7,7 @@ tile of a few hashes, and windows of several sizes are put together from whole t
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def window_fingerprints(
 ) -> DataFrame:
     """Replace the array `hashes` by rows of `start, size, fingerprint`, without a shuffle.
 
-    At every multiple of each stride starts one window of each number of tiles, if it fits.
+    At every multiple of each stride starts one window of each number of tiles, if it fits. A window
+    that two strides have in common is listed once.
     """
     carried = [name for name in texts.columns if name != "hashes"]
     widest, counts = max(strides), range(min(tile_counts), max(tile_counts) + 1)
@@ -62,9 +63,12 @@ def window_fingerprints(
             fingerprints.append(_exceeds(so_far, voters // 2))
 
     count = F.col("extra") + counts.start
+    is_new = F.lit(True)
+    for finer, stride in pairwise(sorted(strides)):
+        is_new &= (F.col("stride") != stride) | (count > counts[-1] * finer // stride)
     return (
         windows.select("*", F.posexplode(F.array(*fingerprints)).alias("extra", "fingerprint"))
-        .where(F.col("at") + count <= F.col("n_tiles"))
+        .where(is_new & (F.col("at") + count <= F.col("n_tiles")))
         .select(
             *carried,
             (F.col("at") * F.col("stride")).alias("start"),
@@ -104,6 +108,19 @@ def hamming_index(windows: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def look_up(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join `probes` by `key` to a part of a `hamming_index` that is small enough to broadcast.
+
+    Most keys have no entry. A bitmap of those that do fits into the processor's cache, where the
+    index does not, so it is asked first.
+    """
+    bitmap = index.groupBy(F.expr("shiftright(key, 6) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
+    )
+    has_entry = F.expr("shiftright(key, 6) = word AND getbit(bits, int(key & 63)) = 1")
+    return probes.join(F.broadcast(bitmap), has_entry, "left_semi").join(F.broadcast(index), "key")
+
+
 def _tiled(texts: DataFrame, carried: list[str], strides: Sequence[int]) -> DataFrame:
     """A row per text and `stride`, with the votes of its `n_tiles` whole `tiles`.
 
