@@ -16,6 +16,7 @@ from auditlake.llm.randomness import labelled_strings, train_randomness_model
 from auditlake.llm.repeats import find_repeats, remove_repeats
 from auditlake.llm.secret_scan import KNOWN_SHAPES, RANDOM, find_secrets
 from auditlake.llm.steps import join_notes, stored
+from auditlake.llm.suffix_dedup import find_duplicates, remove_duplicates
 from auditlake.llm.tables import read_table
 from auditlake.llm.top_k import quantised, top_k
 
@@ -126,6 +127,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(docs, shingle_words=4, threshold=0.85).drop("text_hash", "is_linked")
 
 
+def duplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all copies of every string of 200 bytes that recurs, and digest the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    trimmed = remove_duplicates(docs, find_duplicates(docs, min_bytes=200))
+    none = F.lit(0).cast("long")
+    removed = F.aggregate("spans", none, lambda total, span: total + span["end"] - span["start"])
+    return trimmed.select("doc_id", "removal.*").select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def training_mix_plan(sizes: DataFrame) -> DataFrame:
     weighting = mixing.weights_in_turn(MIX_WEIGHTS)
     return mixing.plan_mix(sizes, weighting, [MIX_BUDGET], MIX_MAX_EPOCHS)

@@ -21,7 +21,7 @@ _STEP_SETTINGS = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileClean
 
 def stored(frame: DataFrame) -> DataFrame:
     """End a step with a table in the shared folder, which outlives any executor."""
-    with _step_settings(frame.sparkSession):
+    with step_settings(frame.sparkSession):
         return materialize(frame)
 
 
@@ -29,7 +29,7 @@ def stored(frame: DataFrame) -> DataFrame:
 def stored_meanwhile(frame: DataFrame, options: dict | None = None) -> Iterator[DataFrame]:
     """As `stored`, for a large table that is not needed once the block ends."""
     with ExitStack() as stack:
-        with _step_settings(frame.sparkSession):
+        with step_settings(frame.sparkSession):
             table = stack.enter_context(temporary(frame, options))
         yield table
 
@@ -60,7 +60,7 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> tuple[DataFrame,
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings for one write, and then give the session its own back."""
     with ExitStack() as restore:
         for name, value in _STEP_SETTINGS.items():
