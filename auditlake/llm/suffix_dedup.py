@@ -19,29 +19,28 @@ from pyspark.sql import functions as F
 from auditlake.llm.columns import TEXT_KEY, unused_name, whole_text
 from auditlake.llm.steps import join_notes, step_settings, stored, stored_meanwhile
 from auditlake.llm.suffix_index import IndexSettings, SuffixIndex
-from auditlake.llm.suffix_sampling import PASSAGE, sampled_suffixes
+from auditlake.llm.suffix_sampling import PASSAGE
 from auditlake.operators.joins import lookup
-from auditlake.storage.folders import OwnFolder, estimated_bytes
+from auditlake.storage.folders import OwnFolder
 
-# How much of the stored suffixes goes into one bucket of an index that is made for one corpus.
-_BUCKET_BYTES = 32 * 1024 * 1024
+# An index that is made for one corpus gets a bucket for so much text.
+_BUCKET_BYTES = 4 * 1024 * 1024
+
+_MOSTLY_UNIQUE = {"parquet.enable.dictionary": "false"}
+_HALVES = ("first_half", "second_half")
 
 
 def find_duplicates(
     docs: DataFrame, min_bytes: int = 200, depth: int = IndexSettings.depth, batches: int = 4
 ) -> DataFrame:
     """The `duplicated_spans` of one corpus, which enters a temporary index in `batches` parts."""
-    spark = docs.sparkSession
-    batch = F.pmod(F.xxhash64(*TEXT_KEY), F.lit(batches))
-    suffixes = sampled_suffixes(docs, min_bytes, depth).withColumn("batch", batch)
+    spark, (size,) = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()
+    buckets = max(math.ceil((size or 0) / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     with OwnFolder(spark, "suffix-index") as folder:
-        with OwnFolder(spark, "suffixes") as sampled, step_settings(spark):
-            suffixes.write.partitionBy("batch").parquet(sampled.path)
-            suffixes = spark.read.schema(suffixes.schema).parquet(sampled.path)
-            index = SuffixIndex(folder, IndexSettings(_buckets_for(suffixes), min_bytes, depth))
-            for number in range(batches):
-                index.add_suffixes(suffixes.where(F.col("batch") == number))
-        return duplicated_spans(docs, index)
+        index = SuffixIndex(folder, IndexSettings(buckets, min_bytes, depth))
+        index.add(docs, batches)
+        passages = _matched_passages(docs, index)
+    return _recurring_spans(passages, index.settings)
 
 
 def duplicated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -54,16 +53,7 @@ def duplicated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     other. Null texts, short texts and empty tables give no rows, and other columns are ignored. A
     text of any length is taken whole, and needs about ten times its size in memory.
     """
-    min_bytes, depth = index.settings.min_bytes, index.settings.depth
-    passages, spans = _matched_passages(docs, index), []
-    with ExitStack() as tables:
-        for windows in (math.isqrt(min_bytes - depth) + 1, 1, None):
-            with stored_meanwhile(passages) as table:
-                variants = tables.enter_context(stored_meanwhile(_variants(table)))
-                spans.append(tables.enter_context(stored_meanwhile(_recurring(table, variants))))
-            if windows:
-                passages = _split(_undecided(variants), windows, min_bytes)
-        return stored(_joined_up(reduce(DataFrame.union, spans)))
+    return _recurring_spans(_matched_passages(docs, index), index.settings)
 
 
 def remove_duplicates(docs: DataFrame, spans: DataFrame, report: str = "removal") -> DataFrame:
@@ -91,11 +81,18 @@ def remove_duplicates(docs: DataFrame, spans: DataFrame, report: str = "removal"
     return joined.withColumn(report, outcome).withColumn("text", text).drop(note)
 
 
-def _buckets_for(suffixes: DataFrame) -> int:
-    spark = suffixes.sparkSession
-    by_size = math.ceil(estimated_bytes(suffixes) / _BUCKET_BYTES)
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
+def _recurring_spans(passages: DataFrame, settings: IndexSettings) -> DataFrame:
+    spans, min_bytes = [], settings.min_bytes
+    with ExitStack() as last_step:
+        for windows in (math.isqrt(min_bytes - settings.depth) + 1, 1, None):
+            with stored_meanwhile(passages.withColumn("key", _key()), _MOSTLY_UNIQUE) as table:
+                last_step.close()
+                variants = stored_meanwhile(_variants(table), _MOSTLY_UNIQUE)
+                variants = last_step.enter_context(variants)
+                spans.append(stored(_recurring(table, variants)))
+            if windows:
+                passages = _split(_undecided(variants), windows, min_bytes)
+    return stored(_joined_up(reduce(DataFrame.union, spans)))
 
 
 def _matched_passages(docs: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -126,21 +123,22 @@ def _variants(passages: DataFrame) -> DataFrame:
     """The distinct passages with their number of `copies`, and their place if that is 1."""
     copies = F.sum("copies")
     place = (F.when(copies == 1, F.min(name)).alias(name) for name in (*TEXT_KEY, "start"))
-    return passages.groupBy("core", "spare", "left", "right").agg(copies.alias("copies"), *place)
+    content = passages.groupBy("key", "core", "spare", "left", "right")
+    return content.agg(copies.alias("copies"), *place)
 
 
 def _recurring(passages: DataFrame, variants: DataFrame) -> DataFrame:
-    key = _widened(F.col("left"), F.col("right")).alias("key")
-    placed = passages.where(F.col("start").isNotNull()).select(key, *TEXT_KEY, "start", "reach")
-    copied = variants.where(F.col("copies") > 1).select(key)
-    return placed.join(copied, "key", "left_semi").drop("key")
+    placed = passages.where(F.col("start").isNotNull()).select("key.*", *TEXT_KEY, "start", "reach")
+    copied = variants.where(F.col("copies") > 1).select("key.*")
+    return placed.join(copied, list(_HALVES), "left_semi").drop(*_HALVES)
 
 
 def _undecided(variants: DataFrame) -> DataFrame:
     """The variants of the cores that have several, unless all of those recur anyway."""
     is_open = (F.count("*") > 1) & (F.min("copies") == 1)
-    cores = variants.groupBy("core").agg(is_open.alias("is_open")).where("is_open")
-    return lookup(variants, cores, ["core"], "left_semi")
+    variants = variants.select("*", "core.*")
+    cores = variants.groupBy(*_HALVES).agg(is_open.alias("is_open")).where("is_open")
+    return lookup(variants, cores, _HALVES, "left_semi")
 
 
 def _split(variants: DataFrame, windows: int, min_bytes: int) -> DataFrame:
@@ -156,7 +154,7 @@ def _split(variants: DataFrame, windows: int, min_bytes: int) -> DataFrame:
     low = F.col("low")
     high = F.least(low + windows - 1, spare)
     skipped, taken = F.greatest(left - high, F.lit(0)), F.least(right, spare - low)
-    core = _widened(F.substr("left", left - low + 1), F.substr("right", F.lit(1), spare - high))
+    core = _key(F.substr("left", left - low + 1), F.substr("right", F.lit(1), spare - high))
     return parts.select(
         *TEXT_KEY,
         (F.col("start") + skipped).alias("start"),
@@ -201,11 +199,11 @@ def _whole_characters(data: Column, start: Column, end: Column) -> Column:
     return _between(data, first, F.filter(F.sequence(end, end - 3), is_border)[0])
 
 
-def _widened(left: Column, right: Column) -> Column:
+def _key(left: Column | str = "left", right: Column | str = "right") -> Column:
     """The digest of the column `core` with more bytes on either side."""
-    length = F.concat(F.octet_length(left), F.lit(":")).cast("binary")
-    return _digest(F.concat("core", length, left, right))
+    return _digest("core", F.octet_length(left), left, right)
 
 
-def _digest(data: Column) -> Column:
-    return F.substr(F.unhex(F.sha2(data, 256)), F.lit(1), F.lit(16))
+def _digest(*parts: Column | str) -> Column:
+    """128 bits, so that not even a corpus of petabytes has two passages with the same."""
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in _HALVES))

@@ -1,42 +1,57 @@
 """A growing corpus's suffixes, as a family of sparse suffix arrays of doubling sizes.
 
-    {path}/levels/{name}/           a suffix array
-    {path}/batch={n}/matches/       the suffixes that batch n found to have a long match
-    {path}/batch={n}/index.json     the settings, and the levels that are current after it
+    {path}/batch={n}/part=array/      the level that batch n left: its array, with any merged in
+    {path}/batch={n}/part=matches/    the suffixes that it found to have a long match
+    {path}/batch={n}/_index.json      the settings, and the levels that are current after it
 
 Each batch gets an array of its own, which is merge-scanned against every level and then becomes
 one. Two levels of the same size class merge, so there are logarithmically many, and a suffix is
 rewritten logarithmically often (the method of Bentley and Saxe).
 
 Suffixes are ordered by their first `depth` bytes, which the array holds, so that scans and merges
-need no text. Those that tie are a long match. They go to the matches and leave one row without a
-place behind, so a passage that is everywhere takes no more room than any other. All levels are
-dealt into the same buckets and sorted within them, and Spark merges them without a shuffle.
+need no text. Neighbours that tie are a long match. They go to the matches and leave one entry
+without a place behind, so a passage that is everywhere takes no more room than any other. All
+arrays are dealt into the same buckets by those bytes, and a task works on one bucket at a time.
 """
 
 import json
-import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from auditlake.llm.arrays import changes
 from auditlake.llm.columns import TEXT_KEY
 from auditlake.llm.steps import step_settings, stored_meanwhile
 from auditlake.llm.suffix_sampling import PASSAGE, sampled_suffixes
-from auditlake.storage.folders import Folder, OwnFolder
+from auditlake.storage.folders import SMALL_ROW_GROUPS, Folder, OwnFolder
 
-_PLACE = (*TEXT_KEY, *PASSAGE)
-_PLACE_SCHEMA = "doc_id bigint, text_hash bigint, position int, start int, `end` int, reach int"
-_STATE = "index.json"
+_PLACE = pa.struct(dict.fromkeys(TEXT_KEY, pa.int64()) | dict.fromkeys(PASSAGE, pa.int32()))
+
+# A row has either one bucket of an array of so many `entries`, or some `matches`.
+_ROW = pa.schema(
+    {
+        "batch": pa.int64(),
+        "bucket": pa.int64(),
+        "entries": pa.int64(),
+        "array": pa.binary(),
+        "matches": pa.list_(_PLACE),
+    }
+)
+_SCHEMA = from_arrow_schema(_ROW)
+
+# Arrays are compressed already, and Parquet would buffer a hundred of them before closing a page.
+_WRITING = SMALL_ROW_GROUPS | {"compression": "none", "parquet.page.size.row.check.min": "1"}
+_STATE = "_index.json"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Repeats of `min_bytes` are found. Choose a bucket for each 100 MB that the corpus will have.
+    """Repeats of `min_bytes` are found. Choose a bucket for every few megabytes of text to come.
 
     A smaller `depth` gives a smaller index, and more matches that turn out to be too short.
     """
@@ -48,12 +63,12 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Level:
-    name: str
-    rows: int
+    batch: int
+    entries: int
 
     @property
     def size_class(self) -> int:
-        return self.rows.bit_length()
+        return self.entries.bit_length()
 
 
 class SuffixIndex:
@@ -64,7 +79,7 @@ class SuffixIndex:
     """
 
     def __init__(self, folder: Folder, settings: IndexSettings | None = None):
-        self._folder, self._spark = folder, folder.spark
+        self._folder = folder
         self.batches = folder.last_number("batch") + 1
         self.settings, self.levels = settings, []
         if self.batches:
@@ -74,98 +89,113 @@ class SuffixIndex:
         if self.settings is None or settings not in (None, self.settings):
             raise ValueError("an index gets its settings when it starts, and keeps them")
 
-    def suffixes_of(self, docs: DataFrame) -> DataFrame:
-        return sampled_suffixes(docs, self.settings.min_bytes, self.settings.depth)
-
-    def add(self, docs: DataFrame) -> None:
-        """Index a batch of documents, and record its long matches with itself and all before it."""
-        with stored_meanwhile(self.suffixes_of(docs)) as suffixes:
-            self.add_suffixes(suffixes)
-
-    def add_suffixes(self, suffixes: DataFrame) -> None:
-        """As `add`, given a stored table of the `suffixes_of` a batch."""
-        with step_settings(self._spark), self._folder.publishing(f"batch={self.batches}") as staged:
-            new = self._write_level(self._suffix_array(suffixes))
-            with self._opened(new, *self.levels) as (array, *older):
-                found = [_tied(suffixes, array), *(_merge_scan(array, level) for level in older)]
-                reduce(DataFrame.union, found).write.parquet(f"{staged.path}/matches")
-            levels = list(self.levels)
-            while levels and levels[-1].size_class <= new.size_class:
-                with self._opened(levels.pop(), new) as pair:
-                    new = self._write_level(_merged(*pair))
-            levels.append(new)
-            state = {"settings": asdict(self.settings), "levels": list(map(asdict, levels))}
-            staged.write_text(_STATE, json.dumps(state))
-        self.batches, self.levels = self.batches + 1, levels
-        if isinstance(self._folder, OwnFolder):
-            self._folder.remove(self.obsolete_paths())
+    def add(self, docs: DataFrame, batches: int = 1) -> None:
+        """Index documents in some `batches`, recording their long matches with all so far."""
+        suffixes = sampled_suffixes(docs, self.settings.min_bytes, self.settings.depth).select(
+            F.pmod(F.xxhash64(*TEXT_KEY), F.lit(batches)).alias("batch"),
+            F.pmod(F.xxhash64("prefix"), F.lit(self.settings.buckets)).alias("bucket"),
+            *("prefix", *_PLACE.names),
+        )
+        built = suffixes.groupBy("batch", "bucket").applyInArrow(_sort_bucket, _SCHEMA)
+        with stored_meanwhile(built, _WRITING) as arrays:
+            sizes = dict(arrays.groupBy("batch").agg(F.sum("entries")).collect())
+            for batch in range(batches):
+                self._insert(arrays.where(F.col("batch") == batch), sizes.get(batch, 0))
 
     def matches(self) -> DataFrame:
         """The text and passage of every suffix that ties with another. Some are listed twice."""
-        paths = (f"{self._folder.path}/batch={batch}/matches" for batch in range(self.batches))
-        return self._spark.read.schema(_PLACE_SCHEMA).parquet(*paths)
+        return self._read("matches", range(self.batches)).select(F.inline("matches"))
 
     def obsolete_paths(self) -> list[str]:
-        """The levels that have been merged into others or were never committed."""
-        stored, current = self._folder / "levels", {level.name for level in self.levels}
-        return [f"{stored.path}/{name}" for name in stored.children() if name not in current]
-
-    def _suffix_array(self, suffixes: DataFrame) -> DataFrame:
-        is_alone = (F.count("*") == 1) & (F.min("reach") == F.min("end"))
-        place = F.when(is_alone, F.struct(*(F.min(name).alias(name) for name in _PLACE)))
-        array = suffixes.groupBy("prefix").agg(place.alias("place"))
-        return array.repartition(self.settings.buckets, "prefix")
-
-    def _write_level(self, array: DataFrame) -> Level:
-        name = f"suffixes_{uuid.uuid4().hex}"
-        writer = array.write.bucketBy(self.settings.buckets, "prefix").sortBy("prefix")
-        try:
-            writer.saveAsTable(name, "parquet", path=self._uri(name), compression="zstd")
-            return Level(name, self._spark.table(name).count())
-        finally:
-            self._forget(name)
-
-    @contextmanager
-    def _opened(self, *levels: Level) -> Iterator[list[DataFrame]]:
-        """Spark knows of buckets only through its catalog, so levels are named there meanwhile."""
-        with ExitStack() as names:
-            for level in levels:
-                self._spark.sql(
-                    f"CREATE TABLE {level.name} (prefix binary, place struct<{_PLACE_SCHEMA}>)"
-                    " USING parquet CLUSTERED BY (prefix) SORTED BY (prefix)"
-                    f' INTO {self.settings.buckets} BUCKETS LOCATION "{self._uri(level.name)}"'
-                )
-                names.callback(self._forget, level.name)
-            yield [self._spark.table(level.name) for level in levels]
-
-    def _forget(self, name: str) -> None:
-        """The table is an external one, so its files stay."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _uri(self, name: str) -> str:
-        level = self._folder / f"levels/{name}"
-        return level.file_system.makeQualified(level.hadoop_path).toString()
-
-
-def _tied(suffixes: DataFrame, array: DataFrame) -> DataFrame:
-    """The suffixes of a batch whose row in its own array has no place."""
-    key = F.xxhash64("prefix").alias("key")
-    shared = array.where(F.col("place").isNull()).select(key)
-    return suffixes.select(key, *_PLACE).join(shared, "key", "left_semi").select(*_PLACE)
-
-
-def _side_by_side(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    left, right = left.toDF("prefix", "left"), right.toDF("prefix", "right")
-    return left.join(right.hint("merge"), "prefix", how)
-
-
-def _merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
-    places = F.array_compact(F.array("left", "right"))
-    return _side_by_side(array, level, "inner").select(F.inline(places))
-
-
-def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
-    marked = (level.select("prefix", F.struct("place")) for level in (older, newer))
-    on_one_side = F.col("left").isNull() | F.col("right").isNull()
-    place = F.when(on_one_side, F.coalesce("left", "right")["place"])
-    return _side_by_side(*marked, "full").select("prefix", place.alias("place"))
+        """The levels that have been merged into others and are still there."""
+        current = {f"batch={level.batch}/part=array" for level in self.levels}
+        stored = self._folder.glob("batch=*/part=array")
+        return [f"{self._folder.path}/{name}" for name in stored if name not in current]
+
+    def _insert(self, rows: DataFrame, entries: int) -> None:
+        kept, new = list(self.levels), Level(self.batches, entries)
+        while kept and kept[-1].size_class <= new.size_class:
+            new = Level(new.batch, new.entries + kept.pop().entries)
+        staying = {level.batch for level in kept}
+
+        def scan_and_merge(arrays: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_meet_levels(arrays, new.batch, staying), _ROW)
+
+        is_array = F.col("entries").isNotNull()
+        older = self._read("array", [level.batch for level in self.levels])
+        arrays = rows.where(is_array).withColumn("batch", F.lit(new.batch)).union(older)
+        met = arrays.groupBy("bucket").applyInArrow(scan_and_merge, _SCHEMA)
+        part = F.when(is_array, "array").otherwise("matches")
+        writer = met.union(rows.where(~is_array)).withColumn("part", part).write.options(**_WRITING)
+        levels = [*kept, new] if new.entries else kept
+        state = {"settings": asdict(self.settings), "levels": list(map(asdict, levels))}
+        with step_settings(rows.sparkSession), self._folder.publishing(f"batch={new.batch}") as to:
+            writer.partitionBy("part").mode("append").parquet(to.path)
+            (to / "part=matches").create()
+            to.write_text(_STATE, json.dumps(state))
+        self.batches, self.levels = new.batch + 1, levels
+        if isinstance(self._folder, OwnFolder):
+            self._folder.remove(self.obsolete_paths())
+
+    def _read(self, part: str, batches: Sequence[int]) -> DataFrame:
+        paths = (f"{self._folder.path}/batch={batch}/part={part}" for batch in batches)
+        return self._folder.spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+
+def _sort_bucket(
+    key: tuple[pa.Scalar, ...], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Ties leave chunk by chunk, so a task never holds all copies of a common passage."""
+    batch, bucket = (part.as_py() for part in key)
+    so_far = []
+    for chunk in chunks:
+        prefixes = chunk["prefix"].cast(pa.binary(len(chunk["prefix"][0].as_py())))
+        places = chunk.select(_PLACE.names).to_struct_array()
+        array, matches = _merged([*so_far, pa.record_batch({"prefix": prefixes, "place": places})])
+        so_far = [array]
+        yield from _match_rows(batch, bucket, matches)
+    yield _array_row(batch, bucket, *so_far)
+
+
+def _meet_levels(rows: pa.Table, batch: int, staying: set[int]) -> Iterator[pa.RecordBatch]:
+    """In one bucket, scan a batch's array against the levels that stay, and merge the others."""
+    bucket, batches = rows["bucket"][0].as_py(), rows["batch"].to_pylist()
+    unpacked = (pa.ipc.open_stream(array.as_buffer()).read_next_batch() for array in rows["array"])
+    arrays = dict(zip(batches, unpacked, strict=True))
+    for level in staying.intersection(arrays) if batch in arrays else ():
+        yield from _match_rows(batch, bucket, _merged([arrays[level], arrays[batch]])[1])
+    if merging := [array for level, array in arrays.items() if level not in staying]:
+        array, matches = _merged(merging)
+        yield from _match_rows(batch, bucket, matches)
+        yield _array_row(batch, bucket, array)
+
+
+def _merged(arrays: Sequence[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.StructArray]:
+    """One suffix array for several, and the places of the suffixes that tie with a neighbour.
+
+    NumPy's stable sort merges runs that are in order already, in linear time.
+    """
+    prefixes, places = pa.concat_batches(arrays).columns
+    width = prefixes.type.byte_width
+    heads = np.frombuffer(prefixes.buffers()[1], f"S{width}", len(prefixes))
+    order = np.argsort(heads, kind="stable")
+    is_first = changes(heads[order])
+    is_tied = ~(is_first & np.append(is_first[1:], True))
+    untied = places.take(pa.array(order[is_first], mask=is_tied[is_first]))
+    array = pa.record_batch({"prefix": prefixes.take(order[is_first]), "place": untied})
+    return array, places.take(order[is_tied]).drop_null()
+
+
+def _array_row(batch: int, bucket: int, array: pa.RecordBatch) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, array.schema, options=options) as writer:
+        writer.write_batch(array)
+    packed = sink.getvalue().to_pybytes()
+    return pa.record_batch([[batch], [bucket], [len(array)], [packed], [None]], schema=_ROW)
+
+
+def _match_rows(batch: int, bucket: int, places: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    if len(places):
+        matches = pa.ListArray.from_arrays([0, len(places)], places)
+        yield pa.record_batch([[batch], [bucket], [None], [None], matches], schema=_ROW)

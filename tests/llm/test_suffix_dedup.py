@@ -3,12 +3,10 @@ import random
 import re
 from collections import Counter
 from itertools import batched
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from auditlake.llm import suffix_index
 from auditlake.llm.jobs import duplicated_bytes
 from auditlake.llm.suffix_dedup import duplicated_spans, find_duplicates, remove_duplicates
 from auditlake.llm.suffix_index import IndexSettings, SuffixIndex
@@ -66,26 +64,21 @@ def test_spans_equal_brute_force(spark, min_bytes, depth, batches):
 def test_batches_meet_all_before_them_and_levels_merge_like_a_binary_counter(spark, out):
     texts = [prose(n, 700) for n in range(7)]
     docs = [(n, text + texts[n // 2][500:800]) for n, text in enumerate(texts)]
-    level_counts = []
-    with patch.object(suffix_index, "_merged", wraps=suffix_index._merged) as merges:
-        for row in docs:
-            index = SuffixIndex(Folder(spark, out), IndexSettings(buckets=2))
-            index.add(documents(spark, [row]))
-            level_counts.append(len(index.levels))
-            classes = [level.size_class for level in index.levels]
-            assert classes == sorted(set(classes), reverse=True)
-    assert level_counts == [1, 1, 2, 1, 2, 2, 3] and merges.call_count == 4
+    current = []
+    for row in docs:
+        index = SuffixIndex(Folder(spark, out), IndexSettings(buckets=2))
+        index.add(documents(spark, [row]))
+        current.append([level.batch for level in index.levels])
+    assert current == [[0], [1], [1, 2], [3], [3, 4], [3, 5], [3, 5, 6]]
 
     reopened, table = SuffixIndex(Folder(spark, out)), documents(spark, docs)
     assert_exact(table, duplicated_spans(table, reopened), docs, 200)
-    assert len(reopened.obsolete_paths()) == 8
-    assert all(Path(path).exists() for path in reopened.obsolete_paths())
-    assert not [known for known in spark.catalog.listTables() if "suffixes" in known.name]
+    assert reopened.obsolete_paths() == [f"{out}/batch={n}/part=array" for n in (0, 1, 2, 4)]
     with pytest.raises(ValueError, match="keeps them"):
         SuffixIndex(Folder(spark, out), IndexSettings(buckets=3))
 
 
-def test_levels_are_scanned_without_a_shuffle_and_a_failed_batch_can_be_repeated(spark, out):
+def test_a_failed_batch_leaves_no_trace_and_can_be_repeated(spark, out):
     docs = [(1, prose(1, 900)), (2, prose(1, 100))]
     index = SuffixIndex(Folder(spark, out), IndexSettings(buckets=2))
     index.add(documents(spark, docs[:1]))
@@ -94,10 +87,6 @@ def test_levels_are_scanned_without_a_shuffle_and_a_failed_batch_can_be_repeated
     assert SuffixIndex(Folder(spark, out)).matches().isEmpty()
     index.add(documents(spark, docs[1:]))
     assert_exact(documents(spark, docs), duplicated_spans(documents(spark, docs), index), docs, 200)
-    with index._opened(*index.levels) as pair:
-        for step in (suffix_index._merge_scan(*pair), suffix_index._merged(*pair)):
-            plan = step._jdf.queryExecution().executedPlan().toString()
-            assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
 def test_odd_rows(spark):
