@@ -109,7 +109,7 @@ def build_manifest(
     with stored_meanwhile(digests) as leaves:
         rows = Forest.grow(leaves, ["doc_id", "digest"], f"{folder.path}/rows", stride)
     subroots = rows.roots().withColumnRenamed("tree", "name").withColumn("tree", F.lit(""))
-    groups = Forest.grow(subroots, ["name"], f"{folder.path}/groups", stride)
+    groups = Forest.grow(stored(subroots), ["name"], f"{folder.path}/groups", stride)
 
     top = groups.roots().first()
     summary = {
