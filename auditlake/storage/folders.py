@@ -40,6 +40,13 @@ class Folder:
     def is_directory(self) -> bool:
         return self.file_system.getFileStatus(self.hadoop_path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def modified(self) -> int:
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
     def create(self) -> "Folder":
         self.file_system.mkdirs(self.hadoop_path)
         return self
@@ -56,17 +63,21 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def last_number(self, column: str) -> int:
-        """The last `n` of the subfolders `{column}=0` to `{column}={n}`, or -1 if there is none.
+    def has(self, pattern: str) -> bool:
+        """Whether `glob` would find anything."""
+        return bool(self.file_system.globStatus((self / pattern).hadoop_path))
+
+    def last_number(self, column: str, first: int = 0) -> int:
+        """The last `n` of the subfolders `{column}={first}` to `{column}={n}`, or `first - 1`.
 
         It is found by bisection, so years of five-minute runs are never listed.
         """
 
-        def missing(number: int) -> bool:
-            return not (self / f"{column}={number}").exists()
+        def missing(offset: int) -> bool:
+            return not (self / f"{column}={first + offset}").exists()
 
         beyond = next(2**power for power in count() if missing(2**power))
-        return bisect_left(range(beyond), True, lo=beyond // 2, key=missing) - 1
+        return first + bisect_left(range(beyond), True, lo=beyond // 2, key=missing) - 1
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(_hadoop_path(self.spark, f"{self.path}/{name}"))
@@ -98,6 +109,11 @@ class Folder:
         yield staged
         staged.move_to(self / name)
 
+    def abandoned(self, published: str) -> list[str]:
+        """The hidden folders of writes that failed before the file `published` was written."""
+        names = (f"_staging/{name}" for name in (self / "_staging").children())
+        return [name for name in names if (self / name).modified() < (self / published).modified()]
+
 
 class OwnFolder(Folder):
     """A new folder in the shared place. Only inside such a folder does the library ever delete.
