@@ -13,6 +13,7 @@ from auditlake.operators.dedupe import ARRIVAL, first_rows
 from auditlake.operators.joins import lookup
 from auditlake.operators.ordered import with_position
 from auditlake.sources.pages import page_entries
+from auditlake.sources.text_files import text_lines
 from auditlake.sources.units import sortable_number, sortable_text
 from auditlake.vocabulary import LOGS
 
@@ -66,15 +67,10 @@ def select_files(
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded files `{file_id}.jsonl`, plain or gzipped, as `file_id, line_no, line`.
 
-    A line ends at LF, CRLF or CR. An id that makes no visible file name can be percent-encoded, as
-    in `id=%5Fa%2Fb.jsonl`.
+    A line ends at LF, CRLF or CR. An id that makes no file name can be percent-encoded, as in
+    `id=a%2Fb.jsonl`. Files count even if their name begins with an underscore or a dot.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
+    lines = text_lines(spark, folder, hidden="*.{json,jsonl,json.gz,jsonl.gz}")
 
     def decoded(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
