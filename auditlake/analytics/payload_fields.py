@@ -2,10 +2,13 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from auditlake.operators.joins import lookup
 from auditlake.storage.folders import materialize
@@ -19,7 +22,10 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_TALLY = pa.struct({"path": pa.string(), "json_type": pa.string(), "values": pa.int64()})
+_TALLY = (
+    "vendor string, path string, json_type string, value_count bigint, event_count bigint,"
+    " first_seen timestamp, last_seen timestamp"
+)
 
 
 def profile_fields(events: DataFrame) -> DataFrame:
@@ -29,15 +35,15 @@ def profile_fields(events: DataFrame) -> DataFrame:
     the events that hold any, and `share` is their part of the feed. `first_seen` and `last_seen`
     are arrival times. `mixed` marks paths with more than one type besides null.
     """
-    tallies = F.arrow_udf(_tally_all, "array<struct<path:string, json_type:string, values:bigint>>")
     fields = materialize(
-        events.select("vendor", "ingest_time", F.inline_outer(tallies("raw")))
+        events.select("vendor", F.unix_micros("ingest_time"), "raw")
+        .mapInArrow(_tally_batches, _TALLY)
         .groupBy("vendor", "path", "json_type")
         .agg(
-            F.sum("values").alias("value_count"),
-            F.count("*").alias("event_count"),
-            F.min("ingest_time").alias("first_seen"),
-            F.max("ingest_time").alias("last_seen"),
+            F.sum("value_count").alias("value_count"),
+            F.sum("event_count").alias("event_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     is_root = F.col("path") == _ROOT
@@ -51,11 +57,21 @@ def profile_fields(events: DataFrame) -> DataFrame:
     )
 
 
-def _tally_all(payloads: pa.Array) -> pa.Array:
-    return pa.array([_tally(payload.as_py()) for payload in payloads], pa.list_(_TALLY))
+def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch of payloads has few distinct fields, so it is summed up before it returns."""
+    tally_type = to_arrow_type(StructType.fromDDL(_TALLY))
+    for batch in batches:
+        tallies = {}
+        for vendor, arrival, payload in zip(*batch.to_pydict().values(), strict=True):
+            for field, count in _tally(payload).items():
+                values, events, first, last = tallies.get((vendor, field), (0, 0, arrival, arrival))
+                seen = min(first, arrival), max(last, arrival)
+                tallies[vendor, field] = values + count, events + 1, *seen
+        rows = [(vendor, *field, *tally) for (vendor, field), tally in tallies.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, tally_type))
 
 
-def _tally(payload: str) -> list[tuple[str, str, int]]:
+def _tally(payload: str) -> Counter[tuple[str, str]]:
     """Spark has no way to walk a value of unknown depth, so this one step runs in Python."""
     counts, unvisited = Counter(), [(_ROOT, json.loads(payload, parse_int=float))]
     while unvisited:
@@ -66,4 +82,4 @@ def _tally(payload: str) -> list[tuple[str, str, int]]:
             unvisited += zip((f"{path}/{key}" for key in keys), value.values(), strict=True)
         elif isinstance(value, list):
             unvisited += ((f"{path}[]", element) for element in value)
-    return [(*field, count) for field, count in counts.items()]
+    return counts
