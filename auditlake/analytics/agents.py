@@ -46,6 +46,30 @@ def file_access_by_user(
     )
 
 
+def tool_usage_and_approvals(records: DataFrame) -> DataFrame:
+    """Per organization, day and tool: its calls, failures, durations, users and their decisions."""
+    is_call = F.col("event_type") == "tool_call"
+    uses = records.where(F.col("event_type").isin("tool_call", "tool_decision")).select(
+        attribute("organization.id", "resource").alias("organization_id"),
+        F.to_date("event_time").alias("day"),
+        attribute("tool.name").alias("tool_name"),
+        _person(),
+        is_call.alias("is_call"),
+        F.when(is_call, attribute("tool.outcome")).alias("outcome"),
+        F.when(~is_call, attribute("decision")).alias("decision"),
+        F.when(is_call, numeric(attribute("duration.ms")).cast("double")).alias("duration"),
+    )
+    decisions = {"approved": "approved", "rejected": "rejected", "auto_permitted": "auto"}
+    return uses.groupBy("organization_id", "day", "tool_name").agg(
+        F.count_if("is_call").alias("calls"),
+        F.count_if(F.col("outcome") == "failure").alias("failures"),
+        *(F.count_if(F.col("decision") == value).alias(name) for name, value in decisions.items()),
+        F.count_distinct("user_email").alias("users"),
+        F.avg("duration").alias("mean_duration_ms"),
+        F.max("duration").alias("max_duration_ms"),
+    )
+
+
 def prompt_rollup(records: DataFrame) -> DataFrame:
     """What each prompt caused: records, tool calls, file accesses, tokens, cost and time span."""
     cost = numeric(attribute("cost.usd")).cast("decimal(19,6)")
@@ -93,14 +117,18 @@ def prompt_activity(records: DataFrame, events: DataFrame, prompt_id: str | None
 
 
 def costly_call_followups(
-    records: DataFrame, events: DataFrame, min_cost: float = 1.0, within: timedelta = FIVE_MINUTES
+    records: DataFrame,
+    events: DataFrame,
+    min_cost: float = 1.0,
+    within: timedelta = FIVE_MINUTES,
+    salts: int = 1,
 ) -> DataFrame:
     """Each call above `min_cost` with each action that its user took soon after.
 
-    Works on streams too.
+    Works on streams too, where `salts` spread the calls of a busy user.
     """
     calls, actions = _costly_calls(records, min_cost), _followup_actions(events)
-    pairs = interval_join(calls, actions, ["user_email"], "call_time", "event_time", within)
+    pairs = interval_join(calls, actions, ["user_email"], "call_time", "event_time", within, salts)
     return pairs.select(*FOLLOWUP_COLUMNS)
 
 

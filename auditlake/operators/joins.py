@@ -57,7 +57,7 @@ def narrowed(
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], row_id: str, salts: int = 16
+    many: DataFrame, few: DataFrame, keys: Sequence[str], row_id: Column | str, salts: int = 16
 ) -> DataFrame:
     """An inner join whose work for any one key is spread over `salts` tasks.
 
@@ -75,20 +75,25 @@ def interval_join(
     left_time: str,
     right_time: str,
     within: timedelta,
+    salts: int = 1,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key that follow it by 0 to `within`.
 
     Rows meet only in bins as wide as the interval, so a busy key is spread over its bins and rows
-    far apart in time are never compared. Works on streams too.
+    far apart in time are never compared. Works on streams too. There Spark cannot split a hot bin
+    by itself, so with `salts` each one's left rows are dealt into that many shares.
     """
     width = max(within, MICROSECOND)
     twice = left.withColumn("_shift", F.explode(F.lit([timedelta(0), width])))
-    return (
-        twice.select(*left.columns, (bin_start(left_time, width) + F.col("_shift")).alias("_bin"))
-        .join(right.withColumn("_bin", bin_start(right_time, width)), ["_bin", *keys])
-        .where(F.col(right_time).between(F.col(left_time), F.col(left_time) + within))
-        .drop("_bin")
-    )
+    shifted = (bin_start(left_time, width) + F.col("_shift")).alias("_bin")
+    early = twice.select(*left.columns, shifted)
+    late, on = right.withColumn("_bin", bin_start(right_time, width)), ["_bin", *keys]
+    if salts > 1:
+        pairs = salted_join(early, late, on, F.xxhash64(*left.columns), salts)
+    else:
+        pairs = early.join(late, on)
+    is_near = F.col(right_time).between(F.col(left_time), F.col(left_time) + within)
+    return pairs.where(is_near).drop("_bin")
 
 
 def next_row_join(

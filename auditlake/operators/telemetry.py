@@ -12,7 +12,17 @@ from auditlake.vocabulary import AUTHORIZATION_KEYS, TELEMETRY_TAGS
 
 
 def process(rows: DataFrame) -> DataFrame:
-    """Tag the resource of flattened OTLP rows and remove authorization headers."""
+    """Tag the resource of flattened OTLP rows and remove authorization headers.
+
+    An exemplar carries the attributes that its point has left out, so those are scrubbed as well.
+    """
+
+    def scrubbed(exemplar: Column) -> Column:
+        kept = _without(exemplar["filteredAttributes"], AUTHORIZATION_KEYS)
+        return exemplar.withField("filteredAttributes", kept)
+
+    if "exemplars" in rows.columns:
+        rows = rows.withColumn("exemplars", F.transform("exemplars", scrubbed))
     return scrub_attributes(tag_resource(rows))
 
 
@@ -31,16 +41,9 @@ def scrub_attributes(
 
     Everything else stays as it is, in order. `removed` counts the deleted entries.
     """
-
-    def harmless(entry: Column) -> Column:
-        secret = entry["key"].isin(list(keys))
-        if pattern is not None:
-            secret |= entry["key"].rlike(pattern)
-        return ~F.coalesce(secret, F.lit(False))
-
     removed = F.coalesce(F.array_size("attributes") - F.array_size("_kept"), F.lit(0))
     return (
-        rows.withColumn("_kept", F.filter("attributes", harmless))
+        rows.withColumn("_kept", _without(F.col("attributes"), keys, pattern))
         .withColumns({"removed": removed.cast("long"), "attributes": F.col("_kept")})
         .drop("_kept")
     )
@@ -65,3 +68,13 @@ def resource_tags() -> Column:
         lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]["stringValue"]),
     )
     return F.sort_array(F.array_compact(tags))
+
+
+def _without(entries: Column, keys: Sequence[str], pattern: str | None = None) -> Column:
+    def harmless(entry: Column) -> Column:
+        secret = entry["key"].isin(list(keys))
+        if pattern is not None:
+            secret |= entry["key"].rlike(pattern)
+        return ~F.coalesce(secret, F.lit(False))
+
+    return F.filter(entries, harmless)

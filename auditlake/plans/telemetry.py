@@ -1,17 +1,15 @@
 """Jobs that collect, clean and sum up agent telemetry."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.analytics import agents
 from auditlake.functions.attributes import attribute
+from auditlake.ingest.collector import collect_logs, collect_metrics, report_points
 from auditlake.operators import telemetry
 from auditlake.plans.inputs import read_records
-from auditlake.session import concurrently
-from auditlake.sinks.otlp import export_logs, export_metrics
-from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import otlp
 from auditlake.sources.agent_records import standardize
 from auditlake.sources.tables import read_table
@@ -23,10 +21,7 @@ def collect_telemetry_logs(
 ) -> DataFrame:
     """Flatten, tag and scrub pushed logs, store them, and export them in bounded batches."""
     out = out or new_folder(spark, "telemetry-logs")
-    records = _collect(
-        _pushes(spark, data_dir, otlp.LOGS_ENDPOINT), otlp.log_records, export_logs, out
-    )
-    return records.select(
+    return collect_logs(_pushes(spark, data_dir, otlp.LOGS_ENDPOINT), out).select(
         "export_id",
         "position",
         "event_time",
@@ -40,12 +35,18 @@ def collect_telemetry_logs(
 
 
 def collect_telemetry_metrics(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, report: bool = False, out: str | None = None
 ) -> DataFrame:
-    """Flatten, tag and scrub pushed metrics, store them, and export them in bounded batches."""
+    """Flatten, tag and scrub pushed metrics, store them, and export them in bounded batches.
+
+    Metrics of every kind are passed on. The result lists the points of sums and gauges. With
+    `report`, the batches are read back and each kind's points are counted in `{out}/report`.
+    """
     out = out or new_folder(spark, "telemetry-metrics")
-    pushes = _pushes(spark, data_dir, otlp.METRICS_ENDPOINT)
-    return _collect(pushes, otlp.metric_points, export_metrics, out).select(
+    points = collect_metrics(_pushes(spark, data_dir, otlp.METRICS_ENDPOINT), out)
+    if report:
+        report_points(points, out)
+    return points.where(F.col("kind").isin(*otlp.SCALAR_KINDS)).select(
         "export_id",
         "position",
         "event_time",
@@ -65,6 +66,11 @@ def token_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.token_usage_by_model(otlp.metric_points(pushes))
 
 
+def tool_usage_and_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tools the agents ran per organization and day, how they fared and who allowed them."""
+    return agents.tool_usage_and_approvals(read_records(spark, data_dir))
+
+
 def standardize_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored telemetry as standard events with content ids, so that re-sent records collapse."""
     return standardize(read_records(spark, data_dir))
@@ -88,18 +94,3 @@ def scrub_telemetry_attributes(
 
 def _pushes(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return read_table(spark, data_dir, "otlp_exports").where(F.col("endpoint") == endpoint)
-
-
-def _collect(
-    pushes: DataFrame,
-    flatten: Callable[[DataFrame], DataFrame],
-    export: Callable[[DataFrame, str], None],
-    out: str,
-) -> DataFrame:
-    rows, _ = concurrently(
-        pushes.sparkSession,
-        lambda: write_table(telemetry.process(flatten(pushes)), f"{out}/table"),
-        lambda: quarantine(otlp.unreadable_pushes(pushes), f"{out}/quarantine"),
-    )
-    export(rows, f"{out}/batches")
-    return rows

@@ -1,10 +1,12 @@
 """Export flattened telemetry as OTLP JSON again: one batch per line, of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import array_of, quoted, wrap
-from auditlake.sources.otlp import POINT_FIELDS, RECORD_FIELDS
+from auditlake.sources.otlp import DISTRIBUTION_FIELDS, KINDS, POINT_FIELDS, RECORD_FIELDS
 
 MAX_BATCH_ROWS = 5000
 
@@ -22,18 +24,30 @@ def export_metrics(points: DataFrame, path: str, max_rows: int = MAX_BATCH_ROWS)
     data = wrap(**{flag: F.col(flag).cast("string") for flag in flags}, dataPoints=_gathered())
     metric = wrap(
         **{label: F.nullif(quoted(label), F.lit("null")) for label in labels},
-        **{kind: F.when(F.col("kind") == kind, data) for kind in ("sum", "gauge")},
+        metadata=F.col("metadata"),
+        **{kind: F.when(F.col("kind") == kind, data) for kind in KINDS},
     )
+    fields = [name for name in POINT_FIELDS | DISTRIBUTION_FIELDS if name in points.columns]
     scopes = (
-        _batched(points, POINT_FIELDS, max_rows)
-        .groupBy("batch", "resource", "scope", "kind", *labels, *flags)
+        _batched(points.withColumn("metadata", F.to_json("metadata")), fields, max_rows)
+        .groupBy("batch", "resource", "scope", "kind", "metadata", *labels, *flags)
         .agg(*_summary(metric))
         .groupBy("batch", "resource", "scope")
     )
     _write(scopes.agg(*_summary(wrap(scope=F.col("scope"), metrics=_gathered()))), "Metrics", path)
 
 
-def _batched(rows: DataFrame, fields: dict[str, str], max_rows: int) -> DataFrame:
+def exported_pushes(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
+    """Written batches as rows of `otlp_exports`, which can be flattened like any other pushes."""
+    return spark.read.schema("body string").text(path).select(
+        F.xxhash64("body").alias("export_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit(endpoint).alias("endpoint"),
+        "body",
+    )
+
+
+def _batched(rows: DataFrame, fields: Iterable[str], max_rows: int) -> DataFrame:
     """Rows as JSON, with runs of `max_rows` neighbours gathered in one task.
 
     Rows are numbered as they are read, which repeats exactly on a retry because they come straight

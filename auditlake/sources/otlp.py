@@ -5,7 +5,7 @@ rows of a push in document order. Nothing here shuffles, and all of it works on
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ RECORD_FIELDS = {
     "traceId": "string",
     "spanId": "string",
 }
+_BUCKETS = "struct<offset:int, bucketCounts:array<string>>"
 POINT_FIELDS = {
     "startTimeUnixNano": "string",
     "timeUnixNano": "string",
@@ -46,6 +47,27 @@ POINT_FIELDS = {
     "flags": "bigint",
 }
 
+# What the points of histograms and summaries have besides, and the exemplars of any point.
+DISTRIBUTION_FIELDS = {
+    "count": "string",
+    "sum": "double",
+    "min": "double",
+    "max": "double",
+    "bucketCounts": "array<string>",
+    "explicitBounds": "array<double>",
+    "scale": "int",
+    "zeroCount": "string",
+    "zeroThreshold": "double",
+    "positive": _BUCKETS,
+    "negative": _BUCKETS,
+    "quantileValues": "array<struct<quantile:double, value:double>>",
+    "exemplars": f"array<struct<filteredAttributes:{_ATTRIBUTES}, timeUnixNano:string,"
+    " asInt:string, asDouble:double, spanId:string, traceId:string>>",
+}
+
+SCALAR_KINDS = ("sum", "gauge")
+KINDS = (*SCALAR_KINDS, "histogram", "exponentialHistogram", "summary")
+
 # An authorization key with the value before or after it, which may break off anywhere.
 _CUT_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
 _CUT_VALUE = rf'"value"\s*+:\s*+(?:\{{(?:{_CUT_STRING}|[^"}}]++)*+\}}?|{_CUT_STRING})'
@@ -61,31 +83,36 @@ def log_records(exports: DataFrame) -> DataFrame:
     return _flattened(pushes, "Logs", lambda scope: scope["logRecords"])
 
 
-def metric_points(exports: DataFrame) -> DataFrame:
-    """One row per point of a sum or gauge, with its metric's `name`, `unit` and `kind` as well."""
-    points = f"dataPoints:array<{_struct(POINT_FIELDS)}>"
-    metrics = (
-        "metrics:array<struct<name:string, description:string, unit:string,"
-        f" sum:struct<aggregationTemporality:int, isMonotonic:boolean, {points}>,"
-        f" gauge:struct<{points}>>>"
-    )
+def metric_points(exports: DataFrame, kinds: Sequence[str] = SCALAR_KINDS) -> DataFrame:
+    """One row per point of a metric of `kinds`, with its metric's `name`, `unit` and `kind` too.
 
-    def points_of(metric: Column) -> Column:
+    Sums and gauges come first in a push's `position`, and only they have a `value`.
+    """
+    others = [kind for kind in kinds if kind not in SCALAR_KINDS]
+    points = _struct(POINT_FIELDS | (DISTRIBUTION_FIELDS if others else {}))
+    flags = "aggregationTemporality:variant, isMonotonic:boolean"
+    data = f"struct<{flags}, dataPoints:array<{points}>>"
+    labels = dict.fromkeys(("name", "description", "unit"), "string") | {"metadata": _ATTRIBUTES}
+    metrics = f"metrics:array<{_struct(labels | dict.fromkeys(kinds, data))}>"
+
+    def points_of(metric: Column, kind: str) -> Column:
         header = F.struct(
-            *(metric[name].alias(name) for name in ("name", "description", "unit")),
-            F.when(metric["sum"]["dataPoints"].isNotNull(), "sum").otherwise("gauge").alias("kind"),
-            *(
-                metric["sum"][name].alias(name)
-                for name in ("aggregationTemporality", "isMonotonic")
-            ),
-        )
-        return F.transform(
-            F.coalesce(metric["sum"]["dataPoints"], metric["gauge"]["dataPoints"]),
-            lambda point: point.withField("metric", header),
+            *(metric[name].alias(name) for name in labels),
+            F.lit(kind).alias("kind"),
+            F.to_json(metric[kind]["aggregationTemporality"]).alias("aggregationTemporality"),
+            metric[kind]["isMonotonic"].alias("isMonotonic"),
         )
+        return F.transform(metric[kind]["dataPoints"], lambda at: at.withField("metric", header))
+
+    def of_scope(some: Sequence[str]) -> Callable[[Column], Column]:
+        def of_metric(metric: Column) -> Column:
+            return F.coalesce(*(points_of(metric, kind) for kind in some))
+
+        return lambda scope: _flat_map(scope["metrics"], of_metric)
 
+    groups = filter(None, ([kind for kind in kinds if kind in SCALAR_KINDS], others))
     pushes = _parsed(exports, METRICS_ENDPOINT, "Metrics", metrics)
-    rows = _flattened(pushes, "Metrics", lambda scope: _flat_map(scope["metrics"], points_of))
+    rows = _flattened(pushes, "Metrics", *map(of_scope, groups))
     value = F.coalesce(F.col("asInt").try_cast("double"), "asDouble")
     return rows.select("*", "metric.*", value.alias("value")).drop("metric")
 
@@ -122,21 +149,26 @@ def _parsed(exports: DataFrame, endpoint: str, signal: str, items: str) -> DataF
     return J.with_object(pushes, "body", "push", [f"resource{signal}:array<{resource}>"])
 
 
-def _flattened(pushes: DataFrame, signal: str, items_of: Callable[[Column], Column]) -> DataFrame:
-    def of_resource(resource: Column) -> Column:
-        def of_scope(scope: Column) -> Column:
-            return F.transform(
-                F.array_compact(items_of(scope)),
-                lambda item: F.struct(
-                    resource["resource"]["attributes"].alias("resource"),
-                    scope["scope"].alias("scope"),
-                    item.alias("item"),
-                ),
-            )
+def _flattened(pushes: DataFrame, signal: str, *parts: Callable[[Column], Column]) -> DataFrame:
+    """The items that each of `parts` takes from a scope: first all of one part, then the next."""
+
+    def of_push(items_of: Callable[[Column], Column]) -> Column:
+        def of_resource(resource: Column) -> Column:
+            def of_scope(scope: Column) -> Column:
+                return F.transform(
+                    F.array_compact(items_of(scope)),
+                    lambda item: F.struct(
+                        resource["resource"]["attributes"].alias("resource"),
+                        scope["scope"].alias("scope"),
+                        item.alias("item"),
+                    ),
+                )
+
+            return _flat_map(resource[f"scope{signal}"], of_scope)
 
-        return _flat_map(resource[f"scope{signal}"], of_scope)
+        return _flat_map(F.col("push")[f"resource{signal}"], of_resource)
 
-    rows = F.posexplode(_flat_map(F.col("push")[f"resource{signal}"], of_resource))
+    rows = F.posexplode(F.concat(*map(of_push, parts)))
     nanos = F.col("row.item.timeUnixNano").try_cast("decimal(20,0)")
     return pushes.select("export_id", "received_at", rows.alias("index", "row")).select(
         "export_id",
