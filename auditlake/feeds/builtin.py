@@ -109,6 +109,7 @@ def chat_feed() -> Feed:
         envelope_time=J.text("message.created_at"),
         envelope_event=J.constant(V.CHAT_MESSAGE_TYPE),
         resends_history=True,
+        content_path=("message", "content"),
     )
 
 
@@ -153,6 +154,7 @@ def log_feed(id_keys: Sequence[str] = log_files.ID_KEYS) -> Feed:
             "IF({0} <> '', {0}, {1})", category, J.constant(V.UNCATEGORIZED_LOG_TYPE)
         ),
         resends_history=True,
+        content_path=("record", "content"),
     )
 
 

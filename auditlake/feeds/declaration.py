@@ -61,6 +61,7 @@ class Feed:
     `fields` maps standard field names to their place in the payload. `attributes` maps the names
     of routing attributes to a value and its greatest length. `resends_history` marks feeds that
     can repeat an event of any age, whose ids must therefore be remembered for long.
+    `content_path` has the keys under which a payload keeps what people wrote, if it does.
     """
 
     key: str
@@ -74,6 +75,7 @@ class Feed:
     classification: str = RESTRICTED
     whole_seconds: bool = False
     resends_history: bool = False
+    content_path: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.key):

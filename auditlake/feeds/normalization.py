@@ -13,6 +13,7 @@ from auditlake.feeds.declaration import Feed
 from auditlake.functions import json_fields as J
 from auditlake.functions.times import utc
 from auditlake.sources.tables import read_table
+from auditlake.storage.file_log import InputFile
 
 
 def normalize(
@@ -58,12 +59,16 @@ def in_window(
 
 
 def landed_units(
-    spark: SparkSession, folder: str, feed: Feed | str, fields: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    feed: Feed | str,
+    fields: Sequence[str] = (),
+    files: Sequence[InputFile] | None = None,
 ) -> DataFrame:
-    """Everything that has landed for a feed in `folder`, normalized."""
+    """What has landed for a feed in `folder`, in all or some `files` of its table, normalized."""
     feed = resolve_feed(feed)
     landing = feed.landing
-    inputs = [read_table(spark, folder, landing.table, landing.schema)]
+    inputs = [read_table(spark, folder, landing.table, landing.schema, files)]
     if landing.listing:
         inputs.append(landing.listing.entries(read_table(spark, folder, "api_pages")))
     return normalize(landing.units(*inputs).withColumn("vendor", F.lit(feed.key)), [feed], fields)

@@ -9,7 +9,7 @@ known to be a valid JSON object.
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,6 +94,39 @@ def quoted(value: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
+def unquoted(json_string: Column) -> Column:
+    """The text that a JSON string of any length spells."""
+    listed = F.concat(F.lit("["), json_string, F.lit("]"))
+    return F.from_json(listed, "array<string>", {"maxStringLen": str(2**31 - 1)})[0]
+
+
+def cut_at_strings(text: Column, path: Sequence[str]) -> Column:
+    """Pieces of `json` that join up to `text`; the strings at or below `path` have `is_value`.
+
+    Of a repeated key all occurrences count. Keys are no values.
+    """
+
+    def other(part: Column) -> Column:
+        return F.array(F.struct(part.alias("json"), F.lit(False).alias("is_value")))
+
+    if not path:
+        tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}(?:\s*+:)?|[^"]++'), 0)
+        return F.transform(
+            tokens, lambda part: F.struct(part.alias("json"), part.endswith('"').alias("is_value"))
+        )
+    opening = rf"\A{_key(path[0])}"
+
+    def of_member(member: Column, index: Column) -> Column:
+        comma, key = F.when(index > 0, ",").otherwise(""), F.regexp_extract(member, opening, 0)
+        inner = cut_at_strings(F.regexp_replace(member, opening, ""), path[1:])
+        within = F.concat(other(F.concat(comma, key)), inner)
+        return F.when(key != "", within).otherwise(other(F.concat(comma, member)))
+
+    inside = F.flatten(F.transform(members(text), of_member))
+    whole = F.concat(other(F.lit("{")), inside, other(F.lit("}")))
+    return F.when(text.rlike(r"\A\s*+\{"), whole).otherwise(other(text))
+
+
 def on_one_line(text: Column | str) -> Column:
     """Valid JSON without line breaks, which it can only contain between tokens."""
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))

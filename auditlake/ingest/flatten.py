@@ -8,24 +8,26 @@ files of the message table it holds, so that readers can merge in the rest and a
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize, usable
-from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_rows
+from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize, usable, with_feed_fields
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_rows, masked, unmasked
 from auditlake.session import concurrently, configure
 from auditlake.sinks.quarantine import quarantine
-from auditlake.sources.messages import message_units, sliced_by_arrival
-from auditlake.sources.tables import read_table
-from auditlake.storage.folders import Folder, temporary
-from auditlake.storage.tables import BatchTable
+from auditlake.sources.messages import message_copies, message_units, sliced_by_arrival
+from auditlake.sources.tables import read_table, table_folder, unread_files
+from auditlake.storage.event_table import EventTable, displaced, winners
+from auditlake.storage.file_log import InputFile, log_files, logged_files
+from auditlake.storage.folders import Folder, materialize, temporary
+from auditlake.storage.horizon import Horizon
 
 _SCHEMA = (
     "vendor string, event_id string, event_time timestamp, ingest_time timestamp, sequence string, "
     + "".join(f"{name} string, " for name in STANDARD_FIELDS)
     + "raw string, event_date date"
 )
-_FILE = "path string, length bigint, modificationTime timestamp"
+_PARTITIONS = ("vendor", "event_date")
 
 
 def flatten_new_files(
@@ -35,18 +37,40 @@ def flatten_new_files(
 
     They are recorded only after the last slice, so an interrupted load counts as not done.
     """
-    with temporary(_unflattened(spark, data_dir, root)) as files:
-        if paths := [file.path for file in files.collect()]:
-            messages = read_table(spark, data_dir, "bus_messages", files=paths)
-            for part in sliced_by_arrival(messages, cuts):
-                flatten_messages(part, root)
-            files.write.mode("append").parquet(f"{root}/flattened_files")
-
-
-def unflattened_messages(spark: SparkSession, data_dir: str, root: str) -> DataFrame | None:
-    """The messages in files that have appeared or changed since they were flattened, if any."""
-    paths = [file.path for file in _unflattened(spark, data_dir, root).collect()]
-    return read_table(spark, data_dir, "bus_messages", files=paths) if paths else None
+    if files := _unflattened(spark, data_dir, root):
+        messages = read_table(spark, data_dir, "bus_messages", files=files)
+        for part in sliced_by_arrival(messages, cuts):
+            flatten_messages(part, root)
+        log_files(Folder(spark, f"{root}/flattened_files"), files)
+
+
+def current_events(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    feeds: Sequence[str],
+    fields: Sequence[str] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """The events that the standard table would give after a load, without changing it.
+
+    Only the ids of new messages are settled, against the table's index. Those that win join the
+    table's rows, less the few that they displace. No stored row has to meet another, so filters on
+    feed, `event_date` and fields still reach the table's scan.
+    """
+    table, where = standard_table(spark, root), F.lit(True) if where is None else where
+    events = table.read().where(F.col("vendor").isin(*feeds))
+    if unstored := [name for name in fields if name not in events.columns]:
+        events = with_feed_fields(events, feeds, unstored)
+    events = events.select(*EVENT_KEY, "event_time", "event_date", *ARRIVAL, *fields).where(where)
+    if files := _unflattened(spark, data_dir, root):
+        messages = read_table(spark, data_dir, "bus_messages", files=files)
+        copies = masked(_dated(message_copies(messages, feeds, fields)), where)
+        firsts = materialize(first_rows(copies, EVENT_KEY, ARRIVAL))
+        rivals = materialize(table.rivals(firsts))
+        events = drop_seen(events, displaced(rivals)).unionByName(unmasked(winners(firsts, rivals)))
+    of_messages = Horizon.of(table_folder(spark, data_dir, "bus_messages"))
+    return Horizon.of(table.folder).latest(of_messages).unexpired(events)
 
 
 def flatten_messages(messages: DataFrame, root: str) -> None:
@@ -56,44 +80,48 @@ def flatten_messages(messages: DataFrame, root: str) -> None:
     each message whether it is a copy of an event or goes to the quarantine, so none is lost.
     """
     spark = messages.sparkSession
-    table = _table(spark, root)
+    table = standard_table(spark, root)
     units = normalize(message_units(messages), FEEDS, STANDARD_FIELDS)
     unusable = F.when(F.col("reason").isNotNull(), F.col("source_id"))
     firsts = first_rows(units.withColumn("unusable", unusable), [*EVENT_KEY, "unusable"], ARRIVAL)
-    with temporary(firsts.withColumn("event_date", F.to_date("event_time"))) as stored:
+    with temporary(_dated(firsts)) as stored:
         concurrently(
             spark,
-            lambda: table.merge_first_copies(usable(stored).select(*table.schema.names)),
+            lambda: table.merge(usable(stored).select(*table.schema.names)),
             lambda: quarantine(stored, f"{root}/quarantine"),
         )
 
 
 def standard_events(spark: SparkSession, root: str, view: str = "standard_events") -> DataFrame:
     """The standard table under `root`, which `spark.sql` then also knows by the name `view`."""
-    events = _table(configure(spark), root).read().drop("batch")
+    events = standard_table(spark, root).read().drop("batch")
     events.createOrReplaceTempView(view)
     return events
 
 
 def compact_standard_events(spark: SparkSession, root: str) -> list[str]:
     """Merge the loads of each feed and date, and list the folders that are no longer read."""
-    table = _table(configure(spark), root)
+    table = standard_table(spark, root)
     table.compact()
     return table.obsolete_folders()
 
 
 def is_flattened(spark: SparkSession, root: str) -> bool:
-    return Folder(spark, f"{root}/standard_events").last_number("batch") >= 0
+    exists = Folder(spark, f"{root}/standard_events").exists()
+    return exists and standard_table(spark, root).last_batch() >= 0
+
 
+def standard_table(spark: SparkSession, root: str) -> EventTable:
+    return EventTable(configure(spark), f"{root}/standard_events", _SCHEMA, _PARTITIONS)
 
-def _unflattened(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    def existing(path: str) -> list[str]:
-        return [path] if Folder(spark, path).exists() else []
 
-    flattened = spark.read.schema(_FILE).parquet(*existing(f"{root}/flattened_files"))
-    present = spark.read.format("binaryFile").load(existing(f"{data_dir}/bus_messages.parquet"))
-    return present.select(*flattened.columns).subtract(flattened)
+def _unflattened(spark: SparkSession, data_dir: str, root: str) -> list[InputFile]:
+    if not table_folder(spark, data_dir, "bus_messages").exists():
+        return []
+    log = Folder(spark, f"{root}/flattened_files")
+    flattened = logged_files(spark, [log.path] if log.exists() else [])
+    return unread_files(spark, data_dir, "bus_messages", flattened)
 
 
-def _table(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, f"{root}/standard_events", _SCHEMA, ["vendor", "event_date"])
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_time"))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, landed_units, resolve_feed, resolve_feeds, usable
-from auditlake.operators.dedupe import EVENT_KEY, drop_preceded, drop_seen, first_copies
-from auditlake.operators.joins import narrowed
+from auditlake.operators.dedupe import drop_preceded, drop_seen, first_copies
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.storage.event_store import EventStore, Run
@@ -45,17 +44,22 @@ def forward_units(store: EventStore, run: Run, units: DataFrame, supersede: bool
     watermark no further than to its own arrival, so one dated in the future cannot blind the next
     tick. `units` is read several times, so it should be stored.
     """
-    quarantine(units, store.quarantine_path(run.vendor))
     copies, drop = usable(units), drop_preceded if supersede else drop_seen
-    events = unseen_events(copies, store.ledger(run.vendor), drop)
-    reached = F.least("event_time", "ingest_time")
-    return store.commit(run, events, copies, reached, supersede=supersede)
+    events = unseen_events(store, run.vendor, copies, drop)
+    reached, alongside = F.least("event_time", "ingest_time"), [setting_aside(store, run, units)]
+    return store.commit(run, events, copies, reached, supersede=supersede, alongside=alongside)
 
 
 def unseen_events(
+    store: EventStore,
+    vendor: str,
     copies: DataFrame,
-    ledger: DataFrame,
     drop: Callable[[DataFrame, DataFrame], DataFrame] = drop_seen,
 ) -> DataFrame:
-    """The first copy of each event, unless `drop` finds it in the ledger."""
-    return drop(first_copies(copies), narrowed(ledger, copies, EVENT_KEY))
+    """The first of each event's stored `copies`, unless `drop` finds it in the feed's ledger."""
+    return drop(first_copies(copies), store.ledger(vendor, among=copies))
+
+
+def setting_aside(store: EventStore, run: Run, units: DataFrame) -> Callable[[], object]:
+    """The action that quarantines a run's bad units."""
+    return partial(quarantine, units, store.quarantine_path(run.vendor))

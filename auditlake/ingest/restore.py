@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, normalize, resolve_feeds, usable
@@ -31,10 +31,17 @@ def restore_feeds(store: EventStore, archive: str, feeds: Iterable[Feed | str])
     return union_feeds(*concurrently(store.spark, *restores))
 
 
+def archived_units(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
+    """A feed's archived lines, normalized. Each has the id under which it was forwarded."""
+    lines = _as_units(archive_lines(spark, archive, [feed.key]))
+    return normalize(_with_synthetic_ids(lines) if feed.key == LOGS else lines, [feed])
+
+
 def _restore(store: EventStore, archive: str, feed: Feed) -> DataFrame:
-    lines = _as_units(archive_lines(store.spark, archive, [feed.key]))
-    lines = _with_synthetic_ids(lines) if feed.key == LOGS else lines
-    with store.running(feed.key, "restore") as run, temporary(normalize(lines, [feed])) as units:
+    with (
+        store.running(feed.key, "restore") as run,
+        temporary(archived_units(store.spark, archive, feed)) as units,
+    ):
         quarantine(units, store.quarantine_path(feed.key))
         copies = usable(units)
         firsts = first_rows(copies, EVENT_KEY, ["ingest_time", "event_time", "raw"])

@@ -3,42 +3,48 @@
 A tick starts a little before the watermark, or at the first-run lookback without one. The ledger
 removes what the overlap brings back. A run that fails commits nothing, so the next repeats it.
 
-A tick also commits how far it has parsed the landed pages, together with the few parsed rows that
-a later window can still reach. The next one reads only newer pages and that backlog, so its cost
-follows the new input and not the history.
+A tick also commits which landing files it has parsed, together with the few parsed rows that a
+later window can still reach. The next one reads only the other files and that backlog. So a page
+counts however late it lands and whatever time it bears, and the cost follows the new input alone.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, in_window, landed_units, normalize, resolve_feed, usable
-from auditlake.functions.times import from_micros, utc
+from auditlake.functions.times import utc
 from auditlake.ingest.attachments import inline_attachments
-from auditlake.ingest.loading import unseen_events
+from auditlake.ingest.landing_index import LandingIndex
+from auditlake.ingest.loading import setting_aside, unseen_events
 from auditlake.ingest.state import DEFAULT_LOOKBACK, OVERLAP
-from auditlake.operators.dedupe import ARRIVAL, union_feeds
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen
+from auditlake.operators.joins import narrowed
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import chats, log_files
-from auditlake.storage.event_store import CarryOver, EventStore, Run
+from auditlake.sources.tables import read_table, unread_files
+from auditlake.storage.event_store import EventStore, Intake, Run
+from auditlake.storage.file_log import InputFile
 from auditlake.storage.folders import materialize, temporary
 from auditlake.storage.tables import append_missing
 from auditlake.vocabulary import CHATS, LOGS
 
-# Pages are parsed again while they are this close to the newest one, since parallel fetches land
-# out of order. A page that lands later still is left to a backfill.
-LANDING_DELAY = timedelta(minutes=15)
-
 _log = logging.getLogger(__name__)
 
 
-def window_start(run: Run, lookback: timedelta) -> datetime:
-    return run.run_time - lookback if run.watermark is None else run.watermark - OVERLAP
+@contextmanager
+def ticking(store: EventStore, vendor: str, as_of: datetime, lookback: timedelta) -> Iterator[Run]:
+    """Begin a feed's next tick, whose window lasts from its `window_start` to `as_of`."""
+    with store.running(vendor, "tick", as_of) as run:
+        start = run.run_time - lookback if run.watermark is None else run.watermark - OVERLAP
+        yield replace(run, window_start=start)
 
 
 def tick(
@@ -47,17 +53,18 @@ def tick(
     copies: DataFrame,
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
-    carry_over: CarryOver | None = None,
+    intake: Intake | None = None,
+    alongside: Sequence[Callable[[], object]] = (),
 ) -> Run:
     """Forward the unseen events among `copies` that lie in the feed's next window.
 
-    `copies` is read more than once, so it should be stored.
+    `copies` is read more than once, so it should be stored. For the rest see `EventStore.commit`.
     """
     feed = resolve_feed(feed)
-    with store.running(feed.key, "tick", as_of) as run:
-        seen = in_window(copies, [feed], window_start(run, lookback), as_of)
-        events = unseen_events(seen, store.ledger(feed.key))
-        return store.commit(run, events, seen, carry_over=carry_over)
+    with ticking(store, feed.key, as_of, lookback) as run:
+        seen = in_window(copies, [feed], run.window_start, as_of)
+        events = unseen_events(store, feed.key, seen)
+        return store.commit(run, events, seen, intake=intake, alongside=alongside)
 
 
 def tick_landed(
@@ -70,34 +77,33 @@ def tick_landed(
 ) -> list[Run]:
     """Tick a feed at each time of `schedule`, on what had landed in `input_folder` by then.
 
-    The input is parsed and quarantined once. Any old page could hold an event dated inside the
-    window, so a store's first tick reads all, unless `landed_since` rules some out.
+    New files are parsed once, and the last tick quarantines and consumes them. Any old page could
+    hold an event dated inside the window, so all are read, unless `landed_since` rules some out.
     """
     feed, schedule = resolve_feed(feed), sorted(map(utc, schedule))
-    # Content that waits for its listing can come to count at any later time.
-    can_settle = not feed.landing.listing
-
-    def tick_at(copies: DataFrame, as_of: datetime) -> Run:
-        is_settling = can_settle and as_of == schedule[-1]
-        carry_over = _carrying(copies, "event_time") if is_settling else None
-        arrived = copies.where(F.col("ingest_time") <= as_of)
-        return tick(store, feed, arrived, as_of, lookback, carry_over)
+    # Content that waits for its listing can come to count at any time, so it is never consumed.
+    files = None
+    if not feed.landing.listing:
+        consumed = store.consumed(feed.key)
+        files = unread_files(store.spark, input_folder, feed.landing.table, consumed)
+
+    def tick_at(units: DataFrame, as_of: datetime) -> Run:
+        arrived = usable(units).where(F.col("ingest_time") <= as_of)
+        if as_of < schedule[-1]:
+            return tick(store, feed, arrived, as_of, lookback)
+        intake = None if files is None else _intake(files, usable(units), "event_time")
+        set_aside = partial(quarantine, units, store.quarantine_path(feed.key))
+        return tick(store, feed, arrived, as_of, lookback, intake, [set_aside])
 
     # No tick can leave the watermark below this, so older payloads need not be kept.
     lowest = store.state(feed.key).watermark or schedule[0] - lookback
-    in_reach = F.col("event_time") >= (lowest - OVERLAP).replace(microsecond=0)
-    landed = landed_units(store.spark, input_folder, feed)
-    landed = store.unsettled(feed.key, landed) if can_settle else landed
-    landed = landed.where(F.col("reason").isNotNull() | in_reach)
+    landed = landed_units(store.spark, input_folder, feed, files=files)
     if landed_since:
         landed = landed.where(F.col("ingest_time") >= utc(landed_since))
+    landed = landed if files is None else store.with_backlog(feed.key, landed)
+    landed = landed.where(F.col("reason").isNotNull() | _in_reach("event_time", lowest))
     with temporary(landed) as units:
-        runs, _ = concurrently(
-            store.spark,
-            lambda: on_schedule(store, feed.key, schedule, partial(tick_at, usable(units))),
-            lambda: quarantine(units, store.quarantine_path(feed.key)),
-        )
-    return runs
+        return on_schedule(store, feed.key, schedule, partial(tick_at, units))
 
 
 def on_schedule(
@@ -132,45 +138,39 @@ def backfill(
         store.running(feed.key, "backfill", as_of) as run,
         temporary(in_window(copies, [feed], utc(since) - OVERLAP, as_of)) as seen,
     ):
-        known = union_feeds(store.ledger(feed.key), store.forwarded(feed.key))
-        return store.commit(run, unseen_events(seen, known), seen)
+        stored = narrowed(store.forwarded(feed.key).select(*EVENT_KEY), seen, EVENT_KEY)
+        return store.commit(run, drop_seen(unseen_events(store, feed.key, seen), stored), seen)
 
 
 def sync_chats(
     store: EventStore,
-    pages: DataFrame,
-    transcripts: DataFrame,
+    input_folder: str,
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
-    attachments: DataFrame | None = None,
+    attachments: bool = False,
 ) -> DataFrame:
     """Forward the unseen messages, however old, of the chats updated in the next window.
 
     Returns the forwarded messages with their `chat_id` and whether they date from `before_window`.
-    Chats without a good transcript are added to `{root}/skipped_chats`. Given the downloaded
-    `attachments`, each message carries its files.
+    Only the files that hold those chats are opened, once. Chats without a good transcript are added
+    to `{root}/skipped_chats`. With `attachments`, each message carries its downloaded files.
     """
-    with store.running(CHATS, "tick", as_of) as run:
-        start = window_start(run, lookback)
-        listed = materialize(store.unsettled(CHATS, chats.listings(pages).dropna()))
-        updated = chats.updated_between(listed, start, as_of)
-        messages = chats.message_units(chats.latest_transcripts(transcripts, updated))
-        skipped = chats.skipped_chats(updated, transcripts).withColumn("run", F.lit(run.run))
-        units, _ = concurrently(
-            store.spark,
-            lambda: materialize(normalize(messages, [CHATS])),
-            lambda: append_missing(skipped, f"{store.root.path}/skipped_chats", ["run", "chat_id"]),
-        )
-        _commit_content(store, run, units, _carrying(listed, "updated_at"), attachments)
-    forwarded = _forwarded_copies(store, run, units).where("forwarded")
-    before_window = (F.col("event_time") < start).alias("before_window")
+    with ticking(store, CHATS, as_of, lookback) as run:
+        files, pages = _new_pages(store, CHATS, input_folder)
+        listed = materialize(store.with_backlog(CHATS, chats.listings(pages).dropna()))
+        updated = chats.updated_between(listed, run.window_start, as_of)
+        index = _index(store, input_folder, "chat_transcripts", "chat_id")
+        units = _messages(store, run, updated, index.rows_for(updated))
+        contents = read_table(store.spark, input_folder, "chat_files") if attachments else None
+        commit_content(store, run, units, _intake(files, listed, "updated_at"), contents)
+    forwarded = forwarded_copies(store, run, units).where("forwarded")
+    before_window = (F.col("event_time") < run.window_start).alias("before_window")
     return forwarded.select("event_id", "chat_id", "event_time", before_window)
 
 
 def sync_logs(
     store: EventStore,
-    pages: DataFrame,
-    lines: DataFrame,
+    input_folder: str,
     as_of: datetime,
     lookback: timedelta = DEFAULT_LOOKBACK,
     category: str | None = None,
@@ -178,61 +178,86 @@ def sync_logs(
     """Forward the unseen records of the log files, of any or one category, that closed lately.
 
     Returns each selected file with the number of its records `forwarded` and `skipped_duplicate`.
-    The watermark is that of the whole feed, so each category needs a store of its own.
+    Only the landing files that hold their lines are opened. The watermark is that of the whole
+    feed, so each category needs a store of its own.
     """
-    with store.running(LOGS, "tick", as_of) as run:
-        start = window_start(run, lookback)
-        entries = store.unsettled(LOGS, log_files.manifest_entries(pages))
+    with ticking(store, LOGS, as_of, lookback) as run:
+        files, pages = _new_pages(store, LOGS, input_folder)
+        entries = store.with_backlog(LOGS, log_files.manifest_entries(pages))
         entries = materialize(log_files.first_entries(entries))
-        files = log_files.select_files(log_files.as_manifest(entries), start, as_of, category)
-        units = materialize(normalize(log_files.record_units(lines, files), [LOGS]))
-        _commit_content(store, run, units, _carrying(entries, "end_time"))
-    lines_seen = _forwarded_copies(store, run, units).select("source_id", "position", "forwarded")
-    counts = (
-        lines_seen.distinct()
-        .groupBy(F.col("source_id").alias("file_id"))
-        .agg(
-            F.count_if("forwarded").alias("forwarded"),
-            F.count_if(~F.col("forwarded")).alias("skipped_duplicate"),
-        )
-    )
-    return files.drop("list_entry", "fetched_at").join(counts, "file_id", "left").fillna(0)
+        manifest = log_files.as_manifest(entries)
+        selected = log_files.select_files(manifest, run.window_start, as_of, category)
+        lines = _index(store, input_folder, "log_lines", "file_id").rows_for(selected)
+        units = materialize(normalize(log_files.record_units(lines, selected), [LOGS]))
+        commit_content(store, run, units, _intake(files, entries, "end_time"))
+    counts = copy_counts(store, run, units, F.col("source_id").alias("file_id"))
+    return selected.drop("list_entry", "fetched_at").join(counts, "file_id", "left").fillna(0)
 
 
-def _commit_content(
+def commit_content(
     store: EventStore,
     run: Run,
     units: DataFrame,
-    carry_over: CarryOver,
+    intake: Intake | None = None,
     attachments: DataFrame | None = None,
+    trust_dates: bool = False,
 ) -> Run:
-    """Commit the unseen events among stored units of any age, up to a watermark of now."""
-    quarantine(units, store.quarantine_path(run.vendor))
+    """Commit the unseen events among stored units of any age.
+
+    The watermark stops at the time of the run, so that an event dated in the future cannot blind
+    the next tick. With `trust_dates` it follows the events wherever they are dated.
+    """
     copies = usable(units)
-    events = unseen_events(copies, store.ledger(run.vendor))
+    events = unseen_events(store, run.vendor, copies)
     if attachments is not None:
         events = inline_attachments(materialize(events), attachments)
-    reached = F.least("event_time", F.lit(run.run_time))
-    return store.commit(run, events, copies, reached, carry_over)
-
-
-def _carrying(parsed: DataFrame, time: str) -> CarryOver:
-    """Settle stored, `parsed` input, keeping the rows whose `time` a later window can include."""
-
-    def carry_over(run: Run) -> tuple[datetime, DataFrame] | None:
-        arrival = F.col("ingest_time")
-        (newest,) = parsed.where(arrival <= run.run_time).agg(F.unix_micros(F.max(arrival))).first()
-        if newest is None or run.watermark is None:
-            return None
-        through = max(filter(None, (from_micros(newest) - LANDING_DELAY, run.landed_through)))
-        is_passed = F.col(time) < (run.watermark - OVERLAP).replace(microsecond=0)
-        return through, parsed.where((arrival <= through) & ~is_passed.eqNullSafe(True))
+    reached = "event_time" if trust_dates else F.least("event_time", F.lit(run.run_time))
+    alongside = [setting_aside(store, run, units)]
+    return store.commit(run, events, copies, reached, intake, alongside=alongside)
 
-    return carry_over
 
-
-def _forwarded_copies(store: EventStore, run: Run, units: DataFrame) -> DataFrame:
+def forwarded_copies(store: EventStore, run: Run, units: DataFrame) -> DataFrame:
     """The usable units, with `forwarded` true for those that `run` committed."""
     copy = ["event_id", *ARRIVAL]
     committed = store.forwarded_by(run).select(*copy, F.lit(True).alias("forwarded"))
     return usable(units).join(committed, copy, "left").fillna(False, "forwarded")
+
+
+def copy_counts(store: EventStore, run: Run, units: DataFrame, item: Column) -> DataFrame:
+    """How many usable units of each `item` a run has `forwarded`, and `skipped_duplicate`."""
+    seen = forwarded_copies(store, run, units).select(item, *ARRIVAL, "forwarded").distinct()
+    return seen.groupBy(seen.columns[0]).agg(
+        F.count_if("forwarded").alias("forwarded"),
+        F.count_if(~F.col("forwarded")).alias("skipped_duplicate"),
+    )
+
+
+def _messages(store: EventStore, run: Run, listed: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """The stored messages in the last good transcripts of `listed` chats. Others are reported."""
+    with temporary(chats.latest_fetches(transcripts, listed)) as fetches:
+        messages = chats.message_units(usable(fetches).drop("reason"))
+        skipped = chats.unresolved_chats(listed, fetches).withColumn("run", F.lit(run.run))
+        units, _ = concurrently(
+            store.spark,
+            lambda: materialize(normalize(messages, [CHATS])),
+            lambda: append_missing(skipped, f"{store.root.path}/skipped_chats", ["run", "chat_id"]),
+        )
+    return units
+
+
+def _new_pages(store: EventStore, vendor: str, folder: str) -> tuple[list[InputFile], DataFrame]:
+    files = unread_files(store.spark, folder, "api_pages", store.consumed(vendor))
+    return files, read_table(store.spark, folder, "api_pages", files=files)
+
+
+def _index(store: EventStore, folder: str, table: str, key: str) -> LandingIndex:
+    return LandingIndex(store.spark, f"{store.root.path}/landing_index/{table}", folder, table, key)
+
+
+def _intake(files: Sequence[InputFile], parsed: DataFrame, time: str) -> Intake:
+    """Consume `files`, keeping the stored, `parsed` rows whose `time` a later window can have."""
+    return Intake(files, lambda watermark: parsed.where(_in_reach(time, watermark)).distinct())
+
+
+def _in_reach(time: str, watermark: datetime) -> Column:
+    return F.col(time).isNull() | (F.col(time) >= (watermark - OVERLAP).replace(microsecond=0))

@@ -14,14 +14,8 @@ from auditlake.plans.inputs import read_events
 from auditlake.session import concurrently
 from auditlake.sinks import envelopes
 from auditlake.sinks.archive import archive_events, archived_events, arrival_span
-from auditlake.sinks.delivery import (
-    FileReceiver,
-    FileSender,
-    Receiver,
-    Sender,
-    deliver,
-    deliver_or_park,
-)
+from auditlake.sinks.dead_letters import deliver_or_park
+from auditlake.sinks.delivery import FileReceiver, FileSender, Receiver, Sender, deliver
 from auditlake.sinks.message_table import append_messages, routing_columns, to_messages
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import chats

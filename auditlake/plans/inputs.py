@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from auditlake.feeds import normalize, with_feed_fields
+from auditlake.feeds import normalize
 from auditlake.functions.times import utc
-from auditlake.ingest.flatten import is_flattened, standard_events, unflattened_messages
-from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_copies
+from auditlake.ingest.flatten import current_events, is_flattened
 from auditlake.sources.agent_records import agent_records
-from auditlake.sources.messages import message_copies, message_events
+from auditlake.sources.messages import message_events
 from auditlake.sources.pages import page_units
 from auditlake.sources.tables import read_table
 from auditlake.vocabulary import AUDIT_FEEDS
@@ -45,14 +43,7 @@ def read_events(
     """
     if not is_flattened(spark, data_dir):
         return message_events(read_table(spark, data_dir, "bus_messages"), feeds, fields, where)
-    events = standard_events(spark, data_dir).where(F.col("vendor").isin(*feeds))
-    if unstored := [name for name in fields if name not in events.columns]:
-        events = with_feed_fields(events, feeds, unstored)
-    events = events.select(*EVENT_KEY, "event_time", "event_date", *ARRIVAL, *fields)
-    if (newer := unflattened_messages(spark, data_dir, data_dir)) is not None:
-        copies = message_copies(newer, feeds, fields)
-        return first_copies(events.drop("event_date").unionByName(copies), where)
-    return events if where is None else events.where(where)
+    return current_events(spark, data_dir, data_dir, feeds, fields, where)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from auditlake.analytics import conditions
 from auditlake.feeds import with_feed_fields
+from auditlake.ingest import reconcile
 from auditlake.ingest.flatten import compact_standard_events
 from auditlake.ingest.log_folders import load_log_folder
 from auditlake.ingest.restore import restore_feeds
@@ -22,18 +23,22 @@ from auditlake.operators.dedupe import EVENT_KEY, union_feeds
 from auditlake.operators.joins import lookup
 from auditlake.session import concurrently
 from auditlake.sinks.governance import DEFAULT_RETENTION_DAYS
+from auditlake.sinks.quarantine import quarantine_table
 from auditlake.sinks.retention import LastingStores
 from auditlake.sources.agent_records import agent_records
 from auditlake.sources.archive import archive_lines, archive_table
 from auditlake.sources.messages import message_copies
 from auditlake.sources.tables import read_table
 from auditlake.storage.event_store import EventStore
+from auditlake.storage.folders import Folder
+from auditlake.storage.tables import BatchTable
 from auditlake.streaming import alerts
 from auditlake.streaming.dedupe import Deduplicator
 from auditlake.streaming.ingest import start_ingest
 from auditlake.streaming.runtime import await_all, read_landing
 from auditlake.streaming.screen import Screen
 from auditlake.streaming.telemetry import TelemetryCollector
+from auditlake.streaming.upkeep import compact_tables
 from auditlake.vocabulary import AUDIT_FEEDS, CHATS, POLLED_FEEDS
 
 
@@ -122,8 +127,10 @@ def run_history(spark: SparkSession, store: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, store: str) -> DataFrame:
     """How much input a store has set aside, by feed, kind and reason."""
-    rejected = spark.read.parquet(f"{store}/quarantine", recursiveFileLookup=True)
-    groups = rejected.groupBy("vendor", "source", "reason")
+    folder = Folder(spark, f"{store}/quarantine")
+    paths = [folder.path, *(f"{folder.path}/{vendor}" for vendor in folder.children())]
+    tables = (quarantine_table(spark, path).read() for path in paths if "/batch=" not in path)
+    groups = union_feeds(*tables).groupBy("vendor", "source", "reason")
     return groups.agg(F.count("*").alias("units"), F.max("ingest_time").alias("last_arrival"))
 
 
@@ -142,20 +149,22 @@ def prune_ledgers(
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Merge the small files that a store's runs have left, and count its files before and after.
 
-    Run it daily. `obsolete_files` then lists what was replaced.
+    Run it daily. Those are the files that readers open. The replaced ones stay on disk, in so many
+    `paths_to_remove`, which `obsolete_files` lists for the store's owner.
     """
     handle = EventStore(spark, store)
 
     def files(vendor: str) -> int:
         return len(handle.files(vendor)) + len(handle.ledger(vendor).inputFiles())
 
-    def compact(vendor: str) -> tuple[str, int, int]:
+    def compact(vendor: str) -> tuple[str, int, int, int]:
         before = files(vendor)
         handle.compact(vendor)
-        return vendor, before, files(vendor)
+        return vendor, before, files(vendor), len(handle.obsolete_paths(vendor))
 
     counts = concurrently(spark, *(partial(compact, vendor) for vendor in handle.vendors()))
-    return spark.createDataFrame(counts, "vendor string, files_before bigint, files_after bigint")
+    schema = "vendor string, files_before bigint, files_after bigint, paths_to_remove bigint"
+    return spark.createDataFrame(counts, schema)
 
 
 def compact_standard_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +172,11 @@ def compact_standard_table(spark: SparkSession, folder: str) -> DataFrame:
     return _paths(spark, compact_standard_events(spark, folder))
 
 
+def compact_live_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the batches of running streams' tables, and list the paths for the owner to remove."""
+    return _paths(spark, compact_tables(spark, root))
+
+
 def obsolete_files(spark: SparkSession, store: str) -> DataFrame:
     """The paths in a store that nothing reads any more, for its owner to remove."""
     handle = EventStore(spark, store)
@@ -191,12 +205,46 @@ def expire_stores(
     archive: str | None = None,
     messages: str | None = None,
     store: str | None = None,
+    standard: str | None = None,
+    dead_letters: str | None = None,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """Drop expired events from the event store, and list the paths to remove in all stores."""
-    stores = LastingStores(spark, archive, messages, store)
+    """Expire old payloads for every reader of the named stores, and list the paths to remove.
+
+    `store` may be a sink's state. `others` are further quarantines, or tables of streams.
+    """
+    stores = LastingStores(spark, archive, messages, store, standard, dead_letters, others)
     return _paths(spark, stores.expire(read_table(spark, tables, "feed_state"), as_of))
 
 
+def check_archive(
+    spark: SparkSession,
+    tables: str,
+    *,
+    archive: str,
+    store: str | None = None,
+    feeds: Sequence[str] = POLLED_FEEDS,
+    repair: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """Tell for each landed or forwarded event whether the archive has it; optionally `repair` it.
+
+    The ledger is that of `store`, or else the table `forwarded_ids`. With `out`, each call adds its
+    counts per feed and status, as they were before any repair, to `{out}/summary`.
+    """
+    if store:
+        ledger = union_feeds(*map(EventStore(spark, store).ledger, feeds))
+    else:
+        ledger = read_table(spark, tables, "forwarded_ids")
+    comparison = reconcile.compare(tables, ledger, archive, feeds)
+    if out:
+        summary = reconcile.summarize(comparison)
+        BatchTable(spark, f"{out}/summary", summary.schema).append(summary)
+    if repair:
+        reconcile.repair(comparison, tables, archive, feeds)
+    return comparison.select(*EVENT_KEY, "status", "event_time")
+
+
 def restore_store(
     spark: SparkSession, archive: str, *, out: str, feeds: Sequence[str] = POLLED_FEEDS
 ) -> DataFrame:

@@ -5,28 +5,39 @@ says so, and those tables are never changed; after that the store's own state co
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.analytics.content import REDACTIONS
 from auditlake.feeds import Feed, in_window, landed_units, table_landing, usable, with_feed_fields
 from auditlake.functions import json_fields as J
 from auditlake.functions.times import HOUR, utc
 from auditlake.ingest import state, ticks
 from auditlake.ingest.attachments import attachment_totals
 from auditlake.ingest.loading import load_feeds
+from auditlake.operators.dedupe import EVENT_KEY
 from auditlake.plans.inputs import LANDING_END, LANDING_START
 from auditlake.session import concurrently
 from auditlake.sinks.delivery import FileSender, Sender
 from auditlake.sinks.envelopes import product_name
+from auditlake.sinks.masking import Masking
 from auditlake.sinks.message_table import published_event_id
 from auditlake.sinks.targets import ArchiveSink, HttpSink, MessageSink
 from auditlake.sources.tables import read_table
 from auditlake.storage.event_store import EventStore, Run, Sink
 from auditlake.storage.folders import Folder, new_folder, temporary, write_table
-from auditlake.vocabulary import ACTIVITY, AUDIT, AUDIT_FEEDS, CHATS, LOGS, POLLED_FEEDS
+from auditlake.vocabulary import (
+    ACTIVITY,
+    AUDIT,
+    AUDIT_FEEDS,
+    CHATS,
+    CONTENT_FEEDS,
+    LOGS,
+    POLLED_FEEDS,
+)
 
 TICK_TIME = utc("2026-04-10 23:00")
 RESET_TIME = utc("2026-04-10 06:30")
@@ -100,7 +111,7 @@ def incremental_tick(
     """Run one tick of both audit feeds from the stored state, and return a summary of each.
 
     With a long history in the landing table, `landed_since` keeps a store's first tick to recent
-    pages. Later ticks read only new pages anyway.
+    pages. Later ticks read only new files anyway.
     """
     store, settings = _resumed_store(spark, data_dir, AUDIT_FEEDS, out)
 
@@ -136,7 +147,7 @@ def incremental_chat_sync(
 ) -> DataFrame:
     """Forward the unseen messages of the chats updated since the stored watermark."""
     store, settings = _resumed_store(spark, data_dir, [CHATS], out)
-    return _sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments)
+    return ticks.sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments)
 
 
 def incremental_log_sync(
@@ -149,7 +160,7 @@ def incremental_log_sync(
 ) -> DataFrame:
     """Forward the unseen records of the log files that closed since the stored watermark."""
     store, settings = _resumed_store(spark, data_dir, [LOGS], out)
-    return _sync_logs(store, data_dir, as_of, settings[LOGS].lookback, category)
+    return ticks.sync_logs(store, data_dir, as_of, settings[LOGS].lookback, category)
 
 
 def forward_ticks(
@@ -160,6 +171,7 @@ def forward_ticks(
     feeds: Sequence[str] = POLLED_FEEDS,
     schedule: Sequence[datetime] = FORWARDING_SCHEDULE,
     attachments: bool = False,
+    redact: bool = False,
     send: Sender | None = None,
     out: str | None = None,
 ) -> DataFrame:
@@ -167,11 +179,13 @@ def forward_ticks(
 
     A tick commits only after the sink has accepted all its events. Each sink keeps its own state
     under `out`. Without a `send` of the caller's, http batches become files under `{out}/outbox`.
+    With `redact`, sensitive text in messages is masked before the sink or the state gets them.
     """
     out = out or new_folder(spark, "forwarder")
     target = _sink(spark, sink, out, send)
     store, settings = _resumed_store(spark, data_dir, feeds, f"{out}/state/{sink}", target)
-    syncs = {CHATS: partial(_sync_chats, attachments=attachments), LOGS: _sync_logs}
+    store.prepare = Masking() if redact else None
+    syncs = {CHATS: partial(ticks.sync_chats, attachments=attachments), LOGS: ticks.sync_logs}
 
     def forward(vendor: str) -> list[Run]:
         lookback = settings[vendor].lookback
@@ -192,7 +206,7 @@ def forward_chats_with_attachments(
     out = out or new_folder(spark, "forwarder")
     target = _sink(spark, "messages", out)
     store, settings = _resumed_store(spark, data_dir, [CHATS], f"{out}/state/messages", target)
-    sent = _sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments=True)
+    sent = ticks.sync_chats(store, data_dir, as_of, settings[CHATS].lookback, attachments=True)
     published = read_table(spark, out, "bus_messages").where(F.col("vendor") == CHATS)
     payloads = published.select("vendor", published_event_id(), F.col("data").alias("raw"))
     return attachment_totals(payloads.join(sent, "event_id")).select(
@@ -201,6 +215,20 @@ def forward_chats_with_attachments(
     )
 
 
+def forward_redacted_content(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = TICK_TIME, out: str | None = None
+) -> DataFrame:
+    """Publish unseen chat and log messages with sensitive text masked, and count the hits."""
+    out = out or new_folder(spark, "forwarder")
+    tick = {"feeds": CONTENT_FEEDS, "schedule": [as_of], "redact": True}
+    forward_ticks(spark, data_dir, sink="messages", out=out, **tick)
+    sent = EventStore(spark, f"{out}/state/messages").forwarded()
+    published = read_table(spark, out, "bus_messages").select("*", published_event_id())
+    hits = (F.col("masked")[name].alias(f"{name}_hits") for name in REDACTIONS)
+    payloads = published.withColumnRenamed("data", "payload").join(sent, list(EVENT_KEY))
+    return payloads.select(*EVENT_KEY, "event_time", "payload", *hits)
+
+
 def backfill_feed(
     spark: SparkSession,
     data_dir: str,
@@ -274,23 +302,3 @@ def _sink(spark: SparkSession, name: str, out: str, send: Sender | None = None)
     if name not in sinks:
         raise ValueError(f"unknown sink {name!r}; the sinks are {', '.join(sinks)}")
     return sinks[name]
-
-
-def _sync_chats(
-    store: EventStore, data_dir: str, as_of: datetime, lookback: timedelta, attachments: bool
-) -> DataFrame:
-    read = partial(read_table, store.spark, data_dir)
-    tables = read("api_pages"), read("chat_transcripts")
-    files = read("chat_files") if attachments else None
-    return ticks.sync_chats(store, *tables, as_of, lookback, files)
-
-
-def _sync_logs(
-    store: EventStore,
-    data_dir: str,
-    as_of: datetime,
-    lookback: timedelta,
-    category: str | None = None,
-) -> DataFrame:
-    tables = (read_table(store.spark, data_dir, name) for name in ("api_pages", "log_lines"))
-    return ticks.sync_logs(store, *tables, as_of, lookback, category)

@@ -6,6 +6,7 @@ checkpoints, handle what has landed and stop, as they would under a scheduler. W
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from auditlake.functions.times import HOUR, bin_start
 from auditlake.operators.dedupe import union_feeds
 from auditlake.sources.agent_records import agent_records
 from auditlake.sources.messages import message_copies
-from auditlake.sources.otlp import LOGS_ENDPOINT, METRICS_ENDPOINT
+from auditlake.sources.otlp import LOGS_ENDPOINT, METRICS_ENDPOINT, SCALAR_KINDS
 from auditlake.storage.event_store import EventStore
 from auditlake.storage.folders import new_folder
 from auditlake.streaming import alerts
 from auditlake.streaming.dedupe import Deduplicator
 from auditlake.streaming.ingest import start_ingest
+from auditlake.streaming.lateness import BoundedDeduplicator
 from auditlake.streaming.replay import replay
 from auditlake.streaming.runtime import ParquetSink, await_all, read_landing
 from auditlake.streaming.telemetry import TelemetryCollector
@@ -50,9 +52,10 @@ def stream_collect_telemetry(
     collector = TelemetryCollector(read_landing(spark, f"{out}/landing", "otlp_exports"), out)
     for _ in replay(spark, data_dir, ["otlp_exports"], f"{out}/landing", slices):
         await_all(collector.start())
-    tables = {LOGS_ENDPOINT: collector.logs, METRICS_ENDPOINT: collector.metrics}
+    scalars = collector.metrics.read().where(F.col("kind").isin(*SCALAR_KINDS))
+    tables = {LOGS_ENDPOINT: collector.logs.read(), METRICS_ENDPOINT: scalars}
     rows = (
-        table.read().select(F.lit(endpoint).alias("endpoint"), "event_time", "removed")
+        table.select(F.lit(endpoint).alias("endpoint"), "event_time", "removed")
         for endpoint, table in tables.items()
     )
     hours = union_feeds(*rows).groupBy("endpoint", bin_start("event_time", HOUR).alias("hour"))
@@ -73,6 +76,26 @@ def stream_dedupe(
     )
 
 
+def screen_late_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lateness_seconds: int = 300,
+    slices: int = SLICES,
+    out: str | None = None,
+) -> DataFrame:
+    """Deduplicate the message stream with a bounded memory, and return what that sets aside."""
+    out = out or new_folder(spark, "stream")
+    messages = read_landing(spark, f"{out}/landing", "bus_messages")
+    dedupe = BoundedDeduplicator(messages, out, timedelta(seconds=lateness_seconds))
+    for _ in replay(spark, data_dir, ["bus_messages"], f"{out}/landing", slices):
+        await_all([dedupe.start()])
+    return dedupe.set_aside.read().selectExpr(
+        *("sequence AS message_id", "vendor", "ingest_time AS publish_time"),
+        *("event_id", "event_time", "cutoff", "reason"),
+    )
+
+
 def stream_api_heartbeat(
     spark: SparkSession, data_dir: str, *, slices: int = SLICES, out: str | None = None
 ) -> DataFrame:

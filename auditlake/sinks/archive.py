@@ -16,6 +16,7 @@ from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copi
 from auditlake.operators.joins import narrowed
 from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
 from auditlake.storage.folders import Folder, clustered, temporary
+from auditlake.storage.horizon import Horizon
 
 # Gzip cannot be split, so bounded files are what lets the archive be read in parallel.
 EVENTS_PER_FILE = 1000
@@ -27,28 +28,35 @@ def archive_events(
     vendor: str,
     indexed: Sequence[str] = (),
     events_per_file: int = EVENTS_PER_FILE,
+    trust_index: bool = True,
 ) -> None:
-    """Archive the first copy of each event of a feed that the archive lacks.
+    """Archive the first copy of each event of a feed that the archive lacks, unless it has expired.
 
     `indexed` names further columns to keep in the index. The index is written last; lines that
     an interrupted call left without an entry are found in their hours and not written again.
+    Without `trust_index`, an event that has an entry but has lost its line is written as well.
     """
     spark = copies.sparkSession
     index = Folder(spark, f"{root}/_index/{vendor}")
     folder = Folder(spark, f"{root}/vendor={vendor}")
     line = on_one_line("raw").alias("line")
     events = first_copies(copies.select(*EVENT_KEY, "event_time", *ARRIVAL, *indexed, line))
-    if index.exists():
+
+    def unindexed(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if not index.exists():
+            return rows
         archived = spark.read.schema("vendor string, event_id string").parquet(index.path)
-        events = drop_seen(events, narrowed(archived, copies, EVENT_KEY))
+        return drop_seen(rows, narrowed(archived, stored, EVENT_KEY))
 
+    events = unindexed(events, copies) if trust_index else events
     with temporary(events.withColumn("digest", _digest("line"))) as chosen:
-        unwritten = chosen
+        unwritten = Horizon.of(Folder(spark, root)).unexpired(chosen)
         if folder.exists() and (span := arrival_span(chosen)):
             present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
-            unwritten = chosen.join(present.toDF("digest"), "digest", "left_anti")
+            unwritten = unwritten.join(present.toDF("digest"), "digest", "left_anti")
         _write_lines(unwritten, folder, events_per_file)
-        write_index(chosen.select(*EVENT_KEY, "event_time", *indexed, "digest"), index)
+        entries = chosen if trust_index else unindexed(chosen, chosen)
+        write_index(entries.select(*EVENT_KEY, "event_time", *indexed, "digest"), index)
 
 
 def arrival_span(rows: DataFrame) -> list[datetime]:

@@ -19,17 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from auditlake.functions.json_text import array_of
-from auditlake.functions.times import HOUR, bin_start
 from auditlake.operators.joins import lookup
-from auditlake.sinks.envelopes import MAX_BATCH_BYTES, envelope_json
-from auditlake.storage.folders import materialize, temporary, write_table
+from auditlake.sinks.envelopes import MAX_BATCH_BYTES
+from auditlake.storage.folders import materialize, write_table
 
 MAX_ATTEMPTS = 5
 
 # Takes a batch's name and its JSON array, and raises if the batch was not accepted.
 Sender = Callable[[str, bytes], None]
 
-_BATCH = ("vendor", "batch_hour")
+BATCH = ("vendor", "batch_hour", "first_offered")
+
 _SETBACKS = "failures bigint, last_error string"
 
 
@@ -116,58 +116,45 @@ def deliver(
     return write_table(sent, receipts_path)
 
 
-def deliver_or_park(
-    events: DataFrame,
+def offer_batches(
+    outbox: DataFrame,
     receiver: Receiver,
-    root: str,
     max_attempts: int = MAX_ATTEMPTS,
     part_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Deliver each feed's events by hour of arrival, and park the batches that keep failing.
+    """Deliver a stored table of each `BATCH` with its `attempts` so far, one `envelope` a row.
 
     A batch is offered, sent in parts of about `part_bytes` from many tasks, and committed. Whatever
-    step fails is tried again, which counts as one more attempt of the batch. When they are used up
-    the batch is aborted, and its envelopes go to `{root}/dead_letters` with the last error. Other
-    batches carry on. Returns `{root}/receipts`, with the `attempts` and `outcome` of each batch.
+    step fails is tried again, which counts as one more attempt of the batch. When `max_attempts`
+    are used up the batch is aborted, and the others carry on. Gives each batch's `event_count`, all
+    its `attempts`, whether it was `accepted` and its `last_error`. Computing that result is what
+    commits the batches, so write it, once.
     """
-    envelopes = events.select(
-        "vendor",
-        bin_start("ingest_time", HOUR).alias("batch_hour"),
-        "event_id",
-        envelope_json().alias("envelope"),
-    )
     courier = _Courier(receiver, max_attempts)
-    is_parked = F.col("failures") >= max_attempts
-    with temporary(envelopes.withColumn("bytes", F.octet_length("envelope"))) as outbox:
-        sizes = outbox.groupBy(*_BATCH).agg(
-            F.count("*").alias("event_count"), F.ceil(F.sum("bytes") / part_bytes).alias("parts")
-        )
-        offered = materialize(
-            _with_calls(_spread(sizes), courier.offer, [*_BATCH, "event_count"], _SETBACKS)
-        )
-        parts = _parts(lookup(outbox, offered.where(~is_parked), _BATCH))
-        sent = _with_calls(parts, courier.send, ["name", "body", "failures"], _SETBACKS)
-        progress = (
-            offered.unionByName(materialize(sent), allowMissingColumns=True)
-            .groupBy(*_BATCH)
-            .agg(
-                *(F.max(name).alias(name) for name in ("event_count", "parts", "failures")),
-                F.max(F.struct("failures", "last_error"))["last_error"].alias("last_error"),
-                F.sort_array(F.collect_list("name")).alias("names"),
-            )
-        )
-        settled = _with_calls(
-            _spread(progress), courier.settle, ["names", "failures", "last_error"], _SETBACKS
+    is_refused = F.col("failures") >= max_attempts
+    sizes = outbox.groupBy(*BATCH, "attempts").agg(
+        F.count("*").alias("event_count"),
+        F.ceil(F.sum(F.octet_length("envelope")) / part_bytes).alias("parts"),
+    )
+    offer = ["vendor", "batch_hour", "event_count", "attempts"]
+    offered = materialize(_with_calls(_spread(sizes), courier.offer, offer, _SETBACKS))
+    parts = _parts(lookup(outbox.drop("attempts"), offered.where(~is_refused), BATCH))
+    sent = _with_calls(parts, courier.send, ["name", "body", "failures"], _SETBACKS)
+    progress = (
+        offered.unionByName(materialize(sent), allowMissingColumns=True)
+        .groupBy(*BATCH)
+        .agg(
+            *(F.max(name).alias(name) for name in ("event_count", "attempts", "failures")),
+            F.max(F.struct("failures", "last_error"))["last_error"].alias("last_error"),
+            F.sort_array(F.collect_list("name")).alias("names"),
         )
-        summary = {
-            "attempts": F.least(F.col("failures") + 1, F.lit(max_attempts)),
-            "outcome": F.when(is_parked, "dead_letter").otherwise("delivered"),
-        }
-        receipts = write_table(settled.withColumns(summary), f"{root}/receipts")
-        parked = lookup(outbox, receipts.where(is_parked), _BATCH)
-        letters = parked.select(*_BATCH, "event_id", "envelope", "last_error")
-        write_table(letters, f"{root}/dead_letters")
-    return receipts
+    )
+    settled = _with_calls(
+        _spread(progress), courier.settle, ["names", "failures", "last_error"], _SETBACKS
+    )
+    attempts = F.col("attempts") + F.least(F.col("failures") + 1, F.lit(max_attempts))
+    outcome = attempts.alias("attempts"), (~is_refused).alias("accepted"), "last_error"
+    return settled.select(*BATCH, "event_count", *outcome)
 
 
 @dataclass(frozen=True)
@@ -177,8 +164,8 @@ class _Courier:
     receiver: Receiver
     max_attempts: int
 
-    def offer(self, vendor: str, batch_hour: datetime, event_count: int) -> tuple[int, str | None]:
-        return self._persist(lambda n: self.receiver.offer(vendor, batch_hour, event_count, n))
+    def offer(self, vendor: str, hour: datetime, size: int, earlier: int) -> tuple[int, str | None]:
+        return self._persist(lambda n: self.receiver.offer(vendor, hour, size, earlier + n))
 
     def send(self, name: str, text: str, failures: int) -> tuple[int, str | None]:
         body = _gzipped(text)
@@ -209,7 +196,7 @@ def _parts(routed: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("event_id"), F.col("parts"))
     name = F.format_string("%s/%s-%06d", "vendor", F.date_format("batch_hour", "yyyyMMddHH"), part)
     body = array_of(F.sort_array(F.collect_list("envelope"))).alias("body")
-    return _named_by_content(routed.groupBy(*_BATCH, "failures", name.alias("name")).agg(body))
+    return _named_by_content(routed.groupBy(*BATCH, "failures", name.alias("name")).agg(body))
 
 
 def _named_by_content(batches: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def envelope_json(product: str = "audit_log") -> Column:
     return F.concat(F.rtrim(header, F.lit("}")), F.lit(',"event":'), "raw", F.lit("}"))
 
 
+def enclosed_payload(envelope: str = "envelope") -> Column:
+    """The very text that `envelope_json` spliced in. Quotes in the header's values are escaped."""
+    start = F.instr(envelope, ',"event":') + len(',"event":')
+    return F.substr(envelope, start, F.length(envelope) - start)
+
+
 def order_for_delivery(events: DataFrame) -> DataFrame:
     """Add `position`, which numbers each feed's events from 1, oldest first."""
     return with_position(events, ["vendor"], ["event_time", "event_id"])

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.storage.folders import Folder
+from auditlake.storage.horizon import Horizon
 from auditlake.storage.tables import append_missing
 
 
@@ -25,9 +27,11 @@ def append_messages(
 ) -> DataFrame:
     """Add a feed's new messages to a table stored by feed and day, and return all of the feed's.
 
-    Each feed writes into its own folder only, so several can append at the same time.
+    Each feed writes into its own folder only, so several can append at the same time. Days behind
+    the table's horizon are neither written nor returned.
     """
-    rows = messages.select(
+    horizon = Horizon.of(Folder(messages.sparkSession, path))
+    rows = horizon.unexpired(messages, "publish_time").select(
         "message_id",
         F.concat_ws("-", "vendor", F.lit(subscription)).alias("subscription_name"),
         "publish_time",
@@ -36,7 +40,7 @@ def append_messages(
         F.to_date("publish_time").alias("publish_date"),
     )
     stored = append_missing(rows, f"{path}/vendor={vendor}", ["message_id"], "publish_date")
-    return stored.withColumn("vendor", F.lit(vendor))
+    return horizon.unexpired(stored.withColumn("vendor", F.lit(vendor)), "publish_time")
 
 
 def routing_columns(table: DataFrame, names: list[str]) -> DataFrame:

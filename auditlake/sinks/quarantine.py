@@ -4,17 +4,23 @@ Reasons: `malformed` (missing or not strict JSON), `not_object`, `failed_request
 `bad_time` and `unknown_feed`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.feeds import normalize
 from auditlake.operators.dedupe import first_rows, union_feeds
+from auditlake.operators.joins import narrowed
 from auditlake.sources.log_files import bad_lines
 from auditlake.sources.pages import page_units, unreadable_pages
-from auditlake.storage.tables import append_missing
+from auditlake.storage.horizon import Horizon
+from auditlake.storage.tables import BatchTable
 from auditlake.vocabulary import AUDIT_FEEDS
 
 _ORIGIN = ("source", "source_id", "position", "vendor")
+_SCHEMA = (
+    "source string, source_id string, position bigint, vendor string, reason string, raw string,"
+    " ingest_time timestamp"
+)
 
 
 def rejected(units: DataFrame) -> DataFrame:
@@ -23,8 +29,21 @@ def rejected(units: DataFrame) -> DataFrame:
 
 
 def quarantine(units: DataFrame, path: str) -> DataFrame:
-    """Add the rejected units to the table at `path`, each once, and return the table."""
-    return append_missing(first_rows(rejected(units), _ORIGIN, ["ingest_time"]), path, _ORIGIN)
+    """Add the rejected units to the table at `path`, each once, and return the table.
+
+    Units that arrived before the table's horizon have expired, and are not taken in again.
+    """
+    table = quarantine_table(units.sparkSession, path)
+    new = Horizon.of(table.folder).unexpired(first_rows(rejected(units), _ORIGIN, ["ingest_time"]))
+    if table.last_batch() >= 0:
+        present = narrowed(table.read().select(*_ORIGIN), new, _ORIGIN)
+        new = new.join(present, list(_ORIGIN), "left_anti")
+    table.append(new)
+    return table.read().drop("batch")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, _SCHEMA)
 
 
 def validate_landing(pages: DataFrame, lines: DataFrame) -> DataFrame:

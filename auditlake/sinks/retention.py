@@ -1,12 +1,14 @@
-"""Retention on the lasting stores that forwarding writes: archive, message table and event store.
+"""Retention on every lasting store that holds payloads.
 
-The library deletes nothing that a caller names. Expiry ends with the paths that hold the expired
-payloads and nothing else, for the stores' owner or a bucket's lifecycle job to remove.
+Expiry first changes what readers see: from then on no reader of the library returns an expired
+payload, and no load takes one in again. Files that mix expired rows with others are written anew.
+The library deletes nothing that a caller names, so expiry ends with the paths that nothing reads
+any more, for the stores' owner or a bucket's lifecycle job to remove.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,86 +16,156 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import HOUR, utc
-from auditlake.ingest.state import feed_settings
 from auditlake.operators.dedupe import union_feeds
 from auditlake.session import concurrently
-from auditlake.sinks.governance import with_expiry
-from auditlake.sources.archive import archive_folders, archive_hour, archive_lines
+from auditlake.sinks.dead_letters import MAX_PARKING
+from auditlake.sinks.governance import DEFAULT_RETENTION_DAYS, with_expiry
+from auditlake.sources.archive import archive_hour, archive_lines, expired_folders
 from auditlake.storage.event_store import EventStore
+from auditlake.storage.event_table import open_table, tables_under
 from auditlake.storage.folders import Folder
+from auditlake.storage.horizon import Horizon, later
+from auditlake.storage.tables import BatchTable
+
+
+def horizon_at(policy: DataFrame, as_of: datetime) -> Horizon:
+    """Where the `retention_days` of each feed in `policy`, one row a feed, put its horizon.
+
+    A feed that the policy lacks is kept for a year, and a period of 0 or less keeps everything.
+    """
+    as_of = utc(as_of)
+
+    def cut(days: int) -> datetime | None:
+        return as_of - timedelta(days) if 0 < days < as_of.toordinal() - 1 else None
+
+    periods = policy.select("vendor", "retention_days").collect()
+    return Horizon({vendor: cut(days) for vendor, days in periods}, cut(DEFAULT_RETENTION_DAYS))
 
 
 @dataclass(frozen=True)
 class LastingStores:
-    """Where each store lies; one that is not in use is left out. Every call reopens them."""
+    """Where each store lies; one that is not in use is left out. Every call reopens them.
+
+    `events` is an event store or a sink's state, with its quarantines and waiting content.
+    `standard` is the folder into which messages were flattened, and `dead_letters` that of a
+    delivery. `tables` are further quarantines, or tables of streams. The first three stores expire
+    by whole days of arrival, and the others row by row.
+    """
 
     spark: SparkSession
     archive: str | None = None
     messages: str | None = None
     events: str | None = None
+    standard: str | None = None
+    dead_letters: str | None = None
+    tables: Sequence[str] = ()
 
     def __post_init__(self):
-        if not (self.archive or self.messages or self.events):
+        if not any(value for name, value in vars(self).items() if name != "spark"):
             raise ValueError("name at least one store")
 
     def days(self, before: datetime | None = None) -> DataFrame:
         """The `rows` of each `store`, `vendor` and `ingest_date`, or of those before a midnight."""
-        arrivals = {}
+        arrival = "vendor", F.to_date("ingest_time")
+        arrivals = [(_name_of(table), table.read().select(*arrival)) for table in self._tables()]
         if self.archive:
             lines = archive_lines(self.spark, self.archive, end=before and before - HOUR)
-            arrivals["archive"] = lines.select("vendor", F.to_date(archive_hour()))
+            arrivals.append(("archive", lines.select("vendor", F.to_date(archive_hour()))))
         if self.messages:
             reader = self.spark.read.schema("message_id string, vendor string, publish_date date")
-            arrivals["messages"] = reader.parquet(self.messages).select("vendor", "publish_date")
+            horizon = Horizon.of(Folder(self.spark, self.messages))
+            current = horizon.unexpired(reader.parquet(self.messages), "publish_date")
+            arrivals.append(("messages", current.select("vendor", "publish_date")))
         if self.events:
             stored = EventStore(self.spark, self.events).forwarded()
-            arrivals["events"] = stored.select("vendor", F.to_date("ingest_time"))
+            arrivals.append(("events", stored.select(*arrival)))
         day = ("store", "vendor", "ingest_date")
-        named = (own.select(F.lit(name), "*").toDF(*day) for name, own in arrivals.items())
-        rows = union_feeds(*named)
+        rows = union_feeds(*(own.select(F.lit(name), "*").toDF(*day) for name, own in arrivals))
         rows = rows.where(F.col("ingest_date") < before.date()) if before else rows
         return rows.groupBy(*day).agg(F.count("*").alias("rows"))
 
     def expired_days(self, policy: DataFrame, as_of: datetime) -> DataFrame:
         """The `days` that are past their feed's retention. Nothing is changed."""
-        latest = max(self._cuts(policy, as_of).values(), default=datetime.fromtimestamp(0, UTC))
+        horizon = horizon_at(policy, as_of).in_whole_days()
+        latest = later(*horizon.cuts.values(), horizon.others, datetime.fromtimestamp(0, UTC))
         return with_expiry(self.days(latest), policy, as_of).where("expired").drop("expired")
 
     def expire(self, policy: DataFrame, as_of: datetime) -> list[str]:
-        """Drop expired events from the event store, and list the paths to remove in all stores.
+        """Expire all stores, and list the paths to remove. No other file has an expired payload.
 
-        Ledgers and the archive's index stay, so a later copy never brings an expired event back.
+        Ledgers, watermarks and indexes stay, so a later copy never brings an expired event back.
+        Dead letters go after two weeks at the latest. A repeat writes nothing.
         """
-        cuts = self._cuts(policy, as_of).items()
-        found = concurrently(self.spark, *(partial(self._expire_feed, *cut) for cut in cuts))
-        return [path for of_feed in found for path in of_feed]
-
-    def _expire_feed(self, vendor: str, cut: datetime) -> list[str]:
-        paths = []
-        if self.archive:
-            paths += archive_folders(self.spark, self.archive, [vendor], end=cut - HOUR)
-        if self.messages and (feed := _feed_folders(self.spark, self.messages).get(vendor)):
-            old = (day for day in feed.children() if day < f"publish_date={cut.date()}")
-            paths += (f"{feed.path}/{day}" for day in old)
-        if self.events and vendor in (store := EventStore(self.spark, self.events)).vendors():
-            store.expire(vendor, cut)
-            paths += store.obsolete_paths(vendor)
+        horizon, steps = horizon_at(policy, as_of), []
+        by_days: dict[Callable, str | None] = {
+            _expire_archive: self.archive,
+            _expire_messages: self.messages,
+            _expire_events: self.events,
+        }
+        for step, path in by_days.items():
+            if path:
+                steps.append(partial(step, Folder(self.spark, path), horizon.in_whole_days()))
+        for table in self._tables():
+            limit = utc(as_of) - MAX_PARKING if _name_of(table) == "dead_letters" else None
+            steps.append(partial(_expire_table, table, horizon.latest(Horizon(others=limit))))
+        return [path for of_store in concurrently(self.spark, *steps) for path in of_store]
+
+    def _tables(self) -> list[BatchTable]:
+        inside = [
+            (self.events, "quarantine/*"),
+            (self.standard, "{standard_events,quarantine}"),
+            (self.dead_letters, "dead_letters"),
+        ]
+        found = [open_table(self.spark, path) for path in self.tables]
+        for root, pattern in inside:
+            if root and not Folder(self.spark, root).exists():
+                raise FileNotFoundError(f"there is no store at {root}")
+            found += tables_under(Folder(self.spark, root), pattern) if root else []
+        return found
+
+
+def _expire_archive(root: Folder, horizon: Horizon) -> list[str]:
+    horizon.publish(root)
+    return expired_folders(root.spark, root.path)
+
+
+def _expire_messages(root: Folder, horizon: Horizon) -> list[str]:
+    horizon.publish(root)
+    in_force = Horizon.of(root)
+    return [
+        f"{root.path}/{feed}/{day}"
+        for feed in root.children()
+        if (cut := in_force.cut(unquote(feed.removeprefix("vendor="))))
+        for day in (root / feed).children()
+        if day < f"publish_date={cut.date()}" and day.startswith("publish_date=")
+    ]
+
+
+def _expire_events(root: Folder, horizon: Horizon) -> list[str]:
+    store = EventStore(root.spark, root.path)
+
+    def expire(vendor: str) -> list[str]:
+        if not (cut := horizon.cut(vendor)):
+            return []
+        store.expire(vendor, cut)
+        paths = store.obsolete_paths(vendor)
+        for waiting in tables_under(root, f"listings/{vendor}/waiting"):
+            # A log line has no time of arrival until its file is listed.
+            if "fetched_at" in waiting.schema.names:
+                waiting.purge(F.col("fetched_at") < cut)
+            paths += waiting.obsolete_folders(needed_from=waiting.last_batch() + 1)
         return paths
 
-    def _cuts(self, policy: DataFrame, as_of: datetime) -> dict[str, datetime]:
-        """For each stored feed that has a limit, the midnight from which on its arrivals stay."""
-        today = utc(as_of).toordinal()
-        return {
-            vendor: datetime.fromordinal(today - settings.retention_days).replace(tzinfo=UTC)
-            for vendor, settings in feed_settings(policy, self._vendors()).items()
-            if 0 < settings.retention_days < today - 1
-        }
+    found = concurrently(root.spark, *(partial(expire, vendor) for vendor in store.vendors()))
+    return [path for of_feed in found for path in of_feed]
+
 
-    def _vendors(self) -> Iterable[str]:
-        roots = filter(None, (self.archive, self.messages, self.events and f"{self.events}/events"))
-        return {vendor for root in roots for vendor in _feed_folders(self.spark, root)}
+def _expire_table(table: BatchTable, horizon: Horizon) -> list[str]:
+    horizon.publish(table.folder)
+    table.purge(Horizon.of(table.folder).has_passed())
+    return table.obsolete_folders()
 
 
-def _feed_folders(spark: SparkSession, root: str) -> dict[str, Folder]:
-    folder = Folder(spark, root)
-    return {unquote(name.removeprefix("vendor=")): folder / name for name in folder.children()}
+def _name_of(table: BatchTable) -> str:
+    parent, name = table.folder.path.split("/")[-2:]
+    return parent if parent == "quarantine" else name

@@ -40,7 +40,7 @@ class MessageSink:
     declared: tuple[Feed, ...] = ()
 
     def __call__(self, run: Run, events: DataFrame) -> None:
-        routed = with_feed_fields(events, [_feed_of(run, self.declared)], ["attributes"])
+        routed = with_feed_fields(events, [feed_of(run, self.declared)], ["attributes"])
         append_messages(to_messages(_sent_by(run, routed)), self.path, run.vendor)
 
 
@@ -52,7 +52,7 @@ class HttpSink:
     declared: tuple[Feed, ...] = ()
 
     def __call__(self, run: Run, events: DataFrame) -> None:
-        outgoing = with_feed_fields(events, [_feed_of(run, self.declared)], ENVELOPE_FIELDS)
+        outgoing = with_feed_fields(events, [feed_of(run, self.declared)], ENVELOPE_FIELDS)
         name = F.concat(F.lit(f"{run.run_time:%Y%m%dT%H%M%S}/"), "name")
         with OwnFolder(events.sparkSession, "receipts") as receipts:
             deliver(pack_batches(outgoing).withColumn("name", name), self.send, receipts.path)
@@ -62,5 +62,5 @@ def _sent_by(run: Run, events: DataFrame) -> DataFrame:
     return events.withColumn("ingest_time", F.lit(run.run_time))
 
 
-def _feed_of(run: Run, declared: tuple[Feed, ...]) -> Feed:
+def feed_of(run: Run, declared: tuple[Feed, ...]) -> Feed:
     return (FEEDS | {feed.key: feed for feed in declared})[run.vendor]

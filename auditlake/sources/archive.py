@@ -1,7 +1,7 @@
 """Read an archive of gzip JSON lines that lie in folders by feed and hour.
 
 Both `{feed}/audit/2026/04/10/07/` and `vendor={feed}/year=2026/month=4/day=10/hour=7/` are
-understood, also side by side.
+understood, also side by side. Hours behind the archive's `Horizon` have expired and are not read.
 """
 
 from collections.abc import Collection, Iterator
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import json_fields as J
 from auditlake.functions.json_text import member_value, members, wrap
-from auditlake.functions.times import utc
+from auditlake.functions.times import HOUR, utc
 from auditlake.session import configure
 from auditlake.storage.folders import Folder
+from auditlake.storage.horizon import Horizon, later
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 
@@ -51,14 +52,26 @@ def archive_folders(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> list[str]:
-    """Folders that together hold just the hours of `vendors` from `start` to `end`."""
+    """Folders that together hold just the unexpired hours of `vendors` from `start` to `end`."""
     archive = Folder(spark, root)
-    first, last = (utc(time).timetuple()[:4] if time else () for time in (start, end))
+    horizon = Horizon.of(archive)
+    return [
+        path
+        for vendor, folder in _feed_folders(archive)
+        if vendors is None or vendor in vendors
+        for path in _hours_between(folder, later(start and utc(start), horizon.cut(vendor)), end)
+    ]
+
+
+def expired_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders behind the archive's horizon, which no reader opens any more."""
+    archive = Folder(spark, root)
+    horizon = Horizon.of(archive)
     return [
         path
-        for name in archive.children()
-        if vendors is None or name.removeprefix("vendor=") in vendors
-        for path in _folders_between(archive / name, first, last)
+        for vendor, folder in _feed_folders(archive)
+        if (cut := horizon.cut(vendor))
+        for path in _hours_between(folder, None, cut - HOUR)
     ]
 
 
@@ -88,6 +101,15 @@ def archive_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def _feed_folders(archive: Folder) -> Iterator[tuple[str, Folder]]:
+    return ((name.removeprefix("vendor="), archive / name) for name in archive.children())
+
+
+def _hours_between(feed: Folder, start: datetime | None, end: datetime | None) -> Iterator[str]:
+    first, last = (utc(time).timetuple()[:4] if time else () for time in (start, end))
+    return _folders_between(feed, first, last)
+
+
 def _folders_between(
     folder: Folder, first: tuple[int, ...], last: tuple[int, ...]
 ) -> Iterator[str]:

@@ -35,10 +35,22 @@ def updated_between(listed: DataFrame, start: datetime, end: datetime) -> DataFr
     return listed.where(in_window).select("chat_id").distinct()
 
 
-def latest_transcripts(transcripts: DataFrame, chats: DataFrame) -> DataFrame:
-    """The last good transcript of each of `chats`: status 200, with a JSON object as body."""
-    good = _checked(transcripts, chats).where(F.col("reason").isNull()).drop("reason")
-    return first_rows(good, ["chat_id"], [F.desc("fetched_at"), F.desc("fetch_id")])
+def latest_fetches(transcripts: DataFrame, chats: DataFrame) -> DataFrame:
+    """For each of `chats`, its last good transcript: status 200, with a JSON object as body.
+
+    A chat that has only others gets the last of those, with a `reason` and without its body.
+    """
+    is_good = F.col("reason").isNull()
+    fetches = checked_transcripts(transcripts, chats)
+    fetches = fetches.withColumn("body", F.when(is_good, F.col("body")))
+    return first_rows(fetches, ["chat_id"], [~is_good, F.desc("fetched_at"), F.desc("fetch_id")])
+
+
+def unresolved_chats(chats: DataFrame, fetches: DataFrame) -> DataFrame:
+    """As `skipped_chats`, given the `latest_fetches` of `chats`."""
+    status = F.when(F.col("reason").isNull(), "resolved").otherwise("failed").alias("status")
+    known = chats.join(fetches.select("chat_id", status), "chat_id", "left")
+    return known.select("chat_id", "status").fillna("missing").where("status <> 'resolved'")
 
 
 def message_units(transcripts: DataFrame, chats: DataFrame | None = None) -> DataFrame:
@@ -51,7 +63,7 @@ def message_units(transcripts: DataFrame, chats: DataFrame | None = None) -> Dat
     header = F.when(good, object_of(members_except("body", "chat_messages")))
     parts = F.when(good, array_elements("body", "chat_messages")).otherwise(F.array("body"))
     messages = (
-        _checked(transcripts, chats)
+        checked_transcripts(transcripts, chats)
         .withColumn("chat", header)
         .select("*", F.posexplode(parts).alias("index", "message"))
     )
@@ -97,7 +109,8 @@ def skipped_chats(chats: DataFrame, transcripts: DataFrame) -> DataFrame:
     return resolved.where(F.col("status") != "resolved").select("chat_id", "status")
 
 
-def _checked(transcripts: DataFrame, chats: DataFrame | None) -> DataFrame:
+def checked_transcripts(transcripts: DataFrame, chats: DataFrame | None = None) -> DataFrame:
+    """The transcripts, of all or some `chats`, with the `reason` why one is not good."""
     if chats is not None:
         transcripts = lookup(transcripts, chats, ["chat_id"], "left_semi")
     return J.with_fields(transcripts, "body", {"reason": _TRANSCRIPT_PROBLEM})

@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.session import configure
+from auditlake.storage.file_log import InputFile, new_files, paths_of, present_files
 from auditlake.storage.folders import Folder, estimated_bytes
+from auditlake.storage.horizon import Horizon
 
 _ENTRIES = "array<struct<key:string,value:string>>"
 
@@ -60,20 +62,45 @@ def read_table(
     folder: str,
     name: str,
     schema: str | None = None,
-    files: Collection[str] | None = None,
+    files: Collection[InputFile] | None = None,
 ) -> DataFrame:
     """Read an input table, or some `files` of it; `schema` declares one that is not in `SCHEMAS`.
 
-    A table of payloads with too few splits to occupy the cores is spread over them before it is
-    parsed. Larger tables are read as they lie.
+    Messages that have expired are left out. A table of payloads with too few splits to occupy the
+    cores is spread over them before it is parsed. Larger tables are read as they lie.
     """
-    reader = configure(spark).read.schema(schema or SCHEMAS[name])
-    whole = f"{folder}/{name}.parquet"
-    if files and Folder(spark, whole).is_directory():
-        reader = reader.option("basePath", whole)
-    table = reader.parquet(*([whole] if files is None else files))
+    table = scan_table(spark, folder, name, schema, files)
     row_id = table.columns if schema else _JSON_TABLES.get(name)
+    if name == "bus_messages":
+        table = Horizon.of(table_folder(spark, folder, name)).unexpired(table, "publish_time")
     cores = spark.sparkContext.defaultParallelism
     if row_id and estimated_bytes(table) < cores * _BYTES_PER_CORE:
         return table.repartition(cores, *row_id)
     return table
+
+
+def scan_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: str | None = None,
+    files: Collection[InputFile] | None = None,
+) -> DataFrame:
+    """The bare scan behind `read_table`, whose rows still know their file."""
+    reader = configure(spark).read.schema(schema or SCHEMAS[name])
+    if files is None:
+        return reader.parquet(f"{folder}/{name}.parquet")
+    if files and (whole := table_folder(spark, folder, name)).is_directory():
+        reader = reader.option("basePath", whole.path)
+    return reader.parquet(*paths_of(files))
+
+
+def unread_files(
+    spark: SparkSession, folder: str, name: str, read: DataFrame | None
+) -> list[InputFile]:
+    """The files of an input table that are not in the log `read`."""
+    return new_files(present_files(spark, f"{folder}/{name}.parquet"), read)
+
+
+def table_folder(spark: SparkSession, folder: str, name: str) -> Folder:
+    return Folder(spark, f"{folder}/{name}.parquet")

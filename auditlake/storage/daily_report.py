@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.storage.event_table import EventTable
+from auditlake.storage.folders import temporary
 from auditlake.storage.tables import BatchTable
 
 
@@ -26,10 +28,11 @@ def refresh_daily_report(
         return report(rows).withColumn("report_date", F.to_date(time))
 
     events = events.withColumn("report_date", F.to_date("event_time"))
-    counted = BatchTable(spark, f"{root}/events", events.schema, by_date)
+    counted = EventTable(spark, f"{root}/events", events.schema, by_date)
     stored = BatchTable(spark, f"{root}/report", dated_report(events).schema, by_date)
 
-    counted.merge_first_copies(events)
+    with temporary(events) as incoming:
+        counted.merge(incoming)
     for batch in range(stored.last_batch() + 1, counted.last_batch() + 1):
         stale = counted.changed_after(batch - 1)
         stored.append(dated_report(counted.read(stale)), batch, replacing=stale)

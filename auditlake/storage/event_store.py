@@ -2,7 +2,8 @@
 
     {root}/events/vendor={feed}/run={n}/event_date={date}/   the events that a run wrote
     {root}/events/vendor={feed}/run={n}/_state/run.json      its summary and the state it left
-    {root}/events/vendor={feed}/run={n}/_state/ledger/       the ids that it forwarded
+    {root}/events/vendor={feed}/run={n}/_state/ledger/       the ids that it forwarded, indexed
+    {root}/events/vendor={feed}/run={n}/_state/consumed/     the landing files that it parsed
     {root}/events/vendor={feed}/run={n}/_state/backlog/      parsed input that later ticks need
     {root}/events/vendor={feed}/run={n}/_state/kept.json     the earlier files that it left current
     {root}/quarantine/{feed}/                                input that could not be used
@@ -17,10 +18,11 @@ owner what may go. Until it is gone, a plain Parquet reader of the folder still
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +30,30 @@ from pyspark.sql import functions as F
 from auditlake.functions.times import from_micros, utc
 from auditlake.operators.dedupe import ARRIVAL, first_copies
 from auditlake.session import concurrently, configure
+from auditlake.storage.file_log import InputFile, log_files, logged_files
 from auditlake.storage.folders import Folder, clustered
+from auditlake.storage.id_files import IdFiles
+from auditlake.storage.tables import distinct_values
 
 _IDS = "event_id string, event_time timestamp, ingest_time timestamp, sequence string"
-_EVENTS = f"{_IDS}, raw string"
+_EVENTS = f"{_IDS}, raw string, masked map<string, bigint>"
+_LEDGER_FILES = IdFiles(_IDS, ("event_id",))
 _RUN = (
     "vendor string, run bigint, kind string, status string, run_time timestamp, first_run boolean,"
     " forwarded bigint, skipped_duplicate bigint, oldest_event timestamp, newest_event timestamp,"
-    " watermark timestamp, error string"
+    " window_start timestamp, watermark timestamp, error string"
 )
-_TIMES = ("run_time", "oldest_event", "newest_event", "watermark", "landed_through")
+_TIMES = ("run_time", "oldest_event", "newest_event", "window_start", "watermark")
 _INHERITED = (
     "watermark",
     "ledger_from",
     "files_from",
-    "landed_through",
+    "consumed_from",
     "backlog_run",
     "stream_batch",
 )
 _RECORD, _KEPT = "_state/run.json", "_state/kept.json"
-_LEDGER, _BACKLOG = "_state/ledger", "_state/backlog"
+_LEDGER, _CONSUMED, _BACKLOG = "_state/ledger", "_state/consumed", "_state/backlog"
 
 
 @dataclass(frozen=True)
@@ -55,9 +61,9 @@ class Run:
     """What one run of a feed did, and the state that it left for the next.
 
     The ledger consists of the ids written by the runs from `ledger_from` on, and the events of the
-    files written from `files_from` on, with those that this run kept. Input that arrived up to
-    `landed_through` has been parsed; what ticks still need of it lies with `backlog_run`.
-    `stream_batch` is the last micro-batch that a stream has committed.
+    files written from `files_from` on, with those that this run kept. The landing files that the
+    runs from `consumed_from` on have logged are parsed; what ticks still need of them lies with
+    `backlog_run`. `stream_batch` is the last micro-batch that a stream has committed.
     """
 
     vendor: str
@@ -70,11 +76,12 @@ class Run:
     skipped_duplicate: int = 0
     oldest_event: datetime | None = None
     newest_event: datetime | None = None
+    window_start: datetime | None = None
     error: str | None = None
     watermark: datetime | None = None
     ledger_from: int = 0
     files_from: int = 0
-    landed_through: datetime | None = None
+    consumed_from: int | None = None
     backlog_run: int | None = None
     stream_batch: int = -1
 
@@ -82,20 +89,36 @@ class Run:
 # Takes a run's new events before they are committed, and raises unless it has accepted them all.
 Sink = Callable[[Run, DataFrame], None]
 
-# Given a run's outcome, tells up to what arrival time its input is settled, and what to keep of it.
-CarryOver = Callable[[Run], tuple[datetime, DataFrame] | None]
+# Changes the payloads of a run's new events before they are stored or passed on.
+Preparation = Callable[[Run, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The landing `files` that a run has parsed, and its `backlog` for any watermark it reaches."""
+
+    files: Sequence[InputFile]
+    backlog: Callable[[datetime], DataFrame]
 
 
 class EventStore:
     """A handle on the store at `root`. All state lies in storage, none in the handle.
 
-    With a `sink`, a run commits only once its events have been passed on to it as well.
+    With a `sink`, a run commits only once its events have been passed on to it as well. With
+    `prepare`, neither the store nor the sink ever gets a payload in any other form than it gives.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sink: Sink | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        sink: Sink | None = None,
+        prepare: Preparation | None = None,
+    ):
         self.spark = configure(spark)
         self.root = Folder(spark, root)
         self.sink = sink
+        self.prepare = prepare
 
     def vendors(self) -> list[str]:
         return [name.removeprefix("vendor=") for name in (self.root / "events").children()]
@@ -106,22 +129,31 @@ class EventStore:
         if last < 0:
             return Run(vendor)
         record = json.loads(self._feed(vendor).read_text(f"run={last}/{_RECORD}"))
+        record = {known.name: record[known.name] for known in fields(Run) if known.name in record}
         return Run(**record | {name: utc(record[name]) for name in _TIMES if record.get(name)})
 
-    def ledger(self, vendor: str) -> DataFrame:
-        """The ids that a feed remembers having forwarded."""
-        state, feed = self.state(vendor), self._feed(vendor).path
-        parts = [f"{feed}/run={run}/{_LEDGER}" for run in range(state.ledger_from, state.run + 1)]
-        return self.spark.read.schema(_IDS).parquet(*parts).withColumn("vendor", F.lit(vendor))
+    def ledger(self, vendor: str, among: DataFrame | None = None) -> DataFrame:
+        """The ids that a feed remembers having forwarded.
+
+        Given a stored table, only the files that may hold one of the ids `among` its rows are read.
+        """
+        state = self.state(vendor)
+        parts = self._parts(state, _LEDGER, state.ledger_from)
+        if among is None:
+            return _LEDGER_FILES.read(self.spark, parts).withColumn("vendor", F.lit(vendor))
+        return _LEDGER_FILES.read_for(among, parts).withColumn("vendor", F.lit(vendor))
+
+    def consumed(self, vendor: str) -> DataFrame | None:
+        """The landing files that a feed's ticks need not open again, if there are any."""
+        state = self.state(vendor)
+        return logged_files(self.spark, self._parts(state, _CONSUMED, state.consumed_from))
 
-    def unsettled(self, vendor: str, landed: DataFrame) -> DataFrame:
-        """The rows of `landed` that a tick can still need: recent arrivals, and the backlog."""
+    def with_backlog(self, vendor: str, parsed: DataFrame) -> DataFrame:
+        """Rows `parsed` from new landing files, and those of consumed files that are still due."""
         state = self.state(vendor)
-        if state.landed_through is None:
-            return landed
-        path = f"{self._feed(vendor).path}/run={state.backlog_run}/{_BACKLOG}"
-        backlog = self.spark.read.schema(landed.schema).parquet(path)
-        return landed.where(F.col("ingest_time") > state.landed_through).unionByName(backlog)
+        if state.backlog_run is None:
+            return parsed
+        return parsed.union(self.spark.read.schema(parsed.schema).parquet(self._backlog(state)))
 
     def forwarded(self, vendor: str | None = None) -> DataFrame:
         """All current rows, with the `run` that forwarded each and the one it is `stored_by`.
@@ -163,9 +195,16 @@ class EventStore:
             for name in replaced
             if _run_of(name) < state.files_from
         }
-        firsts = {_LEDGER: state.ledger_from, _KEPT: state.files_from, _BACKLOG: state.backlog_run}
+        firsts = {
+            _LEDGER: state.ledger_from,
+            _KEPT: state.files_from,
+            _CONSUMED: state.consumed_from,
+            _BACKLOG: state.run + 1 if state.backlog_run is None else state.backlog_run,
+        }
         for part, first in firsts.items():
             names |= {name for name in feed.glob(f"run=*/{part}") if _run_of(name) < (first or 0)}
+        if state.run >= 0:
+            names.update(feed.abandoned(f"run={state.run}/{_RECORD}"))
         return sorted(f"{feed.path}/{name}" for name in names)
 
     def quarantine_path(self, vendor: str) -> str:
@@ -198,42 +237,37 @@ class EventStore:
         events: DataFrame,
         copies: DataFrame,
         reached: Column | str = "event_time",
-        carry_over: CarryOver | None = None,
+        intake: Intake | None = None,
         supersede: bool = False,
+        alongside: Sequence[Callable[[], object]] = (),
     ) -> Run:
         """Write the `events` chosen from `copies`, then commit them with ledger and watermark.
 
-        The watermark rises to the greatest time `reached` by an event, and never falls. With
-        `supersede`, the events take the place of stored rows with the same ids.
+        The watermark rises to the greatest time `reached` by an event, and never falls. Once there
+        is one, the files of an `intake` are consumed by the same commit. With `supersede`, the
+        events take the place of the ledger's copies. The actions `alongside` must succeed as well.
         """
+        events = self.prepare(run, events) if self.prepare else events
         with self._publishing(run) as staged:
-            _, copy_count = concurrently(
+            _, copy_count, *_ = concurrently(
                 self.spark,
                 lambda: self.write_events(run, events, staged.path),
                 copies.select("event_id", *ARRIVAL).distinct().count,
+                *alongside,
             )
             written = self.spark.read.schema(_EVENTS).parquet(staged.path).drop("event_date")
-            times = F.min("event_time"), F.max("event_time"), F.max(reached)
-            (count, *extremes), *_ = concurrently(
-                self.spark,
-                written.agg(F.count("*"), *map(F.unix_micros, times)).first,
-                lambda: _write_ids(staged, written.drop("raw")),
-                lambda: self._pass_on(run, written),
-            )
-            oldest, newest, furthest = map(from_micros, extremes)
-            run = replace(
-                run,
-                forwarded=count,
-                skipped_duplicate=copy_count - count,
-                oldest_event=oldest,
-                newest_event=newest,
-                watermark=max(filter(None, (run.watermark, furthest)), default=None),
-            )
-            if supersede and count and run.run:
+            run = _summed_up(run, written, copy_count, reached)
+            steps = [
+                partial(_write_ids, staged, written, run.forwarded),
+                partial(self._pass_on, run, written),
+            ]
+            if intake and run.watermark:
+                steps.append(partial(_write_intake, staged, intake, run.watermark))
+                first = run.run if run.consumed_from is None else run.consumed_from
+                run = replace(run, consumed_from=first, backlog_run=run.run)
+            concurrently(self.spark, *steps)
+            if supersede and run.forwarded and run.run:
                 run = self._supersede(run, staged, written.select("event_id"))
-            if carried := carry_over and carry_over(run):
-                carried[1].write.parquet((staged / _BACKLOG).path)
-                run = replace(run, landed_through=carried[0], backlog_run=run.run)
             return _write_record(staged, run)
 
     def write_events(self, run: Run, events: DataFrame, path: str) -> None:
@@ -250,12 +284,13 @@ class EventStore:
         with self.running(vendor, kind) as run, self._publishing(run) as staged:
             if ids is not None:
                 _write_ids(staged, ids)
-            settled = run.landed_through if watermark == run.watermark else None
-            changed = replace(run, watermark=watermark, ledger_from=run.run, landed_through=settled)
+            changed = replace(run, watermark=watermark, ledger_from=run.run)
+            if watermark != run.watermark:
+                changed = replace(changed, consumed_from=None, backlog_run=None)
             return _write_record(staged, changed)
 
     def compact(self, vendor: str) -> Run:
-        """Merge a feed's ledger, and the events of each date that several runs have added to.
+        """Merge a feed's ledger and file log, and the events of each date that has several runs.
 
         Readers then open one set of files per date, plus the runs since. If no run has happened
         since the last compaction, that one is returned and nothing is written.
@@ -269,35 +304,57 @@ class EventStore:
                 by_date.setdefault(name.split("/")[1], []).append(name)
             scattered = (names for names in by_date.values() if len(set(map(_run_of, names))) > 1)
             merged = self._rewrite(run, staged, set().union(*scattered), lambda rows: rows)
-            _write_ids(staged, self.ledger(vendor).hint("rebalance"))
+            _write_ids(staged, self.ledger(vendor))
+            if (consumed := self.consumed(vendor)) is not None:
+                consumed.hint("rebalance").write.mode("append").json((staged / _CONSUMED).path)
+                merged = replace(merged, consumed_from=run.run)
             return _write_record(staged, replace(merged, ledger_from=run.run))
 
     def expire(self, vendor: str, arrived_before: datetime) -> Run:
-        """Drop a feed's events that arrived before a time. Ledger and watermark stay as they are.
+        """Drop the events and backlog that arrived before a time. Ledger and watermark stay.
 
         Only files that hold such events are replaced. If there is none, nothing is written.
         """
-        is_old = F.col("ingest_time") < utc(arrived_before)
+        state, is_old = self.state(vendor), F.col("ingest_time") < utc(arrived_before)
         stale = self._files_with(vendor, lambda rows: rows.where(is_old))
-        if not stale:
-            return self.state(vendor)
+        backlog = None
+        if state.backlog_run is not None:
+            backlog = self.spark.read.parquet(self._backlog(state))
+            backlog = None if backlog.where(is_old).isEmpty() else backlog.where(~is_old)
+        if not stale and backlog is None:
+            return state
         with self.running(vendor, "expire") as run, self._publishing(run) as staged:
             thinned = self._rewrite(run, staged, stale, lambda rows: rows.where(~is_old))
+            if backlog is not None:
+                backlog.write.parquet((staged / _BACKLOG).path)
+                thinned = replace(thinned, backlog_run=run.run)
             return _write_record(staged, thinned)
 
     def _pass_on(self, run: Run, written: DataFrame) -> None:
         if self.sink:
-            self.sink(run, written.withColumn("vendor", F.lit(run.vendor)))
+            self.sink(run, written.drop("masked").withColumn("vendor", F.lit(run.vendor)))
 
     def _supersede(self, run: Run, staged: Folder, ids: DataFrame) -> Run:
-        stale = self._files_with(run.vendor, lambda rows: rows.join(ids, "event_id", "left_semi"))
-        if not stale:
+        """The ledger tells which events are displaced, if any, and under what dates they lie."""
+        earlier = self.ledger(run.vendor, among=ids).join(ids, "event_id", "left_semi")
+        if not (dates := distinct_values(earlier, F.to_date("event_time"))):
             return run
+
+        def displaced(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("event_date").isin(*dates)).join(ids, "event_id", "left_semi")
+
+        stale = self._files_with(run.vendor, displaced)
         return self._rewrite(run, staged, stale, lambda rows: rows.join(ids, "event_id", "anti"))
 
     def _files_with(self, vendor: str, select: Callable[[DataFrame], DataFrame]) -> set[str]:
-        rows = select(self._read(self._current(vendor)))
-        return {name for (name,) in rows.select("file").distinct().collect()}
+        return distinct_values(select(self._read(self._current(vendor))), F.col("file"))
+
+    def _parts(self, state: Run, part: str, first: int | None) -> list[str]:
+        feed, runs = self._feed(state.vendor), () if first is None else range(first, state.run + 1)
+        return [f"{feed.path}/run={run}/{part}" for run in runs]
+
+    def _backlog(self, state: Run) -> str:
+        return f"{self._feed(state.vendor).path}/run={state.backlog_run}/{_BACKLOG}"
 
     def _rewrite(
         self,
@@ -317,6 +374,8 @@ class EventStore:
     def _publishing(self, run: Run) -> Iterator[Folder]:
         with self._feed(run.vendor).publishing(f"run={run.run}") as staged:
             (staged / _LEDGER).create()
+            if run.consumed_from is not None:
+                (staged / _CONSUMED).create()
             yield staged
 
     def _current(self, vendor: str) -> list[str]:
@@ -344,14 +403,34 @@ class EventStore:
         return self.root / f"events/vendor={vendor}"
 
 
+def _summed_up(run: Run, written: DataFrame, copy_count: int, reached: Column | str) -> Run:
+    times = F.min("event_time"), F.max("event_time"), F.max(reached)
+    count, *extremes = written.agg(F.count("*"), *map(F.unix_micros, times)).first()
+    oldest, newest, furthest = map(from_micros, extremes)
+    return replace(
+        run,
+        forwarded=count,
+        skipped_duplicate=copy_count - count,
+        oldest_event=oldest,
+        newest_event=newest,
+        watermark=max(filter(None, (run.watermark, furthest)), default=None),
+    )
+
+
 def _write_by_date(events: DataFrame, path: str, *extra: Column) -> None:
     date = F.to_date("event_time").alias("event_date")
-    dated = events.select("event_id", "event_time", *ARRIVAL, "raw", *extra, date)
+    payload = [name for name in ("raw", "masked") if name in events.columns]
+    dated = events.select("event_id", "event_time", *ARRIVAL, *payload, *extra, date)
     clustered(dated, "event_date").write.partitionBy("event_date").mode("append").parquet(path)
 
 
-def _write_ids(folder: Folder, ids: DataFrame) -> None:
-    ids.drop("vendor").write.mode("append").parquet((folder / _LEDGER).path)
+def _write_ids(folder: Folder, ids: DataFrame, count: int | None = None) -> None:
+    _LEDGER_FILES.write(ids.drop("vendor", "raw", "masked"), folder / _LEDGER, count)
+
+
+def _write_intake(folder: Folder, intake: Intake, watermark: datetime) -> None:
+    log_files(folder / _CONSUMED, intake.files)
+    intake.backlog(watermark).write.parquet((folder / _BACKLOG).path)
 
 
 def _write_record(folder: Folder, run: Run) -> Run:

@@ -1,17 +1,33 @@
-"""Parquet tables that can be appended to twice without harm, and upserted without deleting."""
+"""Parquet tables that can be appended to twice without harm, and changed without deleting."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
-from auditlake.operators.joins import narrowed
-from auditlake.storage.folders import Folder, clustered, temporary
+from auditlake.operators.joins import lookup, narrowed
+from auditlake.session import concurrently
+from auditlake.storage.folders import Folder, clustered
 
-_SPANS = "_spans.json"
+# A table merges its newest batches by itself whenever so many have come together.
+MERGE_AFTER_BATCHES = 32
+
+LAYOUT = "_layout/table.json"
+
+_SPANS, _MERGED, _GENERATION = "_spans.json", "_merged", "_generation.json"
+_SMALL_BYTES = 1024 * 1024
+
+# For each partition, the first and the last batch that wrote current rows of it.
+Spans = Mapping[str, Sequence[int]]
+
+# Picks the ones to be merged among some folders of a table.
+Choice = Callable[[Collection[str]], Collection[str]]
 
 
 def append_missing(
@@ -28,12 +44,32 @@ def append_missing(
     return reader.parquet(path).select(*columns)
 
 
+@dataclass(frozen=True)
+class Generation:
+    """The `files` that hold all rows up to the batch `through`, and a subclass's `side_folders`."""
+
+    number: int = -1
+    through: int = -1
+    spans: Spans = field(default_factory=dict)
+    files: Sequence[str] = ()
+    side_folders: Sequence[str] = ()
+
+    @property
+    def folder(self) -> str:
+        return f"{_MERGED}/generation={self.number}"
+
+
 class BatchTable:
-    """A table of numbered batches, `{path}/batch={n}/{partitions}`, each published whole.
+    """A table of numbered batches, each published whole, and of generations that rearrange them.
+
+        {path}/batch={n}/{partitions}
+        {path}/_merged/generation={g}/{partitions}
 
-    A batch adds rows, and may declare that it replaces some partitions. No file is ever changed
-    or deleted, so a reader is never disturbed and a failed write leaves the table as it was.
-    There is one writer at a time. A partition goes by its folder, such as `day=2026-03-01`.
+    A batch adds rows, and may declare that it replaces some partitions. A generation writes some
+    files anew, to merge them or to purge rows, and lists all that are current. It takes no batch
+    number and is hidden from streams, so it disturbs neither a stream that writes the table nor one
+    that reads it. No file is ever changed or deleted, and a failed write leaves the table as it
+    was. There is one writer at a time. A partition goes by its folder, such as `day=2026-03-01`.
     """
 
     def __init__(
@@ -50,7 +86,7 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1."""
-        return self.folder.last_number("batch")
+        return self.folder.last_number("batch", self._generation().through + 1)
 
     def read(
         self, partitions: Collection[str] | None = None, as_of: int | None = None
@@ -59,15 +95,16 @@ class BatchTable:
 
         They are the current ones, or those that were current after the batch `as_of`.
         """
-        spans = self._spans(as_of)
+        generation, spans = self._snapshot(as_of)
         if partitions is not None:
             spans = {name: span for name, span in spans.items() if name in partitions}
-        return self._read_spans(spans)
+        return self._read(generation, spans).drop("_file")
 
     def read_since(self, batch: int) -> DataFrame:
         """The current rows that `batch` or a later one wrote. Earlier folders are not opened."""
-        spans = self._spans().items()
-        return self._read_spans({name: (max(first, batch), last) for name, (first, last) in spans})
+        generation, spans = self._snapshot()
+        recent = {name: (max(first, batch), last) for name, (first, last) in spans.items()}
+        return self._read(generation, recent).where(F.col("batch") >= batch).drop("_file")
 
     def read_stream(self) -> DataFrame:
         """The rows of an unpartitioned table that is only appended to, as a stream with `batch`."""
@@ -77,22 +114,34 @@ class BatchTable:
         return reader.parquet(self.folder.create().path).withColumn("batch", batch)
 
     def append(
-        self, rows: DataFrame, batch: int | None = None, replacing: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        replacing: Collection[str] = (),
+        alongside: Callable[[Folder], None] = lambda _: None,
     ) -> None:
-        """Publish `rows` as the next batch. If its number is given, a repeat is ignored."""
+        """Publish `rows` as the next batch. If its number is given, a repeat is ignored.
+
+        `alongside` may add hidden folders to the batch, which then commit with it.
+        """
         following = self.last_batch() + 1
         batch = following if batch is None else batch
         if batch < following:
             return
         if batch > following:
             raise ValueError(f"{self.folder.path} lacks batch {following}")
-        spans = self._spans() | dict.fromkeys(replacing, (batch, batch))
+        self._describe()
+        generation, spans = self._snapshot(batch - 1)
+        spans = dict(spans) | dict.fromkeys(replacing, (batch, batch))
         with self.folder.publishing(f"batch={batch}") as staged:
-            writer = clustered(rows.select(*self.schema.names), *self.partition_by).write
-            writer.partitionBy(*self.partition_by).mode("append").parquet(staged.path)
+            concurrently(self.spark, lambda: self._write(rows, staged), lambda: alongside(staged))
             for name in _partitions_in(staged, len(self.partition_by)):
                 spans[name] = (spans[name][0] if name in spans else batch, batch)
             staged.write_text(_SPANS, json.dumps(spans))
+        if batch - generation.through > MERGE_AFTER_BATCHES:
+            # If a compaction from outside publishes first, it has done this work.
+            with suppress(FileExistsError):
+                self._merge(batch - 1, self._of_similar_size)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert `rows` or put them in place of those with equal keys, rewriting their partitions.
@@ -104,48 +153,59 @@ class BatchTable:
         kept = self.read(touched).select("*", key).join(rows.select(key), "_key", "left_anti")
         self.append(rows.unionByName(kept.select(*rows.columns)), batch, replacing=touched)
 
-    def merge_first_copies(self, events: DataFrame) -> None:
-        """Upsert distinct events so that the table holds the earliest copy of each.
+    def compact(self, through: int | None = None) -> None:
+        """Merge each partition that lies in several folders, up to the newest or a given batch.
 
-        Input that comes in arrival order only adds files. A partition is rewritten only if one of
-        its rows has to give way to a copy that arrived before it.
+        A stream may have to repeat its newest batch, so leave that one out while it can.
         """
-        if self.last_batch() < 0:
-            return self.append(events)
-        held = self.read().select(
-            *EVENT_KEY, F.struct(*ARRIVAL).alias("_held"), self.partition().alias("_held_in")
-        )
-        held = narrowed(held, events, EVENT_KEY)
-        earlier = F.col("_held").isNull() | (F.struct(*ARRIVAL) < F.col("_held"))
-        with temporary(events.join(held, list(EVENT_KEY), "left").where(earlier)) as winners:
-            displaced = _distinct(winners.where(F.col("_held_in").isNotNull()), F.col("_held_in"))
-            kept = self.read(displaced).join(winners, list(EVENT_KEY), "left_anti")
-            self.append(winners.unionByName(kept, allowMissingColumns=True), replacing=displaced)
+        self._merge(self.last_batch() if through is None else through, lambda folders: folders)
 
-    def compact(self) -> None:
-        """Rewrite each partition that several batches have added to, so that one holds it all.
+    def purge(self, doomed: Column | DataFrame) -> None:
+        """Take out the rows that meet a condition, or that match a row of a stored table of keys.
 
-        This takes a batch number, so it does not suit a table whose batches a stream numbers.
+        Only files that hold such rows are replaced. If there is none, nothing is written.
         """
-        if scattered := [name for name, (first, last) in self._spans().items() if first < last]:
-            self.append(self.read(scattered), replacing=scattered)
+
+        def split(rows: DataFrame, keep: bool) -> DataFrame:
+            if isinstance(doomed, Column):
+                return rows.where(doomed.eqNullSafe(True) != keep)
+            return lookup(rows, doomed, doomed.columns, "left_anti" if keep else "left_semi")
+
+        last = self.last_batch()
+        generation, spans = self._snapshot(last)
+        found = split(self._read(generation, spans), keep=False)
+        if stale := set(map(self._name_of, distinct_values(found, F.col("_file")))):
+            kept = split(self._read_files(stale), keep=True)
+            self._succeed(generation, last, spans, stale, kept, lambda _: ())
 
     def changed_after(self, batch: int) -> set[str]:
         """The partitions that batches after `batch` added to or replaced."""
-        return {name for name, (_, last) in self._spans().items() if last > batch}
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that newer batches have replaced. The table's owner may expire them."""
-        spans = self._spans()
-        return [
-            f"{self.folder.path}/batch={batch}/{name}"
-            for batch in range(self.last_batch() + 1)
-            for name in _partitions_in(self.folder / f"batch={batch}", len(self.partition_by))
-            if batch < spans[name][0]
-        ]
+        return {name for name, (_, last) in self._snapshot()[1].items() if last > batch}
+
+    def obsolete_folders(self, needed_from: int | None = None) -> list[str]:
+        """The folders, and single files, that have been replaced. The owner may remove them.
+
+        While streams use the table, `needed_from` is the first batch that one may yet read.
+        """
+        roots = [*self.folder.glob("batch=*"), *self.folder.glob(f"{_MERGED}/generation=*")]
+        last = self.last_batch()
+        generation, spans = self._snapshot(last)
+        needed = {*self._files(generation, spans), *self._side_folders(generation, last)}
+        if needed_from is not None:
+            needed |= self._files(*self._snapshot(max(last - 1, generation.through)))
+            roots = [root for root in roots if _batch_of(root) < needed_from]
+        needed |= {folder(name) for name in needed for folder in (_root_of, _folder_of)}
+        needed |= {generation.folder, *(f"batch={n}" for n in range(generation.through, last + 1))}
+
+        names = {root for root in roots if root not in needed}
+        for name in self._contents([root for root in roots if root in needed]) - needed:
+            names.add(name if _folder_of(name) in needed else _folder_of(name))
+        if last >= 0:
+            names.update(self.folder.abandoned(f"batch={last}/{_SPANS}"))
+        return sorted(f"{self.folder.path}/{name}" for name in names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        return _distinct(rows, self.partition())
+        return distinct_values(rows, self.partition())
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
@@ -154,20 +214,149 @@ class BatchTable:
         )
         return F.concat_ws("/", *parts)
 
-    def _read_spans(self, spans: dict[str, Sequence[int]]) -> DataFrame:
-        batches = {batch for first, last in spans.values() for batch in range(first, last + 1)}
-        schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.create().path)
-        rows = reader.parquet(*(f"{self.folder.path}/batch={batch}" for batch in sorted(batches)))
-
+    def _side_folders(self, generation: Generation, last: int) -> list[str]:
+        """The current hidden folders that a subclass keeps with the batches up to `last`."""
+        return []
+
+    def _merge_side_folders(self, names: Collection[str], staged: Folder) -> str:
+        """Merge some of `_side_folders` into a new one inside `staged`, and give its name."""
+        raise NotImplementedError
+
+    def _merge(self, through: int, choose: Choice) -> None:
+        through = max(through, self._generation().through)
+        generation, spans = self._snapshot(through)
+        files, folders = self._files(generation, spans), defaultdict(set)
+        for name in files:
+            folders[self._partition_of(name)].add(_folder_of(name))
+        chosen = (choose(own) for own in folders.values() if len(own) > 1)
+        merged = {folder for own in chosen if len(own) > 1 for folder in own}
+        stale = {name for name in files if _folder_of(name) in merged}
+        if stale or through > generation.through or len(choose(generation.side_folders)) > 1:
+            self._succeed(generation, through, spans, stale, self._read_files(stale), choose)
+
+    def _of_similar_size(self, folders: Collection[str]) -> list[str]:
+        """All but the folders that dwarf the smaller ones, so that a row is rewritten rarely."""
+        sized = sorted(((self.folder / name).size(), name) for name in folders)
+        while sized and sized[-1][0] > max(2 * sum(size for size, _ in sized[:-1]), _SMALL_BYTES):
+            sized.pop()
+        return [name for _, name in sized]
+
+    def _succeed(
+        self,
+        old: Generation,
+        through: int,
+        spans: Spans,
+        stale: set[str],
+        rows: DataFrame,
+        choose: Choice,
+    ) -> None:
+        """Publish the generation after `old`, in which `rows` take the place of `stale` files."""
+        number = old.number + 1
+        folder = Generation(number).folder
+        files, sides = self._files(old, spans) - stale, self._side_folders(old, through)
+        with (self.folder / _MERGED).publishing(f"generation={number}") as staged:
+            if stale:
+                self._write(rows if self.partition_by else rows.hint("rebalance"), staged, "batch")
+                written = staged.glob("*/" * len(self.partition_by) + "part-*")
+                files |= {f"{folder}/{name}" for name in written}
+            if len(merging := choose(sides)) > 1:
+                merged = f"{folder}/{self._merge_side_folders(merging, staged)}"
+                sides = [*(name for name in sides if name not in merging), merged]
+            new = Generation(number, through, spans, sorted(files), sides)
+            staged.write_text(_GENERATION, json.dumps(asdict(new)))
+
+    def _write(self, rows: DataFrame, folder: Folder, *extra: str) -> None:
+        writer = clustered(rows.select(*self.schema.names, *extra), *self.partition_by).write
+        writer.partitionBy(*self.partition_by).mode("append").parquet(folder.path)
+
+    def _describe(self) -> None:
+        """Note what upkeep has to know in order to open the table by its path alone."""
+        folder, name = LAYOUT.split("/")
+        if not (self.folder / folder).exists():
+            layout = {
+                "kind": type(self).__name__,
+                "schema": self.schema.jsonValue(),
+                "partition_by": self.partition_by,
+            }
+            with self.folder.publishing(folder) as staged:
+                staged.write_text(name, json.dumps(layout))
+
+    def _read(self, generation: Generation, spans: Spans) -> DataFrame:
         firsts = json.dumps({name: first for name, (first, _) in spans.items()})
         current = F.col("batch") >= F.from_json(F.lit(firsts), "map<string,long>")[self.partition()]
-        return rows.where(current).select(*schema.names)
+        rows = self._scan(_batches_after(generation, spans), self.folder).where(current)
+        older = self._still_current(generation, spans)
+        return rows.union(self._read_files(older)) if older else rows
+
+    def _read_files(self, names: Collection[str]) -> DataFrame:
+        merged = {name for name in names if name.startswith(_MERGED)}
+        rows = self._scan(set(names) - merged, self.folder)
+        return rows.union(self._scan(merged, self.folder / _MERGED)) if merged else rows
 
-    def _spans(self, as_of: int | None = None) -> dict[str, Sequence[int]]:
-        """For each partition, the first and the last batch that hold current rows of it."""
+    def _scan(self, names: Iterable[str], base: Folder) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", "long")
+        reader = self.spark.read.schema(schema).option("basePath", base.create().path)
+        rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in sorted(names)))
+        return rows.select(*schema.names, F.col("_metadata.file_path").alias("_file"))
+
+    def _files(self, generation: Generation, spans: Spans) -> set[str]:
+        recent = self._scan(_batches_after(generation, spans), self.folder).inputFiles()
+        return self._still_current(generation, spans) | {
+            name
+            for name in map(self._name_of, recent)
+            if _batch_of(name) >= spans[self._partition_of(name)][0]
+        }
+
+    def _still_current(self, generation: Generation, spans: Spans) -> set[str]:
+        unreplaced = {name for name, (first, _) in spans.items() if first <= generation.through}
+        return {name for name in generation.files if self._partition_of(name) in unreplaced}
+
+    def _contents(self, roots: Iterable[str]) -> set[str]:
+        """The data files and side folders in some batches and generations, current or not."""
+        patterns = "*=*/" * len(self.partition_by) + "part-*", "_*/part-*"
+        return {
+            f"{root}/{_folder_of(name) if name.startswith('_') else name}"
+            for root in roots
+            for pattern in patterns
+            for name in (self.folder / root).glob(pattern)
+        }
+
+    def _name_of(self, uri: str) -> str:
+        name = "/".join(unquote(uri).split("/")[-2 - len(self.partition_by) :])
+        return name if name.startswith("batch=") else f"{_MERGED}/{name}"
+
+    def _partition_of(self, file: str) -> str:
+        return "/".join(file.split("/")[-1 - len(self.partition_by) : -1])
+
+    def _snapshot(self, as_of: int | None = None) -> tuple[Generation, Spans]:
         last = self.last_batch() if as_of is None else as_of
-        return json.loads(self.folder.read_text(f"batch={last}/{_SPANS}")) if last >= 0 else {}
+        generation = self._generation(last)
+        if generation.through == last:
+            return generation, generation.spans
+        return generation, json.loads(self.folder.read_text(f"batch={last}/{_SPANS}"))
+
+    def _generation(self, as_of: int | None = None) -> Generation:
+        """The newest generation, or the newest that goes no further than a batch."""
+        numbers = (int(name.partition("=")[2]) for name in (self.folder / _MERGED).children())
+        for number in sorted(numbers, reverse=True):
+            stored = self.folder.read_text(f"{Generation(number).folder}/{_GENERATION}")
+            generation = Generation(**json.loads(stored))
+            if as_of is None or generation.through <= as_of:
+                return generation
+        return Generation()
+
+
+def distinct_values(rows: DataFrame, name: Column) -> set[str]:
+    """The names of the partitions or files that some rows lie in."""
+    return {value for (value,) in rows.select(name).distinct().collect()}
+
+
+def _batches_after(generation: Generation, spans: Spans) -> set[str]:
+    return {
+        f"batch={batch}"
+        for first, last in spans.values()
+        for batch in range(max(first, generation.through + 1), last + 1)
+    }
 
 
 def _partitions_in(folder: Folder, depth: int) -> list[str]:
@@ -180,5 +369,14 @@ def _partitions_in(folder: Folder, depth: int) -> list[str]:
     ]
 
 
-def _distinct(rows: DataFrame, partition: Column) -> set[str]:
-    return {name for (name,) in rows.select(partition).distinct().collect()}
+def _folder_of(name: str) -> str:
+    return name.rpartition("/")[0]
+
+
+def _root_of(name: str) -> str:
+    """The folder of the batch or generation in which something lies."""
+    return "/".join(name.split("/")[: 2 if name.startswith(_MERGED) else 1])
+
+
+def _batch_of(name: str) -> int:
+    return int(_root_of(name).removeprefix("batch=")) if name.startswith("batch=") else -1

@@ -25,6 +25,8 @@ from auditlake.streaming.screen import Screen
 
 Events = BatchTable | Screen
 
+JOIN_SALTS = 8
+
 _FIRST_BATCH = "first_batch"
 
 
@@ -107,10 +109,14 @@ def chat_spike_alerts(events: Events, root: str, threshold: int = 100) -> Standi
     return StandingCount(counts, keys, root, "chat_spike_alerts", with_raised_at, added)
 
 
-def costly_call_alerts(records: DataFrame, events: Events, root: str) -> ParquetSink:
+def costly_call_alerts(
+    records: DataFrame, events: Events, root: str, salts: int = JOIN_SALTS
+) -> ParquetSink:
     """Actions that follow a costly call in the stream `records`, whichever arrives first.
 
-    To bound the state, `records` has to come from a `Screen` too.
+    One user's calls of one bin are spread over `salts` tasks, each with a copy of the few actions;
+    a checkpoint must keep the number that it began with. To bound the state, `records` has to come
+    from a `Screen` too.
     """
-    pairs = agents.costly_call_followups(records, events.read_stream())
+    pairs = agents.costly_call_followups(records, events.read_stream(), salts=salts)
     return ParquetSink(pairs, root, "costly_call_alerts")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, masked, unmasked
+from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_rows, masked, unmasked
+from auditlake.storage.event_table import EventTable
+from auditlake.storage.folders import temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.streaming.runtime import start
 from auditlake.streaming.screen import Screen
@@ -13,48 +15,50 @@ from auditlake.streaming.screen import Screen
 class Deduplicator:
     """Appends the first copy of each event, if it satisfies `where`, to `{root}/events`.
 
-    Spark's state store keeps a count of copies per id, so a micro-batch costs the same however
-    long the history is, and a flood of copies is summed before the shuffle. An id is new if all
-    its copies are in the current batch. Payloads never enter the state: they pass beside it, to
-    be ranked by arrival, where `dropDuplicates` would keep an arbitrary one.
+    A micro-batch is scanned and parsed once, and its copies are ranked by arrival, where
+    `dropDuplicates` would keep an arbitrary one. The state is the table's own index of ids. It
+    commits with the rows, holds no payloads, and a small batch opens little of it.
 
     Files must land in order of arrival, since what has been appended is final. Ids are remembered
     for good, because an event can come back at any time. Copies that come through a `Screen` on
-    `ingest_time` bound the state instead: those further apart than its lateness count as new.
+    `ingest_time` have been parsed and stored by that. Their ids lie in Spark's state store, which
+    the screen's watermark bounds: copies further apart than its lateness count as new.
     """
 
     def __init__(self, copies: DataFrame | Screen, root: str, where: Column | None = None):
         self._is_screened = isinstance(copies, Screen)
         copies = copies.read_stream().drop("batch") if self._is_screened else copies
         self._copies = masked(copies, F.lit(True) if where is None else where)
-        self._root = root
-        self.events = BatchTable(copies.sparkSession, f"{root}/events", copies.schema.toDDL())
+        self._root, table = root, BatchTable if self._is_screened else EventTable
+        self.events = table(copies.sparkSession, f"{root}/events", copies.schema.toDDL())
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        both = self._copies.unionByName(self._tallies(), allowMissingColumns=True)
-        writer = both.writeStream.outputMode("update").foreachBatch(self._append)
+        if self._is_screened:
+            ids = self._copies.select(*EVENT_KEY, "ingest_time")
+            new_ids = ids.dropDuplicatesWithinWatermark(list(EVENT_KEY)).select(*EVENT_KEY)
+            both = self._copies.unionByName(new_ids, allowMissingColumns=True)
+            writer = both.writeStream.outputMode("update").foreachBatch(self._append_announced)
+        else:
+            writer = self._copies.writeStream.foreachBatch(self._append_unseen)
         return start(writer, self._root, "dedupe", every)
 
-    def _tallies(self) -> DataFrame:
-        """The ids of a micro-batch that may be new, with their `_total` of copies so far."""
-        if not self._is_screened:
-            return self._copies.groupBy(*EVENT_KEY).agg(F.count("*").alias("_total"))
-        return (
-            self._copies.select(*EVENT_KEY, "ingest_time")
-            .dropDuplicatesWithinWatermark(list(EVENT_KEY))
-            .select(*EVENT_KEY, F.lit(1).alias("_total"))
-        )
+    def _append_unseen(self, copies: DataFrame, batch: int) -> None:
+        if batch > self.events.last_batch():
+            with temporary(first_rows(copies, EVENT_KEY, ARRIVAL)) as firsts:
+                new = self.events.unseen(firsts)
+                self.events.add(unmasked(new), new, batch)
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
+    def _append_announced(self, rows: DataFrame, batch: int) -> None:
+        """`rows` are the copies, and a row without an arrival for each id that is new."""
         if batch <= self.events.last_batch():
             # Published before a crash. The state store still has to take in this batch's ids.
             rows.write.format("noop").mode("append").save()
             return
-        arrival = F.when(F.col("_total").isNull(), F.struct(*ARRIVAL))
+        arrival = F.when(F.col("ingest_time").isNotNull(), F.struct(*ARRIVAL))
         firsts = (
             rows.groupBy(F.xxhash64(*EVENT_KEY), *EVENT_KEY)
             .agg(
-                (F.max("_total") <= F.count(arrival)).alias("_new"),
+                (F.count("*") > F.count(arrival)).alias("_new"),
                 F.min_by(F.struct(*ARRIVAL, "_wanted"), arrival).alias("_first"),
             )
             .where("_new")

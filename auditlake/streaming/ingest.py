@@ -1,7 +1,8 @@
 """Run feeds continuously from their landing folders into the event store.
 
 Each feed is a query with its own checkpoint, so one can fail or be restarted without the others.
-A micro-batch is an ordinary run of the store and shares its ledger with batch jobs.
+A micro-batch is an ordinary run of the store and shares its ledger with batch jobs. Since a feed
+has one writer at a time, its stream also compacts it, between two micro-batches.
 """
 
 from collections.abc import Callable, Iterable
@@ -21,6 +22,9 @@ from auditlake.storage.folders import temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.streaming.runtime import read_landing, start
 
+# A day of five-minute batches.
+COMPACT_AFTER_RUNS = 288
+
 
 def start_ingest(
     spark: SparkSession,
@@ -59,6 +63,8 @@ def _start_feed(
             units = normalize(source.units(*inputs).withColumn("vendor", F.lit(feed.key)), [feed])
             with temporary(units) as stored:
                 forward_units(store, replace(run, stream_batch=batch), stored, supersede=True)
+        if run.run - run.ledger_from >= COMPACT_AFTER_RUNS:
+            store.compact(feed.key)
 
     return start(stream.writeStream.foreachBatch(ingest), root, feed.key, every)
 

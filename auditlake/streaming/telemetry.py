@@ -5,26 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.telemetry import process
-from auditlake.sinks.quarantine import rejected
+from auditlake.sinks.quarantine import quarantine, quarantine_table
 from auditlake.sources import otlp
-from auditlake.streaming.runtime import ParquetSink
+from auditlake.streaming.runtime import ParquetSink, start
 
 
 class TelemetryCollector:
     """Appends a stream of pushes to the tables `logs`, `metrics` and `quarantine` under `root`.
 
-    No step keeps state or shuffles, and Spark's file sink writes each row exactly once.
+    No step keeps state, and each row is written exactly once. Metrics of every kind are kept.
     """
 
     def __init__(self, exports: DataFrame, root: str):
         self.logs = _by_arrival_day(otlp.log_records(exports), root, "logs")
-        self.metrics = _by_arrival_day(otlp.metric_points(exports), root, "metrics")
-        self.quarantine = ParquetSink(rejected(otlp.unreadable_pushes(exports)), root, "quarantine")
+        self.metrics = _by_arrival_day(otlp.metric_points(exports, otlp.KINDS), root, "metrics")
+        self.quarantine = QuarantineSink(otlp.unreadable_pushes(exports), root)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         return [sink.start(every) for sink in (self.logs, self.metrics, self.quarantine)]
 
 
+class QuarantineSink:
+    """Adds a stream of rejected units to `{root}/quarantine`, where retention can reach them."""
+
+    name = "quarantine"
+
+    def __init__(self, units: DataFrame, root: str):
+        self._units, self._root, self._path = units, root, f"{root}/{self.name}"
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        writer = self._units.writeStream.foreachBatch(lambda rows, _: quarantine(rows, self._path))
+        return start(writer, self._root, self.name, every)
+
+    def read(self) -> DataFrame:
+        return quarantine_table(self._units.sparkSession, self._path).read().drop("batch")
+
+
 def _by_arrival_day(rows: DataFrame, root: str, name: str) -> ParquetSink:
     dated = process(rows).withColumn("ingest_date", F.to_date("received_at"))
     return ParquetSink(dated, root, name, "ingest_date")

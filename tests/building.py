@@ -1,6 +1,7 @@
 """Builders for small inputs. Every id, address, message and credential in the tests is made up."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -102,6 +103,14 @@ def land(landing: Path, name: str, rows: list[tuple]) -> None:
     (folder / "_unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def spoil(*paths: str | Path) -> None:
+    """Corrupt files on purpose, keeping their size and time, so that whoever opens one fails."""
+    for path in map(Path, paths):
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def data_files(folder: str | Path, pattern: str = "*.parquet") -> dict[str, int]:
     """The files under a folder, with the time when each last changed."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}

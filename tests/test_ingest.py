@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from tests.building import (
     events,
     frame,
     page,
-    transcript,
     write_tables,
 )
 from tests.comparing import assert_rows, rows, values
@@ -47,13 +45,6 @@ def outcome(run) -> tuple:
     return run.first_run, run.forwarded, run.skipped_duplicate, run.watermark
 
 
-def scans_of(storing) -> str:
-    """The detailed plans of the tables that a spied-on function was asked to store."""
-    tables = [call.args[0] for call in storing.call_args_list]
-    explain = tables[0].sparkSession._jvm.PythonSQLUtils.explainString
-    return "".join(explain(table._jdf.queryExecution(), "formatted") for table in tables)
-
-
 def test_the_next_tick_overlaps_and_skips_what_it_has_seen(spark, store):
     first = copies(spark, too_old=-61, on_edge=-60, early=-10, newest=-4, future=1)
     assert outcome(ticks.tick(store, ACTIVITY, first, NOON)) == (True, 3, 0, at(-4))
@@ -192,52 +183,6 @@ def test_a_tick_reads_old_pages_unless_told_not_to(spark, tmp_path):
         assert values(summary, "forwarded") == [0, forwarded]
 
 
-def test_later_ticks_parse_only_new_pages_and_still_forward_what_falls_due(spark, tmp_path, out):
-    def tick(name, minutes, pages):
-        tables = write_tables(tmp_path / name, api_pages=pages)
-        summary = polling.incremental_tick(spark, tables, as_of=at(minutes), out=out)
-        return rows(summary.where(F.col("vendor") == ACTIVITY), "forwarded", "skipped_duplicate")
-
-    old = page(1, ACTIVITY, at(days=-3), [activity("due_later", at(3)), activity("a", at(-2))])
-    recent = page(2, ACTIVITY, at(-1), [activity("a", at(-2))])
-    assert tick("first", 0, [old, recent]) == [(1, 1)]
-
-    # Had the old page been parsed again, it would now yield another event.
-    swapped = page(1, ACTIVITY, at(days=-3), [activity("x", at(3)), activity("y", at(3))])
-    landed_late = page(3, ACTIVITY, at(-2), [activity("b", at(-3))])
-    with patch.object(ticks, "temporary", wraps=ticks.temporary) as parsing:
-        assert tick("second", 5, [swapped, recent, landed_late]) == [(2, 2)]
-    assert "GreaterThan(fetched_at" in scans_of(parsing)
-
-
-@pytest.mark.parametrize("sync", [polling.incremental_chat_sync, polling.incremental_log_sync])
-def test_later_syncs_parse_only_new_listings(spark, store, tmp_path, out, sync):
-    def listing(name, time):
-        return {"id": name, "updated_at": time.isoformat(), "end_time": time.isoformat()}
-
-    listings = [listing("now", at(-1)), listing("later", at(3))]
-    tables = write_tables(
-        tmp_path / "in",
-        api_pages=[
-            page(1, CHATS, at(days=-3), listings),
-            page(2, LOGS, at(days=-3), listings),
-            page(3, CHATS, at(-1), [listing("new", NOON)]),
-            page(4, LOGS, at(-1), [listing("new", NOON)]),
-        ],
-        chat_transcripts=[
-            transcript(n, name, at(-1), [activity(name, at(-1))])
-            for n, name in enumerate(["now", "later"])
-        ],
-        log_lines=[(name, 1, as_json(activity(name, at(-1)))) for name in ("now", "later")],
-    )
-    sync(spark, tables, as_of=NOON, out=out)
-    assert values(store.forwarded(), "event_id") == ["now"]
-    with patch.object(ticks, "materialize", wraps=ticks.materialize) as parsing:
-        sync(spark, tables, as_of=at(5), out=out)
-    assert "GreaterThan(fetched_at" in scans_of(parsing)
-    assert values(store.forwarded(), "event_id") == ["later", "now"]
-
-
 def test_an_event_dated_in_the_future_does_not_stop_its_feed(spark, tmp_path, out):
     first = page(1, ACTIVITY, NOON, [activity("ahead", at(days=400))])
     tables = write_tables(tmp_path / "first", api_pages=[first])

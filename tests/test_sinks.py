@@ -6,9 +6,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.ingest.collector import collect_metrics, report_points
 from auditlake.operators.telemetry import process
-from auditlake.plans import forwarding, telemetry, warehouse
-from auditlake.sinks import archive, delivery, envelopes, governance
+from auditlake.plans import forwarding, monitoring, telemetry, warehouse
+from auditlake.sinks import archive, dead_letters, delivery, envelopes, governance
 from auditlake.sinks.otlp import export_logs, export_metrics
 from auditlake.sources import otlp
 from auditlake.sources.messages import message_events
@@ -126,7 +127,7 @@ def test_every_event_is_either_delivered_or_parked(spark, out):
                 raise TimeoutError(f"attempt {attempt}")
 
     source = numbered_events(spark, range(60)).union(numbered_events(spark, [60, 61], vendor=AUDIT))
-    receipts = delivery.deliver_or_park(
+    receipts = dead_letters.deliver_or_park(
         outgoing(source), Choosy(f"{out}/sent"), out, part_bytes=1000
     )
     assert_rows(
@@ -161,7 +162,7 @@ def test_failed_sends_and_commits_are_retried_and_then_parked(spark, tmp_path, o
 
     hours = F.expr("make_dt_interval(0, int(substr(event_id, 2) div 20))")
     source = outgoing(numbered_events(spark, range(80))).withColumn("ingest_time", NOON + hours)
-    receipts = delivery.deliver_or_park(source, Flaky(f"{out}/sent"), out, part_bytes=1000)
+    receipts = dead_letters.deliver_or_park(source, Flaky(f"{out}/sent"), out, part_bytes=1000)
     assert rows(receipts.orderBy("batch_hour"), "attempts", "outcome", "last_error") == [
         (1, "delivered", None),
         (5, "dead_letter", "ConnectionError('reset by peer')"),
@@ -174,6 +175,61 @@ def test_failed_sends_and_commits_are_retried_and_then_parked(spark, tmp_path, o
     assert sorted(item["event"]["n"] for item in parked) == [*range(20, 40), *range(60, 80)]
 
 
+def test_parked_batches_are_replayed_from_the_store_until_they_expire(spark, out):
+    class Recovering(delivery.FileReceiver):
+        def offer(self, vendor, batch_hour, event_count, attempt):
+            if vendor == "openai" or (event_count > 1 and attempt < 7):
+                raise TimeoutError(f"attempt {attempt}")
+
+    def run(days, source):
+        store = dead_letters.DeadLetterStore(spark, out)
+        receipts = store.deliver(outgoing(source), Recovering(f"{out}/sent"), at(days=days))
+        return sorted(rows(receipts, "vendor", "event_count", "attempts", "outcome"))
+
+    first = numbered_events(spark, [1, 2]).union(numbered_events(spark, [3], vendor=AUDIT))
+    assert run(1, first) == [(ACTIVITY, 2, 5, "parked"), (AUDIT, 1, 5, "parked")]
+    letters = dead_letters.DeadLetterStore(spark, out).letters()
+    assert_rows(letters.select(envelopes.enclosed_payload()), rows(first, "raw"))
+
+    second = run(2, numbered_events(spark, [2, 4]))
+    delivered = [(ACTIVITY, 1, 1, "delivered"), (ACTIVITY, 2, 7, "delivered")]
+    assert second == run(2, numbered_events(spark, [5])) == [*delivered, (AUDIT, 1, 10, "parked")]
+    assert run(15, first) == [(AUDIT, 1, 10, "expired")]
+    sent = [item for text in unzipped(f"{out}/sent").values() for item in json.loads(text)]
+    assert sorted(item["event"]["n"] for item in sent) == [1, 2, 4]
+    assert values(read_table(spark, out, "queue_depths"), "depth") == [0] * 9 + [1] * 3
+    assert values(monitoring.dead_letter_alarm(spark, out), "vendor") == [ACTIVITY, AUDIT, AUDIT]
+
+
+def test_metrics_of_every_kind_are_passed_on_with_all_their_fields(spark, out):
+    def push(*extra):
+        attributes = [{"key": "model", "value": {"stringValue": "kept"}}, *extra]
+        point = {"timeUnixNano": "5000", "attributes": attributes, "flags": 1}
+        spread = point | {"count": "3", "sum": 1.5}
+        buckets = {"offset": -2, "bucketCounts": ["1", "0"]}
+        exemplars = [{"asDouble": 0.5, "spanId": "ab", "filteredAttributes": attributes}]
+        bounded = {"explicitBounds": [0.5], "bucketCounts": ["1", "2"], "min": 0.25, "max": 1.0}
+        scaled = {"scale": 3, "zeroCount": "1", "positive": buckets, "negative": buckets}
+        data = {
+            "histogram": {"dataPoints": [spread | bounded | {"exemplars": exemplars}]},
+            "exponentialHistogram": {"aggregationTemporality": 2, "dataPoints": [spread | scaled]},
+            "summary": {"dataPoints": [spread | {"quantileValues": [{"quantile": 0.5}]}]},
+            "sum": {"aggregationTemporality": 1, "isMonotonic": True, "dataPoints": [point]},
+            "gauge": {"dataPoints": [point | {"asInt": "7"}]},
+        }
+        labels = {"unit": "ms", "metadata": attributes[:1]}
+        return [labels | {"name": kind, kind: data[kind]} for kind in sorted(data)]
+
+    # The credential is made up for the test.
+    header = {"key": "http.request.header.authorization", "value": {"stringValue": "Bearer x"}}
+    body = json.dumps({"resourceMetrics": [{"scopeMetrics": [{"metrics": push(header)}]}]})
+    points = collect_metrics(frame(spark, "otlp_exports", [(1, NOON, "/v1/metrics", body)]), out)
+    assert rows(points.where("position <= 2").orderBy("position"), "kind") == [("gauge",), ("sum",)]
+    assert_rows(report_points(points, out), [(kind, 1, 1) for kind in otlp.KINDS])
+    (resource,) = json.loads("".join(unzipped(out).values()))["resourceMetrics"]
+    assert sorted(resource["scopeMetrics"][0]["metrics"], key=lambda m: m["name"]) == push()
+
+
 def test_payloads_take_no_part_in_ordering_and_packing(spark):
     with patch.object(envelopes, "with_position", wraps=envelopes.with_position) as numbering:
         envelopes.pack_batches(outgoing(numbered_events(spark, [1])))

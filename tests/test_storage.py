@@ -67,8 +67,9 @@ def test_compacting_the_flattened_table_merges_only_scattered_dates(spark, out):
         messages = [message(name, ACTIVITY, NOON, activity(name, t)) for name, t in times.items()]
         flatten_messages(frame(spark, "bus_messages", messages), out)
     replaced = [
-        f"{out}/standard_events/batch={batch}/vendor={ACTIVITY}/event_date={NOON.date()}"
+        f"{out}/standard_events/batch={batch}/{folder}"
         for batch in (0, 1)
+        for folder in ("_ids", f"vendor={ACTIVITY}/event_date={NOON.date()}")
     ]
     for _ in range(2):
         assert values(operations.compact_standard_table(spark, out), "path") == replaced

@@ -90,11 +90,11 @@ def test_compaction_changes_no_row_and_bounds_the_files(spark):
         store.compact(ACTIVITY)
     assert_rows(store.forwarded().select(*STORED), stored)
 
-    assert rows(operations.compact_store(spark, folder.path)) == [(ACTIVITY, 4 + 4, 2 + 1)]
+    # To be removed are three folders of events, four of ids, and two that the failure has left.
+    assert rows(operations.compact_store(spark, folder.path)) == [(ACTIVITY, 4 + 4, 2 + 1, 9)]
     assert_rows(store.forwarded().select(*STORED), stored)
     folder.remove(values(operations.obsolete_files(spark, folder.path), "path"))
-    compacted = {path for path in data_files(folder.path) if "_staging" not in path}
-    assert len(compacted) == 3 and store.compact(ACTIVITY).run == state.run + 1
+    assert len(data_files(folder.path)) == 3 and store.compact(ACTIVITY).run == state.run + 1
 
     assert store.state(ACTIVITY).watermark == state.watermark and store.runs().count() == 5
     assert tick(store, at(3), e2=at(2), e3=at(3)).forwarded == 1
@@ -153,7 +153,8 @@ def test_fetching_reports_a_broken_cursor_and_lands_no_page_twice(spark, out):
 
 
 def test_every_line_of_a_folder_is_accounted_for_however_often_it_is_loaded(spark, tmp_path, out):
-    tables = write_tables(tmp_path / "in", api_pages=[page(1, LOGS, NOON, [{"id": "listed"}])])
+    entries = [{"id": name} for name in ("listed", "_hidden b", ".dot")]
+    tables = write_tables(tmp_path / "in", api_pages=[page(1, LOGS, NOON, entries)])
     # The broken lines are made up for the test.
     lines = {
         ' {"id": "a"}\f': "stored",
@@ -167,8 +168,13 @@ def test_every_line_of_a_folder_is_accounted_for_however_often_it_is_loaded(spar
     (files / "other.jsonl").write_text('{"id": "d"}\ncut {')
     expected = [("listed", 2 * n + 1, outcome) for n, outcome in enumerate(lines.values())]
     expected += [("other", 1, "unlisted"), ("other", 2, "malformed")]
+    (files / "deeper").mkdir()
+    (files / "_SUCCESS").write_text("a marker, not a log")
+    (files / "_hidden b.jsonl").write_text('{"id": "e"}\r\n\r{"id": "f"}')
+    (files / "deeper/.dot.jsonl.gz").write_bytes(gzip.compress(b'{"id": "g"}\n'))
+    expected += [("_hidden b", 1, "stored"), ("_hidden b", 3, "stored"), (".dot", 1, "stored")]
     for _ in range(2):
         loaded = operations.ingest_log_files(spark, str(files), tables=tables, out=out)
         assert_rows(loaded.select("file_id", "line_no", "outcome"), expected)
-    assert values(EventStore(spark, out).forwarded(), "event_id") == ["a"]
+    assert values(EventStore(spark, out).forwarded(), "event_id") == ["a", "e", "f", "g"]
     assert sum(values(operations.quarantine_summary(spark, out), "units")) == 4

@@ -162,9 +162,9 @@ def test_a_lateness_bounds_the_state_of_counts_and_joins(spark, landing, out):
         await_all(queries)
         return [query.lastProgress.stateOperators[0].numRowsTotal for query in queries]
 
-    # Only the newest day remains: its count, its action, and its call in each of two bins.
-    assert state_after(9, 0, 3, 9, 999) == [1, 3]
-    assert state_after(12, 1, 12) == [1, 3]
+    # Only the newest day remains: its count, its action for each salt, and its call in two bins.
+    assert state_after(9, 0, 3, 9, 999) == [1, alerts.JOIN_SALTS + 2]
+    assert state_after(12, 1, 12) == [1, alerts.JOIN_SALTS + 2]
     assert values(bursts.read(), "bin_start") == [at(days=day) for day in (0, 3, 9, 12)]
     assert values(followups.read(), "record_id") == [0, 3, 9, 12]
     excluded = calls.set_aside().select("record_id", "excluded")
