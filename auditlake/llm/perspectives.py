@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.columns import whole_text
 from auditlake.llm.steps import broadcast_if_small, stored
-from auditlake.operators.ordered import with_position
+from auditlake.operators.ordered import with_running
 
 SYSTEM_ROLE = "system"
 UNKNOWN_SPEAKER = "unknown"
 
 _TURN_ORDER = ("is_unnumbered", "turn", "turn_hash")
 
+# What a turn is taken to need beside its speaker and text, which also bounds a piece's turns.
+_TURN_OVERHEAD_BYTES = 128
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -36,21 +39,23 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate | None = None,
-    max_turns: int = 512,
+    piece_bytes: int = 256 * 1024,
 ) -> DataFrame:
     """Render each conversation once per participant: them as the assistant, the rest as users.
 
     `turns` has `conv_id, turn, role, text`, and the column named by `speaker` tells who spoke. The
-    result has `conv_id, part, perspective, n_turns`, the rendered `text`, and its mask as
+    result has `conv_id, offset, perspective, n_turns`, the rendered `text`, and its mask as
     `loss_spans`: the code points `start` up to `end` of each own turn's text and end marker.
 
-    A conversation of more than `max_turns` turns is cut into parts of that many, numbered from 0,
-    and each part is rendered for those who speak in it. No conversation has to fit into one task.
+    No conversation has to fit into one task. A rendering comes in rows of about `piece_bytes`, plus
+    one turn of any length. Joined by `offset` they give the whole text, to which offsets and spans
+    refer, so the size of the pieces changes neither texts nor masks nor who takes part.
 
     Turns of the role `system` stay system turns, and turns without a speaker come from the user
-    `unknown`. Neither makes a participant, so a part with nothing else gives no row. A null text is
-    empty, repeated rows count once, turns without a number come last, and turns that share a number
-    are ordered by a hash of their content. Rows without a `conv_id` form one conversation.
+    `unknown`. Neither makes a participant, so a conversation with nothing else gives no row, nor
+    does an empty table. A null text is empty, repeated rows count once, turns without a number come
+    last, and turns that share a number are ordered by a hash of their content. Rows without a
+    `conv_id` form one conversation. Other columns are ignored.
     """
     template = template or ChatTemplate()
     turns = turns.select(
@@ -61,51 +66,95 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         whole_text().alias("text"),
     ).withColumn("turn_hash", F.xxhash64("is_system", "speaker", "text"))
-    dialogues = (
-        _with_parts(turns, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.collect_set(F.struct(*_TURN_ORDER, "is_system", "speaker", "text")).alias("turns"))
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(_size()).alias("size"))
+    long_ones = stored(sizes.where(F.col("size") > piece_bytes).drop("size"))
+    if long_ones.isEmpty():
+        return _rendered(_whole_views(turns), template)
+    long_ones, is_long = broadcast_if_small(long_ones), F.expr("conv_id <=> long_id")
+    views = _whole_views(turns.join(long_ones, is_long, "left_anti")).unionByName(
+        _views_in_pieces(turns.join(long_ones, is_long, "left_semi"), template, piece_bytes)
     )
-    speakers = F.transform("turns", lambda turn: F.when(~turn["is_system"], turn["speaker"]))
-    segments = F.transform(F.sort_array("turns"), lambda turn: _segment(turn, template))
-    rendered = F.transform("segments", lambda part: F.concat(part["header"], part["body"]))
-    return (
-        dialogues.withColumn("perspective", F.explode(F.array_distinct(F.array_compact(speakers))))
-        .withColumn("segments", segments)
-        .select(
-            "conv_id",
-            "part",
-            "perspective",
-            F.size("segments").alias("n_turns"),
-            F.array_join(rendered, template.separator).alias("text"),
-            _loss_spans(F.col("segments"), len(template.separator)).alias("loss_spans"),
-        )
+    return _rendered(views, template)
+
+
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """Each conversation's `turns` in one row, once for each `perspective`."""
+    speakers = F.array_distinct(F.array_compact(F.transform("turns", _participant)))
+    dialogues = turns.groupBy("conv_id").agg(F.collect_set(_turn()).alias("turns"))
+    offset = F.lit(0).cast("long").alias("offset")
+    return dialogues.select("*", F.explode(speakers).alias("perspective"), offset)
+
+
+def _views_in_pieces(turns: DataFrame, template: ChatTemplate, piece_bytes: int) -> DataFrame:
+    """As `_whole_views`, a piece a row. Pieces and offsets follow from the turns' lengths alone."""
+
+    def length(perspective: Column) -> Column:
+        segment = _segment(_turn(), perspective, template)
+        return F.length(F.concat(segment["header"], segment["body"])) + len(template.separator)
+
+    as_other, key = length(F.lit(None)), F.struct("conv_id", *_TURN_ORDER).alias("key")
+    measures = turns.select(
+        *("conv_id", *_TURN_ORDER),
+        _participant(_turn()).alias("perspective"),
+        _size().alias("size"),
+        as_other.alias("length"),
+        (length(F.col("speaker")) - as_other).alias("own_change"),
+    ).distinct()
+    placed = with_running(measures, ["conv_id"], _TURN_ORDER, "end", F.col("size"))
+    number = F.floor((F.col("end") - F.col("size")) / piece_bytes).alias("number")
+    placed = stored(placed.withColumn("piece", F.struct("conv_id", number)))
+    pieces = turns.withColumn("key", key).join(placed.select(key, "piece"), "key").groupBy("piece")
+    dialogues = pieces.agg(F.collect_set(_turn()).alias("turns"))
+    return dialogues.join(_offsets(placed, len(template.separator)), "piece").drop("piece")
+
+
+def _offsets(placed: DataFrame, separator_length: int) -> DataFrame:
+    """Where each piece begins for each participant of its conversation: at its first separator."""
+    lengths = placed.groupBy("piece").agg(F.sum("length").alias("length"))
+    changes = placed.groupBy("piece", "perspective").agg(F.sum("own_change").alias("change"))
+    participants = placed.select("conv_id", "perspective").dropna(subset="perspective").distinct()
+    views = lengths.join(participants, F.expr("piece.conv_id <=> conv_id"))
+    views = views.join(changes, ["piece", "perspective"], "left").fillna(0, "change")
+    in_order = Window.partitionBy("conv_id", "perspective").orderBy("piece")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.sum(F.col("length") + F.col("change")).over(earlier) - separator_length
+    return views.select("piece", "conv_id", "perspective", F.zeroifnull(offset).alias("offset"))
+
+
+def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
+    perspective, offset = F.col("perspective"), F.col("offset")
+    in_order = F.sort_array("turns")
+    segments = F.transform(in_order, lambda turn: _segment(turn, perspective, template))
+    texts = F.transform("segments", lambda part: F.concat(part["header"], part["body"]))
+    lead = F.when(offset > 0, template.separator).otherwise("")
+    spans = _loss_spans(F.col("segments"), offset + F.length(lead), len(template.separator))
+    return views.withColumn("segments", segments).select(
+        *("conv_id", "offset", "perspective"),
+        F.size("segments").alias("n_turns"),
+        F.concat(lead, F.array_join(texts, template.separator)).alias("text"),
+        spans.alias("loss_spans"),
     )
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only long conversations are numbered for it, and without their texts."""
-    long_ones = turns.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones = stored(long_ones.where(F.col("count") > max_turns))
-    if long_ones.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    keys = turns.join(broadcast_if_small(long_ones), is_long, "left_semi")
-    keys = keys.select("conv_id", *_TURN_ORDER).distinct()
-    key, part = F.struct(*keys.columns), F.floor((F.col("position") - 1) / max_turns)
-    placed = with_position(keys, ["conv_id"], _TURN_ORDER)
-    parts = placed.select(key.alias("key"), part.alias("part"))
-    joined = turns.join(broadcast_if_small(stored(parts)), key == F.col("key"), "left")
-    return joined.fillna(0, "part").drop("key")
+def _turn() -> Column:
+    return F.struct(*_TURN_ORDER, "is_system", "speaker", "text")
+
+
+def _size() -> Column:
+    return F.octet_length(F.concat_ws("", "speaker", "text")).cast("long") + _TURN_OVERHEAD_BYTES
+
+
+def _participant(turn: Column) -> Column:
+    return F.when(~turn["is_system"], turn["speaker"])
 
 
-def _segment(turn: Column, template: ChatTemplate) -> Column:
-    """One turn as seen by the participant in the column `perspective`."""
+def _segment(turn: Column, perspective: Column, template: ChatTemplate) -> Column:
+    """One turn as a participant sees it."""
 
     def harmless(text: Column) -> Column:
         return F.replace(text, F.lit(template.reserved), F.lit(template.escaped))
 
-    is_own = ~turn["is_system"] & turn["speaker"].eqNullSafe(F.col("perspective"))
+    is_own = _participant(turn) == perspective
     name = F.regexp_replace(F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER)), r"\s+", "_")
     before_name, after_name = template.user.split("{}")
     header = (
@@ -117,7 +166,7 @@ def _segment(turn: Column, template: ChatTemplate) -> Column:
     return F.struct(is_own.alias("is_own"), header.alias("header"), body.alias("body"))
 
 
-def _loss_spans(segments: Column, separator_length: int) -> Column:
+def _loss_spans(segments: Column, first: Column, separator_length: int) -> Column:
     def advance(so_far: Column, segment: Column) -> Column:
         start = so_far["offset"] + F.length(segment["header"])
         end = start + F.length(segment["body"])
@@ -126,6 +175,6 @@ def _loss_spans(segments: Column, separator_length: int) -> Column:
         spans = F.when(segment["is_own"], with_span).otherwise(so_far["spans"])
         return F.struct((end + separator_length).alias("offset"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    beginning = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
+    no_spans = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    beginning = F.struct(first.alias("offset"), no_spans.alias("spans"))
     return F.aggregate(segments, beginning, advance)["spans"]

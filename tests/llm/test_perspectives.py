@@ -1,5 +1,8 @@
+import random
 import re
 
+import pytest
+
 from auditlake.llm.jobs import chat_perspectives
 from auditlake.llm.perspectives import rotate_perspectives
 from auditlake.llm.tables import read_table
@@ -7,11 +10,11 @@ from tests.comparing import rows
 from tests.llm.corpora import assert_runs_in_the_jvm, frame, with_clashes
 
 END = "<|im_end|>"
+SCHEMA = "conv_id bigint, turn bigint, role string, name string, text string"
 
 
 def rendered(spark, turns, **options):
-    schema = "conv_id bigint, turn bigint, role string, name string, text string"
-    examples = rotate_perspectives(with_clashes(frame(spark, turns, schema)), "name", **options)
+    examples = rotate_perspectives(with_clashes(frame(spark, turns, SCHEMA)), "name", **options)
     assert_runs_in_the_jvm(examples)
     return {row[:3]: (row[4], trained_on(*row[4:])) for row in rows(examples)}
 
@@ -69,14 +72,37 @@ def test_odd_turns(spark):
     assert rendered(spark, turns[::-1]) == examples
 
 
-def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(spark):
-    turns = [(None, 10 * i, "user", "ab"[i % 2], str(i)) for i in range(25)]
-    turns += [(1, 0, "user", "a", str(i)) for i in range(11)] + [(2, 0, "user", "a", "short")]
-    examples = rendered(spark, turns, max_turns=10)
-    said = [text for part in range(3) for text in examples[None, part, "a"][1]]
-    assert said == [str(i) for i in range(0, 25, 2)]
-    assert [len(examples[1, part, "a"][1]) for part in range(2)] == [10, 1]
-    assert len(examples) == 6 + 2 + 1
+def by_brute_force(turns: list[tuple], perspective: str) -> tuple[str, list[dict]]:
+    text, spans = "", []
+    for *_, role, name, said in turns:
+        is_own = role != "system" and name == perspective
+        other = "system" if role == "system" else f"user name={name or 'unknown'}"
+        text += f"<|im_start|>{'assistant' if is_own else other}\n"
+        body = said.replace("<|", "<\\|") + END
+        spans += [{"start": len(text), "end": len(text + body)}] * is_own
+        text += f"{body}\n"
+    return text[:-1], spans
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 5000, 10**9])
+def test_pieces_join_up_to_the_whole_dialogue_for_every_participant(spark, piece_bytes):
+    # The turns are made up for the test. One participant speaks only once.
+    chance = random.Random(0)
+    names = ["cy", *chance.choices(["ann", "bartholomew", None], k=1999)]
+    roles = ["user", *chance.choices(["user", "system"], [9, 1], k=1999)]
+    said = ("".join(chance.choices(["é", "😀", "<|", "word "], k=n % 9)) for n in range(2000))
+    long = [(None, *turn) for turn in zip(range(2000), roles, names, said, strict=True)]
+    short = [(1, 0, "user", "ann", "hi")]
+
+    table = frame(spark, long + long[:50] + short, SCHEMA)
+    pieces, joined = rotate_perspectives(table, "name", piece_bytes=piece_bytes), {}
+    assert_runs_in_the_jvm(pieces)
+    for conv_id, offset, name, _, text, spans in rows(pieces.orderBy("offset")):
+        so_far, masked = joined.get((conv_id, name), ("", []))
+        assert offset == len(so_far) and len(text.encode()) < piece_bytes + 200
+        joined[conv_id, name] = so_far + text, masked + spans
+    expected = {(None, name): by_brute_force(long, name) for name in ("ann", "bartholomew", "cy")}
+    assert joined == expected | {(1, "ann"): by_brute_force(short, "ann")}
 
 
 def test_no_turns_give_no_examples(spark):
