@@ -7,8 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from auditlake.operators.joins import lookup
 from auditlake.storage.folders import materialize
@@ -22,9 +21,10 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_TALLY = (
-    "vendor string, path string, json_type string, value_count bigint, event_count bigint,"
-    " first_seen timestamp, last_seen timestamp"
+_TALLY = pa.struct(
+    dict.fromkeys(("vendor", "path", "json_type"), pa.string())
+    | dict.fromkeys(("value_count", "event_count"), pa.int64())
+    | dict.fromkeys(("first_seen", "last_seen"), pa.timestamp("us", "UTC"))
 )
 
 
@@ -37,7 +37,7 @@ def profile_fields(events: DataFrame) -> DataFrame:
     """
     fields = materialize(
         events.select("vendor", F.unix_micros("ingest_time"), "raw")
-        .mapInArrow(_tally_batches, _TALLY)
+        .mapInArrow(_tally_batches, from_arrow_type(_TALLY))
         .groupBy("vendor", "path", "json_type")
         .agg(
             F.sum("value_count").alias("value_count"),
@@ -59,7 +59,6 @@ def profile_fields(events: DataFrame) -> DataFrame:
 
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A batch of payloads has few distinct fields, so it is summed up before it returns."""
-    tally_type = to_arrow_type(StructType.fromDDL(_TALLY))
     for batch in batches:
         tallies = {}
         for vendor, arrival, payload in zip(*batch.to_pydict().values(), strict=True):
@@ -68,7 +67,7 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 seen = min(first, arrival), max(last, arrival)
                 tallies[vendor, field] = values + count, events + 1, *seen
         rows = [(vendor, *field, *tally) for (vendor, field), tally in tallies.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, tally_type))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _TALLY))
 
 
 def _tally(payload: str) -> Counter[tuple[str, str]]:

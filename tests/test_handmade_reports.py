@@ -178,3 +178,139 @@ def test_stored_sketches_and_models_are_used_again(run, out):
     options = {"start": at(days=-7), "trained_until": at(days=1), "out": out}
     forecast = rows(run("volume_forecast", active("ann"), options=options))
     assert_rows(run("volume_forecast", options=options), forecast)
+
+
+def typed_events() -> list[tuple[str, dict]]:
+    """One event of each type, named after it, and each a minute older than the one before."""
+    types = {
+        "admin_api_key_created": ACTIVITY,
+        "api_key_created": ACTIVITY,
+        "api_key.created": AUDIT,
+        "sso_login_failed": ACTIVITY,
+        "ip_allowlist.updated": AUDIT,
+        "SSO_enabled": ACTIVITY,
+        "org_compliance_api_settings_updated": ACTIVITY,
+        "audit_log_export_started": AUDIT,
+        "project.user.added": AUDIT,
+        "user.added": ACTIVITY,
+    }
+    return [
+        (vendor, (activity if vendor == ACTIVITY else audit)(kind, at(-age), type=kind))
+        for age, (kind, vendor) in enumerate(types.items())
+    ]
+
+
+def test_listings_pick_their_own_types_newest_first(run):
+    def listed(name, *more, **options):
+        return [row[0] for row in rows(run(name, *typed_events(), *more, **options), "event_id")]
+
+    old = [
+        seen(name, "ann", time=at(days=-1, seconds=-age), type="platform_api_key_created")
+        for age, name in enumerate(["edge", "too old"])
+    ]
+    created = listed("api_keys_created", *old, options={"as_of": NOON})
+    assert created == ["admin_api_key_created", "api_key.created", "edge"]
+    assert listed("sso_allowlist_changes") == ["sso_login_failed", "ip_allowlist.updated"]
+    assert listed("compliance_setting_changes") == ["org_compliance_api_settings_updated"]
+
+
+def test_an_event_can_answer_several_questions(run):
+    assert_rows(
+        run("events_by_topic", *typed_events()).select("event_id", "topic"),
+        [
+            ("admin_api_key_created", "key_creation"),
+            ("admin_api_key_created", "compliance_access"),
+            ("api_key.created", "key_creation"),
+            ("sso_login_failed", "logins"),
+            ("org_compliance_api_settings_updated", "compliance_access"),
+        ],
+    )
+
+
+def test_administrative_types_match_anywhere_but_only_in_the_audit_feed(run):
+    report = run("admin_actions_daily", *typed_events() * 2, options={"as_of": NOON})
+    kinds = "api_key.created", "project.user.added"
+    assert_rows(report, [(NOON.date(), kind, 1) for kind in kinds])
+
+
+def test_the_latest_events_tie_by_id(run):
+    report = run("latest_events", *typed_events(), seen("a tie", "ann"), options={"limit": 2})
+    expected = [(ACTIVITY, 1, "a tie"), (ACTIVITY, 2, "admin_api_key_created")]
+    expected += [(AUDIT, 1, "api_key.created"), (AUDIT, 2, "ip_allowlist.updated")]
+    assert_rows(report.select("vendor", "position", "event_id"), expected)
+
+
+def test_a_request_without_an_address_counts_but_adds_none(run):
+    uses = [("k", "192.0.2.1"), ("k", "192.0.2.1"), ("k", "192.0.2.2"), ("k", None), (None, None)]
+    reads = (
+        seen(f"e{n}", None, address, key=key, type="compliance_api_accessed")
+        for n, (key, address) in enumerate(uses)
+    )
+    report = run("ips_per_key", *reads, seen("other", None, "192.0.2.3", key="k"))
+    assert_rows(report, [("k", 2, 4), (None, 0, 1)])
+
+
+def test_failures_add_up_across_feeds_but_not_for_the_owner_of_a_key(run):
+    failures = [
+        seen(f"{name}{n}", name, "192.0.2.1", at(-n), type="sso_login_failed")
+        for name in ("ann", "bob")
+        for n in range(5)
+    ]
+    failures.append(by("session", "x", "ann", "192.0.2.2", type="login.failed"))
+    failures.append(by("api_key", "y", "bob", type="login.failed"))
+    assert rows(run("failing_users", *failures, options={"as_of": NOON})) == [("ann", 6, 2)]
+    trend = run("failure_trend", *failures, options={"as_of": NOON})
+    by_sso = [(at(-60), "sso_login_failed", 8), (NOON, "sso_login_failed", 2)]
+    assert_rows(trend, [*by_sso, (NOON, "login.failed", 2)])
+
+
+def test_tool_calls_are_those_of_exactly_one_email(run):
+    call = {"event_name": "tool_call", "tool_name": "shell", "user_email": "ann"}
+    variations = [{"tool_outcome": "failure"}, {"user_email": "Ann"}, {"event_name": "prompt"}]
+    records = [record(n, NOON, **call | change) for n, change in enumerate(variations)]
+    calls = run("user_tool_calls", agent_events=records, options={"email": "ann"})
+    assert rows(calls) == [(0, NOON, "shell", None, "failure")]
+
+
+def test_calls_and_decisions_count_apart_and_their_users_together(run):
+    uses = [
+        ("tool_call", "Ann", {"duration_ms": "10", "tool_outcome": "failure", "decision": "auto"}),
+        ("tool_call", "ann", {"duration_ms": "20.5"}),
+        ("tool_call", None, {"duration_ms": "1e9"}),
+        ("tool_decision", "bob", {"decision": "rejected", "duration_ms": "99"}),
+        ("tool_decision", "bob", {"decision": "Approved"}),
+        ("prompt", "cy", {}),
+    ]
+    records = [
+        record(n, NOON, event_name=kind, user_email=email, tool_name="shell", **more)
+        for n, (kind, email, more) in enumerate(uses)
+    ]
+    usage = run("tool_usage_and_approvals", agent_events=records)
+    assert rows(usage) == [(None, NOON.date(), "shell", 3, 1, 0, 1, 0, 2, 15.25, 20.5)]
+
+
+def test_a_quarter_of_the_equator_takes_more_than_eleven_hours(run):
+    ranges = [(1, 1, 1, "here", None, 0.0, 0.0), (2, 2, 2, "there", None, 0.0, 90.0)]
+    stops = {"start": (1, 0), "unlocated": (3, 1), "too fast": (2, 11), "in time": (1, 23)}
+    trip = (seen(name, "ann", f"0.0.0.{ip}", at(hours=hour)) for name, (ip, hour) in stops.items())
+    (move,) = rows(run("impossible_travel", *trip, ip_ranges=ranges), "event_id", "distance_km")
+    assert move == ("too fast", pytest.approx(10_007.5, abs=1))
+
+
+def test_redelivery_is_told_from_resending_and_from_change(run):
+    first = message(1, ACTIVITY, at(1), activity("a", NOON))
+    messages = [first, first, message(2, ACTIVITY, at(2), activity("a", NOON))]
+    messages.append(message(3, ACTIVITY, at(3), activity("a", NOON, type="changed")))
+    messages.append(message(4, AUDIT, at(4), audit("a", NOON)))
+    report = run("duplicate_deliveries", bus_messages=messages)
+    assert rows(report) == [(ACTIVITY, "a", 4, 3, 2, at(1), at(3))]
+
+
+def test_only_the_pollers_own_requests_end_its_silence(run):
+    requests = (
+        seen(f"e{minute}", None, time=at(minute), key=key, type="compliance_api_accessed")
+        for minute, key in {0: "own", 60: "own", 90: "other", 121: "own"}.items()
+    )
+    gaps = run("poller_silence", *requests, options={"own_key": "own", "as_of": at(200)})
+    expected = [(at(60), at(121), False), (at(121), at(200), True)]
+    assert_rows(gaps.select("gap_start", "gap_end", "still_open"), expected)
