@@ -16,7 +16,6 @@ from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copi
 from auditlake.operators.joins import narrowed
 from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
 from auditlake.storage.folders import Folder, clustered, temporary
-from auditlake.storage.horizon import Horizon
 
 # Gzip cannot be split, so bounded files are what lets the archive be read in parallel.
 EVENTS_PER_FILE = 1000
@@ -30,7 +29,7 @@ def archive_events(
     events_per_file: int = EVENTS_PER_FILE,
     trust_index: bool = True,
 ) -> None:
-    """Archive the first copy of each event of a feed that the archive lacks, unless it has expired.
+    """Archive the first copy of each event of a feed that the archive lacks.
 
     `indexed` names further columns to keep in the index. The index is written last; lines that
     an interrupted call left without an entry are found in their hours and not written again.
@@ -50,7 +49,7 @@ def archive_events(
 
     events = unindexed(events, copies) if trust_index else events
     with temporary(events.withColumn("digest", _digest("line"))) as chosen:
-        unwritten = Horizon.of(Folder(spark, root)).unexpired(chosen)
+        unwritten = chosen
         if folder.exists() and (span := arrival_span(chosen)):
             present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
             unwritten = unwritten.join(present.toDF("digest"), "digest", "left_anti")

@@ -1,9 +1,9 @@
 """Retention on every lasting store that holds payloads.
 
 Expiry first changes what readers see: from then on no reader of the library returns an expired
-payload, and no load takes one in again. Files that mix expired rows with others are written anew.
-The library deletes nothing that a caller names, so expiry ends with the paths that nothing reads
-any more, for the stores' owner or a bucket's lifecycle job to remove.
+payload. Files that mix expired rows with others are written anew. The library deletes nothing that
+a caller names, so expiry ends with the paths that nothing reads any more, for the stores' owner or
+a bucket's lifecycle job to remove.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +20,7 @@ from auditlake.operators.dedupe import union_feeds
 from auditlake.session import concurrently
 from auditlake.sinks.dead_letters import MAX_PARKING
 from auditlake.sinks.governance import DEFAULT_RETENTION_DAYS, with_expiry
-from auditlake.sources.archive import archive_hour, archive_lines, expired_folders
+from auditlake.sources.archive import expired_folders, filed_hours
 from auditlake.storage.event_store import EventStore
 from auditlake.storage.event_table import open_table, tables_under
 from auditlake.storage.folders import Folder
@@ -65,17 +65,18 @@ class LastingStores:
             raise ValueError("name at least one store")
 
     def days(self, before: datetime | None = None) -> DataFrame:
-        """The `rows` of each `store`, `vendor` and `ingest_date`, or of those before a midnight."""
+        """The `rows` of each `store`, `vendor` and `ingest_date`, or of those before a midnight.
+
+        Expired days of the archive and the message table count until their folders are removed.
+        """
         arrival = "vendor", F.to_date("ingest_time")
         arrivals = [(_name_of(table), table.read().select(*arrival)) for table in self._tables()]
         if self.archive:
-            lines = archive_lines(self.spark, self.archive, end=before and before - HOUR)
-            arrivals.append(("archive", lines.select("vendor", F.to_date(archive_hour()))))
+            lines = filed_hours(self.spark, self.archive, end=before and before - HOUR)
+            arrivals.append(("archive", lines.select("vendor", F.to_date("archive_hour"))))
         if self.messages:
             reader = self.spark.read.schema("message_id string, vendor string, publish_date date")
-            horizon = Horizon.of(Folder(self.spark, self.messages))
-            current = horizon.unexpired(reader.parquet(self.messages), "publish_date")
-            arrivals.append(("messages", current.select("vendor", "publish_date")))
+            arrivals.append(("messages", reader.parquet(self.messages).drop("message_id")))
         if self.events:
             stored = EventStore(self.spark, self.events).forwarded()
             arrivals.append(("events", stored.select(*arrival)))

@@ -34,15 +34,14 @@ def archive_lines(
     Only the folders of `vendors`, from the hour of `start` to that of `end`, are listed or read.
     """
     folders = archive_folders(configure(spark), root, vendors, start, end)
-    reader = spark.read.schema("line string").option("recursiveFileLookup", "true")
-    path = F.replace(F.col("_metadata.file_path"), F.lit("/audit/"), F.lit("/"))
+    return _lines_in(spark, folders)
 
-    def folder_value(levels_up: int) -> Column:
-        return F.substring_index(F.try_element_at("path", F.lit(-1 - levels_up)), "=", -1)
 
-    hour = (folder_value(4 - n).try_cast("int").alias(part) for n, part in enumerate(HOUR_PARTS))
-    lines = reader.text(folders).withColumn("path", F.split(path, "/"))
-    return lines.select(folder_value(5).alias("vendor"), *hour, "line")
+def filed_hours(spark: SparkSession, root: str, end: datetime | None = None) -> DataFrame:
+    """The `vendor` and `archive_hour` of each line on disk up to `end`, expired or not."""
+    feeds = _feed_folders(Folder(configure(spark), root))
+    folders = [path for _, feed in feeds for path in _hours_between(feed, None, end)]
+    return _lines_in(spark, folders).select("vendor", archive_hour().alias("archive_hour"))
 
 
 def archive_folders(
@@ -101,6 +100,18 @@ def archive_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines_in(spark: SparkSession, folders: list[str]) -> DataFrame:
+    reader = spark.read.schema("line string").option("recursiveFileLookup", "true")
+    path = F.replace(F.col("_metadata.file_path"), F.lit("/audit/"), F.lit("/"))
+
+    def folder_value(levels_up: int) -> Column:
+        return F.substring_index(F.try_element_at("path", F.lit(-1 - levels_up)), "=", -1)
+
+    hour = (folder_value(4 - n).try_cast("int").alias(part) for n, part in enumerate(HOUR_PARTS))
+    lines = reader.text(folders).withColumn("path", F.split(path, "/"))
+    return lines.select(folder_value(5).alias("vendor"), *hour, "line")
+
+
 def _feed_folders(archive: Folder) -> Iterator[tuple[str, Folder]]:
     return ((name.removeprefix("vendor="), archive / name) for name in archive.children())
 

@@ -1,8 +1,9 @@
 """A store's retention manifest: for each feed, the time of arrival before which all has expired.
 
-It lies in `{store}/_retention/version={n}/`, and every reader and writer of the library obeys the
-newest version. Expiry thus takes effect with one rename, whether or not any file is ever removed,
-and loading old input again brings nothing back.
+It lies in `{store}/_retention/version={n}/`, and the newest version is in force. All readers of
+the archive and the message table obey it, so their expiry takes effect with one rename, whether or
+not any file is ever removed. Tables obey it when they take in rows, so that loading old input
+again brings nothing back.
 """
 
 import json

@@ -202,6 +202,9 @@ class BatchTable:
             names.add(name if _folder_of(name) in needed else _folder_of(name))
         if last >= 0:
             names.update(self.folder.abandoned(f"batch={last}/{_SPANS}"))
+        if generation.number >= 0:
+            published = f"generation={generation.number}/{_GENERATION}"
+            names |= {f"{_MERGED}/{name}" for name in (self.folder / _MERGED).abandoned(published)}
         return sorted(f"{self.folder.path}/{name}" for name in names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
