@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from auditlake.functions.json_text import on_one_line
 from auditlake.functions.times import from_micros
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copies
-from auditlake.operators.joins import narrowed
 from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
+from auditlake.storage.event_table import EventTable, open_table
 from auditlake.storage.folders import Folder, clustered, temporary
 
 # Gzip cannot be split, so bounded files are what lets the archive be read in parallel.
@@ -36,26 +36,21 @@ def archive_events(
     Without `trust_index`, an event that has an entry but has lost its line is written as well.
     """
     spark = copies.sparkSession
-    index = Folder(spark, f"{root}/_index/{vendor}")
     folder = Folder(spark, f"{root}/vendor={vendor}")
     line = on_one_line("raw").alias("line")
     events = first_copies(copies.select(*EVENT_KEY, "event_time", *ARRIVAL, *indexed, line))
+    events = events.withColumn("digest", _digest("line"))
+    index = EventTable(spark, f"{root}/_index/{vendor}", events.drop("line", *ARRIVAL).schema)
+    if trust_index and index.last_batch() >= 0:
+        events = drop_seen(events, index.ids_for(copies))
 
-    def unindexed(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        if not index.exists():
-            return rows
-        archived = spark.read.schema("vendor string, event_id string").parquet(index.path)
-        return drop_seen(rows, narrowed(archived, stored, EVENT_KEY))
-
-    events = unindexed(events, copies) if trust_index else events
-    with temporary(events.withColumn("digest", _digest("line"))) as chosen:
+    with temporary(events) as chosen:
         unwritten = chosen
         if folder.exists() and (span := arrival_span(chosen)):
             present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
-            unwritten = unwritten.join(present.toDF("digest"), "digest", "left_anti")
+            unwritten = chosen.join(present.toDF("digest"), "digest", "left_anti")
         _write_lines(unwritten, folder, events_per_file)
-        entries = chosen if trust_index else unindexed(chosen, chosen)
-        write_index(entries.select(*EVENT_KEY, "event_time", *indexed, "digest"), index)
+        write_index(chosen if trust_index else index.unseen(chosen), index)
 
 
 def arrival_span(rows: DataFrame) -> list[datetime]:
@@ -80,11 +75,12 @@ def archived_events(
         F.col("line").alias("payload"),
         _digest("line").alias("digest"),
     )
-    return spark.read.parquet(f"{root}/_index/{vendor}").join(lines, "digest").drop("digest")
+    index = open_table(spark, f"{root}/_index/{vendor}")
+    return index.read().join(lines, "digest").drop("digest", "batch")
 
 
-def write_index(entries: DataFrame, index: Folder) -> None:
-    entries.write.mode("append").parquet(index.path)
+def write_index(entries: DataFrame, index: EventTable) -> None:
+    index.add(entries, entries)
 
 
 def _write_lines(events: DataFrame, folder: Folder, events_per_file: int) -> None:
