@@ -1,5 +1,6 @@
 """A sparse logistic regression on word n-grams that tells the licence family of a paragraph."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -46,12 +47,14 @@ def word_ngrams(texts: DataFrame) -> DataFrame:
 class LicenceModel:
     """Features are places in `vocabulary`, and classes places in `families`, with unknown first.
 
-    `weights` has a row per feature, and `templates` the features of each class's notices.
+    `weights` has a row per feature, and `templates` the features of each class's notices. Those
+    that no other family and no unlisted licence has are `distinctive`.
     """
 
     families: list[str]
     vocabulary: list[str]
     templates: list[list[list[int]]]
+    distinctive: list[int]
     intercepts: list[float]
     weights: list[list[float]]
     temperature: float = 1.0
@@ -78,10 +81,19 @@ class LicenceModel:
         return _softmax(self.logits(features), F.lit(self.temperature), F.lit(self.unknown_bias))
 
     def coverage(self, features: Column, label: Column) -> Column:
-        """The largest share of the features of one of a class's templates that a text has."""
-        own = literal(self.templates, "array<array<array<int>>>")[label]
-        shares = F.transform(own, lambda t: F.size(F.array_intersect(t, features)) / F.size(t))
-        return F.array_max(shares)
+        """How much a text has of a class's nearest template.
+
+        That is the smaller of its shares of all the template's features and of the distinctive
+        ones, so the words with which any licence is granted confirm none.
+        """
+
+        def share(part: Column) -> Column:
+            return F.try_divide(F.size(F.array_intersect(part, features)), F.size(part))
+
+        telling = set(self.distinctive)
+        parts = [[[one, sorted(telling & {*one})] for one in own] for own in self.templates]
+        own = literal(parts, "array<array<array<array<int>>>>")[label]
+        return F.array_max(F.transform(own, lambda both: F.array_min(F.transform(both, share))))
 
 
 def train_licence_model(
@@ -94,10 +106,11 @@ def train_licence_model(
 
     Features are the n-grams of the notices, except those of stop words only, so the notices bound
     the size of the model. Each family is learned from damaged copies of its notices, set amid the
-    corpus's prose. The class `unknown` is learned from sentences that only look like notices, and
-    from up to `max_paragraphs` paragraphs of up to `max_documents` documents, less those that hold
-    a notice. On a quarter of the examples, kept out of the fit, a temperature and a bias for
-    `unknown` are then chosen to calibrate the probabilities. `docs` may be empty.
+    corpus's prose. The class `unknown` is learned from grants of unlisted licences, from denials
+    and mere mentions, and from up to `max_paragraphs` paragraphs of up to `max_documents`
+    documents, less those that hold a notice. A temperature and a bias for `unknown` then calibrate
+    the probabilities, on a quarter of the examples that was kept out of the fit and, for the public
+    licences, on wordings that it has never seen. `docs` may be empty.
     """
     spark = docs.sparkSession
     sentences = {UNKNOWN: licence_notices.non_notices(), **(notices or licence_notices.notices())}
@@ -110,15 +123,21 @@ def train_licence_model(
     blank = _untrained(spark, list(sentences), known)
     prose = stored(_prose(docs, blank, max_documents, max_paragraphs))
     texts = _variants(known, prose).unionByName(prose.select(F.lit(0).alias("label"), "text"))
+    unseen = [
+        {"label": blank.families.index(family or UNKNOWN), "text": text, "is_unseen": True}
+        for family, text in (() if notices else licence_notices.unseen_wordings())
+    ]
+    unseen = literal_table(spark, unseen, "label int, text string, is_unseen boolean")
+    texts = texts.withColumn("is_unseen", F.lit(False)).unionByName(unseen)
     texts = stored(texts.withColumn("example", F.xxhash64("label", "text")).distinct())
     examples = stored(
         texts.drop("text")
-        .join(blank.features(texts.drop("label")), "example", "left")
+        .join(blank.features(texts.select("example", "text")), "example", "left")
         .withColumn("features", F.coalesce("features", F.array().cast("array<int>")))
         .repartition(1)
         .sortWithinPartitions("example")
     )
-    is_kept_out = F.pmod("example", F.lit(_CALIBRATION_FOLDS)) == 0
+    is_kept_out = F.col("is_unseen") | (F.pmod("example", F.lit(_CALIBRATION_FOLDS)) == 0)
     return _calibrated(_fitted(blank, examples.where(~is_kept_out)), examples.where(is_kept_out))
 
 
@@ -126,19 +145,22 @@ def _untrained(spark: SparkSession, families: list[str], known: DataFrame) -> Li
     """A model with the vocabulary and the templates of the known sentences, but no weights yet."""
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     sentences = word_ngrams(known.select("label", F.col("text").alias("sentence"), "text"))
+    listed = sentences.groupBy("label", "sentence").agg(F.collect_set("ngram")).collect()
     telling = [
-        (label, [ngram for ngram in ngrams if not stop_words.issuperset(ngram.split())])
-        for label, _, ngrams in sorted(
-            sentences.groupBy("label", "sentence").agg(F.collect_set("ngram")).collect()
-        )
+        (label, sentence, [ngram for ngram in ngrams if not stop_words.issuperset(ngram.split())])
+        for label, sentence, ngrams in sorted(listed)
     ]
-    vocabulary = sorted({ngram for _, ngrams in telling for ngram in ngrams})
+    vocabulary = sorted({ngram for *_, ngrams in telling for ngram in ngrams})
     places = {ngram: place for place, ngram in enumerate(vocabulary)}
-    templates = [[] for _ in families]
-    for label, ngrams in telling:
+    templates, users = [[] for _ in families], defaultdict(set)
+    unlisted = set(licence_notices.unlisted_grants())
+    for label, sentence, ngrams in telling:
         if label and ngrams:
             templates[label].append(sorted(places[ngram] for ngram in ngrams))
-    return LicenceModel(families, vocabulary, templates, intercepts=[], weights=[])
+        for ngram in ngrams if label or sentence in unlisted else ():
+            users[places[ngram]].add(label)
+    distinctive = sorted(feature for feature, labels in users.items() if len(labels) == 1)
+    return LicenceModel(families, vocabulary, templates, distinctive, intercepts=[], weights=[])
 
 
 def _prose(docs: DataFrame, model: LicenceModel, max_documents: int, limit: int) -> DataFrame:
@@ -166,7 +188,8 @@ def _variants(known: DataFrame, prose: DataFrame) -> DataFrame:
         F.split("text", " "),
         lambda _, place: (F.col("variant") == 0) | (draw(100, place) >= _DROPPED_WORD_PERCENT),
     )
-    heading = F.when((F.col("label") > 0) & (draw(4) == 0), licence_notices.COPYRIGHT_LINE)
+    lines = F.lit(list(licence_notices.COPYRIGHT_LINES))
+    heading = F.when(F.col("label") > 0, F.get(lines, draw(4).cast("int")))
     context = prose.select("number", F.col("text").alias("context"))
     return (
         known.withColumn("variant", F.explode(indices(F.col("variants"))))

@@ -1,5 +1,9 @@
 """The wording by which public licences are named and granted, as templates for the licence scan."""
 
+from collections.abc import Iterator
+
+PROPRIETARY = "proprietary"
+
 # How each family of licences is named.
 NAMES = {
     "agpl": (
@@ -10,7 +14,7 @@ NAMES = {
     ),
     "apache": ("the Apache License, Version 2.0", "Apache-2.0", "the Apache Software License"),
     "bsd": ("the BSD 3-Clause License", "BSD-2-Clause", "a BSD-style license"),
-    "cc-by": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "cc-by": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
     "cc-by-nc": (
         "CC BY-NC 4.0",
         "CC BY-NC-SA 4.0",
@@ -25,6 +29,7 @@ NAMES = {
         "CC BY-SA 4.0",
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
+    "gfdl": ("the GNU Free Documentation License, Version 1.3", "the GNU FDL", "GFDL-1.3-only"),
     "gpl": (
         "the GNU General Public License, version 2",
         "the GNU General Public License, version 3 or later",
@@ -35,14 +40,33 @@ NAMES = {
     "lgpl": (
         "the GNU Lesser General Public License, version 2.1",
         "the GNU Lesser General Public License, version 3 or later",
+        "the GNU Library General Public License, version 2",
         "the GNU LGPL",
         "LGPL-3.0-only",
     ),
     "mit": ("the MIT License", "MIT", "the Expat License"),
-    "mpl": ("the Mozilla Public License, v. 2.0", "MPL-2.0"),
+    "mpl": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License 1.1", "MPL-2.0"),
     "public-domain": ("CC0 1.0 Universal", "the Unlicense"),
 }
 
+# Public licences of no listed family. Their grants are unknown, not the nearest family's.
+UNLISTED_NAMES = (
+    "the Academic Free License v. 3.0",
+    "the Artistic License 2.0",
+    "the Boost Software License, Version 1.0",
+    "the Common Development and Distribution License",
+    "the Common Public License, v. 2.0",
+    "the European Union Public License 1.1",
+    "the ISC License",
+    "the Microsoft Public License",
+    "the Open Database License",
+    "the Server Side Public License, version 1 or later",
+    "the SIL Open Font License, Version 1.1",
+    "a commercial license",
+    "EUPL-1.2",
+    "Zlib",
+)
+
 # Sentences that put a work under a named licence.
 GRANTS = (
     "Licensed under {}.",
@@ -54,31 +78,73 @@ GRANTS = (
     "SPDX-License-Identifier: {}",
 )
 
-# Standard passages that identify a family without following that form.
+# Wordings that no model is fitted on, so that calibration can tell how it fares on new ones.
+UNSEEN_GRANTS = ("We publish this under {}.", "Made available to you under {}.", "License: {}")
+UNSEEN_DENIALS = ("These files are not released under {}.", "A short history of {}.")
+
+# What the texts of all GNU licences for software say, each of itself.
+_GNU_PASSAGES = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    " the {} as published by the Free Software Foundation",
+    "This library is free software; you can redistribute it and/or modify it under the terms of"
+    " the {} as published by the Free Software Foundation",
+    "See the {} for more details.",
+    "You should have received a copy of the {}",
+    "The Free Software Foundation may publish revised and/or new versions of the {} from time to"
+    " time.",
+    "{} Version 2, June 1991",
+    "{} Version 3, 2007",
+)
+
+
+def _gnu_passages(name: str) -> tuple[str, ...]:
+    return tuple(passage.format(name) for passage in _GNU_PASSAGES)
+
+
+# Titles and standard passages from the licences' own texts.
 PASSAGES = {
-    "apache": ("You may not use this file except in compliance with the License.",),
+    "agpl": _gnu_passages("GNU Affero General Public License"),
+    "apache": (
+        "Apache License Version 2.0, January 2004",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file"
+        " except in compliance with the License.",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge,"
+        " royalty-free, irrevocable copyright license",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer",
     ),
-    "gpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms"
-        " of the GNU General Public License as published by the Free Software Foundation",
+    "gfdl": (
+        "GNU Free Documentation License Version 1.3, November 2008",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        " the GNU Free Documentation License",
+        "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",
     ),
+    "gpl": _gnu_passages("GNU General Public License"),
     "lgpl": (
-        "This library is free software; you can redistribute it and/or modify it under the terms"
-        " of the GNU Lesser General Public License as published by the Free Software Foundation",
-    ),
-    "agpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms"
-        " of the GNU Affero General Public License as published by the Free Software Foundation",
+        *_gnu_passages("GNU Lesser General Public License"),
+        *_gnu_passages("GNU Library General Public License"),
+        "This version of the GNU Lesser General Public License incorporates the terms and"
+        " conditions of version 3 of the GNU General Public License",
+        "You may convey a Combined Work under terms of your choice",
+        "Accompany the Combined Work with a copy of the GNU GPL and this license document.",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files",
+        "this permission notice shall be included in all copies or substantial portions of the"
+        " Software.",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    "proprietary": (
+    "mpl": (
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        " License); you may not use this file except in compliance with the License.",
+    ),
+    PROPRIETARY: (
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file is strictly prohibited.",
@@ -87,11 +153,21 @@ PASSAGES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
+        "CC0 1.0 Universal",
     ),
 }
 
 # Sentences that speak of a licence, or use its words, without granting anything.
-MENTIONS = ("The article compares {} with its alternatives.", "Critics have long debated {}.")
+MENTIONS = (
+    "The article compares {} with its alternatives.",
+    "Critics have long debated {}.",
+    "This work is not licensed under {}.",
+    "It was not released under {}.",
+    "It is not distributed under the terms of {}.",
+    "Content is no longer available under {}.",
+    "You have permission to link or combine it with a work licensed under {}.",
+    "If you want that, use {} instead.",
+)
 LOOKALIKES = (
     "The pilot was licensed to carry passengers.",
     "A new version of the program was released last week.",
@@ -103,8 +179,8 @@ LOOKALIKES = (
     "Creative work was debated in the House of Commons.",
 )
 
-# This often precedes a grant, and does not take it back.
-COPYRIGHT_LINE = "Copyright the authors. All rights reserved."
+# These often precede a grant, and do not take it back.
+COPYRIGHT_LINES = ("Copyright the authors. All rights reserved.", "All rights reserved.")
 
 
 def notices() -> dict[str, list[str]]:
@@ -116,6 +192,20 @@ def notices() -> dict[str, list[str]]:
     }
 
 
+def unlisted_grants() -> list[str]:
+    return [grant.format(name) for name in UNLISTED_NAMES for grant in GRANTS]
+
+
 def non_notices() -> list[str]:
-    names = [name for family in NAMES.values() for name in family]
-    return [*LOOKALIKES, *(mention.format(name) for name in names for mention in MENTIONS)]
+    return [*LOOKALIKES, *unlisted_grants(), *_about_all_names(MENTIONS)]
+
+
+def unseen_wordings() -> Iterator[tuple[str | None, str]]:
+    """Sentences for calibration, each with the family that it grants, if any."""
+    for family, names in (*NAMES.items(), (None, UNLISTED_NAMES)):
+        yield from ((family, grant.format(name)) for name in names for grant in UNSEEN_GRANTS)
+    yield from ((None, sentence) for sentence in _about_all_names(UNSEEN_DENIALS))
+
+
+def _about_all_names(wordings: tuple[str, ...]) -> list[str]:
+    return [text.format(name) for names in NAMES.values() for name in names for text in wordings]

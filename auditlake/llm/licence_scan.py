@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.columns import TEXT_KEY, keyed_texts
 from auditlake.llm.licence_model import UNKNOWN, LicenceModel, paragraphs
+from auditlake.llm.licence_notices import PROPRIETARY
 from auditlake.llm.steps import join_notes, stored
 
 
@@ -40,15 +41,24 @@ def find_notices(docs: DataFrame, model: LicenceModel, min_coverage: float = 0.6
 def document_licences(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """One row for each row of `docs`, from its confirmed notices.
 
-    `licence` is the family of the likeliest one, the first if tied, with its `probability`; without
-    any it is `unknown`, with null. `families` lists all in order of name, and `n_notices` counts.
+    `licence` is the family with the most evidence, the earliest if tied: a licence's own text names
+    others too. Each notice adds its probability times its coverage, but reserving all rights takes
+    no grant back. `probability` is that of the family's likeliest notice. Without any the licence
+    is `unknown`, with null. `families` lists all in order of name, and `n_notices` counts. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    summaries = notices.where("confirmed").groupBy(*TEXT_KEY).agg(
-        F.max_by("family", F.struct("probability", -F.col("paragraph"))).alias("licence"),
+    strength = F.round(F.sum(F.col("probability") * F.col("coverage")), 9)
+    by_family = notices.where("confirmed").groupBy(*TEXT_KEY, "family").agg(
+        F.struct(F.col("family") != PROPRIETARY, strength, -F.min("paragraph")).alias("evidence"),
         F.max("probability").alias("probability"),
-        F.sort_array(F.collect_set("family")).alias("families"),
         F.count("*").alias("n_notices"),
     )
+    summaries = by_family.groupBy(*TEXT_KEY).agg(
+        F.max_by("family", "evidence").alias("licence"),
+        F.max_by("probability", "evidence").alias("probability"),
+        F.sort_array(F.collect_list("family")).alias("families"),
+        F.sum("n_notices").alias("n_notices"),
+    )
     joined, name = join_notes(docs.select("doc_id", "text"), stored(summaries), "left")
     note = F.col(name)
     return joined.select(

@@ -1,3 +1,8 @@
+import re
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from auditlake.llm.jobs import licence_families
@@ -23,8 +28,13 @@ UNSEEN = {
     "The article compares the MIT License with its alternatives.": "unknown",
     "A free public library opened under the terms of the will.": "unknown",
     "Version 2.0 is available.": "unknown",
+    "This program is made available under the terms of the Eclipse Public License 2.0.": "unknown",
+    "Licensed under the Business Source License 1.1.": "unknown",
+    "This project is not licensed under the MIT License.": "unknown",
+    "The manual is released under the GNU Free Documentation License.": "gfdl",
 }
 MIT, APACHE = "Released under the MIT License.", "Licensed under Apache-2.0."
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +50,36 @@ def test_unseen_wordings_get_their_family(spark, model):
     assert {text: found[i] for i, text in enumerate(UNSEEN)} == UNSEEN
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system ships no licence texts")
+def test_whole_licence_texts_get_their_own_family(spark, model):
+    other_names = {"artistic": "unknown", "cc0": "public-domain"}
+    files = sorted(SYSTEM_LICENCES.iterdir())
+    docs = documents(spark, enumerate(file.read_text() for file in files))
+    found = dict(rows(document_licences(docs, find_notices(docs, model)), "doc_id", "licence"))
+    stems = {file.name: file.name.partition("-")[0].lower() for file in files}
+    expected = {name: other_names.get(stem, stem) for name, stem in stems.items()}
+    assert {file.name: found[i] for i, file in enumerate(files)} == expected
+
+
+def test_scores_and_coverage_equal_plain_python(spark, model):
+    expected = []
+    for doc_id, text in enumerate(UNSEEN):
+        words = re.findall(r"[^\W_]+", text.lower())
+        ngrams = {*words, *map(" ".join, pairwise(words))}
+        own = {place for place, ngram in enumerate(model.vocabulary) if ngram in ngrams}
+        logits = np.array(model.weights)[sorted(own)].sum(0) + model.intercepts
+        logits /= model.temperature
+        logits[0] += model.unknown_bias
+        if label := logits.argmax():
+            parts = ([{*one}, {*one} & {*model.distinctive}] for one in model.templates[label])
+            coverage = max(min(len(own & p) / len(p) for p in both if p) for both in parts)
+            chance = float(1 / np.exp(logits - logits[label]).sum())
+            expected.append((doc_id, model.families[label], chance, coverage))
+    docs = documents(spark, enumerate(text.replace("\n", " ") for text in UNSEEN))
+    found = find_notices(docs, model).select("doc_id", "family", "probability", "coverage")
+    assert_rows(found, expected)
+
+
 def test_a_likely_family_without_its_wording_is_not_confirmed(spark, model):
     notices = find_notices(documents(spark, [(1, "GNU Lesser General Public LGPL")]), model, 0.8)
     assert_rows(notices.select("family", "confirmed"), [("lgpl", False)])
