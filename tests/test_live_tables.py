@@ -126,7 +126,7 @@ def test_a_bounded_memory_judges_alike_however_the_stream_is_cut(spark, landing,
         event = activity if vendor == ACTIVITY else audit
         return message(number, vendor, at(published), event(name, at(dated)))
 
-    verdicts = {
+    reasons = {
         copy(0, 0, "forgotten", -60): None,
         copy(1, 0, "a", -60): None,
         copy(2, 1, "b", 0): None,
@@ -138,7 +138,7 @@ def test_a_bounded_memory_judges_alike_however_the_stream_is_cut(spark, landing,
         copy(8, 8, "", 8): "unusable",
         copy(9, 9, "d", -900, AUDIT): None,
     }
-    messages = list(verdicts)
+    messages = list(reasons)
     cuts = {"whole": [messages], "cut": [messages[:3], messages[2:5], messages[5:]]}
     for name, batches in cuts.items():
         stream = read_landing(spark, str(landing / name), "bus_messages")
@@ -151,5 +151,5 @@ def test_a_bounded_memory_judges_alike_however_the_stream_is_cut(spark, landing,
                     await_all([dedupe.start()])
             await_all([dedupe.start()])
         judged = dedupe.set_aside.read().unionByName(dedupe.accepted.read(), True)
-        assert_rows(judged.select("sequence", "reason"), [(m[0], v) for m, v in verdicts.items()])
+        assert_rows(judged.select("sequence", "reason"), [(m[0], v) for m, v in reasons.items()])
     assert rows(dedupe.remembered.read().orderBy("batch"), "ids") == [(3,), (3,), (3,)]
