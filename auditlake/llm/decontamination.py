@@ -1,31 +1,27 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own exam.
 
 Documents are fingerprinted in windows of about the sizes of the items. A Hamming index finds every
-window whose fingerprint is near one of an item's. Each such place is then compared with the whole
-item, exactly. Documents are read twice, and only candidates are shuffled.
+window whose fingerprint is near one of an item's. The passage there is trimmed or extended to what
+it shares with the item, and then compared with the whole item, exactly. Documents are fingerprinted
+once however large the benchmark is, and read once more for the passages.
 
 The votes of a fingerprint come from pairs of neighbouring words. With single words, any two windows
 that use "the" a few times would look alike.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.columns import TEXT_KEY, indices, keyed_texts, plain_words, total, whole_text
-from auditlake.llm.simhash import (
-    block_keys,
-    hamming_index,
-    look_up,
-    window_fingerprints,
-    window_shape,
-)
+from auditlake.llm.simhash import near_windows, window_fingerprints, window_shape
 from auditlake.llm.steps import broadcast_if_small, join_notes, stored
 
-# Besides windows of its own size an item gets these shorter ones, which can lie clear of an edit.
-_FEWEST_TILES = 3
+# Besides windows of its own size an item gets shorter ones, which can lie clear of an edit or
+# inside a partial quote. They have three tiles, or two if the item has just three wide ones.
+_SHORTER_TILES = 3
+_WIDE_STRIDE = 4
 
 
 def find_leaks(
@@ -34,7 +30,7 @@ def find_leaks(
     radius: int = 7,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    max_index_rows: int = 2_000_000,
+    max_index_rows: int = 4_000_000,
 ) -> DataFrame:
     """One row for each text and item of `benchmark` (`item_id, text`) that it contains.
 
@@ -43,18 +39,24 @@ def find_leaks(
     in any case. `similarity` is the Jaccard similarity of the passage's and the item's distinct
     shingles, each weighted by its length; an item shorter than a shingle is one.
 
-    An item that is quoted word for word is always found. An edited one is found if one of its
-    windows stays within `radius` bits and the passage reaches `min_similarity`.
+    An item that is quoted word for word is always found. One with words changed, added or left out
+    is found if one of its windows stays within `radius` bits and the passage, which may be shorter
+    or longer than the item, reaches `min_similarity`.
 
-    The index is broadcast in parts of about `max_index_rows`, with a pass over `docs` for each,
-    and one more if some items are single words. Texts and items that are null or have no words
-    match nothing. Null ids are reported like any other, and repeated rows once.
+    At most `max_index_rows` fingerprints are broadcast, enough for some 35,000 items; the result
+    does not depend on it. Items that are single words take a pass of their own. Texts and items
+    that are null or have no words match nothing, and an empty table gives no rows. Null ids are
+    reported like any other, repeated rows once, and other columns are ignored. A text of any length
+    is taken whole, with all its words and their hashes in memory at once.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     items = stored(
         benchmark.select("item_id", plain_words(whole_text()).alias("item_words"))
         .distinct()
         .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("item_words")})
         .where("length > 0")
+        .withColumn("item_shingles", _shingles(F.col("item_words"), shingle_words))
     )
     texts = keyed_texts(docs)
     gram_words = F.least("length", F.lit(2))
@@ -66,17 +68,24 @@ def find_leaks(
     places = places.agg(F.collect_set(F.struct("item", "start", "end")).alias("places"))
     suspects, note = join_notes(texts, stored(places), "inner")
 
-    def with_passage(place: Column) -> Column:
-        length = place["end"] - place["start"]
-        return place.withField("passage", F.slice("words", place["start"] + 1, length))
-
-    best = F.max_by(F.struct("similarity", "start", "end"), F.struct("similarity", -F.col("start")))
+    def with_surroundings(place: Column) -> Column:
+        slack = F.ceil((place["end"] - place["start"]) * (1 / min_similarity - 1)).cast("int")
+        first = F.greatest(place["start"] - slack, F.lit(0))
+        around = F.slice("words", first + 1, place["end"] + slack - first)
+        return place.withField("first", first).withField("around", around)
+
+    start, end = F.col("start"), F.col("end")
+    spans = F.array(F.struct(start, end), _shared_stretch(shingle_words, min_similarity))
+    passage = F.slice("around", start - F.col("first") + 1, end - start)
+    similarity = _similarity(_shingles(F.col("passage"), shingle_words), F.col("item_shingles"))
+    best = F.max_by(F.struct("similarity", start, end), F.struct("similarity", -start, -end))
     return (
         suspects.withColumn("words", plain_words(F.col("text")))
-        .select(*TEXT_KEY, F.inline(F.transform(F.col(note)["places"], with_passage)))
+        .select(*TEXT_KEY, F.inline(F.transform(F.col(note)["places"], with_surroundings)))
         .join(broadcast_if_small(items), "item")
-        .withColumn("end", F.col("start") + F.size("passage"))
-        .withColumn("similarity", _similarity(F.col("passage"), F.col("item_words"), shingle_words))
+        .select(*TEXT_KEY, "item_id", "item_shingles", "first", "around", F.inline(spans))
+        .withColumn("passage", passage)
+        .withColumns({"end": start + F.size("passage"), "similarity": similarity})
         .groupBy(*TEXT_KEY, "item_id")
         .agg(best.alias("best"))
         .select(*TEXT_KEY, "item_id", "best.*")
@@ -100,39 +109,34 @@ def _candidates(
         return F.zip_with(*ends, lambda first, last: F.xxhash64(first, last)).alias("hashes")
 
     stride, tiles = window_shape(F.col("length") - gram_words + 1)
-    (in_use,) = items.agg(F.collect_set(F.array(stride, tiles))).first()
-    in_use += [(step, _FEWEST_TILES) for step, _ in in_use] or [(1, _FEWEST_TILES)]
+    spared = (stride >= _WIDE_STRIDE).cast("int")
+    fewer_tiles = F.least(tiles - spared, F.lit(_SHORTER_TILES))
+    in_use = items.select(stride, F.explode(F.array(tiles, fewer_tiles))).distinct().collect()
+    in_use = in_use or [(1, _SHORTER_TILES)]
     shapes = [sorted(set(values)) for values in zip(*in_use, strict=True)]
 
     # A text's windows start at multiples of the stride, so an item needs one at each of its words.
-    sizes = F.array(stride * tiles, stride * _FEWEST_TILES).alias("sizes")
+    sizes = F.array(stride * tiles, stride * fewer_tiles).alias("sizes")
     shifted = (
         items.select("*", sizes, F.explode(indices(stride)).alias("shift"))
         .withColumn("words", F.slice("item_words", F.col("shift") + 1, F.col("length")))
         .select("item", "length", "sizes", "shift", hashes("words"))
     )
-    item_windows = (
+    item_windows = stored(
         window_fingerprints(shifted, *shapes)
         .where(F.array_contains("sizes", F.col("size")))
         .selectExpr("item", "length", "shift + start AS offset", "size", "fingerprint")
         .distinct()
     )
-    index = hamming_index(item_windows, radius).drop("size")
-    index = stored(index.withColumnRenamed("fingerprint", "item_fingerprint"))
 
     words = texts.select(*TEXT_KEY, plain_words(F.col("text")).alias("words"))
-    keys = block_keys(F.col("size"), F.col("fingerprint"))
     windows = window_fingerprints(words.select(*TEXT_KEY, hashes("words")), *shapes)
     is_indexed = F.col("size").isin(sorted({step * count for step, count in in_use}))
-    probes = windows.where(is_indexed).withColumn("key", F.explode(keys))
-    parts = max(1, math.ceil(index.count() / max_index_rows))
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    passes = (look_up(probes, index.where(part == i)) for i in range(parts))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    owners = broadcast_if_small(item_windows).withColumnRenamed("fingerprint", "near")
     origin = F.col("start") - F.col("offset")
     return (
-        reduce(DataFrame.union, passes)
-        .where(distance <= radius)
+        near_windows(windows.where(is_indexed), item_windows, radius, max_index_rows)
+        .join(owners, ["size", "near"])
         .select(
             *TEXT_KEY,
             "item",
@@ -142,14 +146,52 @@ def _candidates(
     )
 
 
-def _similarity(passage: Column, item: Column, shingle_words: int) -> Column:
-    def shingles(words: Column) -> Column:
-        starts = indices(F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        runs = F.transform(starts, lambda at: F.slice(words, at + 1, shingle_words))
-        return F.transform(runs, lambda run: F.array_join(run, " "))
+def _shared_stretch(shingle_words: int, min_similarity: float) -> Column:
+    """The `start` and `end` of the words `around` a place that speak most for a quote.
+
+    A passage is similar enough if its shared weight, less `min_similarity` times its foreign
+    weight, reaches a share of the item's. So the stretch with the greatest such sum is sought, in
+    one sweep. A shingle beside the place adds nothing if the place has it already.
+    """
+    skipped, length = F.col("start") - F.col("first"), F.col("end") - F.col("start")
+    in_place = F.greatest(length - shingle_words + 1, F.lit(1))
+
+    def gains(shingles: Column) -> Column:
+        def gain(shingle: Column, at: Column) -> Column:
+            is_inside = at.between(skipped, skipped + in_place - 1)
+            is_new = is_inside | ~F.array_contains(F.slice(shingles, skipped + 1, in_place), shingle)
+            is_shared = F.array_contains("item_shingles", shingle)
+            factor = F.when(is_shared, is_new.cast("double")).otherwise(-min_similarity)
+            return factor * F.length(shingle)
+
+        return F.transform(shingles, gain)
+
+    def stretch(gain: Column, first: Column, end: Column) -> Column:
+        return F.struct(gain.alias("gain"), first.alias("first"), end.alias("end"))
+
+    def swept(state: Column, gain: Column) -> Column:
+        last, best = state["last"], state["best"]
+        grown = stretch(last["gain"] + gain, last["first"], last["end"] + 1)
+        last = F.when(last["gain"] > 0, grown).otherwise(stretch(gain, last["end"], last["end"] + 1))
+        best = F.when(last["gain"] > best["gain"], last).otherwise(best)
+        return F.struct(last.alias("last"), best.alias("best"))
+
+    def in_words(state: Column) -> Column:
+        first, end = (F.col("first") + state["best"][side] for side in ("first", "end"))
+        return F.struct(first.alias("start"), (end + shingle_words - 1).alias("end"))
+
+    none = stretch(F.lit(0.0), F.lit(0), F.lit(0))
+    all_gains = F.transform(F.array(_shingles(F.col("around"), shingle_words)), gains)[0]
+    return F.aggregate(all_gains, F.struct(none.alias("last"), none.alias("best")), swept, in_words)
+
+
+def _shingles(words: Column, shingle_words: int) -> Column:
+    starts = indices(F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, shingle_words), " "))
+
 
+def _similarity(*both: Column) -> Column:
     def weight(distinct: Column) -> Column:
         return total(F.transform(distinct, lambda shingle: F.length(shingle)))
 
-    both = shingles(passage), shingles(item)
     return weight(F.array_intersect(*both)) / weight(F.array_union(*both))

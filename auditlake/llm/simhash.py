@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.columns import literal
+from auditlake.llm.steps import stored
 
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
@@ -78,47 +79,69 @@ def window_fingerprints(
     )
 
 
-def block_keys(size: Column, fingerprint: Column) -> Column:
-    """The keys under which to look a window up: its size with each block of its fingerprint."""
-
-    def key(block: int) -> Column:
-        bits = F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        own_size = F.shiftleft(size.cast("long"), _BLOCK_BITS + (_BLOCKS - 1).bit_length())
-        return own_size.bitwiseOR(block << _BLOCK_BITS).bitwiseOR(bits)
-
-    return F.array(*map(key, range(_BLOCKS)))
-
+def near_windows(
+    probes: DataFrame, known: DataFrame, radius: int, max_index_rows: int
+) -> DataFrame:
+    """Each of `probes` with every `known` fingerprint of its `size` within `radius` bits, as `near`.
 
-def hamming_index(windows: DataFrame, radius: int) -> DataFrame:
-    """A row for each `key` under which any fingerprint within `radius` bits may seek a window.
+    Two such fingerprints differ by at most `radius // 4` bits in one of their four blocks, so it is
+    enough to match blocks with all their variants of that many flips (Norouzi, Punjani and Fleet,
+    "Fast search in Hamming space with multi-index hashing", 2012). A pair is listed once for each
+    block that finds it.
 
-    Two such fingerprints differ by at most `radius // 4` bits in one of their four blocks, so every
-    block is filed with all its variants of that many flips (Norouzi, Punjani and Fleet, "Fast
-    search in Hamming space with multi-index hashing", 2012).
+    `probes` is read once, and no index of over `max_index_rows` fingerprints is broadcast. The
+    variants are filed in the index if it stays that small. Otherwise the probes try them, and only
+    if the index is too large even without them are both sides shuffled.
     """
     flips = [
         sum(1 << bit for bit in bits)
         for count in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
+    known = stored(known.select("size", "fingerprint").distinct())
+    entries = known.count() * _BLOCKS
+    is_broadcast = entries <= max_index_rows
+    filed, asking = _by_block(known), _by_block(probes)
+    if is_broadcast and entries * len(flips) > max_index_rows:
+        asking = _flipped(asking, flips)
+    else:
+        filed = _flipped(filed, flips)
+
+    index = stored(filed.groupBy("key").agg(F.collect_list("fingerprint").alias("filed")))
     return (
-        windows.withColumn("key", F.explode(block_keys(F.col("size"), F.col("fingerprint"))))
-        .withColumn("flip", F.explode(literal(flips, "array<bigint>")))
-        .select(*windows.columns, F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+        _with_entries(asking, index)
+        .join(index.hint("broadcast" if is_broadcast else "merge"), "key")
+        .select(*probes.columns, F.explode("filed").alias("near"))
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near"))) <= radius)
     )
 
 
-def look_up(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Join `probes` by `key` to a part of a `hamming_index` that is small enough to broadcast.
+def _by_block(windows: DataFrame) -> DataFrame:
+    """A row for each `key` of a window: its size with one block of its fingerprint."""
+
+    def key(block: int) -> Column:
+        bits = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
+        size = F.shiftleft(F.col("size").cast("long"), _BLOCK_BITS + (_BLOCKS - 1).bit_length())
+        return size.bitwiseOR(block << _BLOCK_BITS).bitwiseOR(bits)
+
+    return windows.withColumn("key", F.explode(F.array(*map(key, range(_BLOCKS)))))
+
+
+def _flipped(blocks: DataFrame, flips: list[int]) -> DataFrame:
+    variants = blocks.withColumn("flip", F.explode(literal(flips, "array<bigint>")))
+    return variants.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
+def _with_entries(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The probes whose `key` is in the index, by a bitmap of 32 KB for each size of window.
 
-    Most keys have no entry. A bitmap of those that do fits into the processor's cache, where the
-    index does not, so it is asked first.
+    The bitmap fits into the processor's cache, where the index does not.
     """
     bitmap = index.groupBy(F.expr("shiftright(key, 6) AS word")).agg(
         F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
     )
     has_entry = F.expr("shiftright(key, 6) = word AND getbit(bits, int(key & 63)) = 1")
-    return probes.join(F.broadcast(bitmap), has_entry, "left_semi").join(F.broadcast(index), "key")
+    return probes.join(F.broadcast(bitmap), has_entry, "left_semi")
 
 
 def _tiled(texts: DataFrame, carried: list[str], strides: Sequence[int]) -> DataFrame:

@@ -1,12 +1,12 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlake.llm.decontamination import drop_contaminated, find_leaks
 from auditlake.llm.jobs import benchmark_leaks
-from auditlake.llm.simhash import block_keys, hamming_index, window_fingerprints
+from auditlake.llm.simhash import near_windows, window_fingerprints
 from auditlake.llm.steps import stored
 from auditlake.llm.tables import read_table
 from tests.comparing import assert_rows, rows, values
@@ -50,13 +50,23 @@ def test_fingerprints_are_the_majorities_of_their_hashes_bits(spark):
     assert_rows([(start, size, value % 2**64) for start, size, value in found], expected)
 
 
-def test_the_index_finds_every_fingerprint_within_the_radius(spark):
-    chance, fingerprint = random.Random(0), -0x123456789ABCDEF
-    flips = [sum(1 << bit for bit in chance.sample(range(63), 7)) for _ in range(2000)]
-    near = frame(spark, [(fingerprint ^ flip,) for flip in flips], "near bigint")
-    index = hamming_index(frame(spark, [(12, fingerprint)], "size int, fingerprint bigint"), 7)
-    probes = near.select("near", F.explode(block_keys(F.lit(12), F.col("near"))).alias("key"))
-    assert probes.join(index, "key").select("near").distinct().count() == len(set(flips))
+@pytest.mark.parametrize(("max_index_rows", "is_shuffled"), [(68, False), (4, False), (3, True)])
+def test_the_index_finds_every_fingerprint_within_the_radius_in_one_pass(
+    spark, max_index_rows, is_shuffled
+):
+    chance, fingerprint, schema = random.Random(0), -0x123456789ABCDEF, "size int, fingerprint long"
+
+    def flipped(bits):
+        return fingerprint ^ sum(1 << bit for bit in chance.sample(range(63), bits))
+
+    near = {(12, flipped(7)) for _ in range(2000)}
+    others = [(16, fingerprint), *((12, flipped(8)) for _ in range(200))]
+    probes = stored(frame(spark, [*near, *others], schema))
+    found = near_windows(probes, frame(spark, [(12, fingerprint)], schema), 7, max_index_rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[size#", plan)) == 1
+    assert ("SortMergeJoin" in plan) == is_shuffled
+    assert_rows(found.distinct(), [(*probe, fingerprint) for probe in near])
 
 
 def test_a_quoted_item_is_found_at_any_length_and_offset(spark):
@@ -81,6 +91,37 @@ def test_a_changed_word_rarely_hides_an_item(spark):
     assert found <= alike and len(found) >= 0.95 * len(alike) > 45
 
 
+def test_quotes_of_another_length_are_found_as_by_trying_every_passage(spark):
+    edits = {
+        "swapped": lambda words, at: [*words[:at], "other", *words[at + 1 :]],
+        "inserted": lambda words, at: [*words[:at], "other", *words[at:]],
+        "deleted": lambda words, at: words[:at] + words[at + 1 :],
+        "three inserted": lambda words, at: [*words[:at], "one", "more", "thing", *words[at:]],
+        "beginning": lambda words, _: words[: len(words) * 88 // 100],
+        "ending": lambda words, _: words[len(words) * 12 // 100 :],
+    }
+    chance, items = random.Random(0), {i: prose(-i, 20 + i % 60) for i in range(1, 121)}
+    cases = []
+    for item_id, item in items.items():
+        for name, edit in edits.items():
+            quote = " ".join(edit(item.split(), chance.randrange(len(item.split()))))
+            before, after = (prose(chance.getrandbits(30), chance.randrange(9)) for _ in range(2))
+            cases.append((name, item_id, f"{before} {quote} {after}".split()))
+    docs = documents(spark, [(i, " ".join(words)) for i, (*_, words) in enumerate(cases)])
+    leaks = rows(find_leaks(docs, benchmark(spark, items.items())).drop("text_hash"))
+
+    for doc_id, item_id, similarity, start, end in leaks:
+        passage = " ".join(cases[doc_id][2][start:end])
+        assert 0.8 <= similarity == pytest.approx(weighted_jaccard(passage, items[item_id]))
+    found, outcomes = {leak[0] for leak in leaks}, {name: [] for name in edits}
+    for doc_id, (name, item_id, words) in enumerate(cases):
+        spans = ((a, b) for a, b in combinations(range(len(words) + 1), 2) if 3 * (b - a) > len(words))
+        if any(weighted_jaccard(" ".join(words[a:b]), items[item_id]) >= 0.8 for a, b in spans):
+            outcomes[name].append(doc_id in found)
+    for name, hits in outcomes.items():
+        assert sum(hits) >= 0.9 * len(hits) > 30, name
+
+
 def test_edits_and_odd_rows(spark):
     item = prose(1, 60)
     words = item.split()
