@@ -12,7 +12,7 @@ from auditlake.llm.licence_model import train_licence_model
 from auditlake.llm.licence_scan import document_licences, find_notices
 from auditlake.llm.perspectives import rotate_perspectives
 from auditlake.llm.quality import MIN_SCORE, quality_score, train_classifier
-from auditlake.llm.randomness import labelled_strings, train_randomness_model
+from auditlake.llm.randomness import corpus_randomness_model
 from auditlake.llm.repeats import find_repeats, remove_repeats
 from auditlake.llm.secret_scan import KNOWN_SHAPES, RANDOM, find_secrets
 from auditlake.llm.steps import join_notes, stored
@@ -99,7 +99,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, with counts and a digest of those of known shapes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    secrets = find_secrets(docs, train_randomness_model(labelled_strings(docs)))
+    secrets = find_secrets(docs, corpus_randomness_model(docs))
     joined, note = join_notes(docs, stored(secrets), "left")
     spans = F.coalesce(F.col(note)["spans"], F.array())
 

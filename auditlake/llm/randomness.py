@@ -2,11 +2,12 @@
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.llm.code_words import code_words
 from auditlake.llm.columns import literal, total, whole_text
 from auditlake.llm.steps import bounded_sample, stored
 
@@ -17,17 +18,42 @@ _STATES = len(ALPHABET) + 1
 _PSEUDO_COUNT = 0.5
 _THREE_WORDS = r"(?<![A-Za-z])[A-Za-z]++ [A-Za-z]++ [A-Za-z]++"
 
+# A string is scored a stretch at a time, so that a blob never becomes one array of characters.
+_STRETCH = r"(?s).{1,4096}"
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of states, ln P(next | previous, random) - ln P(next | previous, ordinary)."""
+    """For each pair of states, ln P(next | previous, random) - ln P(next | previous, ordinary).
+
+    A string counts as random if these sum to `threshold`. The default stands for a prior of about
+    3,000 ordinary strings to one secret.
+    """
 
     log_ratios: tuple[float, ...]
+    threshold: float = 8.0
 
     def log_ratio(self, text: Column) -> Column:
         """How much likelier a string is under the random chain, as a natural logarithm."""
         table = literal(list(self.log_ratios), "array<double>")
-        return total(F.transform(_transitions(text), lambda transition: table[transition]))
+
+        def progress(ratio: Column, state: Column) -> Column:
+            return F.struct(ratio.alias("ratio"), state.alias("state"))
+
+        def further(so_far: Column, stretch: Column) -> Column:
+            steps = F.transform(_transitions(stretch, so_far["state"]), lambda step: table[step])
+            return progress(so_far["ratio"] + total(steps), _state(F.right(stretch, F.lit(1))))
+
+        stretches = F.regexp_extract_all(text, F.lit(_STRETCH), 0)
+        return F.aggregate(stretches, progress(F.lit(0.0), F.lit(0)), further)["ratio"]
+
+
+def corpus_randomness_model(docs: DataFrame) -> RandomnessModel:
+    """A model of four fifths of the `labelled_strings` of `docs`, `calibrated` on the rest."""
+    samples = stored(labelled_strings(docs))
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    model = train_randomness_model(samples.where(~is_held_out))
+    return calibrated(model, samples.where(is_held_out))
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -35,7 +61,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     Rows with a null in either column are ignored, and a chain without samples is uniform.
     """
-    transitions = F.explode(_transitions(F.col("text"))).alias("transition")
+    transitions = F.explode(_transitions(F.col("text"), F.lit(0))).alias("transition")
     counted = samples.select("is_random", transitions)
     counts = {label: [_PSEUDO_COUNT] * _STATES**2 for label in (True, False)}
     for label, transition, count in counted.dropna().groupBy(*counted.columns).count().collect():
@@ -49,29 +75,47 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(round(random - ordinary, 3) for random, ordinary in pairs))
 
 
+def calibrated(
+    model: RandomnessModel, held_out: DataFrame, false_alarms: float = 0.001
+) -> RandomnessModel:
+    """Raise the threshold, if need be, until only that share of ordinary samples is above it."""
+    quantile = F.percentile_approx(model.log_ratio(F.col("text")), 1 - false_alarms, 100_000)
+    (needed,) = held_out.where(~F.col("is_random")).agg(quantile).first()
+    return model if needed is None else replace(model, threshold=max(model.threshold, needed))
+
+
 def labelled_strings(
     docs: DataFrame, max_documents: int = 1_000, max_phrases: int = 20_000
 ) -> DataFrame:
     """Samples for a corpus whose secrets nobody has labelled: `text, is_random`.
 
-    Up to `max_phrases` phrases of three words are drawn from up to `max_documents` documents. Each
-    gives an ordinary identifier in one of the usual naming styles, so the model knows the corpus's
-    own languages, and a digest in one of the usual encodings of keys.
+    The random ones are `max_phrases` digests in the usual encodings of keys. The ordinary ones are
+    phrases of three words in the usual naming styles: `max_phrases` made of programmers' words, and
+    up to as many from up to `max_documents` documents, so that the model knows the corpus's own
+    languages too. A corpus that is empty or in another script thus still gives both kinds.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), max_documents)
-    phrases = F.regexp_extract_all(whole_text(), F.lit(_THREE_WORDS), 0)
-    phrases = stored(texts.select(F.explode(phrases).alias("phrase")))
-    phrase = F.col("phrase")
-    samples = [
-        F.struct(_one_of(styles, phrase).alias("text"), F.lit(label).alias("is_random"))
-        for label, styles in ((False, _identifiers(phrase)), (True, _keys(phrase)))
-    ]
-    return bounded_sample(phrases, max_phrases, "phrase").select(F.inline(F.array(*samples)))
+    quoted = F.regexp_extract_all(whole_text(), F.lit(_THREE_WORDS), 0)
+    quoted = stored(texts.select(F.explode(quoted).alias("phrase")))
+
+    numbers, words = docs.sparkSession.range(max_phrases), code_words()
+    draws = (F.pmod(F.hash("id", F.lit(place)), F.lit(len(words))) for place in range(3))
+    coined = F.concat_ws(" ", *(literal(words, "array<string>")[draw] for draw in draws))
+    phrases = bounded_sample(quoted, max_phrases, "phrase").union(numbers.select(coined))
+
+    phrase, seed = F.col("phrase"), F.col("id").cast("string")
+    ordinary = phrases.select(_one_of(_identifiers(phrase), phrase), F.lit(False))
+    keys = numbers.select(_one_of(_keys(seed), seed), F.lit(True))
+    return ordinary.union(keys).toDF("text", "is_random")
+
+
+def _state(char: Column) -> Column:
+    return F.position(char, F.lit(ALPHABET))
 
 
-def _transitions(text: Column) -> Column:
-    states = F.transform(F.split(text, ""), lambda char: F.position(char, F.lit(ALPHABET)))
-    previous = F.slice(F.array_prepend(states, 0), 1, F.length(text))
+def _transitions(text: Column, first_state: Column) -> Column:
+    states = F.transform(F.split(text, ""), _state)
+    previous = F.slice(F.array_prepend(states, first_state), 1, F.length(text))
     return F.array_compact(F.zip_with(previous, states, lambda a, b: a * _STATES + b))
 
 
@@ -97,8 +141,8 @@ def _identifiers(phrase: Column) -> list[Column]:
     ]
 
 
-def _keys(phrase: Column) -> list[Column]:
-    digest = F.sha2(phrase, 256).substr(1, 48)
+def _keys(seed: Column) -> list[Column]:
+    digest = F.sha2(seed, 256).substr(1, 48)
     base64 = F.base64(F.unhex(digest))
     letters_and_digits = F.translate(base64, "+/", "")
     return [

@@ -5,12 +5,22 @@ import math
 import random
 import re
 import string
+from itertools import pairwise
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyspark.sql
 import pytest
 from pyspark.sql import functions as F
 
 from auditlake.llm.jobs import secret_spans
-from auditlake.llm.randomness import ALPHABET, labelled_strings, train_randomness_model
+from auditlake.llm.randomness import (
+    ALPHABET,
+    calibrated,
+    corpus_randomness_model,
+    train_randomness_model,
+)
 from auditlake.llm.secret_scan import find_secrets, mask_secrets
 from auditlake.llm.tables import read_table
 from tests.comparing import assert_rows, rows
@@ -39,6 +49,11 @@ def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_log_ratio(model, text: str) -> float:
+    states = [0, *(ALPHABET.find(char) + 1 for char in text)]
+    return sum(model.log_ratios[a * (len(ALPHABET) + 1) + b] for a, b in pairwise(states))
+
+
 def spans_by_id(secrets) -> dict:
     return {
         doc_id: [(span["kind"], span["start"], span["end"]) for span in spans]
@@ -49,7 +64,7 @@ def spans_by_id(secrets) -> dict:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(None, None), *((i, prose(i, 400)) for i in range(60))])
-    return train_randomness_model(labelled_strings(docs))
+    return corpus_randomness_model(docs)
 
 
 def test_the_ratio_of_two_small_chains(spark):
@@ -103,13 +118,55 @@ def test_masking_odd_rows(spark, model):
     assert_clashes_kept(masked)
 
 
-def test_an_empty_corpus_trains_a_model_that_suspects_nothing(spark):
-    empty = documents(spark, [])
-    model = train_randomness_model(labelled_strings(empty))
+def test_no_samples_train_a_model_that_suspects_nothing(spark):
+    empty, samples = documents(spark, []), frame(spark, [], "text string, is_random boolean")
+    model = calibrated(train_randomness_model(samples), samples)
     assert not any(model.log_ratios)
     assert mask_secrets(empty, find_secrets(empty, model)).isEmpty()
 
 
+@pytest.mark.parametrize("corpus", [[], [(1, "ключ лежит под ковриком у двери")]])
+def test_keys_are_found_though_the_corpus_has_no_latin_words(spark, corpus):
+    model, chance = corpus_randomness_model(documents(spark, corpus)), random.Random(2)
+    texts = [f"ключ {''.join(chance.choices(ALPHABET[:62], k=32))} здесь" for _ in range(50)]
+    found = spans_by_id(find_secrets(documents(spark, enumerate(texts)), model))
+    assert found == {doc_id: [("random", 5, 37)] for doc_id in range(50)}
+
+
+def test_the_names_in_libraries_that_the_model_never_saw_are_left_alone(spark, model):
+    modules = [pd, pd.errors, pa, pc, pyspark, pyspark.sql, pyspark.sql.types, pyspark.errors, F]
+    classes = [kind for each in modules for kind in vars(each).values() if isinstance(kind, type)]
+    names = {name for owner in modules + classes for name in dir(owner) if len(name) >= 16}
+    flagged = find_secrets(documents(spark, enumerate(names)), model).count()
+    assert len(names) > 800 and flagged < 0.01 * len(names)
+
+
+def test_calibration_lifts_the_threshold_to_the_ordinary_samples(spark, model):
+    serial = "Zq8Xk2Vw9Jf4Qp7Yh3Gd"
+    held_out = frame(spark, [(serial, False), (serial * 2, True)], "text string, is_random boolean")
+    assert model.threshold < plain_log_ratio(model, serial)
+    assert calibrated(model, held_out).threshold == pytest.approx(plain_log_ratio(model, serial))
+
+
+def test_random_spans_match_their_plain_definition(spark, model):
+    chance = random.Random(3)
+    parts = [*"read Buffer size_ Zq8 Xk2 V w9 J/ é".split(), " "]
+    texts = ["".join(chance.choices(parts, k=80)) for _ in range(200)]
+    texts.append(f"blob: {''.join(chance.choices(ALPHABET, k=2_000_000))}.")
+    found = spans_by_id(find_secrets(documents(spark, enumerate(texts)), model))
+    assert 20 < len(found) < len(texts)
+    for doc_id, text in enumerate(texts):
+        runs = re.finditer(f"[{re.escape(ALPHABET)}]{{16,}}", text)
+        secrets = (run for run in runs if plain_log_ratio(model, run[0]) >= model.threshold)
+        assert found.get(doc_id, []) == [("random", *run.span()) for run in secrets]
+
+
+def test_the_chain_carries_on_through_a_long_string(spark, model):
+    text = "".join(random.Random(4).choices(ALPHABET, k=10_000))
+    ((found,),) = rows(spark.range(1).select(model.log_ratio(F.lit(text))))
+    assert found == pytest.approx(plain_log_ratio(model, text), abs=1e-4)
+
+
 def test_the_job_reports_the_known_shapes_and_leaves_prose_alone(spark, data_dir):
     def report(text):
         spans = known_spans(text)
