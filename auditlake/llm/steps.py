@@ -1,7 +1,9 @@
 """Intermediate tables between the steps of an operator, and joins back to the documents."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
 # A step's shuffle files are freed when it ends, not when the JVM next collects its garbage.
 _STEP_SETTINGS = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For each session, how many of its steps are running and the settings that it had before them.
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_settings_lock = Lock()
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """End a step with a table in the shared folder, which outlives any executor."""
@@ -61,9 +68,22 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> tuple[DataFrame,
 
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings for one write, and then give the session its own back."""
-    with ExitStack() as restore:
-        for name, value in _STEP_SETTINGS.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    """Apply the settings for one write. The session gets its own back once no step is running."""
+    with _settings_lock:
+        if spark not in _running_steps:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+            _apply(spark, _STEP_SETTINGS)
+        _running_steps[spark] += 1
+    try:
         yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _apply(spark, _own_settings.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
