@@ -89,11 +89,13 @@ def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """The mix for one of the planned budgets: a row for each copy of a document that it takes.
 
-    `epoch` numbers a document's copies from 0, and replaces any column of that name.
+    `epoch` numbers a document's copies from 0. Other columns pass through: if one has that name,
+    the new one gets underscores appended. An empty table stays empty, and a text of any length is
+    only counted and hashed where it lies.
     """
     joined, entry = _with_plan(docs, broadcast_if_small(plan).where(F.col("budget") == budget))
     copies = _copies(entry, _row_hash()).cast("int")
-    return joined.withColumn("epoch", F.explode(indices(copies))).drop(entry)
+    return joined.withColumn(unused_name(docs, "epoch"), F.explode(indices(copies))).drop(entry)
 
 
 def _row_hash() -> Column:

@@ -17,8 +17,11 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of a table. Numbers may be stored at any width."""
+def read_table(
+    spark: SparkSession, folder: str, name: str, keep_others: bool = False
+) -> DataFrame:
+    """The declared columns of a table, and on request its others. Numbers may have any width."""
     prefer(configure(spark), SMALL_BATCHES)
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
-    return table.to(StructType.fromDDL(SCHEMAS[name]))
+    table, schema = spark.read.parquet(f"{folder}/{name}.parquet"), StructType.fromDDL(SCHEMAS[name])
+    others = [field for field in table.schema if field.name.lower() not in schema.names]
+    return table.to(StructType([*schema, *others]) if keep_others else schema)

@@ -46,7 +46,7 @@ def top_k(
     start at 1, and ties go to the smaller id. Rows whose id, vector or any component is null take
     no part. Shorter vectors are padded with zeros, and a score beyond a bigint counts as the
     nearest bigint. A repeated row is found once for each time; queries that share an id share one
-    ranking.
+    ranking. If either table is empty there are no rows, and other columns are ignored.
 
     Every block of about `block_queries` meets every block of about `block_vectors` in one call,
     which bounds its memory, however many rows share an id or a vector. Only the `k` best of each

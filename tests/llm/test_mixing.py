@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditlake.llm import mixing
 from auditlake.llm.jobs import source_mix
@@ -62,6 +63,21 @@ def test_budgets_are_met_and_nested(spark):
         smaller = [row[3] for row in own]
 
 
+def test_histograms_take_the_same_documents_as_sorting_and_adding_up(spark):
+    docs = [(i, "aab"[i % 3], "w " * (1 + i * i % 23)) for i in range(500)]
+    sizes = mixing.document_sizes(corpus(spark, docs))
+    plan = mixing.plan_mix(sizes, mixing.weights_in_turn([3, 4]), [0.93], seed=5, bucket_bits=6)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), "row_hash"), 1)
+    in_order = sorted(rows(sizes.select(place, "doc_id", "source", "size")))
+    expected = []
+    for name, source_size, target in rows(plan, "source", "source_size", "target"):
+        epochs, missing = divmod(target, source_size)
+        for _, doc_id, _, size in (row for row in in_order if row[2] == name):
+            expected.append((doc_id, int(epochs) + (missing >= size / 2)))
+            missing -= size
+    assert_rows(mixing.count_copies(sizes, plan).select("doc_id", "copies"), expected)
+
+
 def test_targets_are_met_when_most_rows_share_an_id_or_have_none(spark):
     texts = [f"text{i} " * (1 + i % 7) for i in range(600)]
     docs = corpus(spark, [((None, 5, i)[i % 3], "ab"[i % 2], text) for i, text in enumerate(texts)])
@@ -82,6 +98,8 @@ def test_the_mix_repeats_rows_with_all_their_columns(spark):
     assert mix.columns == [*docs.columns, "epoch"]
     assert_rows(mix.select("doc_id", "epoch"), [(row[0], n) for row in odd for n in (0, 1)])
     assert_clashes_kept(mix)
+    dated = mixing.apply_mix(docs.withColumn("epoch", F.lit("mine")), plan, 2.0)
+    assert_rows(dated.select("epoch", "epoch_").distinct(), [("mine", 0), ("mine", 1)])
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):

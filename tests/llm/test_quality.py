@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -65,6 +66,36 @@ def test_only_a_pair_term_learns_an_exclusive_or():
     assert held_out_accuracy(fit(points[:2000], labels[:2000], Boosting(pairs=0))) < 0.6
 
 
+def test_tables_equal_stumps_that_are_boosted_by_trying_every_cut():
+    chance = np.random.default_rng(2)
+    points = chance.integers(0, 5, (300, 3)).astype(float)
+    labels = (points @ (1, -1, 0.5) + chance.normal(size=300) > 1).astype(float)
+    log_odds = np.full(300, math.log((labels.sum() + 1) / (301 - labels.sum())))
+    for column in [*points.T] * 4:
+        predicted = 1 / (1 + np.exp(-log_odds))
+        slope, curvature = labels - predicted, predicted * (1 - predicted)
+        stumps = (
+            sum(side * slope[side].sum() / (curvature[side].sum() + 1) for side in (low, ~low))
+            for low in (column <= cut for cut in range(4))
+        )
+        log_odds += 0.1 * max(stumps, key=slope.dot)
+    fitted = fit(points, labels, Boosting(rounds=4, depth=1, pairs=0))
+    assert fitted.probability(points) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_scores_equal_table_entries_that_are_looked_up_one_by_one(spark, model):
+    def score(text):
+        (measured,), log_odds = text_features(pa.array([text])), model.intercept
+        for term in model.terms:
+            axes = zip(term.features, term.edges, strict=True)
+            log_odds += term.table[tuple(sum(edges < measured[at]) for at, edges in axes)]
+        return 1 / (1 + math.exp(-log_odds))
+
+    texts = [f"{prose(i, 3 * i)} {junk(i, i % 7 * 9)}" for i in range(60)]
+    scores = documents(spark, enumerate(texts)).select("doc_id", quality_score(model))
+    assert dict(rows(scores)) == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_the_whole_text_counts_and_odd_rows_get_scores(spark, model):
     texts = {1: prose(1, 200_000), 2: f"{prose(2, 2_000)} {junk(2, 200_000)}", 3: "", 4: None}
     docs = documents(spark, [*texts.items(), (None, texts[1])])
