@@ -31,7 +31,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Of repeated rows one stays. Texts that are null or have no words resemble nothing and all stay.
+    Of rows that agree in id and text one stays, chosen by its other columns and so the same in
+    every run. Texts that are null or have no words resemble nothing and all stay.
     """
     classes = similarity_classes(docs, shingle_words=5, threshold=0.8, count_links=False)
     return drop_near_duplicates(docs, classes)
@@ -51,7 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix: a row for each copy of a document, numbered in `epoch`.
 
-    Null is a source like any other, and rows that share an id are drawn together.
+    Null is a source like any other, and rows that agree in id and text are drawn together. A column
+    that is already named `epoch` stays, and the new one gets an underscore appended.
     """
     return apply_mix(docs, training_mix_plan(document_sizes(docs)), MIX_BUDGET)
 
@@ -67,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents", keep_others=True)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
