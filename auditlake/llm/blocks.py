@@ -1,14 +1,7 @@
-"""A tokenised corpus in blocks of a few megabytes, and corpus-wide facts about their n-grams.
-
-A corpus has about as many distinct n-grams as words, so no table of them can be broadcast, and a
-row for each would cost ten times the text to shuffle. Instead every block lists its distinct
-n-grams once, cut by hash into shards. A shard combines what the blocks said about each n-gram and
-replies to each block in the order in which it asked, so the keys do not travel back. However common
-an n-gram is, it costs its shard one entry per block, like any partial aggregate.
-"""
+"""A tokenised corpus in blocks of a few megabytes, and corpus-wide facts about their n-grams."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,12 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.arrays import changes, flat, lists, numbered
+from auditlake.llm.exchange import Exchange, Pooling, Values, message_schema
 from auditlake.llm.steps import stored_meanwhile
 from auditlake.llm.words import PIECE_BYTES, Utf8, Words, pieces
 
-# Named integer arrays with one element per key.
-Values = dict[str, np.ndarray]
+# A block's keys are cut into at most so many messages, which keeps each a few kilobytes long.
+MAX_FAN_OUT = 1024
 
 # A shard's keys take up about as many bytes as a block's text.
 _KEY_BYTES = 8
@@ -52,48 +45,25 @@ class Corpus:
     """A stored table with one row per block."""
 
     blocks: DataFrame
-    shards: int
+    exchange: Exchange
 
     def pool(
-        self,
-        offer: Callable[[Block], tuple[np.ndarray, Values]],
-        offered: Sequence[str],
-        combine: Callable[[np.ndarray, Values], Values],
-        combined: Sequence[str],
+        self, offer: Callable[[Block], tuple[np.ndarray, Values]], pooling: Pooling
     ) -> DataFrame:
-        """Combine values by key over all blocks, giving rows that `replies` reads.
+        """Combine values by key over all blocks, giving rows that `exchange.replies` reads.
 
-        `offer` gives a block's distinct hashes in ascending order, with the values `offered`.
-        `combine` gets the entries of a shard, with equal keys numbered alike from 0, and gives
-        the values `combined` for each entry.
+        `offer` gives a block's distinct hashes in ascending order, with the values for each.
         """
-        shards = np.uint64(self.shards)
+        exchange = self.exchange
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     block = _decoded(batch, row)
-                    keys, values = offer(block)
-                    shard = ((keys >> np.uint64(32)) * shards >> np.uint64(32)).view(np.int64)
-                    bounds = np.append(np.flatnonzero(changes(shard)), len(keys))
-                    asked = shard[bounds[:-1]]
-                    yield pa.record_batch(
-                        {"block": np.full_like(asked, block.number), "shard": asked}
-                        | {"key": lists(keys, bounds)}
-                        | {name: lists(values[name], bounds) for name in offered}
-                    )
-
-        def reply(questions: pa.Table) -> pa.Table:
-            keys, bounds = flat(questions["key"])
-            offers = {name: flat(questions[name])[0] for name in offered}
-            values = combine(numbered(keys)[1], offers)
-            return pa.table(
-                {"block": questions["block"], "shard": questions["shard"]}
-                | {name: lists(values[name], bounds) for name in combined}
-            )
-
-        questions = self.blocks.mapInArrow(ask, _message_schema("key", *offered))
-        return questions.groupBy("shard").applyInArrow(reply, _message_schema(*combined))
+                    yield exchange.ask(block.number, *offer(block))
+
+        questions = self.blocks.mapInArrow(ask, message_schema("key", *pooling.offered))
+        return exchange.answer(questions, pooling)
 
     def receive(
         self, messages: DataFrame, handle: Callable[[Block, pa.Table], pa.Table], schema: str
@@ -126,24 +96,8 @@ def tokenised(
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     with stored_meanwhile(blocks, _LARGE_ROWS) as table:
         tokens = table.agg(F.sum("n_tokens")).first()[0] or 1
-        yield Corpus(table.drop("n_tokens"), math.ceil(tokens * _KEY_BYTES / block_bytes))
-
-
-def replies(received: pa.Table, name: str) -> np.ndarray:
-    """One combined value for each key that a block offered, in the order of its keys."""
-    return flat(received.select(["shard", name]).drop_null().sort_by("shard")[name])[0]
-
-
-def counted_elsewhere(key_numbers: np.ndarray, values: Values) -> Values:
-    """The way to `combine` counts: the sum of the other blocks', which is mostly a cheap 0."""
-    return {
-        name: np.bincount(key_numbers, counts).astype(np.int64)[key_numbers] - counts
-        for name, counts in values.items()
-    }
-
-
-def _message_schema(*names: str) -> str:
-    return ", ".join(["block bigint", "shard bigint", *(f"{name} array<bigint>" for name in names)])
+        shards = math.ceil(tokens * _KEY_BYTES / block_bytes)
+        yield Corpus(table.drop("n_tokens"), Exchange.over(shards, MAX_FAN_OUT))
 
 
 def _encoded(docs: pa.RecordBatch, lower_case: bool) -> pa.RecordBatch:

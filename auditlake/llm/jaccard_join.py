@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import bounds_of, changes, flat, lists, numbered, scrambled
-from auditlake.llm.blocks import Block, Values, counted_elsewhere, replies, tokenised
+from auditlake.llm.blocks import Block, tokenised
 from auditlake.llm.columns import TEXT_KEY, keyed_texts
+from auditlake.llm.exchange import Pooling, Values, replies
 from auditlake.llm.set_skipping import Sets, linked_sets
 from auditlake.llm.steps import broadcast_if_small, join_notes, stored, stored_meanwhile
 from auditlake.llm.words import PIECE_BYTES, Words
@@ -61,14 +62,16 @@ def similarity_classes(
     Every input row gives `doc_id, text_hash, n_shingles, is_linked`, and in `component_id` the
     smallest id that links lead to, its own included. With `count_links` it also gives its number of
     links `n_links`; the other columns are the same either way. Repeated rows are linked like any
-    copies. Rows without an id are linked as well, but never give a component its id.
+    copies. Rows without an id are linked as well, but never give a component its id. An empty table
+    gives no rows, and other columns are ignored. A text of any length is taken whole: one that is
+    longer than `block_bytes` makes its block that large, and its task's memory grows to match.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     with tokenised(keyed_texts(docs), lower_case=True, block_bytes=block_bytes) as corpus:
         offer = partial(_offer, shingle_words)
-        pooled = corpus.pool(offer, ["holders"], counted_elsewhere, ["holders"])
+        pooled = corpus.pool(offer, Pooling(["holders"], ["holders"]))
         with stored_meanwhile(pooled) as holders:
             describe = partial(_describe, shingle_words, ratio)
             described = stored(corpus.receive(holders, describe, _DESCRIBED))
@@ -94,7 +97,8 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep of each component of `classes` the document with the smallest id, once.
 
-    Rows without links all stay. Linked rows of which none has an id stay, one for each text.
+    Rows without links all stay. Linked rows of which none has an id stay, one for each text. Of rows
+    that agree in id and text, the one stays whose other columns come first when written as JSON.
     """
     linked = classes.where("is_linked").groupBy(*TEXT_KEY, "component_id").count()
     is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -103,7 +107,9 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     if affected.where(is_kept).isEmpty():
         return untouched
     repeated, note = join_notes(docs, affected.where(is_kept), "inner")
-    return untouched.union(repeated.dropDuplicates([note]).drop(note))
+    row = F.struct("*").dropFields(note).alias("row")
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    return untouched.union(repeated.select(note, row).groupBy(note).agg(first).select("row.*"))
 
 
 def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -40,11 +40,15 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document under a trigram model of six sevenths of the corpus."""
+    """Score every document under a trigram model of six sevenths of the corpus.
+
+    `token_score` is the mean per token, by which texts of different lengths can be compared.
+    """
     scores = score_texts(read_table(spark, data_dir, "documents"), train=~in_fold(2, 7))
     held_out = (~F.col("trained")).alias("held_out")
+    per_token = (F.col("score") / F.col("n_tokens")).alias("token_score")
     return scores.select(
-        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", per_token
     )
 
 

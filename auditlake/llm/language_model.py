@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import numbered
-from auditlake.llm.blocks import Block, Corpus, Values, counted_elsewhere, replies, tokenised
+from auditlake.llm.blocks import Block, Corpus, tokenised
+from auditlake.llm.exchange import Pooling, Values, replies, summed
 from auditlake.llm.steps import stored
 from auditlake.llm.words import PIECE_BYTES
 
@@ -67,7 +68,9 @@ def score_texts(
     - `n_tokens`, `n_known` (those seen in training) and `train_tokens` (of the whole corpus);
     - `score`, the log10 probability of the text, and `base_score`, that under single words alone.
 
-    With nothing to train on, every token is the unknown word and all scores are 0.
+    With nothing to train on, every token is the unknown word and all scores are 0. An empty table
+    gives no rows, and other columns are ignored. A text of any length is taken whole: one that is
+    longer than `block_bytes` makes its block that large, and its task's memory grows to match.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
@@ -109,17 +112,21 @@ def _pooled_counts(corpus: Corpus, length: int) -> DataFrame:
 
     def offer(block: Block) -> tuple[np.ndarray, Values]:
         grams = _Ngrams.of(block, length)
-        return grams.keys, {name: grams.training_counts}
+        holders = {"holder": np.full(len(grams.keys), block.number)} if length == 1 else {}
+        return grams.keys, {name: grams.training_counts} | holders
 
-    def counted_and_credited(key_numbers: np.ndarray, own: Values) -> Values:
+    def summed_with_last_holder(key_numbers: np.ndarray, own: Values) -> Values:
+        last = np.zeros(key_numbers.max() + 1, np.int64)
+        np.maximum.at(last, key_numbers, own["holder"])
+        return summed(key_numbers, {name: own[name]}) | {"holder": last}
+
+    def credited(own: Values, totals: Values) -> Values:
         """Also credit each word's total to one block, so that the corpus can be added up."""
-        others = counted_elsewhere(key_numbers, own)
-        is_repeat = pd.Index(key_numbers).duplicated()
-        return others | {"credited": np.where(is_repeat, 0, own[name] + others[name])}
+        credit = np.where(own["holder"] == totals["holder"], totals[name], 0)
+        return {name: totals[name] - own[name], "credited": credit}
 
-    if length == 1:
-        return corpus.pool(offer, [name], counted_and_credited, [name, "credited"])
-    return corpus.pool(offer, [name], counted_elsewhere, [name])
+    words = Pooling([name, "holder"], [name, "credited"], summed_with_last_holder, credited)
+    return corpus.pool(offer, words if length == 1 else Pooling([name], [name]))
 
 
 @dataclass(frozen=True)

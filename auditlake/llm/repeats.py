@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import bounds_of, changes, flat, lists, numbered, ranges, scrambled
-from auditlake.llm.blocks import Block, Corpus, Values, replies, tokenised
-from auditlake.llm.columns import TEXT_KEY, keyed_texts
+from auditlake.llm.blocks import Block, Corpus, tokenised
+from auditlake.llm.columns import TEXT_KEY, keyed_texts, unused_name
+from auditlake.llm.exchange import Pooling, Values, replies
 from auditlake.llm.steps import join_notes, stored, stored_meanwhile
 from auditlake.llm.words import END, PIECE_BYTES, Utf8, pieces
 from auditlake.operators.joins import lookup
@@ -56,14 +57,17 @@ def find_repeats(
 
     What a document repeats only within itself does not count. Rows that share an id are not earlier
     than each other, and repeated rows are listed once. Rows without an id, and texts that are null
-    or too short, neither have repeats nor cause any.
+    or too short, neither have repeats nor cause any. An empty table gives no rows, and other
+    columns are ignored. A text of any length is taken whole: one that is longer than `block_bytes`
+    makes its block that large, and its task's memory grows to match.
     """
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     winnowing = _Winnowing(min_words, anchor_words)
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     with tokenised(texts, lower_case=False, block_bytes=block_bytes) as corpus:
-        pooled = corpus.pool(partial(_offer, winnowing), _SOURCE, _earliest_source, _SOURCE)
+        pooling = Pooling(_SOURCE, _SOURCE, _earliest_source, _unless_own)
+        pooled = corpus.pool(partial(_offer, winnowing), pooling)
         with (
             stored_meanwhile(pooled) as sources,
             stored_meanwhile(_source_tiles(corpus, sources, winnowing)) as tiles,
@@ -79,7 +83,8 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """`docs` with each of `repeats`, and the white space after it, cut out of `text`.
 
     Every row stays, and so does the layout of what is left; a null text stays null. `n_removed`
-    counts the words that were cut, and replaces any column of that name.
+    counts the words that were cut. Other columns pass through: if one has that name, the new one
+    gets underscores appended.
     """
     spans = repeats.groupBy(*TEXT_KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"),
@@ -92,9 +97,8 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[piece], spans[piece]) for piece in pieces(texts)])
 
-    return joined.withColumns(
-        {"text": without("text", note["spans"]), "n_removed": F.coalesce(note["n_words"], F.lit(0))}
-    ).drop(name)
+    removed = {unused_name(docs, "n_removed"): F.coalesce(note["n_words"], F.lit(0))}
+    return joined.withColumns({"text": without("text", note["spans"])} | removed).drop(name)
 
 
 @dataclass(frozen=True)
@@ -146,10 +150,14 @@ def _offer(winnowing: _Winnowing, block: Block) -> tuple[np.ndarray, Values]:
 
 
 def _earliest_source(key_numbers: np.ndarray, offers: Values) -> Values:
+    first = _earliest(key_numbers, offers["source_id"], offers["source_block"])
+    return {name: offers[name][first] for name in _SOURCE}
+
+
+def _unless_own(own: Values, earliest: Values) -> Values:
     """Tell each block where its anchors first occur, unless that is in the block itself."""
-    first = _earliest(key_numbers, offers["source_id"], offers["source_block"])[key_numbers]
-    is_own = first == np.arange(len(first))
-    return {name: np.where(is_own, _OWN_BLOCK, offers[name][first]) for name in _SOURCE}
+    is_own = own["source_block"] == earliest["source_block"]
+    return {name: np.where(is_own, _OWN_BLOCK, earliest[name]) for name in _SOURCE}
 
 
 def _source_tiles(corpus: Corpus, sources: DataFrame, winnowing: _Winnowing) -> DataFrame:

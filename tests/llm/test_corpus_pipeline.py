@@ -4,7 +4,7 @@ import corpus_pipeline
 from auditlake.llm.steps import stored
 from auditlake.llm.tables import SCHEMAS
 from tests.comparing import rows, values
-from tests.llm.corpora import assert_clashes_kept, edited, frame, prose, with_clashes
+from tests.llm.corpora import CLASHING, assert_clashes_kept, edited, frame, prose, with_clashes
 
 ITEM = prose(-1, 30)
 
@@ -21,7 +21,9 @@ def folder(spark, tmp_path):
     def write(name, table):
         frame(spark, table, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
 
-    write("documents", [])
+    with_clashes(frame(spark, [], SCHEMAS["documents"])).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     write("labels", [(i, int(i not in JUNK), 0) for i in [*CLEAN, *JUNK, *range(500, 510)]])
     write("benchmark", [(1, ITEM)])
     return str(tmp_path)
@@ -53,5 +55,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     mix = corpus_pipeline.run(spark, folder)
-    assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
+    assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING, "epoch"]
     assert mix.isEmpty()

@@ -5,15 +5,25 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from auditlake.llm import jaccard_join, sql
+from auditlake.llm import blocks, jaccard_join, sql
 from auditlake.llm.arrays import bounds_of
+from auditlake.llm.columns import keyed_texts
 from auditlake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from auditlake.llm.jobs import near_duplicate_classes
 from auditlake.llm.set_skipping import IncrementalOverlaps, Sets, SkipIndex, linked_sets
 from auditlake.llm.steps import stored
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.corpora import VOCABULARY, assert_clashes_kept, documents, edited, prose, words_of
+from tests.llm.corpora import (
+    VOCABULARY,
+    assert_clashes_kept,
+    documents,
+    edited,
+    frame,
+    prose,
+    words_of,
+)
 
 
 def as_sets(collections: list[set[int]]) -> Sets:
@@ -74,8 +84,11 @@ def test_a_similar_set_is_verified_by_its_difference_alone(monkeypatch):
     assert sum(looked_up) == 100 + 2
 
 
-@pytest.mark.parametrize(("length", "threshold"), [(4, 0.85), (1, 0.6)])
-def test_classes_and_link_counts_are_exact_across_blocks_and_cells(spark, length, threshold):
+@pytest.mark.parametrize(("length", "threshold", "fan_out"), [(4, 0.85, 4), (1, 0.6, 1024)])
+def test_classes_and_link_counts_are_exact_across_blocks_and_cells(
+    spark, monkeypatch, length, threshold, fan_out
+):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     texts = [edited(prose(0, 90), i, i % 5) for i in range(70)]
     texts += [prose(i, i % 9, VOCABULARY[:3]) for i in range(40)]
     texts += [f"{prose(1, 30)} own{i} {'extra ' * (i % 6)}" for i in range(20)]
@@ -134,6 +147,15 @@ def test_odd_rows(spark):
     assert_clashes_kept(kept)
 
 
+def test_which_of_the_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
+    copies = [(1, "ba ne", source, {"from": source}) for source in "cab"]
+    for order in (copies, copies[::-1]):
+        docs = frame(spark, order, "doc_id long, text string, source string, row map<string,string>")
+        linked = {"component_id": F.col("doc_id"), "is_linked": F.lit(True)}
+        kept = drop_near_duplicates(docs, keyed_texts(docs).withColumns(linked))
+        assert [tuple(row) for row in kept.collect()] == [copies[1]]
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.llm import blocks
 from auditlake.llm.jobs import language_model_scores
 from auditlake.llm.language_model import Smoothing, score_texts
 from auditlake.llm.tables import read_table
@@ -60,8 +61,10 @@ CORPUS = [
 ]
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_the_automaton_gives_the_interpolated_probabilities(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 1024), (4, 1024), (3, 8)])
+def test_the_automaton_gives_the_interpolated_probabilities(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
+
     def trained(doc_id):
         return doc_id is not None and doc_id % 3 > 0
 
@@ -91,6 +94,8 @@ def test_the_job_matches_the_definition_and_beats_single_words_on_held_out_text(
     texts = dict(rows(read_table(spark, data_dir, "documents"), "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     model = InterpolatedModel([texts[doc_id] for doc_id in texts.keys() - held_out], 3)
-    scores = rows(language_model_scores(spark, data_dir))
+    reported = rows(language_model_scores(spark, data_dir))
+    assert all(per_token == score / n_tokens for _, _, n_tokens, *_, score, per_token in reported)
+    scores = [row[:-1] for row in reported]
     assert_rows(scores, [(i, i in held_out, *model.report(text)) for i, text in texts.items()])
     assert sum(score - base for _, held, *_, base, score in scores if held) > 0

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from auditlake.llm import sql
+from auditlake.llm import blocks, sql
 from auditlake.llm.jobs import repeated_passages
 from auditlake.llm.repeats import find_repeats, remove_repeats
 from tests.comparing import assert_matches_sql, assert_rows, rows
@@ -25,9 +26,13 @@ def trimmed_by_brute_force(corpus, length):
 
 
 @pytest.mark.parametrize(
-    ("min_words", "anchor_words", "n_distinct"), [(13, 5, 2), (5, 1, 4), (50, 3, 30)]
+    ("min_words", "anchor_words", "n_distinct", "fan_out"),
+    [(13, 5, 2, 1024), (5, 1, 4, 1024), (50, 3, 30, 1024), (13, 5, 3, 3)],
 )
-def test_exactly_the_repeated_windows_are_cut(spark, min_words, anchor_words, n_distinct):
+def test_exactly_the_repeated_windows_are_cut(
+    spark, monkeypatch, min_words, anchor_words, n_distinct, fan_out
+):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     # With so few distinct words most anchors are shared by chance, which no extension explains.
     texts = [prose(i, 7 * i, VOCABULARY[:n_distinct]) for i in range(30)]
     texts += [edited(texts[i], i, i % 4) for i in range(10, 30)] + ["ba " * 90] * 3
@@ -61,7 +66,8 @@ def test_odd_rows_and_the_layout_of_what_is_left(spark):
     docs = documents(spark, [case[:2] for case in cases])
     repeats = find_repeats(docs)
     assert_rows(repeats.drop("text_hash"), [(2, 1, 14, 1), (3, 0, 13, 1), (10, 1, 150_001, 9)])
-    trimmed = remove_repeats(docs, repeats)
+    trimmed = remove_repeats(docs.withColumn("n_removed", F.lit("mine")), repeats)
+    assert rows(trimmed.where("doc_id = 2"), "n_removed", "n_removed_") == [("mine", 13)]
     expected = [(doc_id, text if left is None else left) for doc_id, text, left in cases]
     assert_rows(trimmed.select("doc_id", "text"), expected)
     assert_clashes_kept(trimmed)
