@@ -50,7 +50,7 @@ def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    count_links: bool = True,
+    count_links: bool = False,
     cell_shingles: int = 400_000,
     block_bytes: int = PIECE_BYTES // 2,
 ) -> DataFrame:

@@ -126,7 +126,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, and count their links."""
+    """Group the documents that share 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return similarity_classes(docs, shingle_words=4, threshold=0.85).drop("text_hash", "is_linked")
 

@@ -28,6 +28,5 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, b FROM reachable JOIN links ON reached = a
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = sizes.doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -95,7 +95,9 @@ def test_classes_and_link_counts_are_exact_across_blocks_and_cells(
     texts += [" ".join(prose(2, 200).split()[at : at + 70]) for at in range(0, 100, 4)]
     random.Random(0).shuffle(texts)
     docs = documents(spark, enumerate(texts))
-    classes = similarity_classes(docs, length, threshold, cell_shingles=5_000, block_bytes=8_000)
+    classes = similarity_classes(
+        docs, length, threshold, count_links=True, cell_shingles=5_000, block_bytes=8_000
+    )
     expected = classes_by_brute_force(texts, length, Fraction(str(threshold)))
     assert_rows(classes.drop("text_hash", "is_linked"), expected)
 
@@ -139,7 +141,7 @@ def test_odd_rows(spark):
         (11, f"{long_one[: len(long_one) * 3 // 4]}{prose(3, 30_000)}", 11, 0, True),
     ]
     docs = documents(spark, [case[:2] for case in cases])
-    classes = similarity_classes(docs)
+    classes = similarity_classes(docs, count_links=True)
     found = classes.select("doc_id", "component_id", "n_links")
     assert_rows(found, [(case[0], *case[2:4]) for case in cases])
     kept = drop_near_duplicates(docs, classes)
