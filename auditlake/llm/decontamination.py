@@ -15,14 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.columns import TEXT_KEY, indices, keyed_texts, plain_words, total, whole_text
-from auditlake.llm.simhash import near_windows, window_fingerprints, window_shape
+from auditlake.llm.simhash import near_windows, window_fingerprints, window_shapes
 from auditlake.llm.steps import broadcast_if_small, join_notes, stored
 
-# Besides windows of its own size an item gets shorter ones, which can lie clear of an edit or
-# inside a partial quote. They have three tiles, or two if the item has just three wide ones.
-_SHORTER_TILES = 3
-_WIDE_STRIDE = 4
-
 
 def find_leaks(
     docs: DataFrame,
@@ -108,11 +103,9 @@ def _candidates(
         ends = (F.slice(words, start, n_grams) for start in (1, gram_words))
         return F.zip_with(*ends, lambda first, last: F.xxhash64(first, last)).alias("hashes")
 
-    stride, tiles = window_shape(F.col("length") - gram_words + 1)
-    spared = (stride >= _WIDE_STRIDE).cast("int")
-    fewer_tiles = F.least(tiles - spared, F.lit(_SHORTER_TILES))
+    stride, tiles, fewer_tiles = window_shapes(F.col("length") - gram_words + 1)
     in_use = items.select(stride, F.explode(F.array(tiles, fewer_tiles))).distinct().collect()
-    in_use = in_use or [(1, _SHORTER_TILES)]
+    in_use = in_use or [(1, 3)]
     shapes = [sorted(set(values)) for values in zip(*in_use, strict=True)]
 
     # A text's windows start at multiples of the stride, so an item needs one at each of its words.

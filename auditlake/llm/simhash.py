@@ -18,18 +18,26 @@ from auditlake.llm.steps import stored
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
+# Two tiles of this stride are enough for a window that seldom matches by chance.
+_WIDE_STRIDE = 4
+
 # The binary digits of 64 counts, the lowest first.
 _Votes = list[Column]
 
 
-def window_shape(length: Column) -> tuple[Column, Column]:
-    """The stride, and the number of tiles, of a window about as large as a passage.
+def window_shapes(length: Column) -> tuple[Column, Column, Column]:
+    """For a passage of `length` hashes, a stride and the tiles of a whole and a shorter window.
 
-    Wherever a passage of `length` hashes lies in a text, it covers that many whole tiles. The
-    stride is the largest power of two that leaves at least three, and so there are at most six.
+    Wherever the passage lies in a text, it covers that many whole tiles. The stride is the largest
+    power of two that leaves at least three, and so there are at most six. But every halving of the
+    stride doubles the work on the corpus, so a passage that more than covers two wide tiles takes
+    those. The shorter window can lie clear of an edit, or inside a partial quote.
     """
     stride = F.pow(F.lit(2), F.greatest(F.length(F.bin(length + 1)) - 3, F.lit(0))).cast("int")
-    return stride, ((length + 1) / stride).cast("int") - 1
+    stride = F.greatest(stride, F.when(length >= 3 * _WIDE_STRIDE, _WIDE_STRIDE))
+    tiles = ((length + 1) / stride).cast("int") - 1
+    fewer = F.when((stride >= _WIDE_STRIDE) & (tiles == 3), 2).otherwise(F.least(tiles, F.lit(3)))
+    return stride, tiles, fewer
 
 
 def window_fingerprints(

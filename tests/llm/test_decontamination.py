@@ -100,7 +100,7 @@ def test_quotes_of_another_length_are_found_as_by_trying_every_passage(spark):
         "beginning": lambda words, _: words[: len(words) * 88 // 100],
         "ending": lambda words, _: words[len(words) * 12 // 100 :],
     }
-    chance, items = random.Random(0), {i: prose(-i, 20 + i % 60) for i in range(1, 121)}
+    chance, items = random.Random(0), {i: prose(-i, 10 + i % 70) for i in range(1, 141)}
     cases = []
     for item_id, item in items.items():
         for name, edit in edits.items():
@@ -115,7 +115,8 @@ def test_quotes_of_another_length_are_found_as_by_trying_every_passage(spark):
         assert 0.8 <= similarity == pytest.approx(weighted_jaccard(passage, items[item_id]))
     found, outcomes = {leak[0] for leak in leaks}, {name: [] for name in edits}
     for doc_id, (name, item_id, words) in enumerate(cases):
-        spans = ((a, b) for a, b in combinations(range(len(words) + 1), 2) if 3 * (b - a) > len(words))
+        shortest = len(items[item_id].split()) * 2 // 3
+        spans = ((a, b) for a, b in combinations(range(len(words) + 1), 2) if b - a > shortest)
         if any(weighted_jaccard(" ".join(words[a:b]), items[item_id]) >= 0.8 for a, b in spans):
             outcomes[name].append(doc_id in found)
     for name, hits in outcomes.items():
