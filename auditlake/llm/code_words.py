@@ -17,7 +17,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])")
 
 
 def code_words() -> list[str]:
-    """The distinct words, in lower case, in the names that those modules and their classes define."""
+    """The distinct lower-cased words in the names that those modules and their classes define."""
     names = set()
     for module in map(import_module, _MODULES):
         classes = [value for value in vars(module).values() if isinstance(value, type)]

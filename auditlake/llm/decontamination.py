@@ -152,7 +152,8 @@ def _shared_stretch(shingle_words: int, min_similarity: float) -> Column:
     def gains(shingles: Column) -> Column:
         def gain(shingle: Column, at: Column) -> Column:
             is_inside = at.between(skipped, skipped + in_place - 1)
-            is_new = is_inside | ~F.array_contains(F.slice(shingles, skipped + 1, in_place), shingle)
+            inside = F.slice(shingles, skipped + 1, in_place)
+            is_new = is_inside | ~F.array_contains(inside, shingle)
             is_shared = F.array_contains("item_shingles", shingle)
             factor = F.when(is_shared, is_new.cast("double")).otherwise(-min_similarity)
             return factor * F.length(shingle)
@@ -165,7 +166,8 @@ def _shared_stretch(shingle_words: int, min_similarity: float) -> Column:
     def swept(state: Column, gain: Column) -> Column:
         last, best = state["last"], state["best"]
         grown = stretch(last["gain"] + gain, last["first"], last["end"] + 1)
-        last = F.when(last["gain"] > 0, grown).otherwise(stretch(gain, last["end"], last["end"] + 1))
+        fresh = stretch(gain, last["end"], last["end"] + 1)
+        last = F.when(last["gain"] > 0, grown).otherwise(fresh)
         best = F.when(last["gain"] > best["gain"], last).otherwise(best)
         return F.struct(last.alias("last"), best.alias("best"))
 

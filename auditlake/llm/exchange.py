@@ -69,7 +69,7 @@ class Exchange:
         return self._messages(block, lane, 1, keys, values)
 
     def answer(self, questions: DataFrame, pooling: Pooling, level: int = 1) -> DataFrame:
-        """A reply to each question of a level. `questions` has to be the same whenever it is read."""
+        """A reply to each question of a level. `questions` must be the same on every read."""
         schema, inboxes = message_schema(*pooling.answered), questions.groupBy("shard")
 
         def reply(received: pa.Table) -> pa.Table:

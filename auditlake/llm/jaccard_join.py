@@ -97,8 +97,8 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep of each component of `classes` the document with the smallest id, once.
 
-    Rows without links all stay. Linked rows of which none has an id stay, one for each text. Of rows
-    that agree in id and text, the one stays whose other columns come first when written as JSON.
+    Rows without links all stay. Linked rows of which none has an id stay, one for each text. Of
+    rows that agree in id and text, the one stays whose other columns come first as JSON.
     """
     linked = classes.where("is_linked").groupBy(*TEXT_KEY, "component_id").count()
     is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))

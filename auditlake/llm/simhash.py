@@ -90,7 +90,7 @@ def window_fingerprints(
 def near_windows(
     probes: DataFrame, known: DataFrame, radius: int, max_index_rows: int
 ) -> DataFrame:
-    """Each of `probes` with every `known` fingerprint of its `size` within `radius` bits, as `near`.
+    """Each probe with every `known` fingerprint of its `size` within `radius` bits, as `near`.
 
     Two such fingerprints differ by at most `radius // 4` bits in one of their four blocks, so it is
     enough to match blocks with all their variants of that many flips (Norouzi, Punjani and Fleet,

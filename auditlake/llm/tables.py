@@ -22,6 +22,7 @@ def read_table(
 ) -> DataFrame:
     """The declared columns of a table, and on request its others. Numbers may have any width."""
     prefer(configure(spark), SMALL_BATCHES)
-    table, schema = spark.read.parquet(f"{folder}/{name}.parquet"), StructType.fromDDL(SCHEMAS[name])
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    schema = StructType.fromDDL(SCHEMAS[name])
     others = [field for field in table.schema if field.name.lower() not in schema.names]
     return table.to(StructType([*schema, *others]) if keep_others else schema)

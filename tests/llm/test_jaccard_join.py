@@ -151,8 +151,9 @@ def test_odd_rows(spark):
 
 def test_which_of_the_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
     copies = [(1, "ba ne", source, {"from": source}) for source in "cab"]
+    schema = "doc_id bigint, text string, source string, row map<string,string>"
     for order in (copies, copies[::-1]):
-        docs = frame(spark, order, "doc_id long, text string, source string, row map<string,string>")
+        docs = frame(spark, order, schema)
         linked = {"component_id": F.col("doc_id"), "is_linked": F.lit(True)}
         kept = drop_near_duplicates(docs, keyed_texts(docs).withColumns(linked))
         assert [tuple(row) for row in kept.collect()] == [copies[1]]
