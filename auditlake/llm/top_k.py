@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import flat
 
+# Each row is copied once for every block of the other side, so square blocks shuffle least.
+BLOCK_ROWS = 16_384
+
 _FIRST_DEPTH = 8
 _LONG = np.iinfo(np.int64)
 
@@ -37,8 +40,8 @@ def top_k(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 10,
-    block_vectors: int = 16_384,
-    block_queries: int = 2_048,
+    block_vectors: int = BLOCK_ROWS,
+    block_queries: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The `k` highest inner products of each query: `query_id, rank, vec_id, score`.
 
@@ -55,10 +58,10 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = _usable(queries).distinct(), _usable(vectors)
-    n_queries, n_vectors = queries.count(), vectors.count()
-    vector_blocks = max(1, math.ceil(n_vectors / block_vectors))
-    to_fill_cores = vectors.sparkSession.sparkContext.defaultParallelism // vector_blocks
-    query_blocks = max(1, math.ceil(n_queries / block_queries), min(to_fill_cores, n_queries))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    query_blocks, vector_blocks = grid_shape(
+        queries.count(), vectors.count(), cores, block_queries, block_vectors
+    )
 
     down, across = ("query_block", query_blocks), ("vector_block", vector_blocks)
     asking = _in_grid(queries, down, across)
@@ -73,6 +76,19 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def grid_shape(
+    n_queries: int,
+    n_vectors: int,
+    cores: int,
+    block_queries: int = BLOCK_ROWS,
+    block_vectors: int = BLOCK_ROWS,
+) -> tuple[int, int]:
+    """How many blocks of queries and of vectors meet. Queries are cut finer to fill idle cores."""
+    vector_blocks = max(1, math.ceil(n_vectors / block_vectors))
+    to_fill_cores = min(cores // vector_blocks, n_queries)
+    return max(1, math.ceil(n_queries / block_queries), to_fill_cores), vector_blocks
+
+
 class SortedLists:
     """A block of vectors, and for each dimension their order from the lowest value up."""
 

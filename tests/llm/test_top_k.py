@@ -6,7 +6,7 @@ import pytest
 from auditlake.llm import sql
 from auditlake.llm import top_k as searching
 from auditlake.llm.jobs import nearest_vectors
-from auditlake.llm.top_k import SortedLists, quantised, top_k
+from auditlake.llm.top_k import BLOCK_ROWS, SortedLists, grid_shape, quantised, top_k
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tests.llm.corpora import frame, with_clashes
 
@@ -49,6 +49,20 @@ def test_blocks_do_not_change_the_answer(spark):
     assert_rows(found, expected)
 
 
+def test_a_large_search_copies_both_sides_alike():
+    n_queries, n_vectors = 10**7, 10**9
+    query_blocks, vector_blocks = grid_shape(n_queries, n_vectors, cores=4_000)
+    assert max(n_queries / query_blocks, n_vectors / vector_blocks) <= BLOCK_ROWS
+    assert n_vectors * query_blocks == pytest.approx(n_queries * vector_blocks, rel=0.01)
+
+
+@pytest.mark.parametrize(
+    ("n_queries", "n_vectors", "shape"), [(0, 0, (1, 1)), (3, 100, (3, 1)), (500, 20_000, (4, 2))]
+)
+def test_a_small_search_fills_the_cores_that_it_can(n_queries, n_vectors, shape):
+    assert grid_shape(n_queries, n_vectors, cores=8) == shape
+
+
 def test_a_hot_id_overfills_no_block(spark, monkeypatch):
     drawn = np.random.default_rng(3).integers(-9, 10, (400, 3)).tolist()
     vectors = [*enumerate(drawn[:200]), *((500, vector) for vector in drawn[200:])]
