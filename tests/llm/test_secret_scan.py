@@ -41,7 +41,7 @@ ACCESS = "AKIA" + "EXAMPLE0" * 2
 
 def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, min_length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
@@ -99,6 +99,13 @@ def test_known_shapes_match_their_plain_definition(spark, model):
         assert [span for span in found.get(doc_id, []) if span[0] != "random"] == known_spans(text)
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, model):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}", passwd:short')])
+    secrets = find_secrets(docs, model)
+    assert spans_by_id(secrets) == {1: [("assign", 2, 43), ("hex", 11, 43)]}
+    assert rows(mask_secrets(docs, secrets, "*"), "text") == [('😀 Token = "*", passwd:short',)]
+
+
 def test_masking_odd_rows(spark, model):
     long_one, key = prose(1, 100_000), "Zq8Xk2Vw9Jf4Qp7Yh3Gd"
     cases = [
