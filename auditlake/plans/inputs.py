@@ -1,16 +1,20 @@
 """What the jobs read, and the values that their options take when none is given."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from auditlake.feeds import normalize
 from auditlake.functions.times import utc
 from auditlake.ingest.flatten import current_events, is_flattened
+from auditlake.operators.dedupe import first_copies
+from auditlake.operators.places import chosen_rows
 from auditlake.sources.agent_records import agent_records
-from auditlake.sources.messages import message_events
+from auditlake.sources.messages import message_copies, message_events
 from auditlake.sources.pages import page_units
 from auditlake.sources.tables import read_table
+from auditlake.storage.folders import COMPRESSED, temporary
 from auditlake.vocabulary import AUDIT_FEEDS
 
 # Jobs never read the clock, so a rerun gives the same answer. A scheduler passes its own times.
@@ -46,6 +50,20 @@ def read_events(
     return current_events(spark, data_dir, data_dir, feeds, fields, where)
 
 
+@contextmanager
+def stored_events(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str], fields: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The rows of `read_events`, stored until the block ends. Copies meet by their keys alone."""
+    if is_flattened(spark, data_dir):
+        with temporary(read_events(spark, data_dir, feeds, fields), COMPRESSED) as events:
+            yield events
+    else:
+        messages = read_table(spark, data_dir, "bus_messages")
+        with temporary(message_copies(messages, feeds, fields), COMPRESSED) as copies:
+            yield chosen_rows(copies, first_copies)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored telemetry records, re-sent ones included."""
     return agent_records(read_table(spark, data_dir, "agent_events"))

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from auditlake.functions.times import HOUR, bin_start, utc
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
 from auditlake.operators.joins import lookup
+from auditlake.operators.places import chosen_rows
 from auditlake.sinks.delivery import BATCH, MAX_ATTEMPTS, Receiver, offer_batches
 from auditlake.sinks.envelopes import MAX_BATCH_BYTES, envelope_json
 from auditlake.storage.event_table import EventTable
-from auditlake.storage.folders import temporary
+from auditlake.storage.folders import COMPRESSED, temporary
 from auditlake.storage.tables import BatchTable, append_missing
 from auditlake.vocabulary import POLLED_FEEDS
 
@@ -98,8 +99,8 @@ class DeadLetterStore:
             envelope_json().alias("envelope"),
             F.lit(0).cast("long").alias("attempts"),
         )
-        with temporary(incoming) as incoming:
-            new = letters.unseen(incoming)
+        with temporary(incoming, COMPRESSED) as incoming:
+            new = chosen_rows(incoming, letters.unseen) if run else incoming
             replayed = self.letters().where(F.col("first_offered") > now - MAX_PARKING)
             outbox = new.unionByName(replayed.drop("last_error"))
             outcome = F.when(F.col("accepted"), DELIVERED).otherwise(PARKED)

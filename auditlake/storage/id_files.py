@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.joins import narrowed
 from auditlake.storage.file_log import literal_path
-from auditlake.storage.folders import Folder
+from auditlake.storage.folders import COMPRESSED, Folder
 from auditlake.storage.key_filters import FILTER_SCHEMA, build_filters, key_hash, passed_filters
 
 # Fewer ids than this are read in less time than it takes to ask a filter.
@@ -34,12 +34,12 @@ class IdFiles:
         """Fill a folder with `ids`, which are read twice unless their `count` is given."""
         count = ids.count() if count is None else count
         if count < MIN_INDEXED_IDS:
-            ids.repartition(1).write.mode("append").parquet(folder.path)
+            ids.repartition(1).write.mode("append").parquet(folder.path, **COMPRESSED)
             return
         # Both the number of files and their size grow with the square root of the number of ids.
         bits = max(round(math.log2(count / 256) / 2), 1)
         share = F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - bits).cast("int")
-        ids.repartitionById(2**bits, share).write.mode("append").parquet(folder.path)
+        ids.repartitionById(2**bits, share).write.mode("append").parquet(folder.path, **COMPRESSED)
         written = self.read(folder.spark, [folder.path])
         hashes = written.select(F.col("_metadata.file_name").alias("name"), key_hash(self.keys))
         build_filters(hashes, F.lit(count)).write.parquet(f"{folder.path}/{_FILTERS}")
