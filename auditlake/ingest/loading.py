@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlake.feeds import Feed, landed_units, resolve_feed, resolve_feeds, usable
 from auditlake.operators.dedupe import drop_preceded, drop_seen, first_copies
+from auditlake.operators.places import chosen_rows
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.storage.event_store import EventStore, Run
@@ -60,6 +61,11 @@ def unseen_events(
     return drop(first_copies(copies), store.ledger(vendor, among=copies))
 
 
+def unseen_in_place(store: EventStore, vendor: str, copies: DataFrame) -> DataFrame:
+    """The `unseen_events` among rows of one Parquet table, found without moving a payload."""
+    return chosen_rows(copies, partial(unseen_events, store, vendor))
+
+
 def setting_aside(store: EventStore, run: Run, units: DataFrame) -> Callable[[], object]:
     """The action that quarantines a run's bad units."""
     return partial(quarantine, units, store.quarantine_path(run.vendor))

@@ -145,7 +145,7 @@ def _archive(
     root, indexed = f"{out}/archive", [*origin, *fields]
     _, hours = _pass_on(
         landed_units(spark, data_dir, vendor, fields),
-        [lambda copies: archive_events(copies, root, vendor, indexed), arrival_span],
+        [lambda copies: archive_events(copies, root, vendor, indexed, stored=True), arrival_span],
         f"{out}/quarantine/{vendor}",
         read_table(spark, data_dir, "chat_files") if attachments else None,
     )

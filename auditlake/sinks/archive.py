@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from auditlake.functions.json_text import on_one_line
 from auditlake.functions.times import from_micros
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copies
+from auditlake.operators.places import rows_at, with_places
 from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
 from auditlake.storage.event_table import EventTable, open_table
-from auditlake.storage.folders import Folder, clustered, temporary
+from auditlake.storage.folders import COMPRESSED, Folder, clustered, temporary
 
 # Gzip cannot be split, so bounded files are what lets the archive be read in parallel.
 EVENTS_PER_FILE = 1000
@@ -28,27 +30,35 @@ def archive_events(
     indexed: Sequence[str] = (),
     events_per_file: int = EVENTS_PER_FILE,
     trust_index: bool = True,
+    stored: bool = False,
 ) -> None:
     """Archive the first copy of each event of a feed that the archive lacks.
 
     `indexed` names further columns to keep in the index. The index is written last; lines that
     an interrupted call left without an entry are found in their hours and not written again.
     Without `trust_index`, an event that has an entry but has lost its line is written as well.
+    `copies` are first written to a table, unless they are `stored`: rows of one Parquet table.
     """
     spark = copies.sparkSession
     folder = Folder(spark, f"{root}/vendor={vendor}")
-    line = on_one_line("raw").alias("line")
-    events = first_copies(copies.select(*EVENT_KEY, "event_time", *ARRIVAL, *indexed, line))
-    events = events.withColumn("digest", _digest("line"))
-    index = EventTable(spark, f"{root}/_index/{vendor}", events.drop("line", *ARRIVAL).schema)
-    if trust_index and index.last_batch() >= 0:
-        events = drop_seen(events, index.ids_for(copies))
-
-    with temporary(events) as chosen:
+    copies = copies.select(*EVENT_KEY, "event_time", *ARRIVAL, *indexed, "raw")
+    entries = copies.withColumn("digest", _digest("raw")).drop("raw", *ARRIVAL)
+    index = EventTable(spark, f"{root}/_index/{vendor}", entries.schema)
+
+    def lacking(rows: DataFrame) -> DataFrame:
+        if trust_index and index.last_batch() >= 0:
+            return drop_seen(first_copies(rows), index.ids_for(rows))
+        return first_copies(rows)
+
+    with nullcontext(copies) if stored else temporary(copies, COMPRESSED) as table:
+        placed = with_places(table)
+        chosen = rows_at(placed, lacking(placed)).withColumn("line", on_one_line("raw"))
+        chosen = chosen.withColumn("digest", _digest("line"))
         unwritten = chosen
         if folder.exists() and (span := arrival_span(chosen)):
             present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
-            unwritten = chosen.join(present.toDF("digest"), "digest", "left_anti")
+            written = chosen.join(present.toDF("digest"), "digest", "left_semi")
+            unwritten = rows_at(chosen, written, "left_anti")
         _write_lines(unwritten, folder, events_per_file)
         write_index(chosen if trust_index else index.unseen(chosen), index)
 

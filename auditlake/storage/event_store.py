@@ -31,7 +31,7 @@ from auditlake.functions.times import from_micros, utc
 from auditlake.operators.dedupe import ARRIVAL, first_copies
 from auditlake.session import concurrently, configure
 from auditlake.storage.file_log import InputFile, log_files, logged_files
-from auditlake.storage.folders import Folder, clustered
+from auditlake.storage.folders import COMPRESSED, Folder, clustered
 from auditlake.storage.id_files import IdFiles
 from auditlake.storage.tables import distinct_values
 
@@ -421,7 +421,8 @@ def _write_by_date(events: DataFrame, path: str, *extra: Column) -> None:
     date = F.to_date("event_time").alias("event_date")
     payload = [name for name in ("raw", "masked") if name in events.columns]
     dated = events.select("event_id", "event_time", *ARRIVAL, *payload, *extra, date)
-    clustered(dated, "event_date").write.partitionBy("event_date").mode("append").parquet(path)
+    writer = clustered(dated, "event_date").write.partitionBy("event_date")
+    writer.mode("append").parquet(path, **COMPRESSED)
 
 
 def _write_ids(folder: Folder, ids: DataFrame, count: int | None = None) -> None:

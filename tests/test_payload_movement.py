@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators.places import rows_at, with_places
+from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
 from auditlake.sinks.delivery import FileReceiver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
@@ -73,3 +74,12 @@ def test_a_later_delivery_shuffles_envelopes_only_to_pack_them(spark, out, shuff
     store.deliver(many.drop("id").union(known), receiver, B.at(days=1))
     assert shuffles(lambda: store.deliver(later, receiver, B.at(days=2))) < 1.5
     assert sorted(values(store.receipts(), "event_count")) == [1, COUNT - 1, 20_000]
+
+
+def test_archiving_shuffles_payloads_only_into_their_hours(spark, out, shuffles):
+    messages = bulky_messages()
+    archive_events(stored_copies(spark, messages[:2]), out, ACTIVITY)
+    copies = stored_copies(spark, messages + messages[-3:])
+    assert shuffles(lambda: archive_events(copies, out, ACTIVITY)) < 1.5
+    archived = values(archived_events(spark, out, ACTIVITY), "payload")
+    assert sorted(archived) == sorted(row[4] for row in messages)
