@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from auditlake.feeds import FEEDS, STANDARD_FIELDS, normalize, usable, with_feed_fields
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_rows, masked, unmasked
+from auditlake.operators.places import chosen_rows
 from auditlake.session import concurrently, configure
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources.messages import message_copies, message_units, sliced_by_arrival
 from auditlake.sources.tables import read_table, table_folder, unread_files
 from auditlake.storage.event_table import EventTable, displaced, winners
 from auditlake.storage.file_log import InputFile, log_files, logged_files
-from auditlake.storage.folders import Folder, materialize, temporary
+from auditlake.storage.folders import COMPRESSED, Folder, materialize, temporary
 from auditlake.storage.horizon import Horizon
 
 _SCHEMA = (
@@ -83,8 +84,9 @@ def flatten_messages(messages: DataFrame, root: str) -> None:
     table = standard_table(spark, root)
     units = normalize(message_units(messages), FEEDS, STANDARD_FIELDS)
     unusable = F.when(F.col("reason").isNotNull(), F.col("source_id"))
-    firsts = first_rows(units.withColumn("unusable", unusable), [*EVENT_KEY, "unusable"], ARRIVAL)
-    with temporary(_dated(firsts)) as stored:
+    with temporary(units.withColumn("unusable", unusable), COMPRESSED) as parsed:
+        firsts = chosen_rows(parsed, lambda own: first_rows(own, [*EVENT_KEY, "unusable"], ARRIVAL))
+        stored = _dated(firsts)
         concurrently(
             spark,
             lambda: table.merge(usable(stored).select(*table.schema.names)),

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.ingest.flatten import flatten_messages, standard_table
 from auditlake.operators.places import rows_at, with_places
 from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
@@ -83,3 +84,11 @@ def test_archiving_shuffles_payloads_only_into_their_hours(spark, out, shuffles)
     assert shuffles(lambda: archive_events(copies, out, ACTIVITY)) < 1.5
     archived = values(archived_events(spark, out, ACTIVITY), "payload")
     assert sorted(archived) == sorted(row[4] for row in messages)
+
+
+def test_flattening_shuffles_payloads_only_into_their_dates(spark, out, shuffles):
+    messages = bulky_messages()
+    table = B.frame(spark, "bus_messages", messages + messages[-3:])
+    assert shuffles(lambda: flatten_messages(table, out)) < 1.5
+    stored = values(standard_table(spark, out).read(), "raw")
+    assert sorted(stored) == sorted(row[4] for row in messages)
