@@ -32,6 +32,9 @@ BATCH = ("vendor", "batch_hour", "first_offered")
 
 _SETBACKS = "failures bigint, last_error string"
 
+# A task packs and sends about so many full parts, however large the delivery is.
+_PARTS_PER_TASK = 8
+
 
 class Receiver(Protocol):
     """Takes batches of any size, each whole or not at all. Any call may be repeated."""
@@ -132,13 +135,17 @@ def offer_batches(
     """
     courier = _Courier(receiver, max_attempts)
     is_refused = F.col("failures") >= max_attempts
+    size = F.sum(F.octet_length("envelope"))
     sizes = outbox.groupBy(*BATCH, "attempts").agg(
         F.count("*").alias("event_count"),
-        F.ceil(F.sum(F.octet_length("envelope")) / part_bytes).alias("parts"),
+        size.alias("bytes"),
+        F.ceil(size / part_bytes).alias("parts"),
     )
     offer = ["vendor", "batch_hour", "event_count", "attempts"]
     offered = materialize(_with_calls(_spread(sizes), courier.offer, offer, _SETBACKS))
-    parts = _parts(lookup(outbox.drop("attempts"), offered.where(~is_refused), BATCH))
+    accepted = offered.where(~is_refused)
+    tasks = (accepted.agg(F.sum("bytes")).first()[0] or 0) // (part_bytes * _PARTS_PER_TASK)
+    parts = _parts(lookup(outbox.drop("attempts"), accepted, BATCH), tasks)
     sent = _with_calls(parts, courier.send, ["name", "body", "failures"], _SETBACKS)
     progress = (
         offered.unionByName(materialize(sent), allowMissingColumns=True)
@@ -191,12 +198,18 @@ class _Courier:
         return failures, error
 
 
-def _parts(routed: DataFrame) -> DataFrame:
-    """The envelopes of each batch, dealt by id into its number of `parts`."""
-    part = F.pmod(F.xxhash64("event_id"), F.col("parts"))
-    name = F.format_string("%s/%s-%06d", "vendor", F.date_format("batch_hour", "yyyyMMddHH"), part)
+def _parts(routed: DataFrame, tasks: int) -> DataFrame:
+    """The envelopes of each batch, dealt by id into its number of `parts`.
+
+    Collecting envelopes makes them no smaller, so they are dealt out to the `tasks` first.
+    """
+    tasks = max(tasks, routed.sparkSession.sparkContext.defaultParallelism)
+    dealt = routed.withColumn("part", F.pmod(F.xxhash64("event_id"), F.col("parts")))
     body = array_of(F.sort_array(F.collect_list("envelope"))).alias("body")
-    return _named_by_content(routed.groupBy(*BATCH, "failures", name.alias("name")).agg(body))
+    parts = dealt.repartition(tasks, *BATCH, "part").groupBy(*BATCH, "failures", "part").agg(body)
+    hour = F.date_format("batch_hour", "yyyyMMddHH")
+    name = F.format_string("%s/%s-%06d", "vendor", hour, "part")
+    return _named_by_content(parts.withColumn("name", name).drop("part"))
 
 
 def _named_by_content(batches: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from auditlake.ingest.flatten import flatten_messages, standard_table
@@ -92,3 +93,18 @@ def test_flattening_shuffles_payloads_only_into_their_dates(spark, out, shuffles
     assert shuffles(lambda: flatten_messages(table, out)) < 1.5
     stored = values(standard_table(spark, out).read(), "raw")
     assert sorted(stored) == sorted(row[4] for row in messages)
+
+
+def test_a_larger_delivery_is_packed_by_more_tasks(spark, tmp_path, out):
+    class Noting(FileReceiver):
+        def send(self, name, body):
+            (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+            FileReceiver.send(self, name, body)
+
+    cores = spark.sparkContext.defaultParallelism
+    events = B.events(spark, *[{}] * (40 * cores))
+    events = events.withColumns(dict.fromkeys(ENVELOPE_FIELDS, F.lit("")))
+    store = DeadLetterStore(spark, out)
+    receipts = store.deliver(events, Noting(f"{out}/sent"), B.at(days=1), part_bytes=100)
+    assert values(receipts, "outcome") == ["delivered"]
+    assert len(list(tmp_path.glob("task-*"))) > 2 * cores
