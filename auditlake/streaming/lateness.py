@@ -16,9 +16,10 @@ from auditlake.feeds import Feed, normalize
 from auditlake.functions.times import FIVE_MINUTES, bin_start
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, first_rows, union_feeds
 from auditlake.operators.joins import lookup
+from auditlake.operators.places import PLACE, rows_at, with_places
 from auditlake.session import concurrently
 from auditlake.sources.messages import message_units
-from auditlake.storage.folders import temporary
+from auditlake.storage.folders import COMPRESSED, temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.streaming.runtime import start
 from auditlake.vocabulary import POLLED_FEEDS
@@ -67,30 +68,34 @@ class BoundedDeduplicator:
         """State is read as the batch before left it, so a repeated batch gets the same answers."""
         if batch <= self.remembered.last_batch():
             return
+        units = normalize(message_units(messages), self._feeds)
+        units = units.select(*EVENT_KEY, "event_time", *ARRIVAL, "reason", "raw")
+        with temporary(units, COMPRESSED) as parsed:
+            self._sort_out(with_places(parsed), batch)
+        self.remembered.append(self._ids.read().agg(F.count("*").alias("ids")), batch)
+
+    def _sort_out(self, parsed: DataFrame, batch: int) -> None:
+        """Messages are judged without their payloads, which are then read from where they lie."""
         clocks, ids = (table.read(as_of=batch - 1) for table in (self._clocks, self._ids))
         with (
-            temporary(self._parsed(messages, clocks)) as units,
+            temporary(_unrepeated(parsed.drop("raw"), clocks), COMPRESSED) as units,
             temporary(_with_watermarks(units, clocks)) as bins,
         ):
             cutoffs = bins.select("vendor", "bin", self._cutoff())
             screened = self._screened(lookup(units, cutoffs, ["vendor", "bin"]))
-            with temporary(_sightings(screened, ids)) as sightings:
-                judged = _with_duplicates(screened, sightings)
+            with (
+                temporary(_sightings(screened, ids), COMPRESSED) as sightings,
+                temporary(_with_duplicates(screened, sightings), COMPRESSED) as judged,
+            ):
+                new, others = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
                 clocks = first_rows(bins, ["vendor"], [F.desc("bin")])
                 concurrently(
-                    messages.sparkSession,
-                    lambda: self.accepted.append(judged.where("reason IS NULL"), batch),
-                    lambda: self.set_aside.append(judged.where("reason IS NOT NULL"), batch),
+                    parsed.sparkSession,
+                    lambda: self.accepted.append(rows_at(parsed, new), batch),
+                    lambda: self.set_aside.append(_with_payloads(others, parsed), batch),
                     lambda: self._clocks.append(clocks, batch, _WHOLE_TABLE),
                     lambda: self._ids.append(self._recent(sightings, clocks), batch, _WHOLE_TABLE),
                 )
-        self.remembered.append(self._ids.read().agg(F.count("*").alias("ids")), batch)
-
-    def _parsed(self, messages: DataFrame, clocks: DataFrame) -> DataFrame:
-        """Repeated rows are neighbours, so of earlier batches only the last message can recur."""
-        distinct = first_rows(message_units(messages), ["sequence"], ["ingest_time"])
-        new = distinct.join(clocks.select("last.sequence"), "sequence", "left_anti")
-        return normalize(new, self._feeds).withColumn("bin", bin_start("ingest_time", FIVE_MINUTES))
 
     def _screened(self, units: DataFrame) -> DataFrame:
         is_usable, time = F.col("reason").isNull(), F.col("event_time")
@@ -112,6 +117,18 @@ class BoundedDeduplicator:
         return (F.col("watermark") - self._lateness).alias("cutoff")
 
 
+def _unrepeated(units: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Repeated rows are neighbours, so of earlier batches only the last message can recur."""
+    distinct = first_rows(units, ["sequence"], ["ingest_time"])
+    # There is one clock per feed.
+    new = distinct.join(F.broadcast(clocks.select("last.sequence")), "sequence", "left_anti")
+    return new.withColumn("bin", bin_start("ingest_time", FIVE_MINUTES))
+
+
+def _with_payloads(judged: DataFrame, parsed: DataFrame) -> DataFrame:
+    return judged.join(rows_at(parsed, judged).select(*PLACE, "raw"), list(PLACE))
+
+
 def _with_watermarks(units: DataFrame, clocks: DataFrame) -> DataFrame:
     """Each feed's bins. Its clock stands in for its latest bin, and for all before that one."""
     counts = F.col("reason").isNull() & (F.col("event_time") <= F.col("ingest_time"))

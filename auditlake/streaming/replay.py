@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlake.session import concurrently
 from auditlake.sources.tables import read_table
-from auditlake.storage.folders import SMALL_ROW_GROUPS, Folder
+from auditlake.storage.folders import COMPRESSED, SMALL_ROW_GROUPS, Folder
 
 # The column that tells when a row arrived. Log lines have none: they come file by file.
 _ARRIVAL_TIME = {
@@ -29,7 +29,7 @@ def replay(
     def cut(table: str) -> None:
         rows = read_table(spark, folder, table)
         sliced = rows.withColumn("slice", _slice_number(rows, table, slices))
-        writer = sliced.write.options(**SMALL_ROW_GROUPS).partitionBy("slice")
+        writer = sliced.write.options(**SMALL_ROW_GROUPS, **COMPRESSED).partitionBy("slice")
         writer.parquet(f"{landing}/_pending/{table}")
 
     concurrently(spark, *(partial(cut, table) for table in tables))

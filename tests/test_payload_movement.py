@@ -14,9 +14,11 @@ from auditlake.sinks.delivery import FileReceiver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
 from auditlake.sources.messages import message_copies
 from auditlake.storage.folders import materialize, write_table
+from auditlake.streaming.lateness import BoundedDeduplicator
+from auditlake.streaming.runtime import read_landing
 from auditlake.vocabulary import ACTIVITY
 from tests import building as B
-from tests.comparing import values
+from tests.comparing import rows, values
 
 COUNT, SIZE = 100, 40_000
 
@@ -108,3 +110,13 @@ def test_a_larger_delivery_is_packed_by_more_tasks(spark, tmp_path, out):
     receipts = store.deliver(events, Noting(f"{out}/sent"), B.at(days=1), part_bytes=100)
     assert values(receipts, "outcome") == ["delivered"]
     assert len(list(tmp_path.glob("task-*"))) > 2 * cores
+
+
+def test_screening_shuffles_no_accepted_payload(spark, tmp_path, out, shuffles):
+    messages = bulky_messages()
+    again = ("9999", *messages[0][1:])
+    B.land(tmp_path, "bus_messages", [*messages, messages[5], again, again])
+    dedupe = BoundedDeduplicator(read_landing(spark, str(tmp_path), "bus_messages"), out)
+    assert shuffles(lambda: dedupe.start().awaitTermination()) < 0.5
+    assert sorted(values(dedupe.accepted.read(), "raw")) == sorted(row[4] for row in messages)
+    assert rows(dedupe.set_aside.read(), "reason", "raw") == [("duplicate", again[4])]
