@@ -1,6 +1,7 @@
 """How often payloads cross a shuffle. All ids and payloads here are made up for the tests."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -10,7 +11,7 @@ from auditlake.ingest.flatten import flatten_messages, standard_table
 from auditlake.operators.places import rows_at, with_places
 from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
-from auditlake.sinks.delivery import FileReceiver
+from auditlake.sinks.delivery import FileReceiver, deliver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
 from auditlake.sources.messages import message_copies
 from auditlake.storage.folders import materialize, write_table
@@ -120,3 +121,20 @@ def test_screening_shuffles_no_accepted_payload(spark, tmp_path, out, shuffles):
     assert shuffles(lambda: dedupe.start().awaitTermination()) < 0.5
     assert sorted(values(dedupe.accepted.read(), "raw")) == sorted(row[4] for row in messages)
     assert rows(dedupe.set_aside.read(), "reason", "raw") == [("duplicate", again[4])]
+
+
+def test_a_sender_is_handed_a_few_megabytes_at_a_time(spark, out):
+    batches = spark.range(100, numPartitions=1).select(
+        F.col("id").cast("string").alias("name"), F.repeat(F.lit("x"), 400_000).alias("body")
+    )
+    map_in_arrow = type(batches).mapInArrow
+
+    def bounded(chunk):
+        assert chunk.nbytes < 10_000_000
+        return chunk
+
+    def watched(frame, call, schema):
+        return map_in_arrow(frame, lambda chunks: call(map(bounded, chunks)), schema)
+
+    with patch.object(type(batches), "mapInArrow", watched):
+        assert deliver(batches, lambda name, body: None, out).count() == 100
