@@ -6,13 +6,30 @@ from itertools import batched, count
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.storage.folders import Folder
+from auditlake.operators.joins import lookup
+from auditlake.storage.folders import Folder, estimated_bytes, materialize
 
 _LINES_AT_A_TIME = 1000
 
+# Spark gives a task only a few files, however small. Here tasks are made up by bytes.
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
+def numbered_lines(spark: SparkSession, folder: str, hidden: str) -> DataFrame:
+    """The `text_lines` as `path, line_no, line`, numbered from 1. Each file is read once.
+
+    The rows of a split are consecutive, so one offset per split turns them into line numbers.
+    """
+    lines = materialize(text_lines(spark, folder, hidden))
+    splits = lines.groupBy("path", "split").agg(F.max("row").alias("last"), F.count("*").alias("n"))
+    through = F.sum("n").over(Window.partitionBy("path").orderBy("split"))
+    offsets = splits.select("path", "split", (through - F.col("last")).alias("offset"))
+    line_no = (F.col("row") + F.col("offset")).alias("line_no")
+    return lookup(lines, offsets, ["path", "split"]).select("path", line_no, "line")
+
 
 def text_lines(spark: SparkSession, folder: str, hidden: str) -> DataFrame:
     """Each `line` with its file's `path`, and its `split` and `row`, which order a file's lines.
@@ -20,12 +37,14 @@ def text_lines(spark: SparkSession, folder: str, hidden: str) -> DataFrame:
     Of the files whose name begins with an underscore or a dot, those count whose rest matches the
     pattern `hidden`. Subfolders of such names hold the unfinished work of writers, and do not.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    tasks = max(estimated_bytes(text) // _BYTES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
-    )
+    ).coalesce(tasks)
     if not (uris := list(_hidden_files(Folder(spark, folder), hidden))):
         return lines
     files = spark.createDataFrame(pa.table({"path": uris}))
@@ -36,9 +55,10 @@ def text_lines(spark: SparkSession, folder: str, hidden: str) -> DataFrame:
 
 
 def _hidden_files(folder: Folder, pattern: str) -> Iterator[str]:
-    for depth in count():
+    """Looking one level down asks about every file, so it is done only if there are subfolders."""
+    for depth in count() if folder.has_subfolders() else [0]:
         inside = "[!_.]*/" * depth
-        if not folder.has(f"{inside}*"):
+        if depth and not folder.has(f"{inside}*"):
             return
         yield from ((folder / name).uri for name in folder.glob(f"{inside}[_.]{pattern}"))
 

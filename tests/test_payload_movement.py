@@ -13,6 +13,7 @@ from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
 from auditlake.sinks.delivery import FileReceiver, deliver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
+from auditlake.sources.log_files import read_log_files
 from auditlake.sources.messages import message_copies
 from auditlake.storage.folders import materialize, write_table
 from auditlake.streaming.lateness import BoundedDeduplicator
@@ -138,3 +139,23 @@ def test_a_sender_is_handed_a_few_megabytes_at_a_time(spark, out):
 
     with patch.object(type(batches), "mapInArrow", watched):
         assert deliver(batches, lambda name, body: None, out).count() == 100
+
+
+def test_small_log_files_share_tasks_and_split_ones_keep_their_numbers(spark, tmp_path, set_conf):
+    files = {f"f{n}": [f"{n}a", "", f"{n}b"] for n in range(600)}
+    files["long"] = [f"line {n}" for n in range(3000)]
+    for name, lines in files.items():
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines))
+    set_conf({"spark.sql.files.maxPartitionBytes": "8k"})
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        found = rows(read_log_files(spark, str(tmp_path)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert sorted(found) == sorted(expected)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < len(files) / 2
