@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from auditlake.feeds import Feed, in_window, normalize, resolve_feeds, usable
 from auditlake.functions.times import HOUR, MICROSECOND
 from auditlake.ingest import ticks
-from auditlake.ingest.loading import setting_aside, unseen_events
+from auditlake.ingest.loading import setting_aside, unseen_in_place
 from auditlake.ingest.state import DEFAULT_LOOKBACK
 from auditlake.operators.dedupe import union_feeds
 from auditlake.session import concurrently
@@ -26,7 +26,7 @@ from auditlake.sources.downloads import ContentEndpoint, download_log_lines, dow
 from auditlake.sources.pages import page_units
 from auditlake.sources.units import sortable_number
 from auditlake.storage.event_store import EventStore, Run
-from auditlake.storage.folders import temporary
+from auditlake.storage.folders import COMPRESSED, temporary
 from auditlake.storage.tables import BatchTable
 from auditlake.vocabulary import CHATS, CONTENT_FEEDS, LOGS
 
@@ -60,9 +60,9 @@ def poll_events(
         in_order = F.concat(sortable_number(F.unix_micros("ingest_time")), "sequence")
         fetched = fetched.withColumn("sequence", in_order)
         fetched = fetched.withColumn("ingest_time", F.lit(run.run_time))
-        with temporary(normalize(fetched, [feed])) as units:
+        with temporary(normalize(fetched, [feed]), COMPRESSED) as units:
             seen = in_window(usable(units), [feed], run.window_start, run.run_time)
-            events = unseen_events(store, feed.key, seen)
+            events = unseen_in_place(store, feed.key, seen)
             store.commit(run, events, seen, alongside=[setting_aside(store, run, units)])
 
     return _each_on_its_own(store, resolve_feeds(feeds), as_of, lookbacks or {}, poll)

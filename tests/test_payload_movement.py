@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from auditlake.ingest.flatten import flatten_messages, standard_table
+from auditlake.ingest.polls import poll_events
 from auditlake.operators.places import rows_at, with_places
 from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
@@ -15,6 +16,7 @@ from auditlake.sinks.delivery import FileReceiver, deliver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
 from auditlake.sources.log_files import read_log_files
 from auditlake.sources.messages import message_copies
+from auditlake.storage.event_store import EventStore
 from auditlake.storage.folders import materialize, write_table
 from auditlake.streaming.lateness import BoundedDeduplicator
 from auditlake.streaming.runtime import read_landing
@@ -159,3 +161,14 @@ def test_small_log_files_share_tasks_and_split_ones_keep_their_numbers(spark, tm
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) < len(files) / 2
+
+
+def test_a_poll_shuffles_payloads_only_into_their_dates(spark, out, shuffles):
+    store, payloads = EventStore(spark, out), [row[4] for row in bulky_messages()]
+
+    def fetch(poll, cursor):
+        served = payloads + payloads[:3] if poll["start"] <= B.NOON <= poll["end"] else []
+        return f'{{"data":[{",".join(served)}],"has_more":false}}'
+
+    assert shuffles(lambda: poll_events(store, [ACTIVITY], B.at(1), fetch)) < 1.5
+    assert sorted(values(store.forwarded(), "raw")) == sorted(payloads)
