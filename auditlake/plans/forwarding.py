@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.feeds import FEEDS, landed_units, usable
 from auditlake.ingest.attachments import inline_attachments
 from auditlake.operators.dedupe import first_copies
-from auditlake.plans.inputs import read_events
+from auditlake.plans.inputs import read_events, stored_events
 from auditlake.session import concurrently
 from auditlake.sinks import envelopes
 from auditlake.sinks.archive import archive_events, archived_events, arrival_span
@@ -24,6 +24,8 @@ from auditlake.storage.folders import Folder, new_folder, temporary
 from auditlake.storage.tables import append_missing
 from auditlake.vocabulary import ACTIVITY, AUDIT, CHATS, LOGS, POLLED_FEEDS
 
+_OUTGOING_FIELDS = (*envelopes.ENVELOPE_FIELDS, "raw")
+
 
 def forward_activity_feed(
     spark: SparkSession, data_dir: str, *, out: str | None = None
@@ -123,12 +125,13 @@ def deliver_hourly_batches(
     """
     out = out or new_folder(spark, "delivery")
     receiver = receiver or FileReceiver(Folder(spark, f"{out}/outbox").uri)
-    receipts = deliver_or_park(_outgoing_events(spark, data_dir), receiver, out)
+    with stored_events(spark, data_dir, POLLED_FEEDS, _OUTGOING_FIELDS) as events:
+        receipts = deliver_or_park(events, receiver, out)
     return receipts.select("vendor", "batch_hour", "event_count", "attempts", "outcome")
 
 
 def _outgoing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_events(spark, data_dir, POLLED_FEEDS, [*envelopes.ENVELOPE_FIELDS, "raw"])
+    return read_events(spark, data_dir, POLLED_FEEDS, _OUTGOING_FIELDS)
 
 
 def _archive(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import HOUR, bin_start, utc
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY
-from auditlake.operators.joins import lookup
+from auditlake.operators.joins import broadcast_if_fits, lookup
 from auditlake.operators.places import chosen_rows
 from auditlake.sinks.delivery import BATCH, MAX_ATTEMPTS, Receiver, offer_batches
 from auditlake.sinks.envelopes import MAX_BATCH_BYTES, envelope_json
@@ -111,7 +111,7 @@ class DeadLetterStore:
             )
             stamped = settled.withColumns({"run_time": F.lit(now), "run": F.lit(run)})
             receipts.append(stamped, replacing=[f"run={run}"])
-            refused = self._parked(run).select(*BATCH, "last_error")
+            refused = broadcast_if_fits(self._parked(run).select(*BATCH, "last_error"))
             letters.add(lookup(new, refused, BATCH), new, run)
 
     def _report_depths(self, run_time: datetime) -> None:

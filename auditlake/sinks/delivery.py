@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from auditlake.functions.json_text import array_of
-from auditlake.operators.joins import lookup
+from auditlake.operators.joins import broadcast_if_fits, lookup
 from auditlake.sinks.envelopes import MAX_BATCH_BYTES
 from auditlake.storage.folders import materialize, write_table
 
@@ -145,7 +145,7 @@ def offer_batches(
     offered = materialize(_with_calls(_spread(sizes), courier.offer, offer, _SETBACKS))
     accepted = offered.where(~is_refused)
     tasks = (accepted.agg(F.sum("bytes")).first()[0] or 0) // (part_bytes * _PARTS_PER_TASK)
-    parts = _parts(lookup(outbox.drop("attempts"), accepted, BATCH), tasks)
+    parts = _parts(lookup(outbox.drop("attempts"), broadcast_if_fits(accepted), BATCH), tasks)
     sent = _with_calls(parts, courier.send, ["name", "body", "failures"], _SETBACKS)
     progress = (
         offered.unionByName(materialize(sent), allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.ingest.flatten import flatten_messages, standard_table
 from auditlake.ingest.polls import poll_events
 from auditlake.operators.places import rows_at, with_places
+from auditlake.plans.forwarding import deliver_hourly_batches
 from auditlake.sinks.archive import archive_events, archived_events
 from auditlake.sinks.dead_letters import DeadLetterStore
 from auditlake.sinks.delivery import FileReceiver, deliver
@@ -172,3 +173,11 @@ def test_a_poll_shuffles_payloads_only_into_their_dates(spark, out, shuffles):
 
     assert shuffles(lambda: poll_events(store, [ACTIVITY], B.at(1), fetch)) < 1.5
     assert sorted(values(store.forwarded(), "raw")) == sorted(payloads)
+
+
+def test_hourly_delivery_finds_first_copies_without_their_payloads(spark, tmp_path, out, shuffles):
+    messages = bulky_messages()
+    tables = B.write_tables(tmp_path / "tables", bus_messages=messages + messages[-3:])
+    # So small a table is spread over the cores once, and its envelopes are packed once.
+    assert shuffles(lambda: deliver_hourly_batches(spark, tables, out=out)) < 2.5
+    assert values(DeadLetterStore(spark, out).receipts(), "event_count") == [COUNT]
