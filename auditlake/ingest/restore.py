@@ -11,12 +11,13 @@ from auditlake.functions import json_fields as J
 from auditlake.functions.json_text import value_of
 from auditlake.functions.times import HOUR
 from auditlake.operators.dedupe import EVENT_KEY, drop_seen, first_rows, union_feeds
+from auditlake.operators.places import PLACE, rows_at, with_places
 from auditlake.session import concurrently
 from auditlake.sinks.quarantine import quarantine
 from auditlake.sources import log_files
 from auditlake.sources.archive import archive_hour, archive_lines
 from auditlake.storage.event_store import EventStore
-from auditlake.storage.folders import materialize, temporary
+from auditlake.storage.folders import COMPRESSED, materialize, temporary
 from auditlake.vocabulary import LOGS
 
 
@@ -38,16 +39,22 @@ def archived_units(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
 
 
 def _restore(store: EventStore, archive: str, feed: Feed) -> DataFrame:
+    """Only the events that have several copies are compared, which takes their texts."""
     with (
         store.running(feed.key, "restore") as run,
-        temporary(archived_units(store.spark, archive, feed)) as units,
+        temporary(archived_units(store.spark, archive, feed), COMPRESSED) as units,
     ):
         quarantine(units, store.quarantine_path(feed.key))
-        copies = usable(units)
-        firsts = first_rows(copies, EVENT_KEY, ["ingest_time", "event_time", "raw"])
+        copies = with_places(usable(units))
+        place = (F.min(name).alias(name) for name in PLACE)
+        counts = materialize(copies.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"), *place))
+        lone = counts.where("copies = 1").drop("copies")
+        rivals = rows_at(copies, lone, "left_anti")
+        firsts = first_rows(rivals, EVENT_KEY, ["ingest_time", "event_time", "raw"])
+        unseen = drop_seen(lone.union(firsts.select(*lone.columns)), store.ledger(feed.key))
         reached = F.when(F.col("event_time") < F.col("ingest_time") + HOUR, F.col("event_time"))
-        store.commit(run, drop_seen(firsts, store.ledger(feed.key)), copies, reached)
-        return materialize(copies.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies")))
+        store.commit(run, rows_at(copies, unseen).drop(*PLACE), copies, reached)
+        return counts.drop(*PLACE)
 
 
 def _as_units(lines: DataFrame) -> DataFrame:

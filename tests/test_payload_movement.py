@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.ingest.flatten import flatten_messages, standard_table
 from auditlake.ingest.polls import poll_events
+from auditlake.ingest.restore import restore_feeds
 from auditlake.operators.places import rows_at, with_places
 from auditlake.plans.forwarding import deliver_hourly_batches
 from auditlake.sinks.archive import archive_events, archived_events
@@ -181,3 +182,13 @@ def test_hourly_delivery_finds_first_copies_without_their_payloads(spark, tmp_pa
     # So small a table is spread over the cores once, and its envelopes are packed once.
     assert shuffles(lambda: deliver_hourly_batches(spark, tables, out=out)) < 2.5
     assert values(DeadLetterStore(spark, out).receipts(), "event_count") == [COUNT]
+
+
+def test_restoring_shuffles_lone_copies_only_into_their_dates(spark, tmp_path, out, shuffles):
+    store, payloads = EventStore(spark, out), [row[4] for row in bulky_messages()]
+    hour = tmp_path / f"archive/{ACTIVITY}/audit/2026/04/10/12"
+    hour.mkdir(parents=True)
+    sorts_later = payloads[0].replace('"pad": "', '"pad": "z')
+    (hour / "part.jsonl").write_text("\n".join([sorts_later, *payloads, payloads[1]]))
+    assert shuffles(lambda: restore_feeds(store, str(tmp_path / "archive"), [ACTIVITY])) < 1.5
+    assert sorted(values(store.forwarded(), "raw")) == sorted(payloads)
