@@ -3,7 +3,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from auditlake.llm.blocks import counted_elsewhere, replies, tokenised
+from auditlake.llm.blocks import tokenised
+from auditlake.llm.exchange import Pooling, replies
 from auditlake.llm.steps import bounded_sample, broadcast_if_small, stored
 from auditlake.llm.words import END, Utf8, pieces
 from tests.comparing import rows, values
@@ -45,9 +46,9 @@ def test_blocks_learn_corpus_wide_totals_of_their_own_keys(spark):
         return pa.table({"count": [totals.max()]})
 
     with tokenised(docs.select("text"), lower_case=False, block_bytes=400) as corpus:
-        totals = corpus.pool(offer, ["count"], counted_elsewhere, ["count"])
+        totals = corpus.pool(offer, Pooling(["count"], ["count"]))
         heard = values(corpus.receive(totals, largest, "count bigint"), "count")
-    assert corpus.shards > 1 and len(heard) > 3 and set(heard) == {80}
+    assert corpus.exchange.fan_out > 1 and len(heard) > 3 and set(heard) == {80}
 
 
 def test_samples_are_bounded_and_do_not_depend_on_partitions(spark):
