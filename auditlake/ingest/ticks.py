@@ -22,7 +22,7 @@ from auditlake.feeds import Feed, in_window, landed_units, normalize, resolve_fe
 from auditlake.functions.times import utc
 from auditlake.ingest.attachments import inline_attachments
 from auditlake.ingest.landing_index import LandingIndex
-from auditlake.ingest.loading import setting_aside, unseen_events
+from auditlake.ingest.loading import setting_aside, unseen_events, unseen_in_place
 from auditlake.ingest.state import DEFAULT_LOOKBACK, OVERLAP
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen
 from auditlake.operators.joins import narrowed
@@ -202,13 +202,13 @@ def commit_content(
     attachments: DataFrame | None = None,
     trust_dates: bool = False,
 ) -> Run:
-    """Commit the unseen events among stored units of any age.
+    """Commit the unseen events among units of any age, which are rows of one Parquet table.
 
     The watermark stops at the time of the run, so that an event dated in the future cannot blind
     the next tick. With `trust_dates` it follows the events wherever they are dated.
     """
     copies = usable(units)
-    events = unseen_events(store, run.vendor, copies)
+    events = unseen_in_place(store, run.vendor, copies)
     if attachments is not None:
         events = inline_attachments(materialize(events), attachments)
     reached = "event_time" if trust_dates else F.least("event_time", F.lit(run.run_time))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import on_one_line
-from auditlake.functions.times import from_micros
+from auditlake.functions.times import HOUR, from_micros, micros
 from auditlake.operators.dedupe import ARRIVAL, EVENT_KEY, drop_seen, first_copies
 from auditlake.operators.places import rows_at, with_places
 from auditlake.sources.archive import HOUR_PARTS, archive_hour, archive_lines
@@ -54,12 +54,12 @@ def archive_events(
         placed = with_places(table)
         chosen = rows_at(placed, lacking(placed)).withColumn("line", on_one_line("raw"))
         chosen = chosen.withColumn("digest", _digest("line"))
-        unwritten = chosen
-        if folder.exists() and (span := arrival_span(chosen)):
+        unwritten, span = chosen, arrival_span(chosen)
+        if span and folder.exists():
             present = archive_lines(spark, root, [vendor], *span).select(_digest("line"))
             written = chosen.join(present.toDF("digest"), "digest", "left_semi")
             unwritten = rows_at(chosen, written, "left_anti")
-        _write_lines(unwritten, folder, events_per_file)
+        _write_lines(unwritten, span, folder, events_per_file)
         write_index(chosen if trust_index else index.unseen(chosen), index)
 
 
@@ -93,10 +93,14 @@ def write_index(entries: DataFrame, index: EventTable) -> None:
     index.add(entries, entries)
 
 
-def _write_lines(events: DataFrame, folder: Folder, events_per_file: int) -> None:
+def _write_lines(
+    events: DataFrame, span: Sequence[datetime], folder: Folder, events_per_file: int
+) -> None:
+    """Tasks share the hours, or the events themselves if all arrived in one, as a tick's do."""
+    is_one_hour = len({micros(time) // micros(HOUR) for time in span}) == 1
     hour = {part: F.date_part(F.lit(part), F.col("ingest_time")) for part in HOUR_PARTS}
     (
-        clustered(events.withColumns(hour), *HOUR_PARTS)
+        clustered(events.withColumns(hour), *(["event_id"] if is_one_hour else HOUR_PARTS))
         .sortWithinPartitions(*HOUR_PARTS, "event_time", "event_id")
         .select(*HOUR_PARTS, "line")
         .write.partitionBy(*HOUR_PARTS)

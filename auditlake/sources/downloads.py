@@ -79,7 +79,11 @@ def download_log_lines(files: DataFrame, endpoint: ContentEndpoint, now: datetim
 def _downloaded(
     ids: DataFrame, download: Callable[[str], Iterator[dict]], schema: str, now: datetime
 ) -> DataFrame:
-    """The ids are tiny but each waits for the endpoint, so they are spread over all cores."""
+    """The ids are tiny but each waits for the endpoint, so they are spread over all cores.
+
+    Each core asks for one range of them in ascending order, so an endpoint that keeps its items by
+    id finds the next one beside the last.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def download_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +97,6 @@ def _downloaded(
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    spread = ids.repartition(ids.sparkSession.sparkContext.defaultParallelism, *ids.columns)
-    rows = spread.mapInArrow(download_all, schema)
+    spread = ids.repartitionByRange(ids.sparkSession.sparkContext.defaultParallelism, *ids.columns)
+    rows = spread.sortWithinPartitions(*ids.columns).mapInArrow(download_all, schema)
     return rows.withColumn("fetched_at", F.coalesce("fetched_at", F.lit(now)))

@@ -7,9 +7,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from auditlake.feeds import normalize
 from auditlake.ingest.flatten import flatten_messages, standard_table
 from auditlake.ingest.polls import poll_events
 from auditlake.ingest.restore import restore_feeds
+from auditlake.ingest.ticks import commit_content
 from auditlake.operators.places import rows_at, with_places
 from auditlake.plans.forwarding import deliver_hourly_batches
 from auditlake.sinks.archive import archive_events, archived_events
@@ -18,6 +20,7 @@ from auditlake.sinks.delivery import FileReceiver, deliver
 from auditlake.sinks.envelopes import ENVELOPE_FIELDS
 from auditlake.sources.log_files import read_log_files
 from auditlake.sources.messages import message_copies
+from auditlake.sources.pages import page_units
 from auditlake.storage.event_store import EventStore
 from auditlake.storage.folders import materialize, write_table
 from auditlake.streaming.lateness import BoundedDeduplicator
@@ -95,6 +98,33 @@ def test_archiving_shuffles_payloads_only_into_their_hours(spark, out, shuffles)
     assert sorted(archived) == sorted(row[4] for row in messages)
 
 
+def test_one_busy_hour_is_archived_by_several_tasks(spark, out, set_conf):
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    messages = bulky_messages()
+    archive_events(stored_copies(spark, messages), out, ACTIVITY)
+    assert len(B.data_files(out, "*.gz")) > 1
+    archived = values(archived_events(spark, out, ACTIVITY), "payload")
+    assert sorted(archived) == sorted(row[4] for row in messages)
+
+
+def test_committing_content_shuffles_payloads_only_into_their_dates(spark, out, shuffles):
+    def commit(units):
+        with store.running(ACTIVITY, "tick", B.NOON) as run:
+            commit_content(store, run, units)
+
+    def stored_units(messages):
+        pages = [B.page(n, ACTIVITY, B.NOON, f'{{"data":[{row[4]}]}}') for n, row in messages]
+        units = page_units(B.frame(spark, "api_pages", pages), ACTIVITY)
+        return materialize(normalize(units, [ACTIVITY]))
+
+    store, messages = EventStore(spark, out), bulky_messages()
+    commit(stored_units(enumerate(messages[:2])))
+    units = stored_units(enumerate(messages + messages[-3:]))
+    assert shuffles(lambda: commit(units)) < 1.5
+    assert store.state(ACTIVITY).skipped_duplicate == 5
+    assert sorted(values(store.forwarded(), "raw")) == sorted(row[4] for row in messages)
+
+
 def test_flattening_shuffles_payloads_only_into_their_dates(spark, out, shuffles):
     messages = bulky_messages()
     table = B.frame(spark, "bus_messages", messages + messages[-3:])

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from auditlake.functions.times import HOUR
@@ -95,6 +96,33 @@ def test_a_chat_that_fails_is_reported_and_a_log_file_that_fails_fails_its_run(s
     assert values(spark.read.parquet(store.quarantine_path(LOGS)), "reason") == ["malformed"] * 2
 
 
+@pytest.mark.parametrize("feed", CONTENT_FEEDS)
+def test_each_task_downloads_one_range_of_ids_in_order_and_once(spark, tmp_path, out, feed):
+    def note(name, request):
+        with open(tmp_path / name, "a") as notes:
+            notes.write(f"{request}\n")
+
+    class Endpoint:
+        def page(self, poll, cursor):
+            note("pages", poll["vendor"])
+            return as_json({"data": [{"id": name} for name in ids[::-1] + ids[:9]]})
+
+        def transcript(self, chat_id):
+            note(f"task-{TaskContext.get().partitionId():04}", chat_id)
+            return Transcript("{}")
+
+        def log_file(self, file_id):
+            note(f"task-{TaskContext.get().partitionId():04}", file_id)
+            return LogFile([])
+
+    ids = [f"item-{n:03}" for n in range(200)]
+    polls.poll_content(EventStore(spark, out), [feed], NOON, Endpoint())
+    asked = [path.read_text().split() for path in sorted(tmp_path.glob("task-*"))]
+    assert [name for own in asked for name in own] == ids
+    assert len(asked) == spark.sparkContext.defaultParallelism
+    assert (tmp_path / "pages").read_text().split() == [feed]
+
+
 def test_a_stream_fetches_from_its_offset_and_lands_no_page_twice(spark, tmp_path, out):
     def run(minutes):
         log = tmp_path / f"{minutes}.log"
